@@ -114,15 +114,13 @@ def copy_tables(
 def describe_tables(
     source: TableFolder | Store | Database, tables: Iterable[Table] = STORED_TABLES
 ) -> DataFrame:
-    """Rows, null cells and time range per table and source, for checking a copy."""
+    """Rows, null cells and the range of recording times per table and source, to check a copy."""
 
     def cells(table: Table) -> DataFrame:
         nulls = " + ".join(f"int({name} IS NULL)" for name in table.columns)
+        time = "last_scraped_at" if table is SILVER else table.time_column
         return source.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "source",
-            f"{nulls} AS null_cells",
-            f"{table.time_column} AS time",
+            f"'{table.name}' AS table_name", "source", f"{nulls} AS null_cells", f"{time} AS time"
         )
 
     return (
