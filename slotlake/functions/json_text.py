@@ -68,10 +68,11 @@ def minimally_escaped(text: Column) -> Column:
     return F.coalesce(F.when(escaped, F.to_json(F.try_parse_json(text))), text)
 
 
-def merged(first: Column, second: Column) -> Column:
-    """Two compact JSON objects as one, in which the members of ``first`` are found first.
+def merged(base: Column, overrides: Column) -> Column:
+    """Two compact JSON objects as one. ``overrides`` must not be empty.
 
-    The texts are spliced, so every value keeps its type. ``first`` must not be empty.
+    The texts are spliced, so every value keeps its type. A name in both is written twice, and
+    readers take the later value.
     """
-    spliced = F.concat(F.left(first, F.length(first) - 1), F.lit(","), F.substr(second, F.lit(2)))
-    return F.when(second == "{}", first).otherwise(spliced)
+    head, tail = F.left(base, F.length(base) - 1), F.substr(overrides, F.lit(2))
+    return F.when(base == "{}", overrides).otherwise(F.concat(head, F.lit(","), tail))

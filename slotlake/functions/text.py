@@ -21,7 +21,7 @@ def trimmed(text: Column) -> Column:
 
 def non_empty(text: Column) -> Column:
     """``text``, with the empty string turned into null."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def matching(text: Column, pattern: str) -> Column:

@@ -23,16 +23,12 @@ GRID_FILE_PREFIX = "gr-"
 _NAME_TIME = r"(?<=_)(?!0000)[0-9]{8}_[0-9]{6}(?=\.json\z)"
 
 
-def file_run_id() -> Column:
-    """A file's run id: a digest of its path, so that importing it again is recognised."""
-    return F.concat(F.lit("file:"), F.substring(F.sha2("file_path", 256), 1, 32))
-
-
 def with_provenance(files: DataFrame) -> DataFrame:
     """Keep the ``.json`` files, and add what their names say about the capture.
 
     A name is like ``<source>_<yyyyMMdd>_<HHmmss>.json``. Without a real time in it, the capture
-    time is the file's modification time.
+    time is the file's modification time. ``run_id`` is a digest of the path, so importing a file
+    again is recognised.
     """
     name = F.substring_index("file_path", "/", -1)
     prefix = F.lower(F.substring_index(name, "_", 1))
@@ -43,7 +39,7 @@ def with_provenance(files: DataFrame) -> DataFrame:
             "source": F.regexp_replace(prefix, rf"\A{GRID_FILE_PREFIX}", GRID.prefix),
             "scraped_at": F.coalesce(named_at, "modified_at"),
             "time_from": F.when(named_at.isNull(), "modified").otherwise("name"),
-            "run_id": file_run_id(),
+            "run_id": F.concat(F.lit("file:"), F.substring(F.sha2("file_path", 256), 1, 32)),
         }
     )
 
@@ -120,9 +116,6 @@ def _classes_of_day(entry: Column, shape: Column) -> Column:
     day = json_text.members(entry["value"])
     labels = F.struct(entry["key"].alias("week_day"), F.ifnull(day["date"], F.lit("")).alias("date"))
     classes = json_text.object_elements(day["classes"])
-    labelled = F.transform(
-        F.array(F.to_json(labels)),
-        lambda added: F.transform(classes, lambda item: json_text.merged(added, item)),
-    )
+    labelled = F.transform(classes, lambda item: json_text.merged(item, F.to_json(labels)))
     has_classes = json_text.members(shape)["classes"].startswith("[")
-    return F.when(has_classes, F.get(labelled, 0)).otherwise(F.array())
+    return F.when(has_classes, labelled).otherwise(F.array())

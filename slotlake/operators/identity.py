@@ -9,53 +9,56 @@ from slotlake.functions.json_text import minimally_escaped
 from slotlake.functions.text import non_empty, trimmed
 from slotlake.operators.groups import newest_per_group
 from slotlake.operators.items import Field, compute_once, field, with_item
-from slotlake.sites import BUILT_IN_SITES, STABLE_GRID, SiteRules, Sites, belongs_to
+from slotlake.sites import BUILT_IN_SITES, OTHER_SOURCES, STABLE_GRID, SiteRules, Sites, belongs_to
 from slotlake.tables import PAYLOAD
 
 UNKNOWN = "unknown"
 ID_HEX_DIGITS = 32
 
 
-def class_key(sites: Sites = BUILT_IN_SITES) -> Column:
-    """The values of a row's key fields, lower-cased, trimmed and separated by ``|``.
+def with_class_key(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
+    """Add ``class_key``: the values of the key fields, lower-cased, trimmed and joined by ``|``.
 
     A field that the item lacks or leaves empty falls back on the row's column of that name.
     """
 
-    def value(from_item: Column, from_row: Column) -> Column:
-        filled = F.when(~from_item.isin("", "[]"), minimally_escaped(from_item))
-        return trimmed(F.coalesce(filled, non_empty(from_row), F.lit(UNKNOWN)))
-
-    from_item = sites.choose(lambda rules: rules.key, lambda key: F.array(*map(field, key)))
-    from_row = sites.choose(lambda rules: rules.key, lambda key: F.array(*map(_column_text, key)))
-    return F.lower(F.array_join(F.zip_with(from_item, from_row, value), "|"))
+    def filled(name: Field) -> Column:
+        from_item = F.when(~field(name).isin("", "[]"), field(name))
+        return F.coalesce(from_item, *_column_text(name), F.lit(UNKNOWN))
+
+    values = sites.choose(lambda rules: rules.key, lambda key: F.array(*map(filled, key)))
+    longest_key = max(len(rules.key) for rules in (OTHER_SOURCES, *sites.families))
+    parts = (trimmed(minimally_escaped(F.get("_values", place))) for place in range(longest_key))
+    return (
+        with_item(snapshots, sites.fields(lambda rules: rules.key))
+        .withColumn("_values", values)
+        .withColumn("class_key", F.lower(F.concat_ws("|", *parts)))
+        .drop("_values")
+    )
 
 
-def _column_text(name: Field) -> Column:
+def _column_text(name: Field) -> list[Column]:
     if name in ("start_ts", "end_ts"):
-        return F.date_format(name, "yyyy-MM-dd HH:mm:ssxxx")
-    column = F.col(name) if name in ("item_uid", *PAYLOAD) else F.lit(None)
-    return column.cast("string")
-
-
-def class_id(key: Column) -> Column:
-    """The source and a digest of ``key``; the same in every process and on every run."""
-    return F.concat("source", F.lit(":"), F.substring(F.sha2(key, 256), 1, ID_HEX_DIGITS))
+        return [F.date_format(name, "yyyy-MM-dd HH:mm:ssxxx")]
+    return [non_empty(F.col(name).cast("string"))] if name in ("item_uid", *PAYLOAD) else []
 
 
 def with_class_id(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
-    """Add ``class_key`` and ``class_id``. Call it before repairs, which must not change ids."""
-    keyed = compute_once(with_item(snapshots), "class_key", class_key(sites))
-    return keyed.withColumn("class_id", class_id(F.col("class_key")))
+    """Add ``class_key`` and ``class_id``, which is the source and a digest of the key.
+
+    Call it before repairs, which must not change ids.
+    """
+    digest = F.substring(F.sha2("class_key", 256), 1, ID_HEX_DIGITS)
+    keyed = with_class_key(snapshots, sites)
+    return compute_once(keyed, "class_id", F.concat("source", F.lit(":"), digest))
 
 
 def compare_keys(
     snapshots: DataFrame, rules: SiteRules = STABLE_GRID, sites: Sites = BUILT_IN_SITES
 ) -> DataFrame:
     """Identify a family's classes by the key of ``rules``, and count the old ids of each."""
-    keyed = with_class_id(snapshots.where(belongs_to(rules)), sites).withColumn(
-        "stable_id", class_id(class_key(Sites((rules,))))
-    )
+    rekeyed = with_class_id(snapshots.where(belongs_to(rules)), Sites((rules,)))
+    keyed = with_class_id(rekeyed.withColumnRenamed("class_id", "stable_id"), sites)
     per_old_id = newest_per_group(
         keyed,
         ["stable_id", "source", "class_id"],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotlake.functions import json_text
 
-ITEM_COLUMNS = ("item", "item_details")
+DETAILS = "details"
 
 
 @dataclass(frozen=True)
@@ -32,26 +33,47 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_item(rows: DataFrame) -> DataFrame:
-    """Parse ``raw`` for :func:`field`, unless an earlier step already has.
+def with_item(
+    rows: DataFrame, fields: Iterable[Field] = (), only_if: Column | None = None
+) -> DataFrame:
+    """Parse the given fields of ``raw`` in one pass, into columns that :func:`field` reads.
 
-    ``item`` is the map of top-level members, or null if ``raw`` is not one valid JSON object.
+    Only a ``raw`` that is exactly one valid JSON object has fields; ``is_object`` tells. Rows that
+    fail ``only_if`` are not parsed and have none either.
     """
-    if "item" in rows.columns:
-        return rows
-    parsed = rows.withColumn("_parsed", json_text.parse_whole(F.col("raw"), json_text.MEMBERS))
+    names = sorted({DETAILS, *(name for name in fields if isinstance(name, str))})
+    members = ", ".join(f"`{name.replace('`', '``')}`: string" for name in names)
+    columns = [_column_name(name) for name in names]
+    raw = F.col("raw") if only_if is None else F.when(only_if, F.col("raw"))
+    item = json_text.whole_value(F.col("_parsed"))
     return (
-        compute_once(parsed, "item", json_text.whole_value(F.col("_parsed")))
+        rows.drop(*columns)
+        .withColumn("_parsed", json_text.parse_whole(raw, f"struct<{members}>"))
+        # As in compute_once, the generator keeps filters on a field from parsing the item again.
+        .select("*", F.inline(F.array(item)).alias(*columns))
+        .withColumns({"is_object": item.isNotNull(), "_details": details()})
         .drop("_parsed")
-        .withColumn("item_details", json_text.elements(field("details")))
     )
 
 
-def field(name: Field) -> Column:
-    """A field of the item parsed by :func:`with_item`; null if it is absent or JSON null."""
+def field(name: Field | None) -> Column:
+    """A field of the parsed item as text; null if it is absent or JSON null, or for ``None``."""
+    if name is None:
+        return F.lit(None).cast("string")
     if isinstance(name, str):
-        return F.col("item")[name]
-    value = F.get("item_details", name.index)
+        return F.col(_column_name(name))
+    value = F.get("_details", name.index)
     if name.min_length > name.index + 1:
-        return F.when(F.array_size("item_details") >= name.min_length, value)
+        return F.when(F.array_size("_details") >= name.min_length, value)
     return value
+
+
+def details() -> Column:
+    """The elements of the parsed item's ``details``; null if that is not a list."""
+    return json_text.elements(field(DETAILS))
+
+
+def _column_name(name: str) -> str:
+    """JSON tells ``Date`` from ``date`` and Spark does not, so unusual names get a stand-in."""
+    is_plain = name.isidentifier() and name.islower()
+    return f"_field_{name}" if is_plain else f"_field{name.encode().hex()}"

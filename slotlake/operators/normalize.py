@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ def distinct_items(items: DataFrame) -> DataFrame:
 
 def resolve_fields(items: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
     """Add the common text columns, each from its first alias that is neither null nor empty."""
-    return with_item(items).withColumns({name: _resolved(name, sites) for name in DEFAULT_ALIASES})
+    fields = sites.fields(lambda rules: chain(*DEFAULT_ALIASES.values(), *rules.aliases.values()))
+    columns = {name: _resolved(name, sites) for name in DEFAULT_ALIASES}
+    return with_item(items, fields).withColumns(columns)
 
 
 def _resolved(name: str, sites: Sites) -> Column:

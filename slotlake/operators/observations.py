@@ -19,7 +19,7 @@ from slotlake.functions.text import integer, integer_piece, leading_number, piec
 from slotlake.operators.groups import newest_per_group, number_rows, recency
 from slotlake.operators.items import compute_once, field, with_item
 from slotlake.session import checkpoint
-from slotlake.sites import BUILT_IN_SITES, MODAL, Listing, Sites, belongs_to
+from slotlake.sites import BUILT_IN_SITES, MODAL, Listing, SiteRules, Sites, belongs_to
 
 CLASS_COLUMNS = ("source", "class_date", "slot", "title", "detail")
 
@@ -30,8 +30,17 @@ def combine(*parts: DataFrame) -> DataFrame:
 
 
 def with_texts(rows: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
-    """Add the item's ``date_text``, ``slot`` and ``occupancy`` exactly as the site wrote them."""
-    return with_item(rows).withColumns(
+    """Add the item's ``date_text``, ``slot`` and ``occupancy`` exactly as the site wrote them.
+
+    The other fields that the functions of this module read are parsed in the same pass.
+    """
+
+    def fields(rules: SiteRules) -> list[str]:
+        listing = rules.listing
+        listed = (listing.title, listing.detail, *listing.readable_key) if listing else ()
+        return ["date", "instructor", "scraped_at", rules.slot, rules.occupancy, *listed]
+
+    return with_item(rows, sites.fields(fields)).withColumns(
         {
             "date_text": field("date"),
             "slot": sites.choose(lambda rules: rules.slot, field),

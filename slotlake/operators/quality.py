@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.functions import json_text
+from slotlake.functions.text import non_empty
 from slotlake.operators.classes import is_real_source
 from slotlake.operators.groups import (
     newest_first,
@@ -75,11 +77,11 @@ def missing_fields(
         is_bound = F.col("source").startswith(requirement.prefix)
         applies |= is_bound
         for name in requirement.fields:
-            value = field(name) if requirement.allow_empty else F.nullif(field(name), F.lit(""))
+            value = field(name) if requirement.allow_empty else non_empty(field(name))
             lacking.append(F.when(is_bound & value.isNull(), name))
     keys = ["run_id", "source", "field"]
     gaps = (
-        with_item(items.where(applies))
+        with_item(items.where(applies), (name for rule in requirements for name in rule.fields))
         .withColumn("field", F.explode(F.array(*lacking)))
         .where(F.isnotnull("field"))
         .select(*keys, "id", "pos")
@@ -96,14 +98,15 @@ def missing_fields(
 def field_drift(snapshots: DataFrame) -> DataFrame:
     """Which top-level fields each source sends, how often they are filled, and from when to when."""
     # Every snapshot also counts under a null name, which gives its source's total in the same pass.
-    names = F.ifnull(F.array_distinct(F.map_keys("item")), F.array())
+    item = json_text.whole_value(F.col("parsed"))
+    names = F.ifnull(F.array_distinct(F.map_keys(item)), F.array())
     counts = checkpoint(
-        with_item(snapshots)
+        snapshots.withColumn("parsed", json_text.parse_whole(F.col("raw"), json_text.MEMBERS))
         .withColumn("field", F.explode(F.array_append(names, F.lit(None).cast("string"))))
         .groupBy("source", "field")
         .agg(
             F.count("*").alias("present"),
-            F.count_if(F.col("item")[F.col("field")] != "").alias("filled"),
+            F.count_if(item[F.col("field")] != "").alias("filled"),
             F.min("scraped_at").alias("first_seen"),
             F.max("scraped_at").alias("last_seen"),
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.functions import dates
 from slotlake.functions.text import integer, pieces, trimmed
 from slotlake.operators.items import compute_once, field, with_item
 from slotlake.sites import BUILT_IN_SITES, CountRepair, Sites, TimeRepair
@@ -17,25 +18,7 @@ def repair_times(
 
     Dates without a year take ``year``, by default the capture's. Adds ``times_repaired``.
     """
-    class_year = F.year("scraped_at") if year is None else F.lit(year)
-
-    def recovered(repair: TimeRepair | None) -> Column:
-        return F.array(*repair(class_year)) if repair else F.lit(None).cast("array<timestamp>")
-
-    times = F.when(F.isnull("start_ts"), sites.choose(lambda rules: rules.time_repair, recovered))
-    start, end = F.get("_times", 0), F.get("_times", 1)
-    repaired = start.isNotNull() & end.isNotNull()
-    return (
-        compute_once(with_item(snapshots), "_times", times)
-        .withColumns(
-            {
-                "start_ts": F.when(repaired, start).otherwise(F.col("start_ts")),
-                "end_ts": F.when(repaired, end).otherwise(F.col("end_ts")),
-                "times_repaired": repaired,
-            }
-        )
-        .drop("_times")
-    )
+    return _with_times(_parsed_if(_lacks_times(), snapshots, sites), sites, year)
 
 
 def repair_counts(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
@@ -43,28 +26,80 @@ def repair_counts(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFr
 
     A readable capacity is enough: ``? / 5`` sets the capacity and leaves the count as it was.
     """
+    return _with_counts(_parsed_if(_lacks_counts(), snapshots, sites), sites)
+
+
+def repair(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES, year: int | None = None) -> DataFrame:
+    """Repair times and counts, keeping the columns of ``snapshots``."""
+    parsed = _parsed_if(_lacks_times() | _lacks_counts(), snapshots, sites)
+    return _with_counts(_with_times(parsed, sites, year), sites).selectExpr(*snapshots.columns)
+
+
+def _lacks_times() -> Column:
+    return F.isnull("start_ts")
+
 
-    def recovered(repair: CountRepair | None) -> Column:
-        if repair is None:
-            return F.lit(None).cast("array<string>")
-        return pieces(field(repair.field), repair.separator)
+def _lacks_counts() -> Column:
+    return F.zeroifnull("capacity") == 0
 
-    sides = F.when(
-        F.zeroifnull("capacity") == 0, sites.choose(lambda rules: rules.count_repair, recovered)
+
+def _parsed_if(needed: Column, snapshots: DataFrame, sites: Sites) -> DataFrame:
+    fields = sites.fields(lambda rules: (*rules.time_repair.fields(), rules.count_repair.occupancy))
+    return with_item(snapshots, fields, only_if=needed)
+
+
+def _with_times(parsed: DataFrame, sites: Sites, year: int | None) -> DataFrame:
+    class_year = F.year("scraped_at") if year is None else F.lit(year)
+
+    def clues(rule: TimeRepair) -> Column:
+        readings = [F.lit(None).cast("date")]
+        if rule.day_first_date:
+            readings.append(dates.day_first_date(field(rule.day_first_date)))
+        if rule.worded_date:
+            readings.append(dates.worded_date(field(rule.worded_date), class_year, rule.months))
+        return F.struct(
+            F.coalesce(*readings).alias("date"),
+            pieces(field(rule.slot), dates.SLOT_SEPARATOR).alias("ends"),
+            field(rule.start).alias("start"),
+            F.lit(rule.minutes).alias("minutes"),
+        )
+
+    date, ends, clock = F.col("_clues.date"), F.col("_clues.ends"), F.col("_clues.start")
+    from_slot = F.array(*(dates.at_clock(date, trimmed(F.get(ends, side))) for side in (0, 1)))
+    from_start = F.array(F.coalesce(dates.at_12_hour_clock(date, clock), dates.at_clock(date, clock)))
+    found = compute_once(
+        parsed.withColumn("_clues", sites.choose(lambda rules: rules.time_repair, clues)),
+        "_times",
+        F.when(F.array_size(ends) == 2, from_slot).otherwise(from_start),
     )
-    left, right = (integer(trimmed(F.get("_sides", side))) for side in (0, 1))
-    capacity = F.coalesce("_capacity", "capacity")
-    count = F.coalesce(F.when(F.isnotnull("_capacity"), left), "spots_available")
-    same = capacity.eqNullSafe(F.col("capacity")) & count.eqNullSafe(F.col("spots_available"))
-    return (
-        with_item(snapshots)
-        .withColumn("_sides", sides)
-        .withColumn("_capacity", F.when(F.array_size("_sides") == 2, right))
-        .withColumns({"capacity": capacity, "spots_available": count, "counts_repaired": ~same})
-        .drop("_sides", "_capacity")
+    start = F.get("_times", 0)
+    end = F.when(F.array_size("_times") == 2, F.get("_times", 1)).otherwise(
+        F.timestamp_add("MINUTE", "_clues.minutes", start)
     )
+    repaired = _lacks_times() & start.isNotNull() & end.isNotNull()
+    return found.withColumns(
+        {
+            "start_ts": F.when(repaired, start).otherwise(F.col("start_ts")),
+            "end_ts": F.when(repaired, end).otherwise(F.col("end_ts")),
+            "times_repaired": repaired,
+        }
+    ).drop("_clues", "_times")
 
 
-def repair(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
-    """Repair times and counts, keeping the columns of ``snapshots``."""
-    return repair_counts(repair_times(snapshots, sites), sites).select(*snapshots.columns)
+def _with_counts(parsed: DataFrame, sites: Sites) -> DataFrame:
+    def sides(rule: CountRepair) -> Column:
+        return pieces(field(rule.occupancy), rule.separator)
+
+    numbers = F.array(*(integer(trimmed(F.get("_sides", side))) for side in (0, 1)))
+    found = compute_once(
+        parsed.withColumn("_sides", sites.choose(lambda rules: rules.count_repair, sides)),
+        "_numbers",
+        F.when(_lacks_counts() & (F.array_size("_sides") == 2), numbers),
+    )
+    new_count, new_capacity = F.get("_numbers", 0), F.get("_numbers", 1)
+    capacity = F.coalesce(new_capacity, "capacity")
+    count = F.coalesce(F.when(new_capacity.isNotNull(), new_count), "spots_available")
+    same = F.equal_null(capacity, "capacity") & F.equal_null(count, "spots_available")
+    return found.withColumns(
+        {"capacity": capacity, "spots_available": count, "counts_repaired": ~same}
+    ).drop("_sides", "_numbers")

@@ -17,7 +17,7 @@ AS_OF = datetime(2025, 7, 2, 12, tzinfo=UTC)
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of the folder."""
-    return TableFolder(spark, data_dir).read(table)
+    return TableFolder(spark, data_dir, strict=False).read(table)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

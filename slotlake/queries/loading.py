@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotlake.operators import captures, dashboard
 from slotlake.operators.identity import with_class_id
-from slotlake.operators.items import field, with_item
+from slotlake.operators.items import details, field, with_item
 from slotlake.operators.normalize import distinct_items, normalize, resolve_fields
 from slotlake.plans import ingest, reporting, silver
 from slotlake.queries.inputs import AS_OF, read, read_for_parsing
@@ -77,10 +77,11 @@ def read_capture_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_week_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes in the grid sites' saved captures, each with its day label and date."""
     items = captures.class_items(read(spark, data_dir, CAPTURE_FILES)).where(belongs_to(GRID))
-    return with_item(items).select(
+    fields = ("week_day", "date", "status")
+    return with_item(items, fields).select(
         *("file_path", "pos", "source"),
-        *(field(name).alias(name) for name in ("week_day", "date", "status")),
-        F.col("item_details").alias("details"),
+        *(field(name).alias(name) for name in fields),
+        details().alias("details"),
     )
 
 

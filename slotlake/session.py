@@ -9,19 +9,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Class times are wall-clock times labelled UTC, so dates and hours must be taken in UTC. Parquet
-# keeps min/max statistics for microsecond timestamps, which lets time filters skip row groups.
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Defaults for any session, wherever its owner has not chosen otherwise.
+TUNING = {
+    # Parquet keeps min/max statistics for these timestamps, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM only interprets larger methods, which makes the widest projections twice as slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a skewed join even where that costs a shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state, which has an entry per item, must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-PREFERRED_SETTINGS = {
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -32,13 +40,21 @@ def build_session(
     builder = SparkSession.builder.appName("slotlake")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map={**PREFERRED_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to an existing session."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Prepare an existing session for these jobs.
+
+    Class times are wall-clock times labelled UTC, so dates and hours must be taken in UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Spark would otherwise start a task for every single file that a stream picks up.
+    listing_tasks = str(spark.sparkContext.defaultParallelism * 2)
+    defaults = {**TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

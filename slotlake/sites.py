@@ -7,23 +7,19 @@ with :class:`SiteRules` and pass ``BUILT_IN_SITES.register(rules)`` to a job as
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotlake.functions import dates
+from slotlake.functions.dates import DUTCH_MONTHS, ENGLISH_MONTHS
 from slotlake.functions.occupancy import SPACED_SLASH
-from slotlake.functions.text import pieces
-from slotlake.operators.items import Detail, Field, field
+from slotlake.operators.items import Detail, Field
 
 Setting = TypeVar("Setting")
 
-# Given the year of year-less dates, the start and end that the item's own texts imply.
-TimeRepair = Callable[[Column], tuple[Column, Column]]
-
 # The item fields that may hold each common column, in the order in which they are tried.
 DEFAULT_ALIASES: Mapping[str, Sequence[Field]] = {
     "item_uid": ("id", "uid", "external_id", "slug"),
@@ -37,15 +33,35 @@ DEFAULT_ALIASES: Mapping[str, Sequence[Field]] = {
     "url": ("url", "link"),
 }
 
-GRID_CLASS_MINUTES = 50
+
+@dataclass(frozen=True)
+class TimeRepair:
+    """Where to find class times that the load could not read. By default, nowhere.
+
+    Attributes:
+        day_first_date: A field that may hold a date like ``3/6/2025``.
+        worded_date: A field that may hold a date like ``FRIDAY 6 JUNE``, with one of ``months``.
+        slot: A field like ``09:00 - 09:50``.
+        start: A field with only a 12-hour or 24-hour start, of a class that lasts ``minutes``.
+    """
+
+    day_first_date: Field | None = None
+    worded_date: Field | None = None
+    months: Sequence[str] = ENGLISH_MONTHS
+    slot: Field | None = None
+    start: Field | None = None
+    minutes: int = 50
+
+    def fields(self) -> tuple[Field | None, ...]:
+        return self.day_first_date, self.worded_date, self.slot, self.start
 
 
 @dataclass(frozen=True)
 class CountRepair:
     """Where to find an occupancy text that the load could not read, and what splits it."""
 
-    field: Field
-    separator: str
+    occupancy: Field | None = None
+    separator: str = SPACED_SLASH
 
 
 @dataclass(frozen=True)
@@ -76,8 +92,8 @@ class SiteRules:
     aliases: Mapping[str, Sequence[Field]] = dataclasses.field(default_factory=dict)
     defaults: Mapping[str, str] = dataclasses.field(default_factory=dict)
     key: Sequence[Field] = ("class_name", "start_ts", "location")
-    time_repair: TimeRepair | None = None
-    count_repair: CountRepair | None = None
+    time_repair: TimeRepair = TimeRepair()
+    count_repair: CountRepair = CountRepair()
     slot: str = "time"
     occupancy: str = "availability"
     listing: Listing | None = None
@@ -103,6 +119,11 @@ class Sites:
         """These sites plus ``rules``, which replace any rules with the same prefix."""
         return Sites((*(old for old in self.families if old.prefix != rules.prefix), rules))
 
+    def fields(self, setting: Callable[[SiteRules], Iterable[Field | None]]) -> set[Field]:
+        """All fields that ``setting`` names, under the rules of any source."""
+        every_rule = (OTHER_SOURCES, *self.families)
+        return {name for rules in every_rule for name in setting(rules) if name is not None}
+
     def choose(
         self, setting: Callable[[SiteRules], Setting], build: Callable[[Setting], Column]
     ) -> Column:
@@ -132,32 +153,11 @@ def belongs_to(rules: SiteRules) -> Column:
     return F.col("source").startswith(rules.prefix)
 
 
-def _whole_slot(date: Column) -> tuple[Column, Column]:
-    slot = field("time")
-    has_two_ends = F.array_size(pieces(slot, dates.SLOT_SEPARATOR)) == 2
-    return dates.slot_times(date, F.when(has_two_ends, slot))
-
-
-def _english_times(year: Column) -> tuple[Column, Column]:
-    worded = dates.worded_date(field("date"), year, dates.ENGLISH_MONTHS)
-    return _whole_slot(F.coalesce(dates.day_first_date(field("date")), worded))
-
-
-def _dutch_times(year: Column) -> tuple[Column, Column]:
-    return _whole_slot(dates.worded_date(field("date"), year, dates.DUTCH_MONTHS))
-
-
-def _grid_times(_year: Column) -> tuple[Column, Column]:
-    date, clock = dates.day_first_date(field("date")), field(Detail(1))
-    start = F.coalesce(dates.at_12_hour_clock(date, clock), dates.at_clock(date, clock))
-    return start, start + F.make_dt_interval(mins=F.lit(GRID_CLASS_MINUTES))
-
-
 LIST = SiteRules(
     prefix="list-",
     key=("date", "time", "class_name", "location"),
-    time_repair=_english_times,
-    count_repair=CountRepair("availability", SPACED_SLASH),
+    time_repair=TimeRepair(day_first_date="date", worded_date="date", slot="time"),
+    count_repair=CountRepair("availability"),
     listing=Listing("class_name", "location", readable_key=("time", "class_name", "location")),
 )
 
@@ -176,8 +176,8 @@ MODAL = SiteRules(
     prefix="modal-",
     defaults={"class_name": "Group Class", "location": "Unknown Location"},
     key=("date", "time", "instructor", "description"),
-    time_repair=_dutch_times,
-    count_repair=CountRepair("capacity", SPACED_SLASH),
+    time_repair=TimeRepair(worded_date="date", months=DUTCH_MONTHS, slot="time"),
+    count_repair=CountRepair("capacity"),
     occupancy="capacity",
     listing=Listing("description", "instructor", readable_key=("time", "instructor")),
 )
@@ -195,7 +195,7 @@ GRID = SiteRules(
     },
     defaults={"class_name": "ROW Class", "location": "ROW Studio"},
     key=("week_day", "details"),
-    time_repair=_grid_times,
+    time_repair=TimeRepair(day_first_date="date", start=Detail(1), minutes=50),
     count_repair=CountRepair(Detail(5), "/"),
 )
 

@@ -21,19 +21,22 @@ def require_columns(rows: DataFrame, table: Table) -> None:
 
 
 class TableFolder:
-    """Tables that were exported or delivered as plain Parquet files or folders."""
+    """Tables that were exported or delivered as plain Parquet files or folders.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Spark reads a column that the files lack as null. With ``strict``, such a table is refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, strict: bool = True) -> None:
         self.spark = configure(spark)
-        self.path = path.rstrip("/")
+        self._path = path.rstrip("/")
+        self._strict = strict
 
     def location(self, table: Table) -> str:
-        return f"{self.path}/{table.name}.parquet"
+        """The path of the table's file or folder."""
+        return f"{self._path}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        """The table with its declared schema.
-
-        Spark would fill a missing column with nulls, so the stored schema is checked first.
-        """
-        require_columns(self.spark.read.parquet(self.location(table)), table)
+        """The table with its declared schema."""
+        if self._strict:
+            require_columns(self.spark.read.parquet(self.location(table)), table)
         return self.spark.read.schema(table.schema).parquet(self.location(table))

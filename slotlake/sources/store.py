@@ -139,6 +139,18 @@ class Store:
         """The folder under which all writes to ``table`` land, for streams to watch."""
         return f"{self._root.uri}/{table.name}"
 
+    def unused_folders(self) -> list[str]:
+        """Folders that the newest version does not use: replaced ones, and those of failed jobs.
+
+        An operator may delete them once no job or report that began earlier is still running.
+        """
+        unused = []
+        for table, used in self.current().folders.items():
+            for write in (f"{table}/{name}" for name in self._root.names(table)):
+                parts = [f"{write}/{name}" for name in self._root.names(write) if _period_of(name)]
+                unused += [folder for folder in parts or [write] if folder not in used]
+        return sorted(f"{self._root.uri}/{folder}" for folder in unused)
+
     def current(self) -> Version:
         """The newest published version, for reading several tables consistently."""
         return Version(self.spark, self._root)

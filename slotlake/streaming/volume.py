@@ -29,7 +29,7 @@ def capture_volume(
     By default a stream remembers every id, so nothing is ever too late. With ``lateness`` (like
     ``"60 days"``) it forgets, and from then on ignores, captures that are older than that.
     """
-    flags = with_item(items).select("id", "source", "scraped_at", F.isnull("item").alias("unreadable"))
+    flags = with_item(items).select("id", "source", "scraped_at", "is_object")
     if lateness:
         flags = flags.withWatermark("scraped_at", lateness)
     return (
@@ -37,7 +37,7 @@ def capture_volume(
         .groupBy("source", F.window("scraped_at", period))
         .agg(
             F.count("*").alias("item_count"),
-            F.count_if("unreadable").alias("unreadable_count"),
+            F.count_if(~F.col("is_object")).alias("unreadable_count"),
             F.max("scraped_at").alias("last_scraped_at"),
         )
         .withColumn("period_start", F.col("window.start"))
