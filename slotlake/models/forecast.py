@@ -7,6 +7,7 @@ passes over one row per class, and scoring is a join and a dot product.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,6 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlake.findings import log_rows
 from slotlake.functions.occupancy import count_pct
 from slotlake.operators.bookings import CLASS_KEY, is_full, readings
 from slotlake.operators.groups import recency, salted_join
@@ -32,6 +34,8 @@ _REGULARISATION = 0.001
 _RECORD_SCHEMA = "source string, slot string, classes bigint, fill double, full double"
 _WEIGHT_SCHEMA = "intercept double, weights array<double>"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Task:
@@ -147,6 +151,7 @@ def backtest(snapshots: DataFrame, task: Task, cutoff: datetime, path: str) -> B
         .unpivot("classes", list(answers), "predictor", "error")
         .select("predictor", F.lit(metric).alias("metric"), "error", "classes")
     )
+    log_rows(logger, logging.INFO, "Held-out error", errors)
     return Backtest(scored.select(*CLASS_KEY, task.outcome, task.prediction), errors)
 
 

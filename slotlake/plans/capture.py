@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.findings import log_rows
 from slotlake.operators.observations import combine
 from slotlake.operators.pages import CAPTURE_COLUMNS, EXTRACTORS
 from slotlake.operators.quality import missing_fields
-from slotlake.operators.schedule import source_locations
 from slotlake.plans.ingest import save_items
 from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, Sites
@@ -61,7 +61,8 @@ class Capture:
 
     def addresses(self) -> DataFrame:
         """The distinct, non-empty addresses on each source's cards."""
-        return source_locations(self.extracted["card"].withColumnRenamed("address", "location"))
+        cards = self.extracted["card"].where(F.col("address") != "")
+        return cards.select("source", "address").distinct().orderBy("source", "address")
 
     def reports(self) -> dict[str, DataFrame]:
         """All of the above that apply, by name."""
@@ -90,7 +91,10 @@ def capture(
             raise ValueError(f"Unknown site family {family!r}; choose from {list(FAMILY_LAYOUTS)}")
         pages = pages.where(F.col("layout").isin(*FAMILY_LAYOUTS[family]))
     layouts = FAMILY_LAYOUTS.get(family, tuple(EXTRACTORS))
-    return capture_layouts(store, pages, *layouts, fallback=fallback, git_sha=git_sha, sites=sites)
+    outcome = capture_layouts(store, pages, *layouts, fallback=fallback, git_sha=git_sha, sites=sites)
+    silent = outcome.source_yield().where(~F.col("has_items")).select("source", "pages")
+    log_rows(logger, logging.WARNING, "Source gave no items", silent)
+    return outcome
 
 
 def capture_layouts(
@@ -101,7 +105,7 @@ def capture_layouts(
     git_sha: str | None = None,
     sites: Sites = BUILT_IN_SITES,
 ) -> Capture:
-    """:func:`capture` for the given page layouts."""
+    """Extract and save the pages of the given layouts, and warn about incomplete items."""
     # Parsing is the costly step, and both sinks and all reports need its result.
     found = checkpoint(
         combine(*(_extract(pages, layout) for layout in layouts)).withColumn(
@@ -117,7 +121,12 @@ def capture_layouts(
         layout: found.where(F.isnotnull(layout)).select(*CAPTURE_COLUMNS, "pos", f"{layout}.*")
         for layout in layouts
     }
-    return Capture(pages, extracted, items, sink)
+    outcome = Capture(pages, extracted, items, sink)
+    if "card" in layouts or "grid" in layouts:
+        log_rows(logger, logging.WARNING, "Items lack a field", outcome.warnings())
+    if "card" in layouts:
+        log_rows(logger, logging.INFO, "Address", outcome.addresses())
+    return outcome
 
 
 def _extract(pages: DataFrame, layout: str) -> DataFrame:

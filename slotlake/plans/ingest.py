@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.findings import log_rows
 from slotlake.operators import captures
 from slotlake.operators.normalize import distinct_items, normalize
+from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, Sites
-from slotlake.sources.fallback import write_fallback
+from slotlake.sources.fallback import read_fallback, write_fallback
 from slotlake.sources.store import Change, Store, last_id_note
 from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, RUNS, RUNS_WITH_ORIGIN
 
@@ -68,6 +70,18 @@ def save_items(
     return FALLBACK
 
 
+def load_fallback(
+    store: Store, folder: str, git_sha: str | None = None, sites: Sites = BUILT_IN_SITES
+) -> None:
+    """Save the items that earlier jobs left in a fallback folder. The files stay where they are.
+
+    Separate jobs may have used the same ids, so the items are numbered anew, in capture order.
+    """
+    ordered = read_fallback(store.spark, folder).orderBy("scraped_at", "run_id", "id")
+    items = checkpoint(ordered.withColumn("id", 1 + F.monotonically_increasing_id()))
+    save_items(store, items, git_sha=git_sha, sites=sites, has_redeliveries=False)
+
+
 def _load_items(change: Change, items: DataFrame, git_sha: str | None, sites: Sites) -> None:
     fresh = items.join(change.read(RUNS), "run_id", "left_anti")
     lowest, highest = fresh.agg(F.min("id"), F.max("id")).first()
@@ -96,11 +110,14 @@ def import_files(
 
 def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sites) -> FileImport:
     """:func:`import_files` as part of a larger change."""
-    paths = files.select("file_path", captures.file_run_id().alias("run_id"))
-    imported = paths.join(change.read(RUNS), "run_id", "left_semi")
     # Paths are compared first, so that contents are not shuffled when every file is new.
-    if not imported.isEmpty():
-        files = files.join(imported, "file_path", "left_anti")
+    paths = captures.with_provenance(files).select("file_path", "run_id")
+    known = paths.join(change.read(RUNS).select("run_id", "started_at"), "run_id", "left")
+    offered, imported = known.agg(F.count("*"), F.count("started_at")).first()
+    if imported == offered:
+        return FileImport(0, 0, invalid_files(change.read(RUNS_WITH_ORIGIN).limit(0)))
+    if imported:
+        files = files.join(known.where(F.isnotnull("started_at")), "file_path", "left_anti")
 
     started = captures.file_runs(files, git_sha).withColumnRenamed("scraped_at", "started_at")
     runs = change.append(RUNS_WITH_ORIGIN, started)
@@ -110,9 +127,10 @@ def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sit
 
     rows_inserted, highest = written.agg(F.count("*"), F.max("id")).first()
     change.notes[last_id_note(BRONZE)] = last_id if highest is None else highest
-    files_read, invalid = runs.agg(F.count("*"), F.count_if(~F.col("is_valid"))).first()
-    logger.info("Read %d files (%d invalid) into %d snapshots", files_read, invalid, rows_inserted)
-    return FileImport(files_read, rows_inserted, invalid_files(runs))
+    outcome = FileImport(offered - imported, rows_inserted, invalid_files(runs))
+    logger.info("Read %d files into %d snapshots", outcome.files_read, rows_inserted)
+    log_rows(logger, logging.WARNING, "Not valid JSON", outcome.invalid_files)
+    return outcome
 
 
 def invalid_files(runs: DataFrame) -> DataFrame:
