@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -50,6 +51,17 @@ def write_tables(folder: Path, rows_by_table: dict[Table, list[dict]]) -> str:
     return str(folder)
 
 
+def write_file(path: Path, content: str, modified_at: datetime) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(content, encoding="utf-8")
+    os.utime(path, (modified_at.timestamp(),) * 2)
+
+
+def run(run_id: str, **columns) -> dict:
+    """A capture run with its required columns filled in."""
+    return {"run_id": run_id, "source": "feed-a", "started_at": at("05-14 08:00"), **columns}
+
+
 def snapshot(id: int, source: str = "feed-a", item: dict | str | None = None, **columns) -> dict:
     """A bronze row or raw item with its required columns filled in."""
     raw = item if isinstance(item, str) else json.dumps(item or {}, ensure_ascii=False)
