@@ -123,7 +123,7 @@ def _search(store: Store, args: Namespace) -> Report:
 
 
 def _train(store: Store, args: Namespace) -> Report:
-    """Fit and save a model, and judge it on the classes from the cut-off on."""
+    """Fit and save a model, and test it on the classes from the cut-off on."""
     outcome = forecast.backtest(store.read(BRONZE), TASKS[args.task], args.cutoff, args.model)
     return {"errors": outcome.errors}
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from slotlake.functions.text import matching, piece, trimmed
 
 # Month and weekday names as the sites write them, in calendar order.
-ENGLISH_MONTHS = tuple(
-    "january february march april may june july august september october november december".split()
+ENGLISH_MONTHS = (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
 )
 SHORT_ENGLISH_MONTHS = tuple(month[:3] for month in ENGLISH_MONTHS)
-DUTCH_MONTHS = tuple(
-    "januari februari maart april mei juni juli augustus september oktober november december".split()
+DUTCH_MONTHS = (
+    "januari", "februari", "maart", "april", "mei", "juni",
+    "juli", "augustus", "september", "oktober", "november", "december",
 )
 ENGLISH_WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 DUTCH_WEEKDAYS = ("Maandag", "Dinsdag", "Woensdag", "Donderdag", "Vrijdag", "Zaterdag", "Zondag")

@@ -80,8 +80,8 @@ def flag(measured: DataFrame, norms: DataFrame, threshold: float = 5.0) -> DataF
     return (
         salted_join(measured, norms, ["source", "lead_band"], "left", spread_by=["id"])
         .select(
-            *("id", *CLASS_KEY, "scraped_at", "spots_available", "capacity"),
-            *("fill", "usual_fill", "pace", "usual_pace"),
+            "id", *CLASS_KEY, "scraped_at", "spots_available", "capacity",
+            "fill", "usual_fill", "pace", "usual_pace",
             F.greatest(level, change).alias("score"),
             reason.alias("reason"),
         )
@@ -89,7 +89,9 @@ def flag(measured: DataFrame, norms: DataFrame, threshold: float = 5.0) -> DataF
     )
 
 
-def detect(snapshots: DataFrame, threshold: float = 5.0, sites: Sites = BUILT_IN_SITES) -> DataFrame:
+def detect(
+    snapshots: DataFrame, threshold: float = 5.0, sites: Sites = BUILT_IN_SITES
+) -> DataFrame:
     """Learn the norms from ``snapshots`` and flag the anomalies among the same snapshots."""
     measured = checkpoint(measure(snapshots, sites))
     return flag(measured, learn_norms(measured), threshold)

@@ -3,6 +3,8 @@
 Both tasks are generalised linear models over the same features: how far the class's own bookings
 had come, and how earlier classes of its studio and of its weekly slot ended. Fitting takes a few
 passes over one row per class, and scoring is a join and a dot product.
+
+A saved model is two Parquet tables: ``records`` of past outcomes, and the fitted ``weights``.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.findings import log_rows
@@ -25,13 +27,13 @@ from slotlake.session import checkpoint
 # A class's outcome counts as known if it was still observed less than this long before its start.
 OUTCOME_WINDOW = timedelta(hours=48)
 
-# What is assumed of a studio without a record, and how many classes that assumption weighs.
-_PRIOR = {"fill": 0.5, "full": 0.15}
-_STUDIO_PRIOR_CLASSES = 3
-_SLOT_PRIOR_CLASSES = 1
+# What is assumed of a studio without a record, and as how many classes an assumption counts.
+_ASSUMED_FILL = 0.5
+_ASSUMED_FULL_SHARE = 0.15
+_ASSUMPTION_WEIGHT = {"studio": 3, "slot": 1}
 
 _REGULARISATION = 0.001
-_RECORD_SCHEMA = "source string, slot string, classes bigint, fill double, full double"
+_RECORD_SCHEMA = "source string, weekly_slot string, classes bigint, fill double, full double"
 _WEIGHT_SCHEMA = "intercept double, weights array<double>"
 
 logger = logging.getLogger(__name__)
@@ -41,18 +43,18 @@ logger = logging.getLogger(__name__)
 class Task:
     """What to predict, from readings at least ``horizon`` before the start.
 
-    ``outcome`` names the true value and ``prediction`` the estimate, from 0 to ``scale``.
+    ``outcome`` names the true value and ``prediction`` the estimate: a probability, or else a fill
+    from 0 to 100.
     """
 
     horizon: timedelta
     outcome: str
     prediction: str
-    scale: float
-    family: str
+    is_probability: bool
 
 
-ENDS_FULL = Task(timedelta(hours=48), "ended_full", "probability", 1.0, "binomial")
-FINAL_FILL = Task(timedelta(hours=120), "final_fill", "predicted_fill", 100.0, "gaussian")
+ENDS_FULL = Task(timedelta(hours=48), "ended_full", "probability", is_probability=True)
+FINAL_FILL = Task(timedelta(hours=120), "final_fill", "predicted_fill", is_probability=False)
 
 
 @dataclass(frozen=True)
@@ -83,79 +85,90 @@ def class_histories(snapshots: DataFrame, task: Task) -> DataFrame:
 
 
 def train(classes: DataFrame, task: Task, path: str) -> None:
-    """Fit a model to class histories with a known outcome, and save it in the new folder ``path``."""
+    """Fit a model to class histories with a known outcome, and save it in a new folder."""
     spark = classes.sparkSession
-    outcomes = {"fill": _unit(F.col("final_fill") / 100), "full": F.col("ended_full").cast("double")}
+    fill, full = _within_unit(F.col("final_fill") / 100), F.col("ended_full").cast("double")
     records = (
-        classes.withColumn("slot", _weekly_slot())
-        .groupingSets([["source"], ["source", "slot"]], "source", "slot")
-        .agg(F.count("*").alias("classes"), *(F.sum(v).alias(k) for k, v in outcomes.items()))
+        classes.withColumn("weekly_slot", _weekly_slot())
+        .groupingSets([["source"], ["source", "weekly_slot"]], "source", "weekly_slot")
+        .agg(F.count("*").alias("classes"), F.sum(fill).alias("fill"), F.sum(full).alias("full"))
     )
     records.write.parquet(f"{path}/records")
 
     # A training class is taken out of its own records, or they would give its outcome away.
-    features = _features(task, own={"classes": F.lit(1), **outcomes})
-    examples = _with_records(classes, path).select(
-        F.array(*features).alias("features"),
-        _unit(F.col(task.outcome).cast("double") / task.scale).alias("label"),
-        F.lit(1.0).alias("weight"),
+    def without_own(record: Column) -> Column:
+        own = {"classes": 1, "fill": fill, "full": full}
+        return F.struct(*((record[name] - share).alias(name) for name, share in own.items()))
+
+    features = _features(task)
+    examples = (
+        _with_records(classes, path)
+        .withColumns({name: without_own(F.col(name)) for name in ("studio", "slot")})
+        .select(F.array(*features), full if task.is_probability else fill, F.lit(1.0))
     )
     # One all but weightless example of each extreme lets a model be fitted to no classes at all.
     extremes = spark.range(2, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(0.01)
     )
-    vectors = checkpoint(examples.union(extremes)).withColumn("features", array_to_vector("features"))
+    weighted = checkpoint(examples.union(extremes).toDF("values", "label", "weight"))
     model = GeneralizedLinearRegression(
-        family=task.family, regParam=_REGULARISATION, weightCol="weight"
-    ).fit(vectors)
-    spark.range(1, numPartitions=1).select(
+        family="binomial" if task.is_probability else "gaussian",
+        regParam=_REGULARISATION,
+        weightCol="weight",
+    ).fit(weighted.withColumn("features", array_to_vector("values")))
+
+    weights = spark.range(1, numPartitions=1).select(
         F.lit(model.intercept).alias("intercept"),
         F.lit(model.coefficients.toArray().tolist()).alias("weights"),
-    ).write.parquet(f"{path}/weights")
+    )
+    weights.write.parquet(f"{path}/weights")
 
 
 def score(classes: DataFrame, task: Task, path: str) -> DataFrame:
     """Add the prediction of the model saved at ``path`` to class histories, ended or not."""
-    intercept, weights = _read(classes.sparkSession, _WEIGHT_SCHEMA, f"{path}/weights").first()
-    features = _features(task, own=dict.fromkeys(("classes", *_PRIOR), F.lit(0)))
-    linear = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
-    estimate = 1 / (1 + F.exp(-linear)) if task.family == "binomial" else _unit(linear)
+    saved = classes.sparkSession.read.schema(_WEIGHT_SCHEMA).parquet(f"{path}/weights")
+    intercept, weights = saved.first()
+    terms = (weight * feature for weight, feature in zip(weights, _features(task), strict=True))
+    linear = sum(terms, F.lit(intercept))
+    estimate = 1 / (1 + F.exp(-linear)) if task.is_probability else 100 * _within_unit(linear)
     # The last digits depend on the order in which tasks finished, and are dropped.
-    prediction = F.round(estimate * task.scale, 6).alias(task.prediction)
+    prediction = F.round(estimate, 6).alias(task.prediction)
     return _with_records(classes, path).select(*classes.columns, prediction)
 
 
 def backtest(snapshots: DataFrame, task: Task, cutoff: datetime, path: str) -> Backtest:
-    """Train on the classes that start before ``cutoff``, save to ``path``, and predict the rest.
-
-    Probabilities are judged by mean squared error and fills by mean absolute error.
-    """
+    """Train on the classes that start before ``cutoff``, save to ``path``, and predict the rest."""
     ended = checkpoint(class_histories(snapshots, task).where(F.isnotnull(task.outcome)))
     training = ended.where(F.col("start_ts") < cutoff)
     train(training, task, path)
     scored = score(ended.where(F.col("start_ts") >= cutoff), task, path)
+    errors = _errors(scored, training, task)
+    log_rows(logger, logging.INFO, "Held-out error", errors)
+    return Backtest(scored.select(*CLASS_KEY, task.outcome, task.prediction), errors)
+
 
+def _errors(scored: DataFrame, training: DataFrame, task: Task) -> DataFrame:
+    """One row per ``predictor``: the model, and each naive answer that it has to beat."""
     truth = F.col(task.outcome).cast("double")
     answers = {
         "model": F.col(task.prediction),
         "training_mean": training.agg(F.avg(truth)).scalar(),
     }
-    if task.family == "binomial":
-        metric, loss = "mean_squared_error", lambda miss: miss * miss
+    if task.is_probability:
+        metric, power = "mean_squared_error", 2
     else:
-        metric, loss = "mean_absolute_error", F.abs
+        metric, power = "mean_absolute_error", 1
         answers["newest_early_fill"] = F.col("early.fill")
-    errors = (
-        scored.select(*((answer - truth).alias(name) for name, answer in answers.items()))
-        .agg(F.count("*").alias("classes"), *(F.avg(loss(F.col(n))).alias(n) for n in answers))
-        .unpivot("classes", list(answers), "predictor", "error")
+    losses = {name: F.abs(answer - truth) ** power for name, answer in answers.items()}
+    return (
+        scored.withColumns(losses)
+        .agg(F.count("*").alias("classes"), *(F.avg(name).alias(name) for name in losses))
+        .unpivot("classes", list(losses), "predictor", "error")
         .select("predictor", F.lit(metric).alias("metric"), "error", "classes")
     )
-    log_rows(logger, logging.INFO, "Held-out error", errors)
-    return Backtest(scored.select(*CLASS_KEY, task.outcome, task.prediction), errors)
 
 
-def _unit(value: Column) -> Column:
+def _within_unit(value: Column) -> Column:
     return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
 
 
@@ -163,33 +176,33 @@ def _weekly_slot() -> Column:
     return F.concat_ws(" ", F.date_format("start_ts", "E HH:mm"), "location")
 
 
-def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def _with_records(classes: DataFrame, path: str) -> DataFrame:
-    """Add the outcome sums of the training classes of each class's studio and weekly slot."""
-    records = _read(classes.sparkSession, _RECORD_SCHEMA, f"{path}/records")
-    sums = F.struct("classes", *_PRIOR)
-    studios = records.where(F.isnull("slot")).select("source", sums.alias("studio_record"))
-    slots = records.select("source", "slot", sums.alias("slot_record"))
-    with_studio = salted_join(classes, studios, ["source"], "left", spread_by=CLASS_KEY)
-    return with_studio.withColumn("slot", _weekly_slot()).join(slots, ["source", "slot"], "left")
+    """Add ``studio`` and ``slot``: the summed outcomes of the training classes that share them."""
+    records = classes.sparkSession.read.schema(_RECORD_SCHEMA).parquet(f"{path}/records")
+    sums = F.struct("classes", "fill", "full")
+    studios = records.where(F.isnull("weekly_slot")).select("source", sums.alias("studio"))
+    slots = records.select("source", "weekly_slot", sums.alias("slot"))
+    return (
+        salted_join(classes, studios, ["source"], "left", spread_by=CLASS_KEY)
+        .withColumn("weekly_slot", _weekly_slot())
+        .join(slots, ["source", "weekly_slot"], "left")
+    )
 
 
-def _features(task: Task, own: dict[str, Column]) -> list[Column]:
-    def usual(record: str, outcome: str, prior: Column, prior_classes: int) -> Column:
-        total, count = (F.zeroifnull(f"{record}.{name}") - own[name] for name in (outcome, "classes"))
-        return (total + prior * prior_classes) / (count + prior_classes)
+def _usual(record: str, outcome: str, assumed: Column | float) -> Column:
+    """A record's mean outcome, drawn towards ``assumed`` the more the fewer classes it has."""
+    weight = _ASSUMPTION_WEIGHT[record]
+    total, classes = F.zeroifnull(f"{record}.{outcome}"), F.zeroifnull(f"{record}.classes")
+    return (total + assumed * weight) / (classes + weight)
 
-    studio = {k: usual("studio_record", k, F.lit(v), _STUDIO_PRIOR_CLASSES) for k, v in _PRIOR.items()}
-    slot = {k: usual("slot_record", k, studio[k], _SLOT_PRIOR_CLASSES) for k in _PRIOR}
 
+def _features(task: Task) -> list[Column]:
     # A class that is first seen with a high count is on a site that counts free places down.
     counts_down = (F.col("first_fill") > 50).cast("double")
     direction = 1 - 2 * counts_down
-    progress = F.abs(counts_down - _unit(F.col("early.fill") / 100))
+    progress = F.abs(counts_down - _within_unit(F.col("early.fill") / 100))
     freshness = task.horizon / timedelta(hours=1) / F.col("early.lead_hours")
+    studio_fill = _usual("studio", "fill", _ASSUMED_FILL)
     return [
         counts_down,
         direction * progress,
@@ -197,7 +210,7 @@ def _features(task: Task, own: dict[str, Column]) -> list[Column]:
         direction * freshness,
         direction * freshness * F.sqrt(progress),
         1 / F.col("early.capacity"),
-        studio["fill"],
-        slot["fill"],
-        slot["full"],
+        studio_fill,
+        _usual("slot", "fill", studio_fill),
+        _usual("slot", "full", _usual("studio", "full", _ASSUMED_FULL_SHARE)),
     ]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.functions.occupancy import has_counts, remaining_places
-from slotlake.operators.groups import with_previous
+from slotlake.operators.groups import recency, with_previous
 
 CLASS_KEY = ("source", "start_ts", "class_name", "location")
 
@@ -49,3 +49,30 @@ def reopened(rows: DataFrame) -> DataFrame:
             remaining_places().alias("free_places"),
         )
     )
+
+
+def count_direction(rows: DataFrame, min_classes: int = 5) -> DataFrame:
+    """Whether each source's count means ``booked`` or ``free`` places, or is still ``unknown``.
+
+    No site says which. But classes fill up over time, so a count of booked places mostly rises
+    from a class's first reading to its last. A verdict takes ``min_classes`` classes that agree,
+    and twice as many as disagree.
+    """
+    first = F.min_by("spots_available", F.struct("scraped_at", "id"))
+    last = F.min_by("spots_available", recency())
+    per_source = (
+        rows.groupBy(*CLASS_KEY)
+        .agg((last > first).alias("rose"), (last < first).alias("fell"))
+        .groupBy("source")
+        .agg(F.count_if("rose").alias("rising"), F.count_if("fell").alias("falling"))
+    )
+
+    def prevails(side: str, other: str) -> Column:
+        return F.col(side) >= F.greatest(F.lit(min_classes), F.col(other) * 2)
+
+    meaning = (
+        F.when(prevails("rising", "falling"), "booked")
+        .when(prevails("falling", "rising"), "free")
+        .otherwise("unknown")
+    )
+    return per_source.withColumn("count_means", meaning)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.functions import json_text
-from slotlake.operators.items import compute_once
+from slotlake.operators.frames import compute_once
 from slotlake.sites import GRID, belongs_to
 
 IMPORT_GIT_SHA = "migration"
@@ -32,7 +32,8 @@ def with_provenance(files: DataFrame) -> DataFrame:
     """
     name = F.substring_index("file_path", "/", -1)
     prefix = F.lower(F.substring_index(name, "_", 1))
-    named_at = F.try_to_timestamp(F.regexp_substr(name, F.lit(_NAME_TIME)), F.lit("yyyyMMdd_HHmmss"))
+    stamp = F.regexp_substr(name, F.lit(_NAME_TIME))
+    named_at = F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss"))
     return files.where(F.col("file_path").endswith(".json")).withColumns(
         {
             "file_name": name,
@@ -59,7 +60,7 @@ def file_runs(files: DataFrame, git_sha: str | None = IMPORT_GIT_SHA) -> DataFra
 
 
 def _with_item_list(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``items``, the JSON texts of a file's items, and their ``container``."""
+    """Replace ``content`` by the JSON texts of its ``items``, and name their ``container``."""
     content, document = F.col("content"), F.col("_document")
     is_list = content.rlike(r"\A\s*\[")
     parsed = files.where(content.rlike(r"\A\s*[\[{]")).withColumn(
@@ -114,7 +115,8 @@ def class_items(files: DataFrame) -> DataFrame:
 
 def _classes_of_day(entry: Column, shape: Column) -> Column:
     day = json_text.members(entry["value"])
-    labels = F.struct(entry["key"].alias("week_day"), F.ifnull(day["date"], F.lit("")).alias("date"))
+    date = F.ifnull(day["date"], F.lit(""))
+    labels = F.struct(entry["key"].alias("week_day"), date.alias("date"))
     classes = json_text.object_elements(day["classes"])
     labelled = F.transform(classes, lambda item: json_text.merged(item, F.to_json(labels)))
     has_classes = json_text.members(shape)["classes"].startswith("[")

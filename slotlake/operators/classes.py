@@ -86,8 +86,8 @@ def upcoming(silver: DataFrame, as_of: datetime, hours: int = 24, limit: int = 2
     soon = silver.where(is_upcoming(as_of) & (F.col("start_ts") <= as_of + timedelta(hours=hours)))
     label = F.concat("spots_available", F.lit("/"), F.nullifzero("capacity"))
     shown = soon.select(
-        *("class_id", "source", "class_name", "instructor", "location", "start_ts"),
-        *("spots_available", "capacity", "status"),
+        "class_id", "source", "class_name", "instructor", "location", "start_ts",
+        "spots_available", "capacity", "status",
         F.coalesce(label, F.lit("Unknown")).alias("availability"),
     )
     return top(shown, ["start_ts", "class_id"], limit)
@@ -100,7 +100,7 @@ def last_class_per_source(silver: DataFrame) -> DataFrame:
 
 
 def sample_per_source(silver: DataFrame, size: int = 3, seed: int = 0) -> DataFrame:
-    """A uniform sample of each real source's classes that depends only on their ids and the seed."""
+    """A uniform sample of each real source's classes, fixed by their ids and the seed."""
     shuffled = [F.xxhash64(F.lit(seed), "class_id"), "class_id"]
     return top_per_group(silver.where(is_real_source()), ["source"], shuffled, size, "sample_no")
 
@@ -151,7 +151,10 @@ def popular_classes(silver: DataFrame, as_of: datetime, days: int = 30) -> DataF
     return (
         _sized_since(silver, as_of - timedelta(days=days))
         .groupBy("class_name", "location")
-        .agg(F.count("*").alias("occurrence_count"), F.avg(booking_rate()).alias("avg_booking_rate"))
+        .agg(
+            F.count("*").alias("occurrence_count"),
+            F.avg(booking_rate()).alias("avg_booking_rate"),
+        )
         .orderBy(F.desc_nulls_first("avg_booking_rate"))
     )
 

@@ -26,8 +26,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 def _is_settled(edges: DataFrame) -> bool:
     """Whether all components are stars: no node with a lower neighbour has a second edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -130,11 +130,12 @@ def fill_heatmap(classes: DataFrame, source: str | None = None) -> DataFrame:
     cells = chosen.groupBy(
         F.weekday("start_ts").alias("day"), F.date_format("start_ts", "'h'HH").alias("hour")
     ).agg(F.avg(count_pct()).alias("fill"))
-    week = classes.sparkSession.range(7, numPartitions=1).select(F.col("id").cast("int").alias("day"))
+    week = classes.sparkSession.range(7, numPartitions=1).selectExpr("int(id) AS day")
+    day = F.col("day")
     return (
-        cells.where(F.isnotnull("day"))
+        cells.where(day.isNotNull())
         .unionByName(week, allowMissingColumns=True)
-        .groupBy((F.col("day") + 1).alias("weekday_no"), weekday_name(F.col("day")).alias("weekday"))
+        .groupBy((day + 1).alias("weekday_no"), weekday_name(day).alias("weekday"))
         .pivot("hour", [f"h{hour:02d}" for hour in range(24)])
         .max("fill")
         .orderBy("weekday_no")
@@ -144,7 +145,7 @@ def fill_heatmap(classes: DataFrame, source: str | None = None) -> DataFrame:
 def preview(classes: DataFrame, limit: int = 100) -> DataFrame:
     """The display columns of the latest-starting classes."""
     shown = classes.select(
-        *("class_id", "source", "class_name", "instructor", "location", "start_ts"),
-        *("capacity", "spots_available", "status"),
+        "class_id", "source", "class_name", "instructor", "location", "start_ts",
+        "capacity", "spots_available", "status",
     )
     return top(shown, [F.desc("start_ts"), "class_id"], limit)

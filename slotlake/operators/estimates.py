@@ -29,9 +29,10 @@ def weekly_classes(snapshots: DataFrame) -> DataFrame:
             F.hll_sketch_agg(identity, SKETCH_PRECISION).alias("sketch"),
         )
     )
+    source_in_scope = F.when(F.col("scope") == "source", F.col("source"))
     return (
         per_source.withColumn("scope", F.explode(F.lit(["source", "all"])))
-        .groupBy("week_start", "scope", F.when(F.col("scope") == "source", F.col("source")).alias("source"))
+        .groupBy("week_start", "scope", source_in_scope.alias("source"))
         .agg(
             F.sum("observations").alias("observations"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_classes"),

@@ -57,7 +57,7 @@ def chunk_winners(
 def backfill_steps(winners: DataFrame, silver: DataFrame, as_of: datetime) -> DataFrame:
     """:func:`in_sequence` on top of what ``silver`` already holds.
 
-    All chunks are judged at ``as_of``, so a class that is over freezes in its first chunk.
+    All chunks are merged at ``as_of``, so a class that is over freezes in its first chunk.
     Winners of classes that are stored as past, or that are not newer than the stored row, are
     passed over.
     """

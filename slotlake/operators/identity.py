@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from slotlake.functions.json_text import minimally_escaped
 from slotlake.functions.text import non_empty, trimmed
+from slotlake.operators.frames import compute_once
 from slotlake.operators.groups import newest_per_group
-from slotlake.operators.items import Field, compute_once, field, with_item
+from slotlake.operators.items import Field, field, with_item
 from slotlake.sites import BUILT_IN_SITES, OTHER_SOURCES, STABLE_GRID, SiteRules, Sites, belongs_to
 from slotlake.tables import PAYLOAD
 

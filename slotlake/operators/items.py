@@ -24,15 +24,6 @@ class Detail:
 Field = str | Detail
 
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters read instead of recomputing.
-
-    Spark copies a column's expression into every filter that it pushes below the projection.
-    It cannot push a filter below the generator that makes the column; other filters still pass.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_item(
     rows: DataFrame, fields: Iterable[Field] = (), only_if: Column | None = None
 ) -> DataFrame:
@@ -49,7 +40,7 @@ def with_item(
     return (
         rows.drop(*columns)
         .withColumn("_parsed", json_text.parse_whole(raw, f"struct<{members}>"))
-        # As in compute_once, the generator keeps filters on a field from parsing the item again.
+        # Filters on a field cannot be pushed below this generator, where each would parse again.
         .select("*", F.inline(F.array(item)).alias(*columns))
         .withColumns({"is_object": item.isNotNull(), "_details": details()})
         .drop("_parsed")

@@ -101,7 +101,9 @@ class _ElementCollector(HTMLParser):
         return tag
 
 
-def read_elements(pages: DataFrame, wanted: Collection[str], descendants: bool = False) -> DataFrame:
+def read_elements(
+    pages: DataFrame, wanted: Collection[str], descendants: bool = False
+) -> DataFrame:
     """One row per element with a ``wanted`` CSS class, next to its page's columns but ``html``.
 
     With ``descendants``, everything inside such an element gets a row too. ``pos`` numbers a

@@ -80,7 +80,7 @@ def starts_before(clock: Column | datetime) -> Column:
 def as_silver(chosen: DataFrame, as_of: datetime, clock: Column | None = None) -> DataFrame:
     """Winners as the silver rows that inserting them at ``as_of`` would give.
 
-    ``is_past`` is judged against ``clock``, by default ``as_of``.
+    ``is_past`` compares the start with ``clock``, by default ``as_of``.
     """
     return chosen.withColumns(
         {
@@ -97,7 +97,7 @@ def as_silver(chosen: DataFrame, as_of: datetime, clock: Column | None = None) -
 
 
 def side_by_side(silver: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per class with its ``source``, its ``stored`` flags and times, and its ``new`` row."""
+    """One row per class: its ``source``, its ``stored`` flags and times, and its ``new`` row."""
     flags_and_times = F.struct(
         "source", "start_ts", "last_scraped_at", "source_snapshot_id", "is_cancelled", "is_past"
     )
@@ -140,6 +140,25 @@ def decide(
     return as_decisions(compared, action.otherwise(UNCHANGED))
 
 
+def missed_snapshots(
+    silver: DataFrame, snapshots: DataFrame, mark: datetime, sites: Sites = BUILT_IN_SITES
+) -> DataFrame:
+    """Classes that silver is ``missing`` or holds ``stale``, although no refresh will mend them.
+
+    Their newest snapshot up to the high-water ``mark`` was loaded only after a refresh had passed
+    its capture time. A refresh from before the earliest ``scraped_at`` here recovers them.
+    """
+    passed = winners(snapshots.where(F.col("scraped_at") <= mark), sites)
+    decisions = decide(silver, as_silver(passed, mark), mark)
+    return decisions.where(F.col("action").isin(INSERTED, UPDATED)).select(
+        "class_id",
+        "new.source",
+        F.when(F.col("action") == INSERTED, "missing").otherwise("stale").alias("problem"),
+        F.col("new.source_snapshot_id").alias("snapshot_id"),
+        F.col("new.last_scraped_at").alias("scraped_at"),
+    )
+
+
 def apply_decisions(silver: DataFrame, decisions: DataFrame, as_of: datetime) -> DataFrame:
     """``silver`` after the decisions, with each row's ``action``. No class is ever deleted."""
     action = F.col("action")

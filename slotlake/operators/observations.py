@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +15,15 @@ from pyspark.sql import functions as F
 from slotlake.functions.dates import any_date, swap_day_and_month
 from slotlake.functions.occupancy import SPACED_SLASH
 from slotlake.functions.text import integer, integer_piece, leading_number, piece
+from slotlake.operators.frames import compute_once
 from slotlake.operators.groups import newest_per_group, number_rows, recency
-from slotlake.operators.items import compute_once, field, with_item
+from slotlake.operators.items import field, with_item
 from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, MODAL, Listing, SiteRules, Sites, belongs_to
 
 CLASS_COLUMNS = ("source", "class_date", "slot", "title", "detail")
 
 
-def combine(*parts: DataFrame) -> DataFrame:
-    """All rows of ``parts``, matched by column name. Columns that a part lacks are null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
-
 def with_texts(rows: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
     """Add the item's ``date_text``, ``slot`` and ``occupancy`` exactly as the site wrote them.
 
@@ -55,7 +50,7 @@ def with_class_date(rows: DataFrame) -> DataFrame:
 
 
 def repair_swapped_dates(rows: DataFrame) -> DataFrame:
-    """Add ``fixed_text``, which undoes a swap of day and month in ``date_text``, and ``changed``."""
+    """Add ``fixed_text``, the ``date_text`` with its day and month exchanged, and ``changed``."""
     return rows.withColumn("fixed_text", swap_day_and_month(F.col("date_text"))).withColumn(
         "changed", ~F.col("fixed_text").eqNullSafe(F.col("date_text"))
     )
@@ -119,15 +114,14 @@ def latest_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     One result row may thus mix several observations.
     """
     known = [F.min_by(name, F.when(F.isnotnull(name), recency())).alias(name) for name in columns]
-    return (
-        rows.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(*known, F.max("scraped_at").alias("last_scraped_at"), F.count("*").alias("observations"))
+    groups = rows.dropna(subset=list(keys)).groupBy(*keys)
+    return groups.agg(
+        *known, F.max("scraped_at").alias("last_scraped_at"), F.count("*").alias("observations")
     )
 
 
 def latest_pop_up_values(snapshots: DataFrame) -> DataFrame:
-    """The last known value of every field of the pop-up sites' classes, whose fields come and go."""
+    """The last known value of each field of pop-up classes, whose fields come and go."""
     fields = with_texts(snapshots.where(belongs_to(MODAL))).withColumns(
         {
             "instructor": field("instructor"),
@@ -160,7 +154,7 @@ def slice_observations(dated: DataFrame, before: date | None = None, **equal: ob
 
 
 def at_capacity(rows: DataFrame, class_date: date | None = None) -> DataFrame:
-    """Observations with an ``occupancy`` like ``5 / 5``, with ``places`` and ``class_date`` added."""
+    """Observations with an ``occupancy`` like ``5 / 5``. Adds ``places`` and ``class_date``."""
     count, capacity = (integer_piece(F.col("occupancy"), SPACED_SLASH, side) for side in (0, 1))
     full = with_class_date(rows.where(count == capacity).withColumn("places", capacity))
     return full if class_date is None else full.where(F.col("class_date") == class_date)

@@ -35,7 +35,9 @@ MODAL_BODY = "modal-body"
 WEEK_CARD = "bs-week-card"
 WEEK_CELLS = ("bs-week__cardMode__offerRow__item", "bs-week__cardMode__offerRow__offer-wrapper")
 
-TIMETABLE_BLOCKS = (GROUP, GROUP_DATE, GROUP_HEADER, ITEM, MODAL, MODAL_BODY, WEEK_CARD, *WEEK_CELLS)
+TIMETABLE_BLOCKS = (
+    GROUP, GROUP_DATE, GROUP_HEADER, ITEM, MODAL, MODAL_BODY, WEEK_CARD, *WEEK_CELLS
+)
 
 # The first lines of a card, in order. Its button makes one more line.
 CARD_LINES = ("hour", "name", "instructor", "address", "availability")
@@ -162,14 +164,15 @@ def _items_of_day_groups(
     day_group = Window.partitionBy("page_id", F.coalesce("group", "block"))
     group_header = F.max(F.when(F.isnull("group"), F.col("header"))).over(day_group)
     items = blocks.withColumn("header", group_header).where(F.col("group") < F.col("block"))
-    return _numbered(items, ["block"], [header_date(F.col("header"), layout).alias("date"), *fields])
+    date = header_date(F.col("header"), layout)
+    return _numbered(items, ["block"], [date.alias("date"), *fields])
 
 
 def list_items(pages: DataFrame) -> DataFrame:
     """Classes with their occupancy from ``list`` pages, which group them by day."""
     wanted = (
-        *(GROUP, GROUP_DATE, ITEM, ITEM_TIME, ITEM_TITLE, ITEM_LOCATION),
-        *(ITEM_PARTICIPANTS, ITEM_COUNT, BOOK_BUTTON),
+        GROUP, GROUP_DATE, ITEM, ITEM_TIME, ITEM_TITLE, ITEM_LOCATION,
+        ITEM_PARTICIPANTS, ITEM_COUNT, BOOK_BUTTON,
     )
     fields = {
         "time": piece(_first_text(_has(ITEM_TIME)), "\n", 0),
@@ -225,14 +228,14 @@ def card_items(pages: DataFrame, keyword: str = CARD_KEYWORD) -> DataFrame:
 
 def modal_items(pages: DataFrame) -> DataFrame:
     """Classes from Dutch pop-ups, whose unlabelled lines are told apart by their shape."""
+    elements = read_elements(pages.where(F.col("layout") == "modal"), (MODAL, MODAL_BODY))
+    lines = F.filter(pieces(F.col("body"), "\n"), lambda line: ~line.rlike(MODAL_GREETINGS))
     bodies = (
-        _per_block(read_elements(pages.where(F.col("layout") == "modal"), (MODAL, MODAL_BODY)), MODAL)
+        _per_block(elements, MODAL)
         .groupBy(*CAPTURE_COLUMNS, "block")
         .agg(_first_text(_has(MODAL_BODY)).alias("body"))
         .where(F.isnotnull("body"))
-        .withColumn(
-            "lines", F.filter(pieces(F.col("body"), "\n"), lambda line: ~line.rlike(MODAL_GREETINGS))
-        )
+        .withColumn("lines", lines)
     )
 
     def line_like(pattern: str, which: int) -> Column:

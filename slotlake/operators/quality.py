@@ -40,8 +40,8 @@ REQUIREMENTS = (
 )
 
 RECONCILED_COLUMNS = (
-    *("capacity", "class_name", "instructor", "location"),
-    *("spots_available", "status", "url"),
+    "capacity", "class_name", "instructor", "location",
+    "spots_available", "status", "url",
 )
 
 
@@ -96,7 +96,7 @@ def missing_fields(
 
 
 def field_drift(snapshots: DataFrame) -> DataFrame:
-    """Which top-level fields each source sends, how often they are filled, and from when to when."""
+    """The top-level fields that each source sends: how often, how filled, from when to when."""
     # Every snapshot also counts under a null name, which gives its source's total in the same pass.
     item = json_text.whole_value(F.col("parsed"))
     names = F.ifnull(F.array_distinct(F.map_keys(item)), F.array())
@@ -112,7 +112,8 @@ def field_drift(snapshots: DataFrame) -> DataFrame:
         )
     )
     totals = counts.where(F.isnull("field")).select("source", F.col("present").alias("total"))
-    fields = salted_join(counts.where(F.isnotnull("field")), totals, ["source"], spread_by=["field"])
+    named = counts.where(F.isnotnull("field"))
+    fields = salted_join(named, totals, ["source"], spread_by=["field"])
     absent = (F.col("total") - F.col("present")).alias("absent")
     return fields.select("source", "field", "present", "filled", absent, "first_seen", "last_seen")
 

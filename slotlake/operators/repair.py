@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from slotlake.functions import dates
 from slotlake.functions.text import integer, pieces, trimmed
-from slotlake.operators.items import compute_once, field, with_item
+from slotlake.operators.frames import compute_once
+from slotlake.operators.items import field, with_item
 from slotlake.sites import BUILT_IN_SITES, CountRepair, Sites, TimeRepair
 
 
@@ -29,7 +30,9 @@ def repair_counts(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFr
     return _with_counts(_parsed_if(_lacks_counts(), snapshots, sites), sites)
 
 
-def repair(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES, year: int | None = None) -> DataFrame:
+def repair(
+    snapshots: DataFrame, sites: Sites = BUILT_IN_SITES, year: int | None = None
+) -> DataFrame:
     """Repair times and counts, keeping the columns of ``snapshots``."""
     parsed = _parsed_if(_lacks_times() | _lacks_counts(), snapshots, sites)
     return _with_counts(_with_times(parsed, sites, year), sites).selectExpr(*snapshots.columns)
@@ -66,11 +69,11 @@ def _with_times(parsed: DataFrame, sites: Sites, year: int | None) -> DataFrame:
 
     date, ends, clock = F.col("_clues.date"), F.col("_clues.ends"), F.col("_clues.start")
     from_slot = F.array(*(dates.at_clock(date, trimmed(F.get(ends, side))) for side in (0, 1)))
-    from_start = F.array(F.coalesce(dates.at_12_hour_clock(date, clock), dates.at_clock(date, clock)))
+    from_start = F.coalesce(dates.at_12_hour_clock(date, clock), dates.at_clock(date, clock))
     found = compute_once(
         parsed.withColumn("_clues", sites.choose(lambda rules: rules.time_repair, clues)),
         "_times",
-        F.when(F.array_size(ends) == 2, from_slot).otherwise(from_start),
+        F.when(F.array_size(ends) == 2, from_slot).otherwise(F.array(from_start)),
     )
     start = F.get("_times", 0)
     end = F.when(F.array_size("_times") == 2, F.get("_times", 1)).otherwise(

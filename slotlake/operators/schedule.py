@@ -64,8 +64,8 @@ def item_history(snapshots: DataFrame, item_uid: str | None = None) -> DataFrame
 
 def source_locations(rows: DataFrame) -> DataFrame:
     """Each source's distinct, non-empty locations, numbered in order and counted."""
-    locations = checkpoint(rows.where(F.col("location") != "").select("source", "location").distinct())
-    return number_rows(locations, ["source"], ["location"]).select(
+    locations = rows.where(F.col("location") != "").select("source", "location").distinct()
+    return number_rows(checkpoint(locations), ["source"], ["location"]).select(
         "source",
         "location",
         F.col("position").cast("int"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from slotlake.functions.dates import SLOT_SEPARATOR, weekday_name
 from slotlake.functions.text import integer_piece, pieces
 from slotlake.operators.dashboard import DEFAULT_PRICE, price_per_place
+from slotlake.operators.frames import compute_once
 from slotlake.operators.groups import number_rows
-from slotlake.operators.items import compute_once
 from slotlake.operators.observations import latest_per_class, prefer_described
 from slotlake.session import checkpoint
 from slotlake.sites import MODAL, belongs_to
@@ -74,9 +74,8 @@ def slot_heatmap(latest: DataFrame) -> DataFrame:
 
 def value_counts(rows: DataFrame, column: str, count_name: str = "count") -> DataFrame:
     """How often each source has each non-null value, with ``position`` 1 for the most frequent."""
-    counts = checkpoint(
-        rows.where(F.isnotnull(column)).groupBy("source", column).agg(F.count("*").alias(count_name))
-    )
+    filled = rows.where(F.isnotnull(column))
+    counts = checkpoint(filled.groupBy("source", column).agg(F.count("*").alias(count_name)))
     return number_rows(counts, ["source"], [F.desc(count_name), column]).select(
         *counts.columns, F.col("position").cast("int")
     )
@@ -101,11 +100,13 @@ def date_histogram(dated: DataFrame, bins: int = 30) -> DataFrame:
     )
     offset = F.datediff("class_date", "first_date")
     width = F.greatest(F.datediff("last_date", "first_date"), F.lit(1))
-    own_bin = F.least(F.floor(offset.cast("bigint") * bins / width).cast("int"), F.lit(bins - 1))
+    last_bin = F.lit(bins - 1)
+    own_bin = F.least(F.floor(offset.cast("bigint") * bins / width).cast("int"), last_bin)
     # The first day stands in for every bin, so that the empty ones get their row.
-    all_bins = F.sequence(F.lit(0), F.lit(bins - 1))
+    its_bins = F.when(offset == 0, F.sequence(F.lit(0), last_bin)).otherwise(F.array(own_bin))
+    observations = F.when(F.col("bin") == own_bin, F.col("count")).otherwise(0)
     return (
-        per_day.withColumn("bin", F.explode(F.when(offset == 0, all_bins).otherwise(F.array(own_bin))))
+        per_day.withColumn("bin", F.explode(its_bins))
         .groupBy("source", "bin", "first_date", "last_date")
-        .agg(F.sum(F.when(F.col("bin") == own_bin, F.col("count")).otherwise(0)).alias("observations"))
+        .agg(F.sum(observations).alias("observations"))
     )

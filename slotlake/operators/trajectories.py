@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from slotlake.functions.dates import SLOT_SEPARATOR
 from slotlake.functions.occupancy import count_pct
+from slotlake.operators.frames import combine
 from slotlake.operators.groups import newest_first, salted_join, top_per_group
-from slotlake.operators.observations import combine
 from slotlake.session import checkpoint
 
 SERIES_ORDER = ("start_ts", "end_ts", "instructor")
@@ -29,7 +29,7 @@ def _last_steps(snapshots: DataFrame, points: int) -> DataFrame:
         "id",
         *SERIES,
         (1 - F.col("position")).alias("step"),
-        *("scraped_at", "spots_available", "capacity"),
+        "scraped_at", "spots_available", "capacity",
     )
 
 

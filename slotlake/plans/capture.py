@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.findings import log_rows
-from slotlake.operators.observations import combine
+from slotlake.operators.frames import combine
 from slotlake.operators.pages import CAPTURE_COLUMNS, EXTRACTORS
 from slotlake.operators.quality import missing_fields
 from slotlake.plans.ingest import save_items
@@ -91,7 +91,9 @@ def capture(
             raise ValueError(f"Unknown site family {family!r}; choose from {list(FAMILY_LAYOUTS)}")
         pages = pages.where(F.col("layout").isin(*FAMILY_LAYOUTS[family]))
     layouts = FAMILY_LAYOUTS.get(family, tuple(EXTRACTORS))
-    outcome = capture_layouts(store, pages, *layouts, fallback=fallback, git_sha=git_sha, sites=sites)
+    outcome = capture_layouts(
+        store, pages, *layouts, fallback=fallback, git_sha=git_sha, sites=sites
+    )
     silent = outcome.source_yield().where(~F.col("has_items")).select("source", "pages")
     log_rows(logger, logging.WARNING, "Source gave no items", silent)
     return outcome
@@ -105,14 +107,15 @@ def capture_layouts(
     git_sha: str | None = None,
     sites: Sites = BUILT_IN_SITES,
 ) -> Capture:
-    """Extract and save the pages of the given layouts, and warn about incomplete items."""
+    """Extract and save the pages of the given layouts, and warn about incomplete items.
+
+    A capture is saved only once, so name all layouts that its pages have.
+    """
     # Parsing is the costly step, and both sinks and all reports need its result.
-    found = checkpoint(
-        combine(*(_extract(pages, layout) for layout in layouts)).withColumn(
-            "id", 1 + F.monotonically_increasing_id()
-        )
-    )
-    items = found.drop(*layouts)
+    parts = combine(*(_extract(pages, layout) for layout in layouts))
+    found = checkpoint(parts.withColumn("id", 1 + F.monotonically_increasing_id()))
+    raw = F.coalesce(*(F.to_json(layout, {"ignoreNullFields": "false"}) for layout in layouts))
+    items = found.withColumn("raw", raw).drop(*layouts)
     sink = save_items(
         store, items, fallback=fallback, git_sha=git_sha, sites=sites, has_redeliveries=False
     )
@@ -130,8 +133,7 @@ def capture_layouts(
 
 
 def _extract(pages: DataFrame, layout: str) -> DataFrame:
-    """A layout's items, with their fields both in a struct named after it and as JSON in ``raw``."""
+    """A layout's items, with their fields in a struct that is named after the layout."""
     extracted = EXTRACTORS[layout](pages)
-    fields = F.struct(*(name for name in extracted.columns if name not in (*CAPTURE_COLUMNS, "pos")))
-    raw = F.to_json(fields, {"ignoreNullFields": "false"})
-    return extracted.select(*CAPTURE_COLUMNS, "pos", raw.alias("raw"), fields.alias(layout))
+    fields = extracted.drop(*CAPTURE_COLUMNS, "pos").columns
+    return extracted.select(*CAPTURE_COLUMNS, "pos", F.struct(*fields).alias(layout))

@@ -122,8 +122,8 @@ def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sit
     started = captures.file_runs(files, git_sha).withColumnRenamed("scraped_at", "started_at")
     runs = change.append(RUNS_WITH_ORIGIN, started)
     last_id = _last_snapshot_id(change) or 0
-    items = captures.class_items(files).withColumn("id", last_id + 1 + F.monotonically_increasing_id())
-    written = _append_snapshots(change, items, sites)
+    new_id = last_id + 1 + F.monotonically_increasing_id()
+    written = _append_snapshots(change, captures.class_items(files).withColumn("id", new_id), sites)
 
     rows_inserted, highest = written.agg(F.count("*"), F.max("id")).first()
     change.notes[last_id_note(BRONZE)] = last_id if highest is None else highest

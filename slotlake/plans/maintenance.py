@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.operators.observations import combine
+from slotlake.operators.frames import combine
 from slotlake.sources.database import Database
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store, periods_of

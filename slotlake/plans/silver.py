@@ -88,7 +88,8 @@ def backfill(
         logger.info("Backfilling from %d snapshots captured from %s to %s", total, earliest, latest)
 
         snapshots = merge.registered(spread(bronze, "id"), change.read(RUNS))
-        winners = history.chunk_winners(snapshots, (earliest or as_of).astimezone(UTC), chunk, sites)
+        origin = (earliest or as_of).astimezone(UTC)
+        winners = history.chunk_winners(snapshots, origin, chunk, sites)
         final = F.when(F.col("is_final"), F.struct("class_id", *merge.WINNER_COLUMNS))
         steps = checkpoint(
             history.backfill_steps(winners, silver, as_of).select("action", final.alias("final"))
@@ -110,7 +111,8 @@ def rebuild(
     """
     run_name = _default_name("silver_rebuild", as_of)
     with _logging_failure(store, run_name, as_of) as change:
-        snapshots = merge.registered(spread(change.read(BRONZE_WITH_ORIGIN), "id"), change.read(RUNS))
+        bronze = spread(change.read(BRONZE_WITH_ORIGIN), "id")
+        snapshots = merge.registered(bronze, change.read(RUNS))
         change.replace(SILVER, merge.as_silver(merge.winners(snapshots, sites, ties=ties), as_of))
         classes = change.read(SILVER).count()
         counts = Counts(processed=classes, inserted=classes)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.operators import classes, duplicates, observations, quality
+from slotlake.operators import bookings, classes, duplicates, merge, observations, quality
+from slotlake.operators.frames import combine
 from slotlake.operators.items import field
+from slotlake.operators.repair import repair
 from slotlake.plans import reporting
-from slotlake.queries.inputs import read, read_for_parsing
+from slotlake.queries.inputs import AS_OF, read, read_for_parsing
 from slotlake.queries.studies import clean_class_dates
 from slotlake.sites import CARD, belongs_to
 from slotlake.tables import BRONZE, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER
@@ -37,18 +41,17 @@ def link_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_classes_per_source(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Three random classes per studio, for inspection."""
     return classes.sample_per_source(read(spark, data_dir, SILVER), seed=seed).select(
-        *("source", "sample_no", "class_id", "class_name", "instructor", "location"),
-        *("start_ts", "capacity", "spots_available"),
+        "source", "sample_no", "class_id", "class_name", "instructor", "location",
+        "start_ts", "capacity", "spots_available",
     )
 
 
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card observation whose name, date and hour occur more than once."""
     cards = read_for_parsing(spark, data_dir, BRONZE).where(belongs_to(CARD))
-    titled = observations.with_texts(cards).select(
-        "id", "source", field("name").alias("title"), "date_text", "slot", "instructor", "scraped_at"
-    )
-    return duplicates.duplicate_rows(titled, ["source", "title", "date_text", "slot"])
+    keys = ["source", "title", "date_text", "slot"]
+    titled = observations.with_texts(cards).withColumn("title", field("name"))
+    return duplicates.duplicate_rows(titled.select("id", *keys, "instructor", "scraped_at"), keys)
 
 
 def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +79,30 @@ def reconcile_latest_with_history(spark: SparkSession, data_dir: str) -> DataFra
     return quality.reconcile(read(spark, data_dir, SILVER), read(spark, data_dir, BRONZE))
 
 
+def missed_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Classes that silver lacks or holds out of date because their captures were loaded late."""
+    mark = merge.high_water_mark(read(spark, data_dir, REFRESH_LOG), as_of)
+    snapshots, runs = read_for_parsing(spark, data_dir, BRONZE), read(spark, data_dir, RUNS)
+    silver = read(spark, data_dir, SILVER)
+    return merge.missed_snapshots(silver, merge.registered(snapshots, runs), mark)
+
+
+def count_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site counts booked or free places, going by how its counts move."""
+    repaired = repair(read_for_parsing(spark, data_dir, BRONZE))
+    return bookings.count_direction(bookings.readings(repaired))
+
+
 def recent_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest refreshes and the five newest failures."""
     log = read(spark, data_dir, REFRESH_LOG).select(
-        *("id", "run_id", "started_at", "completed_at", "status", "records_processed"),
-        *("records_inserted", "records_updated", "records_cancelled", "error_message"),
+        "id", "run_id", "started_at", "completed_at", "status", "records_processed",
+        "records_inserted", "records_updated", "records_cancelled", "error_message",
     )
     lists = {
         "recent": quality.recent_refreshes(log, 10),
         "failed": quality.recent_refreshes(log, 5, status="failed"),
     }
-    return observations.combine(
+    return combine(
         *(rows.select(F.lit(name).alias("list_name"), "*") for name, rows in lists.items())
     )

@@ -36,14 +36,14 @@ CLUB_SITES = SiteRules(
 
 def resolve_item_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's texts under the common column names, before any is parsed."""
-    items = distinct_items(read(spark, data_dir, RAW_ITEMS))
+    items = distinct_items(read_for_parsing(spark, data_dir, RAW_ITEMS))
     return resolve_fields(items).select("id", "source", *DEFAULT_ALIASES)
 
 
 def save_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the waiting items to an empty bronze, and read it back."""
     store = Store.scratch(spark)
-    ingest.save_items(store, read(spark, data_dir, RAW_ITEMS))
+    ingest.save_items(store, read_for_parsing(spark, data_dir, RAW_ITEMS))
     return store.read(BRONZE)
 
 
@@ -52,18 +52,18 @@ def ingest_custom_source(
 ) -> DataFrame:
     """Normalise and identify all items, with ``rules`` registered beside the built-in ones."""
     sites = BUILT_IN_SITES.register(rules)
-    snapshots = normalize(distinct_items(read(spark, data_dir, RAW_ITEMS)), sites)
+    snapshots = normalize(distinct_items(read_for_parsing(spark, data_dir, RAW_ITEMS)), sites)
     return with_class_id(snapshots, sites).select(
-        *("id", "source", "class_id", "item_uid", "class_name", "instructor", "location"),
-        *("start_ts", "end_ts", "capacity", "spots_available"),
+        "id", "source", "class_id", "item_uid", "class_name", "instructor", "location",
+        "start_ts", "end_ts", "capacity", "spots_available",
     )
 
 
 def capture_file_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run that each saved capture would get, with source and time from its name."""
     return captures.file_runs(read(spark, data_dir, CAPTURE_FILES)).select(
-        *("file_path", "file_name", "source", "scraped_at", "time_from"),
-        *("is_valid", "git_sha", "run_id"),
+        "file_path", "file_name", "source", "scraped_at", "time_from",
+        "is_valid", "git_sha", "run_id",
     )
 
 
@@ -79,7 +79,7 @@ def flatten_week_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     items = captures.class_items(read(spark, data_dir, CAPTURE_FILES)).where(belongs_to(GRID))
     fields = ("week_day", "date", "status")
     return with_item(items, fields).select(
-        *("file_path", "pos", "source"),
+        "file_path", "pos", "source",
         *(field(name).alias(name) for name in fields),
         details().alias("details"),
     )
@@ -111,6 +111,6 @@ def file_study_latest_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's newest observation in the saved captures, without loading them anywhere."""
     study = reporting.file_study(read_for_parsing(spark, data_dir, CAPTURE_FILES))
     return study["latest_classes"].select(
-        *("source", "class_date", "slot", "title", "detail"),
-        *("occupancy", "scraped_at", "file_path", "observations"),
+        "source", "class_date", "slot", "title", "detail",
+        "occupancy", "scraped_at", "file_path", "observations",
     )

@@ -66,7 +66,7 @@ def refresh_silver_first_run(
 def save_refresh_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One scheduled cycle: save the waiting items, refresh, and count each source's changes."""
     store = working_copy(spark, data_dir, *STORED_TABLES)
-    ingest.save_items(store, read(spark, data_dir, RAW_ITEMS))
+    ingest.save_items(store, read_for_parsing(spark, data_dir, RAW_ITEMS))
     return merge.changes_by_source(silver.refresh(store, as_of).classes, as_of)
 
 

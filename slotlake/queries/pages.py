@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlake.operators import pages
-from slotlake.plans.capture import Capture, capture, capture_layouts
+from slotlake.plans.capture import capture, capture_layouts
 from slotlake.queries.inputs import read_for_parsing
 from slotlake.session import work_folder
 from slotlake.sources.store import Store
@@ -24,7 +24,7 @@ def resolve_date_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scrape(spark: SparkSession, data_dir: str, layout: str, *fields: str) -> DataFrame:
-    captured: Capture = capture_layouts(
+    captured = capture_layouts(
         Store.scratch(spark),
         read_for_parsing(spark, data_dir, PAGES),
         layout,
@@ -52,7 +52,8 @@ def scrape_card_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_modal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and save the classes of Dutch pop-ups."""
-    return _scrape(spark, data_dir, "modal", "date", "time", "capacity", "instructor", "description")
+    fields = ("date", "time", "capacity", "instructor", "description")
+    return _scrape(spark, data_dir, "modal", *fields)
 
 
 def scrape_grid_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,8 @@ def capture_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     capture(store, read_for_parsing(spark, data_dir, PAGES))
     return store.read(BRONZE_WITH_ORIGIN).select(
-        *("page_id", "pos", "run_id", "source", "scraped_at", "class_name", "instructor"),
-        *("location", "start_ts", "end_ts", "capacity", "spots_available", "status", "raw"),
+        "page_id", "pos", "run_id", "source", "scraped_at", "class_name", "instructor",
+        "location", "start_ts", "end_ts", "capacity", "spots_available", "status", "raw",
     )
 
 

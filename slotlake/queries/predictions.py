@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotlake.models import anomalies, forecast
+from slotlake.operators.frames import combine
 from slotlake.queries.inputs import read, read_for_parsing
 from slotlake.session import work_folder
 from slotlake.tables import BRONZE
@@ -25,7 +27,7 @@ def _backtest(
 def predict_full_classes(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The probability that each held-out class ends up full, judged two days ahead."""
+    """The probability that each held-out class ends up full, estimated two days ahead."""
     return _backtest(spark, data_dir, forecast.ENDS_FULL, model_dir).predictions
 
 
@@ -38,11 +40,11 @@ def forecast_final_fill(
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of both models beside those of their baselines."""
-    full, fill = (
-        _backtest(spark, data_dir, task, None).errors.selectExpr(f"'{task.outcome}' AS outcome", "*")
-        for task in (forecast.ENDS_FULL, forecast.FINAL_FILL)
-    )
-    return full.union(fill)
+    reports = []
+    for task in (forecast.ENDS_FULL, forecast.FINAL_FILL):
+        errors = _backtest(spark, data_dir, task, None).errors
+        reports.append(errors.select(F.lit(task.outcome).alias("outcome"), "*"))
+    return combine(*reports)
 
 
 def detect_occupancy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def classes_in_period(
 ) -> DataFrame:
     """The selected classes, latest first, with both readings of their count as percentages."""
     rated = selection.of(read(spark, data_dir, SILVER)).select(
-        *("class_id", "source", "class_name", "instructor", "location", "start_ts"),
-        *("capacity", "spots_available", "is_cancelled"),
+        "class_id", "source", "class_name", "instructor", "location", "start_ts",
+        "capacity", "spots_available", "is_cancelled",
         count_pct().alias("fill_pct"),
         booking_rate().alias("booking_rate"),
     )
@@ -77,8 +77,8 @@ def search_classes(
 ) -> DataFrame:
     """The first fifty recent or future classes that mention ``term``."""
     shown = read(spark, data_dir, SILVER).select(
-        *("class_id", "source", "class_name", "instructor", "location", "start_ts", "end_ts"),
-        *("spots_available", "capacity", "status", "is_cancelled"),
+        "class_id", "source", "class_name", "instructor", "location", "start_ts", "end_ts",
+        "spots_available", "capacity", "status", "is_cancelled",
     )
     return classes.search(shown, term, as_of)
 

@@ -66,7 +66,7 @@ def prefer_described_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = observations.latest_per_class(_snapshots(spark, data_dir).where(belongs_to(MODAL)))
     return observations.prefer_described(latest).selectExpr(
         *("id", "source", "class_date", "slot", "detail AS instructor", "title AS description"),
-        *("occupancy", "slot_rows"),
+        "occupancy", "slot_rows",
     )
 
 

@@ -23,6 +23,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last file in sorted order that matches a glob, however many do."""
+        matches = self._files.globStatus(self._path_type(self._root, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path_type(self._root, name))

@@ -42,8 +42,8 @@ class Version:
     def __init__(self, spark: SparkSession, root: Folder) -> None:
         self.spark = spark
         self._root = root
-        published = [name for name in root.names(_VERSIONS) if name.endswith(".json")]
-        listing = json.loads(root.read_text(f"{_VERSIONS}/{published[-1]}")) if published else {}
+        newest = root.last_match(f"{_VERSIONS}/*.json")
+        listing = json.loads(root.read_text(f"{_VERSIONS}/{newest}")) if newest else {}
         self.number: int = listing.get("number", 0)
         self.folders: dict[str, list[str]] = listing.get("folders", {})
         self.notes: dict[str, int] = listing.get("notes", {})

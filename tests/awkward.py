@@ -11,7 +11,7 @@ from datetime import timedelta
 from random import Random
 
 from slotlake.tables import BRONZE, CAPTURE_FILES, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER, Table
-from tests.support import at
+from tests.support import at, run
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
 
@@ -21,31 +21,31 @@ PEOPLE = ["Kim", f"kim{NO_BREAK}", 'O\'Neil "Jo"', "", None]
 PLACES = ["Hall", "hall", "Annex\\2", "🔥 Loft", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "", None]
 DATES = [
     *["03/07/2025", "THURSDAY 3 JULY", "donderdag 03 juli", "28/6/2025", "zaterdag 28 juni"] * 4,
-    *["2025-7-3", "2025-07-03", "2025-03-07 09:00:00", "2025-07-03 24:00:00", "2025-05-17"],
-    *["2025-07-07", "TODAY", " today ", "31/06/2025", "06/00/2025", "FRIDAY 6 JUN", "31 juni"],
-    *[" 03/07/2025", "03/07/2025\n", f"3{NO_BREAK}July", "week 2 of 3 July", "", None, 20250703],
+    "2025-7-3", "2025-07-03", "2025-03-07 09:00:00", "2025-07-03 24:00:00", "2025-05-17",
+    "2025-07-07", "TODAY", " today ", "31/06/2025", "06/00/2025", "FRIDAY 6 JUN", "31 juni",
+    " 03/07/2025", "03/07/2025\n", f"3{NO_BREAK}July", "week 2 of 3 July", "", None, 20250703,
 ]
 SLOTS = [
     *["09:00 - 09:50", "18:30 - 19:20"] * 6,
-    *["9:5", "09:00-09:50", "09u00", "23:30 - 00:20", "24:00 - 9:00", "9:00 AM", "12:15 am"],
-    *["13:00 PM", f"{NO_BREAK}9:00  - 9:50\t", "9:00 - 9:30 - 10:00", "9:00 - ", "late", "", None],
+    "9:5", "09:00-09:50", "09u00", "23:30 - 00:20", "24:00 - 9:00", "9:00 AM", "12:15 am",
+    "13:00 PM", f"{NO_BREAK}9:00  - 9:50\t", "9:00 - 9:30 - 10:00", "9:00 - ", "late", "", None,
 ]
 OCCUPANCIES = [
     *["3 / 8", "0 / 8", "8 / 8", "1 / 1", "1/4", "3/4"] * 2,
-    *["1/20", "23/40", "3 of 8", "? / 8", "3 / ?", "0 / 0", "-1 / +8", "120 / 150", "0 / 2 / 3"],
-    *[f"{NO_BREAK}0 / 5\t", "2147483648 / 5", "2147483647 / 2147483647", "3.0 / 8", "٣ / ٨"],
-    *["Not specified", "", None, 0, 7],
+    "1/20", "23/40", "3 of 8", "? / 8", "3 / ?", "0 / 0", "-1 / +8", "120 / 150", "0 / 2 / 3",
+    f"{NO_BREAK}0 / 5\t", "2147483648 / 5", "2147483647 / 2147483647", "3.0 / 8", "٣ / ٨",
+    "Not specified", "", None, 0, 7,
 ]
-NOT_OBJECTS = ['{"date": "03/07/2025", "ti', '{"date": "TODAY"} x', "{'name': 'x'}", "null", "", "[]"]
+NOT_OBJECTS = ['{"date": "TODAY", "ti', '{"date": "TODAY"} x', "{'name': 'x'}", "null", "", "[]"]
 STARTS = [
     *[at("07-03 09:00"), at("06-28 18:30"), at("07-01 09:00")] * 3,
-    *[at("07-02 12:00"), at("07-03 12:00"), at("07-02 00:00"), at("06-25 12:00"), at("06-02 12:00")],
-    *[at("04-03 00:00"), at("08-01 00:00"), at("08-01 00:01"), None, None, None, None, None],
+    at("07-02 12:00"), at("07-03 12:00"), at("07-02 00:00"), at("06-25 12:00"), at("06-02 12:00"),
+    at("04-03 00:00"), at("08-01 00:00"), at("08-01 00:01"), None, None, None, None, None,
 ]
 CAPTURES = [
-    *(at("06-02 23:59:59.999999"), at("06-09 23:59:59.999999"), at("06-20 08:00")),
-    *(at("06-29 08:00"), at("06-30 20:00"), at("07-01 00:00"), at("07-01 12:00")),
-    *(at("07-02 06:00:00.000001"), at("07-02 13:00")),
+    at("06-02 23:59:59.999999"), at("06-09 23:59:59.999999"), at("06-20 08:00"),
+    at("06-29 08:00"), at("06-30 20:00"), at("07-01 00:00"), at("07-01 12:00"),
+    at("07-02 06:00:00.000001"), at("07-02 13:00"),
 ]
 COUNTS = [0, 0, 3, 4, 5, 8, 8, -1, None, 2**31 - 1]
 CAPACITIES = [5, 8, 8, 8, 0, -2, None, None]
@@ -64,7 +64,7 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
     return {
         BRONZE: snapshots,
         RUNS: [
-            {"run_id": f"{source}/{number}", "source": source, "started_at": random.choice(CAPTURES)}
+            run(f"{source}/{number}", source=source, started_at=random.choice(CAPTURES))
             for source in [*SOURCES, "idle"]
             for number in range(1, 20)
         ],

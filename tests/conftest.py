@@ -6,8 +6,8 @@ import pytest
 from slotlake.operators.groups import MAX_GROUP_ROWS_SETTING
 from slotlake.session import build_session
 from slotlake.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,12 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A folder of small, made-up tables full of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -84,7 +84,8 @@ def _date(header: str | None, page: dict) -> str | None:
         return f"{int(words[1]):02d}/{month.month if month else 0:02d}/{year}"
     if len(words) > 3 or (layout == "card" and words[0] not in map(str.upper, ENGLISH_WEEKDAYS)):
         return header
-    day = _try_parse(f"{words[1]} {words[2]} {year}", "%d %B %Y" if layout == "card" else "%d %b %Y")
+    pattern = "%d %B %Y" if layout == "card" else "%d %b %Y"
+    day = _try_parse(f"{words[1]} {words[2]} {year}", pattern)
     return f"{day:%d/%m/%Y}" if day else header
 
 
@@ -157,6 +158,8 @@ def card_items(root: Node, page: dict) -> Iterator[dict]:
 
 
 def _kind_of_line(line: str) -> str:
+    if "Welkom bij" in line or "Tot snel!" in line:
+        return "greeting"
     shape, lowered = re.sub("[0-9]", "9", line), line.lower()
     if re.fullmatch("[A-Za-z]+ 99 [A-Za-z]+", shape) and line.split()[0].title() in DUTCH_WEEKDAYS:
         return "date"
@@ -173,7 +176,7 @@ def _kind_of_line(line: str) -> str:
 def modal_items(root: Node, _page: dict) -> Iterator[dict]:
     for pop_up in root.select(f".{css.MODAL}"):
         if (body := pop_up.first_text(f".{css.MODAL_BODY}")) is not None:
-            lines = [line for line in body.split("\n") if not re.search("Welkom bij|Tot snel!", line)]
+            lines = body.split("\n")
             picks = {"date": -1, "time": -1, "capacity": -1, "instructor": -1, "description": 0}
             yield {
                 kind: ([line for line in lines if _kind_of_line(line) == kind] or [""])[pick]

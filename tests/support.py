@@ -71,7 +71,7 @@ def snapshot(id: int, source: str = "feed-a", item: dict | str | None = None, **
 
 def silver_row(class_id: str, source: str = "feed-a", **columns) -> dict:
     """A silver row with its required columns filled in."""
-    times = dict.fromkeys(("first_seen_at", "last_updated_at", "last_scraped_at"), at("05-01 00:00"))
+    times = dict.fromkeys(("first_seen_at", "last_updated_at", "last_scraped_at"), at("05-01"))
     flags = {"is_cancelled": False, "is_past": False}
     return {"class_id": class_id, "source": source, **times, **flags, **columns}
 

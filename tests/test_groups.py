@@ -55,7 +55,7 @@ def test_salting_does_not_change_a_join(spark, rows, how):
     table = frame(spark, SCHEMA, rows)
     lookup = frame(spark, "key string", [{"key": key} for key in ("hot", "hot", "cold 1", None)])
     salted = salted_join(table, lookup, ["key"], how, spread_by=["id"])
-    assert values(salted, "id", order="id") == values(table.join(lookup, "key", how), "id", order="id")
+    assert sorted(values(salted, "id")) == sorted(values(table.join(lookup, "key", how), "id"))
 
 
 def test_components_of_long_chains_and_stars(spark):

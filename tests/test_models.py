@@ -15,14 +15,19 @@ from slotlake.tables import BRONZE
 from tests.support import at, frame, snapshot, values
 
 
+def backtest(snapshots, task, folder):
+    return forecast.backtest(snapshots, task, TRAINING_CUTOFF, str(folder))
+
+
 @pytest.mark.parametrize(("task", "power"), [(ENDS_FULL, 2), (FINAL_FILL, 1)], ids=["full", "fill"])
 def test_models_clearly_beat_their_baselines(spark, test_data, tmp_path, task, power):
     snapshots = read(spark, str(test_data / "sf0.1"), BRONZE)
-    outcome = forecast.backtest(snapshots, task, TRAINING_CUTOFF, str(tmp_path))
+    outcome = backtest(snapshots, task, tmp_path)
     pairs = values(outcome.predictions, task.outcome, task.prediction)
     errors = dict(values(outcome.errors, "predictor", "error"))
 
-    assert len(pairs) > 1000 and all(0 <= predicted <= task.scale for _, predicted in pairs)
+    highest = 1 if task.is_probability else 100
+    assert len(pairs) > 1000 and all(0 <= predicted <= highest for _, predicted in pairs)
     model_error = errors.pop("model")
     assert model_error == pytest.approx(fmean(abs(true - guess) ** power for true, guess in pairs))
     assert model_error < 0.75 * min(errors.values())
@@ -41,7 +46,7 @@ def test_predictions_need_nothing_from_after_the_horizon(spark, test_data, tmp_p
         return {row[:-1]: row[-1] for row in values(scored, *CLASS_KEY, "predicted_fill")}
 
     first, second = (
-        by_class(forecast.backtest(rows, FINAL_FILL, TRAINING_CUTOFF, str(tmp_path / name)).predictions)
+        by_class(backtest(rows, FINAL_FILL, tmp_path / name).predictions)
         for name, rows in {"first": snapshots, "second": altered}.items()
     )
     assert second == pytest.approx(first, abs=1e-5)
@@ -52,15 +57,13 @@ def test_predictions_need_nothing_from_after_the_horizon(spark, test_data, tmp_p
 
 
 def test_a_model_without_training_classes_still_answers(spark, tmp_path):
-    rows = [
-        snapshot(day, start_ts=at("06-28 09:00"), scraped_at=at(f"06-{day}"), capacity=1, spots_available=-4)
-        for day in (20, 28)
-    ]
-    outcome = forecast.backtest(frame(spark, BRONZE, rows), ENDS_FULL, TRAINING_CUTOFF, str(tmp_path))
+    odd_class = {"start_ts": at("06-28 09:00"), "capacity": 1, "spots_available": -4}
+    rows = [snapshot(day, scraped_at=at(f"06-{day}"), **odd_class) for day in (20, 28)]
+    outcome = backtest(frame(spark, BRONZE, rows), ENDS_FULL, tmp_path)
     assert values(outcome.predictions, "ended_full", "probability") == [(False, pytest.approx(0.5))]
 
 
-def test_anomalies_are_judged_by_each_studios_own_habits(spark):
+def test_anomalies_depend_on_each_studios_own_habits(spark):
     rows = {}
     for source in ("counts booked", "counts free"):
         for number in range(40):

@@ -56,7 +56,8 @@ def test_elements_and_headers_match_a_page_by_page_reading(spark, sample_dir):
 @pytest.mark.parametrize("layout", pages.EXTRACTORS)
 def test_items_match_a_page_by_page_reading(spark, sample_dir, layout):
     found = getattr(queries, f"scrape_{layout}_pages")(spark, sample_dir)
-    expected = read_one_by_one(sample_dir, page_reader.READERS[layout], layout, ("page_id", "source"))
+    reader = page_reader.READERS[layout]
+    expected = read_one_by_one(sample_dir, reader, layout, ("page_id", "source"))
     assert expected
     assert_same_rows(records(found), expected)
 
@@ -105,7 +106,8 @@ def test_each_layout_reads_headers_its_own_way(spark):
     css = "ScheduleListGroup_date heading ScheduleListGroup_header"
     html = "".join(div(css, header) for header in cases)
     stored = [page(layout, html, id) for id, layout in enumerate(["list", "studio", "card"])]
-    found = values(pages.date_headers(frame(spark, PAGES, stored)), "date", order=["pos", "page_id"])
+    headers = pages.date_headers(frame(spark, PAGES, stored))
+    found = values(headers, "date", order=["pos", "page_id"])
     assert found == [date or header for header, dates in cases.items() for date in dates]
 
 

@@ -52,7 +52,8 @@ def test_pages_cross_into_python_once(plan):
 
 
 @pytest.mark.parametrize(
-    "query", [reports.latest_schedule, reports.last_class_per_source, studies.occupancy_trajectories]
+    "query",
+    [reports.latest_schedule, reports.last_class_per_source, studies.occupancy_trajectories],
 )
 def test_groups_are_cut_short_before_the_shuffle(plan, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan(query))

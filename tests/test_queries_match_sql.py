@@ -1,12 +1,14 @@
 """Every ready-made query that has a SQL statement must return what that statement returns."""
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from importlib.resources import files
 
 import pytest
 
 from slotlake.queries import checks, loading, merging, reports, sql, studies
-from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, records, run_sql, write_tables
 
 QUERIES = {
     name: query
@@ -22,19 +24,15 @@ NUMBERING = (
 ).split()
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
-
-
 def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, str(data_dir)), sql.statement(name), data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_sample_and_awkward_tables(spark, test_data, awkward_dir, name):
-    check(spark, name, test_data / "sf0.01")
-    check(spark, name, awkward_dir)
+    # On tables this small most of the time goes into planning, so the two are run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(check, spark, name), [test_data / "sf0.01", awkward_dir]))
 
 
 @pytest.mark.usefixtures("tiny_group_limit")
@@ -49,3 +47,30 @@ def test_when_groups_are_too_large_for_one_task(spark, awkward_dir, name):
 )
 def test_on_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path, {}))
+
+
+def by_place_in_file(rows, json_column="raw"):
+    """Rows with their JSON as a value, since spacing and member order are free."""
+    return {
+        (row["file_path"], row["pos"]): {"item": json.loads(row.pop(json_column)), **row}
+        for row in rows
+    }
+
+
+def test_the_items_of_saved_captures(spark, test_data, awkward_dir):
+    for data_dir in (str(test_data / "sf0.01"), awkward_dir):
+        stated = run_sql(sql.statement("file_items"), data_dir)
+        columns = ["file_path", "pos", "container", "element"]
+        expected = by_place_in_file(stated.select(columns).to_pylist(), "element")
+        for row in expected.values():
+            row["field_names"] = sorted(row["item"])
+        assert by_place_in_file(records(loading.read_capture_items(spark, data_dir))) == expected
+
+
+def test_the_snapshots_of_saved_captures(spark, test_data, awkward_dir):
+    for data_dir in (str(test_data / "sf0.01"), awkward_dir):
+        imported = records(loading.import_capture_files(spark, data_dir))
+        runs = {(row["file_path"], row.pop("run_id")) for row in imported}
+        assert len(runs) == len(dict(runs)) == len(set(dict(runs).values()))
+        expected = run_sql(sql.statement("imported_snapshots"), data_dir).to_pylist()
+        assert by_place_in_file(imported) == by_place_in_file(expected)

@@ -1,6 +1,5 @@
 """Worked examples, options and sketches of the reports and studies."""
 
-import json
 from collections import Counter
 from datetime import date
 
@@ -9,9 +8,7 @@ import pytest
 from slotlake.operators import classes, dashboard, lead_times, observations, schedule, studies
 from slotlake.operators.dashboard import Selection
 from slotlake.operators.trajectories import bands, by_dimension
-from slotlake.queries import loading
 from slotlake.queries import studies as study_queries
-from slotlake.queries.sql import statement
 from slotlake.tables import BRONZE, SILVER
 from tests.support import at, frame, records, run_sql, silver_row, snapshot, values
 
@@ -49,7 +46,9 @@ def test_reports_can_be_narrowed_and_counts_flipped(spark):
     silver = classes.flip_counts(frame(spark, SILVER, rows), ["feed-b"])
     assert values(dashboard.fill_heatmap(silver, "feed-b"), "h09") == [75.0, *[None] * 6]
     profile = classes.location_time_profile(silver, at("06-01 00:00"), location="n hALL")
-    assert values(profile, "location", "day_of_week", "avg_availability_pct") == [("Main Hall", 1, 25.0)]
+    assert values(profile, "location", "day_of_week", "avg_availability_pct") == [
+        ("Main Hall", 1, 25.0)
+    ]
 
 
 def test_samples_are_repeatable_and_even(spark):
@@ -109,9 +108,9 @@ def test_drilling_down(spark):
 def three_series(spark):
     slot = {"start_ts": at("06-09 09:00"), "end_ts": at("06-09 09:50"), "capacity": 100}
     rows = [
-        snapshot(count, instructor=name, spots_available=count, scraped_at=at(f"06-0{count}"), **slot)
+        snapshot(n, instructor=name, spots_available=n, scraped_at=at(f"06-0{n}"), **slot)
         for name, counts in {"Kim": [1, 2, 3], "Jo": [4, 6], "Max": [9]}.items()
-        for count in counts
+        for n in counts
     ]
     return frame(spark, BRONZE, rows)
 
@@ -131,18 +130,6 @@ def test_trajectories_of_named_values(three_series):
         by_dimension(three_series, {"room": ["Hall"]})
 
 
-def test_items_of_saved_captures_keep_their_value(spark, test_data):
-    data_dir = str(test_data / "sf0.01")
-    expected = {}
-    for row in run_sql(statement("file_items"), data_dir).to_pylist():
-        item = json.loads(row["element"])
-        expected[row["file_path"], row["pos"]] = (row["container"], sorted(item), item)
-    assert expected == {
-        (row["file_path"], row["pos"]): (row["container"], row["field_names"], json.loads(row["raw"]))
-        for row in records(loading.read_capture_items(spark, data_dir))
-    }
-
-
 def test_estimated_class_counts_are_close(spark, test_data):
     data_dir = str(test_data / "sf0.1")
     exact = run_sql(

@@ -75,7 +75,7 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, store):
     assert silver.refresh(store, NOW).counts == Counts(processed=3, inserted=3)
     may = [folder for folder in store.current().folders[SILVER.name] if "2025-05" in folder]
 
-    load(spark, store, seen(6, "moved", "07-04 09:00", "06-11 08:00"), seen(7, "over", None, "06-11 08:00"))
+    load(spark, store, seen(6, "moved", "07-04 09:00", "06-11"), seen(7, "over", None, "06-11"))
     outcome = silver.refresh(store, at("06-11 12:00"), "second")
     assert outcome.counts == Counts(processed=2, updated=1, cancelled=1)
     assert values(outcome.classes, "class_name", "start_ts", "action", order="start_ts") == [
@@ -114,12 +114,12 @@ def test_a_failed_refresh_is_logged_and_the_next_one_catches_up(spark, store, mo
 
 def test_a_backfill_freezes_early_and_a_rebuild_takes_the_newest(spark, store):
     captures = ["05-01 08:00", "05-08 07:59", "05-08 08:00"]
-    load(
-        spark,
-        store,
-        *(seen(n, "over", "05-09 09:00", time, spots_available=n) for n, time in enumerate(captures)),
-        *(seen(n + 3, "ahead", "07-01 09:00", time, spots_available=n) for n, time in enumerate(captures)),
-    )
+    rows = [
+        seen(first_id + count, name, start, captured, spots_available=count)
+        for first_id, name, start in [(0, "over", "05-09 09:00"), (3, "ahead", "07-01 09:00")]
+        for count, captured in enumerate(captures)
+    ]
+    load(spark, store, *rows)
 
     def counts():
         return dict(values(store.read(SILVER), "class_name", "spots_available"))
@@ -135,8 +135,9 @@ def test_a_backfill_freezes_early_and_a_rebuild_takes_the_newest(spark, store):
 
 def test_the_daily_replay_counts_what_daily_refreshes_do(spark, store):
     days_seen = {"always": "1234", "returns": "13", "late": "24", "soon": "134"}
+    starts = {"soon": "06-03 09:00"}
     rows = [
-        seen(10 * number + int(day), name, f"06-{3 if name == 'soon' else 9:02d} 09:00", f"06-0{day} 08:00")
+        seen(10 * number + int(day), name, starts.get(name, "06-09 09:00"), f"06-0{day} 08:00")
         for number, (name, days) in enumerate(days_seen.items())
         for day in days
     ]

@@ -1,4 +1,4 @@
-"""Streams must reach the batch result, whatever the order of arrival and however often restarted."""
+"""Streams must reach the batch result, in any order of arrival and across restarts."""
 
 import shutil
 from random import Random
@@ -74,7 +74,8 @@ def test_late_rows_and_a_crash_do_not_change_the_result(
 
     expected = run_sql(statement(name), write_tables(tmp_path / "tables", {source: rows}))
     assert expected.num_rows
-    assert_same_rows(records(store.read(result).select(expected.column_names)), expected.to_pylist())
+    stored = store.read(result).select(expected.column_names)
+    assert_same_rows(records(stored), expected.to_pylist())
     if result is SILVER:
         assert values(store.read(REFRESH_LOG), "id", order="id") == [1, 2, 3]
 
