@@ -117,6 +117,11 @@ def _report(store: Store, args: Namespace) -> Report:
     return {"anomalies": anomalies.detect(tables.read(BRONZE), sites=args.sites)}
 
 
+def _study(store: Store, args: Namespace) -> Report:
+    """Show each class's newest observation in a folder of saved captures, importing nothing."""
+    return reporting.file_study(read_capture_folder(store.spark, args.folder), args.sites)
+
+
 def _search(store: Store, args: Namespace) -> Report:
     """Find recent and future classes by name, instructor or location."""
     return {"found": classes.search(store.read(SILVER).drop("raw_data"), args.term, args.as_of)}
@@ -213,6 +218,7 @@ def _parser() -> ArgumentParser:
     argument("--end", type=date.fromisoformat, help="last day of the dashboard")
     argument("--source", action="append", help="source to show on the dashboard; repeatable")
 
+    command(_study)("folder")
     command(_search)("term")
 
     argument = command(_train)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slotlake.functions import json_text
 from slotlake.operators.frames import compute_once
+from slotlake.operators.items import DETAILS
 from slotlake.sites import GRID, belongs_to
 
 IMPORT_GIT_SHA = "migration"
@@ -105,19 +106,24 @@ def class_items(files: DataFrame) -> DataFrame:
     labels to ``{"date": ..., "classes": [...]}``. Each class gets ``week_day`` and ``date`` fields.
     """
     could_be_grid = belongs_to(GRID) & (F.array_size("items") == 1)
-    days = F.when(could_be_grid, json_text.members(F.get("items", 0)))
-    listed = compute_once(_with_item_list(with_provenance(files)), "_days", days)
-    day_shapes = F.map_values(json_text.members(json_text.outline(F.get("items", 0))))
-    classes = F.flatten(F.zip_with(F.map_entries("_days"), day_shapes, _classes_of_day))
-    items = F.when(~F.map_contains_key("_days", "details"), classes).otherwise(F.col("items"))
-    return listed.select("*", F.posexplode(items).alias("pos", "raw")).drop("items", "_days")
+    only_item = F.when(could_be_grid, F.get("items", 0))
+    listed = _with_item_list(with_provenance(files))
+    listed = compute_once(listed, "_members", json_text.members(only_item))
+    shapes = F.map_values(json_text.members(json_text.outline(only_item)))
+    days = F.zip_with(F.map_entries("_members"), shapes, _grid_day)
+    classes = F.flatten(F.transform(days, _labelled_classes))
+    items = F.when(~F.map_contains_key("_members", DETAILS), classes).otherwise(F.col("items"))
+    return listed.select("*", F.posexplode(items).alias("pos", "raw")).drop("items", "_members")
 
 
-def _classes_of_day(entry: Column, shape: Column) -> Column:
+def _grid_day(entry: Column, shape: Column) -> Column:
     day = json_text.members(entry["value"])
     date = F.ifnull(day["date"], F.lit(""))
-    labels = F.struct(entry["key"].alias("week_day"), date.alias("date"))
-    classes = json_text.object_elements(day["classes"])
-    labelled = F.transform(classes, lambda item: json_text.merged(item, F.to_json(labels)))
+    labels = F.to_json(F.struct(entry["key"].alias("week_day"), date.alias("date")))
     has_classes = json_text.members(shape)["classes"].startswith("[")
-    return F.when(has_classes, labelled).otherwise(F.array())
+    classes = F.when(has_classes, json_text.object_elements(day["classes"])).otherwise(F.array())
+    return F.struct(labels.alias("labels"), classes.alias("classes"))
+
+
+def _labelled_classes(day: Column) -> Column:
+    return F.transform(day["classes"], lambda item: json_text.merged(item, day["labels"]))

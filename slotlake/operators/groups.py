@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 MAX_GROUP_ROWS_SETTING = "spark.slotlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 
 def newest_first(time: str = "scraped_at") -> list[Column]:
     """The order used wherever observations compete: latest time first, then lowest id."""
@@ -162,3 +164,24 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(ways)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def without_keys(
+    rows: DataFrame,
+    unwanted: DataFrame,
+    key: str,
+    *,
+    spread_by: Sequence[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``unwanted``, which usually holds few keys or none.
+
+    The keys are measured first, so that wide rows are shuffled only if there are too many keys to
+    broadcast.
+    """
+    if unwanted.isEmpty():
+        return rows
+    keys = checkpoint(unwanted.select(key))
+    if keys.agg(F.sum(F.octet_length(key))).first()[0] <= max_broadcast_bytes:
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    return salted_join(rows, keys, [key], "left_anti", spread_by=spread_by)

@@ -13,7 +13,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.operators.groups import newest_per_group, salted_join
+from slotlake.operators.groups import newest_per_group, salted_join, without_keys
 from slotlake.operators.identity import with_class_id
 from slotlake.operators.repair import repair
 from slotlake.sites import BUILT_IN_SITES, Sites
@@ -38,8 +38,9 @@ def high_water_mark(log: DataFrame, as_of: datetime) -> datetime:
 
 
 def registered(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
-    """The snapshots whose run is known."""
-    return snapshots.join(runs, "run_id", "left_semi")
+    """The snapshots whose run is known. Only run ids are shuffled to find that out."""
+    unknown = snapshots.select("run_id").distinct().join(runs, "run_id", "left_anti")
+    return without_keys(snapshots, unknown, "run_id", spread_by=["id"])
 
 
 def new_snapshots(snapshots: DataFrame, runs: DataFrame, mark: datetime) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slotlake.findings import log_rows
 from slotlake.operators import captures
+from slotlake.operators.groups import without_keys
 from slotlake.operators.normalize import distinct_items, normalize
 from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, Sites
@@ -83,18 +84,22 @@ def load_fallback(
 
 
 def _load_items(change: Change, items: DataFrame, git_sha: str | None, sites: Sites) -> None:
-    fresh = items.join(change.read(RUNS), "run_id", "left_anti")
-    lowest, highest = fresh.agg(F.min("id"), F.max("id")).first()
+    offered = items.groupBy("run_id").agg(
+        F.min("source").alias("source"),
+        F.min("scraped_at").alias("started_at"),
+        F.min("id").alias("lowest"),
+        F.max("id").alias("highest"),
+    )
+    new_runs, loaded_runs = _new_and_loaded(change, offered)
+    lowest, highest = new_runs.agg(F.min("lowest"), F.max("highest")).first()
     if lowest is None:
         return
     last_id = _last_snapshot_id(change)
     shift = 0 if last_id is None else max(0, last_id + 1 - lowest)
-    written = _append_snapshots(change, fresh.withColumn("id", F.col("id") + shift), sites)
+    fresh = without_keys(items, loaded_runs, "run_id", spread_by=["id"])
+    _append_snapshots(change, fresh.withColumn("id", F.col("id") + shift), sites)
+    change.append(RUNS, new_runs.withColumn("git_sha", F.lit(git_sha)))
     change.notes[last_id_note(BRONZE)] = highest + shift
-    runs = written.groupBy("run_id").agg(
-        F.min("source").alias("source"), F.min("scraped_at").alias("started_at")
-    )
-    change.append(RUNS, runs.withColumn("git_sha", F.lit(git_sha)))
 
 
 def import_files(
@@ -110,15 +115,13 @@ def import_files(
 
 def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sites) -> FileImport:
     """:func:`import_files` as part of a larger change."""
-    # Paths are compared first, so that contents are not shuffled when every file is new.
-    paths = captures.with_provenance(files).select("file_path", "run_id")
-    known = paths.join(change.read(RUNS).select("run_id", "started_at"), "run_id", "left")
-    offered, imported = known.agg(F.count("*"), F.count("started_at")).first()
-    if imported == offered:
+    offered = captures.with_provenance(files).select("file_path", "run_id")
+    new_files, loaded_files = _new_and_loaded(change, offered)
+    files_read = new_files.count()
+    if not files_read:
         return FileImport(0, 0, invalid_files(change.read(RUNS_WITH_ORIGIN).limit(0)))
-    if imported:
-        files = files.join(known.where(F.isnotnull("started_at")), "file_path", "left_anti")
 
+    files = without_keys(files, loaded_files, "file_path", spread_by=["file_path"])
     started = captures.file_runs(files, git_sha).withColumnRenamed("scraped_at", "started_at")
     runs = change.append(RUNS_WITH_ORIGIN, started)
     last_id = _last_snapshot_id(change) or 0
@@ -127,10 +130,9 @@ def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sit
 
     rows_inserted, highest = written.agg(F.count("*"), F.max("id")).first()
     change.notes[last_id_note(BRONZE)] = last_id if highest is None else highest
-    outcome = FileImport(offered - imported, rows_inserted, invalid_files(runs))
-    logger.info("Read %d files into %d snapshots", outcome.files_read, rows_inserted)
-    log_rows(logger, logging.WARNING, "Not valid JSON", outcome.invalid_files)
-    return outcome
+    logger.info("Read %d files into %d snapshots", files_read, rows_inserted)
+    log_rows(logger, logging.WARNING, "Not valid JSON", invalid_files(runs))
+    return FileImport(files_read, rows_inserted, invalid_files(runs))
 
 
 def invalid_files(runs: DataFrame) -> DataFrame:
@@ -138,6 +140,13 @@ def invalid_files(runs: DataFrame) -> DataFrame:
     return runs.where(~F.col("is_valid")).select("file_path", "source", "run_id")
 
 
+def _new_and_loaded(change: Change, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows with a ``run_id`` by whether the store knows the run, reading its runs once."""
+    known = change.read(RUNS).select("run_id", F.lit(True).alias("is_loaded"))
+    compared = checkpoint(runs.join(known, "run_id", "left"))
+    return compared.where(F.isnull("is_loaded")), compared.where("is_loaded")
+
+
 def _last_snapshot_id(change: Change) -> int | None:
     if last_id_note(BRONZE) in change.notes:
         return change.notes[last_id_note(BRONZE)]

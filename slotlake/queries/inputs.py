@@ -7,9 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlake.session import spread
+from slotlake.sources.capture_folder import read_capture_folder
+from slotlake.sources.filesystem import Folder
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store
-from slotlake.tables import Table
+from slotlake.tables import CAPTURE_FILES, Table
 
 # The default "now" of these queries. It is fixed so that their results can be repeated.
 AS_OF = datetime(2025, 7, 2, 12, tzinfo=UTC)
@@ -25,6 +27,14 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFr
     return spread(read(spark, data_dir, table), table.columns[0])
 
 
+def read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved captures: the JSON files under ``capture_files/``, or else the table of them."""
+    folder = f"{data_dir}/{CAPTURE_FILES.name}"
+    if Folder(spark, folder).exists():
+        return read_capture_folder(spark, folder)
+    return read_for_parsing(spark, data_dir, CAPTURE_FILES)
+
+
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A scratch store that starts from these tables of the folder, without copying them."""
     return Store.scratch(spark).link(TableFolder(spark, data_dir), *tables)

@@ -12,10 +12,10 @@ from slotlake.operators.identity import with_class_id
 from slotlake.operators.items import details, field, with_item
 from slotlake.operators.normalize import distinct_items, normalize, resolve_fields
 from slotlake.plans import ingest, reporting, silver
-from slotlake.queries.inputs import AS_OF, read, read_for_parsing
+from slotlake.queries.inputs import AS_OF, read_captures, read_for_parsing
 from slotlake.sites import BUILT_IN_SITES, DEFAULT_ALIASES, GRID, SiteRules, belongs_to
 from slotlake.sources.store import Store
-from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, CAPTURE_FILES, PAYLOAD, RAW_ITEMS, SILVER
+from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, PAYLOAD, RAW_ITEMS, SILVER
 
 # An example of rules that a user supplies for sites that the library does not know.
 CLUB_SITES = SiteRules(
@@ -61,7 +61,7 @@ def ingest_custom_source(
 
 def capture_file_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run that each saved capture would get, with source and time from its name."""
-    return captures.file_runs(read(spark, data_dir, CAPTURE_FILES)).select(
+    return captures.file_runs(read_captures(spark, data_dir)).select(
         "file_path", "file_name", "source", "scraped_at", "time_from",
         "is_valid", "git_sha", "run_id",
     )
@@ -70,13 +70,13 @@ def capture_file_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_capture_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of all saved captures, with how each file wraps them and their field names."""
     field_names = F.sort_array(F.array_distinct(F.json_object_keys("raw"))).alias("field_names")
-    items = captures.file_items(read_for_parsing(spark, data_dir, CAPTURE_FILES))
+    items = captures.file_items(read_captures(spark, data_dir))
     return items.select("file_path", "pos", "container", field_names, "raw")
 
 
 def flatten_week_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes in the grid sites' saved captures, each with its day label and date."""
-    items = captures.class_items(read(spark, data_dir, CAPTURE_FILES)).where(belongs_to(GRID))
+    items = captures.class_items(read_captures(spark, data_dir)).where(belongs_to(GRID))
     fields = ("week_day", "date", "status")
     return with_item(items, fields).select(
         "file_path", "pos", "source",
@@ -87,7 +87,7 @@ def flatten_week_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _imported(spark: SparkSession, data_dir: str) -> Store:
     store = Store.scratch(spark)
-    ingest.import_files(store, read_for_parsing(spark, data_dir, CAPTURE_FILES))
+    ingest.import_files(store, read_captures(spark, data_dir))
     return store
 
 
@@ -109,7 +109,7 @@ def files_to_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def file_study_latest_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's newest observation in the saved captures, without loading them anywhere."""
-    study = reporting.file_study(read_for_parsing(spark, data_dir, CAPTURE_FILES))
+    study = reporting.file_study(read_captures(spark, data_dir))
     return study["latest_classes"].select(
         "source", "class_date", "slot", "title", "detail",
         "occupancy", "scraped_at", "file_path", "observations",

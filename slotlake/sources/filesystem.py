@@ -16,6 +16,10 @@ class Folder:
         self._root = self._files.makeQualified(self._path_type(path))
         self.uri: str = self._root.toString()
 
+    def exists(self) -> bool:
+        """Whether anything has been written there yet."""
+        return self._files.exists(self._root)
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names directly in ``subfolder``; none if it does not exist."""
         path = self._path_type(self._root, subfolder)

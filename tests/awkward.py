@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
+from slotlake.queries.sql import statement
 from slotlake.tables import BRONZE, CAPTURE_FILES, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER, Table
-from tests.support import at, run
+from tests.support import at, run, run_sql, write_tables
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
 
@@ -55,7 +57,7 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
     random = Random(seed)
     snapshots = [_snapshot(random, id) for id in random.sample(range(-50, 5000), 900)]
     snapshots += [
-        {**row, "id": 5000 + number, "scraped_at": random.choice(CAPTURES)}
+        _seen_again(random, row, 5000 + number)
         for number, row in enumerate(random.choices(snapshots[:200], k=500))
     ]
     items = [{**_snapshot(random, id), "pos": id % 9} for id in range(500)]
@@ -75,6 +77,16 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
     }
 
 
+def write_awkward_tables(folder: Path, seed: int = 0) -> str:
+    """Write the tables, with half of the stored classes under ids that bronze observes too."""
+    tables = awkward_tables(seed)
+    observed = run_sql(statement("assign_class_ids"), write_tables(folder, tables))
+    class_ids = Random(seed).sample(sorted(set(observed["class_id"].to_pylist())), 150)
+    for row, class_id in zip(tables[SILVER], class_ids):
+        row["class_id"] = class_id
+    return write_tables(folder, tables)
+
+
 def _item(random: Random) -> dict:
     pick = random.choice
     details = [pick(NAMES), pick(SLOTS), "All", pick(PEOPLE), pick(PLACES), pick(OCCUPANCIES), "x"]
@@ -137,6 +149,16 @@ def _snapshot(random: Random, id: int) -> dict:
     }
 
 
+def _seen_again(random: Random, row: dict, id: int) -> dict:
+    return {
+        **row,
+        "id": id,
+        "scraped_at": random.choice(CAPTURES),
+        "spots_available": random.choice(COUNTS),
+        "start_ts": row["start_ts"] if random.random() < 0.8 else random.choice(STARTS),
+    }
+
+
 def _stored_class(random: Random, number: int) -> dict:
     return {
         **_payload(random),

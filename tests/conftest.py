@@ -6,8 +6,7 @@ import pytest
 from slotlake.operators.groups import MAX_GROUP_ROWS_SETTING
 from slotlake.session import build_session
 from slotlake.sources.store import Store
-from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +34,7 @@ def test_data() -> Path:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A folder of small, made-up tables full of edge cases."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture

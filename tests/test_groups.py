@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotlake.operators.components import lowest_connected
 from slotlake.operators.duplicates import link_classes
-from slotlake.operators.groups import running_totals, salted_join, with_previous
+from slotlake.operators.groups import running_totals, salted_join, with_previous, without_keys
 from slotlake.tables import SILVER
 from tests.support import at, frame, silver_row, values
 
@@ -58,6 +58,14 @@ def test_salting_does_not_change_a_join(spark, rows, how):
     assert sorted(values(salted, "id")) == sorted(values(table.join(lookup, "key", how), "id"))
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
+def test_keys_are_removed_with_or_without_a_broadcast(spark, rows, max_broadcast_bytes):
+    unwanted = frame(spark, "key string", [{"key": "hot"}])
+    options = {"spread_by": ["id"], "max_broadcast_bytes": max_broadcast_bytes}
+    kept = without_keys(frame(spark, SCHEMA, rows), unwanted, "key", **options)
+    assert sorted(values(kept, "id")) == [row["id"] for row in rows if row["key"] != "hot"]
+
+
 def test_components_of_long_chains_and_stars(spark):
     nodes = Random(0).sample(range(10_000), 300)
     chain, star = nodes[:200], nodes[200:]

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from slotlake.plans import ingest, maintenance
+from slotlake.queries.loading import files_to_scorecard
 from slotlake.sources.capture_folder import read_capture_folder
 from slotlake.sources.database import Database
 from slotlake.sources.fallback import read_fallback
@@ -118,6 +119,13 @@ def test_a_folder_of_captures_is_imported_once(spark, store, tmp_path):
     assert values(store.read(RUNS), "git_sha") == ["migration"] * 4
 
 
+def test_queries_read_captures_from_real_files_too(spark, tmp_path):
+    content = '{"results": [{"title": "Flow", "available": "4 of 5"}]}'
+    write_file(tmp_path / "capture_files/june/feed-a_latest.json", content, at("06-01 10:00"))
+    scorecard = files_to_scorecard(spark, str(tmp_path))
+    assert values(scorecard, "source", "avg_fill_rate", "band") == [("feed-a", 80.0, "Good")]
+
+
 def test_purging_can_insert_replacements_but_no_second_id(spark, store):
     rows = [silver_row("demo", source_run_id="demo_run_1"), silver_row("real")]
     store.write({SILVER: frame(spark, SILVER, rows)}, "append")
