@@ -7,6 +7,7 @@ the sites mean and are slow to fail.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ _DAY_AND_WORD = r"([0-9]{1,2})\p{IsWhite_Space}+(\p{L}+)"
 
 def month_number(word: Column, *languages: Sequence[str]) -> Column:
     """1 to 12 for a month name, in any case, from one of the given lists; else null."""
-    places = [F.find_in_set(F.lower(word), F.lit(",".join(months))) for months in languages]
-    return F.nullifzero(F.greatest(F.lit(0), *places))
+    place = F.find_in_set(F.lower(word), F.lit(",".join(chain(*languages))))
+    return F.get(F.sequence(F.lit(1), F.lit(12)), (place - 1) % 12)
 
 
 def weekday_name(weekday: Column, names: Sequence[str] = ENGLISH_WEEKDAYS) -> Column:
@@ -81,8 +82,7 @@ def worded_date(text: Column, year: Column, *languages: Sequence[str]) -> Column
 
 
 def any_date(text: Column, captured_at: Column) -> Column:
-    """A date from ``TODAY``, ISO, day-first, English or Dutch text."""
-    text = trimmed(text)
+    """A date from trimmed text that is ``TODAY``, ISO, day-first, English or Dutch."""
     return F.coalesce(
         day_first_date(text),
         iso_date(text),

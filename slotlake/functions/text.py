@@ -26,7 +26,7 @@ def non_empty(text: Column) -> Column:
 
 def matching(text: Column, pattern: str) -> Column:
     """``text`` if all of it matches ``pattern``, else null."""
-    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
 def pieces(text: Column, separator: str) -> Column:
@@ -35,8 +35,8 @@ def pieces(text: Column, separator: str) -> Column:
 
 
 def piece(text: Column, separator: str, index: int) -> Column:
-    """Piece ``index`` (from 0) of ``text``, or null if it has too few."""
-    return F.get(pieces(text, separator), index)
+    """Piece ``index`` (from 0) of ``text``; empty if it has too few."""
+    return F.split_part(text, F.lit(separator), F.lit(index + 1))
 
 
 def integer(text: Column) -> Column:

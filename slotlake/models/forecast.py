@@ -84,9 +84,9 @@ def class_histories(snapshots: DataFrame, task: Task) -> DataFrame:
     )
 
 
-def train(classes: DataFrame, task: Task, path: str) -> None:
-    """Fit a model to class histories with a known outcome, and save it in a new folder."""
-    spark = classes.sparkSession
+def train(histories: DataFrame, task: Task, path: str) -> None:
+    """Fit a model to those class histories whose outcome is known, and save it in a new folder."""
+    spark, classes = histories.sparkSession, histories.where(F.isnotnull(task.outcome))
     fill, full = _within_unit(F.col("final_fill") / 100), F.col("ended_full").cast("double")
     records = (
         classes.withColumn("weekly_slot", _weekly_slot())

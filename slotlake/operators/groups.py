@@ -182,6 +182,7 @@ def without_keys(
     if unwanted.isEmpty():
         return rows
     keys = checkpoint(unwanted.select(key))
-    if keys.agg(F.sum(F.octet_length(key))).first()[0] <= max_broadcast_bytes:
+    size = F.sum(F.octet_length(F.col(key).cast("string")))
+    if keys.agg(size).first()[0] <= max_broadcast_bytes:
         return rows.join(F.broadcast(keys), key, "left_anti")
     return salted_join(rows, keys, [key], "left_anti", spread_by=spread_by)

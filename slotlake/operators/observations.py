@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slotlake.functions.dates import any_date, swap_day_and_month
 from slotlake.functions.occupancy import SPACED_SLASH
-from slotlake.functions.text import integer, integer_piece, leading_number, piece
+from slotlake.functions.text import integer, integer_piece, leading_number, piece, trimmed
 from slotlake.operators.frames import compute_once
 from slotlake.operators.groups import newest_per_group, number_rows, recency
 from slotlake.operators.items import field, with_item
@@ -46,7 +46,9 @@ def with_texts(rows: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
 
 def with_class_date(rows: DataFrame) -> DataFrame:
     """Add ``class_date``, read from ``date_text`` in whichever form it has; null if in none."""
-    return compute_once(rows, "class_date", any_date(F.col("date_text"), F.col("scraped_at")))
+    bare = rows.withColumn("_trimmed", trimmed(F.col("date_text")))
+    class_date = any_date(F.col("_trimmed"), F.col("scraped_at"))
+    return compute_once(bare, "class_date", class_date).drop("_trimmed")
 
 
 def repair_swapped_dates(rows: DataFrame) -> DataFrame:

@@ -125,6 +125,7 @@ def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sit
     started = captures.file_runs(files, git_sha).withColumnRenamed("scraped_at", "started_at")
     runs = change.append(RUNS_WITH_ORIGIN, started)
     last_id = _last_snapshot_id(change) or 0
+    # These ids have gaps, but need no shuffle and stay unique when a task is retried.
     new_id = last_id + 1 + F.monotonically_increasing_id()
     written = _append_snapshots(change, captures.class_items(files).withColumn("id", new_id), sites)
 
@@ -148,9 +149,8 @@ def _new_and_loaded(change: Change, runs: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def _last_snapshot_id(change: Change) -> int | None:
-    if last_id_note(BRONZE) in change.notes:
-        return change.notes[last_id_note(BRONZE)]
-    return change.read(BRONZE).agg(F.max("id")).first()[0]
+    noted = change.notes.get(last_id_note(BRONZE))
+    return noted if noted is not None else change.read(BRONZE).agg(F.max("id")).first()[0]
 
 
 def _append_snapshots(change: Change, items: DataFrame, sites: Sites) -> DataFrame:

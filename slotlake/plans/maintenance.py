@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.operators.frames import combine
+from slotlake.operators.groups import without_keys
 from slotlake.sources.database import Database
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store, periods_of
@@ -66,19 +67,25 @@ def archive_runs(store: Store, archive: Store, before: datetime) -> None:
 
     The archive is published first. If the job stops after that, a rerun finds the runs there
     already and only takes them out of the live tables. Weeks without such runs are not rewritten.
+    The store forgets archived runs, and would import their files again if they were offered.
     """
     with store.change() as live:
         runs = live.read(RUNS_WITH_ORIGIN)
         old_runs = runs.where(F.col("started_at") < before)
         if old_runs.isEmpty():
             return
-        weeks = periods_of(live.read(BRONZE).join(old_runs, "run_id", "left_semi"), BRONZE)
-        snapshots = live.read(BRONZE_WITH_ORIGIN, periods=weeks)
 
+        def of_old_runs(rows: DataFrame) -> DataFrame:
+            return rows.join(old_runs, "run_id", "left_semi")
+
+        weeks = periods_of(of_old_runs(live.read(BRONZE)), BRONZE)
+        snapshots = live.read(BRONZE_WITH_ORIGIN, periods=weeks)
         with archive.change() as archived:
-            unarchived = old_runs.join(archived.read(RUNS), "run_id", "left_anti")
-            moved_runs = archived.append(RUNS_WITH_ORIGIN, unarchived)
-            archived.append(BRONZE_WITH_ORIGIN, snapshots.join(moved_runs, "run_id", "left_semi"))
+            present = of_old_runs(archived.read(BRONZE, periods=weeks))
+            absent = without_keys(of_old_runs(snapshots), present, "id", spread_by=["id"])
+            archived.append(BRONZE_WITH_ORIGIN, absent)
+            absent_runs = old_runs.join(archived.read(RUNS), "run_id", "left_anti")
+            archived.append(RUNS_WITH_ORIGIN, absent_runs)
 
         live.replace(BRONZE_WITH_ORIGIN, snapshots.join(old_runs, "run_id", "left_anti"), weeks)
         live.replace(RUNS_WITH_ORIGIN, runs.where(F.col("started_at") >= before))

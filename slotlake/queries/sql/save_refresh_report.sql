@@ -1,5 +1,6 @@
 WITH enlarged AS (
-    FROM schedule_snapshots SEMI JOIN scrape_runs USING (run_id)
+    FROM schedule_snapshots
+    WHERE run_id IN (SELECT run_id FROM scrape_runs UNION SELECT run_id FROM raw_items)
     UNION ALL
     SELECT * REPLACE (
         (SELECT coalesce(max(id), 0) FROM schedule_snapshots) + row_number() OVER (ORDER BY id) AS id

@@ -49,25 +49,31 @@ def configure(spark: SparkSession) -> SparkSession:
     Class times are wall-clock times labelled UTC, so dates and hours must be taken in UTC.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Spark would otherwise start a task for every single file that a stream picks up.
-    listing_tasks = str(spark.sparkContext.defaultParallelism * 2)
-    defaults = {**TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    defaults = dict(TUNING)
+    if _is_single_machine(spark):
+        # Spark's own numbers of shuffle and file-listing tasks are meant for clusters.
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return _single_machine_folder().name
 

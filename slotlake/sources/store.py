@@ -8,8 +8,8 @@ and a small numbered JSON file lists the folders that make up each table::
     <root>/schedule_snapshots/<write>/period=2025-06-30/part-....parquet
 
 Readers follow the newest list. A job that stops before publishing has changed nothing and can
-simply be run again. Nothing is deleted or overwritten. Run one writing job per store at a time;
-of two that overlap, the second to finish is refused.
+simply be run again. Nothing is deleted or overwritten. Jobs that write different tables may
+overlap; of two that write the same table, the second to finish is refused.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ _VERSIONS = "_versions"
 _PERIOD = "period"
 
 
+class ConflictError(RuntimeError):
+    """Another job changed a table while this one was writing to it."""
+
+
 class Version:
     """The tables of a store as they were at one moment.
 
@@ -46,7 +50,7 @@ class Version:
         listing = json.loads(root.read_text(f"{_VERSIONS}/{newest}")) if newest else {}
         self.number: int = listing.get("number", 0)
         self.folders: dict[str, list[str]] = listing.get("folders", {})
-        self.notes: dict[str, int] = listing.get("notes", {})
+        self.notes: dict[str, int | None] = listing.get("notes", {})
 
     def read(
         self,
@@ -87,6 +91,23 @@ class Version:
 class Change(Version):
     """The next version of a store. It reads its own writes, which nobody else sees yet."""
 
+    def __init__(self, spark: SparkSession, root: Folder) -> None:
+        super().__init__(spark, root)
+        self._folders_before = dict(self.folders)
+        self._notes_before = dict(self.notes)
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been written or noted."""
+        return (self.folders, self.notes) == (self._folders_before, self._notes_before)
+
+    def applied_to(self, newest: Version) -> dict:
+        """The listing of the version that follows ``newest`` with this change."""
+        return {
+            "number": newest.number + 1,
+            "folders": _with_edits(newest.folders, self._folders_before, self.folders),
+            "notes": _with_edits(newest.notes, self._notes_before, self.notes),
+        }
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as written."""
         written = self._write(table, rows)
@@ -136,7 +157,10 @@ class Store:
         return self
 
     def location(self, table: Table) -> str:
-        """The folder under which all writes to ``table`` land, for streams to watch."""
+        """The folder under which all writes to ``table`` land, for streams to watch.
+
+        A job that is rerun or that rewrites rows delivers them there a second time.
+        """
         return f"{self._root.uri}/{table.name}"
 
     def unused_folders(self) -> list[str]:
@@ -165,22 +189,21 @@ class Store:
             write = {"append": change.append, "overwrite": change.replace}[mode]
             for table, rows in tables.items():
                 write(table, rows)
-                change.notes.pop(last_id_note(table), None)
+                change.notes[last_id_note(table)] = None
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes, and publish them together if the block ends without an error."""
         change = Change(self.spark, self._root)
-        before = (dict(change.folders), dict(change.notes))
         yield change
-        if (change.folders, change.notes) != before:
+        if not change.is_empty():
             self.publish(change)
 
     def publish(self, change: Change) -> None:
-        """Make ``change`` the newest version, unless another job has published since it began."""
-        number = change.number + 1
-        listing = {"number": number, "folders": change.folders, "notes": change.notes}
-        self._root.create_text(f"{_VERSIONS}/{number:010d}.json", json.dumps(listing, indent=1))
+        """Make ``change`` visible to readers, all at once."""
+        listing = change.applied_to(self.current())
+        name = f"{_VERSIONS}/{listing['number']:010d}.json"
+        self._root.create_text(name, json.dumps(listing, indent=1))
 
 
 def last_id_note(table: Table) -> str:
@@ -193,6 +216,13 @@ def periods_of(rows: DataFrame, table: Table) -> list[str]:
     return rows.agg(F.collect_set(table.period())).first()[0]
 
 
+def _with_edits(newest: dict, before: dict, after: dict) -> dict:
+    edits = {name: value for name, value in after.items() if value != before.get(name)}
+    if contested := [name for name in edits if newest.get(name) != before.get(name)]:
+        raise ConflictError(f"Another job changed {contested} in the meantime; run this one again")
+    return newest | edits
+
+
 def _period_of(folder: str) -> str | None:
     column, _, value = folder.rpartition("/")[2].partition("=")
     return value if column == _PERIOD else None

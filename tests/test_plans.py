@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from slotlake.operators.schedule import latest_schedule
 from slotlake.queries import loading, merging, pages, reports, studies
-from slotlake.session import checkpoint, shared_folder, spread
+from slotlake.session import checkpoint, configure, shared_folder, spread
 
 
 @pytest.fixture
@@ -66,6 +67,23 @@ def test_time_filters_and_column_choices_reach_the_scan(plan):
     assert "GreaterThanOrEqual(start_ts," in text and "raw_data:" not in text
 
 
+def test_the_join_of_a_huge_run_is_split(spark):
+    session = configure(spark.newSession())
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    snapshots = session.range(20_000, numPartitions=8).selectExpr(
+        "id", "string(least(id, 9)) AS run_id", "'a' AS source", "id AS item_uid", "id AS start_ts"
+    )
+    runs = session.range(10).selectExpr("string(id) AS run_id", "id AS started_at")
+    latest = latest_schedule(snapshots, runs)
+    assert len(latest.collect()) == 20_000
+    assert "skew=true" in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide, "id") is wide

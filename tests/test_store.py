@@ -10,7 +10,7 @@ from slotlake.sources.capture_folder import read_capture_folder
 from slotlake.sources.database import Database
 from slotlake.sources.fallback import read_fallback
 from slotlake.sources.folder import MissingColumnsError, TableFolder
-from slotlake.sources.store import Store
+from slotlake.sources.store import ConflictError, Store
 from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, RAW_ITEMS, RUNS, SILVER, STORED_TABLES
 from tests.support import (
     assert_same_rows,
@@ -41,12 +41,16 @@ def test_a_change_is_seen_whole_or_not_at_all(spark, store):
     assert len(store.unused_folders()) == 2
 
 
-def test_the_second_of_two_overlapping_changes_is_refused(store):
-    with pytest.raises(FileExistsError), store.change() as slow:
-        slow.notes["writer"] = 1
-        with store.change() as quick:
-            quick.notes["writer"] = 2
-    assert store.current().notes == {"writer": 2}
+def test_changes_may_overlap_only_on_different_tables(spark, store):
+    with store.change() as slow:
+        slow.append(SILVER, frame(spark, SILVER, [silver_row("a")]))
+        store.write({RUNS: frame(spark, RUNS, [run("first")])}, "append")
+    with pytest.raises(ConflictError), store.change() as slow:
+        slow.replace(RUNS, frame(spark, RUNS, [run("refused")]))
+        store.write({RUNS: frame(spark, RUNS, [run("second")])}, "append")
+
+    assert values(store.read(SILVER), "class_id") == ["a"]
+    assert values(store.read(RUNS), "run_id", order="run_id") == ["first", "second"]
 
 
 def test_reading_from_a_time_on_lists_no_earlier_weeks(spark, store):
