@@ -20,3 +20,29 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     It cannot push a filter below the generator that makes the column; other filters still pass.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits, ahead of costly parsing.
+
+    Any sizeable table has more splits than there are cores and is returned without a shuffle.
+    """
+    return scan.repartition(_cores(scan), unique_key) if _has_few_splits(scan) else scan
+
+
+def without_redeliveries(scan: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, of a table in which rows with the same key are copies.
+
+    Copies are merged before the shuffle, however many there are. A small table is then shared out
+    as in :func:`spread`.
+    """
+    distinct = scan.dropDuplicates([key])
+    return distinct.repartition(_cores(scan)) if _has_few_splits(scan) else distinct
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _has_few_splits(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() * 2 <= _cores(scan)

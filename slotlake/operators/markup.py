@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slotlake.operators.frames import without_redeliveries
+
 ELEMENT_SCHEMA = """pos int, parent_pos int, tag string, classes array<string>, text string,
     has_own_text boolean, path array<struct<pos: int, css: string>>"""
 
@@ -109,9 +111,7 @@ def read_elements(
     With ``descendants``, everything inside such an element gets a row too. ``pos`` numbers a
     page's rows in document order. ``text`` is what a reader sees, as trimmed, non-blank lines.
     ``path`` lists the wanted classes of the element's ancestors and its own, outermost first.
-
-    Pages are read where they are scanned and never shuffled. A page that was delivered twice
-    gives its rows twice; the grouping that follows removes them at no extra cost.
+    A page that was delivered several times is parsed once.
     """
     wanted = frozenset(wanted)
     page_fields = [field for field in pages.schema if field.name != "html"]
@@ -137,7 +137,7 @@ def read_elements(
                 yield as_batch(batch, owners, found)
 
     schema = StructType(page_fields + element_fields.fields)
-    return pages.where("html IS NOT NULL").mapInArrow(read, schema)
+    return without_redeliveries(pages.where("html IS NOT NULL"), "page_id").mapInArrow(read, schema)
 
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.

@@ -14,11 +14,6 @@ from slotlake.operators.items import Field, field, with_item
 from slotlake.sites import BUILT_IN_SITES, DEFAULT_ALIASES, Sites
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
-    """Drop redeliveries: rows with the same id are copies of each other."""
-    return items.dropDuplicates(["id"])
-
-
 def resolve_fields(items: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
     """Add the common text columns, each from its first alias that is neither null nor empty."""
     fields = sites.fields(lambda rules: chain(*DEFAULT_ALIASES.values(), *rules.aliases.values()))

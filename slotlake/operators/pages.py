@@ -121,12 +121,8 @@ def header_date(header: Column, layout: str, year: int | None = None) -> Column:
 
 
 def page_elements(pages: DataFrame, wanted: Collection[str] = TIMETABLE_BLOCKS) -> DataFrame:
-    """The elements with a ``wanted`` CSS class and their visible text, once per page."""
-    return (
-        read_elements(pages.select("page_id", "html"), wanted)
-        .select("page_id", "pos", "parent_pos", "tag", "classes", "text")
-        .distinct()
-    )
+    """The elements with a ``wanted`` CSS class, with their nesting and visible text."""
+    return read_elements(pages.select("page_id", "html"), wanted).drop("has_own_text", "path")
 
 
 def date_headers(pages: DataFrame, year: int | None = None) -> DataFrame:
@@ -140,7 +136,6 @@ def date_headers(pages: DataFrame, year: int | None = None) -> DataFrame:
         read_elements(pages.where(F.col("layout").isin(*layouts)), (GROUP_DATE, GROUP_HEADER))
         .where(by_layout(_is_header))
         .select(*CAPTURE_COLUMNS, "pos", "layout", F.col("text").alias("header"))
-        .distinct()
     )
     date = by_layout(lambda name: header_date(F.col("header"), name, year))
     return _numbered(headers, ["pos"], ["layout", "header", date.alias("date")])
@@ -205,15 +200,11 @@ def studio_items(pages: DataFrame) -> DataFrame:
 
 def card_items(pages: DataFrame, keyword: str = CARD_KEYWORD) -> DataFrame:
     """Complete, bookable cards that mention ``keyword``, each dated by the header above it."""
-    blocks = (
-        read_elements(pages.where(F.col("layout") == "card"), (GROUP_HEADER, ITEM))
-        .select(
-            *CAPTURE_COLUMNS,
-            "pos",
-            F.when(_is_header("card"), F.col("text")).alias("header"),
-            F.when(_div_with(ITEM, "is-bookable"), F.col("text")).alias("card"),
-        )
-        .distinct()
+    blocks = read_elements(pages.where(F.col("layout") == "card"), (GROUP_HEADER, ITEM)).select(
+        *CAPTURE_COLUMNS,
+        "pos",
+        F.when(_is_header("card"), F.col("text")).alias("header"),
+        F.when(_div_with(ITEM, "is-bookable"), F.col("text")).alias("card"),
     )
     above = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     cards = blocks.withColumns(

@@ -94,7 +94,7 @@ def by_dimension(
         F.struct(F.lit(name).alias("dimension"), dimensions[name].alias("dimension_value"))
         for name in values or dimensions
     ]
-    series = _series_sizes(snapshots).select("*", F.inline(F.array(*labels)))
+    series = checkpoint(_series_sizes(snapshots)).select("*", F.inline(F.array(*labels)))
     if values is None:
         chosen = _with_most_observed(series, ["source", "dimension"], "dimension_value", limit)
     else:

@@ -116,9 +116,7 @@ def capture_layouts(
     found = checkpoint(parts.withColumn("id", 1 + F.monotonically_increasing_id()))
     raw = F.coalesce(*(F.to_json(layout, {"ignoreNullFields": "false"}) for layout in layouts))
     items = found.withColumn("raw", raw).drop(*layouts)
-    sink = save_items(
-        store, items, fallback=fallback, git_sha=git_sha, sites=sites, has_redeliveries=False
-    )
+    sink = save_items(store, items, fallback=fallback, git_sha=git_sha, sites=sites)
     logger.info("Saved the items of %s pages to the %s sink", ", ".join(layouts), sink)
     extracted = {
         layout: found.where(F.isnotnull(layout)).select(*CAPTURE_COLUMNS, "pos", f"{layout}.*")

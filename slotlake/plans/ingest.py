@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from slotlake.findings import log_rows
 from slotlake.operators import captures
+from slotlake.operators.frames import without_redeliveries
 from slotlake.operators.groups import without_keys
-from slotlake.operators.normalize import distinct_items, normalize
+from slotlake.operators.normalize import normalize
 from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.fallback import read_fallback, write_fallback
@@ -44,20 +45,17 @@ def save_items(
     fallback: str | None = None,
     git_sha: str | None = None,
     sites: Sites = BUILT_IN_SITES,
-    has_redeliveries: bool = True,
 ) -> str:
     """Normalise raw items and append them to bronze, with one run per ``run_id``.
 
-    Items keep their ids if these lie above all stored ones. Otherwise all are raised by the same
-    amount, so that ids stay unique and in load order.
+    Rows with the same id are one item. Items keep their ids if these lie above all stored ones.
+    Otherwise all are raised by the same amount, so that ids stay unique and in load order.
 
     If there is no store or it fails, the items go to the ``fallback`` folder as JSON, to be saved
     later. Returns where they went, ``main`` or ``fallback``.
     """
     if store is None and fallback is None:
         raise ValueError("Items need a store or a fallback folder")
-    if has_redeliveries:
-        items = distinct_items(items)
     if store is not None:
         try:
             with store.change() as change:
@@ -67,7 +65,7 @@ def save_items(
             if fallback is None:
                 raise
             logger.warning("The store failed (%s); saving the items under %s", error, fallback)
-    write_fallback(items, fallback)
+    write_fallback(items.dropDuplicates(["id"]), fallback)
     return FALLBACK
 
 
@@ -80,7 +78,7 @@ def load_fallback(
     """
     ordered = read_fallback(store.spark, folder).orderBy("scraped_at", "run_id", "id")
     items = checkpoint(ordered.withColumn("id", 1 + F.monotonically_increasing_id()))
-    save_items(store, items, git_sha=git_sha, sites=sites, has_redeliveries=False)
+    save_items(store, items, git_sha=git_sha, sites=sites)
 
 
 def _load_items(change: Change, items: DataFrame, git_sha: str | None, sites: Sites) -> None:
@@ -96,7 +94,7 @@ def _load_items(change: Change, items: DataFrame, git_sha: str | None, sites: Si
         return
     last_id = _last_snapshot_id(change)
     shift = 0 if last_id is None else max(0, last_id + 1 - lowest)
-    fresh = without_keys(items, loaded_runs, "run_id", spread_by=["id"])
+    fresh = without_keys(without_redeliveries(items, "id"), loaded_runs, "run_id", spread_by=["id"])
     _append_snapshots(change, fresh.withColumn("id", F.col("id") + shift), sites)
     change.append(RUNS, new_runs.withColumn("git_sha", F.lit(git_sha)))
     change.notes[last_id_note(BRONZE)] = highest + shift

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.operators import history, merge
+from slotlake.operators.frames import spread
 from slotlake.operators.merge import CANCELLED, CHANGING_ACTIONS, INSERTED, UPDATED
 from slotlake.operators.schedule import bronze_extent
-from slotlake.session import checkpoint, spread
+from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.store import Change, Store
 from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, REFRESH_LOG, RUNS, SILVER

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotlake.session import spread
+from slotlake.operators.frames import spread
 from slotlake.sources.capture_folder import read_capture_folder
 from slotlake.sources.filesystem import Folder
 from slotlake.sources.folder import TableFolder
@@ -23,7 +23,7 @@ def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table whose JSON or HTML is about to be parsed, shared out over all cores."""
+    """A table whose JSON is about to be parsed, shared out by its unique first column."""
     return spread(read(spark, data_dir, table), table.columns[0])
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.operators import captures, dashboard
+from slotlake.operators.frames import without_redeliveries
 from slotlake.operators.identity import with_class_id
 from slotlake.operators.items import details, field, with_item
-from slotlake.operators.normalize import distinct_items, normalize, resolve_fields
+from slotlake.operators.normalize import normalize, resolve_fields
 from slotlake.plans import ingest, reporting, silver
-from slotlake.queries.inputs import AS_OF, read_captures, read_for_parsing
+from slotlake.queries.inputs import AS_OF, read, read_captures
 from slotlake.sites import BUILT_IN_SITES, DEFAULT_ALIASES, GRID, SiteRules, belongs_to
 from slotlake.sources.store import Store
 from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, PAYLOAD, RAW_ITEMS, SILVER
@@ -36,14 +37,14 @@ CLUB_SITES = SiteRules(
 
 def resolve_item_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's texts under the common column names, before any is parsed."""
-    items = distinct_items(read_for_parsing(spark, data_dir, RAW_ITEMS))
+    items = without_redeliveries(read(spark, data_dir, RAW_ITEMS), "id")
     return resolve_fields(items).select("id", "source", *DEFAULT_ALIASES)
 
 
 def save_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the waiting items to an empty bronze, and read it back."""
     store = Store.scratch(spark)
-    ingest.save_items(store, read_for_parsing(spark, data_dir, RAW_ITEMS))
+    ingest.save_items(store, read(spark, data_dir, RAW_ITEMS))
     return store.read(BRONZE)
 
 
@@ -52,7 +53,7 @@ def ingest_custom_source(
 ) -> DataFrame:
     """Normalise and identify all items, with ``rules`` registered beside the built-in ones."""
     sites = BUILT_IN_SITES.register(rules)
-    snapshots = normalize(distinct_items(read_for_parsing(spark, data_dir, RAW_ITEMS)), sites)
+    snapshots = normalize(without_redeliveries(read(spark, data_dir, RAW_ITEMS), "id"), sites)
     return with_class_id(snapshots, sites).select(
         "id", "source", "class_id", "item_uid", "class_name", "instructor", "location",
         "start_ts", "end_ts", "capacity", "spots_available",

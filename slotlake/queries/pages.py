@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotlake.operators import pages
 from slotlake.plans.capture import capture, capture_layouts
-from slotlake.queries.inputs import read_for_parsing
+from slotlake.queries.inputs import read
 from slotlake.session import work_folder
 from slotlake.sources.store import Store
 from slotlake.tables import BRONZE_WITH_ORIGIN, PAGES
@@ -14,19 +14,19 @@ from slotlake.tables import BRONZE_WITH_ORIGIN, PAGES
 
 def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timetable blocks of every page, with their nesting and visible text."""
-    return pages.page_elements(read_for_parsing(spark, data_dir, PAGES))
+    return pages.page_elements(read(spark, data_dir, PAGES))
 
 
 def resolve_date_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day headers of every page, each with the date that its layout's rules give."""
-    headers = pages.date_headers(read_for_parsing(spark, data_dir, PAGES))
+    headers = pages.date_headers(read(spark, data_dir, PAGES))
     return headers.select("page_id", "pos", "layout", "header", "date")
 
 
 def _scrape(spark: SparkSession, data_dir: str, layout: str, *fields: str) -> DataFrame:
     captured = capture_layouts(
         Store.scratch(spark),
-        read_for_parsing(spark, data_dir, PAGES),
+        read(spark, data_dir, PAGES),
         layout,
         fallback=work_folder(spark, "fallback"),
     )
@@ -64,7 +64,7 @@ def scrape_grid_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the pages of every site into an empty bronze, and read it back."""
     store = Store.scratch(spark)
-    capture(store, read_for_parsing(spark, data_dir, PAGES))
+    capture(store, read(spark, data_dir, PAGES))
     return store.read(BRONZE_WITH_ORIGIN).select(
         "page_id", "pos", "run_id", "source", "scraped_at", "class_name", "instructor",
         "location", "start_ts", "end_ts", "capacity", "spots_available", "status", "raw",
@@ -73,4 +73,4 @@ def capture_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture every site and report its pages and items, which exposes a site that broke."""
-    return capture(Store.scratch(spark), read_for_parsing(spark, data_dir, PAGES)).source_yield()
+    return capture(Store.scratch(spark), read(spark, data_dir, PAGES)).source_yield()

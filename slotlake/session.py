@@ -95,14 +95,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if folder not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return rows.checkpoint()
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly parsing.
-
-    Any sizeable table has more splits than there are cores and is returned without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * 2 > cores:
-        return scan
-    return scan.repartition(cores, key)

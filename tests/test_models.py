@@ -1,5 +1,6 @@
 """The forecasts on held-out classes, and the anomaly detector on planted faults."""
 
+import math
 from datetime import timedelta
 from statistics import fmean
 
@@ -10,9 +11,9 @@ from slotlake.models import anomalies, forecast
 from slotlake.models.forecast import ENDS_FULL, FINAL_FILL
 from slotlake.operators.bookings import CLASS_KEY
 from slotlake.queries.inputs import read
-from slotlake.queries.predictions import TRAINING_CUTOFF
+from slotlake.queries.predictions import TRAINING_CUTOFF, forecast_final_fill, predict_full_classes
 from slotlake.tables import BRONZE
-from tests.support import at, frame, snapshot, values
+from tests.support import assert_same_rows, at, frame, records, run_sql, snapshot, values
 
 
 def backtest(snapshots, task, folder):
@@ -33,6 +34,28 @@ def test_models_clearly_beat_their_baselines(spark, test_data, tmp_path, task, p
     assert model_error < 0.75 * min(errors.values())
 
 
+@pytest.mark.parametrize(
+    ("query", "hours", "outcome"),
+    [(predict_full_classes, 48, "ended_full"), (forecast_final_fill, 120, "final_fill")],
+)
+def test_every_qualifying_class_gets_a_prediction(spark, awkward_dir, query, hours, outcome):
+    expected = run_sql(
+        f"""SELECT source, start_ts, class_name, location,
+            first(spots_available >= capacity ORDER BY scraped_at DESC, id) AS ended_full,
+            first(100 * spots_available::DOUBLE / capacity ORDER BY scraped_at DESC, id) final_fill
+        FROM schedule_snapshots
+        WHERE capacity > 0 AND spots_available IS NOT NULL AND scraped_at < start_ts
+            AND start_ts >= '2025-06-20'
+        GROUP BY ALL
+        HAVING min(scraped_at) <= start_ts - to_hours({hours})
+            AND max(scraped_at) > start_ts - to_hours(48)""",
+        awkward_dir,
+    ).select([*CLASS_KEY, outcome])
+    predicted = records(query(spark, awkward_dir))
+    assert predicted and all(math.isfinite(row.popitem()[1]) for row in predicted)
+    assert_same_rows(predicted, expected.to_pylist())
+
+
 def test_predictions_need_nothing_from_after_the_horizon(spark, test_data, tmp_path):
     snapshots = read(spark, str(test_data / "sf0.01"), BRONZE)
     is_hidden = (F.col("start_ts") >= TRAINING_CUTOFF) & (

@@ -10,8 +10,9 @@ from slotlake.operators.items import field, with_item
 from slotlake.operators.normalize import normalize
 from slotlake.operators.repair import repair, repair_counts, repair_times
 from slotlake.sites import BUILT_IN_SITES, LIST, STABLE_GRID, SiteRules, TimeRepair
-from slotlake.tables import BRONZE, RAW_ITEMS
-from tests.support import at, frame, snapshot, values
+from slotlake.sources.folder import TableFolder
+from slotlake.tables import BRONZE, PAYLOAD, RAW_ITEMS, SILVER
+from tests.support import assert_same_rows, at, frame, records, snapshot, values
 
 LIST_ITEM = {
     "date": "26/06/2025",
@@ -163,6 +164,18 @@ def test_counts_are_repaired_only_where_capacity_is_missing(spark):
         assert values(repaired, "spots_available", "capacity", order="id") == expected
 
 
+def test_the_stored_sample_tables_follow_from_their_raw_items(spark, test_data):
+    tables = TableFolder(spark, str(test_data / "sf0.01"))
+    bronze = tables.read(BRONZE)
+    reloaded = normalize(bronze.drop("item_uid", *PAYLOAD)).select(*BRONZE.columns)
+    assert_same_rows(records(reloaded), records(bronze))
+
+    stored = tables.read(SILVER).where("class_id RLIKE ':[0-9a-f]{32}$'")
+    stored = stored.selectExpr("source_snapshot_id AS id", "class_id", *PAYLOAD).dropna(subset="id")
+    derived = repair(with_class_id(bronze)).select(*stored.columns).join(stored, "id", "left_semi")
+    assert_same_rows(records(derived), records(stored))
+
+
 def test_registered_rules_apply_to_their_sources_only(spark):
     gym = SiteRules(
         "gym-",

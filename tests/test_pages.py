@@ -1,6 +1,7 @@
 """Extraction from stored pages. The broken markup in these tests is made up."""
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -54,11 +55,11 @@ def test_elements_and_headers_match_a_page_by_page_reading(spark, sample_dir):
 
 
 @pytest.mark.parametrize("layout", pages.EXTRACTORS)
-def test_items_match_a_page_by_page_reading(spark, sample_dir, layout):
+def test_items_match_a_page_by_page_reading(spark, sample_dir, layout, caplog):
     found = getattr(queries, f"scrape_{layout}_pages")(spark, sample_dir)
     reader = page_reader.READERS[layout]
     expected = read_one_by_one(sample_dir, reader, layout, ("page_id", "source"))
-    assert expected
+    assert expected and "The store failed" not in caplog.text
     assert_same_rows(records(found), expected)
 
 
@@ -77,6 +78,19 @@ def test_capturing_all_sources_saves_every_item(spark, sample_dir, tmp_path):
     )
 
 
+def test_the_yield_counts_each_sources_pages_and_items(spark, test_data):
+    data_dir = str(test_data / "sf0.001")
+    items = Counter(
+        row["source"]
+        for layout, reader in page_reader.READERS.items()
+        for row in read_one_by_one(data_dir, reader, layout, ["source"])
+    )
+    stored = run_sql("SELECT DISTINCT source, page_id FROM captured_pages", data_dir)
+    expected = [(name, n, items[name]) for name, n in Counter(stored["source"].to_pylist()).items()]
+    found = queries.capture_source_yield(spark, data_dir)
+    assert values(found, "source", "pages", "items", order="source") == sorted(expected)
+
+
 def test_text_is_what_a_reader_sees(spark):
     html = (
         "<script>'<div class=modal-body>'</script><!-- <div class=modal-body> --><![odd]>"

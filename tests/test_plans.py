@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from slotlake.operators.frames import spread
 from slotlake.operators.schedule import latest_schedule
 from slotlake.queries import loading, merging, pages, reports, studies
-from slotlake.session import checkpoint, configure, shared_folder, spread
+from slotlake.session import checkpoint, configure, shared_folder
 
 
 @pytest.fixture
