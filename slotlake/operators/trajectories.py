@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slotlake.functions.dates import SLOT_SEPARATOR
 from slotlake.functions.occupancy import count_pct
 from slotlake.operators.frames import combine
-from slotlake.operators.groups import newest_first, salted_join, top_per_group
+from slotlake.operators.groups import newest_first, running_totals, salted_join, top_per_group
 from slotlake.session import checkpoint
 
 SERIES_ORDER = ("start_ts", "end_ts", "instructor")
@@ -132,28 +132,37 @@ def bands(snapshots: DataFrame, points: int = POINTS) -> DataFrame:
     """Mean and exact quartiles of fill at each step, per source.
 
     A series shorter than its source's longest is extended backwards with its oldest value. The
-    quartiles come from counts per distinct fill, of which there are few however large the source.
+    quartiles are read off running counts per distinct fill, so no task gathers a source's values.
     """
     steps = trajectories(snapshots, points).withColumn(
         "oldest_step", F.min("step").over(Window.partitionBy(*SERIES))
     )
     reach = F.when(F.col("step") == F.col("oldest_step"), 1 - points).otherwise(F.col("step"))
-    frequencies = (
+    frequencies = checkpoint(
         steps.withColumn("step", F.explode(F.sequence(reach, "step")))
         .groupBy("source", "step", count_pct().alias("fill"))
-        .agg(F.count("*").alias("series"), F.min("oldest_step").alias("oldest_step"))
+        .agg(F.count(count_pct()).alias("series"), F.min("oldest_step").alias("oldest_step"))
     )
-    series = F.sum(F.when(F.isnotnull("fill"), F.col("series")))
-    quartiles = F.percentile("fill", [0.25, 0.75], F.col("series"))
     return (
-        frequencies.groupBy("source", "step")
+        running_totals(frequencies, ["source", "step"], ["fill"], F.col("series"))
+        .groupBy("source", "step")
         .agg(
-            F.zeroifnull(series).alias("series_count"),
-            (F.sum(F.col("fill") * F.col("series")) / series).alias("mean_pct"),
-            quartiles[0].alias("p25_pct"),
-            quartiles[1].alias("p75_pct"),
+            F.sum("series").alias("series_count"),
+            F.try_divide(F.sum(F.col("fill") * F.col("series")), F.sum("series")).alias("mean_pct"),
+            _fill_quantile(0.25).alias("p25_pct"),
+            _fill_quantile(0.75).alias("p75_pct"),
             F.min("oldest_step").alias("oldest_step"),
         )
         .where(F.col("step") >= F.col("oldest_step"))
         .drop("oldest_step")
     )
+
+
+def _fill_quantile(share: float) -> Column:
+    """Interpolates between the two sorted fills on either side of ``share`` of the way."""
+    place = share * (F.col("total") - 1)
+    below, above = (
+        F.min(F.when(F.col("running") > rank, F.col("fill")))
+        for rank in (F.floor(place), F.ceil(place))
+    )
+    return below + (above - below) * F.max(place - F.floor(place))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +32,7 @@ def capture_volume(
     By default a stream remembers every id, so nothing is ever too late. With ``lateness`` (like
     ``"60 days"``) it forgets, and from then on ignores, captures that are older than that.
     """
-    flags = with_item(items).select("id", "source", "scraped_at", "is_object")
+    flags = _thinned(with_item(items).select("id", "source", "scraped_at", "is_object"))
     if lateness:
         flags = flags.withWatermark("scraped_at", lateness)
     return (
@@ -45,6 +48,20 @@ def capture_volume(
     )
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """``rows`` without the copies that lie close together in one task.
+
+    A stream's ``distinct`` shuffles every copy, so a storm of redeliveries would meet in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def start_volume(
     items: DataFrame,
     store: Store,

@@ -19,7 +19,7 @@ QUERIES = {
 
 # The queries that number or count within groups which no limit bounds.
 NUMBERING = (
-    "item_history source_locations class_title_counts prefer_described_classes "
+    "item_history source_locations class_title_counts prefer_described_classes trajectory_bands "
     "duplicate_observations flag_short_captures reconcile_latest_with_history"
 ).split()
 

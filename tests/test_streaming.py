@@ -1,6 +1,7 @@
 """Streams must reach the batch result, in any order of arrival and across restarts."""
 
 import shutil
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -109,10 +110,21 @@ def test_a_late_snapshot_replaces_the_alert_that_it_precedes(store, deliver):
     assert values(store.read(ALERTS), "id", "last_full_at") == [(3, at("06-01 08:00"))]
 
 
+def test_a_lateness_limit_ignores_captures_beyond_it(store, deliver):
+    start = partial(start_volume, lateness="7 days")
+    deliver(start, RAW_ITEMS, [snapshot(1, scraped_at=at("06-20 09:00"))] * 3)
+    late = [snapshot(2, scraped_at=at("06-15 16:00")), snapshot(3, scraped_at=at("06-01 09:00"))]
+    deliver(start, RAW_ITEMS, late)
+    counts = values(store.read(CAPTURE_VOLUME), "period_start", "item_count", order="period_start")
+    assert counts == [(at("06-15 16:00"), 1), (at("06-20 08:00"), 1)]
+
+
 def test_a_stream_can_follow_the_bronze_of_its_own_store(spark, store, tmp_path):
     save_items(store, frame(spark, RAW_ITEMS, [snapshot(1, item={"title": "Flow"})]))
-    arrivals = stream_table(spark, store.location(BRONZE), BRONZE)
-    start_refresh(arrivals, store, str(tmp_path / "progress")).awaitTermination()
+    arrivals = stream_table(spark, store.location(BRONZE), BRONZE, max_files_per_batch=1)
+    stream = start_refresh(arrivals, store, str(tmp_path / "progress"), every="1 second")
+    stream.processAllAvailable()
+    stream.stop()
     assert values(store.read(SILVER), "class_name") == ["Flow"]
 
 
