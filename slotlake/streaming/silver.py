@@ -40,7 +40,8 @@ def start_refresh(
 ) -> StreamingQuery:
     """Merge a stream of bronze rows into the silver of ``store``, logging each batch with rows.
 
-    The stream must be the only job that writes this silver.
+    A batch's processed classes are all those seen since its earliest day. The stream must be the
+    only job that writes this silver.
     """
 
     def merge_batch(change: Change, batch: DataFrame, batch_id: int) -> None:
