@@ -22,11 +22,11 @@ from slotlake.sites import BUILT_IN_SITES, STABLE_GRID
 from slotlake.sources.capture_folder import read_capture_folder, stream_capture_folder
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store
-from slotlake.streaming.alerts import start_alerts
+from slotlake.streaming.alerts import ALERTS, READINGS, start_alerts
 from slotlake.streaming.batches import stream_table
 from slotlake.streaming.imports import start_import
-from slotlake.streaming.silver import start_refresh
-from slotlake.streaming.volume import start_volume
+from slotlake.streaming.silver import DAILY_WINNERS, start_refresh
+from slotlake.streaming.volume import CAPTURE_VOLUME, start_volume
 from slotlake.tables import BRONZE, PAGES, RAW_ITEMS, REFRESH_LOG, SILVER, Table
 
 TASKS = {"full": forecast.ENDS_FULL, "fill": forecast.FINAL_FILL}
@@ -98,7 +98,7 @@ def _copy(store: Store, args: Namespace) -> Report:
 
 def _compact(store: Store, _args: Namespace) -> None:
     """Merge small appends, and list the folders that are no longer used."""
-    maintenance.compact(store)
+    maintenance.compact(store, DAILY_WINNERS, READINGS)
     print(*store.unused_folders(), sep="\n")
 
 
@@ -114,6 +114,8 @@ def _report(store: Store, args: Namespace) -> Report:
         return reporting.silver_audit(tables.read(SILVER))
     if args.name == "velocity":
         return reporting.booking_velocity_study(tables.read(BRONZE), args.sites)
+    if args.name == "streams":
+        return {"alerts": tables.read(ALERTS), "capture_volume": tables.read(CAPTURE_VOLUME)}
     return {"anomalies": anomalies.detect(tables.read(BRONZE), sites=args.sites)}
 
 
@@ -213,7 +215,7 @@ def _parser() -> ArgumentParser:
     command(_compact)
 
     argument = command(_report)
-    argument("name", choices=["status", "dashboard", "audit", "velocity", "anomalies"])
+    argument("name", choices=["status", "dashboard", "audit", "velocity", "streams", "anomalies"])
     argument("--start", type=date.fromisoformat, help="first day of the dashboard")
     argument("--end", type=date.fromisoformat, help="last day of the dashboard")
     argument("--source", action="append", help="source to show on the dashboard; repeatable")

@@ -142,10 +142,13 @@ def describe_tables(
     )
 
 
-def compact(store: Store) -> None:
-    """Rewrite the partitions that many small appends have split up. No row changes."""
+def compact(store: Store, *more_tables: Table) -> None:
+    """Rewrite the partitions that many small appends have split up. No row changes.
+
+    It covers the four stored tables, and ``more_tables`` such as those that streams keep.
+    """
     with store.change() as change:
-        for table in (RUNS_WITH_ORIGIN, BRONZE_WITH_ORIGIN, SILVER, REFRESH_LOG):
+        for table in (RUNS_WITH_ORIGIN, BRONZE_WITH_ORIGIN, SILVER, REFRESH_LOG, *more_tables):
             if table.grain is None and len(change.folders.get(table.name, [])) > 1:
                 change.replace(table, change.read(table))
             elif periods := change.split_periods(table):

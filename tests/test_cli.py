@@ -1,12 +1,14 @@
 """An operator's day on the command line."""
 
+import json
 import logging
 
 import pytest
 
 from slotlake.cli import main
 from slotlake.queries.sql import statement
-from tests.support import assert_matches_sql
+from slotlake.sources.store import Store
+from tests.support import assert_matches_sql, at, values, write_file
 
 
 @pytest.fixture
@@ -32,6 +34,29 @@ def test_copy_report_save_and_refresh(spark, command, test_data, tmp_path, capsy
         assert_matches_sql(written, statement(name), data_dir)
 
 
+def test_from_landing_files_to_alerts(spark, command, tmp_path):
+    item = {"date": "09/06/2025", "time": "09:00", "title": "Flow"}
+    for day, occupancy in {1: "8 / 8", 2: "6 / 8"}.items():
+        content = json.dumps({**item, "available": occupancy})
+        write_file(tmp_path / f"landing/feed-a_2025060{day}_080000.json", content, at("06-03"))
+        command("stream", "import", tmp_path / "landing", "--progress", tmp_path / "imported")
+        bronze = tmp_path / "store/schedule_snapshots"
+        command("stream", "alerts", bronze, "--progress", tmp_path / "alerted")
+    command("compact")
+    command("--out", tmp_path / "out", "report", "streams")
+
+    alerts = spark.read.parquet(f"{tmp_path}/out/alerts.parquet")
+    assert values(alerts, "opened_at", "free_places") == [(at("06-02 08:00"), 2)]
+    folders = Store(spark, f"{tmp_path}/store").current().folders
+    # The captures fall on a Sunday and a Monday, so bronze keeps one folder for each week.
+    assert {table: len(of_table) for table, of_table in folders.items()} == {
+        "scrape_runs": 1,
+        "schedule_snapshots": 2,
+        "class_readings": 1,
+        "reopened_alerts": 1,
+    }
+
+
 def test_an_unknown_site_family_ends_with_a_usage_error(command, capsys):
     with pytest.raises(SystemExit):
         command("capture", "pages", "--family", "unheard-of")
