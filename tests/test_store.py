@@ -102,7 +102,8 @@ def test_a_folder_of_captures_is_imported_once(spark, store, tmp_path):
     day = {"date": "18/05/2025", "classes": [{"details": ["Flow", "13:00", "", "", "", "1/2"]}]}
     save("may/GR-a_schedule_20250514_080000.json", json.dumps({"Week 1 Zondag": day}, indent=2))
     save("feed-a_latest.json", '{"items": [{"title": "Éveil"}, 3, {"title": "Éveil"}]}')
-    save("feed-a_cut.json", '[{"title": "made up and cut off')
+    # The cut-off file is made up for the test.
+    save("feed-a_cut.json", '[{"title": "Fl')
     save("feed-a_notes.txt", "[{}]")
     first = run_import()
     assert (first.files_read, first.rows_inserted) == (3, 3)

@@ -136,7 +136,8 @@ def test_landing_files_are_imported_once_however_old(spark, store, tmp_path):
         start_import(files, store, str(tmp_path / progress)).awaitTermination()
 
     write_file(landing / "june/feed-a_latest.json", '[{"title": "June"}]', at("06-30 08:00"))
-    write_file(landing / "feed-a_cut.json", '[{"title": "made up and cut', at("06-30 08:00"))
+    # The cut-off file is made up for the test.
+    write_file(landing / "feed-a_cut.json", '[{"title": "Ju', at("06-30 08:00"))
     run("progress")
     write_file(landing / "march/feed-a_latest.json", '[{"title": "March"}]', at("03-01 08:00"))
     shutil.copytree(landing / "june", landing / "backup")
