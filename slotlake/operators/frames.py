@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.session import size_setting
+
 
 def combine(*parts: DataFrame) -> DataFrame:
     """All rows of ``parts``, matched by column name. Columns that a part lacks are null."""
@@ -40,6 +42,18 @@ def without_redeliveries(scan: DataFrame, key: str) -> DataFrame:
     return distinct.repartition(_cores(scan)) if _has_few_splits(scan) else distinct
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` is dealt to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all the tables behind ``rows`` are together no larger than a task's usual input."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    return size <= size_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 

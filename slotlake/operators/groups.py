@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlake.session import checkpoint
+from slotlake.operators.frames import fits_one_task, shuffle_partitions
+from slotlake.session import checkpoint, size_setting
 
 Order = Sequence[Column | str]
 
@@ -15,7 +17,8 @@ Order = Sequence[Column | str]
 MAX_GROUP_ROWS_SETTING = "spark.slotlake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-MAX_BROADCAST_BYTES = 8 * 2**20
+# Keys with fewer rows than this are never worth splitting.
+MIN_SHARE_ROWS = 250
 
 
 def newest_first(time: str = "scraped_at") -> list[Column]:
@@ -78,7 +81,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weight: C
         return _window_totals(rows, keys, order, weight)
 
     ranges = checkpoint(
-        rows.repartitionByRange(_shuffle_partitions(rows), *keys, *order).withColumn(
+        rows.repartitionByRange(shuffle_partitions(rows), *keys, *order).withColumn(
             "_range", F.spark_partition_id()
         )
     ).withColumn("_group", F.struct(*keys))
@@ -115,10 +118,6 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, weight: C
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
@@ -151,38 +150,67 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
-    ways: int = 8,
+    spread_by: Sequence[Column | str],
 ) -> DataFrame:
-    """Join ``rows`` to a smaller ``lookup`` whose keys may each match very many of them.
+    """Join ``rows`` to a ``lookup`` whose keys may each match very many of them.
 
-    A key's rows go to ``ways`` tasks, by the hash of ``spread_by``. The salt also puts a plain
-    shuffle on both sides, without which adaptive execution cannot split a join to an aggregate
-    any further. Spark still broadcasts a lookup that it measures to be small. Not for right or
-    full joins, which would repeat the lookup's unmatched rows.
+    The keys of ``rows`` are counted first, so checkpoint rows that are costly. A key with more
+    than a task's share is split by the hash of ``spread_by``, into as many parts as it has shares.
+    Only the lookup rows of such keys are copied. Not for right or full joins, which would repeat
+    the lookup's unmatched rows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(ways)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    hot = _hot_keys(rows, key)
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    parts_by_key = F.expr(f"map({', '.join(f'{key}L, {parts}' for key, parts in hot.items())})")
+    parts = F.coalesce(F.try_element_at(parts_by_key, key), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def without_keys(
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The keys with more than a task's share of the rows, and how many shares each has.
+
+    There are fewer of them than shuffle partitions, whatever the data.
+    """
+    if fits_one_task(rows):
+        return {}
+    tasks = shuffle_partitions(rows)
+    counts = rows.select(key.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    share = max(largest.pop(None, 0) / tasks, MIN_SHARE_ROWS)
+    return {key: math.ceil(count / share) for key, count in largest.items() if count > share}
+
+
+def lookup_join(
     rows: DataFrame,
-    unwanted: DataFrame,
-    key: str,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
     *,
-    spread_by: Sequence[str],
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    spread_by: Sequence[Column | str],
 ) -> DataFrame:
-    """The ``rows`` whose ``key`` is not in ``unwanted``, which usually holds few keys or none.
+    """Join wide ``rows`` to a ``lookup`` of a few plain columns that is usually small.
 
-    The keys are measured first, so that wide rows are shuffled only if there are too many keys to
-    broadcast.
+    The lookup is stored and measured. Within the session's broadcast threshold it is broadcast,
+    so that the rows are not shuffled at all; beyond it this is a :func:`salted_join`.
     """
+    lookup = checkpoint(lookup)
+    widths = (F.zeroifnull(F.octet_length(lookup[name].cast("string"))) for name in lookup.columns)
+    size = lookup.agg(F.sum(sum(widths, F.lit(8)))).first()[0]
+    if size is None:
+        return rows.join(lookup.limit(0), list(on), how)
+    if size <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by)
+
+
+def without_keys(
+    rows: DataFrame, unwanted: DataFrame, key: str, *, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``unwanted``, which usually holds few keys or none."""
     if unwanted.isEmpty():
         return rows
-    keys = checkpoint(unwanted.select(key))
-    size = F.sum(F.octet_length(F.col(key).cast("string")))
-    if keys.agg(size).first()[0] <= max_broadcast_bytes:
-        return rows.join(F.broadcast(keys), key, "left_anti")
-    return salted_join(rows, keys, [key], "left_anti", spread_by=spread_by)
+    return lookup_join(rows, unwanted.select(key), [key], "left_anti", spread_by=spread_by)

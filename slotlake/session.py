@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -43,13 +44,13 @@ def build_session(
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Prepare an existing session for these jobs.
+def configure(spark: SparkSession, tuning: Mapping[str, str] | None = None) -> SparkSession:
+    """Prepare an existing session for these jobs, with any further defaults in ``tuning``.
 
     Class times are wall-clock times labelled UTC, so dates and hours must be taken in UTC.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = dict(TUNING)
+    defaults = {**TUNING, **(tuning or {})}
     if _is_single_machine(spark):
         # Spark's own numbers of shuffle and file-listing tasks are meant for clusters.
         cores = str(spark.sparkContext.defaultParallelism)
@@ -62,7 +63,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64MB`` in bytes."""
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,3 +102,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if folder not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that each reader pays only for its columns."""
+    folder = work_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

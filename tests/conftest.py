@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from slotlake.operators.groups import MAX_GROUP_ROWS_SETTING
-from slotlake.session import build_session
+from slotlake.session import build_session, configure
 from slotlake.sources.store import Store
 from tests.awkward import write_awkward_tables
 
@@ -25,6 +25,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def cluster_like(spark):
+    """A session that treats small tables as large: it broadcasts nothing and splits skew early."""
+    session = configure(spark.newSession())
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -88,6 +88,24 @@ def values(rows: DataFrame, *columns: str, order: str | list[str] | None = None)
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after ``collect``, the one that ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_made(rows: DataFrame, operator: str) -> list[int]:
+    """After ``collect``, the number of rows that each such operator of the plan returned."""
+    counts, waiting = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == operator:
+            counts.append(node.metrics().apply("numOutputRows").value())
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    return counts
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -11,7 +11,7 @@ from slotlake.operators.components import lowest_connected
 from slotlake.operators.duplicates import link_classes
 from slotlake.operators.groups import running_totals, salted_join, with_previous, without_keys
 from slotlake.tables import SILVER
-from tests.support import at, frame, silver_row, values
+from tests.support import at, frame, physical_plan, rows_made, silver_row, values
 
 SCHEMA = "id int, key string, weight int, scraped_at timestamp"
 
@@ -50,19 +50,37 @@ def test_the_previous_row_is_found_across_days(spark, rows):
     assert values(linked, "previous.id", order="id") == expected
 
 
+@pytest.fixture
+def skewed(cluster_like):
+    """Half of the rows have key 0, a quarter have none, and the others have a key each."""
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN id END AS key"
+    return cluster_like.range(4000).selectExpr("id", key)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(spark, rows, how):
-    table = frame(spark, SCHEMA, rows)
-    lookup = frame(spark, "key string", [{"key": key} for key in ("hot", "hot", "cold 1", None)])
-    salted = salted_join(table, lookup, ["key"], how, spread_by=["id"])
-    assert sorted(values(salted, "id")) == sorted(values(table.join(lookup, "key", how), "id"))
-
-
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
-def test_keys_are_removed_with_or_without_a_broadcast(spark, rows, max_broadcast_bytes):
-    unwanted = frame(spark, "key string", [{"key": "hot"}])
-    options = {"spread_by": ["id"], "max_broadcast_bytes": max_broadcast_bytes}
-    kept = without_keys(frame(spark, SCHEMA, rows), unwanted, "key", **options)
+def test_salting_does_not_change_a_join(cluster_like, skewed, how):
+    lookup = frame(cluster_like, "key int", [{"key": key} for key in (0, 0, 1, 2, None)])
+    salted = salted_join(skewed, lookup, ["key"], how, spread_by=["id"])
+    assert "_salt" in physical_plan(salted)
+    assert sorted(values(salted, "id")) == sorted(values(skewed.join(lookup, "key", how), "id"))
+
+
+def test_a_hot_key_is_split_by_its_size_and_cold_keys_are_not_copied(cluster_like, skewed):
+    lookup = cluster_like.range(4000).toDF("key")
+    joined = salted_join(skewed, lookup, ["key"], spread_by=["id"])
+    assert len(joined.collect()) == 3000
+    assert rows_made(joined, "Generate") == [3999 + 4]
+
+    even = salted_join(lookup, lookup, ["key"], spread_by=["key"])
+    assert "Generate" not in physical_plan(even)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1k"])
+def test_keys_are_removed_with_or_without_a_broadcast(cluster_like, rows, threshold):
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    unwanted = frame(cluster_like, "key string", [{"key": "hot"}])
+    kept = without_keys(frame(cluster_like, SCHEMA, rows), unwanted, "key", spread_by=["id"])
+    assert ("Broadcast" in physical_plan(kept)) == (threshold == "1k")
     assert sorted(values(kept, "id")) == [row["id"] for row in rows if row["key"] != "hot"]
 
 
