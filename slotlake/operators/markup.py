@@ -6,10 +6,10 @@ elements mean is decided afterwards with DataFrame operations, in :mod:`slotlake
 
 from __future__ import annotations
 
+import re
 import sys
 from collections import Counter
 from collections.abc import Collection, Iterator
-from contextlib import suppress
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -26,9 +26,18 @@ ELEMENT_SCHEMA = """pos int, parent_pos int, tag string, classes array<string>,
 _LINE_BREAKING = frozenset({"br", "div", "p", "ul", "li", "h1", "h2", "h3", "h4", "h5", "h6"})
 _INVISIBLE = frozenset({"script", "style"})
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _ROWS_PER_BATCH = 10_000
 
 
+def shorten_references(html: str) -> str:
+    """The same page without character codes that are too long for Python to convert.
+
+    Leading zeros mean nothing, and every code of eight digits or more reads as U+FFFD.
+    """
+    return _LONG_REFERENCE.sub(lambda code: f"&#0{code[1].lstrip('0')[:8]}", html)
+
+
 class _ElementCollector(HTMLParser):
     """Notes the wanted elements of one page, and the visible text between their tags."""
 
@@ -43,12 +52,10 @@ class _ElementCollector(HTMLParser):
         self._enclosing: list[dict] = [{"pos": None, "path": []}]
 
     def read(self, html: str) -> list[dict]:
-        # A character code too long to convert ends the page early, as if it were cut off there.
-        with suppress(ValueError):
-            self.feed(html)
-            # Closing would show a tag or comment that the page ends inside as text.
-            if not self.rawdata.startswith("<"):
-                self.close()
+        self.feed(shorten_references(html))
+        # Closing would show a tag or comment that the page ends inside as text.
+        if not self.rawdata.startswith("<"):
+            self.close()
         while self._open:
             self._close_innermost()
         return self._elements
