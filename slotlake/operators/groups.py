@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlake.operators.frames import fits_one_task, shuffle_partitions
+from slotlake.operators.frames import fits_one_task, shuffle_partitions, unused_name
 from slotlake.session import checkpoint, size_setting
 
 Order = Sequence[Column | str]
@@ -165,9 +165,10 @@ def salted_join(
         return rows.join(lookup, list(on), how)
     parts_by_key = F.expr(f"map({', '.join(f'{key}L, {parts}' for key, parts in hot.items())})")
     parts = F.coalesce(F.try_element_at(parts_by_key, key), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(*spread_by), parts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
