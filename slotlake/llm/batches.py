@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotlake.llm.columns import unused_name
+from slotlake.operators.frames import unused_name
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
 SLICE_BYTES = 2**20

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.operators.frames import unused_name
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,14 +44,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def columns_of(rows: DataFrame) -> list[Column]:
     """The columns by name, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]

@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlake.llm.batches import valid_text, with_measures
-from slotlake.llm.columns import columns_of, document_key, unused_name
+from slotlake.llm.columns import columns_of, document_key
 from slotlake.llm.shingles import FIRST_FREQUENT_RANK, frequency_levels, shingle_sets
 from slotlake.operators.components import lowest_connected
+from slotlake.operators.frames import unused_name
 from slotlake.operators.groups import salted_join, without_keys
 from slotlake.session import checkpoint, materialize
 

@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.llm.columns import WORD, document_key, let, or_empty, unused_name
+from slotlake.llm.columns import WORD, document_key, let, or_empty
+from slotlake.operators.frames import unused_name
 from slotlake.operators.groups import salted_join
 from slotlake.session import checkpoint, materialize
 

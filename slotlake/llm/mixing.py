@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlake.llm.columns import document_key, unused_name, word_count
+from slotlake.llm.columns import document_key, word_count
 from slotlake.llm.splitting_tree import deal_blocks
-from slotlake.operators.frames import shuffle_partitions
+from slotlake.operators.frames import shuffle_partitions, unused_name
 from slotlake.session import checkpoint
 
 # The most sources in a mix. Their figures are broadcast, and each node of the tree holds them all.

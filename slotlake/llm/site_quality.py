@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.llm.batches import Words, group_sums, with_measures
-from slotlake.llm.columns import columns_of, unused_name
+from slotlake.llm.columns import columns_of
 from slotlake.llm.logistic import LinearModel, SparseRows, fit_calibrated, labelled_sample
+from slotlake.operators.frames import unused_name
 from slotlake.operators.groups import lookup_join, salted_join
 from slotlake.session import checkpoint
 
