@@ -39,6 +39,11 @@ class RunLength:
         if self.lines < 1:
             raise ValueError("A run has at least one line")
 
+    @property
+    def span(self) -> int:
+        """The most lines that a match is extended to. Two are needed to enclose blank lines."""
+        return max(self.lines, 2)
+
 
 def delete_repeated_runs(docs: DataFrame, minimum: RunLength = RunLength()) -> DataFrame:
     """``docs`` with later repeated runs deleted from ``text``, and their ``deleted_lines``.
@@ -92,7 +97,7 @@ def winnow(docs: DataFrame, minimum: RunLength = RunLength()) -> DataFrame:
     ``lengths`` and ``numbers`` describe the non-blank lines that a match can be extended to; the
     selected line is at index ``own`` of them.
     """
-    reach = minimum.lines - 1
+    reach = minimum.span - 1
 
     def window_minimum(lines: Column, start: Column) -> Column:
         """The index of the smallest line in the window from ``start``; null past the end."""
@@ -101,7 +106,7 @@ def winnow(docs: DataFrame, minimum: RunLength = RunLength()) -> DataFrame:
             line = F.get(lines, start + step)
             candidates.append(F.struct(line["hash"].alias("hash"), (start + step).alias("index")))
             chars = chars + line["length"]
-            is_full = chars.isNotNull() if step == reach else chars >= minimum.chars
+            is_full = chars.isNotNull() if step + 1 == minimum.lines else chars >= minimum.chars
             chosen = chosen.when(is_full, F.array_min(F.array(*candidates))["index"])
         return chosen
 
@@ -143,23 +148,23 @@ def _lines() -> Column:
 def _extend(matches: DataFrame, minimum: RunLength) -> DataFrame:
     """Extend each match backwards and forwards to every ``run`` that is long enough to delete.
 
-    Extensions stop at ``minimum.lines``: a longer run is the union of such overlapping ones, each
+    Extensions stop at ``minimum.span``: a longer run is the union of such overlapping ones, each
     of which holds a selected line.
     """
     shapes = [
         F.struct(F.lit(back).alias("back"), F.lit(size).alias("size"))
-        for size in range(1, minimum.lines + 1)
+        for size in range(1, minimum.span + 1)
         for back in range(size)
     ]
     first, size = F.col("own") - F.col("back"), F.col("size")
     chars = sum(
         F.when(size > step, F.get("lengths", first + step)).otherwise(0)
-        for step in range(minimum.lines)
+        for step in range(minimum.span)
     )
     return (
         matches.select("*", F.inline(F.array(*shapes)))
         .where((first >= 0) & (first + size <= F.size("hashes")))
-        .where((size == minimum.lines) | (chars >= minimum.chars))
+        .where((size >= minimum.lines) | (chars >= minimum.chars))
         .select(
             F.xxhash64("back", F.slice("hashes", first + 1, size)).alias("run"),
             "document",
