@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import codecs
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +46,8 @@ _UNKNOWN_PENALTY = 10.0
 
 # No UTF-8 text has this byte, so it can mark where words begin.
 _CUT = b"\xff"
+# Stands for a control token while decoding, so that byte tokens do not join across it.
+_CONTROL_MARK = uuid.uuid4().hex
 
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
@@ -125,11 +128,11 @@ class Tokenizer:
         joined = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary())).to_pylist()
 
         codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
-        texts = (
-            data[self._added_spaces(flat[start:end]) :].decode(errors="replace_each_byte")
-            for data, start, end in zip(joined, offsets, offsets[1:])
-        )
-        return [text if valid else None for text, valid in zip(texts, ids.is_valid().to_pylist())]
+        texts = []
+        for data, start, end, is_valid in zip(joined, offsets, offsets[1:], ids.is_valid()):
+            text = data.decode(errors="replace_each_byte").replace(_CONTROL_MARK, "")
+            texts.append(text[self._added_spaces(flat[start:end]) :] if is_valid.as_py() else None)
+        return texts
 
     def _words(self, texts: list[str]) -> pa.Array:
         """The normalised texts, cut before each run of spaces if no piece reaches across there."""
@@ -242,7 +245,7 @@ class Tokenizer:
     def _surface(self, piece: str, kind: int) -> bytes:
         if kind == BYTE:
             return bytes([int(piece[1:-1], 16)])
-        special = {UNKNOWN: self._model.unknown_text, CONTROL: ""}
+        special = {UNKNOWN: self._model.unknown_text, CONTROL: _CONTROL_MARK}
         return special.get(kind, piece.replace(SPACE, " ")).encode()
 
     def _added_spaces(self, ids: np.ndarray) -> int:
