@@ -68,6 +68,7 @@ _COMMA = re.compile("[,\u060c\u3001\uff0c]")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 2.0
+_TITLED_ARTICLE_BONUS = 20.0
 _SIBLING_SHARE = 0.2
 _SIBLING_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.8
@@ -129,6 +130,8 @@ class _Element:
     @property
     def score(self) -> float:
         bonus = _CONTENT_BONUS if self.is_named_content else 1
+        if self.tag == "article" and self.holds_article:
+            bonus = _TITLED_ARTICLE_BONUS
         return self.points * bonus * (1 - self.link_density)
 
 
