@@ -39,6 +39,8 @@ _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 
 # A template is a winner if it saves at least this share of what it saves on its own text.
 _MIN_SAVING = 0.25
+# Lower levels parse greedily, which makes the saving on a short notice erratic.
+_LEVEL = 12
 # The words that a block has beyond those of an unchanged notice.
 _MARGIN = 4
 
@@ -207,7 +209,7 @@ def _compressor(known: bytes | None) -> zstandard.ZstdCompressor:
     dictionary = known and zstandard.ZstdCompressionDict(
         known.rstrip(b"#"), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
-    return zstandard.ZstdCompressor(level=6, dict_data=dictionary, write_content_size=False)
+    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False)
 
 
 def _distances(wanted: list[str], block: list[str]) -> np.ndarray:
