@@ -157,10 +157,10 @@ def salted_join(
     The keys of ``rows`` are counted first, so checkpoint rows that are costly. A key with more
     than a task's share is split by the hash of ``spread_by``, into as many parts as it has shares.
     Only the lookup rows of such keys are copied. Not for right or full joins, which would repeat
-    the lookup's unmatched rows.
+    the lookup's unmatched rows. An empty ``spread_by`` says that the keys of ``rows`` are unique.
     """
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hot = _hot_keys(rows, key)
+    hot = _hot_keys(rows, key) if spread_by else {}
     if not hot:
         return rows.join(lookup, list(on), how)
     parts_by_key = F.expr(f"map({', '.join(f'{key}L, {parts}' for key, parts in hot.items())})")
@@ -191,14 +191,13 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[Column | str],
+    spread_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Join wide ``rows`` to a ``lookup`` of a few plain columns that is usually small.
 
-    The lookup is stored and measured. Within the session's broadcast threshold it is broadcast,
-    so that the rows are not shuffled at all; beyond it this is a :func:`salted_join`.
+    The lookup is measured first, so checkpoint one that is costly. Within the session's broadcast
+    threshold it is broadcast and the rows are not shuffled; beyond, this is a :func:`salted_join`.
     """
-    lookup = checkpoint(lookup)
     widths = (F.zeroifnull(F.octet_length(lookup[name].cast("string"))) for name in lookup.columns)
     size = lookup.agg(F.sum(sum(widths, F.lit(8)))).first()[0]
     if size is None:
@@ -209,9 +208,8 @@ def lookup_join(
 
 
 def without_keys(
-    rows: DataFrame, unwanted: DataFrame, key: str, *, spread_by: Sequence[Column | str]
+    rows: DataFrame, unwanted: DataFrame, key: str, *, spread_by: Sequence[Column | str] = ()
 ) -> DataFrame:
     """The ``rows`` whose ``key`` is not in ``unwanted``, which usually holds few keys or none."""
-    if unwanted.isEmpty():
-        return rows
-    return lookup_join(rows, unwanted.select(key), [key], "left_anti", spread_by=spread_by)
+    keys = checkpoint(unwanted.select(key))
+    return lookup_join(rows, keys, [key], "left_anti", spread_by=spread_by)
