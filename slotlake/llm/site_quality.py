@@ -24,7 +24,7 @@ from slotlake.llm.batches import Words, group_sums, with_measures
 from slotlake.llm.columns import columns_of
 from slotlake.llm.logistic import LinearModel, SparseRows, fit_calibrated, labelled_sample
 from slotlake.operators.frames import unused_name
-from slotlake.operators.groups import lookup_join, salted_join
+from slotlake.operators.groups import salted_join, without_keys
 from slotlake.session import checkpoint
 
 # Classes of characters whose shares describe a text's style.
@@ -117,7 +117,7 @@ def drop_rejected(
     rejected = _classify(docs, model, site, min_probability).where("NOT kept")
     unwanted = rejected.select(F.col("row").alias(key)).distinct()
     keyed = docs.withColumn(key, _row(site))
-    kept = lookup_join(keyed, unwanted, [key], "left_anti", spread_by=["text"])
+    kept = without_keys(keyed, unwanted, key, spread_by=["text"])
     return kept.select(columns_of(docs))
 
 

@@ -32,6 +32,7 @@ from slotlake.llm.warc_format import (
 )
 from slotlake.operators.frames import shuffle_partitions
 from slotlake.operators.groups import lookup_join, salted_join
+from slotlake.session import checkpoint
 from slotlake.sources.filesystem import Folder
 from slotlake.sources.task_files import locate
 
@@ -94,7 +95,7 @@ def write_archives(
             path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
             yield pa.RecordBatch.from_pylist([_write_archive(path, first, records, archive_bytes)])
 
-    marked = lookup_join(rows, originals, ["digest"], "left", spread_by=["page_id"])
+    marked = lookup_join(rows, checkpoint(originals), ["digest"], "left", spread_by=["page_id"])
     written = marked.mapInArrow(write, "path string, records long, bytes long")
     written.write.parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
