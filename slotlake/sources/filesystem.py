@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "365000d"
+
 
 class Folder:
     """A folder on the file system that its path names, reached with the session's credentials."""
@@ -16,9 +20,14 @@ class Folder:
         self._root = self._files.makeQualified(self._path_type(path))
         self.uri: str = self._root.toString()
 
-    def exists(self) -> bool:
-        """Whether anything has been written there yet."""
-        return self._files.exists(self._root)
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder exists, or the file or subfolder ``name`` in it."""
+        return self._files.exists(self._path_type(self._root, name))
+
+    def create(self) -> Folder:
+        """Make the folder if it is not there yet."""
+        self._files.mkdirs(self._root)
+        return self
 
     def names(self, subfolder: str) -> list[str]:
         """The sorted names directly in ``subfolder``; none if it does not exist."""
@@ -27,11 +36,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last file in sorted order that matches a glob, however many do."""
-        matches = self._files.globStatus(self._path_type(self._root, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path_type(self._root, name))
@@ -41,7 +45,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all. Fails if it already exists."""
+        """Make a small file appear whole or not at all. Fails if it already exists.
+
+        Of several writers exactly one succeeds: a hard link fails on a name that exists, and so
+        does a rename on HDFS. Object stores that rename by copying must have a single writer.
+        """
         target = self._path_type(self._root, name)
         draft = target.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
@@ -49,5 +57,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.uri}/{name} was written by another job")
+        try:
+            if target.toUri().getScheme() == "file":
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            elif self._files.exists(target) or not self._files.rename(draft, target):
+                raise FileExistsError(f"{self.uri}/{name} was written by another job")
+        finally:
+            self._files.delete(draft, False)

@@ -16,16 +16,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.session import configure, work_folder
-from slotlake.sources.filesystem import Folder
+from slotlake.sources.filesystem import ANY_FILE_AGE, Folder
 from slotlake.sources.folder import TableFolder
 from slotlake.tables import Table
 
@@ -46,9 +47,9 @@ class Version:
     def __init__(self, spark: SparkSession, root: Folder) -> None:
         self.spark = spark
         self._root = root
-        newest = root.last_match(f"{_VERSIONS}/*.json")
-        listing = json.loads(root.read_text(f"{_VERSIONS}/{newest}")) if newest else {}
-        self.number: int = listing.get("number", 0)
+        self.uri: str = root.uri
+        self.number = _newest_number(root)
+        listing = json.loads(root.read_text(_version_file(self.number))) if self.number else {}
         self.folders: dict[str, list[str]] = listing.get("folders", {})
         self.notes: dict[str, int | None] = listing.get("notes", {})
 
@@ -73,14 +74,15 @@ class Version:
         if periods is not None:
             folders = [folder for folder in folders if _period_of(folder) in (None, *periods)]
             wanted &= table.period().isin(*periods)
-        return self._scan(table, folders).where(wanted)
+        return self.scan(table, folders).where(wanted)
 
     def split_periods(self, table: Table) -> list[str]:
         """The table's partitions that more than one write has added to."""
         writes = Counter(map(_period_of, self.folders.get(table.name, [])))
         return [period for period, count in writes.items() if period and count > 1]
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the folders that this or an earlier version lists."""
         if not folders:
             nulls = (f"NULL AS {name}" for name in table.columns)
             return table.conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
@@ -95,6 +97,9 @@ class Change(Version):
         super().__init__(spark, root)
         self._folders_before = dict(self.folders)
         self._notes_before = dict(self.notes)
+        self.started_at = datetime.now(UTC)
+        # The folders with rows that are new to the store, unlike those of rewritten partitions.
+        self.added: dict[str, list[str]] = {}
 
     def is_empty(self) -> bool:
         """Whether nothing has been written or noted."""
@@ -106,13 +111,15 @@ class Change(Version):
             "number": newest.number + 1,
             "folders": _with_edits(newest.folders, self._folders_before, self.folders),
             "notes": _with_edits(newest.notes, self._notes_before, self.notes),
+            "added": self.added,
         }
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as written."""
         written = self._write(table, rows)
         self.folders[table.name] = [*self.folders.get(table.name, []), *written]
-        return self._scan(table, written)
+        self.added.setdefault(table.name, []).extend(written)
+        return self.scan(table, written)
 
     def replace(
         self, table: Table, rows: DataFrame, periods: Collection[str] | None = None
@@ -122,7 +129,7 @@ class Change(Version):
         if periods is not None:
             folders = self.folders.get(table.name, [])
             kept = [folder for folder in folders if _period_of(folder) not in (None, *periods)]
-            linked = self._scan(table, [folder for folder in folders if not _period_of(folder)])
+            linked = self.scan(table, [folder for folder in folders if not _period_of(folder)])
             rows = rows.select(*table.columns).union(linked.where(~table.period().isin(*periods)))
         self.folders[table.name] = [*kept, *self._write(table, rows)]
 
@@ -143,6 +150,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self._root = Folder(spark, root)
+        self.uri: str = self._root.uri
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -153,20 +161,25 @@ class Store:
         """Start ``tables`` from the files of ``source``, which are neither copied nor changed."""
         with self.change() as change:
             for table in tables:
-                change.folders[table.name] = [Folder(self.spark, source.location(table)).uri]
+                linked = [Folder(self.spark, source.location(table)).uri]
+                change.folders[table.name] = change.added[table.name] = linked
         return self
 
-    def location(self, table: Table) -> str:
-        """The folder under which all writes to ``table`` land, for streams to watch.
-
-        A job that is rerun or that rewrites rows delivers them there a second time.
-        """
-        return f"{self._root.uri}/{table.name}"
+    def additions(self, table: Table, max_versions_per_batch: int) -> DataFrame:
+        """A stream of each ``folder`` of new rows of ``table``, once it has been published."""
+        versions = Folder(self.spark, f"{self.uri}/{_VERSIONS}").create()
+        return (
+            self.spark.readStream.schema("added map<string, array<string>>")
+            .options(maxFilesPerTrigger=max_versions_per_batch, maxFileAge=ANY_FILE_AGE)
+            .json(versions.uri, multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
+            .select(F.explode(F.col("added")[table.name]).alias("folder"))
+        )
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version does not use: replaced ones, and those of failed jobs.
 
-        An operator may delete them once no job or report that began earlier is still running.
+        An operator may delete them once no job or report that began earlier is still running, and
+        the streams that follow the store have caught up.
         """
         unused = []
         for table, used in self.current().folders.items():
@@ -189,6 +202,7 @@ class Store:
             write = {"append": change.append, "overwrite": change.replace}[mode]
             for table, rows in tables.items():
                 write(table, rows)
+                change.added.setdefault(table.name, change.folders[table.name])
                 change.notes[last_id_note(table)] = None
 
     @contextmanager
@@ -200,10 +214,15 @@ class Store:
             self.publish(change)
 
     def publish(self, change: Change) -> None:
-        """Make ``change`` visible to readers, all at once."""
-        listing = change.applied_to(self.current())
-        name = f"{_VERSIONS}/{listing['number']:010d}.json"
-        self._root.create_text(name, json.dumps(listing, indent=1))
+        """Make ``change`` visible to readers, all at once.
+
+        If another job takes the next number first, the change is applied on top of that version.
+        """
+        while True:
+            listing = change.applied_to(self.current())
+            with suppress(FileExistsError):
+                self._root.create_text(_version_file(listing["number"]), json.dumps(listing))
+                return
 
 
 def last_id_note(table: Table) -> str:
@@ -216,6 +235,18 @@ def periods_of(rows: DataFrame, table: Table) -> list[str]:
     return rows.agg(F.collect_set(table.period())).first()[0]
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:010d}.json"
+
+
+def _newest_number(root: Folder) -> int:
+    """Versions are numbered without gaps, so a few lookups find the newest of any number."""
+    beyond = 1
+    while root.exists(_version_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda n: not root.exists(_version_file(n)))
+
+
 def _with_edits(newest: dict, before: dict, after: dict) -> dict:
     edits = {name: value for name, value in after.items() if value != before.get(name)}
     if contested := [name for name in edits if newest.get(name) != before.get(name)]:

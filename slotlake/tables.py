@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,13 @@ class Table:
         start = F.trunc(F.to_date(self.time_column if time is None else time), self.grain)
         return F.coalesce(start.cast("string"), F.lit(UNDATED))
 
+    def by_period(self, rows: DataFrame) -> DataFrame:
+        """Gather rows that were shuffled on another key, or each task writes a file per period.
+
+        Spark splits a period that is too large for one task.
+        """
+        return rows.withColumn("_period", self.period()).hint("rebalance", "_period").drop("_period")
+
 
 # What a snapshot says about its class. Bronze and silver both have these columns.
 PAYLOAD_SCHEMA = """class_name string, instructor string, location string, start_ts timestamp,
@@ -74,13 +82,22 @@ SILVER = Table(
 REFRESH_LOG = Table(
     "silver_aggregation_log",
     """id bigint, run_id string, source string, started_at timestamp, completed_at timestamp,
-    records_processed int, records_inserted int, records_updated int, records_cancelled int,
-    status string, error_message string""",
+    records_processed bigint, records_inserted bigint, records_updated bigint,
+    records_cancelled bigint, status string, error_message string""",
     time_column="started_at",
 )
 
+# The same table as other systems deliver and expect it. Spark widens its counters when it is read
+# as ``REFRESH_LOG``.
+REFRESH_LOG_32_BIT = replace(
+    REFRESH_LOG, schema=re.sub(r"(records_\w+) bigint", r"\1 int", REFRESH_LOG.schema)
+)
+
 STORED_TABLES = (RUNS, BRONZE, SILVER, REFRESH_LOG)
 
+# The runs that have left for an archive, so that they are not loaded a second time.
+ARCHIVED_RUNS = Table("archived_runs", "run_id string, started_at timestamp", "started_at")
+
 RAW_ITEMS = Table(
     "raw_items",
     "id bigint, run_id string, source string, scraped_at timestamp, pos int, raw string",
