@@ -5,31 +5,55 @@ Members and elements come back as text: a string as its value, anything else as
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MEMBERS = "map<string,string>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BRACKET_IN_STRING = r'"(?:[\[{]|\\u00[57][bB])'
+
+# A member whose value no text can hold, since it is drawn when the program starts.
+_END_NAME, _END_VALUE = "end of text", uuid.uuid4().hex
+_END = f'{{"{_END_NAME}":"{_END_VALUE}"}}'
 
 
-def parse_whole(text: Column, value_type: str) -> Column:
-    """Parse ``text`` for :func:`is_whole` and :func:`whole_value`.
+@dataclass(frozen=True)
+class Whole:
+    """Reads texts that must be exactly one valid JSON value of ``value_type``.
 
-    ``from_json`` stops after the first value and ignores what follows. Here the text is parsed
-    as the first of two list elements, so the second is reached only if nothing follows.
+    ``from_json`` stops after the first value and ignores what follows. Here the text is parsed as
+    the first of two list elements, and counts only if the second turns out to be an end mark.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{value_type}>", _STRICT)
 
+    value_type: str = "string"
+
+    @classmethod
+    def object_with(cls, names: Iterable[str]) -> Whole:
+        """For objects, of which only these members are read."""
+        quoted = (name.replace("`", "``") for name in (*names, _END_NAME))
+        return cls(f"struct<{', '.join(f'`{name}`: string' for name in quoted)}>")
 
-def is_whole(parsed: Column) -> Column:
-    """Whether the text given to :func:`parse_whole` was exactly one valid value of its type."""
-    return F.array_size(parsed).eqNullSafe(2)
+    def parse(self, text: Column) -> Column:
+        """The one costly step, whose result the other methods read."""
+        wrapped = F.concat(F.lit("["), text, F.lit(f",{_END}]"))
+        return F.from_json(wrapped, f"array<{self.value_type}>", _STRICT)
 
+    def is_valid(self, parsed: Column) -> Column:
+        """Whether the text was one such value and nothing else."""
+        second = F.get(parsed, 1)
+        is_end = second == _END if self.value_type == "string" else second[_END_NAME] == _END_VALUE
+        return is_end.eqNullSafe(True)
 
-def whole_value(parsed: Column) -> Column:
-    """The value read by :func:`parse_whole`, or null if the text was anything else."""
-    return F.when(is_whole(parsed), F.get(parsed, 0))
+    def value(self, parsed: Column) -> Column:
+        """The value, or null if the text was anything else."""
+        first = F.get(parsed, 0)
+        own = first.dropFields(f"`{_END_NAME}`") if self.value_type.startswith("struct") else first
+        return F.when(self.is_valid(parsed), own)
 
 
 def members(text: Column) -> Column:
@@ -48,7 +72,13 @@ def outline(text: Column) -> Column:
     Read as text, a string that holds JSON looks like a list or an object. In the outline, the
     first character of a member or element tells its kind for certain.
     """
-    return F.regexp_replace(text, r'"[\[{]', '" ')
+    return F.regexp_replace(text, _BRACKET_IN_STRING, '" ')
+
+
+def is_list_member(text: Column, name: str, member: Column) -> Column:
+    """Whether ``member``, read from the object ``text``, was a list and not a string like one."""
+    kind = F.when(text.rlike(_BRACKET_IN_STRING), members(outline(text))[name]).otherwise(member)
+    return F.when(member.startswith("["), kind.startswith("["))
 
 
 def object_elements(text: Column) -> Column:

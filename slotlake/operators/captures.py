@@ -21,6 +21,7 @@ LIST_MEMBERS = ("data", "items", "results", "classes")
 # Grid sites abbreviate their prefix in file names.
 GRID_FILE_PREFIX = "gr-"
 
+_WHOLE = json_text.Whole()
 _NAME_TIME = r"(?<=_)(?!0000)[0-9]{8}_[0-9]{6}(?=\.json\z)"
 
 
@@ -46,30 +47,25 @@ def with_provenance(files: DataFrame) -> DataFrame:
     )
 
 
-def is_valid_file() -> Column:
-    """Whether a file's whole content is one valid JSON value."""
-    return json_text.is_whole(json_text.parse_whole(F.col("content"), "string"))
-
-
 def file_runs(files: DataFrame, git_sha: str | None = IMPORT_GIT_SHA) -> DataFrame:
     """One run per ``.json`` file, whether or not it holds items, with ``is_valid``."""
-    return (
-        with_provenance(files)
-        .withColumns({"is_valid": is_valid_file(), "git_sha": F.lit(git_sha).cast("string")})
-        .drop("content", "modified_at")
-    )
+    runs = _parsed(files).withColumn("git_sha", F.lit(git_sha).cast("string"))
+    return runs.drop("content", "modified_at", "_parsed")
+
+
+def _parsed(files: DataFrame) -> DataFrame:
+    """Add ``is_valid``: whether a file's whole content is one valid JSON value."""
+    parsed = with_provenance(files).withColumn("_parsed", _WHOLE.parse(F.col("content")))
+    return parsed.withColumn("is_valid", _WHOLE.is_valid(F.col("_parsed")))
 
 
 def _with_item_list(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the JSON texts of its ``items``, and name their ``container``."""
     content, document = F.col("content"), F.col("_document")
-    is_list = content.rlike(r"\A\s*\[")
-    parsed = files.where(content.rlike(r"\A\s*[\[{]")).withColumn(
-        "_parsed", json_text.parse_whole(content, "string")
-    )
-    documents = compute_once(parsed, "_document", json_text.whole_value(F.col("_parsed")))
+    value = F.when(content.rlike(r"\A\s*[\[{]"), _WHOLE.value(F.col("_parsed")))
+    is_list = document.startswith("[")
     shapes = compute_once(
-        documents.where(document.isNotNull()),
+        compute_once(_parsed(files), "_document", value),
         "_shape",
         F.when(~is_list, json_text.members(json_text.outline(document))),
     )
@@ -89,31 +85,39 @@ def _with_item_list(files: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_item(listed: DataFrame) -> DataFrame:
+    """Each of a file's ``items`` as JSON text in ``raw``, with its ``pos`` in the file."""
+    return listed.select("*", F.posexplode("items").alias("pos", "raw")).drop("items")
+
+
 def file_items(files: DataFrame) -> DataFrame:
-    """One row per item, as JSON text in ``raw``, with its ``pos`` in the file.
+    """One row per item of each file.
 
     A file is a list of items, an object that wraps such a list, or a single item. Invalid files,
     scalars and list elements that are not objects give no rows.
     """
-    listed = _with_item_list(with_provenance(files))
-    return listed.select("*", F.posexplode("items").alias("pos", "raw")).drop("items")
+    return one_row_per_item(_with_item_list(files))
 
 
 def class_items(files: DataFrame) -> DataFrame:
-    """Like :func:`file_items`, but with each week grid unnested into one item per class.
+    """Like :func:`file_items`, but with each week grid unnested into one item per class."""
+    return one_row_per_item(class_lists(files))
+
+
+def class_lists(files: DataFrame) -> DataFrame:
+    """One row per ``.json`` file, with ``is_valid`` and its classes as ``items``; null for none.
 
     A grid site's file is a week grid if its only item has no ``details``. That item maps day
     labels to ``{"date": ..., "classes": [...]}``. Each class gets ``week_day`` and ``date`` fields.
     """
     could_be_grid = belongs_to(GRID) & (F.array_size("items") == 1)
     only_item = F.when(could_be_grid, F.get("items", 0))
-    listed = _with_item_list(with_provenance(files))
-    listed = compute_once(listed, "_members", json_text.members(only_item))
+    listed = compute_once(_with_item_list(files), "_members", json_text.members(only_item))
     shapes = F.map_values(json_text.members(json_text.outline(only_item)))
     days = F.zip_with(F.map_entries("_members"), shapes, _grid_day)
     classes = F.flatten(F.transform(days, _labelled_classes))
     items = F.when(~F.map_contains_key("_members", DETAILS), classes).otherwise(F.col("items"))
-    return listed.select("*", F.posexplode(items).alias("pos", "raw")).drop("items", "_members")
+    return listed.withColumn("items", items).drop("_members")
 
 
 def _grid_day(entry: Column, shape: Column) -> Column:

@@ -33,13 +33,13 @@ def with_item(
     fail ``only_if`` are not parsed and have none either.
     """
     names = sorted({DETAILS, *(name for name in fields if isinstance(name, str))})
-    members = ", ".join(f"`{name.replace('`', '``')}`: string" for name in names)
+    whole = json_text.Whole.object_with(names)
     columns = [_column_name(name) for name in names]
     raw = F.col("raw") if only_if is None else F.when(only_if, F.col("raw"))
-    item = json_text.whole_value(F.col("_parsed"))
+    item = whole.value(F.col("_parsed"))
     return (
         rows.drop(*columns)
-        .withColumn("_parsed", json_text.parse_whole(raw, f"struct<{members}>"))
+        .withColumn("_parsed", whole.parse(raw))
         # Filters on a field cannot be pushed below this generator, where each would parse again.
         .select("*", F.inline(F.array(item)).alias(*columns))
         .withColumns({"is_object": item.isNotNull(), "_details": details()})
@@ -61,7 +61,8 @@ def field(name: Field | None) -> Column:
 
 def details() -> Column:
     """The elements of the parsed item's ``details``; null if that is not a list."""
-    return json_text.elements(field(DETAILS))
+    is_list = json_text.is_list_member(F.col("raw"), DETAILS, field(DETAILS))
+    return F.when(is_list, json_text.elements(field(DETAILS)))
 
 
 def _column_name(name: str) -> str:

@@ -98,10 +98,11 @@ def missing_fields(
 def field_drift(snapshots: DataFrame) -> DataFrame:
     """The top-level fields that each source sends: how often, how filled, from when to when."""
     # Every snapshot also counts under a null name, which gives its source's total in the same pass.
-    item = json_text.whole_value(F.col("parsed"))
+    whole = json_text.Whole(json_text.MEMBERS)
+    item = whole.value(F.col("parsed"))
     names = F.ifnull(F.array_distinct(F.map_keys(item)), F.array())
     counts = checkpoint(
-        snapshots.withColumn("parsed", json_text.parse_whole(F.col("raw"), json_text.MEMBERS))
+        snapshots.withColumn("parsed", whole.parse(F.col("raw")))
         .withColumn("field", F.explode(F.array_append(names, F.lit(None).cast("string"))))
         .groupBy("source", "field")
         .agg(
