@@ -1,23 +1,26 @@
-"""Put what a job found into its log."""
+"""What a job found besides its output: stored in full, and announced in its log."""
 
 from __future__ import annotations
 
 import logging
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-MAX_LOGGED_ROWS = 20
+logger = logging.getLogger(__name__)
 
 
-def log_rows(logger: logging.Logger, level: int, message: str, rows: DataFrame) -> None:
-    """Log the first of ``rows``, one per line. Jobs also return them all, as a DataFrame.
+def findings_folder(output: str, job: str) -> str:
+    """A new folder for one job's findings. Readers of the ``output`` folder pass over it."""
+    return f"{output}/_findings/{job}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    Nothing is computed if the logger would drop the lines.
-    """
-    if not logger.isEnabledFor(level):
-        return
-    first = rows.take(MAX_LOGGED_ROWS + 1)
-    for row in first[:MAX_LOGGED_ROWS]:
-        logger.log(level, "%s: %s", message, row.asDict())
-    if len(first) > MAX_LOGGED_ROWS:
-        logger.log(level, "%s: further rows are in the job's report", message)
+
+def save_findings(rows: DataFrame, folder: str, name: str, level: int = logging.INFO) -> DataFrame:
+    """Write all ``rows`` to ``<folder>/<name>.parquet``, log their number, and read them back."""
+    path = f"{folder}/{name}.parquet"
+    rows.write.parquet(path)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if logger.isEnabledFor(level) and (count := saved.count()):
+        logger.log(level, "%s: %d rows in %s", name, count, path)
+    return saved

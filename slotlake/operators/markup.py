@@ -9,16 +9,18 @@ from __future__ import annotations
 import re
 import sys
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotlake.operators.frames import without_redeliveries
+from slotlake.operators.frames import spread
 
 ELEMENT_SCHEMA = """pos int, parent_pos int, tag string, classes array<string>, text string,
     has_own_text boolean, path array<struct<pos: int, css: string>>"""
@@ -41,10 +43,10 @@ def shorten_references(html: str) -> str:
 class _ElementCollector(HTMLParser):
     """Notes the wanted elements of one page, and the visible text between their tags."""
 
-    def __init__(self, wanted: frozenset[str], descendants: bool) -> None:
+    def __init__(self, wanted: Wanted) -> None:
         super().__init__()
-        self._wanted = wanted
-        self._descendants = descendants
+        self._wanted = frozenset(wanted.classes)
+        self._descendants = wanted.descendants
         self._elements: list[dict] = []
         self._visible: list[str] = []
         self._open: list[tuple[str, dict | None, int]] = []
@@ -110,17 +112,38 @@ class _ElementCollector(HTMLParser):
         return tag
 
 
-def read_elements(
-    pages: DataFrame, wanted: Collection[str], descendants: bool = False
-) -> DataFrame:
-    """One row per element with a ``wanted`` CSS class, next to its page's columns but ``html``.
+@dataclass(frozen=True)
+class Wanted:
+    """The elements with one of these CSS ``classes``, and with ``descendants`` all inside them."""
 
-    With ``descendants``, everything inside such an element gets a row too. ``pos`` numbers a
-    page's rows in document order. ``text`` is what a reader sees, as trimmed, non-blank lines.
-    ``path`` lists the wanted classes of the element's ancestors and its own, outermost first.
-    A page that was delivered several times is parsed once.
+    classes: Collection[str]
+    descendants: bool = False
+
+
+def read_elements(pages: DataFrame, wanted: Wanted | Mapping[str, Wanted]) -> DataFrame:
+    """One row per ``wanted`` element, next to its page's columns but ``html``.
+
+    ``wanted`` may differ by the pages' ``layout``. ``pos`` numbers a page's rows in document order.
+    ``text`` is what a reader sees, as trimmed, non-blank lines. ``path`` lists the wanted classes
+    of the element's ancestors and its own, outermost first. A repeated page counts once.
+    """
+    return one_copy_per_page(parse_pages(pages, wanted))
+
+
+def one_copy_per_page(elements: DataFrame) -> DataFrame:
+    """Of a page that several tasks parsed, the first one's elements, all in one partition."""
+    first = F.min("task").over(Window.partitionBy("page_id"))
+    return elements.withColumn("first", first).where("task = first").drop("task", "first")
+
+
+def parse_pages(pages: DataFrame, wanted: Wanted | Mapping[str, Wanted]) -> DataFrame:
+    """The elements as each ``task`` finds them. A task parses a repeated page only once.
+
+    The HTML thus need not be shuffled to remove redeliveries.
     """
-    wanted = frozenset(wanted)
+    if isinstance(wanted, Mapping):
+        pages = pages.where(F.col("layout").isin(*wanted))
+    pages = spread(pages.where("html IS NOT NULL"), "page_id")
     page_fields = [field for field in pages.schema if field.name != "html"]
     element_fields = StructType.fromDDL(ELEMENT_SCHEMA)
     element_type = pa.struct(to_arrow_schema(element_fields))
@@ -131,10 +154,15 @@ def read_elements(
         return pa.RecordBatch.from_arrays(columns, page.schema.names + element_fields.names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             owners, found = [], []
-            for row, html in enumerate(batch["html"]):
-                elements = _ElementCollector(wanted, descendants).read(html.as_py())
+            for row, page_id in enumerate(batch["page_id"].to_pylist()):
+                if page_id in seen:
+                    continue
+                seen.add(page_id)
+                own = wanted[batch["layout"][row].as_py()] if isinstance(wanted, Mapping) else wanted
+                elements = _ElementCollector(own).read(batch["html"][row].as_py())
                 owners += [row] * len(elements)
                 found += elements
                 if len(found) >= _ROWS_PER_BATCH:
@@ -143,8 +171,8 @@ def read_elements(
             if found:
                 yield as_batch(batch, owners, found)
 
-    schema = StructType(page_fields + element_fields.fields)
-    return without_redeliveries(pages.where("html IS NOT NULL"), "page_id").mapInArrow(read, schema)
+    parsed = pages.mapInArrow(read, StructType(page_fields + element_fields.fields))
+    return parsed.withColumn("task", F.spark_partition_id())
 
 
 # Tasks receive this module's code with the job, so executors need no copy of the package.

@@ -1,7 +1,8 @@
 """Classes from stored timetable pages, with one extractor per page layout.
 
-An extractor returns the capture columns, ``pos`` (the item's place on its page, from 0) and the
-item's fields under the names that the site uses. Windows here never span more than one page.
+An extractor takes its layout's elements. It returns the capture columns, ``pos`` (the item's place
+on its page, from 0) and the item's fields under the names that the site uses. No group or window
+here spans more than one page, so all share the one shuffle that gathers a page's elements.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from slotlake.functions import dates
 from slotlake.functions.text import piece, pieces
-from slotlake.operators.markup import read_elements
+from slotlake.operators.markup import Wanted, one_copy_per_page, parse_pages, read_elements
+from slotlake.session import materialize
 
 CAPTURE_COLUMNS = ("page_id", "run_id", "source", "scraped_at")
 
@@ -122,7 +124,8 @@ def header_date(header: Column, layout: str, year: int | None = None) -> Column:
 
 def page_elements(pages: DataFrame, wanted: Collection[str] = TIMETABLE_BLOCKS) -> DataFrame:
     """The elements with a ``wanted`` CSS class, with their nesting and visible text."""
-    return read_elements(pages.select("page_id", "html"), wanted).drop("has_own_text", "path")
+    elements = read_elements(pages.select("page_id", "html"), Wanted(wanted))
+    return elements.drop("has_own_text", "path")
 
 
 def date_headers(pages: DataFrame, year: int | None = None) -> DataFrame:
@@ -133,7 +136,7 @@ def date_headers(pages: DataFrame, year: int | None = None) -> DataFrame:
         return F.coalesce(*(F.when(F.col("layout") == name, build(name)) for name in layouts))
 
     headers = (
-        read_elements(pages.where(F.col("layout").isin(*layouts)), (GROUP_DATE, GROUP_HEADER))
+        read_elements(pages, dict.fromkeys(layouts, Wanted((GROUP_DATE, GROUP_HEADER))))
         .where(by_layout(_is_header))
         .select(*CAPTURE_COLUMNS, "pos", "layout", F.col("text").alias("header"))
     )
@@ -154,7 +157,6 @@ def _items_of_day_groups(
             _first_text(_is_header(layout)).alias("header"),
             *(value.alias(name) for name, value in fields.items()),
         )
-        .repartition("page_id")
     )
     day_group = Window.partitionBy("page_id", F.coalesce("group", "block"))
     group_header = F.max(F.when(F.isnull("group"), F.col("header"))).over(day_group)
@@ -163,12 +165,8 @@ def _items_of_day_groups(
     return _numbered(items, ["block"], [date.alias("date"), *fields])
 
 
-def list_items(pages: DataFrame) -> DataFrame:
+def list_items(elements: DataFrame) -> DataFrame:
     """Classes with their occupancy from ``list`` pages, which group them by day."""
-    wanted = (
-        GROUP, GROUP_DATE, ITEM, ITEM_TIME, ITEM_TITLE, ITEM_LOCATION,
-        ITEM_PARTICIPANTS, ITEM_COUNT, BOOK_BUTTON,
-    )
     fields = {
         "time": piece(_first_text(_has(ITEM_TIME)), "\n", 0),
         "class_name": _first_text(_has(ITEM_TITLE)),
@@ -181,11 +179,10 @@ def list_items(pages: DataFrame) -> DataFrame:
         "availability": "Not specified",
         "booking_status": "Unknown",
     }
-    elements = read_elements(pages.where(F.col("layout") == "list"), wanted)
     return _items_of_day_groups(elements, "list", fields).fillna(placeholders)
 
 
-def studio_items(pages: DataFrame) -> DataFrame:
+def studio_items(elements: DataFrame) -> DataFrame:
     """Classes from ``studio`` pages, the list sites' second layout, which shows no occupancy."""
     fields = {
         "type": _first_text(_has(ITEM_TITLE)),
@@ -193,14 +190,12 @@ def studio_items(pages: DataFrame) -> DataFrame:
         "location": _first_text((F.col("tag") == "span") & _inside(ITEM_LOCATION)),
         "status": _first_text(_has(BOOK_BUTTON) & _inside(BOOK_COLUMN)),
     }
-    wanted = (GROUP, ITEM, ITEM_LOCATION, BOOK_COLUMN)
-    elements = read_elements(pages.where(F.col("layout") == "studio"), wanted, descendants=True)
     return _items_of_day_groups(elements, "studio", fields)
 
 
-def card_items(pages: DataFrame, keyword: str = CARD_KEYWORD) -> DataFrame:
+def card_items(elements: DataFrame, keyword: str = CARD_KEYWORD) -> DataFrame:
     """Complete, bookable cards that mention ``keyword``, each dated by the header above it."""
-    blocks = read_elements(pages.where(F.col("layout") == "card"), (GROUP_HEADER, ITEM)).select(
+    blocks = elements.select(
         *CAPTURE_COLUMNS,
         "pos",
         F.when(_is_header("card"), F.col("text")).alias("header"),
@@ -217,9 +212,8 @@ def card_items(pages: DataFrame, keyword: str = CARD_KEYWORD) -> DataFrame:
     return _numbered(cards, ["pos"], [header_date(F.col("header"), "card").alias("date"), *fields])
 
 
-def modal_items(pages: DataFrame) -> DataFrame:
+def modal_items(elements: DataFrame) -> DataFrame:
     """Classes from Dutch pop-ups, whose unlabelled lines are told apart by their shape."""
-    elements = read_elements(pages.where(F.col("layout") == "modal"), (MODAL, MODAL_BODY))
     lines = F.filter(pieces(F.col("body"), "\n"), lambda line: ~line.rlike(MODAL_GREETINGS))
     bodies = (
         _per_block(elements, MODAL)
@@ -239,11 +233,8 @@ def modal_items(pages: DataFrame) -> DataFrame:
     return _numbered(bodies, ["block"], [*fields, description.alias("description")])
 
 
-def _grid_tokens(pages: DataFrame) -> DataFrame:
+def _grid_tokens(elements: DataFrame) -> DataFrame:
     """The distinct texts (``token``) of each grid cell (``block``), and the cell's ``weekday``."""
-    elements = read_elements(
-        pages.where(F.col("layout") == "grid"), (WEEK_CARD, *WEEK_CELLS), descendants=True
-    )
     card = F.array_max(F.filter(_enclosing(WEEK_CARD), lambda pos: pos < F.col("block")))
     # Every cell keeps a row with a null token until it is counted, as empty cells are days too.
     token = F.when(F.col("has_own_text") & (F.col("pos") > F.col("block")), F.col("text"))
@@ -253,13 +244,12 @@ def _grid_tokens(pages: DataFrame) -> DataFrame:
         .groupBy(*CAPTURE_COLUMNS, "page_no", "block", card.alias("card"), token.alias("token"))
         .agg(F.min("pos").alias("pos"))
         .where(F.isnotnull("card"))
-        .repartition("page_id")
         .withColumn("weekday", cell_number % 7)
         .where(F.isnotnull("token"))
     )
 
 
-def grid_items(pages: DataFrame, terminators: Sequence[str] = GRID_TERMINATORS) -> DataFrame:
+def grid_items(elements: DataFrame, terminators: Sequence[str] = GRID_TERMINATORS) -> DataFrame:
     """Classes from week grids: a cell's texts are cut into ``details`` at each button label.
 
     Page 1 shows the week of the capture, and a card's cells run from Monday to Sunday, row by row.
@@ -269,7 +259,7 @@ def grid_items(pages: DataFrame, terminators: Sequence[str] = GRID_TERMINATORS)
     earlier = cell.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     in_order = F.sort_array(F.collect_list(F.when(~ends_class, F.struct("pos", "token"))))
     stretches = (
-        _grid_tokens(pages)
+        _grid_tokens(elements)
         .withColumn("stretch", F.count_if(ends_class).over(earlier))
         .groupBy(*CAPTURE_COLUMNS, "page_no", "block", "weekday", "stretch")
         .agg(
@@ -294,10 +284,27 @@ def grid_items(pages: DataFrame, terminators: Sequence[str] = GRID_TERMINATORS)
     return _numbered(classes, ["block", "stretch"], fields)
 
 
-EXTRACTORS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "list": list_items,
-    "studio": studio_items,
-    "card": card_items,
-    "modal": modal_items,
-    "grid": grid_items,
+_LIST_CLASSES = (
+    GROUP, GROUP_DATE, ITEM, ITEM_TIME, ITEM_TITLE, ITEM_LOCATION,
+    ITEM_PARTICIPANTS, ITEM_COUNT, BOOK_BUTTON,
+)
+
+# Each layout's elements, and the extractor that makes items of them.
+EXTRACTORS: Mapping[str, tuple[Wanted, Callable[[DataFrame], DataFrame]]] = {
+    "list": (Wanted(_LIST_CLASSES), list_items),
+    "studio": (Wanted((GROUP, ITEM, ITEM_LOCATION, BOOK_COLUMN), descendants=True), studio_items),
+    "card": (Wanted((GROUP_HEADER, ITEM)), card_items),
+    "modal": (Wanted((MODAL, MODAL_BODY)), modal_items),
+    "grid": (Wanted((WEEK_CARD, *WEEK_CELLS), descendants=True), grid_items),
 }
+
+
+def extract(pages: DataFrame, *layouts: str) -> dict[str, DataFrame]:
+    """The items of each of these layouts. The pages are scanned and parsed once for all."""
+    parsed = parse_pages(pages, {layout: EXTRACTORS[layout][0] for layout in layouts})
+    if len(layouts) > 1:
+        parsed = materialize(parsed, "page-elements", partition_by="layout")
+    return {
+        layout: EXTRACTORS[layout][1](one_copy_per_page(parsed.where(F.col("layout") == layout)))
+        for layout in layouts
+    }

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.findings import log_rows
+from slotlake.findings import findings_folder, save_findings
 from slotlake.operators.frames import combine
-from slotlake.operators.pages import CAPTURE_COLUMNS, EXTRACTORS
+from slotlake.operators.pages import CAPTURE_COLUMNS, EXTRACTORS, extract
 from slotlake.operators.quality import missing_fields
-from slotlake.plans.ingest import save_items
+from slotlake.plans.ingest import MAIN, save_items
 from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.store import Store
@@ -34,42 +34,18 @@ class Capture:
     """The outcome of a capture job.
 
     Attributes:
-        pages: The pages that it covered.
         extracted: The items of each layout, under the site's own field names.
-        items: All of them as raw items.
         sink: Where they were saved, ``main`` or ``fallback``.
+        findings: These tables by name, as stored under ``_findings`` in that sink:
+            ``source_yield``, each source's numbers of pages and items, and whether it had any;
+            ``missing_fields``, the required fields that some items of a capture lack; and
+            ``addresses``, the distinct, non-empty addresses on each source's cards.
+            The last two exist for the layouts that they apply to.
     """
 
-    pages: DataFrame
     extracted: Mapping[str, DataFrame]
-    items: DataFrame
     sink: str
-
-    def source_yield(self) -> DataFrame:
-        """Per source with pages: how many it had, how many items they gave, and whether any."""
-        pages = self.pages.select("source", "page_id").distinct()
-        return (
-            combine(pages, self.items.select("source", "id"))
-            .groupBy("source")
-            .agg(F.count("page_id").alias("pages"), F.count("id").alias("items"))
-            .withColumn("has_items", F.col("items") > 0)
-        )
-
-    def warnings(self) -> DataFrame:
-        """Per capture, the required fields that some of its items lack."""
-        return missing_fields(self.items)
-
-    def addresses(self) -> DataFrame:
-        """The distinct, non-empty addresses on each source's cards."""
-        cards = self.extracted["card"].where(F.col("address") != "")
-        return cards.select("source", "address").distinct().orderBy("source", "address")
-
-    def reports(self) -> dict[str, DataFrame]:
-        """All of the above that apply, by name."""
-        reports = {"source_yield": self.source_yield(), "missing_fields": self.warnings()}
-        if "card" in self.extracted:
-            reports["addresses"] = self.addresses()
-        return reports
+    findings: Mapping[str, DataFrame]
 
 
 def capture(
@@ -86,17 +62,10 @@ def capture(
     Broken pages and unknown layouts give no items and stop nothing. Only captures with items get
     a run. See :func:`slotlake.plans.ingest.save_items` for the other arguments.
     """
-    if family is not None:
-        if family not in FAMILY_LAYOUTS:
-            raise ValueError(f"Unknown site family {family!r}; choose from {list(FAMILY_LAYOUTS)}")
-        pages = pages.where(F.col("layout").isin(*FAMILY_LAYOUTS[family]))
-    layouts = FAMILY_LAYOUTS.get(family, tuple(EXTRACTORS))
-    outcome = capture_layouts(
-        store, pages, *layouts, fallback=fallback, git_sha=git_sha, sites=sites
-    )
-    silent = outcome.source_yield().where(~F.col("has_items")).select("source", "pages")
-    log_rows(logger, logging.WARNING, "Source gave no items", silent)
-    return outcome
+    if family is not None and family not in FAMILY_LAYOUTS:
+        raise ValueError(f"Unknown site family {family!r}; choose from {list(FAMILY_LAYOUTS)}")
+    layouts = FAMILY_LAYOUTS.get(family, ())
+    return capture_layouts(store, pages, *layouts, fallback=fallback, git_sha=git_sha, sites=sites)
 
 
 def capture_layouts(
@@ -107,13 +76,12 @@ def capture_layouts(
     git_sha: str | None = None,
     sites: Sites = BUILT_IN_SITES,
 ) -> Capture:
-    """Extract and save the pages of the given layouts, and warn about incomplete items.
-
-    A capture is saved only once, so name all layouts that its pages have.
-    """
-    # Parsing is the costly step, and both sinks and all reports need its result.
-    parts = combine(*(_extract(pages, layout) for layout in layouts))
-    found = checkpoint(parts.withColumn("id", 1 + F.monotonically_increasing_id()))
+    """Extract and save the pages of the given layouts, or all pages. Each is loaded only once."""
+    pages = pages.where(F.col("layout").isin(*layouts)) if layouts else pages
+    layouts = layouts or tuple(EXTRACTORS)
+    parts = (_packed(items, layout) for layout, items in extract(pages, *layouts).items())
+    # Both sinks and all findings read the items.
+    found = checkpoint(combine(*parts))
     raw = F.coalesce(*(F.to_json(layout, {"ignoreNullFields": "false"}) for layout in layouts))
     items = found.withColumn("raw", raw).drop(*layouts)
     sink = save_items(store, items, fallback=fallback, git_sha=git_sha, sites=sites)
@@ -122,16 +90,31 @@ def capture_layouts(
         layout: found.where(F.isnotnull(layout)).select(*CAPTURE_COLUMNS, "pos", f"{layout}.*")
         for layout in layouts
     }
-    outcome = Capture(pages, extracted, items, sink)
+
+    folder = findings_folder(store.uri if sink == MAIN else fallback, "capture")
+    findings = {"source_yield": save_findings(_source_yield(pages, items), folder, "source_yield")}
+    if silent := findings["source_yield"].where(~F.col("has_items")).count():
+        logger.warning("%d sources gave no items; see %s", silent, folder)
     if "card" in layouts or "grid" in layouts:
-        log_rows(logger, logging.WARNING, "Items lack a field", outcome.warnings())
+        gaps = missing_fields(items.withColumn("id", F.col("page_id")))
+        findings["missing_fields"] = save_findings(gaps, folder, "missing_fields", logging.WARNING)
     if "card" in layouts:
-        log_rows(logger, logging.INFO, "Address", outcome.addresses())
-    return outcome
+        cards = extracted["card"].where(F.col("address") != "")
+        addresses = cards.select("source", "address").distinct()
+        findings["addresses"] = save_findings(addresses, folder, "addresses")
+    return Capture(extracted, sink, findings)
 
 
-def _extract(pages: DataFrame, layout: str) -> DataFrame:
+def _packed(items: DataFrame, layout: str) -> DataFrame:
     """A layout's items, with their fields in a struct that is named after the layout."""
-    extracted = EXTRACTORS[layout](pages)
-    fields = extracted.drop(*CAPTURE_COLUMNS, "pos").columns
-    return extracted.select(*CAPTURE_COLUMNS, "pos", F.struct(*fields).alias(layout))
+    fields = items.drop(*CAPTURE_COLUMNS, "pos").columns
+    return items.select(*CAPTURE_COLUMNS, "pos", F.struct(*fields).alias(layout))
+
+
+def _source_yield(pages: DataFrame, items: DataFrame) -> DataFrame:
+    return (
+        combine(pages.select("source", "page_id").distinct(), items.select("source", "pos"))
+        .groupBy("source")
+        .agg(F.count("page_id").alias("pages"), F.count("pos").alias("items"))
+        .withColumn("has_items", F.col("items") > 0)
+    )

@@ -1,7 +1,8 @@
 """Load extracted items and saved capture files into bronze.
 
-A capture's run and its snapshots are published together. A capture whose run is registered has
-therefore been loaded in full, and is skipped when it is offered again.
+A capture's run and its snapshots are published together. A capture whose run is registered or
+archived has therefore been loaded, and is skipped when it is offered again. Stored pages are the
+exception: the pages of one capture may be extracted by several jobs, so each page counts alone.
 """
 
 from __future__ import annotations
@@ -12,16 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.findings import log_rows
+from slotlake.findings import findings_folder, save_findings
 from slotlake.operators import captures
 from slotlake.operators.frames import without_redeliveries
 from slotlake.operators.groups import without_keys
 from slotlake.operators.normalize import normalize
-from slotlake.session import checkpoint
+from slotlake.session import checkpoint, materialize
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.fallback import read_fallback, write_fallback
-from slotlake.sources.store import Change, Store, last_id_note
-from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, RUNS, RUNS_WITH_ORIGIN
+from slotlake.sources.store import Change, Store, last_id_note, periods_of
+from slotlake.tables import ARCHIVED_RUNS, BRONZE, BRONZE_WITH_ORIGIN, RUNS, RUNS_WITH_ORIGIN
 
 MAIN = "main"
 FALLBACK = "fallback"
@@ -49,23 +50,26 @@ def save_items(
     """Normalise raw items and append them to bronze, with one run per ``run_id``.
 
     Rows with the same id are one item. Items keep their ids if these lie above all stored ones.
-    Otherwise all are raised by the same amount, so that ids stay unique and in load order.
+    Otherwise all are raised by the same amount, so that ids stay unique and in load order. Items
+    that have a ``page_id`` instead of an id must be distinct, and are numbered in page order.
 
     If there is no store or it fails, the items go to the ``fallback`` folder as JSON, to be saved
     later. Returns where they went, ``main`` or ``fallback``.
     """
     if store is None and fallback is None:
         raise ValueError("Items need a store or a fallback folder")
+    are_of_pages = "page_id" in items.columns
     if store is not None:
         try:
             with store.change() as change:
-                _load_items(change, items, git_sha, sites)
+                (_load_pages if are_of_pages else _load_items)(change, items, git_sha, sites)
             return MAIN
         except Exception as error:
             if fallback is None:
                 raise
             logger.warning("The store failed (%s); saving the items under %s", error, fallback)
-    write_fallback(items.dropDuplicates(["id"]), fallback)
+    distinct = items.withColumn("id", F.lit(None)) if are_of_pages else items.dropDuplicates(["id"])
+    write_fallback(distinct, fallback)
     return FALLBACK
 
 
@@ -76,9 +80,11 @@ def load_fallback(
 
     Separate jobs may have used the same ids, so the items are numbered anew, in capture order.
     """
-    ordered = read_fallback(store.spark, folder).orderBy("scraped_at", "run_id", "id")
-    items = checkpoint(ordered.withColumn("id", 1 + F.monotonically_increasing_id()))
-    save_items(store, items, git_sha=git_sha, sites=sites)
+    saved = read_fallback(store.spark, folder, with_pages=True)
+    items = checkpoint(_numbered(saved, 0, "run_id", "id"))
+    with store.change() as change:
+        _load_items(change, items.where(F.isnull("page_id")), git_sha, sites)
+        _load_pages(change, items.where(F.isnotnull("page_id")), git_sha, sites)
 
 
 def _load_items(change: Change, items: DataFrame, git_sha: str | None, sites: Sites) -> None:
@@ -100,6 +106,25 @@ def _load_items(change: Change, items: DataFrame, git_sha: str | None, sites: Si
     change.notes[last_id_note(BRONZE)] = highest + shift
 
 
+def _load_pages(change: Change, items: DataFrame, git_sha: str | None, sites: Sites) -> None:
+    run_details = [F.min(name).alias(name) for name in ("source", "scraped_at")]
+    offered = items.groupBy("run_id", "page_id").agg(*run_details)
+    of_new_runs, of_known_runs = _new_and_loaded(change, offered)
+    if weeks := periods_of(of_known_runs, BRONZE):
+        # A known run takes more pages only while bronze can tell which of them it already has.
+        stored = change.read(BRONZE_WITH_ORIGIN, periods=weeks).where(F.isnotnull("page_id"))
+        stored = stored.select("run_id", "page_id").distinct()
+        loaded = of_known_runs.join(stored, ["run_id", "page_id"], "left_semi").unionByName(
+            of_known_runs.join(stored.select("run_id").distinct(), "run_id", "left_anti")
+        )
+        items = without_keys(items, loaded, "page_id", spread_by=["pos"])
+    if items.isEmpty():
+        return
+    _append_in_order(change, items, "page_id", sites)
+    runs = of_new_runs.groupBy("run_id").agg(*run_details)
+    change.append(RUNS, runs.withColumns({"started_at": runs.scraped_at, "git_sha": F.lit(git_sha)}))
+
+
 def import_files(
     store: Store,
     files: DataFrame,
@@ -119,19 +144,16 @@ def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sit
     if not files_read:
         return FileImport(0, 0, invalid_files(change.read(RUNS_WITH_ORIGIN).limit(0)))
 
-    files = without_keys(files, loaded_files, "file_path", spread_by=["file_path"])
-    started = captures.file_runs(files, git_sha).withColumnRenamed("scraped_at", "started_at")
-    runs = change.append(RUNS_WITH_ORIGIN, started)
-    last_id = _last_snapshot_id(change) or 0
-    # These ids have gaps, but need no shuffle and stay unique when a task is retried.
-    new_id = last_id + 1 + F.monotonically_increasing_id()
-    written = _append_snapshots(change, captures.class_items(files).withColumn("id", new_id), sites)
+    files = without_keys(files, loaded_files, "file_path")
+    parsed = materialize(captures.class_lists(files), "parsed-files")
+    started = {"started_at": F.col("scraped_at"), "git_sha": F.lit(git_sha)}
+    runs = change.append(RUNS_WITH_ORIGIN, parsed.withColumns(started))
+    rows_inserted = _append_in_order(change, captures.one_row_per_item(parsed), "file_path", sites)
 
-    rows_inserted, highest = written.agg(F.count("*"), F.max("id")).first()
-    change.notes[last_id_note(BRONZE)] = last_id if highest is None else highest
     logger.info("Read %d files into %d snapshots", files_read, rows_inserted)
-    log_rows(logger, logging.WARNING, "Not valid JSON", invalid_files(runs))
-    return FileImport(files_read, rows_inserted, invalid_files(runs))
+    folder = findings_folder(change.uri, "import")
+    invalid = save_findings(invalid_files(runs), folder, "invalid_files", logging.WARNING)
+    return FileImport(files_read, rows_inserted, invalid)
 
 
 def invalid_files(runs: DataFrame) -> DataFrame:
@@ -141,7 +163,8 @@ def invalid_files(runs: DataFrame) -> DataFrame:
 
 def _new_and_loaded(change: Change, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows with a ``run_id`` by whether the store knows the run, reading its runs once."""
-    known = change.read(RUNS).select("run_id", F.lit(True).alias("is_loaded"))
+    live, archived = (change.read(table).select("run_id") for table in (RUNS, ARCHIVED_RUNS))
+    known = live.union(archived).withColumn("is_loaded", F.lit(True))
     compared = checkpoint(runs.join(known, "run_id", "left"))
     return compared.where(F.isnull("is_loaded")), compared.where("is_loaded")
 
@@ -151,6 +174,24 @@ def _last_snapshot_id(change: Change) -> int | None:
     return noted if noted is not None else change.read(BRONZE).agg(F.max("id")).first()[0]
 
 
+def _numbered(items: DataFrame, last_id: int, *order: str) -> DataFrame:
+    """Give new ids that rise with the capture time and then with ``order``.
+
+    The ids have gaps that depend on the cluster, but their order, which breaks ties, does not.
+    """
+    in_order = items.orderBy("scraped_at", *order)
+    return in_order.withColumn("id", last_id + 1 + F.monotonically_increasing_id())
+
+
+def _append_in_order(change: Change, items: DataFrame, origin: str, sites: Sites) -> int:
+    """Number and append the items of files or pages, and return how many there were."""
+    last_id = _last_snapshot_id(change) or 0
+    written = _append_snapshots(change, _numbered(items, last_id, origin, "pos"), sites)
+    count, highest = written.agg(F.count("*"), F.max("id")).first()
+    change.notes[last_id_note(BRONZE)] = last_id if highest is None else highest
+    return count
+
+
 def _append_snapshots(change: Change, items: DataFrame, sites: Sites) -> DataFrame:
     snapshots = normalize(items, sites)
     unknown_origin = set(BRONZE_WITH_ORIGIN.columns) - {*BRONZE.columns, *items.columns}

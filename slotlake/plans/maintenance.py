@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.operators.frames import combine
-from slotlake.operators.groups import without_keys
+from slotlake.operators.groups import lookup_join, without_keys
+from slotlake.session import checkpoint
 from slotlake.sources.database import Database
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store, periods_of
 from slotlake.tables import (
+    ARCHIVED_RUNS,
     BRONZE,
     BRONZE_WITH_ORIGIN,
     REFRESH_LOG,
@@ -67,7 +69,7 @@ def archive_runs(store: Store, archive: Store, before: datetime) -> None:
 
     The archive is published first. If the job stops after that, a rerun finds the runs there
     already and only takes them out of the live tables. Weeks without such runs are not rewritten.
-    The store forgets archived runs, and would import their files again if they were offered.
+    The store remembers the ids of archived runs, and does not load them again.
     """
     with store.change() as live:
         runs = live.read(RUNS_WITH_ORIGIN)
@@ -75,20 +77,22 @@ def archive_runs(store: Store, archive: Store, before: datetime) -> None:
         if old_runs.isEmpty():
             return
 
-        def of_old_runs(rows: DataFrame) -> DataFrame:
-            return rows.join(old_runs, "run_id", "left_semi")
-
-        weeks = periods_of(of_old_runs(live.read(BRONZE)), BRONZE)
+        old = old_runs.select("run_id", F.lit(True).alias("is_old")).distinct()
+        captures = live.read(BRONZE).select("run_id", "scraped_at").distinct()
+        weeks = periods_of(captures.join(old, "run_id", "left_semi"), BRONZE)
         snapshots = live.read(BRONZE_WITH_ORIGIN, periods=weeks)
+        tagged = lookup_join(snapshots, old, ["run_id"], "left", spread_by=["id"])
+        tagged = checkpoint(tagged.fillna({"is_old": False}))
         with archive.change() as archived:
-            present = of_old_runs(archived.read(BRONZE, periods=weeks))
-            absent = without_keys(of_old_runs(snapshots), present, "id", spread_by=["id"])
-            archived.append(BRONZE_WITH_ORIGIN, absent)
+            present = archived.read(BRONZE, periods=weeks).select("run_id", "id")
+            present = lookup_join(present, old, ["run_id"], "left_semi", spread_by=["id"])
+            archived.append(BRONZE_WITH_ORIGIN, without_keys(tagged.where("is_old"), present, "id"))
             absent_runs = old_runs.join(archived.read(RUNS), "run_id", "left_anti")
             archived.append(RUNS_WITH_ORIGIN, absent_runs)
 
-        live.replace(BRONZE_WITH_ORIGIN, snapshots.join(old_runs, "run_id", "left_anti"), weeks)
+        live.replace(BRONZE_WITH_ORIGIN, tagged.where("NOT is_old"), weeks)
         live.replace(RUNS_WITH_ORIGIN, runs.where(F.col("started_at") >= before))
+        live.append(ARCHIVED_RUNS, old_runs)
 
 
 def archive_balance(store: Store, archive: Store) -> DataFrame:
@@ -145,10 +149,11 @@ def describe_tables(
 def compact(store: Store, *more_tables: Table) -> None:
     """Rewrite the partitions that many small appends have split up. No row changes.
 
-    It covers the four stored tables, and ``more_tables`` such as those that streams keep.
+    It covers the store's own tables, and ``more_tables`` such as those that streams keep.
     """
+    own_tables = (RUNS_WITH_ORIGIN, BRONZE_WITH_ORIGIN, SILVER, REFRESH_LOG, ARCHIVED_RUNS)
     with store.change() as change:
-        for table in (RUNS_WITH_ORIGIN, BRONZE_WITH_ORIGIN, SILVER, REFRESH_LOG, *more_tables):
+        for table in (*own_tables, *more_tables):
             if table.grain is None and len(change.folders.get(table.name, [])) > 1:
                 change.replace(table, change.read(table))
             elif periods := change.split_periods(table):

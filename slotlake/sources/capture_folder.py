@@ -1,44 +1,94 @@
 """A folder of saved JSON captures as rows of ``file_path``, ``modified_at`` and ``content``.
 
-Like every file source in Spark, these readers pass over files of zero bytes and over names that
-start with ``.`` or ``_``. Write a file under such a name and rename it once it is complete.
+Every ``.json`` file counts. Write a file under another ending, and rename it once it is complete.
+
+Spark's file sources pass over files of zero bytes and over names that start with ``.`` or ``_``.
+Tasks therefore list the folder too, and read just those files themselves.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.session import configure
-from slotlake.sources.filesystem import Folder
+from slotlake.operators.frames import shuffle_partitions
+from slotlake.session import checkpoint, configure
+from slotlake.sources.filesystem import ANY_FILE_AGE, Folder
+from slotlake.sources.task_files import locate
 
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# By default a stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "365000d"
+_ENTRY_SCHEMA = "file_path string, modified_at timestamp, is_folder boolean"
+_HIDDEN_NAME = r"(^|/)[._]"
 
 
 def read_capture_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every ``.json`` file in the folder and its subfolders, with its path relative to it."""
     files = configure(spark).read.format("binaryFile").options(**_OPTIONS).load(path)
-    return _as_captures(files, path)
+    return with_overlooked_files(_as_captures(files, path), path)
 
 
 def stream_capture_folder(
     spark: SparkSession, path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same files as a stream that delivers each once, however old it is."""
+    """A stream that delivers each file once, however old, but for :func:`with_overlooked_files`."""
     reader = configure(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _as_captures(reader.options(maxFileAge=ANY_FILE_AGE, **_OPTIONS).load(path), path)
 
 
+def with_overlooked_files(captures: DataFrame, path: str) -> DataFrame:
+    """``captures`` and the folder's empty and hidden files. Each subfolder is listed by a task."""
+    spark = captures.sparkSession
+    root = Folder(spark, path).uri.rstrip("/")
+
+    def entries(folder: str) -> Iterator[dict]:
+        """The overlooked files under a subfolder; for the root, its own and its subfolders."""
+        files, top = locate(root)
+        for entry in files.get_file_info(fs.FileSelector(f"{top}/{folder}", recursive=folder != "")):
+            name = entry.path[len(top) + 1 :]
+            is_folder = entry.type == fs.FileType.Directory and folder == ""
+            is_capture = entry.is_file and name.endswith(".json")
+            if is_folder or (is_capture and (not entry.size or re.search(_HIDDEN_NAME, name))):
+                yield {"file_path": name, "modified_at": entry.mtime, "is_folder": is_folder}
+
+    def look_into_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = list(entries(row["file_path"])) if row["is_folder"] else [row]
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    def content(names: pa.Array) -> pa.Array:
+        files, top = locate(root)
+        contents = []
+        for name in names.to_pylist():
+            with files.open_input_file(f"{top}/{name}") as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    overlooked = checkpoint(
+        spark.sql("SELECT '' AS file_path, timestamp(NULL) AS modified_at, true AS is_folder")
+        .mapInArrow(look_into_folders, _ENTRY_SCHEMA)
+        .repartition(shuffle_partitions(captures), "file_path")
+        .mapInArrow(look_into_folders, _ENTRY_SCHEMA)
+    )
+    if not overlooked.count():
+        return captures
+    text = F.arrow_udf(content, "binary")("file_path").cast("string").alias("content")
+    return captures.union(overlooked.select("file_path", "modified_at", text))
+
+
 def _as_captures(files: DataFrame, root: str) -> DataFrame:
     root_length = len(Folder(files.sparkSession, root).uri.rstrip("/") + "/")
-    return files.select(
-        F.substr("path", F.lit(root_length + 1)).alias("file_path"),
+    file_path = F.substr("path", F.lit(root_length + 1))
+    return files.where((F.col("length") > 0) & ~file_path.rlike(_HIDDEN_NAME)).select(
+        file_path.alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )

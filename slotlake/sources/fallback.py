@@ -6,23 +6,34 @@ folder per source and capture would mean millions of tiny files.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotlake.session import configure
 from slotlake.tables import RAW_ITEMS
 
 # Spark's default format would cut capture times off at the millisecond.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_WITH_PAGE = replace(RAW_ITEMS, schema=f"{RAW_ITEMS.schema}, page_id bigint")
 
 
 def write_fallback(items: DataFrame, path: str) -> None:
     """Add ``items`` to the folder as UTF-8 JSON, keeping what earlier saves left there."""
-    RAW_ITEMS.conform(items).write.json(path, mode="append", timestampFormat=_TIME_FORMAT)
+    table = _WITH_PAGE if "page_id" in items.columns else RAW_ITEMS
+    table.conform(items).write.json(path, mode="append", timestampFormat=_TIME_FORMAT)
+
 
+def read_fallback(spark: SparkSession, path: str, with_pages: bool = False) -> DataFrame:
+    """The saved items, each once even if its save was repeated. A damaged line is an error.
 
-def read_fallback(spark: SparkSession, path: str) -> DataFrame:
-    """The saved items, each once even if its save was repeated. A damaged line is an error."""
+    ``with_pages`` adds the ``page_id`` of the items that were extracted from pages.
+    """
     lines = configure(spark).read.json(
-        path, RAW_ITEMS.schema, mode="FAILFAST", timestampFormat=_TIME_FORMAT
+        path, _WITH_PAGE.schema, mode="FAILFAST", timestampFormat=_TIME_FORMAT
     )
-    return lines.dropDuplicates(["run_id", "id"])
+    # Each capture job numbers its items anew, so those of pages go by their place instead.
+    number = F.when(F.isnull("page_id"), F.col("id")).otherwise(F.col("pos"))
+    items = lines.withColumn("number", number).dropDuplicates(["run_id", "page_id", "number"])
+    return items.select((_WITH_PAGE if with_pages else RAW_ITEMS).columns)

@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 
 from slotlake.operators import pages
-from slotlake.plans import ingest
-from slotlake.plans.capture import capture
+from slotlake.plans import ingest, maintenance
+from slotlake.plans.capture import capture, capture_layouts
 from slotlake.queries import pages as queries
 from slotlake.queries.sql import statement
-from slotlake.tables import BRONZE, PAGES, RAW_ITEMS, RUNS
+from slotlake.sources.store import Store
+from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, PAGES, RAW_ITEMS, RUNS
 from tests import page_reader
 from tests.support import assert_same_rows, at, frame, records, run_sql, values, write_tables
 
@@ -32,6 +33,15 @@ def card(name="REFORM Flow", css="ScheduleListItem is-bookable", button="Book"):
     return div(css, lines("09:00 - 09:50", name, "Kim", "Hall", "3 / 8", button))
 
 
+def items_of(spark, stored):
+    layout = stored[0]["layout"]
+    return pages.extract(frame(spark, PAGES, stored), layout)[layout]
+
+
+def day_group(title):
+    return div("ScheduleListGroup", div("ScheduleListItem", div("ScheduleListItem_title", title)))
+
+
 @pytest.fixture(scope="module")
 def sample_dir(test_data):
     return str(test_data / "sf0.01")
@@ -107,6 +117,18 @@ def test_text_is_what_a_reader_sees(spark):
     ]
 
 
+def test_a_page_goes_on_after_an_overlong_character_code(spark):
+    texts = [f"a&#{'9' * 5000};b", f"&#{'0' * 5000}65;", "last"]
+    stored = [page("modal", "".join(div("modal-body", text) for text in texts))]
+    found = pages.page_elements(frame(spark, PAGES, stored))
+    assert values(found, "text", order="pos") == ["a\ufffdb", "A", "last"]
+
+
+def test_copies_of_a_page_in_many_tasks_count_once(spark):
+    copies = frame(spark, PAGES, [page("card", card() * 2)] * 64).repartition(16)
+    assert values(pages.extract(copies, "card")["card"], "pos", order="pos") == [0, 1]
+
+
 def test_each_layout_reads_headers_its_own_way(spark):
     cases = {
         "SATURDAY 21 JUNE": ("21/06/2025", None, "21/06/2025"),
@@ -132,7 +154,7 @@ def test_list_items_stay_when_their_parts_are_missing(spark):
         div("ScheduleListItem"),
         div("ScheduleListItem", div("ScheduleListItem_location", " "), stray_count),
     )
-    found = pages.list_items(frame(spark, PAGES, [page("list", html)]))
+    found = items_of(spark, [page("list", html)])
     assert values(found, "date", "time", "location", "availability", order="pos") == [
         (None, None, "Location not specified", "Not specified"),
         (None, None, "", "Not specified"),
@@ -143,7 +165,7 @@ def test_cards_take_the_header_above_them_on_their_own_page(spark):
     header = div("ScheduleListGroup_header", "FRIDAY 9 MAY")
     skipped = card("Reform Flow") + card(css="ScheduleListItem") + card(button="")
     stored = [page("card", card() + header + skipped + card() * 2), page("card", card(), 2)]
-    found = pages.card_items(frame(spark, PAGES, stored))
+    found = items_of(spark, stored)
     assert values(found, "date", order=["page_id", "pos"]) == ["", "09/05/2025", "09/05/2025", ""]
 
 
@@ -153,7 +175,7 @@ def test_pop_up_lines_are_told_apart_by_shape(spark):
         *("Welkom bij ons pilates huis", "Pilates I", "Pilates II"),
     )
     html = div("modal-content") + div("modal-content", div("modal-body", body)) * 150
-    found = pages.modal_items(frame(spark, PAGES, [page("modal", html)]))
+    found = items_of(spark, [page("modal", html)])
     fields = values(found, "date", "time", "capacity", "instructor", "description")
     assert fields == [("", "10:00-10:50", "3/4", "Sophie", "Pilates I")] * 150
 
@@ -161,7 +183,7 @@ def test_pop_up_lines_are_told_apart_by_shape(spark):
 def test_grid_cells_are_cut_at_button_labels(spark):
     cells = [lines("a", "RESERVEER", "a", "b", "RESERVEER"), *[""] * 12, lines("WACHTLIJST", "c")]
     html = div("bs-week-card", *(div(pages.WEEK_CELLS[0], cell) for cell in cells))
-    found = pages.grid_items(frame(spark, PAGES, [page("grid", html, page_no=2)] * 2))
+    found = items_of(spark, [page("grid", html, page_no=2)] * 2)
     assert values(found, "week_day", "date", "details", "status", order="pos") == [
         ("Week 2 Maandag", "19/05/2025", ["a"], "RESERVEER"),
         ("Week 2 Maandag", "19/05/2025", ["b"], None),
@@ -173,14 +195,64 @@ def test_a_capture_reports_on_its_sources_and_is_not_loaded_twice(spark, store,
     unreadable = page("card", f"&#{'9' * 5000};", 2, run_id="broken", source="card-b")
     stored = frame(spark, PAGES, [page("card", card() * 2), unreadable])
     capture(store, stored, "card", git_sha="abc")
-    reports = capture(store, stored, "card").reports()
+    reports = capture(store, stored, "card").findings
 
     assert len(set(values(store.read(BRONZE), "id"))) == store.read(BRONZE).count() == 2
     assert values(store.read(RUNS), "run_id", "git_sha") == [("run", "abc")]
     assert dict(values(reports["source_yield"], "source", "items")) == {"card-a": 2, "card-b": 0}
     assert values(reports["missing_fields"], "field", "first_positions") == [("date", [0, 1])]
     assert values(reports["addresses"], "address") == ["Hall"]
-    assert "Source gave no items" in caplog.text and "Items lack a field" in caplog.text
+    assert "1 sources gave no items" in caplog.text and "missing_fields: 1 rows" in caplog.text
+
+
+def test_all_findings_are_stored_at_the_default_log_level(spark, store, tmp_path):
+    stored = [
+        page("card", card().replace("Hall", f"Hall {n}"), n, run_id=f"run {n}") for n in range(45)
+    ]
+    capture(store, frame(spark, PAGES, stored), "card")
+    [folder] = (tmp_path / "store/_findings").iterdir()
+    for name in ("addresses", "missing_fields"):
+        assert spark.read.parquet(f"{folder}/{name}.parquet").count() == 45
+
+
+@pytest.mark.parametrize("layouts", [("list", "studio"), ("studio", "list")], ids="-".join)
+def test_both_layouts_of_a_capture_are_loaded_once(spark, store, sample_dir, layouts):
+    stored = spark.read.parquet(f"{sample_dir}/{PAGES.name}.parquet")
+    for layout in (*layouts, layouts[0]):
+        capture_layouts(store, stored, layout)
+    expected = [
+        (row["page_id"], row["pos"], row["run_id"])
+        for name in layouts
+        for row in read_one_by_one(sample_dir, page_reader.READERS[name], name, ("page_id", "run_id"))
+    ]
+    bronze = store.read(BRONZE_WITH_ORIGIN)
+    assert sorted(values(bronze, "page_id", "pos", "run_id")) == sorted(expected)
+    assert len(set(values(bronze, "id"))) == len(expected)
+    assert sorted(values(store.read(RUNS), "run_id")) == sorted({row[2] for row in expected})
+
+
+def test_pages_are_loaded_once_across_the_fallback_and_the_archive(spark, store, tmp_path):
+    rows = [page(name, day_group(name), id, source="list-a") for id, name in enumerate(pages.EXTRACTORS)]
+    stored, folder = frame(spark, PAGES, rows), str(tmp_path / "fallback")
+    for layout in ("list", "studio"):
+        capture_layouts(None, stored, layout, fallback=folder)
+    capture_layouts(store, stored, "list")
+    ingest.load_fallback(store, folder)
+    assert values(store.read(BRONZE_WITH_ORIGIN), "page_id", order="id") == [0, 1]
+
+    maintenance.archive_runs(store, Store(spark, str(tmp_path / "archive")), at("06-01"))
+    capture_layouts(store, stored, "list")
+    assert store.read(BRONZE).isEmpty()
+
+
+@pytest.mark.parametrize("partitions", [2, 8])
+def test_ids_follow_the_pages_whatever_the_partitioning(cluster_like, tmp_path, partitions):
+    cluster_like.conf.set("spark.sql.shuffle.partitions", partitions)
+    html = div("modal-content", div("modal-body", lines("Kim"))) * 3
+    store = Store(cluster_like, str(tmp_path))
+    capture(store, frame(cluster_like, PAGES, [page("modal", html, -n) for n in range(40)]), "modal")
+    places = values(store.read(BRONZE_WITH_ORIGIN), "page_id", "pos", order="id")
+    assert places == [(n, pos) for n in range(-39, 1) for pos in range(3)]
 
 
 def test_captures_saved_without_a_store_can_be_loaded_later(spark, store, tmp_path):

@@ -1,8 +1,11 @@
 """The store, loading into it, and housekeeping."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotlake.plans import ingest, maintenance
 from slotlake.queries.loading import files_to_scorecard
@@ -11,7 +14,15 @@ from slotlake.sources.database import Database
 from slotlake.sources.fallback import read_fallback
 from slotlake.sources.folder import MissingColumnsError, TableFolder
 from slotlake.sources.store import ConflictError, Store
-from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, RAW_ITEMS, RUNS, SILVER, STORED_TABLES
+from slotlake.tables import (
+    BRONZE,
+    BRONZE_WITH_ORIGIN,
+    CAPTURE_FILES,
+    RAW_ITEMS,
+    RUNS,
+    SILVER,
+    STORED_TABLES,
+)
 from tests.support import (
     assert_same_rows,
     at,
@@ -53,6 +64,21 @@ def test_changes_may_overlap_only_on_different_tables(spark, store):
     assert values(store.read(RUNS), "run_id", order="run_id") == ["first", "second"]
 
 
+def test_jobs_that_publish_at_the_same_moment_both_succeed(store):
+    together = Barrier(2)
+
+    def publish(table):
+        for trial in range(50):
+            with store.change() as change:
+                change.folders[table] = [*change.folders.get(table, []), f"{table}/{trial}"]
+                together.wait(timeout=60)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(publish, "ab"))
+    assert store.current().folders == {t: [f"{t}/{trial}" for trial in range(50)] for t in "ab"}
+    assert store.current().number == 100
+
+
 def test_reading_from_a_time_on_lists_no_earlier_weeks(spark, store):
     times = ["06-01 23:59", "06-02 00:00", "06-04 00:00", "06-09 00:00"]
     rows = [snapshot(id, scraped_at=at(time)) for id, time in enumerate(times)]
@@ -124,6 +150,38 @@ def test_a_folder_of_captures_is_imported_once(spark, store, tmp_path):
     assert values(store.read(RUNS), "git_sha") == ["migration"] * 4
 
 
+def test_empty_and_hidden_files_are_imported_too(spark, store, tmp_path):
+    names = ["feed-a_2.json", "_feed_1.json", "_old/feed-a_1.json", "a/.b/c.json", "_k=v/d.json"]
+    for name in names:
+        write_file(tmp_path / "saved" / name, json.dumps({"title": name}), at("06-01 10:00"))
+    empty = [f"june/feed-a_{n:02d}.json" for n in range(25)]
+    for name in (*empty, "_notes.txt"):
+        write_file(tmp_path / "saved" / name, "", at("06-01 10:00"))
+
+    outcome = ingest.import_files(store, read_capture_folder(spark, str(tmp_path / "saved")))
+    assert (outcome.files_read, store.read(RUNS).count()) == (30, 30)
+    found = values(store.read(BRONZE_WITH_ORIGIN), "file_path", "class_name", "scraped_at", order="id")
+    assert found == [(name, name, at("06-01 10:00")) for name in sorted(names)]
+    [stored] = (tmp_path / "store/_findings").glob("*/invalid_files.parquet")
+    assert values(spark.read.parquet(str(stored)), "file_path", order="file_path") == empty
+
+
+def test_a_file_is_read_once_and_not_again_after_archiving(spark, store, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read_file(_path):
+        reads.add(1)
+        return '{"title": "Flow"}'
+
+    listed = frame(spark, CAPTURE_FILES, [{"file_path": "feed-a_20250501_080000.json"}])
+    files = listed.withColumn("content", F.udf(read_file)("file_path"))
+    archive = Store(spark, str(tmp_path / "archive"))
+    for _ in range(2):
+        ingest.import_files(store, files)
+        maintenance.archive_runs(store, archive, at("06-01 00:00"))
+    assert (store.read(BRONZE).count(), archive.read(BRONZE).count(), reads.value) == (0, 1, 1)
+
+
 def test_queries_read_captures_from_real_files_too(spark, tmp_path):
     content = '{"results": [{"title": "Flow", "available": "4 of 5"}]}'
     write_file(tmp_path / "capture_files/june/feed-a_latest.json", content, at("06-01 10:00"))
