@@ -25,6 +25,7 @@ _LAST_BAND = 4
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 _MIN_SPREAD_PCT = 5.0
+_LIMIT = 200
 
 
 def measure(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
@@ -46,18 +47,32 @@ def _days_between(earlier: str, later: str) -> Column:
 def learn_norms(measured: DataFrame, min_readings: int = 20) -> DataFrame:
     """Per source and lead band, the ``usual_`` value and the ``_spread`` of each measure.
 
-    Both are null with fewer than ``min_readings`` values. Measures are taken in whole points
-    within fixed limits, so the exact quartiles of any studio need only a few hundred counters.
+    A source with fewer than ``min_readings`` values in a band takes the norm of all sources in it,
+    or failing that, of all bands. Measures are rounded to whole points, and extremes are moved in
+    to a limit without losing their rank. The quartiles thus need only a few hundred counters.
     """
+
+    def quartiles(*keys: str, least: int = min_readings) -> DataFrame:
+        figures = []
+        for name in MEASURES:
+            value = F.col(name)
+            points = F.rint(F.when(F.abs(value) > _LIMIT, F.signum(value) * _LIMIT).otherwise(value))
+            found = F.when(F.count(points) >= least, F.percentile(points, [0.25, 0.5, 0.75]))
+            figures.append(found.alias(name))
+        return measured.groupBy(*keys).agg(F.struct(*figures).alias("quartiles"))
+
+    # There is one row for each of the five bands.
+    pooled = F.broadcast(quartiles("lead_band").withColumnRenamed("quartiles", "of_band"))
+    candidates = quartiles("source", "lead_band").join(pooled, "lead_band")
     statistics = []
     for name in MEASURES:
-        points = F.when(F.col(name).between(-200, 200), F.rint(name))
-        quartiles = F.when(F.count(points) >= min_readings, F.percentile(points, [0.25, 0.5, 0.75]))
+        chosen = F.coalesce(*(f"{level}.{name}" for level in ("quartiles", "of_band", "of_all")))
         statistics += [
-            quartiles[1].alias(f"usual_{name}"),
-            ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN).alias(f"{name}_spread"),
+            chosen[1].alias(f"usual_{name}"),
+            ((chosen[2] - chosen[0]) / _QUARTILE_SPAN).alias(f"{name}_spread"),
         ]
-    return measured.groupBy("source", "lead_band").agg(*statistics)
+    candidates = candidates.withColumn("of_all", quartiles(least=1).scalar())
+    return candidates.select("source", "lead_band", *statistics)
 
 
 def flag(measured: DataFrame, norms: DataFrame, threshold: float = 5.0) -> DataFrame:

@@ -4,12 +4,12 @@ Both tasks are generalised linear models over the same features: how far the cla
 had come, and how earlier classes of its studio and of its weekly slot ended. Fitting takes a few
 passes over one row per class, and scoring is a join and a dot product.
 
-A saved model is two Parquet tables: ``records`` of past outcomes, and the fitted ``weights``.
+A saved model is two Parquet tables: ``records`` of past outcomes, and the fitted ``weights``. A
+backtest adds its held-out errors as ``errors.parquet``.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -18,7 +18,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.findings import log_rows
+from slotlake.findings import save_findings
 from slotlake.functions.occupancy import count_pct
 from slotlake.operators.bookings import CLASS_KEY, is_full, readings
 from slotlake.operators.groups import recency, salted_join
@@ -36,8 +36,6 @@ _REGULARISATION = 0.001
 _RECORD_SCHEMA = "source string, weekly_slot string, classes bigint, fill double, full double"
 _WEIGHT_SCHEMA = "intercept double, weights array<double>"
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Task:
@@ -142,8 +140,7 @@ def backtest(snapshots: DataFrame, task: Task, cutoff: datetime, path: str) -> B
     training = ended.where(F.col("start_ts") < cutoff)
     train(training, task, path)
     scored = score(ended.where(F.col("start_ts") >= cutoff), task, path)
-    errors = _errors(scored, training, task)
-    log_rows(logger, logging.INFO, "Held-out error", errors)
+    errors = save_findings(_errors(scored, training, task), path, "errors")
     return Backtest(scored.select(*CLASS_KEY, task.outcome, task.prediction), errors)
 
 
@@ -182,11 +179,9 @@ def _with_records(classes: DataFrame, path: str) -> DataFrame:
     sums = F.struct("classes", "fill", "full")
     studios = records.where(F.isnull("weekly_slot")).select("source", sums.alias("studio"))
     slots = records.select("source", "weekly_slot", sums.alias("slot"))
-    return (
-        salted_join(classes, studios, ["source"], "left", spread_by=CLASS_KEY)
-        .withColumn("weekly_slot", _weekly_slot())
-        .join(slots, ["source", "weekly_slot"], "left")
-    )
+    slotted = classes.withColumn("weekly_slot", _weekly_slot())
+    with_slot = salted_join(slotted, slots, ["source", "weekly_slot"], "left", spread_by=CLASS_KEY)
+    return salted_join(with_slot, studios, ["source"], "left", spread_by=CLASS_KEY)
 
 
 def _usual(record: str, outcome: str, assumed: Column | float) -> Column:

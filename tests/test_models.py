@@ -11,9 +11,24 @@ from slotlake.models import anomalies, forecast
 from slotlake.models.forecast import ENDS_FULL, FINAL_FILL
 from slotlake.operators.bookings import CLASS_KEY
 from slotlake.queries.inputs import read
-from slotlake.queries.predictions import TRAINING_CUTOFF, forecast_final_fill, predict_full_classes
+from slotlake.queries.predictions import (
+    TRAINING_CUTOFF,
+    detect_occupancy_anomalies,
+    forecast_errors,
+    forecast_final_fill,
+    predict_full_classes,
+)
 from slotlake.tables import BRONZE
-from tests.support import assert_same_rows, at, frame, records, run_sql, snapshot, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    records,
+    run_sql,
+    snapshot,
+    values,
+    write_tables,
+)
 
 
 def backtest(snapshots, task, folder):
@@ -25,7 +40,7 @@ def test_models_clearly_beat_their_baselines(spark, test_data, tmp_path, task, p
     snapshots = read(spark, str(test_data / "sf0.1"), BRONZE)
     outcome = backtest(snapshots, task, tmp_path)
     pairs = values(outcome.predictions, task.outcome, task.prediction)
-    errors = dict(values(outcome.errors, "predictor", "error"))
+    errors = dict(values(spark.read.parquet(f"{tmp_path}/errors.parquet"), "predictor", "error"))
 
     highest = 1 if task.is_probability else 100
     assert len(pairs) > 1000 and all(0 <= predicted <= highest for _, predicted in pairs)
@@ -86,7 +101,7 @@ def test_a_model_without_training_classes_still_answers(spark, tmp_path):
     assert values(outcome.predictions, "ended_full", "probability") == [(False, pytest.approx(0.5))]
 
 
-def test_anomalies_depend_on_each_studios_own_habits(spark):
+def test_anomalies_depend_on_each_studios_own_habits(spark, tmp_path):
     rows = {}
     for source in ("counts booked", "counts free"):
         for number in range(40):
@@ -110,6 +125,37 @@ def test_anomalies_depend_on_each_studios_own_habits(spark):
     for key, (count, _) in planted.items():
         rows[key]["spots_available"] = count
 
-    found = anomalies.detect(frame(spark, BRONZE, list(rows.values())))
+    found = detect_occupancy_anomalies(spark, write_tables(tmp_path, {BRONZE: [*rows.values()]}))
     expected = {rows[key]["id"]: reason for key, (_, reason) in planted.items()}
     assert dict(values(found, "id", "reason")) == expected
+
+
+def test_small_studios_borrow_a_norm_and_extremes_keep_their_rank(spark):
+    rows = [("large", 0, float(fill), 1.0) for fill in [*range(10, 30), *[900] * 19]]
+    rows += [("small", 0, 0.0, None), ("small", 0, 0.0, None), ("small", 4, 900.0, None)]
+    measured = spark.createDataFrame(rows, "source string, lead_band int, fill double, pace double")
+    norms = anomalies.learn_norms(measured)
+    assert values(norms, "usual_fill", "usual_pace", order=["source", "lead_band"]) == [
+        (29.0, 1.0),
+        (28.0, 1.0),
+        (28.5, 1.0),
+    ]
+
+
+def test_the_errors_of_the_baselines(spark, tmp_path):
+    # Per class: its day, and its booked places of ten a week and an hour before the start.
+    classes = [("06-10", 2, 10), ("06-11", 2, 6), ("06-25", 3, 10), ("06-26", 4, 5)]
+    readings = [
+        {"start_ts": at(day), "scraped_at": at(day) - lead, "spots_available": count}
+        for day, early, late in classes
+        for lead, count in [(timedelta(days=7), early), (timedelta(hours=1), late)]
+    ]
+    rows = [snapshot(id, capacity=10, **reading) for id, reading in enumerate(readings)]
+    errors = forecast_errors(spark, write_tables(tmp_path, {BRONZE: rows}))
+    assert set(values(errors, "classes")) == {2} and errors.count() == 5
+    baselines = values(errors.where("predictor != 'model'"), "outcome", "predictor", "error")
+    assert sorted(baselines) == [
+        ("ended_full", "training_mean", 0.25),
+        ("final_fill", "newest_early_fill", 40.0),
+        ("final_fill", "training_mean", 25.0),
+    ]
