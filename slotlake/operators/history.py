@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from slotlake.functions.dates import following_midnight
 from slotlake.operators import merge
-from slotlake.operators.groups import newest_per_group, salted_join
+from slotlake.operators.groups import lookup_join, newest_per_group, salted_join
 from slotlake.operators.merge import CANCELLED, FROZEN, INSERTED, UNCHANGED, UPDATED
 from slotlake.sites import BUILT_IN_SITES, Sites
+from slotlake.tables import SILVER
 
 BACKFILL_CHUNK = timedelta(days=7)
 
@@ -59,21 +60,33 @@ def backfill_steps(winners: DataFrame, silver: DataFrame, as_of: datetime) -> Da
 
     All chunks are merged at ``as_of``, so a class that is over freezes in its first chunk.
     Winners of classes that are stored as past, or that are not newer than the stored row, are
-    passed over.
+    passed over. Only ids and times are shuffled to find that out.
     """
-    stored = silver.select("class_id", "is_past", "last_scraped_at")
-    is_stale = F.col("scraped_at") <= F.col("last_scraped_at")
-    compared = winners.join(stored, "class_id", "left").withColumn(
-        "passed_over", F.when(F.col("is_past"), FROZEN).when(is_stale, UNCHANGED)
+    stored = merge.stored_states(silver).drop("source")
+    is_stale = F.col("scraped_at") <= F.col("stored.last_scraped_at")
+    compared = (
+        winners.select("class_id", "chunk_no", "scraped_at", "start_ts")
+        .join(stored, "class_id", "left")
+        .withColumn("passed_over", F.when(F.col("stored.is_past"), FROZEN).when(is_stale, UNCHANGED))
     )
-    first_update = F.when(F.isnotnull("last_scraped_at") & (F.col("action") == INSERTED), UPDATED)
+    first_update = F.when(F.isnotnull("stored") & (F.col("action") == INSERTED), UPDATED)
     return in_sequence(compared, as_of, ["class_id", "passed_over"]).select(
-        *winners.columns,
+        *("class_id", "chunk_no", "stored"),
         F.coalesce("passed_over", first_update, "action").alias("action"),
         (F.col("is_final") & F.isnull("passed_over")).alias("is_final"),
     )
 
 
+def backfill_decisions(winners: DataFrame, steps: DataFrame, as_of: datetime) -> DataFrame:
+    """Insert or update each class with the winner that its :func:`backfill_steps` end on."""
+    finals = steps.where("is_final").select("class_id", "chunk_no", "stored")
+    chosen = lookup_join(winners, finals, ["class_id", "chunk_no"])
+    compared = merge.as_silver(chosen, as_of, keep=["stored"]).select(
+        "class_id", "stored", F.struct(*SILVER.columns).alias("new")
+    )
+    return merge.as_decisions(compared, F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED))
+
+
 def chunk_report(steps: DataFrame) -> DataFrame:
     """What each chunk reads, inserts, updates and finds frozen, given its winners' actions."""
     return steps.groupBy("chunk_no", "chunk_start").agg(
@@ -135,21 +148,24 @@ def _event(day: Column, action: Column) -> Column:
 
 
 def decide_from_days(
-    silver: DataFrame, candidates: DataFrame, first_day: datetime, as_of: datetime
+    silver: DataFrame, candidates: DataFrame, earliest: datetime, as_of: datetime
 ) -> DataFrame:
     """Decisions that bring ``silver`` to the state that daily refreshes would have reached.
 
-    ``silver`` must already reflect everything before ``first_day``. ``candidates`` are the
-    :func:`daily_winners` of all batches so far, from that day on. Late snapshots thus count under
-    their own day, and only the days since the earliest of them are reconsidered.
+    ``candidates`` are the :func:`daily_winners` of all batches so far, for the sources that are
+    reconsidered, and for each from its own ``first_day`` on; none is before ``earliest``.
+    ``silver`` must already reflect everything else. Late snapshots thus count under their own day.
     """
     winners = newest_per_group(candidates, ["class_id", "day"], merge.WINNER_COLUMNS)
     clock = following_midnight("scraped_at")
     final = merge.as_silver(in_sequence(winners, clock).where("is_final"), as_of, clock)
     # One date per calendar day, however many classes the source has.
-    capture_days = candidates.groupBy("source").agg(F.collect_set("day").alias("capture_days"))
+    capture_days = candidates.groupBy("source", "first_day").agg(
+        F.collect_set("day").alias("capture_days")
+    )
+    is_open = (F.col("start_ts") > earliest) & ~F.col("is_cancelled") & ~F.col("is_past")
     compared = salted_join(
-        merge.side_by_side(silver, final), capture_days, ["source"], spread_by=["class_id"]
+        merge.side_by_side(silver, final, is_open), capture_days, ["source"], spread_by=["class_id"]
     )
 
     def vanished(row: Column) -> Column:
@@ -159,7 +175,7 @@ def decide_from_days(
             & F.coalesce(following_midnight(day) < row["start_ts"], F.lit(False)),
         )
 
-    stored, new = F.col("stored"), F.col("new")
+    stored, new, first_day = F.col("stored"), F.col("new"), F.col("first_day")
     action = (
         F.when(stored.isNull(), INSERTED)
         .when(new.isNotNull() & stored["is_past"] & (stored["last_scraped_at"] < first_day), FROZEN)

@@ -3,6 +3,8 @@
 A merge has two steps. :func:`decide` compares the batch with a few columns of silver and yields
 one row per class concerned. :func:`apply_decisions` then rewrites just the rows that it is given,
 so a job need not touch partitions in which nothing changed.
+
+Neither step shuffles silver for a batch of usual size: it is filtered by the batch's ids instead.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.operators.groups import newest_per_group, salted_join, without_keys
+from slotlake.operators.classes import is_upcoming
+from slotlake.operators.frames import combine
+from slotlake.operators.groups import lookup_join, newest_per_group, salted_join, without_keys
 from slotlake.operators.identity import with_class_id
 from slotlake.operators.repair import repair
+from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.tables import PAYLOAD, SILVER
 
@@ -49,7 +54,8 @@ def new_snapshots(snapshots: DataFrame, runs: DataFrame, mark: datetime) -> Data
     Only the capture time counts, so an old capture that was imported late is left out.
     """
     run_details = runs.select("run_id", F.col("started_at").alias("run_started_at"), "git_sha")
-    return snapshots.where(F.col("scraped_at") > mark).join(run_details, "run_id")
+    recent = snapshots.where(F.col("scraped_at") > mark)
+    return salted_join(recent, run_details, ["run_id"], spread_by=["id"])
 
 
 def winners(
@@ -78,10 +84,12 @@ def starts_before(clock: Column | datetime) -> Column:
     return F.coalesce(F.col("start_ts") < clock, F.lit(False))
 
 
-def as_silver(chosen: DataFrame, as_of: datetime, clock: Column | None = None) -> DataFrame:
+def as_silver(
+    chosen: DataFrame, as_of: datetime, clock: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Winners as the silver rows that inserting them at ``as_of`` would give.
 
-    ``is_past`` compares the start with ``clock``, by default ``as_of``.
+    ``is_past`` compares the start with ``clock``, by default ``as_of``. Columns in ``keep`` stay.
     """
     return chosen.withColumns(
         {
@@ -94,51 +102,64 @@ def as_silver(chosen: DataFrame, as_of: datetime, clock: Column | None = None) -
             "source_snapshot_id": F.col("id"),
             "raw_data": F.col("raw"),
         }
-    ).select(*SILVER.columns)
+    ).select(*SILVER.columns, *keep)
 
 
-def side_by_side(silver: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per class: its ``source``, its ``stored`` flags and times, and its ``new`` row."""
-    flags_and_times = F.struct(
-        "source", "start_ts", "last_scraped_at", "source_snapshot_id", "is_cancelled", "is_past"
-    )
-    stored = silver.select("class_id", flags_and_times.alias("stored"))
-    new = incoming.select("class_id", F.struct(*SILVER.columns).alias("new"))
-    return stored.join(new, "class_id", "full").withColumn(
-        "source", F.coalesce("stored.source", "new.source")
+def stored_states(silver: DataFrame) -> DataFrame:
+    """Each class's ``source``, and as ``stored`` the few columns that decisions depend on."""
+    stored = F.struct(
+        *("source", "start_ts", "first_seen_at", "last_scraped_at"),
+        *("source_snapshot_id", "is_cancelled", "is_past"),
     )
+    return silver.select("class_id", "source", stored.alias("stored"))
+
+
+def side_by_side(silver: DataFrame, incoming: DataFrame, is_open: Column | None) -> DataFrame:
+    """One row per class concerned: its ``source``, its ``stored`` state and its ``new`` row.
+
+    Those are the ``incoming`` classes, and the stored ones of their sources that meet ``is_open``.
+    """
+    new = checkpoint(incoming.select("class_id", "source", F.struct(*SILVER.columns).alias("new")))
+    known = lookup_join(stored_states(silver), new.select("class_id"), ["class_id"], "left_semi")
+    compared = new.join(known.drop("source"), "class_id", "left")
+    if is_open is None:
+        return compared
+    candidates, sources = stored_states(silver.where(is_open)), new.select("source").distinct()
+    of_sources = lookup_join(candidates, sources, ["source"], "left_semi", spread_by=["class_id"])
+    return combine(compared, of_sources.join(new.select("class_id"), "class_id", "left_anti"))
 
 
 def as_decisions(compared: DataFrame, action: Column) -> DataFrame:
-    """The rows of :func:`side_by_side` that are in the batch or change, with their ``action``."""
-    decisions = compared.select(
-        "class_id", action.alias("action"), F.col("stored.start_ts").alias("stored_start"), "new"
-    )
+    """The rows of :func:`side_by_side` that are in the batch or change, with their ``action``.
+
+    ``new`` becomes the row to store: a known class keeps its source and first sighting.
+    """
+    new = F.col("new")
+    for name in ("source", "first_seen_at"):
+        new = new.withField(name, F.coalesce(f"stored.{name}", f"new.{name}"))
+    decisions = compared.select("class_id", action, "stored.start_ts", new)
+    decisions = decisions.toDF("class_id", "action", "stored_start", "new")
     return decisions.where(F.isnotnull("new") | (F.col("action") != UNCHANGED))
 
 
 def decide(
-    silver: DataFrame, incoming: DataFrame, as_of: datetime, captured: DataFrame | None = None
+    silver: DataFrame, incoming: DataFrame, as_of: datetime, cancel: bool = False
 ) -> DataFrame:
     """What happens to each class when the silver rows ``incoming`` meet the stored ones.
 
     An unknown class is inserted. A stored one is frozen once its stored ``is_past`` is set, and
-    is otherwise updated by a strictly newer observation, which makes replays harmless. A future
-    class that the batch lacks is cancelled if its source occurs in ``captured``.
+    is otherwise updated by a strictly newer observation, which makes replays harmless. With
+    ``cancel``, a future class that the batch lacks is cancelled if its source occurs in the batch.
     """
-    compared = side_by_side(silver, incoming)
     action = (
         F.when(F.isnull("stored"), INSERTED)
-        .when(F.isnotnull("new") & F.col("stored.is_past"), FROZEN)
+        .when(F.isnull("new"), CANCELLED)
+        .when(F.col("stored.is_past"), FROZEN)
         .when(F.col("new.last_scraped_at") > F.col("stored.last_scraped_at"), UPDATED)
+        .otherwise(UNCHANGED)
     )
-    if captured is not None:
-        is_open = (F.col("stored.start_ts") > as_of) & ~F.col("stored.is_cancelled")
-        sources = captured.select("source", F.lit(True).alias("was_captured")).distinct()
-        concerned = compared.where(F.isnotnull("new") | is_open)
-        compared = salted_join(concerned, sources, ["source"], "left", spread_by=["class_id"])
-        action = action.when(F.isnull("new") & F.col("was_captured"), CANCELLED)
-    return as_decisions(compared, action.otherwise(UNCHANGED))
+    compared = side_by_side(silver, incoming, is_upcoming(as_of) if cancel else None)
+    return as_decisions(compared, action)
 
 
 def missed_snapshots(
@@ -161,33 +182,27 @@ def missed_snapshots(
 
 
 def apply_decisions(silver: DataFrame, decisions: DataFrame, as_of: datetime) -> DataFrame:
-    """``silver`` after the decisions, with each row's ``action``. No class is ever deleted."""
+    """``silver`` after the decisions, which are read several times. No class is ever deleted."""
     action = F.col("action")
-    stored = silver.select("class_id", F.struct(*SILVER.columns).alias("old"))
-    updated = (
-        F.col("new")
-        .withField("source", F.col("old.source"))
-        .withField("first_seen_at", F.col("old.first_seen_at"))
-    )
-    cancelled = (
-        F.col("old")
-        .withField("is_cancelled", F.lit(True))
-        .withField("last_updated_at", F.lit(as_of))
-    )
-    row = (
-        F.when(action == INSERTED, F.col("new"))
-        .when(action == UPDATED, updated)
-        .when(action == CANCELLED, cancelled)
-        .otherwise(F.col("old"))
-    )
-    return stored.join(decisions, "class_id", "full").select(
-        F.inline(F.array(row)), F.coalesce(action, F.lit(UNCHANGED)).alias("action")
+    touched = decisions.where(action.isin(UPDATED, CANCELLED)).select("class_id", "action")
+    cancelled = {"is_cancelled": True, "last_updated_at": as_of}
+    staying = (
+        lookup_join(silver, touched, ["class_id"], "left")
+        .where(~action.eqNullSafe(UPDATED))
+        .withColumns(
+            {
+                name: F.when(action == CANCELLED, F.lit(value)).otherwise(F.col(name))
+                for name, value in cancelled.items()
+            }
+        )
     )
+    arriving = decisions.where(action.isin(INSERTED, UPDATED)).select("new.*")
+    return staying.select(*SILVER.columns).union(SILVER.by_period(arriving))
 
 
 def with_actions(silver: DataFrame, decisions: DataFrame) -> DataFrame:
     """Label each row of an already merged silver with the ``action`` that the merge took on it."""
-    labelled = silver.join(decisions.select("class_id", "action"), "class_id", "left")
+    labelled = lookup_join(silver, decisions.select("class_id", "action"), ["class_id"], "left")
     return labelled.fillna({"action": UNCHANGED})
 
 

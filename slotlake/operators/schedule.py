@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.operators.groups import first_per_group, newest_first, number_rows
+from slotlake.operators.groups import first_per_group, newest_first, number_rows, salted_join
 from slotlake.session import checkpoint
 
 
@@ -15,13 +15,14 @@ def latest_schedule(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Each item as its most recently started run saw it.
 
     An item is a source, ``item_uid`` and start. Most sites give no id, so their simultaneous
-    classes fall together here; silver tells them apart.
+    classes fall together here; silver tells them apart. Winners are picked by their keys alone,
+    and their rows are then fetched by id.
     """
-    with_run_start = snapshots.join(runs.select("run_id", "started_at"), "run_id")
-    latest = first_per_group(
-        with_run_start, ["source", "item_uid", "start_ts"], newest_first("started_at")
-    )
-    return latest.select(*snapshots.columns)
+    item = ["source", "item_uid", "start_ts"]
+    narrow, starts = snapshots.select("id", "run_id", *item), runs.select("run_id", "started_at")
+    with_run_start = salted_join(narrow, starts, ["run_id"], spread_by=["id"])
+    latest = first_per_group(with_run_start, item, newest_first("started_at"))
+    return snapshots.join(latest.select("id"), "id", "left_semi").select(*snapshots.columns)
 
 
 def upcoming_schedule(snapshots: DataFrame, runs: DataFrame, as_of: datetime) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from slotlake.operators import history, merge
 from slotlake.operators.frames import spread
+from slotlake.operators.groups import without_keys
 from slotlake.operators.merge import CANCELLED, CHANGING_ACTIONS, INSERTED, UPDATED
-from slotlake.operators.schedule import bronze_extent
-from slotlake.session import checkpoint
+from slotlake.session import checkpoint, materialize
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.store import Change, Store
 from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, REFRESH_LOG, RUNS, SILVER
@@ -39,10 +39,16 @@ class Counts:
 
 @dataclass(frozen=True)
 class Refresh:
-    """What a merge did: its counters, and the new silver with each row's ``action``."""
+    """What a merge did: its counters, its decisions and the new silver."""
 
     counts: Counts
-    classes: DataFrame
+    decisions: DataFrame
+    silver: DataFrame
+
+    @property
+    def classes(self) -> DataFrame:
+        """The new silver with each row's ``action``."""
+        return merge.with_actions(self.silver, self.decisions)
 
 
 def refresh(
@@ -64,9 +70,8 @@ def refresh(
         recent = change.read(BRONZE, since=mark).where(F.col("scraped_at") > mark)
         batch = merge.registered(recent, change.read(RUNS))
         incoming = merge.as_silver(merge.winners(batch, sites), as_of)
-        outcome = write_decisions(
-            change, merge.decide(change.read(SILVER), incoming, as_of, captured=batch), as_of
-        )
+        decisions = merge.decide(change.read(SILVER), incoming, as_of, cancel=True)
+        outcome = write_decisions(change, decisions, as_of)
         log_run(change, run_name, as_of, outcome.counts)
     return outcome
 
@@ -84,20 +89,16 @@ def backfill(
     """
     run_name = _default_name("silver_backfill", as_of)
     with _logging_failure(store, run_name, as_of) as change:
-        bronze, silver = change.read(BRONZE), change.read(SILVER)
-        earliest, latest, total, _ = bronze_extent(bronze, as_of).first()
-        logger.info("Backfilling from %d snapshots captured from %s to %s", total, earliest, latest)
-
-        snapshots = merge.registered(spread(bronze, "id"), change.read(RUNS))
-        origin = (earliest or as_of).astimezone(UTC)
-        winners = history.chunk_winners(snapshots, origin, chunk, sites)
-        final = F.when(F.col("is_final"), F.struct("class_id", *merge.WINNER_COLUMNS))
-        steps = checkpoint(
-            history.backfill_steps(winners, silver, as_of).select("action", final.alias("final"))
-        )
-        incoming = merge.as_silver(steps.where(F.isnotnull("final")).select("final.*"), as_of)
-        decisions = merge.decide(silver, incoming, as_of)
-        change.replace(SILVER, merge.apply_decisions(silver, decisions, as_of))
+        bronze = change.read(BRONZE)
+        per_run = checkpoint(bronze.groupBy("run_id").agg(F.min("scraped_at").alias("earliest")))
+        origin = (per_run.agg(F.min("earliest")).first()[0] or as_of).astimezone(UTC)
+        logger.info("Backfilling from the snapshots captured since %s", origin)
+
+        unknown = per_run.join(change.read(RUNS), "run_id", "left_anti")
+        snapshots = without_keys(spread(bronze, "id"), unknown, "run_id", spread_by=["id"])
+        winners = materialize(history.chunk_winners(snapshots, origin, chunk, sites), "winners")
+        steps = checkpoint(history.backfill_steps(winners, change.read(SILVER), as_of))
+        write_decisions(change, history.backfill_decisions(winners, steps, as_of), as_of)
         counts = Counts(*steps.agg(F.count("*"), *merge.action_counts(INSERTED, UPDATED)).first())
         log_run(change, run_name, as_of, counts)
     return counts
@@ -114,7 +115,8 @@ def rebuild(
     with _logging_failure(store, run_name, as_of) as change:
         bronze = spread(change.read(BRONZE_WITH_ORIGIN), "id")
         snapshots = merge.registered(bronze, change.read(RUNS))
-        change.replace(SILVER, merge.as_silver(merge.winners(snapshots, sites, ties=ties), as_of))
+        newest = merge.as_silver(merge.winners(snapshots, sites, ties=ties), as_of)
+        change.replace(SILVER, SILVER.by_period(newest))
         classes = change.read(SILVER).count()
         counts = Counts(processed=classes, inserted=classes)
         log_run(change, run_name, as_of, counts)
@@ -134,20 +136,23 @@ def write_decisions(change: Change, decisions: DataFrame, as_of: datetime) -> Re
         ),
     ).first()
     if months:
-        changes = decisions.where(action.isin(*CHANGING_ACTIONS))
-        merged = merge.apply_decisions(change.read(SILVER, periods=months), changes, as_of)
+        merged = merge.apply_decisions(change.read(SILVER, periods=months), decisions, as_of)
         change.replace(SILVER, merged, months)
-    return Refresh(Counts(*counters), merge.with_actions(change.read(SILVER), decisions))
+    return Refresh(Counts(*counters), decisions, change.read(SILVER))
 
 
 def log_run(change: Change, run_name: str, as_of: datetime, outcome: Counts | Exception) -> None:
-    """Append the log row of a run that completed with these counts, or failed with this error."""
+    """Append the log row of a run that completed with these counts, or failed with this error.
+
+    It has the real time at which the run started. ``as_of`` counts as its completion, because the
+    next refresh goes on from there.
+    """
     failed = isinstance(outcome, Exception)
     counters = {} if failed else asdict(outcome)
     values = {
         "run_id": run_name,
         "source": "all",
-        "started_at": as_of,
+        "started_at": change.started_at,
         "completed_at": as_of,
         **{f"records_{field.name}": counters.get(field.name) for field in fields(Counts)},
         "status": "failed" if failed else "completed",

@@ -15,7 +15,7 @@ from slotlake.plans import reporting
 from slotlake.queries.inputs import AS_OF, read, read_for_parsing
 from slotlake.queries.studies import clean_class_dates
 from slotlake.sites import CARD, belongs_to
-from slotlake.tables import BRONZE, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER
+from slotlake.tables import BRONZE, RAW_ITEMS, REFRESH_LOG, REFRESH_LOG_32_BIT, RUNS, SILVER
 
 
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def count_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest refreshes and the five newest failures."""
-    log = read(spark, data_dir, REFRESH_LOG).select(
+    log = read(spark, data_dir, REFRESH_LOG_32_BIT).select(
         "id", "run_id", "started_at", "completed_at", "status", "records_processed",
         "records_inserted", "records_updated", "records_cancelled", "error_message",
     )

@@ -12,7 +12,15 @@ from slotlake.plans import ingest, maintenance, silver
 from slotlake.queries.inputs import AS_OF, read, read_for_parsing, working_copy
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store
-from slotlake.tables import BRONZE, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER, STORED_TABLES
+from slotlake.tables import (
+    BRONZE,
+    RAW_ITEMS,
+    REFRESH_LOG,
+    REFRESH_LOG_32_BIT,
+    RUNS,
+    SILVER,
+    STORED_TABLES,
+)
 
 ARCHIVE_BEFORE = datetime(2025, 6, 16, tzinfo=UTC)
 
@@ -115,6 +123,6 @@ def archive_old_snapshots(
 
 def copy_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the four stored tables to a new store, and describe what arrived there."""
-    target = Store.scratch(spark)
-    maintenance.copy_tables(TableFolder(spark, data_dir), target)
-    return maintenance.describe_tables(target)
+    target, tables = Store.scratch(spark), (RUNS, BRONZE, SILVER, REFRESH_LOG_32_BIT)
+    maintenance.copy_tables(TableFolder(spark, data_dir), target, tables=tables)
+    return maintenance.describe_tables(target, tables)

@@ -73,4 +73,4 @@ def capture_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture every site and report its pages and items, which exposes a site that broke."""
-    return capture(Store.scratch(spark), read(spark, data_dir, PAGES)).source_yield()
+    return capture(Store.scratch(spark), read(spark, data_dir, PAGES)).findings["source_yield"]

@@ -93,13 +93,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_made(rows: DataFrame, operator: str) -> list[int]:
+def rows_made(rows: DataFrame, operator: str, metric: str = "numOutputRows") -> list[int]:
     """After ``collect``, the number of rows that each such operator of the plan returned."""
     counts, waiting = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while waiting:
         node = waiting.pop()
         if node.nodeName() == operator:
-            counts.append(node.metrics().apply("numOutputRows").value())
+            counts.append(node.metrics().apply(metric).value())
         if node.nodeName().endswith("QueryStage"):
             waiting.append(node.plan())
         waiting += [node.children().apply(i) for i in range(node.children().size())]

@@ -1,6 +1,6 @@
 """The merge rules, and the jobs that apply them."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +8,19 @@ from pyspark.sql import functions as F
 from slotlake.operators import history, merge
 from slotlake.plans import silver
 from slotlake.plans.silver import Counts
+from slotlake.sources.folder import TableFolder
 from slotlake.tables import BRONZE, REFRESH_LOG, RUNS, SILVER
-from tests.support import at, frame, records, run, silver_row, snapshot, values
+from tests.support import (
+    at,
+    frame,
+    physical_plan,
+    records,
+    rows_made,
+    run,
+    silver_row,
+    snapshot,
+    values,
+)
 
 NOW = at("06-10 12:00")
 AHEAD, OVER = at("06-11 09:00"), at("06-09 09:00")
@@ -33,7 +44,9 @@ SCENARIO = {
 }
 
 
-def test_every_merge_rule(spark):
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_every_merge_rule(request, session):
+    spark = request.getfixturevalue(session)
     fresh = dict.fromkeys(["first_seen_at", "last_updated_at", "last_scraped_at"], NOW)
     stored, batch, expected = [], [], {}
     for name, (old, new, action) in SCENARIO.items():
@@ -47,7 +60,8 @@ def test_every_merge_rule(spark):
         expected[name] = {**dict.fromkeys(SILVER.columns), **outcome, "action": action}
 
     state, incoming = frame(spark, SILVER, stored), frame(spark, SILVER, batch)
-    merged = merge.apply_decisions(state, merge.decide(state, incoming, NOW, incoming), NOW)
+    decisions = merge.decide(state, incoming, NOW, cancel=True)
+    merged = merge.with_actions(merge.apply_decisions(state, decisions, NOW), decisions)
     assert {row["class_id"]: row for row in records(merged)} == expected
 
 
@@ -88,6 +102,28 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, store):
     assert log == [(1, "silver_agg_20250610_120000", 3), (2, "second", 2)]
 
 
+def test_a_small_batch_shuffles_none_of_the_history(spark, store):
+    history_rows = [silver_row(str(n), start_ts=OVER, is_past=True) for n in range(5000)]
+    store.write({SILVER: frame(spark, SILVER, history_rows)}, "append")
+    batch = frame(spark, SILVER, [silver_row("7"), silver_row("new")])
+    decisions = merge.decide(store.read(SILVER), batch, NOW, cancel=True)
+    merged = merge.apply_decisions(store.read(SILVER), decisions, NOW)
+    assert (len(decisions.collect()), len(merged.collect())) == (2, 5001)
+    for rows in (decisions, merged):
+        assert "FullOuter" not in physical_plan(rows)
+        assert max(rows_made(rows, "Exchange", "shuffleRecordsWritten")) <= 2
+
+
+def test_the_log_takes_huge_counts_and_the_real_start(spark, store, test_data):
+    store.link(TableFolder(spark, str(test_data / "sf0.001")), REFRESH_LOG)
+    before = datetime.now(UTC)
+    with store.change() as change:
+        silver.log_run(change, "huge", NOW, Counts(processed=3_000_000_000))
+    *earlier, newest = records(store.read(REFRESH_LOG).orderBy("id"))
+    assert (newest["records_processed"], newest["completed_at"]) == (3_000_000_000, NOW)
+    assert earlier and before <= newest["started_at"] <= datetime.now(UTC)
+
+
 def test_a_failed_refresh_is_logged_and_the_next_one_catches_up(spark, store, monkeypatch):
     write_decisions = silver.write_decisions
 
@@ -129,6 +165,9 @@ def test_a_backfill_freezes_early_and_a_rebuild_takes_the_newest(spark, store):
     load(spark, store, seen(9, "ahead", "07-01 09:00", "05-20 08:00", spots_available=9))
     assert silver.backfill(store, NOW) == Counts(processed=5, updated=1)
     assert counts() == {"over": 1, "ahead": 9}
+    folders = store.current().folders[SILVER.name]
+    assert silver.backfill(store, NOW) == Counts(processed=5)
+    assert store.current().folders[SILVER.name] == folders
     silver.rebuild(store, NOW)
     assert counts() == {"over": 2, "ahead": 9}
 
