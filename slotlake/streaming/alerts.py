@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotlake.operators.bookings import CLASS_KEY, readings, reopened
+from slotlake.operators.groups import lookup_join, without_keys
 from slotlake.session import checkpoint
 from slotlake.sources.store import Change, Store, periods_of
-from slotlake.streaming.batches import start_batches
+from slotlake.streaming.batches import Arrivals, start_batches
 from slotlake.tables import Table
 
 _CLASS_SCHEMA = "id bigint, source string, start_ts timestamp, class_name string, location string"
@@ -34,20 +35,32 @@ ALERTS = Table(
 
 
 def start_alerts(
-    snapshots: DataFrame, store: Store, progress_folder: str, *, every: str | None = None
+    snapshots: Arrivals, store: Store, progress_folder: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep the ``ALERTS`` table of ``store`` current from a stream of bronze rows."""
-    return start_batches(readings(snapshots), store, progress_folder, _update_alerts, every=every)
+    return start_batches(snapshots, store, progress_folder, _update_alerts, every=every)
 
 
 def _update_alerts(change: Change, batch: DataFrame, _batch_id: int) -> None:
-    arrived = change.append(READINGS, batch)
-    months = periods_of(arrived, READINGS)
+    """Append the new alerts. Only a month from which an alert is withdrawn is rewritten."""
+    arrived = change.append(READINGS, readings(batch))
+    reach = arrived.agg(F.collect_set(READINGS.period()), F.min("start_ts"), F.max("start_ts"))
+    months, first, last = reach.first()
     if not months:
         return
-    # As a stored table, not an aggregate, this side lets Spark split the join of a busy class.
-    touched = checkpoint(arrived.select(F.struct(*CLASS_KEY).alias("touched")).distinct())
-    is_touched = F.struct(*CLASS_KEY) == F.col("touched")
-    renewed = reopened(change.read(READINGS, periods=months).join(touched, is_touched, "left_semi"))
-    standing = change.read(ALERTS, periods=months).join(touched, is_touched, "left_anti")
-    change.replace(ALERTS, standing.unionByName(renewed), months)
+    touched = checkpoint(arrived.select(F.struct(*CLASS_KEY).alias("class")).distinct())
+
+    def of_touched_classes(table: Table) -> DataFrame:
+        rows = change.read(table, periods=months).where(F.col("start_ts").between(first, last))
+        keyed = rows.withColumn("class", F.struct(*CLASS_KEY))
+        return lookup_join(keyed, touched, ["class"], "left_semi", spread_by=["id"]).drop("class")
+
+    due = reopened(of_touched_classes(READINGS)).withColumn("balance", F.lit(1))
+    standing = of_touched_classes(ALERTS).withColumn("balance", F.lit(-1))
+    balances = due.unionByName(standing).groupBy(*ALERTS.columns).agg(F.sum("balance").alias("net"))
+    differences = checkpoint(balances.where("net != 0"))
+    if stale_months := periods_of(withdrawn := differences.where("net < 0"), ALERTS):
+        remaining = without_keys(change.read(ALERTS, periods=stale_months), withdrawn, "id")
+        change.replace(ALERTS, remaining, stale_months)
+    if not (raised := differences.where("net > 0")).isEmpty():
+        change.append(ALERTS, ALERTS.by_period(raised))

@@ -3,20 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slotlake.session import configure
-from slotlake.sources.capture_folder import ANY_FILE_AGE
+from slotlake.sources.filesystem import ANY_FILE_AGE
 from slotlake.sources.store import Change, Store
 from slotlake.tables import Table
 
 
+@dataclass(frozen=True)
+class Published:
+    """The rows that jobs add to a store's ``table``, each once and only after it is published.
+
+    What a failed job wrote never arrives, nor do rows that compacting or archiving rewrites.
+    """
+
+    store: Store
+    table: Table
+    max_versions_per_batch: int = 100
+
+
+Arrivals = DataFrame | Published
+
+
 def stream_table(
     spark: SparkSession, path: str, table: Table, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive under ``path``, as a stream with the table's schema."""
+    """The Parquet files that arrive in a landing folder. For a store, use :class:`Published`."""
     reader = configure(spark).readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -24,13 +40,12 @@ def stream_table(
 
 
 def start_batches(
-    rows: DataFrame,
+    arrivals: Arrivals,
     store: Store,
     progress_folder: str,
     apply: Callable[[Change, DataFrame, int], object],
     *,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that calls ``apply(change, batch, batch_id)`` for each micro-batch.
 
@@ -46,15 +61,17 @@ def start_batches(
             if batch_id > change.notes.get(note, -1):
                 apply(change, batch, batch_id)
                 change.notes[note] = batch_id
-            else:
-                # Stateful operators save their state only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
 
+    def apply_to_folders(additions: DataFrame, batch_id: int) -> None:
+        # A batch names one folder per period of a bounded number of writes. Without any, nothing
+        # is published, or a stream that follows its own store would never come to rest.
+        if folders := [row.folder for row in additions.collect()]:
+            apply_once(arrivals.store.current().scan(arrivals.table, folders), batch_id)
+
+    if isinstance(arrivals, Published):
+        additions = arrivals.store.additions(arrivals.table, arrivals.max_versions_per_batch)
+        writer = additions.writeStream.foreachBatch(apply_to_folders)
+    else:
+        writer = arrivals.writeStream.foreachBatch(apply_once)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
-        .option("checkpointLocation", progress_folder)
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()

@@ -8,25 +8,32 @@ from pyspark.sql.streaming import StreamingQuery
 from slotlake.operators.captures import IMPORT_GIT_SHA
 from slotlake.plans.ingest import load_files
 from slotlake.sites import BUILT_IN_SITES, Sites
+from slotlake.sources.capture_folder import stream_capture_folder, with_overlooked_files
 from slotlake.sources.store import Change, Store
 from slotlake.streaming.batches import start_batches
+from slotlake.tables import CAPTURE_FILES
 
 
 def start_import(
-    files: DataFrame,
+    landing_folder: str,
     store: Store,
     progress_folder: str,
     *,
     every: str | None = None,
+    max_files_per_batch: int | None = None,
     sites: Sites = BUILT_IN_SITES,
 ) -> StreamingQuery:
-    """Import a stream of files from :func:`slotlake.sources.capture_folder.stream_capture_folder`.
+    """Import the ``.json`` files that arrive in a folder and its subfolders.
 
     Every file gets a run. Invalid ones do not stop the stream; they are listed by
-    :func:`slotlake.plans.ingest.invalid_files`.
+    :func:`slotlake.plans.ingest.invalid_files`. Empty and hidden files do not start a batch of
+    their own: they are taken with the next one, and whenever the stream starts.
     """
 
-    def load(change: Change, batch: DataFrame, _batch_id: int) -> None:
-        load_files(change, batch, IMPORT_GIT_SHA, sites)
+    def load(change: Change, batch: DataFrame, _batch_id: int | None = None) -> None:
+        load_files(change, with_overlooked_files(batch, landing_folder), IMPORT_GIT_SHA, sites)
 
+    with store.change() as change:
+        load(change, change.scan(CAPTURE_FILES, []))
+    files = stream_capture_folder(store.spark, landing_folder, max_files_per_batch)
     return start_batches(files, store, progress_folder, load, every=every)

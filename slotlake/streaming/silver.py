@@ -2,7 +2,8 @@
 
 Silver always equals what one refresh per capture day would have made of all snapshots so far, so
 batch boundaries and late captures do not matter. The only state besides silver is a table of each
-class's winner per day, of which a batch reads back no more than the days that it reaches into.
+class's winner per day, of which a batch merges again only its own sources, each from the earliest
+day that it brought.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotlake.operators import history
+from slotlake.operators.groups import lookup_join
 from slotlake.plans.silver import log_run, write_decisions
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.store import Change, Store
-from slotlake.streaming.batches import start_batches
+from slotlake.streaming.batches import Arrivals, start_batches
 from slotlake.tables import PAYLOAD_SCHEMA, SILVER, Table
 
 # Each batch adds its own winners, so a class and day may have one row per batch.
@@ -31,7 +33,7 @@ DAILY_WINNERS = Table(
 
 
 def start_refresh(
-    snapshots: DataFrame,
+    snapshots: Arrivals,
     store: Store,
     progress_folder: str,
     *,
@@ -40,19 +42,23 @@ def start_refresh(
 ) -> StreamingQuery:
     """Merge a stream of bronze rows into the silver of ``store``, logging each batch with rows.
 
-    A batch's processed classes are all those seen since its earliest day. The stream must be the
-    only job that writes this silver.
+    A batch's processed classes are those that each of its sources showed since that source's
+    earliest day in it. The stream must be the only job that writes this silver.
     """
 
     def merge_batch(change: Change, batch: DataFrame, batch_id: int) -> None:
-        arrived = change.append(DAILY_WINNERS, history.daily_winners(batch, sites))
+        winners = DAILY_WINNERS.by_period(history.daily_winners(batch, sites))
+        arrived = change.append(DAILY_WINNERS, winners)
         earliest_day, latest_capture = arrived.agg(F.min("day"), F.max("scraped_at")).first()
         if earliest_day is None:
             return
-        first_day = datetime.combine(earliest_day, time(), UTC)
+        earliest = datetime.combine(earliest_day, time(), UTC)
         as_of = latest_capture.astimezone(UTC)
-        candidates = change.read(DAILY_WINNERS, since=first_day)
-        decisions = history.decide_from_days(change.read(SILVER), candidates, first_day, as_of)
+        first_days = arrived.groupBy("source").agg(F.min("day").alias("first_day"))
+        recent = change.read(DAILY_WINNERS, since=earliest)
+        of_sources = lookup_join(recent, first_days, ["source"], spread_by=["class_id"])
+        candidates = of_sources.where(F.col("day") >= F.col("first_day"))
+        decisions = history.decide_from_days(change.read(SILVER), candidates, earliest, as_of)
         counts = write_decisions(change, decisions, as_of).counts
         log_run(change, f"silver_stream_{batch_id}", as_of, counts)
 

@@ -1,83 +1,77 @@
-"""Count arriving items per source and period, to notice a site that falls silent or breaks."""
+"""Count arriving items per source and period, to notice a site that falls silent or breaks.
 
-from __future__ import annotations
+No item is ever too late, so every id is remembered, in a table by capture week. A batch compares
+itself only with the ids of the capture times that it covers, and adds its counts to the stored ones.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotlake.operators.items import with_item
-from slotlake.session import checkpoint
-from slotlake.sources.store import Change, Store, periods_of
-from slotlake.streaming.batches import start_batches
+from slotlake.sources.store import Change, Store
+from slotlake.streaming.batches import Arrivals, start_batches
 from slotlake.tables import Table
 
+PERIOD = "8 hours"
+
 CAPTURE_VOLUME = Table(
     "capture_volume",
     """source string, period_start timestamp, item_count bigint, unreadable_count bigint,
     last_scraped_at timestamp""",
     time_column="period_start",
-    grain="month",
+    grain="week",
 )
 
+COUNTED_ITEMS = Table(
+    "counted_items",
+    "id bigint, source string, scraped_at timestamp, is_object boolean",
+    time_column="scraped_at",
+    grain="week",
+)
 
-def capture_volume(
-    items: DataFrame, period: str = "8 hours", lateness: str | None = None
-) -> DataFrame:
-    """Distinct and unreadable items per source and ``period``, of a table or a stream.
-
-    By default a stream remembers every id, so nothing is ever too late. With ``lateness`` (like
-    ``"60 days"``) it forgets, and from then on ignores, captures that are older than that.
-    """
-    flags = _thinned(with_item(items).select("id", "source", "scraped_at", "is_object"))
-    if lateness:
-        flags = flags.withWatermark("scraped_at", lateness)
-    return (
-        flags.distinct()
-        .groupBy("source", F.window("scraped_at", period))
-        .agg(
-            F.count("*").alias("item_count"),
-            F.count_if(~F.col("is_object")).alias("unreadable_count"),
-            F.max("scraped_at").alias("last_scraped_at"),
-        )
-        .withColumn("period_start", F.col("window.start"))
-        .select(*CAPTURE_VOLUME.columns)
-    )
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """``rows`` without the copies that lie close together in one task.
 
-    A stream's ``distinct`` shuffles every copy, so a storm of redeliveries would meet in one task.
-    """
+def start_volume(
+    items: Arrivals, store: Store, progress_folder: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep the ``CAPTURE_VOLUME`` table of ``store`` current from a stream of raw items."""
+    return start_batches(items, store, progress_folder, _count_batch, every=every)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema)
+def uncounted(items: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each new item once, with ``is_object``. Copies are merged before the shuffle."""
+    distinct = with_item(items).select(*COUNTED_ITEMS.columns).distinct()
+    return distinct.join(counted.select("id"), "id", "left_anti")
 
 
-def start_volume(
-    items: DataFrame,
-    store: Store,
-    progress_folder: str,
-    *,
-    every: str | None = None,
-    lateness: str | None = None,
-) -> StreamingQuery:
-    """Keep the ``CAPTURE_VOLUME`` table of ``store`` current from a stream of raw items."""
-    counts = capture_volume(items, lateness=lateness)
-    return start_batches(counts, store, progress_folder, _upsert, every=every, output_mode="update")
+def add_to_volume(volume: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``volume``, and of any new periods, once these ``uncounted`` items are in."""
+    singles = items.select(
+        "source",
+        F.window("scraped_at", PERIOD)["start"].alias("period_start"),
+        F.lit(1).alias("item_count"),
+        (~F.col("is_object")).cast("int").alias("unreadable_count"),
+        F.col("scraped_at").alias("last_scraped_at"),
+    )
+    return (
+        volume.unionByName(singles)
+        .groupBy("source", "period_start")
+        .agg(
+            F.sum("item_count").alias("item_count"),
+            F.sum("unreadable_count").alias("unreadable_count"),
+            F.max("last_scraped_at").alias("last_scraped_at"),
+        )
+    )
 
 
-def _upsert(change: Change, batch: DataFrame, _batch_id: int) -> None:
-    changed = checkpoint(batch)
-    if months := periods_of(changed, CAPTURE_VOLUME):
-        stored = change.read(CAPTURE_VOLUME, periods=months)
-        standing = stored.join(changed, ["source", "period_start"], "left_anti")
-        change.replace(CAPTURE_VOLUME, standing.unionByName(changed), months)
+def _count_batch(change: Change, batch: DataFrame, _batch_id: int) -> None:
+    time = F.col("scraped_at")
+    reach = batch.agg(F.collect_set(COUNTED_ITEMS.period()), F.min(time), F.max(time))
+    weeks, first, last = reach.first()
+    if weeks:
+        counted = change.read(COUNTED_ITEMS, periods=weeks).where(time.between(first, last))
+        fresh = change.append(COUNTED_ITEMS, COUNTED_ITEMS.by_period(uncounted(batch, counted)))
+        volume = add_to_volume(change.read(CAPTURE_VOLUME, periods=weeks), fresh)
+        change.replace(CAPTURE_VOLUME, volume, weeks)

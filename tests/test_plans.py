@@ -5,10 +5,21 @@ from types import SimpleNamespace
 
 import pytest
 
+from slotlake.models import forecast
+from slotlake.operators import groups, merge
 from slotlake.operators.frames import spread
+from slotlake.operators.pages import EXTRACTORS, extract
 from slotlake.operators.schedule import latest_schedule
+from slotlake.plans.maintenance import archive_runs
 from slotlake.queries import loading, merging, pages, reports, studies
-from slotlake.session import checkpoint, configure, shared_folder
+from slotlake.queries.inputs import AS_OF, read
+from slotlake.session import checkpoint, materialize, shared_folder
+from slotlake.sources.store import Store
+from slotlake.streaming.alerts import READINGS, start_alerts
+from slotlake.streaming.batches import Published
+from slotlake.streaming.volume import COUNTED_ITEMS, uncounted
+from slotlake.tables import BRONZE, PAGES, RAW_ITEMS, RUNS, SILVER
+from tests.support import at, frame, physical_plan, rows_made, run, snapshot
 
 
 @pytest.fixture
@@ -68,21 +79,83 @@ def test_time_filters_and_column_choices_reach_the_scan(plan):
     assert "GreaterThanOrEqual(start_ts," in text and "raw_data:" not in text
 
 
-def test_the_join_of_a_huge_run_is_split(spark):
-    session = configure(spark.newSession())
-    for name, value in {
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "adaptive.advisoryPartitionSizeInBytes": "1k",
-    }.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    snapshots = session.range(20_000, numPartitions=8).selectExpr(
-        "id", "string(least(id, 9)) AS run_id", "'a' AS source", "id AS item_uid", "id AS start_ts"
-    )
-    runs = session.range(10).selectExpr("string(id) AS run_id", "id AS started_at")
-    latest = latest_schedule(snapshots, runs)
-    assert len(latest.collect()) == 20_000
-    assert "skew=true" in latest._jdf.queryExecution().executedPlan().toString()
+def test_all_layouts_share_one_scan_and_one_parse(spark, test_data, monkeypatch):
+    stored_plans = []
+
+    def materialize_and_note(rows, *arguments, **options):
+        stored_plans.append(physical_plan(rows))
+        return materialize(rows, *arguments, **options)
+
+    monkeypatch.setattr("slotlake.operators.pages.materialize", materialize_and_note)
+    items = extract(read(spark, str(test_data / "sf0.001"), PAGES), *EXTRACTORS)
+    [parsing] = stored_plans
+    assert parsing.count("FileScan") == parsing.count("MapInArrow") == 1
+    for extraction in map(physical_plan, items.values()):
+        assert "html" not in extraction and extraction.count("Exchange") == 1
+
+
+def test_only_future_classes_are_read_as_candidates_for_cancelling(plan):
+    def decisions(spark, data_dir):
+        silver = read(spark, data_dir, SILVER)
+        return merge.decide(silver, silver.limit(3), AS_OF, cancel=True)
+
+    assert re.search(r"PushedFilters: .*GreaterThan\(start_ts,", plan(decisions))
+
+
+def test_redeliveries_are_merged_in_the_jvm_before_the_shuffle(spark):
+    storm = frame(spark, RAW_ITEMS, [snapshot(1)] * 5000)
+    fresh = uncounted(storm, frame(spark, COUNTED_ITEMS, [{"id": 2}]))
+    assert len(fresh.collect()) == 1 and not re.search("Python|InArrow", physical_plan(fresh))
+    assert max(rows_made(fresh, "Exchange", "shuffleRecordsWritten")) <= 64
+
+
+def _archive(snapshots, runs, folder):
+    store, archive = (Store(runs.sparkSession, f"{folder}/{name}") for name in ("live", "old"))
+    store.write({BRONZE: snapshots, RUNS: runs}, "append")
+    archive_runs(store, archive, AS_OF)
+    return archive.read(BRONZE)
+
+
+def _alerts(snapshots, _runs, folder):
+    store = Store(snapshots.sparkSession, f"{folder}/store")
+    store.write({BRONZE: snapshots}, "append")
+    start_alerts(Published(store, BRONZE), store, f"{folder}/progress").awaitTermination()
+    return store.read(READINGS)
+
+
+def _forecast(snapshots, _runs, folder):
+    one_slot = snapshots.withColumn("class_name", snapshots["id"].cast("string"))
+    histories = forecast.class_histories(one_slot, forecast.FINAL_FILL)
+    forecast.train(histories, forecast.FINAL_FILL, folder)
+    return forecast.score(histories, forecast.FINAL_FILL, folder)
+
+
+SKEWED_JOINS = {
+    "latest schedule": (lambda rows, runs, _: latest_schedule(rows, runs), "run_id"),
+    "new snapshots": (lambda rows, runs, _: merge.new_snapshots(rows, runs, at("01-01")), "run_id"),
+    "archive": (_archive, "run_id"),
+    "alerts": (_alerts, "class"),
+    "forecast": (_forecast, "weekly_slot"),
+}
+
+
+@pytest.mark.parametrize("name", SKEWED_JOINS)
+def test_a_key_with_half_of_all_rows_is_split(cluster_like, tmp_path, monkeypatch, name):
+    job, column = SKEWED_JOINS[name]
+    measure, parts = groups._hot_keys, []
+
+    def measure_and_note(rows, key):
+        hot = measure(rows, key)
+        parts.extend(hot.values() if column in str(key) else [])
+        return hot
+
+    monkeypatch.setattr(groups, "_hot_keys", measure_and_note)
+    same = {"start_ts": at("06-09 09:00"), "capacity": 8, "spots_available": 1}
+    keys = [str(id % 2 * id) for id in range(3000)]
+    rows = [snapshot(id, run_id=k, location=k, item_uid=str(id), **same) for id, k in enumerate(keys)]
+    runs = frame(cluster_like, RUNS, [run(key) for key in set(keys)])
+    assert job(frame(cluster_like, BRONZE, rows), runs, str(tmp_path)).count() == 3000
+    assert parts and set(parts) == {4}
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):

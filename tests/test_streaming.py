@@ -1,19 +1,18 @@
 """Streams must reach the batch result, in any order of arrival and across restarts."""
 
 import shutil
-from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from slotlake.plans.ingest import invalid_files, save_items
+from slotlake.plans.maintenance import compact
 from slotlake.queries.sql import statement
-from slotlake.sources.capture_folder import stream_capture_folder
 from slotlake.streaming.alerts import ALERTS, start_alerts
-from slotlake.streaming.batches import stream_table
+from slotlake.streaming.batches import Published, stream_table
 from slotlake.streaming.imports import start_import
-from slotlake.streaming.silver import start_refresh
+from slotlake.streaming.silver import DAILY_WINNERS, start_refresh
 from slotlake.streaming.volume import CAPTURE_VOLUME, start_volume
 from slotlake.tables import BRONZE, RAW_ITEMS, REFRESH_LOG, RUNS_WITH_ORIGIN, SILVER
 from tests.awkward import awkward_tables
@@ -99,41 +98,71 @@ def test_a_late_snapshot_can_thaw_a_class_and_a_later_day_cancel_it(store, deliv
     assert state() == [(2, False, True)]
 
 
-def test_a_late_snapshot_replaces_the_alert_that_it_precedes(store, deliver):
-    def reading(id, captured, booked):
-        counts = {"spots_available": booked, "capacity": 8}
-        return snapshot(id, start_ts=at("06-09 09:00"), scraped_at=at(captured), **counts)
+def reading(id, captured, booked):
+    counts = {"spots_available": booked, "capacity": 8}
+    return snapshot(id, start_ts=at("06-09 09:00"), scraped_at=at(captured), **counts)
+
 
+def test_a_late_snapshot_replaces_the_alert_that_it_precedes(store, deliver):
     deliver(start_alerts, BRONZE, [reading(1, "06-01 08:00", 8), reading(2, "06-03 08:00", 6)])
     assert values(store.read(ALERTS), "id", "free_places") == [(2, 2)]
     deliver(start_alerts, BRONZE, [reading(3, "06-02 08:00", 7)])
     assert values(store.read(ALERTS), "id", "last_full_at") == [(3, at("06-01 08:00"))]
 
 
-def test_a_lateness_limit_ignores_captures_beyond_it(store, deliver):
-    start = partial(start_volume, lateness="7 days")
-    deliver(start, RAW_ITEMS, [snapshot(1, scraped_at=at("06-20 09:00"))] * 3)
-    late = [snapshot(2, scraped_at=at("06-15 16:00")), snapshot(3, scraped_at=at("06-01 09:00"))]
-    deliver(start, RAW_ITEMS, late)
-    counts = values(store.read(CAPTURE_VOLUME), "period_start", "item_count", order="period_start")
-    assert counts == [(at("06-15 16:00"), 1), (at("06-20 08:00"), 1)]
+def test_a_late_row_reprocesses_only_its_own_source(store, deliver):
+    def seen(id, source, day):
+        return snapshot(id, source, {"name": str(id)}, scraped_at=at(f"06-{day:02d} 08:00"))
+
+    history = [seen(day, "card-a", day) for day in range(1, 20)] + [seen(50, "card-b", 10)]
+    deliver(start_refresh, BRONZE, history)
+    deliver(start_refresh, BRONZE, [seen(20, "card-a", 20), seen(51, "card-b", 1)])
+    assert values(store.read(REFRESH_LOG), "records_processed", order="id") == [20, 3]
+
+
+def test_alerts_are_not_rewritten_unless_one_is_withdrawn(store, deliver):
+    deliver(start_alerts, BRONZE, [reading(1, "06-01 08:00", 8), reading(2, "06-02 08:00", 6)])
+    folders = store.current().folders[ALERTS.name]
+    deliver(start_alerts, BRONZE, [reading(3, "06-03 08:00", 5)])
+    assert store.current().folders[ALERTS.name] == folders
 
 
-def test_a_stream_can_follow_the_bronze_of_its_own_store(spark, store, tmp_path):
-    save_items(store, frame(spark, RAW_ITEMS, [snapshot(1, item={"title": "Flow"})]))
-    arrivals = stream_table(spark, store.location(BRONZE), BRONZE, max_files_per_batch=1)
-    stream = start_refresh(arrivals, store, str(tmp_path / "progress"), every="1 second")
+def test_no_item_is_too_late_and_none_counts_twice(store, deliver):
+    first = [snapshot(1, scraped_at=at("06-20 09:00"))] * 3
+    deliver(start_volume, RAW_ITEMS, first)
+    late = [snapshot(2, item="[]", scraped_at=at("06-20 15:59")), snapshot(3, scraped_at=at("01-01"))]
+    deliver(start_volume, RAW_ITEMS, first + late)
+    assert values(store.read(CAPTURE_VOLUME), *CAPTURE_VOLUME.columns[1:], order="period_start") == [
+        (at("01-01 00:00"), 1, 0, at("01-01 00:00")),
+        (at("06-20 08:00"), 2, 1, at("06-20 15:59")),
+    ]
+
+
+def test_a_stream_follows_only_what_its_store_publishes(spark, store, tmp_path, monkeypatch):
+    def save(title):
+        save_items(store, frame(spark, RAW_ITEMS, [snapshot(1, item={"title": title}, run_id=title)]))
+
+    arrivals = Published(store, BRONZE)
+    stream = start_refresh(arrivals, store, str(tmp_path / "progress"), every="0.2 seconds")
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "publish", lambda _change: None)
+        save("Lost")
+    for title in ("Barre", "Flow"):
+        save(title)
+        stream.processAllAvailable()
+    compact(store)
     stream.processAllAvailable()
     stream.stop()
-    assert values(store.read(SILVER), "class_name") == ["Flow"]
+    assert values(store.read(DAILY_WINNERS), "class_name", order="id") == ["Barre", "Flow"]
+    assert "Lost" not in values(store.read(SILVER), "class_name")
+    assert store.read(REFRESH_LOG).count() == 2
 
 
 def test_landing_files_are_imported_once_however_old(spark, store, tmp_path):
     landing = tmp_path / "landing"
 
     def run(progress):
-        files = stream_capture_folder(spark, str(landing))
-        start_import(files, store, str(tmp_path / progress)).awaitTermination()
+        start_import(str(landing), store, str(tmp_path / progress)).awaitTermination()
 
     write_file(landing / "june/feed-a_latest.json", '[{"title": "June"}]', at("06-30 08:00"))
     # The cut-off file is made up for the test.
@@ -142,12 +171,17 @@ def test_landing_files_are_imported_once_however_old(spark, store, tmp_path):
     write_file(landing / "march/feed-a_latest.json", '[{"title": "March"}]', at("03-01 08:00"))
     shutil.copytree(landing / "june", landing / "backup")
     run("progress")
+    write_file(landing / "_old/x.json", '{"title": "Old"}', at("01-01 08:00"))
+    write_file(landing / "feed-a_empty.json", "", at("06-30 08:00"))
+    run("progress")
     run("progress that was lost")
 
     assert sorted(values(store.read(BRONZE), "class_name", "scraped_at")) == [
         *[("June", at("06-30 08:00"))] * 2,
         ("March", at("03-01 08:00")),
+        ("Old", at("01-01 08:00")),
     ]
     runs = store.read(RUNS_WITH_ORIGIN)
-    assert runs.count() == 4
-    assert values(invalid_files(runs), "file_path") == ["feed-a_cut.json"]
+    assert runs.count() == 6
+    invalid = values(invalid_files(runs), "file_path", order="file_path")
+    assert invalid == ["feed-a_cut.json", "feed-a_empty.json"]
