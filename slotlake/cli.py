@@ -6,10 +6,12 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.functions.occupancy import CountMeaning
 from slotlake.models import anomalies, forecast
 from slotlake.operators import classes, merge
 from slotlake.operators.bookings import CLASS_KEY
@@ -19,17 +21,20 @@ from slotlake.plans import capture, ingest, maintenance, reporting, silver
 from slotlake.plans.reporting import Report
 from slotlake.session import build_session
 from slotlake.sites import BUILT_IN_SITES, STABLE_GRID
-from slotlake.sources.capture_folder import read_capture_folder, stream_capture_folder
+from slotlake.sources.capture_folder import read_capture_folder
+from slotlake.sources.filesystem import Folder
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store
 from slotlake.streaming.alerts import ALERTS, READINGS, start_alerts
-from slotlake.streaming.batches import stream_table
+from slotlake.streaming.batches import Published, stream_table
 from slotlake.streaming.imports import start_import
 from slotlake.streaming.silver import DAILY_WINNERS, start_refresh
-from slotlake.streaming.volume import CAPTURE_VOLUME, start_volume
+from slotlake.streaming.volume import CAPTURE_VOLUME, COUNTED_ITEMS, start_volume
 from slotlake.tables import BRONZE, PAGES, RAW_ITEMS, REFRESH_LOG, SILVER, Table
 
 TASKS = {"full": forecast.ENDS_FULL, "fill": forecast.FINAL_FILL}
+REPORTS = ("status", "dashboard", "demand", "studios", "audit", "velocity", "streams", "anomalies")
+SHOWN_ROWS = 50
 
 
 def _read(store: Store, path: str, table: Table) -> DataFrame:
@@ -41,7 +46,7 @@ def _capture(store: Store, args: Namespace) -> Report:
     pages = _read(store, args.pages, PAGES)
     return capture.capture(
         store, pages, args.family, fallback=args.fallback, git_sha=args.git_sha, sites=args.sites
-    ).reports()
+    ).findings
 
 
 def _save(store: Store, args: Namespace) -> None:
@@ -98,22 +103,27 @@ def _copy(store: Store, args: Namespace) -> Report:
 
 def _compact(store: Store, _args: Namespace) -> None:
     """Merge small appends, and list the folders that are no longer used."""
-    maintenance.compact(store, DAILY_WINNERS, READINGS)
+    maintenance.compact(store, DAILY_WINNERS, READINGS, ALERTS, COUNTED_ITEMS)
     print(*store.unused_folders(), sep="\n")
 
 
 def _report(store: Store, args: Namespace) -> Report:
     """Compute one of the standard reports."""
-    tables = store.current()
+    tables, meaning = store.current(), CountMeaning(args.counts_booked, args.counts_free)
     if args.name == "status":
-        return reporting.status_report(tables.read(SILVER), tables.read(REFRESH_LOG), args.as_of)
+        log = tables.read(REFRESH_LOG)
+        return reporting.status_report(tables.read(SILVER), log, args.as_of, meaning)
     if args.name == "dashboard":
         selection = Selection.around(args.as_of.date(), args.start, args.end, args.source)
-        return reporting.dashboard_report(tables.read(SILVER), selection)
+        return reporting.dashboard_report(tables.read(SILVER), selection, meaning)
+    if args.name == "demand":
+        return reporting.demand_report(tables.read(SILVER), args.as_of, args.location, meaning)
+    if args.name == "studios":
+        return reporting.studio_study(tables.read(BRONZE), meaning)
     if args.name == "audit":
         return reporting.silver_audit(tables.read(SILVER))
     if args.name == "velocity":
-        return reporting.booking_velocity_study(tables.read(BRONZE), args.sites)
+        return reporting.booking_velocity_study(tables.read(BRONZE), args.sites, meaning)
     if args.name == "streams":
         return {"alerts": tables.read(ALERTS), "capture_volume": tables.read(CAPTURE_VOLUME)}
     return {"anomalies": anomalies.detect(tables.read(BRONZE), sites=args.sites)}
@@ -126,7 +136,13 @@ def _study(store: Store, args: Namespace) -> Report:
 
 def _search(store: Store, args: Namespace) -> Report:
     """Find recent and future classes by name, instructor or location."""
-    return {"found": classes.search(store.read(SILVER).drop("raw_data"), args.term, args.as_of)}
+    shown = store.read(SILVER).drop("raw_data")
+    return {"found": classes.search(shown, args.term, args.as_of, args.limit)}
+
+
+def _upcoming(store: Store, args: Namespace) -> Report:
+    """List the next classes that are not cancelled."""
+    return {"upcoming": classes.upcoming(store.read(SILVER), args.as_of, args.hours, args.limit)}
 
 
 def _train(store: Store, args: Namespace) -> Report:
@@ -144,15 +160,19 @@ def _predict(store: Store, args: Namespace) -> Report:
 
 
 def _stream(store: Store, args: Namespace) -> None:
-    """Process the files that arrive in a folder, remembering which are done."""
+    """Process what arrives in a folder or in the store's bronze, remembering what is done."""
     options = {"store": store, "progress_folder": args.progress, "every": args.every}
     spark, folder = store.spark, args.folder
-    if args.job == "import":
-        query = start_import(stream_capture_folder(spark, folder), sites=args.sites, **options)
-    elif args.job == "refresh":
-        query = start_refresh(stream_table(spark, folder, BRONZE), sites=args.sites, **options)
-    elif args.job == "alerts":
-        query = start_alerts(stream_table(spark, folder, BRONZE), **options)
+    if folder and f"{Folder(spark, folder).uri}/".startswith(f"{store.uri}/{BRONZE.name}/"):
+        raise SystemExit("Leave out the folder to follow what the store has published")
+    if args.job in ("refresh", "alerts"):
+        snapshots = stream_table(spark, folder, BRONZE) if folder else Published(store, BRONZE)
+        start = partial(start_refresh, sites=args.sites) if args.job == "refresh" else start_alerts
+        query = start(snapshots, **options)
+    elif not folder:
+        raise SystemExit(f"The {args.job} stream needs a folder to watch")
+    elif args.job == "import":
+        query = start_import(folder, sites=args.sites, **options)
     else:
         query = start_volume(stream_table(spark, folder, RAW_ITEMS), **options)
     query.awaitTermination()
@@ -215,13 +235,24 @@ def _parser() -> ArgumentParser:
     command(_compact)
 
     argument = command(_report)
-    argument("name", choices=["status", "dashboard", "audit", "velocity", "streams", "anomalies"])
+    argument("name", choices=REPORTS)
     argument("--start", type=date.fromisoformat, help="first day of the dashboard")
     argument("--end", type=date.fromisoformat, help="last day of the dashboard")
     argument("--source", action="append", help="source to show on the dashboard; repeatable")
+    argument("--location", help="part of the location to profile in the demand report")
+    for places in ("booked", "free"):
+        description = f"source whose first number counts {places} places; repeatable"
+        argument(f"--counts-{places}", action="append", default=[], help=description)
 
     command(_study)("folder")
-    command(_search)("term")
+
+    argument = command(_search)
+    argument("term")
+    argument("--limit", type=int, default=50)
+
+    argument = command(_upcoming)
+    argument("--hours", type=int, default=24)
+    argument("--limit", type=int, default=20)
 
     argument = command(_train)
     argument("task", choices=TASKS)
@@ -234,7 +265,7 @@ def _parser() -> ArgumentParser:
 
     argument = command(_stream)
     argument("job", choices=["import", "refresh", "alerts", "volume"])
-    argument("folder")
+    argument("folder", nargs="?", help="without it, refresh and alerts follow the store's bronze")
     argument("--progress", required=True, help="shared folder for the stream's progress")
     argument("--every", help="keep running at this interval, like '30 minutes'")
     return parser
@@ -250,5 +281,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         reporting.write_report(report, args.out)
         return
     for name, table in report.items():
-        print(name)
-        table.show(50, truncate=40)
+        print(f"{name} (a preview of up to {SHOWN_ROWS} rows; --out writes everything)")
+        table.show(SHOWN_ROWS, truncate=False)

@@ -1,11 +1,14 @@
 """Counts from occupancy texts like ``3 / 8``, and the rates that reports derive from them.
 
 The first number is stored as ``spots_available``. Some sites mean booked places by it and others
-free places, so every report says which reading it takes.
+free places, so every report says which reading it takes, and can be told a :class:`CountMeaning`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +36,33 @@ def booking_rate() -> Column:
 def has_counts() -> Column:
     """Whether a row has a count and a positive capacity."""
     return (F.col("capacity") > 0) & F.col("spots_available").isNotNull()
+
+
+@dataclass(frozen=True)
+class CountMeaning:
+    """The sources whose first number is known to count ``booked`` places, and ``free`` ones.
+
+    A report converts the counts of those that mean the opposite of its own reading. It takes the
+    counts of all other sources as they are.
+    """
+
+    booked: Collection[str] = ()
+    free: Collection[str] = ()
+
+    def __post_init__(self) -> None:
+        if both := set(self.booked) & set(self.free):
+            raise ValueError(f"{sorted(both)} cannot count both booked and free places")
+
+    def booked_places(self, count: Column, capacity: Column) -> Column:
+        """A row's count as booked places."""
+        return _flipped(count, capacity, self.free)
+
+    def free_places(self, count: Column, capacity: Column) -> Column:
+        """A row's count as free places."""
+        return _flipped(count, capacity, self.booked)
+
+
+def _flipped(count: Column, capacity: Column, sources: Collection[str]) -> Column:
+    if not sources:
+        return count
+    return F.when(F.col("source").isin(*sources), F.try_subtract(capacity, count)).otherwise(count)

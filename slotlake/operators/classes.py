@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.functions.dates import week_start
-from slotlake.functions.occupancy import booking_rate, count_pct, remaining_places
+from slotlake.functions.occupancy import CountMeaning, booking_rate, count_pct
 from slotlake.operators.groups import first_per_group, top, top_per_group
 
 
@@ -28,8 +28,8 @@ def is_upcoming(as_of: datetime) -> Column:
 
 def flip_counts(rows: DataFrame, sources: Collection[str]) -> DataFrame:
     """Turn free places into booked ones, or the reverse, for sites that count the other way."""
-    flipped = F.when(F.col("source").isin(*sources), remaining_places().try_cast("int"))
-    return rows.withColumn("spots_available", flipped.otherwise(F.col("spots_available")))
+    counts = F.col("spots_available"), F.col("capacity")
+    return rows.withColumn("spots_available", CountMeaning(free=sources).booked_places(*counts))
 
 
 def by_source_and_overall(rows: DataFrame, *measures: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.functions.occupancy import SPACED_SLASH
+from slotlake.functions.occupancy import SPACED_SLASH, CountMeaning
 from slotlake.functions.text import integer_piece, leading_number
 from slotlake.operators.items import field
 from slotlake.operators.observations import with_class_date, with_readable_key, with_texts
@@ -20,13 +20,17 @@ def listed_sources(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataF
 
 
 def booking_lead_times(
-    snapshots: DataFrame, max_days: int = MAX_LEAD_DAYS, sites: Sites = BUILT_IN_SITES
+    snapshots: DataFrame,
+    max_days: int = MAX_LEAD_DAYS,
+    sites: Sites = BUILT_IN_SITES,
+    meaning: CountMeaning = CountMeaning(),
 ) -> DataFrame:
     """Per class, the calendar days between its first observation without a free place and its date.
 
     A class that was first full more than ``max_days`` ahead, or only afterwards, gives no row.
     """
-    free, capacity = (integer_piece(F.col("occupancy"), SPACED_SLASH, side) for side in (0, 1))
+    count, capacity = (integer_piece(F.col("occupancy"), SPACED_SLASH, side) for side in (0, 1))
+    free = meaning.free_places(count, capacity)
     full = with_texts(snapshots.where(sites.has_listing()), sites).where(free == 0)
     details = F.struct(
         "class_date",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlake.functions.dates import SLOT_SEPARATOR, weekday_name
+from slotlake.functions.occupancy import CountMeaning
 from slotlake.functions.text import integer_piece, pieces
 from slotlake.operators.dashboard import DEFAULT_PRICE, price_per_place
 from slotlake.operators.frames import compute_once
@@ -30,9 +31,14 @@ def billable_classes(snapshots: DataFrame) -> DataFrame:
     return others.unionByName(pop_ups.drop("slot_rows"))
 
 
-def flat_price_revenue(latest: DataFrame, prices: Mapping[str, int] = FLAT_PRICES) -> DataFrame:
+def flat_price_revenue(
+    latest: DataFrame,
+    prices: Mapping[str, int] = FLAT_PRICES,
+    meaning: CountMeaning = CountMeaning(),
+) -> DataFrame:
     """Daily, running and total revenue per source, reading the count as booked places."""
-    booked = F.zeroifnull(integer_piece(F.col("occupancy"), "/", 0))
+    count, capacity = (integer_piece(F.col("occupancy"), "/", side) for side in (0, 1))
+    booked = F.zeroifnull(meaning.booked_places(count, capacity))
     per_day = (
         latest.where(F.isnotnull("class_date"))
         .groupBy("source", "class_date", F.weekday("class_date").alias("weekday"))
@@ -47,7 +53,7 @@ def flat_price_revenue(latest: DataFrame, prices: Mapping[str, int] = FLAT_PRICE
     )
 
 
-def slot_heatmap(latest: DataFrame) -> DataFrame:
+def slot_heatmap(latest: DataFrame, meaning: CountMeaning = CountMeaning()) -> DataFrame:
     """Mean fill (1 is full) per source, weekday and start label, leaving out empty classes.
 
     Fills are taken to the nearest tenth first, halves going to the even one. The small classes
@@ -56,7 +62,7 @@ def slot_heatmap(latest: DataFrame) -> DataFrame:
     occupancy = F.col("occupancy")
     count, capacity = (integer_piece(occupancy, "/", side) for side in (0, 1))
     scale = F.when(belongs_to(MODAL), 100).otherwise(10)
-    fill = F.rint(F.try_divide(count, capacity) * scale) / scale
+    fill = F.rint(F.try_divide(meaning.booked_places(count, capacity), capacity) * scale) / scale
     readable = latest.dropna(subset=["class_date", "slot"]).where(
         F.array_size(pieces(occupancy, "/")) == 2
     )

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from slotlake.functions.occupancy import CountMeaning
 from slotlake.operators import (
     captures,
     classes,
@@ -15,14 +16,18 @@ from slotlake.operators import (
     lead_times,
     observations,
     quality,
+    studies,
 )
 from slotlake.sites import BUILT_IN_SITES, Sites
 
 Report = Mapping[str, DataFrame]
 
 
-def dashboard_report(silver: DataFrame, selection: dashboard.Selection) -> Report:
+def dashboard_report(
+    silver: DataFrame, selection: dashboard.Selection, meaning: CountMeaning = CountMeaning()
+) -> Report:
     """Everything that the dashboard shows for one selection of period and sources."""
+    silver = classes.flip_counts(silver, meaning.free)
     selected = selection.of(silver)
     return {
         "scorecard": dashboard.scorecard(silver, selection),
@@ -33,8 +38,11 @@ def dashboard_report(silver: DataFrame, selection: dashboard.Selection) -> Repor
     }
 
 
-def status_report(silver: DataFrame, log: DataFrame, as_of: datetime) -> Report:
+def status_report(
+    silver: DataFrame, log: DataFrame, as_of: datetime, meaning: CountMeaning = CountMeaning()
+) -> Report:
     """What an operator checks first: class counts, free places, recent refreshes, next classes."""
+    silver = classes.flip_counts(silver, meaning.booked)
     return {
         "summary": classes.summary(silver, as_of),
         "availability": classes.availability_summary(silver, as_of),
@@ -43,6 +51,31 @@ def status_report(silver: DataFrame, log: DataFrame, as_of: datetime) -> Report:
     }
 
 
+def demand_report(
+    silver: DataFrame,
+    as_of: datetime,
+    location: str | None = None,
+    meaning: CountMeaning = CountMeaning(),
+) -> Report:
+    """Where and when classes are in demand. ``location`` narrows the profile of upcoming ones."""
+    silver = classes.flip_counts(silver, meaning.booked)
+    return {
+        "location_time_profile": classes.location_time_profile(silver, as_of, location),
+        "popular_classes": classes.popular_classes(silver, as_of),
+        "weekly_availability": classes.weekly_availability(silver, as_of),
+        "peak_times": classes.peak_times(silver, as_of),
+    }
+
+
+def studio_study(snapshots: DataFrame, meaning: CountMeaning = CountMeaning()) -> Report:
+    """Each studio's revenue at its flat price, and its fill by weekday and start."""
+    billable = studies.billable_classes(snapshots)
+    return {
+        "revenue": studies.flat_price_revenue(billable, meaning=meaning),
+        "slot_heatmap": studies.slot_heatmap(observations.latest_per_class(snapshots), meaning),
+    }
+
+
 def silver_audit(silver: DataFrame) -> Report:
     """Defects, completeness, duplicates, samples and reach of silver, per source."""
     return {
@@ -54,9 +87,11 @@ def silver_audit(silver: DataFrame) -> Report:
     }
 
 
-def booking_velocity_study(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> Report:
+def booking_velocity_study(
+    snapshots: DataFrame, sites: Sites = BUILT_IN_SITES, meaning: CountMeaning = CountMeaning()
+) -> Report:
     """How many days ahead classes fill up: per source, per class and as a histogram."""
-    leads = lead_times.booking_lead_times(snapshots, sites=sites)
+    leads = lead_times.booking_lead_times(snapshots, sites=sites, meaning=meaning)
     sources = lead_times.listed_sources(snapshots, sites)
     return {
         "summary": lead_times.lead_time_summary(leads, sources),

@@ -8,7 +8,8 @@ import pytest
 from slotlake.cli import main
 from slotlake.queries.sql import statement
 from slotlake.sources.store import Store
-from tests.support import assert_matches_sql, at, values, write_file
+from slotlake.tables import SILVER
+from tests.support import assert_matches_sql, at, frame, silver_row, values, write_file
 
 
 @pytest.fixture
@@ -40,8 +41,9 @@ def test_from_landing_files_to_alerts(spark, command, tmp_path):
         content = json.dumps({**item, "available": occupancy})
         write_file(tmp_path / f"landing/feed-a_2025060{day}_080000.json", content, at("06-03"))
         command("stream", "import", tmp_path / "landing", "--progress", tmp_path / "imported")
-        bronze = tmp_path / "store/schedule_snapshots"
-        command("stream", "alerts", bronze, "--progress", tmp_path / "alerted")
+        command("stream", "alerts", "--progress", tmp_path / "alerted")
+    with pytest.raises(SystemExit, match="published"):
+        command("stream", "alerts", tmp_path / "store/schedule_snapshots", "--progress", tmp_path)
     command("compact")
     command("--out", tmp_path / "out", "report", "streams")
 
@@ -57,6 +59,25 @@ def test_from_landing_files_to_alerts(spark, command, tmp_path):
     }
 
 
+def test_report_options(spark, command, tmp_path):
+    counts = {"class_name": "Flow", "spots_available": 1, "capacity": 4}
+    rows = [
+        silver_row(str(day), start_ts=at(f"07-0{day} 09:00"), location=f"Room {day}", **counts)
+        for day in range(3, 8)
+    ]
+    Store(spark, f"{tmp_path}/store").write({SILVER: frame(spark, SILVER, rows)}, "append")
+
+    def written(table, *arguments):
+        command("--out", tmp_path / table, *arguments)
+        return spark.read.parquet(f"{tmp_path}/{table}/{table}.parquet")
+
+    assert written("upcoming", "upcoming", "--hours", 72, "--limit", 9).count() == 3
+    assert written("found", "search", "flow", "--limit", 2).count() == 2
+    options = ["--location", "room 4", "--counts-booked", "feed-a"]
+    profile = written("location_time_profile", "report", "demand", *options)
+    assert values(profile, "location", "avg_availability_pct") == [("Room 4", 75.0)]
+
+
 def test_an_unknown_site_family_ends_with_a_usage_error(command, capsys):
     with pytest.raises(SystemExit):
         command("capture", "pages", "--family", "unheard-of")
