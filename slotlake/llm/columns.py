@@ -27,6 +27,12 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def first_words(text: Column | str, count: Column) -> Column:
+    """A text up to the end of its word number ``count``, with its own spacing."""
+    spaced = F.regexp_extract_all(text, F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
+    return F.array_join(F.slice(spaced, 1, count.cast("int")), "")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
 

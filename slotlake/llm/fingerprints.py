@@ -128,7 +128,6 @@ def containment_in_corpus(
         salted_join(sampled, found, ["hash"], "left", spread_by=["document"])
         .groupBy("document")
         .agg(F.count("hash").alias("n_sampled"), F.count("found").alias("n_found"))
-        .select(
-            "document.doc_id", "n_sampled", F.try_divide("n_found", "n_sampled").alias("containment")
-        )
+        .withColumn("containment", F.try_divide("n_found", "n_sampled"))
+        .select("document.doc_id", "n_sampled", "containment")
     )

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlake.llm.columns import document_key, word_count
+from slotlake.llm.columns import document_key, first_words, word_count
 from slotlake.llm.splitting_tree import deal_blocks
 from slotlake.operators.frames import shuffle_partitions, unused_name
 from slotlake.session import checkpoint
@@ -39,11 +39,16 @@ class Recipe:
     over the sources in code point order, null last. The mix has ``budget`` times the words of the
     corpus. A source gives at most ``max_epochs`` times its words; what it cannot give is shared by
     the others, by weight. The mix is smaller only if every weighted source is used up.
+
+    With ``whole_documents``, a copy is taken if its middle lies within the target, so a source
+    misses its target by at most half its largest document. Without, each source's last copy is
+    cut after the word that meets the target.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_epochs: int = 1
+    whole_documents: bool = True
     block_words: int = 8192
     shard_blocks: int = 128
     seed: int = 0
@@ -62,7 +67,8 @@ class Plan:
 
     ``sources``   ``source``, ``weight``, ``source_size``, ``target`` and ``quota``
     ``rows``      for each input row: ``row``, ``size``, ``source_size`` and ``target``
-    ``schedule``  for each copy in the mix: ``row``, ``size``, ``epoch``, ``shard``, ``position``
+    ``schedule``  for each copy in the mix: ``row``, ``size``, the words ``taken``, ``epoch``,
+                  ``shard`` and ``position``
     """
 
     sources: DataFrame
@@ -72,7 +78,7 @@ class Plan:
     def usage(self) -> DataFrame:
         """For each input row, the words ``taken`` from it and the ``shards`` that hold them."""
         taken = self.schedule.groupBy("row").agg(
-            F.sum("size").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+            F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
         return self.rows.join(taken, "row", "left").select(
             "row.document.doc_id",
@@ -94,14 +100,17 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     key, copy = unused_name(docs, "_document"), unused_name(docs, "_copy")
     place = ["epoch", "shard", "position"]
+    cut = F.when(F.col("taken") < F.col("size"), F.col("taken")).alias("cut")
     copies = plan_mix(docs, recipe).schedule.select(
-        F.struct("row.source", "row.document").alias(key), F.struct(*place).alias(copy)
+        F.struct("row.source", "row.document").alias(key), F.struct(cut, *place).alias(copy)
     )
+    last_word = F.col(copy)["cut"]
+    text = F.when(last_word.isNull(), F.col("text")).otherwise(first_words("text", last_word))
     return (
         docs.withColumn(key, F.struct("source", document_key().alias("document")))
         .dropDuplicates([key])
         .join(copies, key)
-        .withColumns({name: F.col(copy)[name] for name in place})
+        .withColumns({"text": text} | {name: F.col(copy)[name] for name in place})
         .drop(key, copy)
         .repartition("shard")
         .sortWithinPartitions("shard", "position")
@@ -111,10 +120,9 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Plan:
     """Decide how often and where each row of ``docs`` (``doc_id``, ``source``, ``text``) is used.
 
-    Documents are never cut. A copy is taken if its middle lies within the target, so a source
-    misses its target by at most half its largest document. Null is a source like any other, and
-    ids may be null. Repeated rows each count. Texts without words have size 0 and are never taken.
-    The plan depends only on the rows and the recipe, not on their order or partitioning.
+    Null is a source like any other, and ids may be null. Repeated rows each count. Texts without
+    words have size 0 and are never taken. Other columns are ignored. The plan depends only on the
+    rows and the recipe, not on their order or partitioning.
     """
     documents = checkpoint(
         docs.select("source", document_key().alias("document"), word_count("text").alias("size"))
@@ -139,7 +147,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Plan:
     schedule = (
         _copies_in_blocks(rows, recipe)
         .join(_shards_of_blocks(sources, shards, recipe.seed), ["source_no", "block"])
-        .select("row", "size", "epoch", "shard", (position - 1).alias("position"))
+        .select("row", "size", "taken", "epoch", "shard", (position - 1).alias("position"))
     )
     return Plan(sources.drop("source_no"), rows.drop("source_no"), schedule)
 
@@ -198,15 +206,19 @@ def _copies_in_blocks(rows: DataFrame, recipe: Recipe) -> DataFrame:
         .agg(F.sum("size").alias("size"))
         .select(*stretch, _words_before(["source_no"], ["stretch"]).alias("start"))
     )
-    middle = F.col("offset") + F.col("epoch") * F.col("source_size") + F.col("size") / 2
+    size, first_word = F.col("size"), F.col("offset") + F.col("epoch") * F.col("source_size")
+    room = F.col("target") - first_word
+    if recipe.whole_documents:
+        taken = F.when(size / 2 < room, size)
+    else:
+        taken = F.least(size, F.round(room).cast("long"))
+    block = F.call_function("div", first_word, F.lit(recipe.block_words))
     return (
         ordered.join(starts, stretch)
         .withColumn("offset", F.col("start") + _words_before(stretch, ["order", "row"]))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
-        .where(middle < F.col("target"))
-        .select(
-            "row", "size", "epoch", "source_no", F.floor(middle / recipe.block_words).alias("block")
-        )
+        .select("row", "size", taken.alias("taken"), "epoch", "source_no", block.alias("block"))
+        .where("taken > 0")
     )
 
 

@@ -6,6 +6,7 @@ and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from slotlake.llm import (
     warc,
 )
 from slotlake.llm.piece_model import PieceModel
-from slotlake.operators.frames import spread
+from slotlake.operators.frames import fits_one_task
 from slotlake.session import configure, materialize, work_folder
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -36,9 +37,10 @@ _BATCH_SIZES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder. One with too few splits is shared out by its first column."""
+    """A table of the folder. One that would be a single task's is shared out to all cores."""
     rows = configure(spark, _BATCH_SIZES).read.parquet(f"{data_dir}/{name}.parquet")
-    return spread(rows, rows.columns[0])
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if fits_one_task(rows) else rows
 
 
 def site_of_documents() -> site_quality.Site:
@@ -79,8 +81,9 @@ def encoded_documents(
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of every document's words a mix by ``RECIPE`` takes, and into which shards."""
-    return mixing.plan_mix(read_table(spark, data_dir, "documents"), RECIPE).usage()
+    """How many of every document's words go to which shards, if ``RECIPE`` is met to the word."""
+    exact = replace(RECIPE, whole_documents=False)
+    return mixing.plan_mix(read_table(spark, data_dir, "documents"), exact).usage()
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

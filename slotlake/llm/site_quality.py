@@ -205,7 +205,8 @@ def prior_strength(groups: DataFrame, expected: Column) -> float:
     """
     n, variance = F.col("n").cast("double"), expected * (1 - expected)
     excess = F.sum((F.col("good") - n * expected) ** 2 / n - variance)
-    (correlation,) = groups.where(n > 1).agg(F.try_divide(excess, F.sum((n - 1) * variance))).first()
+    most_possible = F.sum((n - 1) * variance)
+    correlation = groups.where(n > 1).agg(F.try_divide(excess, most_possible)).first()[0]
     if not correlation or correlation < 0:
         return _MAX_STRENGTH
     return min(max(1 / correlation - 1, _MIN_STRENGTH), _MAX_STRENGTH)

@@ -16,7 +16,7 @@ from slotlake.llm.columns import let
 from slotlake.operators.frames import shuffle_partitions
 
 # The nodes are shared out anew whenever they have grown by this many levels.
-_LEVELS_PER_STAGE = 8
+_LEVELS_PER_STAGE = 4
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:

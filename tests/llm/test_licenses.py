@@ -35,7 +35,7 @@ def test_the_right_template_saves_the_most():
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (MIT_GRANT.replace("any person", "anyone"), ("MIT", "variant", ["any", "person"], ["anyone"])),
+        (MIT_GRANT.replace("any person", "you"), ("MIT", "variant", ["any", "person"], ["you"])),
         (MIT_GRANT.replace("hereby", "hereby not"), ("MIT", "doubtful", [], ["not"])),
         ("Under the Apache License, Version 1.1.", ("Apache-2.0", "doubtful", ["2.0"], ["1.1"])),
         ("It is not licensed under the MIT License.", ("MIT", "doubtful", [], [])),

@@ -23,21 +23,22 @@ from tests.support import frame, records, values
 
 
 def targets_by_resharing(sizes):
-    """Share 150% by 5, 2, 1; stop sources at twice their size and share again until none is above."""
+    """Share 150% by 5, 2, 1; stop sources at twice their size, and share the rest again."""
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
     while weights:
         left = 1.5 * sum(sizes.values()) - sum(targets.values())
         shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
-        if not (full := {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}):
+        full = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
+        if not full:
             return targets | shares
         targets |= full
         weights = {name: weight for name, weight in weights.items() if name not in full}
     return targets
 
 
-def assert_usage(usage, rows):
-    sizes, largest, taken = Counter(), Counter(), Counter()
+def assert_usage(usage, rows, whole_documents=True):
+    sizes, largest, taken, cut = Counter(), Counter(), Counter(), Counter()
     for row in rows:
         sizes[row["source"]] += len(words(row["text"]))
         largest[row["source"]] = max(largest[row["source"]], len(words(row["text"])))
@@ -49,15 +50,17 @@ def assert_usage(usage, rows):
     for row in usage:
         assert row["source_size"] == sizes[row["source"]]
         assert row["target"] == pytest.approx(targets[row["source"]])
-        assert row["taken"] in (0, row["size"], 2 * row["size"])
+        assert 0 <= row["taken"] <= 2 * row["size"]
+        cut[row["source"]] += row["taken"] not in (0, row["size"], 2 * row["size"])
         taken[row["source"]] += row["taken"]
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= largest[source] / 2 + 1e-6
+        assert abs(taken[source] - target) <= (largest[source] if whole_documents else 1) / 2 + 1e-6
+        assert cut[source] <= (0 if whole_documents else 1)
 
 
 def test_the_sample_documents_meet_their_targets(spark, test_data):
     usage = queries.mixed_sources(spark, str(test_data / "sf0.01"))
-    assert_usage(records(usage), sample_table(test_data, "documents").to_pylist())
+    assert_usage(records(usage), sample_table(test_data, "documents").to_pylist(), False)
     assert [kind for _, kind in usage.dtypes[:5]] == ["bigint"] * 3 + ["double", "bigint"]
     assert_native(usage)
 
@@ -96,6 +99,12 @@ def test_shards_are_even_shuffled_and_each_like_the_whole(spark):
         assert 160 < sum(a["source"] != b["source"] for a, b in zip(own, own[1:])) < 240
 
 
+def test_the_last_copy_can_be_cut_to_meet_the_target(spark):
+    docs = documents(spark, [" one\ttwo\n\nthree four five "])
+    mixed = mix(docs, Recipe((1,), budget=1.6, max_epochs=2, whole_documents=False))
+    assert values(mixed, "text", order="epoch") == [docs.first().text, " one\ttwo\n\nthree"]
+
+
 def test_the_tree_deals_every_block_once_to_equal_shards(spark):
     quotas, shards = [60_000, 1, 0, 29_000, 1234], 301
     rows = [{"source_no": number, "quota": quota} for number, quota in enumerate(quotas)]

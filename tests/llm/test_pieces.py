@@ -51,7 +51,10 @@ def handmade_model(algorithm, pieces, kind=NORMAL):
 
 
 @REPEATABLE
-@given(st.lists(st.integers(1, 3), max_size=80), st.lists(st.integers(1, 4), min_size=1, max_size=9))
+@given(
+    text=st.lists(st.integers(1, 3), max_size=80),
+    pattern=st.lists(st.integers(1, 4), min_size=1, max_size=9),
+)
 def test_the_suffix_array_finds_every_occurrence(text, pattern):
     patterns = [pattern[:size] for size in range(1, len(pattern) + 1)]
     rows = np.array([row + [0] * (40 - len(row)) for row in patterns])

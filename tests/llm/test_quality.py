@@ -81,9 +81,8 @@ def test_held_out_accuracy_on_made_up_texts(spark, judge):
 
 @pytest.mark.parametrize("judge", [by_rules, by_site])
 def test_held_out_accuracy_on_the_sample_documents(spark, test_data, judge):
-    docs, known = (
-        queries.read_table(spark, str(test_data / "sf0.01"), name) for name in ("documents", "labels")
-    )
+    data_dir = str(test_data / "sf0.01")
+    docs, known = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
     judged = judge(docs, docs, known.where("doc_id % 2 = 0"))
     long_enough = docs.where("regexp_count(text, '[^ \n]+') >= 10").select("doc_id")
     tested = judged.join(known.where("doc_id % 2 = 1"), "doc_id").join(long_enough, "doc_id")
@@ -158,8 +157,9 @@ def test_rejected_and_odd_rows_go_and_other_columns_stay(cluster_like):
     model = site_quality.train(documents(cluster_like, texts), labels(cluster_like, quality))
     good = prose(Random(1), 100_000)
     texts, quality = [*texts, None, "", " ", good, good], [*quality, 0, 0, 0, 1, 1]
-    columns = {"source": ["hot", "hot", None] * 202, "lang": [None, "en"] * 303, "doc_id": [None] * 605}
-    docs = with_clashes(documents(cluster_like, texts, **columns), "_row", "kept", "host", "_salt")
+    places = {"source": ["hot", "hot", None] * 202, "lang": [None, "en"] * 303}
+    docs = documents(cluster_like, texts, doc_id=[None] * 605, **places)
+    docs = with_clashes(docs, "_row", "kept", "host", "_salt")
     kept = site_quality.drop_rejected(docs, model, queries.site_of_documents())
     assert kept.columns == docs.columns
     assert_same_bag(values(kept, "text"), [text for text, good in zip(texts, quality) if good])
