@@ -55,8 +55,7 @@ def learn_norms(measured: DataFrame, min_readings: int = 20) -> DataFrame:
     def quartiles(*keys: str, least: int = min_readings) -> DataFrame:
         figures = []
         for name in MEASURES:
-            value = F.col(name)
-            points = F.rint(F.when(F.abs(value) > _LIMIT, F.signum(value) * _LIMIT).otherwise(value))
+            points = F.when(F.abs(name) > _LIMIT, F.signum(name) * _LIMIT).otherwise(F.rint(name))
             found = F.when(F.count(points) >= least, F.percentile(points, [0.25, 0.5, 0.75]))
             figures.append(found.alias(name))
         return measured.groupBy(*keys).agg(F.struct(*figures).alias("quartiles"))

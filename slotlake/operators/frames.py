@@ -59,7 +59,8 @@ def fits_one_task(rows: DataFrame) -> bool:
     """Whether all the tables behind ``rows`` are together no larger than a task's usual input."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
-    return size <= size_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    usual = size_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return size <= usual
 
 
 def _cores(rows: DataFrame) -> int:

@@ -64,10 +64,11 @@ def backfill_steps(winners: DataFrame, silver: DataFrame, as_of: datetime) -> Da
     """
     stored = merge.stored_states(silver).drop("source")
     is_stale = F.col("scraped_at") <= F.col("stored.last_scraped_at")
+    passed_over = F.when(F.col("stored.is_past"), FROZEN).when(is_stale, UNCHANGED)
     compared = (
         winners.select("class_id", "chunk_no", "scraped_at", "start_ts")
         .join(stored, "class_id", "left")
-        .withColumn("passed_over", F.when(F.col("stored.is_past"), FROZEN).when(is_stale, UNCHANGED))
+        .withColumn("passed_over", passed_over)
     )
     first_update = F.when(F.isnotnull("stored") & (F.col("action") == INSERTED), UPDATED)
     return in_sequence(compared, as_of, ["class_id", "passed_over"]).select(
@@ -82,7 +83,7 @@ def backfill_decisions(winners: DataFrame, steps: DataFrame, as_of: datetime) ->
     finals = steps.where("is_final").select("class_id", "chunk_no", "stored")
     chosen = lookup_join(winners, finals, ["class_id", "chunk_no"])
     compared = merge.as_silver(chosen, as_of, keep=["stored"]).select(
-        "class_id", "stored", F.struct(*SILVER.columns).alias("new")
+        "class_id", "source", "stored", F.struct(*SILVER.columns).alias("new")
     )
     return merge.as_decisions(compared, F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED))
 

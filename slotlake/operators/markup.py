@@ -141,7 +141,7 @@ def parse_pages(pages: DataFrame, wanted: Wanted | Mapping[str, Wanted]) -> Data
 
     The HTML thus need not be shuffled to remove redeliveries.
     """
-    if isinstance(wanted, Mapping):
+    if by_layout := isinstance(wanted, Mapping):
         pages = pages.where(F.col("layout").isin(*wanted))
     pages = spread(pages.where("html IS NOT NULL"), "page_id")
     page_fields = [field for field in pages.schema if field.name != "html"]
@@ -161,7 +161,7 @@ def parse_pages(pages: DataFrame, wanted: Wanted | Mapping[str, Wanted]) -> Data
                 if page_id in seen:
                     continue
                 seen.add(page_id)
-                own = wanted[batch["layout"][row].as_py()] if isinstance(wanted, Mapping) else wanted
+                own = wanted[batch["layout"][row].as_py()] if by_layout else wanted
                 elements = _ElementCollector(own).read(batch["html"][row].as_py())
                 owners += [row] * len(elements)
                 found += elements

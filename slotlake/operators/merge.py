@@ -137,8 +137,8 @@ def as_decisions(compared: DataFrame, action: Column) -> DataFrame:
     new = F.col("new")
     for name in ("source", "first_seen_at"):
         new = new.withField(name, F.coalesce(f"stored.{name}", f"new.{name}"))
-    decisions = compared.select("class_id", action, "stored.start_ts", new)
-    decisions = decisions.toDF("class_id", "action", "stored_start", "new")
+    decisions = compared.select("class_id", "source", action, "stored.start_ts", new)
+    decisions = decisions.toDF("class_id", "source", "action", "stored_start", "new")
     return decisions.where(F.isnotnull("new") | (F.col("action") != UNCHANGED))
 
 
@@ -174,7 +174,7 @@ def missed_snapshots(
     decisions = decide(silver, as_silver(passed, mark), mark)
     return decisions.where(F.col("action").isin(INSERTED, UPDATED)).select(
         "class_id",
-        "new.source",
+        "source",
         F.when(F.col("action") == INSERTED, "missing").otherwise("stale").alias("problem"),
         F.col("new.source_snapshot_id").alias("snapshot_id"),
         F.col("new.last_scraped_at").alias("scraped_at"),

@@ -121,8 +121,8 @@ def _load_pages(change: Change, items: DataFrame, git_sha: str | None, sites: Si
     if items.isEmpty():
         return
     _append_in_order(change, items, "page_id", sites)
-    runs = of_new_runs.groupBy("run_id").agg(*run_details)
-    change.append(RUNS, runs.withColumns({"started_at": runs.scraped_at, "git_sha": F.lit(git_sha)}))
+    runs = of_new_runs.groupBy("run_id").agg(*run_details).withColumn("git_sha", F.lit(git_sha))
+    change.append(RUNS, runs.withColumnRenamed("scraped_at", "started_at"))
 
 
 def import_files(

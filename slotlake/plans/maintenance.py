@@ -19,6 +19,7 @@ from slotlake.tables import (
     BRONZE,
     BRONZE_WITH_ORIGIN,
     REFRESH_LOG,
+    REFRESH_LOG_32_BIT,
     RUNS,
     RUNS_WITH_ORIGIN,
     SILVER,
@@ -119,7 +120,16 @@ def copy_tables(
     if mode not in WRITE_MODES:
         raise ValueError(f"Unknown write mode {mode!r}; choose from {WRITE_MODES}")
     readable = source.current() if isinstance(source, Store) else source
-    target.write({table: readable.read(table) for table in tables}, mode)
+    as_found = (_as_found(source, table) for table in tables)
+    target.write({table: readable.read(table) for table in as_found}, mode)
+
+
+def _as_found(source: TableFolder | Store | Database, table: Table) -> Table:
+    """A log that is delivered with 32-bit counters keeps them in its copy."""
+    if table == REFRESH_LOG and isinstance(source, TableFolder):
+        if ("records_processed", "int") in source.spark.read.parquet(source.location(table)).dtypes:
+            return REFRESH_LOG_32_BIT
+    return table
 
 
 def describe_tables(

@@ -95,7 +95,7 @@ def count_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest refreshes and the five newest failures."""
-    log = read(spark, data_dir, REFRESH_LOG_32_BIT).select(
+    log = REFRESH_LOG_32_BIT.conform(read(spark, data_dir, REFRESH_LOG)).select(
         "id", "run_id", "started_at", "completed_at", "status", "records_processed",
         "records_inserted", "records_updated", "records_cancelled", "error_message",
     )

@@ -51,7 +51,8 @@ def with_overlooked_files(captures: DataFrame, path: str) -> DataFrame:
     def entries(folder: str) -> Iterator[dict]:
         """The overlooked files under a subfolder; for the root, its own and its subfolders."""
         files, top = locate(root)
-        for entry in files.get_file_info(fs.FileSelector(f"{top}/{folder}", recursive=folder != "")):
+        selector = fs.FileSelector(f"{top}/{folder}", recursive=folder != "")
+        for entry in files.get_file_info(selector):
             name = entry.path[len(top) + 1 :]
             is_folder = entry.type == fs.FileType.Directory and folder == ""
             is_capture = entry.is_file and name.endswith(".json")

@@ -1,4 +1,4 @@
-"""Files as Python tasks reach them: through PyArrow, on a mounted folder, HDFS, S3, GCS or Azure."""
+"""Files as Python tasks reach them: through PyArrow, in a mounted folder or remote store."""
 
 from __future__ import annotations
 

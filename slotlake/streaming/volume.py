@@ -1,7 +1,7 @@
 """Count arriving items per source and period, to notice a site that falls silent or breaks.
 
 No item is ever too late, so every id is remembered, in a table by capture week. A batch compares
-itself only with the ids of the capture times that it covers, and adds its counts to the stored ones.
+itself only with the ids of the capture times that it covers, and adds to the stored counts.
 """
 
 from __future__ import annotations

@@ -39,7 +39,8 @@ class Table:
 
         Spark splits a period that is too large for one task.
         """
-        return rows.withColumn("_period", self.period()).hint("rebalance", "_period").drop("_period")
+        labelled = rows.withColumn("_period", self.period())
+        return labelled.hint("rebalance", "_period").drop("_period")
 
 
 # What a snapshot says about its class. Bronze and silver both have these columns.

@@ -25,6 +25,12 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# The result columns that have 32 bits. All other whole numbers have 64.
+_INT_COLUMNS = """attempt bin capacity chunk_no class_rank day_of_week days_in_advance hour_of_day
+    lead_days leading_count left_count max_days min_days parent_pos places popular_hour pos position
+    recency records_cancelled records_inserted records_processed records_updated right_count
+    sample_no spots_available step weekday weekday_no""".split()
+
 
 def at(text: str) -> datetime:
     """A UTC instant in 2025, from text like ``06-10 12:00``."""
@@ -137,4 +143,9 @@ def _sort_key(row: dict) -> list[str]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names
+    for (name, kind), stated in zip(result.dtypes, expected.schema.types):
+        if pa.types.is_integer(stated) or kind.endswith("int"):
+            assert (name, kind) == (name, "int" if name in _INT_COLUMNS else "bigint")
+        elif pa.types.is_floating(stated):
+            assert (name, kind) == (name, "double")
     assert_same_rows(records(result), expected.to_pylist())

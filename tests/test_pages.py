@@ -220,10 +220,11 @@ def test_both_layouts_of_a_capture_are_loaded_once(spark, store, sample_dir, lay
     stored = spark.read.parquet(f"{sample_dir}/{PAGES.name}.parquet")
     for layout in (*layouts, layouts[0]):
         capture_layouts(store, stored, layout)
+    origin = ("page_id", "run_id")
     expected = [
         (row["page_id"], row["pos"], row["run_id"])
         for name in layouts
-        for row in read_one_by_one(sample_dir, page_reader.READERS[name], name, ("page_id", "run_id"))
+        for row in read_one_by_one(sample_dir, page_reader.READERS[name], name, origin)
     ]
     bronze = store.read(BRONZE_WITH_ORIGIN)
     assert sorted(values(bronze, "page_id", "pos", "run_id")) == sorted(expected)
@@ -232,9 +233,10 @@ def test_both_layouts_of_a_capture_are_loaded_once(spark, store, sample_dir, lay
 
 
 def test_pages_are_loaded_once_across_the_fallback_and_the_archive(spark, store, tmp_path):
-    rows = [page(name, day_group(name), id, source="list-a") for id, name in enumerate(pages.EXTRACTORS)]
+    layouts = ("list", "studio")
+    rows = [page(name, day_group(name), id, source="list-a") for id, name in enumerate(layouts)]
     stored, folder = frame(spark, PAGES, rows), str(tmp_path / "fallback")
-    for layout in ("list", "studio"):
+    for layout in layouts:
         capture_layouts(None, stored, layout, fallback=folder)
     capture_layouts(store, stored, "list")
     ingest.load_fallback(store, folder)
@@ -250,7 +252,8 @@ def test_ids_follow_the_pages_whatever_the_partitioning(cluster_like, tmp_path,
     cluster_like.conf.set("spark.sql.shuffle.partitions", partitions)
     html = div("modal-content", div("modal-body", lines("Kim"))) * 3
     store = Store(cluster_like, str(tmp_path))
-    capture(store, frame(cluster_like, PAGES, [page("modal", html, -n) for n in range(40)]), "modal")
+    stored = frame(cluster_like, PAGES, [page("modal", html, -n) for n in range(40)])
+    capture(store, stored, "modal")
     places = values(store.read(BRONZE_WITH_ORIGIN), "page_id", "pos", order="id")
     assert places == [(n, pos) for n in range(-39, 1) for pos in range(3)]
 

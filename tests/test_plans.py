@@ -152,7 +152,7 @@ def test_a_key_with_half_of_all_rows_is_split(cluster_like, tmp_path, monkeypatc
     monkeypatch.setattr(groups, "_hot_keys", measure_and_note)
     same = {"start_ts": at("06-09 09:00"), "capacity": 8, "spots_available": 1}
     keys = [str(id % 2 * id) for id in range(3000)]
-    rows = [snapshot(id, run_id=k, location=k, item_uid=str(id), **same) for id, k in enumerate(keys)]
+    rows = [snapshot(n, run_id=k, location=k, item_uid=str(n), **same) for n, k in enumerate(keys)]
     runs = frame(cluster_like, RUNS, [run(key) for key in set(keys)])
     assert job(frame(cluster_like, BRONZE, rows), runs, str(tmp_path)).count() == 3000
     assert parts and set(parts) == {4}

@@ -160,7 +160,8 @@ def test_empty_and_hidden_files_are_imported_too(spark, store, tmp_path):
 
     outcome = ingest.import_files(store, read_capture_folder(spark, str(tmp_path / "saved")))
     assert (outcome.files_read, store.read(RUNS).count()) == (30, 30)
-    found = values(store.read(BRONZE_WITH_ORIGIN), "file_path", "class_name", "scraped_at", order="id")
+    bronze = store.read(BRONZE_WITH_ORIGIN)
+    found = values(bronze, "file_path", "class_name", "scraped_at", order="id")
     assert found == [(name, name, at("06-01 10:00")) for name in sorted(names)]
     [stored] = (tmp_path / "store/_findings").glob("*/invalid_files.parquet")
     assert values(spark.read.parquet(str(stored)), "file_path", order="file_path") == empty

@@ -130,9 +130,11 @@ def test_alerts_are_not_rewritten_unless_one_is_withdrawn(store, deliver):
 def test_no_item_is_too_late_and_none_counts_twice(store, deliver):
     first = [snapshot(1, scraped_at=at("06-20 09:00"))] * 3
     deliver(start_volume, RAW_ITEMS, first)
-    late = [snapshot(2, item="[]", scraped_at=at("06-20 15:59")), snapshot(3, scraped_at=at("01-01"))]
+    late = [snapshot(2, item="[]", scraped_at=at("06-20 15:59"))]
+    late += [snapshot(3, scraped_at=at("01-01 00:00"))]
     deliver(start_volume, RAW_ITEMS, first + late)
-    assert values(store.read(CAPTURE_VOLUME), *CAPTURE_VOLUME.columns[1:], order="period_start") == [
+    volume = store.read(CAPTURE_VOLUME)
+    assert values(volume, *volume.columns[1:], order="period_start") == [
         (at("01-01 00:00"), 1, 0, at("01-01 00:00")),
         (at("06-20 08:00"), 2, 1, at("06-20 15:59")),
     ]
@@ -140,7 +142,8 @@ def test_no_item_is_too_late_and_none_counts_twice(store, deliver):
 
 def test_a_stream_follows_only_what_its_store_publishes(spark, store, tmp_path, monkeypatch):
     def save(title):
-        save_items(store, frame(spark, RAW_ITEMS, [snapshot(1, item={"title": title}, run_id=title)]))
+        item = snapshot(1, item={"title": title}, run_id=title)
+        save_items(store, frame(spark, RAW_ITEMS, [item]))
 
     arrivals = Published(store, BRONZE)
     stream = start_refresh(arrivals, store, str(tmp_path / "progress"), every="0.2 seconds")

@@ -61,14 +61,16 @@ def test_a_capture_is_short_below_half_of_the_median_before_it(result):
 
 def test_class_dates_fall_into_thirty_bins(result):
     days = ["01/05", "02/05", "03/05", "31/05", "30/06", "31/06"]
-    histogram = result(studies.class_date_histogram, {BRONZE: [listed(*row) for row in enumerate(days)]})
+    rows = [listed(id, day) for id, day in enumerate(days)]
+    histogram = result(studies.class_date_histogram, {BRONZE: rows})
     filled = {0: 2, 1: 1, 15: 1, 29: 1}
     assert values(histogram, "observations", order="bin") == [filled.get(n, 0) for n in range(30)]
 
 
 def test_each_focus_picks_its_own_series(result):
     # Per series: its start, and its number of snapshots.
-    series = {"06-01 06": 3, "06-02 07": 3, "06-05 08": 2, "06-06 09": 2, "06-09 10": 3, "06-09 11": 1}
+    series = {"06-01 06": 3, "06-02 07": 3, "06-05 08": 2, "06-06 09": 2}
+    series |= {"06-09 10": 3, "06-09 11": 1}
     rows = [
         {"start_ts": at(start), "end_ts": at(f"{start}:50"), "scraped_at": at(f"05-0{n + 1}")}
         for start, count in series.items()
@@ -198,7 +200,11 @@ def test_the_side_tables_of_the_dashboard_and_the_audit(spark):
 
 @pytest.mark.parametrize(
     ("meaning", "booked", "free"),
-    [(CountMeaning(), 8, 8), (CountMeaning(booked=["list-a"]), 8, 0), (CountMeaning(free=["list-a"]), 0, 8)],
+    [
+        (CountMeaning(), 8, 8),
+        (CountMeaning(booked=["list-a"]), 8, 0),
+        (CountMeaning(free=["list-a"]), 0, 8),
+    ],
     ids=["unknown", "booked", "free"],
 )
 def test_every_report_follows_what_a_count_means(spark, meaning, booked, free):
