@@ -77,6 +77,16 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of non-negative keys; several times faster if they leave bits free."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    packed = (keys.astype(np.int64) << bits) + np.arange(len(keys))
+    packed.sort()
+    return packed & (2**bits - 1)
+
+
 def group_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The sums of consecutive groups of ``counts`` values; 0 for an empty group."""
     sums = np.zeros(len(counts), np.float64 if values.dtype.kind == "f" else np.int64)

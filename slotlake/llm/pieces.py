@@ -2,7 +2,7 @@
 
 For a batch of texts, the encoder
 
-1. concatenates the batch's distinct words, as no piece reaches across the start of a word,
+1. concatenates the batch's distinct words, but for those that the task has just encoded,
 2. builds their suffix array, and binary-searches it for the range of every piece,
 3. sorts the resulting edges by position, and
 4. relaxes them in that order, which leaves at each position the last piece of the best path to it.
@@ -33,6 +33,7 @@ from slotlake.llm.batches import (
     group_sums,
     offsets_of,
     ranges,
+    stable_order,
     with_measures,
 )
 from slotlake.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
@@ -41,14 +42,18 @@ from slotlake.llm.suffix_array import occurrences
 # A larger batch has fewer distinct words per byte, and needs more memory.
 BATCH_BYTES = 4 * 2**20
 
+_MAX_REMEMBERED_IDS = 5_000_000
 _MAX_REMEMBERED_PAIRS = 500_000
 _UNKNOWN_PENALTY = 10.0
 
-# No UTF-8 text has this byte, so it can mark where words begin.
-_CUT = b"\xff"
+_NEVER_UTF8 = b"\xff"
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 # Stands for a control token while decoding, so that byte tokens do not join across it.
 _CONTROL_MARK = uuid.uuid4().hex
 
+# The starts, ends and ids of edges, in groups that each depend only on the groups before them.
+Waves = Iterator[tuple[np.ndarray, ...]]
+
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Every row of ``docs`` with the ``token_ids`` of its whole ``text``, and their ``n_tokens``.
@@ -96,14 +101,19 @@ class Tokenizer:
         entries = list(zip(model.pieces, model.kinds))
         self._texts = [piece if kind == NORMAL else "" for piece, kind in entries]
         self._priorities = {text: score for text, score in zip(self._texts, model.scores) if text}
-        self._may_follow: dict[int, bool] = {}
+        # Sorted numbers of pairs of pieces, doubled, plus one if they may be neighbours.
+        self._verdicts = np.array([2**62])
         self._normalizer = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
 
         lengths = np.array([len(text) for text in self._texts], np.int32)
         self._patterns = np.zeros((len(lengths), lengths.max()), np.uint32)
         self._patterns[np.arange(lengths.max()) < lengths[:, None]] = code_points(self._texts) + 1
         self._lengths = np.maximum(lengths, 1)
-        self._has_word_pieces = not any(SPACE in text.lstrip(SPACE) for text in self._texts)
+
+        data = np.frombuffer(_NEVER_UTF8.join(text.encode() for text in self._texts), np.uint8)
+        self._may_touch = np.zeros((256, 256), bool)
+        self._may_touch[data[:-1], data[1:]] = self._may_touch[:, _CONTINUATION_BYTES] = True
+        self._forget_words()
 
         by_name = {piece: id for id, (piece, kind) in enumerate(entries) if kind == BYTE}
         self._byte_ids = np.array([by_name[name] for name in sorted(by_name)], np.int32)
@@ -111,13 +121,19 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The ids of each text, as an Arrow list column."""
-        words = self._words(texts)
-        distinct = words.flatten().dictionary_encode()
-        ids, counts = self._encode_words(distinct.dictionary.cast(pa.string()).to_pylist())
-        used = distinct.indices.to_numpy()
+        if len(self._known_words) + len(self._known_ids) > _MAX_REMEMBERED_IDS:
+            self._forget_words()
+        words, word_counts = self._words(texts)
+        seen = len(self._known_words)
+        distinct = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids, counts = self._encode_words(distinct.dictionary[seen:])
+        self._known_words = distinct.dictionary
+        self._known_ids = ids = np.concatenate([self._known_ids, ids])
+        self._known_counts = counts = np.concatenate([self._known_counts, counts])
+
+        used = distinct.indices.to_numpy()[seen:]
         ids = ids[ranges(offsets_of(counts)[used], counts[used])]
-        counts = group_sums(counts[used], pc.list_value_length(words).to_numpy())
-        return as_lists(*self._merge_unknown(ids, counts))
+        return as_lists(*self._merge_unknown(ids, group_sums(counts[used], word_counts)))
 
     def decode(self, ids: pa.Array) -> list[str | None]:
         """The text of each list of ids."""
@@ -134,77 +150,103 @@ class Tokenizer:
             texts.append(text[self._added_spaces(flat[start:end]) :] if is_valid.as_py() else None)
         return texts
 
-    def _words(self, texts: list[str]) -> pa.Array:
-        """The normalised texts, cut before each run of spaces if no piece reaches across there."""
-        normal, space = [self._normalizer.normalize(text).encode() for text in texts], SPACE.encode()
-        if self._has_word_pieces:
-            normal = [t.replace(space, _CUT + space).replace(space + _CUT, space) for t in normal]
-        return pc.split_pattern(pa.array(normal, pa.binary()), _CUT)
+    def _forget_words(self) -> None:
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids, self._known_counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The normalised texts' words, and how many each has.
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        A word ends between any two characters whose bytes are neighbours in no piece.
+        """
+        normal = [self._normalizer.normalize(text).encode() for text in texts]
+        bounds = offsets_of(np.fromiter(map(len, normal), np.int64))
+        data = np.frombuffer(b"".join(normal), np.uint8)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._may_touch[data[:-1], data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return words, np.diff(cuts.searchsorted(bounds))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one word after the other, and how many each has."""
-        characters = code_points(words)
-        bounds = offsets_of(np.array([len(word) for word in words], np.int64))
-        edges = self._edges(characters, bounds)
+        characters = code_points(words.to_numpy(zero_copy_only=False).tolist())
+        bounds = offsets_of(pc.utf8_length(words).to_numpy())
+        starts, ids = self._edges(characters, bounds)
+        ends = starts + self._lengths[ids]
+
+        # Every path passes through the positions that no edge spans, so they cut the text into
+        # stretches that are relaxed side by side. Position 0 stands for the start of each.
+        positions = np.arange(len(characters) + 1, dtype=np.int32)
+        reach = np.zeros_like(positions)
+        np.maximum.at(reach, starts + 1, ends)
+        is_cut = np.maximum.accumulate(reach) <= positions
+        depths = positions - np.maximum.accumulate(positions * is_cut)
+        waves = _waves(depths[ends - 1], (positions * ~is_cut)[starts], ends, ids)
         relax = self._relax_merges if self._model.algorithm == BPE else self._relax_scores
-        last = relax(edges, len(characters))
-
-        # No edge crosses a word's bounds, so one walk back from the end passes through all words.
-        ends, position, steps = [], len(characters), memoryview(self._lengths[last])
-        while position:
-            ends.append(position)
-            position -= steps[position]
-        ends = np.array(ends[::-1], np.int64)
+        last = relax(waves, len(positions))
+
+        is_end, reached = np.zeros(len(positions), bool), np.flatnonzero(is_cut)[1:]
+        while len(reached):
+            is_end[reached] = True
+            reached -= self._lengths[last[reached]]
+            reached = reached[~is_cut[reached]]
+        ends = np.flatnonzero(is_end)
         ids, widths = self._spell_unknown(last[ends], characters[ends - 1])
         return ids, np.diff(offsets_of(widths)[ends.searchsorted(bounds, side="right")])
 
-    def _edges(self, characters: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The start, end and id of every piece within a word, by end and then longest first.
-
-        A character without a piece gets an unknown edge. Edges that begin a word start at 0.
-        """
+    def _edges(self, characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and id of every piece within a word. A character without one is unknown."""
         starts, ids = occurrences(characters + 1, self._patterns)
-        is_unknown = np.ones(len(characters), bool)
-        is_unknown[starts[self._lengths[ids] == 1]] = False
-        starts = np.concatenate([starts, np.flatnonzero(is_unknown)], dtype=np.int32)
-        ids = np.pad(ids, (0, len(starts) - len(ids)), constant_values=self._unknown)
-
-        ends = starts + self._lengths[ids]
+        lengths, is_unknown = self._lengths[ids], np.ones(len(characters), bool)
+        is_unknown[starts[lengths == 1]] = False
         word_ends = np.repeat(bounds[1:].astype(np.int32), np.diff(bounds))
-        inside = ends <= word_ends[starts]
-        starts, ends, ids = starts[inside], ends[inside], ids[inside]
-        order = np.argsort((ends.astype(np.int64) << 32) + starts)
-        origins = np.arange(len(characters) + 1, dtype=np.int32)
-        origins[bounds] = 0
-        return zip(*(memoryview(values[order]) for values in (origins[starts], ends, ids)))
-
-    def _relax_scores(self, edges: Iterator[tuple[int, int, int]], size: int) -> np.ndarray:
-        """Viterbi: at each position, the last piece of the path with the highest score."""
-        scores = list(self._model.scores)
+        inside, unknown = starts + lengths <= word_ends[starts], np.flatnonzero(is_unknown)
+        return (
+            np.concatenate([starts[inside], unknown], dtype=np.int32),
+            np.pad(ids[inside], (0, len(unknown)), constant_values=self._unknown),
+        )
+
+    def _relax_scores(self, waves: Waves, size: int) -> np.ndarray:
+        """Viterbi: at each position, the last piece of the best path; the longest among equals."""
+        scores = np.array(self._model.scores)
         scores[self._unknown] = min(self._priorities.values()) - _UNKNOWN_PENALTY
-        last = memoryview(np.full(size + 1, self._unknown, np.int32))
-        best = memoryview(np.concatenate([[0.0], np.full(size, -math.inf)]))
-        for start, end, id in edges:
-            if (score := best[start] + scores[id]) > best[end]:
-                best[end], last[end] = score, id
-        return np.asarray(last)
-
-    def _relax_merges(self, edges: Iterator[tuple[int, int, int]], size: int) -> np.ndarray:
+        last, longest = np.zeros((2, size), np.int32)
+        best = np.full(size, -math.inf)
+        best[0] = 0
+        for starts, ends, ids in waves:
+            totals = best[starts] + scores[ids]
+            np.maximum.at(best, ends, totals)
+            lengths = self._lengths[ids] * (totals == best[ends])
+            np.maximum.at(longest, ends, lengths)
+            wins = lengths == longest[ends]
+            last[ends[wins]] = ids[wins]
+        return last
+
+    def _relax_merges(self, waves: Waves, size: int) -> np.ndarray:
         """At each position, the one piece that may follow the last piece at its own start."""
-        if len(self._may_follow) > _MAX_REMEMBERED_PAIRS:
-            self._may_follow.clear()
-        known, vocabulary, settled = self._may_follow, len(self._texts), 0
-        last = memoryview(np.full(size + 1, self._unknown, np.int32))
-        for start, end, id in edges:
-            if end == settled:
-                continue
-            pair = last[start] * vocabulary + id
-            fits = known.get(pair)
-            if fits is None:
-                fits = known[pair] = self._survives(self._texts[last[start]], self._texts[id])
-            if fits:
-                last[end], settled = id, end
-        return np.asarray(last)
+        if len(self._verdicts) > _MAX_REMEMBERED_PAIRS:
+            self._verdicts = self._verdicts[-1:]
+        last = np.full(size, -1, np.int32)
+        last[0] = self._unknown
+        for starts, ends, ids in waves:
+            pairs = 2 * (ids * np.int64(len(self._texts)) + last[starts])
+            known = self._verdicts[self._verdicts.searchsorted(pairs)] - pairs
+            last[ends[known == 1]] = ids[known == 1]
+            if len(new := np.flatnonzero((known > 1) & (last[ends] < 0))):
+                fitting = new[self._judge(pairs[new])]
+                last[ends[fitting]] = ids[fitting]
+        return last
+
+    def _judge(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether each of these pairs of pieces may be neighbours, which is then remembered."""
+        pairs, index = np.unique(pairs, return_inverse=True)
+        rights, lefts = (part.tolist() for part in np.divmod(pairs // 2, len(self._texts)))
+        texts = self._texts
+        fits = np.array([self._survives(texts[a], texts[b]) for a, b in zip(lefts, rights)])
+        self._verdicts = np.insert(self._verdicts, self._verdicts.searchsorted(pairs), pairs + fits)
+        return fits[index]
 
     def _survives(self, left: str, right: str) -> bool:
         """Whether merging two pieces' characters ends in these pieces. Either may be empty."""
@@ -257,3 +299,11 @@ class Tokenizer:
                 if text != SPACE or not model.trims_spaces:
                     break
         return count
+
+
+def _waves(depths: np.ndarray, *edges: np.ndarray) -> Waves:
+    """Sort edges by the position of their end within its stretch, and group them by it."""
+    order, offsets = stable_order(depths), offsets_of(np.bincount(depths)).tolist()
+    edges = [values[order] for values in edges]
+    for first, end in zip(offsets, offsets[1:]):
+        yield tuple(values[first:end] for values in edges)

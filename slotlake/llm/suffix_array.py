@@ -4,26 +4,29 @@ from __future__ import annotations
 
 import numpy as np
 
-from slotlake.llm.batches import ranges
+from slotlake.llm.batches import ranges, stable_order
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The positions of positive ``symbols``, sorted by at least the ``depth`` symbols from each.
 
-    This is prefix doubling: each step packs the keys of two neighbouring stretches into one number.
-    Keys are renumbered only when they would no longer fit.
+    This is prefix doubling, except that each pass packs as many neighbouring ranks into one key as
+    fit beside a position. Three passes usually reach a depth of sixteen.
     """
     is_used = np.zeros(symbols.max(initial=0) + 1, bool)
     is_used[symbols] = True
-    keys, width = np.cumsum(is_used)[symbols], 1
-    while width < min(depth, len(keys)):
-        if keys.max() >= 2**31:
-            keys = np.unique(keys, return_inverse=True)[1] + 1
-        following = keys[width:]
-        keys = keys * (keys.max() + 1)
-        keys[:-width] += following
-        width *= 2
-    return np.argsort(keys).astype(np.int32)
+    ranks, width = np.cumsum(is_used)[symbols], 1
+    while True:
+        bits = int(ranks.max(initial=1)).bit_length()
+        count = max((63 - len(ranks).bit_length()) // bits, 2)
+        keys = np.zeros(len(ranks), np.int64)
+        for following in (ranks[step * width :] for step in range(count)):
+            keys <<= bits
+            keys[: len(following)] += following
+        order, width = stable_order(keys), width * count
+        if width >= depth:
+            return order.astype(np.int32)
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=0) > 0)
 
 
 def occurrences(symbols: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
