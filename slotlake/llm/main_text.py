@@ -70,6 +70,7 @@ _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 2.0
 _TITLED_ARTICLE_BONUS = 20.0
 _SIBLING_SHARE = 0.2
+_SIBLING_CHARS = 80
 _SIBLING_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.8
 
@@ -101,7 +102,11 @@ def main_text(html: str) -> str:
     best = _best_container(page.elements)
     if best.score > 0:
         _keep(page.elements, best)
-    return "\n".join(block.text for block in blocks if block.element.is_kept)
+    kept = [block for block in blocks if block.element.is_kept]
+    # A heading after the article belongs to whatever was left out there.
+    while kept and kept[-1].element.tag in _HEADINGS and kept[-1].element.parent is best.parent:
+        kept.pop()
+    return "\n".join(block.text for block in kept)
 
 
 @dataclass(eq=False)
@@ -109,6 +114,7 @@ class _Element:
     tag: str
     parent: _Element | None
     names: frozenset[str] = frozenset()
+    css: str | None = None
     is_dropped: bool = False
     is_kept: bool = False
     in_article: bool = False
@@ -176,7 +182,7 @@ class _Page(HTMLParser):
         names = _names(values)
         is_shown = is_shown and tag not in _UNSEEN and not _is_hidden(values)
         if tag in _BLOCKS:
-            self.elements.append(element := _Element(tag, element, names))
+            self.elements.append(element := _Element(tag, element, names, values.get("class")))
         elif not self._depths["pre"] and not self._depths["code"]:
             is_shown = is_shown and names.isdisjoint(_FURNITURE_WORDS)
         element.links += tag == "a"
@@ -328,12 +334,16 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling of the best container is more of the same article."""
     if sibling.link_density > _SIBLING_LINK_DENSITY:
         return False
+    # Directly under the body, being a sibling says little.
+    share_a_wrapper = best.parent.parent is not None
     if sibling.holds_article and not best.holds_article:
-        return sibling.tag == "h1" or sibling.parent.parent is not None or _is_rival(sibling, best)
+        return sibling.tag == "h1" or share_a_wrapper or _is_rival(sibling, best)
     if best.tag in ("article", "main"):
         return sibling.tag == best.tag and _is_rival(sibling, best)
-    is_twin = sibling.tag == best.tag and bool(best.names) and sibling.names == best.names
-    return sibling.tag not in _CONTAINERS or is_twin or _is_rival(sibling, best)
+    if sibling.tag not in _CONTAINERS:
+        return share_a_wrapper or sibling.tag in _HEADINGS or sibling.chars >= _SIBLING_CHARS
+    is_twin = bool(best.css) and (sibling.tag, sibling.css) == (best.tag, best.css)
+    return is_twin or _is_rival(sibling, best)
 
 
 def _is_rival(sibling: _Element, best: _Element) -> bool:

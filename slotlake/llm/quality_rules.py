@@ -49,7 +49,7 @@ def train(
 ) -> LinearModel:
     """Fit the classifier to at most ``max_examples`` of the labelled documents.
 
-    Executors read these texts in whole. The driver gets only their n-gram frequencies, some 10 KB
+    Executors read these texts in whole. Only their n-gram frequencies are collected, some 10 KB
     for a usual text. See :mod:`slotlake.llm.logistic` for odd labels.
     """
     sample = labelled_sample(docs, labels, max_examples)

@@ -36,6 +36,8 @@ LAYOUTS = {
     "hidden": f"""<title>Tab</title><article><h1>Title</h1><script>"</p>{OTHER}"</script>
         <style>p {{}}</style><!-- {OTHER} --><p hidden>{OTHER}</p>{BODY}<button>Share</button>
         <div style="display: none"><p>{OTHER}</p></div><noscript>Turn it on</noscript></article>""",
+    "meaningless names": f"""<div class=x1>We use cookies.</div><div class=x2><h1>Title</h1>{BODY}
+        </div><h2>Read on</h2><div class=x3><ul>{LINKS}</ul></div><p>Made in 2025</p>""",
     "unnamed replies": f"""<article><h1>Title</h1>{BODY}</article>
         <div><h3>9 thoughts</h3>{f'<p>{OTHER}</p>' * 9}</div>""",
 }
