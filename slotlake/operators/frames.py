@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.session import size_setting
+from slotlake.sources.filesystem import Folder
 
 
 def combine(*parts: DataFrame) -> DataFrame:
@@ -57,10 +58,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all the tables behind ``rows`` are together no larger than a task's usual input."""
+    spark, size = rows.sparkSession, 0
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
-    usual = size_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return size <= usual
+    for table in map(tables.apply, range(tables.size())):
+        if table.nodeName() == "LogicalRDD" and table.rdd().getCheckpointFile().isDefined():
+            # Spark's estimate for a checkpointed join is the product of its sides.
+            size += Folder(spark, table.rdd().getCheckpointFile().get()).size()
+        else:
+            size += int(str(table.stats().sizeInBytes()))
+    return size <= size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 def _cores(rows: DataFrame) -> int:

@@ -211,5 +211,7 @@ def without_keys(
     rows: DataFrame, unwanted: DataFrame, key: str, *, spread_by: Sequence[Column | str] = ()
 ) -> DataFrame:
     """The ``rows`` whose ``key`` is not in ``unwanted``, which usually holds few keys or none."""
+    if unwanted.isEmpty():
+        return rows
     keys = checkpoint(unwanted.select(key))
     return lookup_join(rows, keys, [key], "left_anti", spread_by=spread_by)

@@ -110,7 +110,8 @@ def _load_pages(change: Change, items: DataFrame, git_sha: str | None, sites: Si
     run_details = [F.min(name).alias(name) for name in ("source", "scraped_at")]
     offered = items.groupBy("run_id", "page_id").agg(*run_details)
     of_new_runs, of_known_runs = _new_and_loaded(change, offered)
-    if weeks := periods_of(of_known_runs, BRONZE):
+    times = F.explode(F.array("scraped_at", "known_since")).alias("scraped_at")
+    if weeks := periods_of(of_known_runs.select(times), BRONZE):
         # A known run takes more pages only while bronze can tell which of them it already has.
         stored = change.read(BRONZE_WITH_ORIGIN, periods=weeks).where(F.isnotnull("page_id"))
         stored = stored.select("run_id", "page_id").distinct()
@@ -163,8 +164,8 @@ def invalid_files(runs: DataFrame) -> DataFrame:
 
 def _new_and_loaded(change: Change, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows with a ``run_id`` by whether the store knows the run, reading its runs once."""
-    live, archived = (change.read(table).select("run_id") for table in (RUNS, ARCHIVED_RUNS))
-    known = live.union(archived).withColumn("is_loaded", F.lit(True))
+    known = change.read(RUNS).select(ARCHIVED_RUNS.columns).union(change.read(ARCHIVED_RUNS))
+    known = known.toDF("run_id", "known_since").withColumn("is_loaded", F.lit(True))
     compared = checkpoint(runs.join(known, "run_id", "left"))
     return compared.where(F.isnull("is_loaded")), compared.where("is_loaded")
 

@@ -29,6 +29,10 @@ class Folder:
         self._files.mkdirs(self._root)
         return self
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names directly in ``subfolder``; none if it does not exist."""
         path = self._path_type(self._root, subfolder)

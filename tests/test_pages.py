@@ -235,6 +235,7 @@ def test_both_layouts_of_a_capture_are_loaded_once(spark, store, sample_dir, lay
 def test_pages_are_loaded_once_across_the_fallback_and_the_archive(spark, store, tmp_path):
     layouts = ("list", "studio")
     rows = [page(name, day_group(name), id, source="list-a") for id, name in enumerate(layouts)]
+    rows[1]["scraped_at"] = at("05-19 00:01")
     stored, folder = frame(spark, PAGES, rows), str(tmp_path / "fallback")
     for layout in layouts:
         capture_layouts(None, stored, layout, fallback=folder)
