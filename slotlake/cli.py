@@ -11,13 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.functions.occupancy import CountMeaning
 from slotlake.models import anomalies, forecast
-from slotlake.operators import classes, merge
+from slotlake.operators import classes, merge, outages
 from slotlake.operators.bookings import CLASS_KEY
 from slotlake.operators.captures import IMPORT_GIT_SHA
+from slotlake.operators.counts import CountMeaning
 from slotlake.operators.dashboard import Selection
-from slotlake.plans import capture, ingest, maintenance, reporting, silver
+from slotlake.plans import capture, derived, ingest, maintenance, reporting, silver
 from slotlake.plans.reporting import Report
 from slotlake.session import build_session
 from slotlake.sites import BUILT_IN_SITES, STABLE_GRID
@@ -30,10 +30,13 @@ from slotlake.streaming.batches import Published, stream_table
 from slotlake.streaming.imports import start_import
 from slotlake.streaming.silver import DAILY_WINNERS, start_refresh
 from slotlake.streaming.volume import CAPTURE_VOLUME, COUNTED_ITEMS, start_volume
-from slotlake.tables import BRONZE, PAGES, RAW_ITEMS, REFRESH_LOG, SILVER, Table
+from slotlake.tables import BRONZE, PAGES, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER, Table
 
 TASKS = {"full": forecast.ENDS_FULL, "fill": forecast.FINAL_FILL}
-REPORTS = ("status", "dashboard", "demand", "studios", "audit", "velocity", "streams", "anomalies")
+REPORTS = (
+    "status", "dashboard", "demand", "studios", "corrected", "velocity",
+    "audit", "outages", "streams", "anomalies",
+)
 SHOWN_ROWS = 50
 
 
@@ -73,6 +76,30 @@ def _refresh(store: Store, args: Namespace) -> Report:
     return {"changes": merge.changes_by_source(outcome.classes, args.as_of)}
 
 
+def _catch_up(store: Store, args: Namespace) -> Report:
+    """Merge the late imports that refreshes have skipped."""
+    outcome = silver.catch_up(store, args.as_of, args.sites)
+    return {"changes": merge.changes_by_source(outcome.classes, args.as_of)}
+
+
+def _gold(store: Store, _args: Namespace) -> Report:
+    """Bring the weekly figures and trends in line with silver."""
+    derived.update_gold(store)
+    return {"gold": store.read(derived.GOLD_FIGURES)}
+
+
+def _history(store: Store, args: Namespace) -> Report:
+    """Store one row for each change of a class in bronze."""
+    derived.build_history(store, args.sites)
+    return {"history": store.read(derived.CLASS_HISTORY)}
+
+
+def _migrate_ids(store: Store, args: Namespace) -> Report:
+    """Give silver's rows repeatable ids, and merge the copies among them."""
+    migrated = maintenance.migrate_class_ids(store, args.sites)
+    return {"merged": migrated.where("merged_rows > 1").drop("raw_data")}
+
+
 def _backfill(store: Store, args: Namespace) -> None:
     """Replay all of bronze into silver, chunk by chunk."""
     silver.backfill(store, args.as_of, timedelta(days=args.chunk_days), args.sites)
@@ -120,6 +147,12 @@ def _report(store: Store, args: Namespace) -> Report:
         return reporting.demand_report(tables.read(SILVER), args.as_of, args.location, meaning)
     if args.name == "studios":
         return reporting.studio_study(tables.read(BRONZE), meaning)
+    if args.name == "corrected":
+        bronze = tables.read(BRONZE)
+        return reporting.corrected_report(bronze, tables.read(SILVER), args.as_of, meaning)
+    if args.name == "outages":
+        gaps = outages.delivery_gaps(tables.read(BRONZE), tables.read(RUNS), args.as_of)
+        return {"outages": outages.with_affected_classes(gaps, tables.read(SILVER))}
     if args.name == "audit":
         return reporting.silver_audit(tables.read(SILVER))
     if args.name == "velocity":
@@ -200,7 +233,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Store, Namespace], Report | None]) -> Callable[..., object]:
-        subparser = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        subparser = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
@@ -221,7 +254,8 @@ def _parser() -> ArgumentParser:
     argument("--since", type=_instant, help="default: when the last refresh completed")
 
     command(_backfill)("--chunk-days", type=int, default=7)
-    command(_rebuild)
+    for without_options in (_catch_up, _rebuild, _gold, _history, _migrate_ids):
+        command(without_options)
     command(_purge)("--prefix", default=maintenance.DEMO_RUN_PREFIX)
 
     argument = command(_archive)

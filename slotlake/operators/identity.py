@@ -73,3 +73,32 @@ def compare_keys(
         F.sum("observations").alias("observations"),
         F.count("*").alias("default_ids"),
     ).withColumnRenamed("id", "latest_snapshot_id")
+
+
+def reidentify(silver: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
+    """Give silver rows the ``class_id`` that their snapshot would get, and keep the ``old_id``.
+
+    A row that came from no snapshot, such as a hand-entered one, keeps its id.
+    """
+    as_snapshots = silver.withColumnRenamed("class_id", "old_id").withColumns(
+        {"raw": F.col("raw_data"), "item_uid": F.lit(None).cast("string")}
+    )
+    has_lineage = F.isnotnull("raw_data") & F.isnotnull("source_snapshot_id")
+    class_id = F.when(has_lineage, F.col("class_id")).otherwise(F.col("old_id"))
+    keyed = with_class_id(as_snapshots, sites).withColumn("class_id", class_id)
+    return keyed.select(*silver.columns, "old_id")
+
+
+def merge_copies(reidentified: DataFrame) -> DataFrame:
+    """Of the ``merged_rows`` that share an id, the one observed last, then the lowest ``old_id``.
+
+    That becomes ``kept_id``. The class was first seen when the earliest of them was.
+    """
+    order = F.struct((-F.unix_micros("last_scraped_at")).alias("age"), "old_id")
+    own = F.struct(*reidentified.drop("class_id", "first_seen_at").columns)
+    merged = reidentified.groupBy("class_id").agg(
+        F.min_by(own, order).alias("kept"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.count("*").alias("merged_rows"),
+    )
+    return merged.select("*", "kept.*").drop("kept").withColumnRenamed("old_id", "kept_id")

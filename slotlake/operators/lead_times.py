@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.functions.occupancy import SPACED_SLASH, CountMeaning
+from slotlake.functions.occupancy import SPACED_SLASH
 from slotlake.functions.text import integer_piece, leading_number
+from slotlake.operators.counts import as_free
 from slotlake.operators.items import field
 from slotlake.operators.observations import with_class_date, with_readable_key, with_texts
 from slotlake.sites import BUILT_IN_SITES, Sites
@@ -23,15 +24,16 @@ def booking_lead_times(
     snapshots: DataFrame,
     max_days: int = MAX_LEAD_DAYS,
     sites: Sites = BUILT_IN_SITES,
-    meaning: CountMeaning = CountMeaning(),
+    counts_free: Column | None = None,
 ) -> DataFrame:
     """Per class, the calendar days between its first observation without a free place and its date.
 
     A class that was first full more than ``max_days`` ahead, or only afterwards, gives no row.
+    The texts of rows for which ``counts_free`` is false are converted first.
     """
-    count, capacity = (integer_piece(F.col("occupancy"), SPACED_SLASH, side) for side in (0, 1))
-    free = meaning.free_places(count, capacity)
-    full = with_texts(snapshots.where(sites.has_listing()), sites).where(free == 0)
+    texts = with_texts(snapshots.where(sites.has_listing()), sites)
+    free, capacity = (integer_piece(F.col("occupancy"), SPACED_SLASH, side) for side in (0, 1))
+    full = (texts if counts_free is None else as_free(texts, counts_free)).where(free == 0)
     details = F.struct(
         "class_date",
         "slot",

@@ -36,10 +36,15 @@ FIRST_REFRESH_LOOKBACK = timedelta(hours=24)
 WINNER_COLUMNS = ("source", *PAYLOAD, "scraped_at", "run_id", "id", "raw")
 
 
+def last_completion(log: DataFrame) -> datetime | None:
+    """When the last refresh completed, if any has."""
+    time = log.where(F.col("status") == "completed").agg(F.max("completed_at")).first()[0]
+    return time and time.astimezone(UTC)
+
+
 def high_water_mark(log: DataFrame, as_of: datetime) -> datetime:
     """When the last refresh completed; without one, 24 hours before ``as_of``."""
-    mark = log.where(F.col("status") == "completed").agg(F.max("completed_at")).first()[0]
-    return mark.astimezone(UTC) if mark else as_of - FIRST_REFRESH_LOOKBACK
+    return last_completion(log) or as_of - FIRST_REFRESH_LOOKBACK
 
 
 def registered(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
@@ -162,20 +167,35 @@ def decide(
     return as_decisions(compared, action)
 
 
+def decide_catch_up(
+    silver: DataFrame, passed: DataFrame, as_of: datetime, sites: Sites = BUILT_IN_SITES
+) -> DataFrame:
+    """Decisions on the classes for which snapshots that refreshes have ``passed`` beat silver.
+
+    The rules are those of :func:`decide`, but an old capture neither cancels nor restores a class.
+    """
+    compared = side_by_side(silver, as_silver(winners(passed, sites), as_of), is_open=None)
+    stored, new = F.col("stored"), F.col("new")
+    missed = compared.where(stored.isNull() | (new["last_scraped_at"] > stored["last_scraped_at"]))
+    is_cancelled = F.when(stored.isNull(), False).otherwise(stored["is_cancelled"])
+    action = F.when(stored.isNull(), INSERTED).when(stored["is_past"], FROZEN).otherwise(UPDATED)
+    unrestored = missed.withColumn("new", new.withField("is_cancelled", is_cancelled))
+    return as_decisions(unrestored, action)
+
+
 def missed_snapshots(
     silver: DataFrame, snapshots: DataFrame, mark: datetime, sites: Sites = BUILT_IN_SITES
 ) -> DataFrame:
-    """Classes that silver is ``missing`` or holds ``stale``, although no refresh will mend them.
+    """Classes whose newest snapshot up to the high-water ``mark`` never reached silver.
 
-    Their newest snapshot up to the high-water ``mark`` was loaded only after a refresh had passed
-    its capture time. A refresh from before the earliest ``scraped_at`` here recovers them.
+    It was loaded only after a refresh had passed its capture time. The ``gap`` is ``missing`` or
+    ``stale`` where catching up would mend it, and ``frozen`` where the stored class is past.
     """
-    passed = winners(snapshots.where(F.col("scraped_at") <= mark), sites)
-    decisions = decide(silver, as_silver(passed, mark), mark)
-    return decisions.where(F.col("action").isin(INSERTED, UPDATED)).select(
+    decisions = decide_catch_up(silver, snapshots.where(F.col("scraped_at") <= mark), mark, sites)
+    return decisions.replace({INSERTED: "missing", UPDATED: "stale"}, subset="action").select(
         "class_id",
         "source",
-        F.when(F.col("action") == INSERTED, "missing").otherwise("stale").alias("problem"),
+        F.col("action").alias("gap"),
         F.col("new.source_snapshot_id").alias("snapshot_id"),
         F.col("new.last_scraped_at").alias("scraped_at"),
     )

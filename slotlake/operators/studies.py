@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlake.functions.dates import SLOT_SEPARATOR, weekday_name
-from slotlake.functions.occupancy import CountMeaning
 from slotlake.functions.text import integer_piece, pieces
 from slotlake.operators.dashboard import DEFAULT_PRICE, price_per_place
 from slotlake.operators.frames import compute_once
 from slotlake.operators.groups import number_rows
-from slotlake.operators.observations import latest_per_class, prefer_described
+from slotlake.operators.observations import prefer_described
 from slotlake.session import checkpoint
 from slotlake.sites import MODAL, belongs_to
 
@@ -24,21 +23,15 @@ from slotlake.sites import MODAL, belongs_to
 FLAT_PRICES = {"list-": 25, "card-": 19, "modal-": 22}
 
 
-def billable_classes(snapshots: DataFrame) -> DataFrame:
-    """Each listed class once, without the undescribed twins that pop-up sites show."""
-    pop_ups = prefer_described(latest_per_class(snapshots.where(belongs_to(MODAL))))
-    others = latest_per_class(snapshots.where(~belongs_to(MODAL)))
-    return others.unionByName(pop_ups.drop("slot_rows"))
+def without_twins(latest: DataFrame) -> DataFrame:
+    """The newest observations of classes, without the undescribed twins that pop-up sites show."""
+    pop_ups = prefer_described(latest.where(belongs_to(MODAL)))
+    return latest.where(~belongs_to(MODAL)).unionByName(pop_ups.drop("slot_rows"))
 
 
-def flat_price_revenue(
-    latest: DataFrame,
-    prices: Mapping[str, int] = FLAT_PRICES,
-    meaning: CountMeaning = CountMeaning(),
-) -> DataFrame:
+def flat_price_revenue(latest: DataFrame, prices: Mapping[str, int] = FLAT_PRICES) -> DataFrame:
     """Daily, running and total revenue per source, reading the count as booked places."""
-    count, capacity = (integer_piece(F.col("occupancy"), "/", side) for side in (0, 1))
-    booked = F.zeroifnull(meaning.booked_places(count, capacity))
+    booked = F.zeroifnull(integer_piece(F.col("occupancy"), "/", 0))
     per_day = (
         latest.where(F.isnotnull("class_date"))
         .groupBy("source", "class_date", F.weekday("class_date").alias("weekday"))
@@ -53,7 +46,7 @@ def flat_price_revenue(
     )
 
 
-def slot_heatmap(latest: DataFrame, meaning: CountMeaning = CountMeaning()) -> DataFrame:
+def slot_heatmap(latest: DataFrame) -> DataFrame:
     """Mean fill (1 is full) per source, weekday and start label, leaving out empty classes.
 
     Fills are taken to the nearest tenth first, halves going to the even one. The small classes
@@ -62,7 +55,7 @@ def slot_heatmap(latest: DataFrame, meaning: CountMeaning = CountMeaning()) -> D
     occupancy = F.col("occupancy")
     count, capacity = (integer_piece(occupancy, "/", side) for side in (0, 1))
     scale = F.when(belongs_to(MODAL), 100).otherwise(10)
-    fill = F.rint(F.try_divide(meaning.booked_places(count, capacity), capacity) * scale) / scale
+    fill = F.rint(F.try_divide(count, capacity) * scale) / scale
     readable = latest.dropna(subset=["class_date", "slot"]).where(
         F.array_size(pieces(occupancy, "/")) == 2
     )

@@ -1,4 +1,4 @@
-"""Housekeeping: purge demonstration rows, archive old captures, copy and compact tables."""
+"""Housekeeping: purge demonstration rows, migrate ids, archive, copy and compact."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.operators.frames import combine
-from slotlake.operators.groups import lookup_join, without_keys
-from slotlake.session import checkpoint
+from slotlake.operators.frames import combine, spread
+from slotlake.operators.groups import lookup_join, salted_join, without_keys
+from slotlake.operators.identity import merge_copies, reidentify
+from slotlake.session import checkpoint, materialize
+from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.database import Database
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store, periods_of
@@ -18,6 +20,7 @@ from slotlake.tables import (
     ARCHIVED_RUNS,
     BRONZE,
     BRONZE_WITH_ORIGIN,
+    CLASS_ID_MAP,
     REFRESH_LOG,
     REFRESH_LOG_32_BIT,
     RUNS,
@@ -65,6 +68,29 @@ def purge_runs(
     )
 
 
+def migrate_class_ids(store: Store, sites: Sites = BUILT_IN_SITES) -> DataFrame:
+    """Adopt a silver table: give it repeatable ids, and merge the copies that older ids left.
+
+    ``CLASS_ID_MAP`` leads from every earlier id to the current one, across any number of
+    migrations. Returns the new silver with each row's ``kept_id`` and ``merged_rows``.
+    """
+    with store.change() as change:
+        keyed = materialize(reidentify(spread(change.read(SILVER), "class_id"), sites), "new-ids")
+        merged = merge_copies(keyed)
+        change.replace(SILVER, SILVER.by_period(merged))
+
+        steps, earlier = keyed.select(CLASS_ID_MAP.columns), change.read(CLASS_ID_MAP)
+        leads = earlier.toDF("first_id", "old_id")
+        followed = salted_join(leads, steps, ["old_id"], "left", spread_by=["first_id"])
+        settled = earlier.select(F.col("class_id").alias("old_id"), "class_id")
+        added = steps.join(settled.distinct(), CLASS_ID_MAP.columns, "left_anti")
+        renewed = followed.select("first_id", F.coalesce("class_id", "old_id"))
+        change.replace(CLASS_ID_MAP, added.union(renewed).distinct())
+        migrated = change.read(SILVER)
+    lineage = merge_copies(keyed.select("class_id", "old_id", "first_seen_at", "last_scraped_at"))
+    return migrated.join(lineage.select("class_id", "kept_id", "merged_rows"), "class_id")
+
+
 def archive_runs(store: Store, archive: Store, before: datetime) -> None:
     """Move the runs that started ``before`` a time, with all their snapshots, to ``archive``.
 

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slotlake.functions.occupancy import CountMeaning
 from slotlake.operators import (
+    bookings,
     captures,
     classes,
     dashboard,
@@ -18,6 +19,11 @@ from slotlake.operators import (
     quality,
     studies,
 )
+from slotlake.operators.counts import CountMeaning, as_booked, as_free
+from slotlake.operators.frames import combine
+from slotlake.operators.groups import lookup_join
+from slotlake.operators.repair import repair
+from slotlake.session import checkpoint
 from slotlake.sites import BUILT_IN_SITES, Sites
 
 Report = Mapping[str, DataFrame]
@@ -27,7 +33,7 @@ def dashboard_report(
     silver: DataFrame, selection: dashboard.Selection, meaning: CountMeaning = CountMeaning()
 ) -> Report:
     """Everything that the dashboard shows for one selection of period and sources."""
-    silver = classes.flip_counts(silver, meaning.free)
+    silver = as_booked(silver, meaning.counts_free())
     selected = selection.of(silver)
     return {
         "scorecard": dashboard.scorecard(silver, selection),
@@ -42,7 +48,7 @@ def status_report(
     silver: DataFrame, log: DataFrame, as_of: datetime, meaning: CountMeaning = CountMeaning()
 ) -> Report:
     """What an operator checks first: class counts, free places, recent refreshes, next classes."""
-    silver = classes.flip_counts(silver, meaning.booked)
+    silver = as_free(silver, meaning.counts_free())
     return {
         "summary": classes.summary(silver, as_of),
         "availability": classes.availability_summary(silver, as_of),
@@ -58,7 +64,7 @@ def demand_report(
     meaning: CountMeaning = CountMeaning(),
 ) -> Report:
     """Where and when classes are in demand. ``location`` narrows the profile of upcoming ones."""
-    silver = classes.flip_counts(silver, meaning.booked)
+    silver = as_free(silver, meaning.counts_free())
     return {
         "location_time_profile": classes.location_time_profile(silver, as_of, location),
         "popular_classes": classes.popular_classes(silver, as_of),
@@ -69,10 +75,72 @@ def demand_report(
 
 def studio_study(snapshots: DataFrame, meaning: CountMeaning = CountMeaning()) -> Report:
     """Each studio's revenue at its flat price, and its fill by weekday and start."""
-    billable = studies.billable_classes(snapshots)
+    latest = checkpoint(as_booked(observations.latest_per_class(snapshots), meaning.counts_free()))
     return {
-        "revenue": studies.flat_price_revenue(billable, meaning=meaning),
-        "slot_heatmap": studies.slot_heatmap(observations.latest_per_class(snapshots), meaning),
+        "revenue": studies.flat_price_revenue(studies.without_twins(latest)),
+        "slot_heatmap": studies.slot_heatmap(latest),
+    }
+
+
+def corrected_report(
+    snapshots: DataFrame,
+    silver: DataFrame,
+    as_of: datetime,
+    declared: CountMeaning = CountMeaning(),
+) -> Report:
+    """Studios compared by fill, revenue and booking speed, with each count read as what it means.
+
+    A source counts free places if it is ``declared`` so, or else if its counts mostly fall over
+    time. Every other source counts booked places.
+    """
+    directions = bookings.count_direction(bookings.readings(repair(snapshots)))
+    falls = F.bool_or(F.col("count_means").eqNullSafe("free"))
+    meanings = checkpoint(
+        combine(snapshots.select("source"), silver.select("source"), directions)
+        .groupBy("source")
+        .agg(F.coalesce(declared.counts_free(), falls).alias("counts_free"))
+    )
+
+    def with_meaning(rows: DataFrame, key: str) -> DataFrame:
+        return lookup_join(rows, meanings, ["source"], spread_by=[key])
+
+    counts_free = F.col("counts_free")
+    silver = with_meaning(silver, "class_id")
+    silver = silver.withColumn("spots_available", F.col("spots_available").cast("bigint"))
+    selected = dashboard.Selection.around(as_of.date()).of(as_booked(silver, counts_free))
+    latest = with_meaning(checkpoint(observations.latest_per_class(snapshots)), "id")
+    latest = as_booked(latest, counts_free)
+    revenue = dashboard.daily_revenue(selected)
+    flat_revenue = studies.flat_price_revenue(studies.without_twins(latest))
+    leads = lead_times.booking_lead_times(with_meaning(snapshots, "id"), counts_free=counts_free)
+    availability = classes.availability_summary(as_free(silver, counts_free), as_of)
+
+    parts = combine(
+        meanings,
+        dashboard.key_figures(selected).select("source", "avg_fill_rate", "fully_booked_pct"),
+        revenue.select("source", "revenue"),
+        flat_revenue.select("source", F.col("revenue").alias("flat_revenue")),
+        availability.select("source", F.col("fully_booked").alias("upcoming_full")),
+        leads.select("source", "days_in_advance"),
+    )
+    totals = ("avg_fill_rate", "fully_booked_pct", "revenue", "flat_revenue", "upcoming_full")
+    studios = (
+        parts.where(classes.is_real_source())
+        .groupBy("source")
+        .agg(
+            F.bool_or("counts_free").alias("counts_free"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in totals),
+            F.count("days_in_advance").alias("filled_classes"),
+            F.avg("days_in_advance").alias("mean_days"),
+        )
+    )
+    return {
+        "studios": studios,
+        "daily_revenue": revenue,
+        "flat_price_revenue": flat_revenue,
+        "lead_times": leads,
+        "fill_heatmap": dashboard.fill_heatmap(selected),
+        "slot_heatmap": studies.slot_heatmap(latest),
     }
 
 
@@ -91,7 +159,7 @@ def booking_velocity_study(
     snapshots: DataFrame, sites: Sites = BUILT_IN_SITES, meaning: CountMeaning = CountMeaning()
 ) -> Report:
     """How many days ahead classes fill up: per source, per class and as a histogram."""
-    leads = lead_times.booking_lead_times(snapshots, sites=sites, meaning=meaning)
+    leads = lead_times.booking_lead_times(snapshots, sites=sites, counts_free=meaning.counts_free())
     sources = lead_times.listed_sources(snapshots, sites)
     return {
         "summary": lead_times.lead_time_summary(leads, sources),

@@ -1,4 +1,4 @@
-"""Jobs that bring silver up to date: refresh, backfill and rebuild.
+"""Jobs that bring silver up to date: refresh, catch up, backfill and rebuild.
 
 Each publishes the new silver and its log row together. If it fails, it logs the failure, leaves
 silver and the high-water mark as they were, and passes the error on.
@@ -76,6 +76,24 @@ def refresh(
     return outcome
 
 
+def catch_up(store: Store, as_of: datetime, sites: Sites = BUILT_IN_SITES) -> Refresh:
+    """Merge the captures that were loaded only after a refresh had passed their time.
+
+    No class is cancelled or restored. The log row repeats the last refresh's completion, so the
+    next refresh reads what it would have read anyway.
+    """
+    run_name = _default_name("silver_catch_up", as_of)
+    with _logging_failure(store, run_name, as_of) as change:
+        completion = merge.last_completion(change.read(REFRESH_LOG))
+        mark = completion or as_of - merge.FIRST_REFRESH_LOOKBACK
+        passed = spread(change.read(BRONZE).where(F.col("scraped_at") <= mark), "id")
+        batch = merge.registered(passed, change.read(RUNS))
+        decisions = merge.decide_catch_up(change.read(SILVER), batch, as_of, sites)
+        outcome = write_decisions(change, decisions, as_of)
+        log_run(change, run_name, completion, outcome.counts)
+    return outcome
+
+
 def backfill(
     store: Store,
     as_of: datetime,
@@ -141,7 +159,9 @@ def write_decisions(change: Change, decisions: DataFrame, as_of: datetime) -> Re
     return Refresh(Counts(*counters), decisions, change.read(SILVER))
 
 
-def log_run(change: Change, run_name: str, as_of: datetime, outcome: Counts | Exception) -> None:
+def log_run(
+    change: Change, run_name: str, as_of: datetime | None, outcome: Counts | Exception
+) -> None:
     """Append the log row of a run that completed with these counts, or failed with this error.
 
     It has the real time at which the run started. ``as_of`` counts as its completion, because the

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.operators import bookings, classes, duplicates, merge, observations, quality
+from slotlake.operators import bookings, classes, duplicates, merge, observations, outages, quality
 from slotlake.operators.frames import combine
 from slotlake.operators.items import field
 from slotlake.operators.repair import repair
@@ -74,6 +74,12 @@ def flag_short_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flag_short_captures(read(spark, data_dir, RUNS), read(spark, data_dir, BRONZE))
 
 
+def capture_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """When each source delivered nothing for over a day, and how many classes started meanwhile."""
+    gaps = outages.delivery_gaps(read(spark, data_dir, BRONZE), read(spark, data_dir, RUNS), as_of)
+    return outages.with_affected_classes(gaps, read(spark, data_dir, SILVER))
+
+
 def reconcile_latest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver compared with bronze, slot by slot."""
     return quality.reconcile(read(spark, data_dir, SILVER), read(spark, data_dir, BRONZE))

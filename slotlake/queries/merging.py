@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.operators import history, identity, merge, repair
-from slotlake.plans import ingest, maintenance, silver
+from slotlake.plans import derived, ingest, maintenance, silver
 from slotlake.queries.inputs import AS_OF, read, read_for_parsing, working_copy
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store
@@ -70,6 +70,32 @@ def save_refresh_report(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return merge.changes_by_source(silver.refresh(store, as_of).classes, as_of)
 
 
+def catch_up_silver(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Silver after the late imports that refreshes skipped are merged, with each row's action."""
+    return silver.catch_up(working_copy(spark, data_dir, *STORED_TABLES), as_of).classes
+
+
+def refresh_gold_weekly(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Weekly figures and trends per studio: built from silver, then updated after a refresh."""
+    store = working_copy(spark, data_dir, *STORED_TABLES)
+    derived.update_gold(store)
+    silver.refresh(store, as_of)
+    derived.update_gold(store)
+    return store.read(derived.GOLD_FIGURES)
+
+
+def class_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row for each change of a class, with the time for which it held."""
+    store = working_copy(spark, data_dir, BRONZE)
+    derived.build_history(store)
+    return store.read(derived.CLASS_HISTORY)
+
+
+def migrate_class_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver under repeatable ids, with the copies that older ids left behind merged."""
+    return maintenance.migrate_class_ids(working_copy(spark, data_dir, SILVER))
+
+
 def backfill_silver(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Silver as built from nothing by replaying bronze week by week."""
     store = working_copy(spark, data_dir, BRONZE, RUNS)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from slotlake.functions.occupancy import booking_rate, count_pct
 from slotlake.operators import classes, dashboard, schedule
+from slotlake.operators.counts import CountMeaning
 from slotlake.operators.dashboard import Selection
 from slotlake.plans import reporting
-from slotlake.queries.inputs import AS_OF, read
+from slotlake.queries.inputs import AS_OF, read, read_for_parsing
 from slotlake.tables import BRONZE, PAYLOAD, REFRESH_LOG, RUNS, SILVER
 
 DEFAULT_SELECTION = Selection.around(AS_OF.date())
@@ -24,6 +25,17 @@ def dashboard_report(
     return reporting.dashboard_report(read(spark, data_dir, SILVER), selection)["scorecard"]
 
 
+def corrected_studio_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    declared: CountMeaning = CountMeaning(),
+) -> DataFrame:
+    """Each studio's fill, revenue and booking speed, with its count read as what it means."""
+    snapshots, silver = read_for_parsing(spark, data_dir, BRONZE), read(spark, data_dir, SILVER)
+    return reporting.corrected_report(snapshots, silver, as_of, declared)["studios"]
+
+
 def list_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources that the dashboard offers."""
     return dashboard.selectable_sources(read(spark, data_dir, SILVER))

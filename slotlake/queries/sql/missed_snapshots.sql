@@ -1,7 +1,8 @@
 WITH bronze AS (
     FROM schedule_snapshots SEMI JOIN scrape_runs USING (run_id) WHERE scraped_at <= ${mark}
 )
-SELECT class_id, n.source, if(s.source IS NULL, 'missing', 'stale') AS problem,
+SELECT class_id, n.source,
+    CASE WHEN s.source IS NULL THEN 'missing' WHEN s.is_past THEN 'frozen' ELSE 'stale' END AS gap,
     n.source_snapshot_id AS snapshot_id, n.last_scraped_at AS scraped_at
 FROM (${newest_classes}) n LEFT JOIN silver_classes s USING (class_id)
-WHERE s.source IS NULL OR (s.is_past IS NOT TRUE AND s.last_scraped_at < n.last_scraped_at)
+WHERE s.source IS NULL OR s.last_scraped_at < n.last_scraped_at

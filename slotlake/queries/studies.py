@@ -90,7 +90,8 @@ def at_capacity_observations(
 
 def flat_price_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each studio's daily and running revenue, from its classes' newest occupancy texts."""
-    return studies.flat_price_revenue(studies.billable_classes(_snapshots(spark, data_dir)))
+    latest = latest_snapshot_per_class(spark, data_dir)
+    return studies.flat_price_revenue(studies.without_twins(latest))
 
 
 def slot_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,10 +69,10 @@ class Version:
         wanted = F.lit(True)
         if since is not None:
             first = _first_day(since, table.grain)
-            folders = [folder for folder in folders if (_period_of(folder) or first) >= first]
+            folders = [folder for folder in folders if (period_of(folder) or first) >= first]
             wanted &= F.col(table.time_column) >= since
         if periods is not None:
-            folders = [folder for folder in folders if _period_of(folder) in (None, *periods)]
+            folders = [folder for folder in folders if period_of(folder) in (None, *periods)]
             wanted &= table.period().isin(*periods)
         return self.scan(table, folders).where(wanted)
 
@@ -128,8 +128,8 @@ class Change(Version):
         kept: list[str] = []
         if periods is not None:
             folders = self.folders.get(table.name, [])
-            kept = [folder for folder in folders if _period_of(folder) not in (None, *periods)]
-            linked = self.scan(table, [folder for folder in folders if not _period_of(folder)])
+            kept = [folder for folder in folders if period_of(folder) not in (None, *periods)]
+            linked = self.scan(table, [folder for folder in folders if not period_of(folder)])
             rows = rows.select(*table.columns).union(linked.where(~table.period().isin(*periods)))
         self.folders[table.name] = [*kept, *self._write(table, rows)]
 
@@ -141,7 +141,7 @@ class Change(Version):
             rows.write.parquet(path)
             return [folder]
         rows.withColumn(_PERIOD, table.period()).write.partitionBy(_PERIOD).parquet(path)
-        return [f"{folder}/{name}" for name in self._root.names(folder) if _period_of(name)]
+        return [f"{folder}/{name}" for name in self._root.names(folder) if period_of(name)]
 
 
 class Store:
@@ -184,7 +184,7 @@ class Store:
         unused = []
         for table, used in self.current().folders.items():
             for write in (f"{table}/{name}" for name in self._root.names(table)):
-                parts = [f"{write}/{name}" for name in self._root.names(write) if _period_of(name)]
+                parts = [f"{write}/{name}" for name in self._root.names(write) if period_of(name)]
                 unused += [folder for folder in parts or [write] if folder not in used]
         return sorted(f"{self._root.uri}/{folder}" for folder in unused)
 
@@ -254,7 +254,8 @@ def _with_edits(newest: dict, before: dict, after: dict) -> dict:
     return newest | edits
 
 
-def _period_of(folder: str) -> str | None:
+def period_of(folder: str) -> str | None:
+    """The partition that a folder holds; none if it is not partitioned."""
     column, _, value = folder.rpartition("/")[2].partition("=")
     return value if column == _PERIOD else None
 

@@ -17,7 +17,7 @@ class Table:
 
     name: str
     schema: str
-    time_column: str
+    time_column: str | None = None
     grain: str | None = None
 
     @property
@@ -99,6 +99,9 @@ STORED_TABLES = (RUNS, BRONZE, SILVER, REFRESH_LOG)
 # The runs that have left for an archive, so that they are not loaded a second time.
 ARCHIVED_RUNS = Table("archived_runs", "run_id string, started_at timestamp", "started_at")
 
+# Every id that silver had before its ids were migrated, with the id that took its place.
+CLASS_ID_MAP = Table("class_id_map", "old_id string, class_id string")
+
 RAW_ITEMS = Table(
     "raw_items",
     "id bigint, run_id string, source string, scraped_at timestamp, pos int, raw string",

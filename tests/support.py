@@ -29,7 +29,7 @@ _ARROW_TYPES = {
 _INT_COLUMNS = """attempt bin capacity chunk_no class_rank day_of_week days_in_advance hour_of_day
     lead_days leading_count left_count max_days min_days parent_pos places popular_hour pos position
     recency records_cancelled records_inserted records_processed records_updated right_count
-    sample_no spots_available step weekday weekday_no""".split()
+    sample_no spots_available step version weekday weekday_no""".split()
 
 
 def at(text: str) -> datetime:

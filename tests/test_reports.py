@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from slotlake.operators import classes, dashboard, lead_times, observations, schedule, studies
+from slotlake.operators.counts import CountMeaning, as_booked
 from slotlake.operators.dashboard import Selection
 from slotlake.operators.trajectories import bands, by_dimension
 from slotlake.queries import studies as study_queries
@@ -43,7 +44,7 @@ def test_selections(spark):
 
 def test_reports_can_be_narrowed_and_counts_flipped(spark):
     rows = [counted("a", 1, 4, location="Main Hall"), counted("b", 1, 4, source="feed-b")]
-    silver = classes.flip_counts(frame(spark, SILVER, rows), ["feed-b"])
+    silver = as_booked(frame(spark, SILVER, rows), CountMeaning(free=["feed-b"]).counts_free())
     assert values(dashboard.fill_heatmap(silver, "feed-b"), "h09") == [75.0, *[None] * 6]
     profile = classes.location_time_profile(silver, at("06-01 00:00"), location="n hALL")
     assert values(profile, "location", "day_of_week", "avg_availability_pct") == [

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from slotlake.functions.occupancy import CountMeaning
+from slotlake.operators.counts import CountMeaning
 from slotlake.operators.dashboard import Selection
 from slotlake.plans import reporting
 from slotlake.queries import checks, reports, studies
@@ -125,7 +125,7 @@ def test_only_snapshots_behind_the_mark_count_as_missed(result):
     rows = [listed(1, "09/06"), listed(2, "09/06", scraped_at=at("05-20"))]
     rows += [listed(3, "10/06", scraped_at=at("06-02")), listed(4, "11/06", run_id="unknown")]
     missed = result(checks.missed_snapshots, {BRONZE: rows, RUNS: [run("run")], REFRESH_LOG: log})
-    assert values(missed, "problem", "snapshot_id") == [("missing", 2)]
+    assert values(missed, "gap", "snapshot_id") == [("missing", 2)]
 
 
 def test_a_count_that_mostly_rises_means_booked_places(result):
