@@ -10,7 +10,8 @@ This is the size-aware join of Deng, Tao and Li (2018), applied to each set's ra
 3. A scan of each list keeps the sets whose sizes and positions leave room for a partner. Lists
    that have the same first set are merged into a *neighbourhood*, so that near copies, which share
    most of their lists, meet only a few times.
-4. Neighbourhoods are cut into tiles of bounded size. A matrix product gives a tile's overlaps.
+4. Bitmaps dismiss the sets that merely share a passage, before any text is fetched.
+5. Neighbourhoods are cut into tiles of bounded size. A matrix product gives a tile's overlaps.
 
 Candidate pairs never become rows. Shingles are compared by 64-bit hashes.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlake.llm.batches import valid_text, with_measures
+from slotlake.llm.bitmaps import may_have_partner, parity_bitmap
 from slotlake.llm.columns import columns_of, document_key
 from slotlake.llm.shingles import FIRST_FREQUENT_RANK, frequency_levels, shingle_sets
 from slotlake.operators.components import lowest_connected
@@ -134,7 +136,7 @@ def _handle() -> Column:
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set: its ``size``, ``digest`` and ``first`` shingles, ``n_rare`` of them rare."""
+    """A set's ``size``, ``digest``, ``bitmap`` and ``first`` shingles, ``n_rare`` being rare."""
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, similarity.width))
 
     def profile(texts: pa.Array) -> dict:
@@ -143,12 +145,13 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return {
             "size": [len(own) for own in sets],
             "digest": [xxhash.xxh3_128_digest(own) for own in sets],
+            "bitmap": [parity_bitmap(own, similarity.percent) for own in sets],
             "first": first,
             "n_rare": [int(own.searchsorted(FIRST_FREQUENT_RANK)) for own in first],
         }
 
     rows = docs.select(F.col("doc_id").cast("long"), _handle(), "text")
-    schema = "size long, digest binary, first array<long>, n_rare long"
+    schema = "size long, digest binary, bitmap binary, first array<long>, n_rare long"
     return materialize(with_measures(rows, "text", profile, schema).drop("text"), "shingle-sets")
 
 
@@ -273,14 +276,37 @@ def _neighbours(docs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
 
     chunks = members.groupBy("pivot").agg(_chunk_count(similarity), F.count("*"))
     chunks = chunks.toDF("pivot", "chunks", "sets").where("sets > 1").drop("sets")
-    wanted = salted_join(members, chunks, ["pivot"], spread_by=["member"]).withColumn(
+    candidates = salted_join(members, chunks, ["pivot"], spread_by=["member"]).withColumn(
         "handle", F.col("member") % 2**_HANDLE_BITS
     )
+    screened = _screened(candidates.where("chunks = 1"), profiles, similarity)
+    wanted = screened.unionByName(candidates.where("chunks > 1"))
     texts = docs.select(_handle(), F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     found = texts.where("doc_id IS NOT NULL").join(wanted.hint("shuffle_hash"), "handle")
     return materialize(found.distinct().drop("handle"), "neighbourhoods")
 
 
+def _screened(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of neighbourhoods that fit one chunk, the sets whose bitmaps leave room for a partner."""
+
+    def screen(sizes: pa.Array, bitmaps: pa.Array) -> pa.Array:
+        groups = zip(sizes.to_pylist(), bitmaps.to_pylist())
+        verdicts = [may_have_partner(*group, similarity.percent) for group in groups]
+        return pa.array(verdicts, pa.list_(pa.bool_()))
+
+    others = [name for name in candidates.columns if name != "size"]
+    by_size = F.sort_array(F.collect_list(F.struct("size", "bitmap", *others)))
+    verdicts = F.arrow_udf(screen, "array<boolean>")("sets.size", "sets.bitmap")
+    return (
+        candidates.join(profiles.select("handle", "bitmap").distinct(), "handle")
+        .groupBy("pivot")
+        .agg(by_size.alias("sets"))
+        .select(F.inline_outer(F.arrays_zip("sets", verdicts)).alias("set", "is_possible"))
+        .where("is_possible")
+        .select(*(f"set.{name}" for name in candidates.columns))
+    )
+
+
 def _chunk_count(similarity: Similarity) -> Column:
     load = F.greatest(
         F.count("*") / similarity.chunk_sets, F.sum("size") / similarity.chunk_shingles

@@ -3,9 +3,11 @@
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
 from slotlake.llm import queries
+from slotlake.llm.bitmaps import may_have_partner, parity_bitmap
 from slotlake.llm.jaccard import (
     Similarity,
     choose_boundary,
@@ -109,6 +111,19 @@ def test_the_sample_documents_match_brute_force(spark, test_data):
     assert {kind for _, kind in groups.dtypes} == {"bigint"}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_bitmaps_dismiss_strangers_and_never_a_partner(percent):
+    random = np.random.default_rng(0)
+    for size in range(100, 3000, 100):
+        whole, stranger = random.integers(0, 2**62, (2, size))
+        sets = [whole[: size * percent // 100], stranger, whole]
+        bitmaps = [parity_bitmap(own, percent) for own in sets]
+        of_part, of_stranger, of_whole = may_have_partner([*map(len, sets)], bitmaps, percent)
+        assert of_part and of_whole
+        # At a low threshold, a bitmap that is folded to a much smaller set's width is too full.
+        assert not of_stranger or percent == 50
+
+
 def test_the_boundary_rises_when_lists_are_long(spark):
     def boundary(n_rare):
         rows = [{"size": size, "n_rare": n_rare} for size in range(1, 1000)]
