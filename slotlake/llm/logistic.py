@@ -37,10 +37,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .where(F.col("text").rlike(WORD))
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
         .groupBy("text")
         .agg(F.avg("label").alias("label"))
         .withColumn("key", F.xxhash64("text"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "key")
     )
 
 
