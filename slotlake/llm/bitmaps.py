@@ -17,19 +17,25 @@ def parity_bitmap(hashes: np.ndarray, percent: int) -> bytes:
     return np.packbits(np.bincount(hashes & (width - 1), minlength=width) & 1).tobytes()
 
 
-def may_have_partner(sizes: list[int], bitmaps: list[bytes], percent: int) -> list[bool]:
-    """For sets in order of size, whether each could be ``percent`` similar to another."""
-    is_possible = [False] * len(sizes)
+def possible_groups(sizes: list[int], bitmaps: list[bytes], percent: int) -> list[list[int]]:
+    """Groups of the indexes of sets, given in order of size, that could be ``percent`` similar.
+
+    Sets of different groups cannot be. A set that can be similar to none is in no group.
+    """
+    groups = [[index] for index in range(len(sizes))]
     for one, (size, bitmap) in enumerate(zip(sizes, bitmaps)):
         bits = int.from_bytes(bitmap)
         for other in range(one + 1, len(sizes)):
             if percent * sizes[other] > 100 * size:
                 break
-            if not (is_possible[one] and is_possible[other]):
-                differing = (bits ^ _folded(bitmaps[other], len(bitmap))).bit_count()
-                if (100 + percent) * differing <= (100 - percent) * (size + sizes[other]):
-                    is_possible[one] = is_possible[other] = True
-    return is_possible
+            if groups[one] is groups[other]:
+                continue
+            differing = (bits ^ _folded(bitmaps[other], len(bitmap))).bit_count()
+            if (100 + percent) * differing <= (100 - percent) * (size + sizes[other]):
+                merged = groups[one] + groups[other]
+                for index in merged:
+                    groups[index] = merged
+    return [group for index, group in enumerate(groups) if len(group) > 1 and group[0] == index]
 
 
 def _folded(bitmap: bytes, length: int) -> int:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlake.llm.batches import valid_text, with_measures
-from slotlake.llm.bitmaps import may_have_partner, parity_bitmap
+from slotlake.llm.bitmaps import parity_bitmap, possible_groups
 from slotlake.llm.columns import columns_of, document_key
 from slotlake.llm.shingles import FIRST_FREQUENT_RANK, frequency_levels, shingle_sets
 from slotlake.operators.components import lowest_connected
@@ -42,6 +42,7 @@ LIST_ENTRY_COST = 4
 # Candidate boundaries are the powers of this number.
 _SIZE_STEP = 1.25
 _MATRIX_CELLS = 2**22
+_MAX_SCREENED_SHINGLES = 2**26
 _HANDLE_BITS = 55
 
 
@@ -272,39 +273,48 @@ def _neighbours(docs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
     short = _entries(sets, boundary, similarity).where("is_rare")
     common = _distinct_sets(profiles.where(F.col("n_rare") < F.size("first")))
     long = _entries(common, boundary, similarity).where("NOT is_rare")
-    members = checkpoint(_scan_short_lists(short).union(_scan_long_lists(long)).distinct())
+    listed = checkpoint(_scan_short_lists(short).union(_scan_long_lists(long)).distinct())
+    members = checkpoint(_screened(listed, profiles, similarity))
 
-    chunks = members.groupBy("pivot").agg(_chunk_count(similarity), F.count("*"))
-    chunks = chunks.toDF("pivot", "chunks", "sets").where("sets > 1").drop("sets")
-    candidates = salted_join(members, chunks, ["pivot"], spread_by=["member"]).withColumn(
-        "handle", F.col("member") % 2**_HANDLE_BITS
-    )
-    screened = _screened(candidates.where("chunks = 1"), profiles, similarity)
-    wanted = screened.unionByName(candidates.where("chunks > 1"))
+    chunks = members.groupBy("pivot").agg(_chunk_count(similarity).alias("chunks"))
+    wanted = _with_handle(salted_join(members, chunks, ["pivot"], spread_by=["member"]))
     texts = docs.select(_handle(), F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     found = texts.where("doc_id IS NOT NULL").join(wanted.hint("shuffle_hash"), "handle")
-    return materialize(found.distinct().drop("handle"), "neighbourhoods")
+    return checkpoint(found.distinct().drop("handle"))
 
 
-def _screened(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of neighbourhoods that fit one chunk, the sets whose bitmaps leave room for a partner."""
+def _with_handle(members: DataFrame) -> DataFrame:
+    return members.withColumn("handle", F.col("member") % 2**_HANDLE_BITS)
 
-    def screen(sizes: pa.Array, bitmaps: pa.Array) -> pa.Array:
-        groups = zip(sizes.to_pylist(), bitmaps.to_pylist())
-        verdicts = [may_have_partner(*group, similarity.percent) for group in groups]
-        return pa.array(verdicts, pa.list_(pa.bool_()))
 
-    others = [name for name in candidates.columns if name != "size"]
-    by_size = F.sort_array(F.collect_list(F.struct("size", "bitmap", *others)))
-    verdicts = F.arrow_udf(screen, "array<boolean>")("sets.size", "sets.bitmap")
-    return (
-        candidates.join(profiles.select("handle", "bitmap").distinct(), "handle")
+def _screened(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Split each neighbourhood whose bitmaps fit a task into the groups that these allow.
+
+    A group's lowest member becomes its pivot. Near copies that share passages with many strangers
+    thus end up in one neighbourhood again, and the strangers in none.
+    """
+
+    def split(numbers: pa.Array, sizes: pa.Array, bitmaps: pa.Array) -> pa.Array:
+        found = []
+        for own, size, bitmap in zip(numbers.to_pylist(), sizes.to_pylist(), bitmaps.to_pylist()):
+            groups = possible_groups(size, bitmap, similarity.percent)
+            found.append([[(own[at], size[at]) for at in group] for group in groups])
+        member = pa.struct({"member": pa.int64(), "size": pa.int64()})
+        return pa.array(found, pa.list_(pa.list_(member)))
+
+    fits = (F.count("*") <= similarity.chunk_sets) & (F.sum("size") <= _MAX_SCREENED_SHINGLES)
+    sized = members.groupBy("pivot").agg(fits.alias("fits"), F.count("*").alias("sets"))
+    marked = salted_join(members, sized.where("sets > 1"), ["pivot"], spread_by=["member"])
+    groups = F.arrow_udf(split, "array<array<struct<member: long, size: long>>>")
+    regrouped = (
+        _with_handle(marked.where("fits"))
+        .join(profiles.select("handle", "bitmap").distinct(), "handle")
         .groupBy("pivot")
-        .agg(by_size.alias("sets"))
-        .select(F.inline_outer(F.arrays_zip("sets", verdicts)).alias("set", "is_possible"))
-        .where("is_possible")
-        .select(*(f"set.{name}" for name in candidates.columns))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "member", "bitmap"))).alias("sets"))
+        .select(F.explode(groups("sets.member", "sets.size", "sets.bitmap")).alias("group"))
+        .select(F.array_min("group.member").alias("pivot"), F.inline("group"))
     )
+    return regrouped.union(marked.where("NOT fits").select(regrouped.columns)).distinct()
 
 
 def _chunk_count(similarity: Similarity) -> Column:
@@ -331,7 +341,7 @@ def _own_tiles(neighbours: DataFrame) -> DataFrame:
 
 def _with_strays(neighbours: DataFrame, roots: DataFrame) -> DataFrame:
     """Mark the sets outside the largest component of their neighbourhood."""
-    labelled = materialize(_with_component(neighbours, roots), "neighbourhoods")
+    labelled = checkpoint(_with_component(neighbours, roots))
     sizes = labelled.groupBy("pivot", "component_id").count()
     largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component_id")).alias("largest"))
     return salted_join(labelled, largest, ["pivot"], spread_by=["member"]).withColumn(

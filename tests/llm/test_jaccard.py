@@ -6,8 +6,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from slotlake.llm import queries
-from slotlake.llm.bitmaps import may_have_partner, parity_bitmap
+from slotlake.llm import jaccard, queries
+from slotlake.llm.bitmaps import parity_bitmap, possible_groups
 from slotlake.llm.jaccard import (
     Similarity,
     choose_boundary,
@@ -118,10 +118,17 @@ def test_bitmaps_dismiss_strangers_and_never_a_partner(percent):
         whole, stranger = random.integers(0, 2**62, (2, size))
         sets = [whole[: size * percent // 100], stranger, whole]
         bitmaps = [parity_bitmap(own, percent) for own in sets]
-        of_part, of_stranger, of_whole = may_have_partner([*map(len, sets)], bitmaps, percent)
-        assert of_part and of_whole
+        [group] = possible_groups([*map(len, sets)], bitmaps, percent)
+        assert {0, 2} <= set(group)
         # At a low threshold, a bitmap that is folded to a much smaller set's width is too full.
-        assert not of_stranger or percent == 50
+        assert 1 not in group or percent == 50
+
+
+def test_copies_of_an_anthology_are_fetched_once_and_its_parts_not_at_all(spark):
+    parts = [prose(Random(seed), 200) for seed in range(60)]
+    docs = documents(spark, [*parts, " ".join(parts), " ".join([*parts, "more"])])
+    neighbours = jaccard._neighbours(docs, jaccard._profiles(docs, Similarity()), Similarity())
+    assert values(neighbours, "doc_id", order="doc_id") == [60, 61]
 
 
 def test_the_boundary_rises_when_lists_are_long(spark):
