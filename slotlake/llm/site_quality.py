@@ -24,7 +24,7 @@ from slotlake.llm.batches import Words, group_sums, with_measures
 from slotlake.llm.columns import columns_of
 from slotlake.llm.logistic import LinearModel, SparseRows, fit_calibrated, labelled_sample
 from slotlake.operators.frames import unused_name
-from slotlake.operators.groups import salted_join, without_keys
+from slotlake.operators.groups import salted_join
 from slotlake.session import checkpoint
 
 # Classes of characters whose shares describe a text's style.
@@ -57,7 +57,7 @@ def train(
 ) -> LinearModel:
     """Fit the document classifier to at most ``max_examples`` of the labelled documents.
 
-    The driver gets twenty numbers for each. See :mod:`slotlake.llm.logistic` for odd labels.
+    Twenty numbers are collected for each. See :mod:`slotlake.llm.logistic` for odd labels.
     """
 
     def describe(texts: pa.Array) -> dict:
@@ -115,9 +115,9 @@ def drop_rejected(
     """The rows of ``docs`` that :func:`classify` keeps, with their columns as they were."""
     key = unused_name(docs, "_row")
     rejected = _classify(docs, model, site, min_probability).where("NOT kept")
-    unwanted = rejected.select(F.col("row").alias(key)).distinct()
-    keyed = docs.withColumn(key, _row(site))
-    kept = without_keys(keyed, unwanted, key, spread_by=["text"])
+    unwanted = checkpoint(rejected.select(F.col("row").alias(key)).distinct())
+    # The rejected are a share of the corpus, too many to broadcast. A hash join spares the sort.
+    kept = docs.withColumn(key, _row(site)).join(unwanted.hint("shuffle_hash"), key, "left_anti")
     return kept.select(columns_of(docs))
 
 
@@ -145,7 +145,7 @@ def with_site_priors(evidence: DataFrame, base_rate: float) -> DataFrame:
     """Add the figures of :func:`classify` to ``doc_id``, ``host``, ``path`` and ``log_odds``.
 
     The odds may come from any calibrated classifier whose examples were good at ``base_rate``.
-    Only sums per path are shuffled to find the priors, and a few totals reach the driver.
+    Only sums per path are shuffled to find the priors, and a few totals are collected.
     """
     own = _sigmoid(F.col("log_odds"))
     place, prior = unused_name(evidence, "_place"), unused_name(evidence, "_prior")
