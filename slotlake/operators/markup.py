@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotlake.operators.frames import spread
+from slotlake.operators.frames import shuffle_partitions, spread
 
 ELEMENT_SCHEMA = """pos int, parent_pos int, tag string, classes array<string>, text string,
     has_own_text boolean, path array<struct<pos: int, css: string>>"""
@@ -133,7 +133,9 @@ def read_elements(pages: DataFrame, wanted: Wanted | Mapping[str, Wanted]) -> Da
 def one_copy_per_page(elements: DataFrame) -> DataFrame:
     """Of a page that several tasks parsed, the first one's elements, all in one partition."""
     first = F.min("task").over(Window.partitionBy("page_id"))
-    return elements.withColumn("first", first).where("task = first").drop("task", "first")
+    # With a fixed number, Spark does not merge these partitions, which are small but costly.
+    by_page = elements.repartition(shuffle_partitions(elements), "page_id")
+    return by_page.withColumn("first", first).where("task = first").drop("task", "first")
 
 
 def parse_pages(pages: DataFrame, wanted: Wanted | Mapping[str, Wanted]) -> DataFrame:
