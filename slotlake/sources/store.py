@@ -78,7 +78,7 @@ class Version:
 
     def split_periods(self, table: Table) -> list[str]:
         """The table's partitions that more than one write has added to."""
-        writes = Counter(map(_period_of, self.folders.get(table.name, [])))
+        writes = Counter(map(period_of, self.folders.get(table.name, [])))
         return [period for period, count in writes.items() if period and count > 1]
 
     def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
