@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.operators.frames import packed_checkpoint
 from slotlake.operators.groups import salted_join
-from slotlake.session import checkpoint
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     Beyond" (2014): long chains need few passes, the edges never grow in number, and no task holds
     a node's neighbours.
     """
-    edges = checkpoint(edges.distinct())
+    edges = packed_checkpoint(edges.distinct())
     while not _is_settled(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = packed_checkpoint(_small_star(_large_star(edges)))
     return edges
 
 

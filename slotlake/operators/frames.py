@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.session import size_setting
+from slotlake.session import checkpoint, size_setting
 from slotlake.sources.filesystem import Folder
 
 
@@ -58,6 +58,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all the tables behind ``rows`` are together no larger than a task's usual input."""
+    usual = size_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return _input_bytes(rows) <= usual
+
+
+def packed_checkpoint(rows: DataFrame) -> DataFrame:
+    """A checkpoint whose small partitions are read together, as Spark does with small files."""
+    stored = checkpoint(rows)
+    split = size_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+    return stored.coalesce(max(_input_bytes(stored) // split + 1, _cores(rows)))
+
+
+def _input_bytes(rows: DataFrame) -> int:
     spark, size = rows.sparkSession, 0
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     for table in map(tables.apply, range(tables.size())):
@@ -66,7 +78,7 @@ def fits_one_task(rows: DataFrame) -> bool:
             size += Folder(spark, table.rdd().getCheckpointFile().get()).size()
         else:
             size += int(str(table.stats().sizeInBytes()))
-    return size <= size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return size
 
 
 def _cores(rows: DataFrame) -> int:
