@@ -32,9 +32,9 @@ from slotlake.llm.bitmaps import parity_bitmap, possible_groups
 from slotlake.llm.columns import columns_of, document_key
 from slotlake.llm.shingles import FIRST_FREQUENT_RANK, frequency_levels, shingle_sets
 from slotlake.operators.components import lowest_connected
-from slotlake.operators.frames import unused_name
+from slotlake.operators.frames import packed_checkpoint, unused_name
 from slotlake.operators.groups import salted_join, without_keys
-from slotlake.session import checkpoint, materialize
+from slotlake.session import materialize
 
 # A list entry costs as much as this many subsets, since it meets strangers more often.
 LIST_ENTRY_COST = 4
@@ -123,7 +123,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share that id, and of rows without an id, one for each different text stays.
     """
-    groups = checkpoint(similar_groups(docs, similarity))
+    groups = packed_checkpoint(similar_groups(docs, similarity))
     kept = without_keys(docs, groups.where("doc_id > component_id"), "doc_id", spread_by=["text"])
     if not groups.groupBy("doc_id").count().where("count > 1").isEmpty():
         key = unused_name(docs, "_document")
@@ -250,7 +250,7 @@ def _scan_short_lists(entries: DataFrame) -> DataFrame:
 
 def _scan_long_lists(entries: DataFrame) -> DataFrame:
     """The same for lists that no task should hold: each set is held against its list's extremes."""
-    entries = checkpoint(entries)
+    entries = packed_checkpoint(entries)
     extremes = entries.groupBy("key").agg(
         F.min("member").alias("pivot"),
         F.min("size").alias("smallest"),
@@ -273,14 +273,14 @@ def _neighbours(docs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
     short = _entries(sets, boundary, similarity).where("is_rare")
     common = _distinct_sets(profiles.where(F.col("n_rare") < F.size("first")))
     long = _entries(common, boundary, similarity).where("NOT is_rare")
-    listed = checkpoint(_scan_short_lists(short).union(_scan_long_lists(long)).distinct())
-    members = checkpoint(_screened(listed, profiles, similarity))
+    listed = packed_checkpoint(_scan_short_lists(short).union(_scan_long_lists(long)).distinct())
+    members = packed_checkpoint(_screened(listed, profiles, similarity))
 
     chunks = members.groupBy("pivot").agg(_chunk_count(similarity).alias("chunks"))
     wanted = _with_handle(salted_join(members, chunks, ["pivot"], spread_by=["member"]))
     texts = docs.select(_handle(), F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     found = texts.where("doc_id IS NOT NULL").join(wanted.hint("shuffle_hash"), "handle")
-    return checkpoint(found.distinct().drop("handle"))
+    return packed_checkpoint(found.distinct().drop("handle"))
 
 
 def _with_handle(members: DataFrame) -> DataFrame:
@@ -341,7 +341,7 @@ def _own_tiles(neighbours: DataFrame) -> DataFrame:
 
 def _with_strays(neighbours: DataFrame, roots: DataFrame) -> DataFrame:
     """Mark the sets outside the largest component of their neighbourhood."""
-    labelled = checkpoint(_with_component(neighbours, roots))
+    labelled = packed_checkpoint(_with_component(neighbours, roots))
     sizes = labelled.groupBy("pivot", "component_id").count()
     largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component_id")).alias("largest"))
     return salted_join(labelled, largest, ["pivot"], spread_by=["member"]).withColumn(

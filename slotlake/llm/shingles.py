@@ -69,7 +69,8 @@ def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
         yield _packed(_summed(batches))
 
     by_task = docs.select(valid_text("text").alias("text")).mapInArrow(count, _PART_SCHEMA)
-    totals = by_task.repartition("part").mapInArrow(add_up, _PART_SCHEMA).toArrow()
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, _PARTS)
+    totals = by_task.repartition("part").coalesce(tasks).mapInArrow(add_up, _PART_SCHEMA).toArrow()
     counts = np.zeros((_PARTS, _COUNTERS // _PARTS), np.float32)
     for part, values in _summed(totals.to_batches()).items():
         counts[part] = values
