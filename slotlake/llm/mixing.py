@@ -7,7 +7,8 @@
 4. Each shard takes its own range of a permutation of each source's blocks, and shuffles its
    documents locally.
 
-Planning moves only ids and sizes. Only built-in functions are used.
+Planning moves only ids and sizes, and holds for any number of sources, down to one per document.
+Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -21,12 +22,10 @@ from pyspark.sql import functions as F
 
 from slotlake.llm.columns import document_key, first_words, word_count
 from slotlake.llm.splitting_tree import deal_blocks
-from slotlake.operators.frames import shuffle_partitions, unused_name
+from slotlake.operators.frames import packed_checkpoint, shuffle_partitions, unused_name
+from slotlake.operators.groups import lookup_join, number_rows
 from slotlake.session import checkpoint
 
-# The most sources in a mix. Their figures are broadcast, and each node of the tree holds them all.
-MAX_SOURCES = 10_000
-
 # A prime above any quota, so that multiplying by it permutes a source's blocks.
 _PRIME = 2**61 - 1
 
@@ -133,9 +132,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Plan:
     blocks = sources.agg(F.zeroifnull(F.sum("quota"))).first()[0]
     shards = max(math.ceil(blocks / recipe.shard_blocks), 1)
 
-    figures = F.broadcast(sources.withColumnRenamed("source", "name"))
+    # Inside a struct, the null source equals itself.
+    name = F.struct("source").alias("name")
+    figures = sources.select(name, "source_no", "source_size", "target")
     rows = (
-        documents.join(figures, F.col("source").eqNullSafe(F.col("name")))
+        lookup_join(documents.select("*", name), figures, ["name"], spread_by=["document"])
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
         .select(
             F.struct("source", "document", "repeat").alias("row"),
@@ -153,39 +154,46 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Plan:
 
 
 def _source_targets(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Share the budget by weight, passing on what a source cannot give.
-
-    Sources run out in order of their size per weight. Had exactly the first few run out, the rest
-    would get some number of words per unit of weight; the highest such level is the true one.
-    """
+    """Each source's number in code point order, its ``weight``, ``target`` and ``quota``."""
     words = F.sum(F.col("size") * F.col("repeats")).alias("source_size")
-    sizes = checkpoint(documents.groupBy("source").agg(words))
-    if sizes.count() > MAX_SOURCES:
-        raise ValueError(f"A mix has at most {MAX_SOURCES} sources; group them first")
-
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    weight, most = F.col("weight"), F.col("source_size").cast("double") * recipe.max_epochs
-    running_out = Window.orderBy(F.try_divide(most, weight).asc_nulls_last(), "source_no")
-    every = running_out.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = running_out.rowsBetween(Window.unboundedPreceding, -1)
-    rest = running_out.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    left = F.sum("source_size").over(every) * recipe.budget - F.zeroifnull(F.sum(most).over(before))
-    level = F.zeroifnull(F.max("level").over(every))
-    return checkpoint(
-        sizes.withColumn("source_no", F.row_number().over(by_name) - 1)
+    sizes = packed_checkpoint(documents.groupBy("source").agg(words, F.lit(0).alias("corpus")))
+    weighted = packed_checkpoint(
+        number_rows(sizes, ["corpus"], [F.asc_nulls_last("source")])
+        .select("source", "source_size", (F.col("position") - 1).alias("source_no"))
         .withColumn("weight", _weight(recipe.weights))
-        .withColumn("level", F.try_divide(left, F.sum(weight).over(rest)))
-        .withColumn("target", F.least(most, weight * level))
-        .withColumn("quota", F.ceil(F.col("target") / recipe.block_words))
-        .drop("level")
     )
+    most = F.col("source_size").cast("double") * recipe.max_epochs
+    target = F.least(most, F.col("weight") * _words_per_weight(weighted, most, recipe))
+    return weighted.withColumns({"target": target, "quota": F.ceil(target / recipe.block_words)})
+
+
+def _words_per_weight(sources: DataFrame, most: Column, recipe: Recipe) -> float:
+    """What a unit of weight gets, once the sources that reach their ``most`` pass on the rest.
+
+    Each pass shares what the spent sources leave, which may spend more of them. That is Newton's
+    method on a concave function, so passes are few. Each collects two exact sums per weight.
+    """
+    level = 0.0
+    while True:
+        groups = (
+            sources.groupBy("weight", (most <= F.col("weight") * level).alias("is_spent"))
+            .agg(F.count("*").alias("sources"), F.sum("source_size").alias("words"))
+            .collect()
+        )
+        budget = recipe.budget * sum(group.words for group in groups)
+        left = budget - recipe.max_epochs * sum(group.words for group in groups if group.is_spent)
+        weight = math.fsum(group.weight * group.sources for group in groups if not group.is_spent)
+        if not weight or left / weight <= level:
+            return level
+        level = left / weight
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(k), float(v)) for k, v in weights.items())
         return F.coalesce(*named, F.lit(0.0))
-    return F.lit([float(weight) for weight in weights])[F.col("source_no") % len(weights)]
+    turn = (F.col("source_no") % len(weights)).cast("int")
+    return F.lit([float(weight) for weight in weights])[turn]
 
 
 def _copies_in_blocks(rows: DataFrame, recipe: Recipe) -> DataFrame:
@@ -234,7 +242,6 @@ def _shards_of_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     draws = F.sequence("first", F.col("first") + F.col("count") - 1)
     return (
         deal_blocks(sources, shards, seed)
-        .join(F.broadcast(sources.select("source_no", "quota")), "source_no")
         .withColumn("draw", F.explode(draws))
         .select("source_no", block.cast("long").alias("block"), "shard")
     )

@@ -5,6 +5,10 @@ the shards would follow a multivariate hypergeometric law. So would those in eac
 and so on (Sanders et al., "Efficient Parallel Random Sampling", 2018). Each node of this tree is a
 row, and each level one projection. All draws are hashes of the seed and the node, so a task that
 is run again draws the same.
+
+A row holds a bounded *bundle* of sources. The law survives merging sources, so the rest need only
+be counted: the sources are halved down to the bundle, and each half that is left behind becomes one
+*stand-in*. Bundles repeat the draws between their common halves, and so agree without meeting.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from slotlake.llm.columns import let
 from slotlake.operators.frames import shuffle_partitions
+from slotlake.operators.groups import salted_join
 
 # The nodes are shared out anew whenever they have grown by this many levels.
 _LEVELS_PER_STAGE = 4
@@ -51,27 +56,64 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     return F.aggregate(F.sequence(lowest, highest), start, visit)["best"]["outcome"]
 
 
-def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def deal_blocks(quotas: DataFrame, shards: int, seed: int, bundle_sources: int = 256) -> DataFrame:
     """Divide each ``source_no``'s ``quota`` of blocks among ``shards`` of equal size, within one.
 
-    The result says that a ``shard`` gets ``count`` blocks of a source from its ``first``. A
-    source's ranges are disjoint and cover its quota exactly. A node holds one entry per source.
+    The result says that a ``shard`` gets ``count`` blocks of a source's ``quota`` from its
+    ``first``. A source's ranges are disjoint and cover its quota exactly. Sources are numbered from
+    0 and may be any number; a row holds ``bundle_sources`` of them at most.
     """
-    share = _share(F.col("source_no"), F.lit(0).cast("long"), F.col("quota").cast("long"))
-    nodes = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(share)).alias("shares"))
-    nodes = nodes.select(
-        F.lit(0).cast("long").alias("shard"), F.lit(shards).cast("long").alias("width"), "shares"
-    )
+    root = _node(F.lit(0).cast("long"), F.lit(shards).cast("long"), F.col("shares"))
+    bundles = _bundles(quotas.where("quota > 0"), bundle_sources)
+    nodes = bundles.select("bundle", root.alias("root")).select("bundle", "root.*")
     children = _children(seed)
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(shuffle_partitions(nodes), "shard")
-        nodes = nodes.select(F.inline_outer(children))
-    return nodes.select("shard", F.inline("shares"))
+            nodes = nodes.repartition(shuffle_partitions(nodes), "bundle", "shard")
+        nodes = nodes.select("bundle", F.inline_outer(children))
+    return nodes.select("shard", F.inline("shares")).where("source_no >= 0")
+
 
+def _bundles(quotas: DataFrame, size: int) -> DataFrame:
+    """Each ``bundle``'s ``shares``: its stand-ins from the widest down, then its own sources.
+
+    Ranges of sources are numbered as in a heap: 1 is all of them, and n has the halves 2n and
+    2n + 1. A stand-in's ``source_no`` is the negated number of its range.
+    """
+    depth = (quotas.agg(F.zeroifnull(F.max("source_no"))).first()[0] // size).bit_length()
+    bundle = 2**depth + F.call_function("div", F.col("source_no"), F.lit(size))
+    bundles = quotas.groupBy(bundle.alias("bundle")).agg(
+        F.sort_array(F.collect_list(_whole_share(F.col("source_no")))).alias("shares"),
+        F.sum("quota").alias("quota"),
+    )
+    if not depth:
+        return bundles
+
+    enclosing = F.array(*(F.shiftright("bundle", up) for up in range(depth)))
+    ranges = bundles.select("bundle", "quota", F.explode(enclosing).alias("range"))
+    other_halves = (
+        ranges.groupBy("range")
+        .agg(F.sum("quota").alias("quota"))
+        .select(F.col("range").bitwiseXOR(1), _whole_share(-F.col("range")))
+        .toDF("range", "stand_in")
+    )
+    stand_ins = (
+        salted_join(ranges, other_halves, ["range"], "left", spread_by=["bundle"])
+        .groupBy("bundle")
+        .agg(F.sort_array(F.collect_list("stand_in"), asc=False).alias("stand_ins"))
+    )
+    return (
+        bundles.join(stand_ins, "bundle")
+        .withColumn("shares", F.concat("stand_ins", "shares"))
+        .repartition(shuffle_partitions(quotas), F.xxhash64("bundle"))
+    )
 
-def _share(source_no: Column, first: Column, count: Column) -> Column:
-    return F.struct(source_no.alias("source_no"), first.alias("first"), count.alias("count"))
+
+def _whole_share(source_no: Column) -> Column:
+    """All blocks of a row's ``quota``."""
+    quota = F.col("quota")
+    fields = {"source_no": source_no, "quota": quota, "first": F.lit(0), "count": quota}
+    return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
 
 def _node(shard: Column, width: Column, shares: Column) -> Column:
@@ -81,7 +123,7 @@ def _node(shard: Column, width: Column, shares: Column) -> Column:
 
 
 def _children(seed: int) -> Column:
-    """A node's two halves; a single shard stays as it is."""
+    """A node's halves that hold blocks of the row's own sources. A single shard stays as it is."""
     shard, width, shares = F.col("shard"), F.col("width"), F.col("shares")
     half = F.shiftright(width, 1)
 
@@ -91,12 +133,14 @@ def _children(seed: int) -> Column:
         node_seed = F.xxhash64(F.lit(seed), shard, width)
         return _multivariate_hypergeometric(shares, total, capacity, node_seed)
 
+    def without_first(share: Column, n: Column) -> Column:
+        return share.withField("first", share["first"] + n).withField("count", share["count"] - n)
+
     def halves(drawn: Column) -> Column:
-        left = F.zip_with(shares, drawn, lambda s, n: _share(s["source_no"], s["first"], n))
-        right = F.zip_with(
-            shares, drawn, lambda s, n: _share(s["source_no"], s["first"] + n, s["count"] - n)
-        )
-        return F.array(_node(shard, half, left), _node(shard + half, width - half, right))
+        left = F.zip_with(shares, drawn, lambda share, n: share.withField("count", n))
+        right = F.zip_with(shares, drawn, without_first)
+        both = F.array(_node(shard, half, left), _node(shard + half, width - half, right))
+        return F.filter(both, lambda node: F.array_max(node["shares"]["source_no"]) >= 0)
 
     total = F.aggregate(shares, F.lit(0).cast("long"), lambda so_far, s: so_far + s["count"])
     split = let(let(total, drawn_for_left), halves)
@@ -115,12 +159,27 @@ def _multivariate_hypergeometric(
 
     def draw(before: Column, share: Column) -> Column:
         population, open_draws = before["population"], before["draws"]
-        own_seed = F.xxhash64(seed, share["source_no"])
         return let(
-            hypergeometric(population, share["count"], open_draws, own_seed),
+            _drawn_from(share, population, open_draws, seed),
             lambda n: state(
                 population - share["count"], open_draws - n, F.concat(before["drawn"], F.array(n))
             ),
         )
 
     return F.aggregate(shares, state(total, draws, F.array().cast("array<long>")), draw)["drawn"]
+
+
+def _drawn_from(share: Column, population: Column, draws: Column, seed: Column) -> Column:
+    """How many of ``draws`` come from one share.
+
+    The draw between two halves of a range is always made for the lower one, under the range's
+    number, so that the rows on both sides come to the same result.
+    """
+    number, count = share["source_no"], share["count"]
+    key = F.when(number < 0, F.call_function("div", number, F.lit(2))).otherwise(number)
+    is_upper_half = number % 2 == -1
+    marked = F.when(is_upper_half, population - count).otherwise(count)
+    return let(
+        hypergeometric(population, marked, draws, F.xxhash64(seed, key)),
+        lambda n: F.when(is_upper_half, draws - n).otherwise(n),
+    )

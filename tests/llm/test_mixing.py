@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slotlake.llm import queries
 from slotlake.llm.mixing import Recipe, mix, plan_mix
 from slotlake.llm.splitting_tree import deal_blocks, hypergeometric
+from slotlake.operators.groups import MAX_GROUP_ROWS_SETTING
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_native,
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
-from tests.support import frame, records, values
+from tests.support import frame, physical_plan, records, values
 
 
 def targets_by_resharing(sizes):
@@ -83,6 +84,24 @@ def test_odd_rows_give_one_plan_under_any_partitioning(spark, cluster_like):
     assert_same_bag(records(again.usage()), usage)
 
 
+def test_very_many_sources_are_mixed_without_a_broadcast(cluster_like):
+    random = Random(0)
+    sources = [f"site-{n}" for n in range(12_000)] + ["hot"] * 6000 + [None] * 9
+    texts = ["w " * random.randint(1, 40) for _ in sources]
+    docs = documents(cluster_like, texts, source=sources)
+    cluster_like.conf.set(MAX_GROUP_ROWS_SETTING, "1000")
+    recipe = Recipe((5, 2, 1), budget=1.5, max_epochs=2, whole_documents=False, shard_blocks=2000)
+    usage = plan_mix(docs, recipe).usage()
+    assert "Broadcast" not in physical_plan(usage) and "SinglePartition" not in physical_plan(usage)
+    assert_usage(records(usage), records(docs), whole_documents=False)
+
+
+def test_a_budget_beyond_the_weighted_sources_uses_them_up(spark):
+    docs = documents(spark, ["a b c", "d e", "f"], source=["x", None, "unnamed"])
+    plan = plan_mix(docs, Recipe({"x": 0.1, None: 0.7}, budget=9, max_epochs=2))
+    assert dict(values(plan.sources, "source", "target")) == {"x": 6, None: 4, "unnamed": 0}
+
+
 def test_shards_are_even_shuffled_and_each_like_the_whole(spark):
     sources = ["web"] * 1500 + ["books"] * 400 + ["unnamed"] * 100
     docs = documents(spark, ["ten words " * 5] * 2000, source=sources)
@@ -105,10 +124,11 @@ def test_the_last_copy_can_be_cut_to_meet_the_target(spark):
     assert values(mixed, "text", order="epoch") == [docs.first().text, " one\ttwo\n\nthree"]
 
 
-def test_the_tree_deals_every_block_once_to_equal_shards(spark):
+@pytest.mark.parametrize("bundle_sources", [256, 2, 1])
+def test_the_tree_deals_every_block_once_to_equal_shards(spark, bundle_sources):
     quotas, shards = [60_000, 1, 0, 29_000, 1234], 301
     rows = [{"source_no": number, "quota": quota} for number, quota in enumerate(quotas)]
-    tree = deal_blocks(frame(spark, "source_no int, quota bigint", rows), shards, seed=1)
+    tree = deal_blocks(frame(spark, "source_no int, quota bigint", rows), shards, 1, bundle_sources)
     assert_native(tree)
     dealt, sizes, of_first = [0] * len(quotas), defaultdict(int), []
     for row in records(tree.orderBy("shard")):
