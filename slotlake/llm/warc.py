@@ -1,7 +1,8 @@
 """Writing pages to Zstandard web archives, and reading such archives as a table of records.
 
 Tasks stream the files through PyArrow's file systems, one record at a time, so an archive may be
-larger than an executor's memory. The folder must be one that all executors share.
+larger than an executor's memory. A large archive is decoded by many tasks. The folder must be one
+that all executors share.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import itertools
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,10 +31,11 @@ from slotlake.llm.warc_format import (
     format_record,
     parse_record,
     read_frames,
+    split_archive,
 )
 from slotlake.operators.frames import shuffle_partitions
 from slotlake.operators.groups import lookup_join, salted_join
-from slotlake.session import checkpoint
+from slotlake.session import checkpoint, size_setting
 from slotlake.sources.filesystem import Folder
 from slotlake.sources.task_files import locate
 
@@ -119,17 +122,17 @@ def read_archives(
     columns of ``CONTENT_SCHEMA`` are checked but not returned.
 
     Nothing is dropped silently. A damaged frame, an invalid record and one that is larger than
-    ``max_record_bytes`` each give a row with an ``error``. An empty archive gives no rows.
+    ``max_record_bytes`` each give a row with an ``error``. An empty archive and a null path give no
+    rows. Like Spark's own files, archives are split by ``spark.sql.files.maxPartitionBytes``.
     """
     schema = StructType.fromDDL(RECORD_SCHEMA + (f", {CONTENT_SCHEMA}" if with_content else ""))
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            files, name = locate(path)
-            with io.BufferedReader(files.open_input_file(name), 2**20) as file:
+        for path, start, end in (part.values() for batch in batches for part in batch.to_pylist()):
+            with _open(path) as file:
                 rows, size = [], 0
-                for frame in read_frames(file, max_record_bytes):
+                for frame in read_frames(file, max_record_bytes, start, end):
                     place = {"archive": path, "offset": frame.offset, "length": frame.length}
                     rows.append(place | _record_row(frame))
                     if (size := size + len(frame.content or path)) >= _BATCH_BYTES:
@@ -137,8 +140,23 @@ def read_archives(
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    parts = archive_parts(archives)
+    return parts.repartition(shuffle_partitions(parts)).mapInArrow(read, schema)
+
+
+def archive_parts(archives: DataFrame) -> DataFrame:
+    """The ``path``, ``start`` and ``end`` of the stretches of whole frames that tasks decode."""
+    part_bytes = size_setting(archives.sparkSession, "spark.sql.files.maxPartitionBytes")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with _open(path) as file:
+                starts, ends = zip(*split_archive(file, part_bytes))
+            yield pa.record_batch({"path": [path] * len(starts), "start": starts, "end": ends})
+
     paths = archives.select("path").where("path IS NOT NULL")
-    return paths.repartition(shuffle_partitions(paths)).mapInArrow(read, schema)
+    spread = paths.repartition(archives.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(split, "path string, start long, end long")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -159,6 +177,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return others.union(resolved.withColumns(found).select(others.columns))
 
 
+def _open(path: str) -> BinaryIO:
+    files, name = locate(path)
+    return io.BufferedReader(files.open_input_file(name), 2**20)
+
+
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
 

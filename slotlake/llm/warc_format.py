@@ -35,6 +35,9 @@ class FormatError(ValueError):
     """A frame or record breaks the format."""
 
 
+_DAMAGE = (FormatError, zstandard.ZstdError)
+
+
 @dataclass(frozen=True)
 class Frame:
     """The ``length`` bytes at ``offset`` of an archive: their ``content``, or else an ``error``."""
@@ -55,56 +58,87 @@ class Record:
     payload: bytes
 
 
-def read_frames(file: BinaryIO, max_bytes: int) -> Iterator[Frame]:
-    """Decode a seekable archive frame by frame, holding one frame in memory at a time.
+def read_frames(
+    file: BinaryIO, max_bytes: int, start: int = 0, end: int | None = None
+) -> Iterator[Frame]:
+    """Decode a seekable archive, or a part from :func:`split_archive`, one frame at a time.
 
     Damage, and a frame that holds more than ``max_bytes``, give a frame with an error. Reading
     goes on at the next frame, so every byte outside the skippable frames is accounted for.
     """
-    size, offset, decoder = file.seek(0, 2), 0, zstandard.ZstdDecompressor()
-    while offset < size:
-        file.seek(offset)
+    offset, end = start, file.seek(0, 2) if end is None else end
+    try:
+        decoder = _archive_decoder(file, end, max_bytes)
+    except _DAMAGE as error:
+        decoder = zstandard.ZstdDecompressor()
+        # Every part reads the dictionary, and the one that it lies in reports its damage.
+        if start == 0:
+            offset = _next_frame(file, 1, end)
+            yield Frame(0, offset, error=str(error))
+    while offset < end:
         try:
-            magic = _read_exactly(file, 4)
+            magic, following = _frame_at(file, offset, end)
             if magic == FRAME_MAGIC:
-                frame = _rest_of_frame(file, max_bytes)
+                frame = _read_frame(file, offset, following, max_bytes)
                 yield Frame(offset, len(frame), _decompress(decoder, frame, max_bytes))
-                offset += len(frame)
-            elif _SKIPPABLE_MAGIC.match(magic):
-                length = int.from_bytes(_read_exactly(file, 4), "little")
-                if offset + 8 + length > size:
-                    raise FormatError("the archive ends inside a frame")
-                if offset == 0 and magic == DICTIONARY_FRAME_MAGIC:
-                    decoder = _decoder_for(file.read(min(length, max_bytes + 1)), max_bytes)
-                offset += 8 + length
-            else:
-                raise FormatError("not a Zstandard frame")
-        except (FormatError, zstandard.ZstdError) as error:
-            following = _next_frame(file, offset + 1, size)
+        except _DAMAGE as error:
+            following = _next_frame(file, offset + 1, end)
             yield Frame(offset, following - offset, error=str(error))
-            offset = following
-
+        offset = following
 
-def _read_exactly(file: BinaryIO, size: int) -> bytes:
-    if len(data := file.read(size)) < size:
-        raise FormatError("the archive ends inside a frame")
-    return data
 
+def split_archive(file: BinaryIO, part_bytes: int) -> Iterator[tuple[int, int]]:
+    """The start and end of parts of about ``part_bytes`` that cover an archive and cut no frame.
 
-def _rest_of_frame(file: BinaryIO, max_bytes: int) -> bytes:
-    """The whole frame whose magic number was just read, found by walking its block headers."""
-    frame = bytearray(FRAME_MAGIC + _read_exactly(file, 1))
-    frame += _read_exactly(file, zstandard.frame_header_size(bytes(frame)) - len(frame))
-    is_last = False
+    Nothing is decompressed. The frames' headers are followed, because a search for their magic
+    number would also find the frames of an archive that is some record's payload.
+    """
+    size, start, offset = file.seek(0, 2), 0, 0
+    while offset < size and size - start > part_bytes:
+        try:
+            magic, following = _frame_at(file, offset, size)
+        except _DAMAGE:
+            magic, following = None, _next_frame(file, offset + 1, size)
+        if magic == FRAME_MAGIC and offset - start >= part_bytes:
+            yield start, offset
+            start = offset
+        offset = following
+    yield start, size
+
+
+def _frame_at(file: BinaryIO, offset: int, limit: int) -> tuple[bytes, int]:
+    """The magic number and the end of the frame at ``offset``, from its headers alone."""
+
+    def within_limit(position: int) -> int:
+        if position > limit:
+            raise FormatError("the archive ends inside a frame")
+        return position
+
+    def read(position: int, count: int) -> bytes:
+        within_limit(position + count)
+        file.seek(position)
+        return file.read(count)
+
+    magic = read(offset, 4)
+    if _SKIPPABLE_MAGIC.match(magic):
+        return magic, within_limit(offset + 8 + int.from_bytes(read(offset + 4, 4), "little"))
+    if magic != FRAME_MAGIC:
+        raise FormatError("not a Zstandard frame")
+    header = read(offset, 5)
+    end, is_last = offset + zstandard.frame_header_size(header), False
     while not is_last:
-        frame += (header := _read_exactly(file, 3))
-        bits = int.from_bytes(header, "little")
+        bits = int.from_bytes(read(end, 3), "little")
         is_last, is_run, size = bits & 1, (bits >> 1) & 3 == 1, bits >> 3
-        frame += _read_exactly(file, 1 if is_run else size)
-        if len(frame) > 2 * max_bytes:
-            raise FormatError(f"the frame holds more than {max_bytes} bytes")
-    has_checksum = frame[4] & 4
-    return bytes(frame + _read_exactly(file, 4 if has_checksum else 0))
+        end += 3 + (1 if is_run else size)
+    has_checksum = header[4] & 4
+    return magic, within_limit(end + (4 if has_checksum else 0))
+
+
+def _read_frame(file: BinaryIO, start: int, end: int, max_bytes: int) -> bytes:
+    if end - start > 2 * max_bytes:
+        raise FormatError(f"the frame holds more than {max_bytes} bytes")
+    file.seek(start)
+    return file.read(end - start)
 
 
 def _decompress(decoder: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
@@ -113,7 +147,12 @@ def _decompress(decoder: zstandard.ZstdDecompressor, frame: bytes, max_bytes: in
     return decoder.decompress(frame, max_output_size=max_bytes)
 
 
-def _decoder_for(dictionary: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+def _archive_decoder(file: BinaryIO, limit: int, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """A decoder with the dictionary from the archive's leading frame, if it has one."""
+    file.seek(0)
+    if file.read(4) != DICTIONARY_FRAME_MAGIC:
+        return zstandard.ZstdDecompressor()
+    dictionary = _read_frame(file, 8, _frame_at(file, 0, limit)[1], max_bytes)
     if dictionary.startswith(FRAME_MAGIC):
         dictionary = _decompress(zstandard.ZstdDecompressor(), dictionary, max_bytes)
     if not dictionary.startswith(DICTIONARY_MAGIC) or len(dictionary) > max_bytes:
