@@ -59,8 +59,10 @@ class PieceModel:
         has_trailing_spaces = trainer.get(24)
         if model.algorithm not in (UNIGRAM, BPE) or has_trailing_spaces:
             raise ValueError("Only unigram and BPE models with leading spaces are supported")
-        if {USER_DEFINED, UNUSED} & set(model.kinds):
-            raise ValueError("User-defined and unused pieces are not supported")
+        if UNUSED in model.kinds:
+            raise ValueError("Unused pieces are not supported")
+        if USER_DEFINED in model.kinds and model.algorithm != BPE:
+            raise ValueError("User-defined pieces are supported only in BPE models")
         return model
 
 

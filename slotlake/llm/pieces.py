@@ -11,12 +11,16 @@ For a unigram model the best path has the highest score. The scores of a BPE mod
 priorities, which do not add up. There, exactly one path has the property that each two neighbouring
 pieces are what merging their own characters gives, and it is the path that merging the whole text
 gives. Either way, the ids are those of the SentencePiece library, which here only normalises.
+
+A BPE model's user-defined pieces, such as the marks of chat turns, are words of their own. Where
+they overlap in a text, the leftmost and then the longest wins.
 """
 
 from __future__ import annotations
 
 import codecs
 import math
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -36,7 +40,16 @@ from slotlake.llm.batches import (
     stable_order,
     with_measures,
 )
-from slotlake.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
+from slotlake.llm.piece_model import (
+    BPE,
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+)
 from slotlake.llm.suffix_array import occurrences
 
 # A larger batch has fewer distinct words per byte, and needs more memory.
@@ -113,6 +126,10 @@ class Tokenizer:
         data = np.frombuffer(_NEVER_UTF8.join(text.encode() for text in self._texts), np.uint8)
         self._may_touch = np.zeros((256, 256), bool)
         self._may_touch[data[:-1], data[1:]] = self._may_touch[:, _CONTINUATION_BYTES] = True
+
+        self._marks = {text: id for id, (text, kind) in enumerate(entries) if kind == USER_DEFINED}
+        longest_first = sorted(map(str.encode, self._marks), key=len, reverse=True)
+        self._any_mark = re.compile(b"|".join(map(re.escape, longest_first)))
         self._forget_words()
 
         by_name = {piece: id for id, (piece, kind) in enumerate(entries) if kind == BYTE}
@@ -151,8 +168,10 @@ class Tokenizer:
         return texts
 
     def _forget_words(self) -> None:
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids, self._known_counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        """Know only the user-defined pieces, each of which is its own encoding."""
+        self._known_words = pa.array(list(self._marks), pa.large_string())
+        self._known_ids = np.array(list(self._marks.values()), np.int32)
+        self._known_counts = np.ones(len(self._marks), np.int64)
 
     def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts' words, and how many each has.
@@ -165,6 +184,12 @@ class Tokenizer:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._may_touch[data[:-1], data[1:]]
         is_cut[bounds] = True
+        if self._marks:
+            for text, offset in zip(normal, bounds.tolist()):
+                for mark in self._any_mark.finditer(text):
+                    start, end = offset + mark.start(), offset + mark.end()
+                    is_cut[start + 1 : end] = False
+                    is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return words, np.diff(cuts.searchsorted(bounds))
@@ -294,7 +319,7 @@ class Tokenizer:
         """How many leading spaces stem from normalising: one, or all bare ones if it trims."""
         model, count = self._model, 0
         if model.adds_space or model.trims_spaces:
-            for text in (self._texts[id] for id in ids if model.kinds[id] != CONTROL):
+            for text in (model.pieces[id] for id in ids if model.kinds[id] != CONTROL):
                 count += text.startswith(SPACE)
                 if text != SPACE or not model.trims_spaces:
                     break

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slotlake.llm import queries
-from slotlake.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
+from slotlake.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from slotlake.llm.pieces import Tokenizer, decode, encode
 from slotlake.llm.suffix_array import occurrences
 from tests.llm.corpus import ODD_TEXTS, documents, sample_table, with_clashes
@@ -35,7 +35,7 @@ def library(model):
     return sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
 
 
-def handmade_model(algorithm, pieces, kind=NORMAL):
+def handmade_model(algorithm, pieces, kind=NORMAL, marks=()):
     """A model file without byte tokens, whose scores add up without rounding or ties."""
 
     def field(number, data):
@@ -47,6 +47,7 @@ def handmade_model(algorithm, pieces, kind=NORMAL):
 
     scores = (-n / 4096 for n in Random(0).sample(range(4096, 40_000), len(pieces)))
     entries = [entry("<unk>", 0, UNKNOWN), *(entry(p, s, kind) for p, s in zip(pieces, scores))]
+    entries += [entry(mark, 0, USER_DEFINED) for mark in marks]
     return b"".join([*entries, field(2, bytes([0x18, algorithm])), field(3, field(1, b"identity"))])
 
 
@@ -101,10 +102,25 @@ def test_models_without_byte_tokens(algorithm, across_words):
     assert tokenizer.decode(ids) == [library.decode(own) if own else "" for own in ids.to_pylist()]
 
 
-def test_unsupported_models_are_refused():
-    for serialized in (handmade_model(3, ["a"]), handmade_model(BPE, ["<x>"], USER_DEFINED)):
-        with pytest.raises(ValueError, match="supported"):
-            PieceModel.parse(serialized)
+def test_user_defined_pieces_stay_whole_like_in_the_library():
+    marks = ["<t>", "<t>a", "\n", "\n\n", "bb", "cbc", "▁é", "梦*"]
+    serialized = handmade_model(BPE, "▁ a b c < ab bc ca ▁a ▁ab abc aa a<".split(), marks=marks)
+    library = sentencepiece.SentencePieceProcessor(model_proto=serialized)
+    tokenizer, random = Tokenizer(PieceModel.parse(serialized)), Random(0)
+    parts = [*"aabbc  \n<>é梦*", "<t>", "<t"]
+    texts = ["".join(random.choices(parts, k=n % 25)) for n in range(3000)]
+    ids = tokenizer.encode(texts)
+    assert ids.to_pylist() == library.encode(texts)
+    assert set(library.piece_to_id(marks)) <= set(ids.flatten().to_pylist())
+    assert tokenizer.decode(ids) == [library.decode(own) if own else "" for own in ids.to_pylist()]
+
+
+@pytest.mark.parametrize(
+    ("algorithm", "kind"), [(3, NORMAL), (UNIGRAM, USER_DEFINED), (BPE, UNUSED)]
+)
+def test_unsupported_models_are_refused(algorithm, kind):
+    with pytest.raises(ValueError, match="supported"):
+        PieceModel.parse(handmade_model(algorithm, ["a"], kind))
 
 
 def test_the_sample_documents(spark, test_data, library):
