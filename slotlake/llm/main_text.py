@@ -60,7 +60,9 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)-\S*")
+_LAYOUT_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|is|tag|category)-\S*|\S*-(?:open|closed|enabled|disabled)(?!\S))"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMA = re.compile("[,\u060c\u3001\uff0c]")
 
@@ -119,6 +121,8 @@ class _Element:
     is_kept: bool = False
     in_article: bool = False
     holds_article: bool = False
+    holds_main: bool = False
+    holds_heading: bool = False
     all_chars: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -179,6 +183,9 @@ class _Page(HTMLParser):
         if tag in _VOID:
             return
         values = {name: value or "" for name, value in attrs}
+        if "id" in values and (tag in _HEADINGS or element.tag in _HEADINGS):
+            # A heading's anchor repeats its wording, which says nothing of its part in the page.
+            del values["id"]
         names = _names(values)
         is_shown = is_shown and tag not in _UNSEEN and not _is_hidden(values)
         if tag in _BLOCKS:
@@ -259,23 +266,31 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _mark_furniture(elements: list[_Element]) -> None:
     """Drop menus, adverts, comments and the like before scoring, as they may hold long prose.
 
-    A form or an oddly named wrapper stays if it holds the title or ``main`` element and most of
-    the page. A header stays only inside an article, where it holds the title.
+    A form or an oddly named wrapper stays if it holds the ``main`` element, or the title and most
+    of the page. A header stays only inside an article, where it holds the title.
     """
     for element in reversed(elements[1:]):
         element.holds_article |= element.tag in ("h1", "main")
         element.parent.holds_article |= element.holds_article
+        element.holds_main |= element.tag == "main"
+        element.parent.holds_main |= element.holds_main
+        element.parent.holds_heading |= element.holds_heading or element.tag in _HEADINGS
         element.parent.all_chars += element.all_chars
     for element in elements[1:]:
         parent = element.parent
         element.in_article = parent.in_article or parent.is_named_content
         is_header = element.tag == "header" or "header" in element.names
         is_suspect = element.tag == "form" or not element.names.isdisjoint(_FURNITURE_WORDS)
-        is_wrapper = element.holds_article and 2 * element.all_chars > elements[0].all_chars
+        is_wrapper = element.holds_main or (
+            element.holds_article and 2 * element.all_chars > elements[0].all_chars
+        )
+        holds_title = (element.in_article and element.holds_article) or (
+            parent.tag == "article" and element.holds_heading and not parent.holds_article
+        )
         element.is_dropped = (
             parent.is_dropped
             or element.tag in _FURNITURE
-            or (is_header and not (element.in_article and element.holds_article))
+            or (is_header and not holds_title)
             or (is_suspect and not is_wrapper)
         )
 

@@ -38,6 +38,14 @@ LAYOUTS = {
         <div style="display: none"><p>{OTHER}</p></div><noscript>Turn it on</noscript></article>""",
     "meaningless names": f"""<div class=x1>We use cookies.</div><div class=x2><h1>Title</h1>{BODY}
         </div><h2>Read on</h2><div class=x3><ul>{LINKS}</ul></div><p>Made in 2025</p>""",
+    "anchored headings": f"""<article><h1 id=social-search><span id=Social_search>Title</span></h1>
+        {BODY}</article>""",
+    "open for comments": f"""<article class="post comments-open"><h1>Title</h1>{BODY}</article>
+        <div id=comments>{COMMENTS}</div>""",
+    "beside a sidebar": f"""<div class=sidebar-layout><main><h1>Title</h1>{BODY}</main>
+        </div><div id=comments>{COMMENTS}</div>""",
+    "titled by a lower heading": f"""<header><h1>Site</h1></header>
+        <article><header><h2>Title</h2></header>{BODY}</article>""",
     "unnamed replies": f"""<article><h1>Title</h1>{BODY}</article>
         <div><h3>9 thoughts</h3>{f'<p>{OTHER}</p>' * 9}</div>""",
 }
