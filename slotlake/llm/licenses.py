@@ -1,10 +1,11 @@
 """Finding license notices by conditional compression.
 
 A block of text that holds a notice compresses better when the compressor already knows that
-notice. So each block around a cue word is compressed with every template as a raw Zstandard
-dictionary, and the templates are ranked by the bytes that they save. Compression cannot tell
-"version 2" from "version 3", so the winners are then aligned with the block word by word, and
-confirmed or refused by their exact differences.
+notice. So each block around a cue word is compressed with the templates as raw Zstandard
+dictionaries, and they are ranked by the bytes that they save. Compression cannot tell "version 2"
+from "version 3", and what it saves on a short notice is within its noise. So no saving is too
+small: every template of which the block has enough words is aligned with it word by word, and
+confirmed or refused by the exact differences.
 """
 
 from __future__ import annotations
@@ -37,8 +38,6 @@ _NEGATION = re.compile(r"(?:\bnot|\bnever|\bno longer|n't)(?: \w+){0,2} $", re.I
 
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 
-# A template is a winner if it saves at least this share of what it saves on its own text.
-_MIN_SAVING = 0.25
 # Lower levels parse greedily, which makes the saving on a short notice erratic.
 _LEVEL = 12
 # The words that a block has beyond those of an unchanged notice.
@@ -111,10 +110,10 @@ class Scanner:
         self._ids = [template.license_id for template in templates]
         self._words = [_WORD.findall(template.text.lower()) for template in templates]
         self._cue = re.compile(cues, re.IGNORECASE)
-        self._min_similarity = min_similarity
+        self._allowed = [int(len(words) * (1 - min_similarity) + 1e-9) for words in self._words]
         self._reach = _MARGIN + max(map(self._farthest_from_cue, templates))
         self._longest = 2 * max(map(len, self._words))
-        self._compressors: list[tuple[zstandard.ZstdCompressor, int]] = []
+        self._compressors: list[zstandard.ZstdCompressor] = []
 
     def scan(self, text: str) -> list[Notice]:
         """The notices of a text. Where matches overlap, that with the most agreeing words wins."""
@@ -133,22 +132,22 @@ class Scanner:
         return sorted(notices, key=lambda notice: notice.start)
 
     def rank(self, words: list[str]) -> list[tuple[int, int]]:
-        """The winning templates' numbers and the bytes that they save on a block, most first."""
+        """The numbers of the templates that a block may hold and the bytes they save, most first.
+
+        A template is left out only if more of its words are absent than edits are allowed.
+        """
         if not self._compressors:
             # Compressors cannot be sent to a task, so each task makes its own.
             self._plain = _compressor(None)
-            for own in map(_as_bytes, self._words):
-                primed = _compressor(own)
-                saving = len(self._plain.compress(own)) - len(primed.compress(own))
-                self._compressors.append((primed, saving))
-        block = _as_bytes(words)
+            self._compressors = [_compressor(_as_bytes(own)) for own in self._words]
+        block, present = _as_bytes(words), set(words)
         size = len(self._plain.compress(block))
-        winners = [
-            (number, saved)
-            for number, (primed, own_saving) in enumerate(self._compressors)
-            if (saved := size - len(primed.compress(block))) >= _MIN_SAVING * own_saving
+        candidates = [
+            (number, size - len(primed.compress(block)))
+            for number, primed in enumerate(self._compressors)
+            if sum(word not in present for word in self._words[number]) <= self._allowed[number]
         ]
-        return sorted(winners, key=lambda winner: -winner[1])
+        return sorted(candidates, key=lambda candidate: -candidate[1])
 
     def _cue_positions(self, text: str, spans: list[tuple[int, int]]) -> list[int]:
         ends = [end for _, end in spans]
@@ -175,10 +174,7 @@ class Scanner:
 
     def _align(self, template: int, saved: int, block: list[str], offset: int) -> Iterator[_Match]:
         """Every place where the block has the template within the allowed edit distance."""
-        wanted, present = self._words[template], set(block)
-        allowed = int(len(wanted) * (1 - self._min_similarity) + 1e-9)
-        if sum(word not in present for word in wanted) > allowed:
-            return
+        wanted, allowed = self._words[template], self._allowed[template]
         distances = _distances(wanted, block)
         for end in np.flatnonzero(distances[-1] <= allowed).tolist():
             first, missing, added = _differences(distances, wanted, block, end)

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from slotlake.llm import queries
@@ -25,6 +26,25 @@ def test_every_template_is_found_wherever_it_stands():
         assert text[notice.start : notice.end] == template.text.upper().rstrip(".")
 
 
+@pytest.mark.parametrize(
+    ("line", "license_id"),
+    [("All rights reserved.", RESERVED), ("Released under the MIT License.", "MIT")],
+)
+def test_a_short_notice_is_found_however_little_it_saves(test_data, line, license_id):
+    texts = pq.read_table(test_data / "sf0.1/documents.parquet")["text"].to_pylist()
+    # A text's last words are all that shares a block with the notice.
+    endings = [text[-600:] for text in texts]
+    missed = [
+        ending
+        for ending in endings
+        if not any(
+            (notice.license_id, notice.similarity) == (license_id, 1) and notice.start > len(ending)
+            for notice in SCANNER.scan(f"{ending}\n{line}")
+        )
+    ]
+    assert len(missed) == 0
+
+
 def test_the_right_template_saves_the_most():
     (winner, saved), *others = SCANNER.rank(MIT_GRANT.lower().replace(",", "").split())
     assert BUILT_IN_TEMPLATES[winner].text == MIT_GRANT
