@@ -23,8 +23,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeated runs of lines, then the texts without words. ``n_chars`` follows."""
-    cleaned = keeping_columns(docs, ["deleted_lines"], line_dedup.delete_repeated_runs)
+    """Delete repeated runs and boilerplate, then the texts without words. ``n_chars`` follows."""
+    cleaned = keeping_columns(docs, ["deleted_lines"], line_dedup.delete_runs_and_boilerplate)
     recounted = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return recounted.where(F.col("text").rlike(WORD)).select(columns_of(docs))
 

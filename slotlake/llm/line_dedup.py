@@ -8,6 +8,8 @@ A line such as a cookie notice may be selected in millions of unrelated places.
 extended pair by pair: all positions of a line are extended at once, and grouped by what they
 reach. The result is exact and the work is linear, however often a line repeats.
 
+Boilerplate that is too short to be a run is found apart from this, by counting every line.
+
 Only built-in functions are used.
 """
 
@@ -23,6 +25,9 @@ from slotlake.operators.frames import unused_name
 from slotlake.operators.groups import salted_join
 from slotlake.session import checkpoint, materialize
 
+# A line that a corpus has this often is taken for boilerplate rather than for a chance repeat.
+BOILERPLATE_COPIES = 10
+
 
 @dataclass(frozen=True)
 class RunLength:
@@ -45,19 +50,22 @@ class RunLength:
         return max(self.lines, 2)
 
 
-def delete_repeated_runs(docs: DataFrame, minimum: RunLength = RunLength()) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, minimum: RunLength = RunLength(), boilerplate_copies: int | None = None
+) -> DataFrame:
     """``docs`` with later repeated runs deleted from ``text``, and their ``deleted_lines``.
 
     Lines end at line feeds, are compared exactly and are numbered from 0. Of equal runs, that with
     the lowest ``doc_id`` (null first) and then the lowest line number stays, also within one text.
     Blank lines neither count in a run nor break it, and go only from inside a deleted run.
+    A line that occurs at least ``boilerplate_copies`` times in ``docs`` is a run, however short.
 
     Every row is returned, with its other columns as they were. A text that loses all its lines
     becomes empty; null and empty texts stay as they are. Rows with the same id and text are one
     document and get the same result. Rows that share only the id are ordered by their text's hash.
     """
     key, lines = unused_name(docs, "_document"), unused_name(docs, "_lines")
-    deletions = repeated_lines(docs, minimum).toDF(key, lines)
+    deletions = repeated_lines(docs, minimum, boilerplate_copies).toDF(key, lines)
     # A hash join leaves the texts unsorted; its table is a few numbers for each text of the task.
     joined = docs.join(deletions.hint("shuffle_hash"), document_key() == F.col(key), "left")
     text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(_without_lines(F.col(lines)))
@@ -65,20 +73,31 @@ def delete_repeated_runs(docs: DataFrame, minimum: RunLength = RunLength()) -> D
     return joined.withColumns({"text": text, "deleted_lines": deleted}).drop(key, lines)
 
 
-def repeated_lines(docs: DataFrame, minimum: RunLength = RunLength()) -> DataFrame:
+def delete_runs_and_boilerplate(docs: DataFrame) -> DataFrame:
+    """:func:`delete_repeated_runs`, which here also deletes the later copies of frequent lines."""
+    return delete_repeated_runs(docs, boilerplate_copies=BOILERPLATE_COPIES)
+
+
+def repeated_lines(
+    docs: DataFrame, minimum: RunLength = RunLength(), boilerplate_copies: int | None = None
+) -> DataFrame:
     """For each ``document`` that has later repeated runs, the sorted numbers of their ``lines``."""
     positions = materialize(winnow(docs, minimum), "line-fingerprints")
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     matches = salted_join(
         positions, shared, ["fingerprint"], "left_semi", spread_by=["document", "numbers"]
     )
-    runs = checkpoint(_extend(matches, minimum))
+    runs = _extend(matches, minimum).withColumn("min_copies", F.lit(2))
+    if boilerplate_copies is not None:
+        runs = runs.unionByName(_frequent_lines(docs, boilerplate_copies))
+    runs = checkpoint(runs)
 
     place = F.struct("document", "first_line")
     originals = (
-        runs.groupBy("run")
+        runs.groupBy("run", "min_copies")
         .agg(F.min(place).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .where("copies >= min_copies")
+        .select("run", "original")
     )
     later = salted_join(runs, originals, ["run"], spread_by=["document", "first_line"]).where(
         place > F.col("original")
@@ -145,6 +164,24 @@ def _lines() -> Column:
     return F.array_compact(F.transform(F.split(or_empty("text"), "\n"), described))
 
 
+def _frequent_lines(docs: DataFrame, copies: int) -> DataFrame:
+    """Each place of the lines that may have so many ``copies``, as a ``run`` of one line.
+
+    Equal rows are one document, so their places are given once, and must be counted again.
+    """
+    described = docs.select(document_key().alias("document"), F.inline_outer(_lines()))
+    lines = materialize(described.where("hash IS NOT NULL").drop("length"), "line-hashes")
+    frequent = lines.groupBy("hash").count().where(F.col("count") >= copies).drop("count")
+    places = salted_join(lines, frequent, ["hash"], "left_semi", spread_by=["document", "number"])
+    return places.distinct().select(
+        F.col("hash").alias("run"),
+        "document",
+        F.col("number").alias("first_line"),
+        F.col("number").alias("last_line"),
+        F.lit(copies).alias("min_copies"),
+    )
+
+
 def _extend(matches: DataFrame, minimum: RunLength) -> DataFrame:
     """Extend each match backwards and forwards to every ``run`` that is long enough to delete.
 

@@ -33,6 +33,11 @@ WITH lines AS (
     FROM (SELECT *, generate_subscripts(numbers, 1) AS size FROM ahead)
     WHERE size = 3 OR length(array_to_string(contents[1:size], '')) >= 200
     QUALIFY row_number() OVER (PARTITION BY contents[1:size] ORDER BY doc_id, first_line) > 1
+    UNION ALL
+    SELECT doc_id, numbers[1], numbers[1]
+    FROM ahead
+    QUALIFY count(*) OVER (PARTITION BY contents[1]) >= 10
+        AND row_number() OVER (PARTITION BY contents[1] ORDER BY doc_id, numbers[1]) > 1
 ), deleted AS (
     SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS number, true AS is_deleted
     FROM later_runs

@@ -1,5 +1,6 @@
 """Winnowing must delete exactly what comparing all runs of lines deletes."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -19,16 +20,19 @@ from tests.llm.corpus import (
 from tests.support import records, values
 
 
-def brute_force(texts, minimum=RunLength()):
+def brute_force(texts, minimum=RunLength(), boilerplate_copies=None):
     """Compare each line with every earlier equal one, and follow the match to its end."""
     filled = [
         [(number, line) for number, line in enumerate((text or "").split("\n")) if words(line)]
         for text in texts
     ]
+    copies = Counter(line for lines in filled for _, line in lines)
     earlier, results = {}, []
     for text, lines in zip(texts, filled):
         deleted = set()
         for start, (number, line) in enumerate(lines):
+            if boilerplate_copies and line in earlier and copies[line] >= boilerplate_copies:
+                deleted.add(number)
             for other, at in earlier.setdefault(line, []):
                 run = []
                 for mine, theirs in zip(lines[start:], other[at:]):
@@ -56,10 +60,20 @@ def test_texts_from_few_lines_match_brute_force(cluster_like, minimum):
 def test_the_sample_documents_match_brute_force(spark, test_data):
     texts = sample_table(test_data, "documents").sort_by("doc_id")["text"].to_pylist()
     cleaned = queries.deduplicated_lines(spark, str(test_data / "sf0.01"))
-    assert values(cleaned, "text", order="doc_id") == brute_force(texts) != texts
+    expected = brute_force(texts, boilerplate_copies=10)
+    assert values(cleaned, "text", order="doc_id") == expected != brute_force(texts) != texts
     assert_native(cleaned)
 
 
+def test_a_frequent_short_line_goes_but_a_rare_one_stays(cluster_like):
+    texts = [f"Menu\nown {n}" + ("\nThanks." if n else "") for n in range(10)]
+    # The last row comes twice, which must not make a tenth copy of its last line.
+    docs = documents(cluster_like, [*texts, texts[9]], doc_id=[*range(10), 9])
+    cleaned = delete_repeated_runs(docs, boilerplate_copies=10)
+    expected = [(texts[0], []), *((f"own {n}\nThanks.", [0]) for n in [*range(1, 10), 9])]
+    assert values(cleaned, "text", "deleted_lines", order="doc_id") == expected
+
+
 def test_a_run_is_found_although_each_of_its_lines_was_first_seen_elsewhere(spark):
     texts = ["c\nb\na", "x\na\nb\nc\nd", "a\n\nb\nc\nd\ny", "a\nb\nz"]
     cleaned = delete_repeated_runs(documents(spark, texts))

@@ -63,6 +63,12 @@ def test_each_stage_acts_on_planted_and_odd_rows(spark, tmp_path):
     assert encoded == mixed and all(row["round_trips"] and row["token_ids"] for row in seen[4])
 
 
+def test_only_the_first_copy_of_short_boilerplate_stays(spark, tmp_path):
+    docs = documents(spark, [f"Menu\nown {n}" for n in range(10)])
+    cleaned = records(corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path)))
+    assert {row["text"] for row in cleaned} == {"Menu\nown 0", *(f"own {n}" for n in range(1, 10))}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert encoded.isEmpty() and "token_ids" in encoded.columns
