@@ -15,10 +15,11 @@ overlap; of two that write the same table, the second to finish is refused.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 
@@ -32,6 +33,7 @@ from slotlake.tables import Table
 
 _VERSIONS = "_versions"
 _PERIOD = "period"
+_WRITE_NAME = re.compile("[0-9a-f]{32}")
 
 
 class ConflictError(RuntimeError):
@@ -86,8 +88,7 @@ class Version:
         if not folders:
             nulls = (f"NULL AS {name}" for name in table.columns)
             return table.conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
-        paths = [folder if ":/" in folder else f"{self._root.uri}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*_paths(self.uri, folders))
 
 
 class Change(Version):
@@ -181,12 +182,29 @@ class Store:
         An operator may delete them once no job or report that began earlier is still running, and
         the streams that follow the store have caught up.
         """
-        unused = []
-        for table, used in self.current().folders.items():
-            for write in (f"{table}/{name}" for name in self._root.names(table)):
-                parts = [f"{write}/{name}" for name in self._root.names(write) if period_of(name)]
-                unused += [folder for folder in parts or [write] if folder not in used]
-        return sorted(f"{self._root.uri}/{folder}" for folder in unused)
+        writes = [
+            f"{self.uri}/{table}/{name}"
+            for table in self._root.names(".")
+            if not table.startswith(("_", "."))
+            for name in filter(_WRITE_NAME.fullmatch, self._root.names(table))
+        ]
+        if not writes:
+            return []
+        files = self.spark.read.format("binaryFile").load(writes, recursiveFileLookup=True)
+        in_partition = f"^((.*)/{_PERIOD}=[^/]*)/[^/]*$"
+        partitions = files.select(
+            F.regexp_extract("path", in_partition, 1).alias("partition"),
+            F.regexp_extract("path", in_partition, 2).alias("write"),
+        )
+        # Spark lists no files of a job that stopped while writing, yet its folder counts.
+        folders = (
+            self.spark.createDataFrame(zip(writes), "write string")
+            .join(partitions.distinct(), "write", "left")
+            .select(F.coalesce("partition", "write").alias("folder"))
+        )
+        listed = (folder for of_table in self.current().folders.values() for folder in of_table)
+        used = self.spark.createDataFrame(zip(_paths(self.uri, listed)), "folder string")
+        return sorted(row.folder for row in folders.join(used, "folder", "left_anti").collect())
 
     def current(self) -> Version:
         """The newest published version, for reading several tables consistently."""
@@ -235,6 +253,10 @@ def periods_of(rows: DataFrame, table: Table) -> list[str]:
     return rows.agg(F.collect_set(table.period())).first()[0]
 
 
+def _paths(root: str, folders: Iterable[str]) -> list[str]:
+    return [folder if ":/" in folder else f"{root}/{folder}" for folder in folders]
+
+
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:010d}.json"
 

@@ -52,6 +52,25 @@ def test_a_change_is_seen_whole_or_not_at_all(spark, store):
     assert len(store.unused_folders()) == 2
 
 
+def test_unused_folders_include_those_of_a_table_that_was_never_published(spark, store, tmp_path):
+    assert store.unused_folders() == []
+    with pytest.raises(RuntimeError), store.change() as failed:
+        failed.append(RUNS, frame(spark, RUNS, [run("lost")]))
+        raise RuntimeError
+    unfinished = f"{SILVER.name}/{'0' * 32}"
+    for folder in (f"{unfinished}/_temporary", f"_findings/{'0' * 32}", "notes/june"):
+        write_file(tmp_path / "store" / folder / "file", "text", at("06-01 10:00"))
+    unused = [*failed.folders[RUNS.name], unfinished]
+    assert store.unused_folders() == sorted(f"{store.uri}/{folder}" for folder in unused)
+
+    rows = [snapshot(1, scraped_at=at("06-02 00:00")), snapshot(2, scraped_at=at("06-09 00:00"))]
+    store.write({BRONZE: frame(spark, BRONZE, rows), RUNS: frame(spark, RUNS, [])}, "append")
+    with store.change() as change:
+        unused.append(change.folders[BRONZE.name][0])
+        change.replace(BRONZE, frame(spark, BRONZE, rows[:1]), ["2025-06-02"])
+    assert store.unused_folders() == sorted(f"{store.uri}/{folder}" for folder in unused)
+
+
 def test_changes_may_overlap_only_on_different_tables(spark, store):
     with store.change() as slow:
         slow.append(SILVER, frame(spark, SILVER, [silver_row("a")]))
