@@ -7,7 +7,6 @@ that all executors share.
 
 from __future__ import annotations
 
-import hashlib
 import io
 import itertools
 import uuid
@@ -27,6 +26,7 @@ from slotlake.llm.columns import or_empty
 from slotlake.llm.warc_format import (
     FormatError,
     Frame,
+    Summary,
     dictionary_frame,
     format_record,
     parse_record,
@@ -119,11 +119,13 @@ def read_archives(
 
     ``offset`` and ``length`` locate the record's frame. ``payload_digest`` is the SHA-256 of the
     payload as read, or for a revisit the digest that it states. Without ``with_content``, the
-    columns of ``CONTENT_SCHEMA`` are checked but not returned.
+    columns of ``CONTENT_SCHEMA`` are checked but not returned, and a payload may have any size:
+    records that are larger than ``max_record_bytes`` are decoded and hashed in pieces.
 
-    Nothing is dropped silently. A damaged frame, an invalid record and one that is larger than
-    ``max_record_bytes`` each give a row with an ``error``. An empty archive and a null path give no
-    rows. Like Spark's own files, archives are split by ``spark.sql.files.maxPartitionBytes``.
+    Nothing is dropped silently. A damaged frame, an invalid record and content to return that is
+    larger than ``max_record_bytes`` each give a row with an ``error``. An empty archive and a null
+    path give no rows. Like Spark's own files, archives are split by
+    ``spark.sql.files.maxPartitionBytes``.
     """
     schema = StructType.fromDDL(RECORD_SCHEMA + (f", {CONTENT_SCHEMA}" if with_content else ""))
     arrow_schema = to_arrow_schema(schema)
@@ -132,10 +134,11 @@ def read_archives(
         for path, start, end in (part.values() for batch in batches for part in batch.to_pylist()):
             with _open(path) as file:
                 rows, size = [], 0
-                for frame in read_frames(file, max_record_bytes, start, end):
+                for frame in read_frames(file, max_record_bytes, start, end, not with_content):
                     place = {"archive": path, "offset": frame.offset, "length": frame.length}
                     rows.append(place | _record_row(frame))
-                    if (size := size + len(frame.content or path)) >= _BATCH_BYTES:
+                    size += len(frame.content or f"{path}{frame.summary}")
+                    if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
@@ -239,15 +242,22 @@ def _write_archive(path: str, first: list[bytes], more: Iterator[bytes], limit:
 def _record_row(frame: Frame) -> dict:
     if frame.error:
         return {"error": frame.error}
+    if frame.summary:
+        return _summary_row(frame.summary)
     try:
         record = parse_record(frame.content)
     except FormatError as error:
         return {"error": str(error)}
+    content = {name: getattr(record, name) for name in ("fields", "http_header", "payload")}
+    return _summary_row(record.summary()) | content
+
+
+def _summary_row(record: Summary) -> dict:
     fields = record.fields
     if fields["warc-type"] == "revisit":
         digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
     else:
-        digest = hashlib.sha256(record.payload).hexdigest()
+        digest = record.payload_digest
     return {
         "record_id": fields["warc-record-id"],
         "record_type": fields["warc-type"],
@@ -256,10 +266,7 @@ def _record_row(frame: Frame) -> dict:
         "page_id": _long(fields.get("page-id", "")),
         "refers_to_record": fields.get("warc-refers-to"),
         "payload_digest": digest,
-        "payload_bytes": len(record.payload),
-        "fields": fields,
-        "http_header": record.http_header,
-        "payload": record.payload,
+        "payload_bytes": record.payload_bytes,
     }
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import struct
 from collections.abc import Iterator, Mapping
@@ -26,9 +27,12 @@ DICTIONARY_FRAME_MAGIC = struct.pack("<I", 0x184D2A5D)
 _SKIPPABLE_MAGIC = re.compile(rb"[\x50-\x5f]\x2a\x4d\x18")
 _MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 _FIELD = re.compile(r"([!#$%&'*+.^_`|~0-9A-Za-z-]+):(.*)", re.DOTALL)
+_LENGTH = re.compile(r"0*([0-9]{1,20})")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _BLANK_LINE = b"\r\n\r\n"
 _SEARCH_BYTES = 2**16
+_STREAM_BYTES = 2**20
+_MAX_FRAME_HEADER_BYTES = 18
 
 
 class FormatError(ValueError):
@@ -38,14 +42,25 @@ class FormatError(ValueError):
 _DAMAGE = (FormatError, zstandard.ZstdError)
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A record with the size and SHA-256 of its payload in place of its block."""
+
+    fields: dict[str, str]
+    date: datetime
+    payload_bytes: int
+    payload_digest: str
+
+
 @dataclass(frozen=True)
 class Frame:
-    """The ``length`` bytes at ``offset`` of an archive: their ``content``, or else an ``error``."""
+    """The ``length`` bytes at ``offset`` of an archive: ``content``, ``summary`` or ``error``."""
 
     offset: int
     length: int
     content: bytes | None = None
     error: str | None = None
+    summary: Summary | None = None
 
 
 @dataclass(frozen=True)
@@ -57,14 +72,19 @@ class Record:
     http_header: bytes | None
     payload: bytes
 
+    def summary(self) -> Summary:
+        digest = hashlib.sha256(self.payload).hexdigest()
+        return Summary(self.fields, self.date, len(self.payload), digest)
+
 
 def read_frames(
-    file: BinaryIO, max_bytes: int, start: int = 0, end: int | None = None
+    file: BinaryIO, max_bytes: int, start: int = 0, end: int | None = None, summarize: bool = False
 ) -> Iterator[Frame]:
     """Decode a seekable archive, or a part from :func:`split_archive`, one frame at a time.
 
     Damage, and a frame that holds more than ``max_bytes``, give a frame with an error. Reading
     goes on at the next frame, so every byte outside the skippable frames is accounted for.
+    With ``summarize``, a frame that may hold more is streamed, and gives its record's summary.
     """
     offset, end = start, file.seek(0, 2) if end is None else end
     try:
@@ -78,7 +98,9 @@ def read_frames(
     while offset < end:
         try:
             magic, following = _frame_at(file, offset, end)
-            if magic == FRAME_MAGIC:
+            if magic == FRAME_MAGIC and summarize and not _fits(file, offset, following, max_bytes):
+                yield _stream_frame(decoder, file, offset, following, max_bytes)
+            elif magic == FRAME_MAGIC:
                 frame = _read_frame(file, offset, following, max_bytes)
                 yield Frame(offset, len(frame), _decompress(decoder, frame, max_bytes))
         except _DAMAGE as error:
@@ -134,6 +156,37 @@ def _frame_at(file: BinaryIO, offset: int, limit: int) -> tuple[bytes, int]:
     return magic, within_limit(end + (4 if has_checksum else 0))
 
 
+def _fits(file: BinaryIO, start: int, end: int, max_bytes: int) -> bool:
+    """Whether a frame states its size, and is small enough to be decoded at once."""
+    file.seek(start)
+    size = zstandard.frame_content_size(file.read(_MAX_FRAME_HEADER_BYTES))
+    return 0 <= size <= max_bytes and end - start <= 2 * max_bytes
+
+
+class _Stretch:
+    """Reads a file from ``start`` up to ``end``, which keeps a decoder within one frame."""
+
+    def __init__(self, file: BinaryIO, start: int, end: int) -> None:
+        self._file, self._end = file, end
+        file.seek(start)
+
+    def read(self, count: int) -> bytes:
+        return self._file.read(min(count, self._end - self._file.tell()))
+
+
+def _stream_frame(
+    decoder: zstandard.ZstdDecompressor, file: BinaryIO, start: int, end: int, max_bytes: int
+) -> Frame:
+    with io.BufferedReader(decoder.stream_reader(_Stretch(file, start, end))) as content:
+        try:
+            return Frame(start, end - start, summary=summarize_record(content, max_bytes))
+        except FormatError as error:
+            # Only decoding the rest tells an invalid record from a damaged frame.
+            while content.read(_STREAM_BYTES):
+                pass
+            return Frame(start, end - start, error=str(error))
+
+
 def _read_frame(file: BinaryIO, start: int, end: int, max_bytes: int) -> bytes:
     if end - start > 2 * max_bytes:
         raise FormatError(f"the frame holds more than {max_bytes} bytes")
@@ -172,6 +225,52 @@ def _next_frame(file: BinaryIO, offset: int, size: int) -> int:
 def parse_record(content: bytes) -> Record:
     """The one record that fills a frame. Its version, fields, lengths and digests are checked."""
     header, separator, rest = content.partition(_BLANK_LINE)
+    fields = _parse_fields(header + separator)
+
+    block = rest.removesuffix(_BLANK_LINE)
+    if len(block) == len(rest):
+        raise FormatError("the record does not end in two line breaks")
+    if _content_length(fields) != len(block):
+        raise FormatError(f"content-length differs from the block's {len(block)} bytes")
+
+    http_header, payload = None, block
+    if block and _is_http(fields):
+        http_header, _, payload = block.partition(_BLANK_LINE)
+    digests = _StatedDigests(fields)
+    digests.update(block, payload)
+    digests.check()
+    return Record(fields, _date(fields["warc-date"]), http_header, payload)
+
+
+def summarize_record(content: BinaryIO, max_header_bytes: int) -> Summary:
+    """Check a record like :func:`parse_record`, but in pieces, so its block may have any size."""
+    fields = _parse_fields(b"".join(_through_blank_line(content, max_header_bytes)))
+    digests, size = _StatedDigests(fields), _content_length(fields)
+    if _is_http(fields):
+        for line in _through_blank_line(content, size):
+            digests.update(line, b"")
+            size -= len(line)
+    payload, left = hashlib.sha256(), size
+    while piece := content.read(min(left, _STREAM_BYTES)):
+        digests.update(piece, piece)
+        payload.update(piece)
+        left -= len(piece)
+    if content.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:
+        raise FormatError("the record does not end in two line breaks after its content-length")
+    digests.check()
+    return Summary(fields, _date(fields["warc-date"]), size, payload.hexdigest())
+
+
+def _through_blank_line(content: BinaryIO, limit: int) -> Iterator[bytes]:
+    """Read a header and the blank line that ends it, or else ``limit`` bytes."""
+    tail = b""
+    while tail != _BLANK_LINE and (line := content.readline(min(limit, _STREAM_BYTES))):
+        tail, limit = (tail + line)[-len(_BLANK_LINE) :], limit - len(line)
+        yield line
+
+
+def _parse_fields(head: bytes) -> dict[str, str]:
+    header, separator, _ = head.partition(_BLANK_LINE)
     version, *lines = _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")
     if version not in ("WARC/1.0", "WARC/1.1") or not separator:
         raise FormatError("no WARC 1.0 or 1.1 header")
@@ -185,21 +284,17 @@ def parse_record(content: bytes) -> Record:
         fields[name] = f"{fields[name]}, {value}" if name in fields else value
     if missing := [name for name in _MANDATORY_FIELDS if not fields.get(name)]:
         raise FormatError(f"{missing[0]} is missing")
+    return fields
 
-    block = rest.removesuffix(_BLANK_LINE)
-    if len(block) == len(rest):
-        raise FormatError("the record does not end in two line breaks")
-    if fields["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
-        raise FormatError(f"content-length differs from the block's {len(block)} bytes")
 
-    http_header, payload = None, block
-    if block and fields.get("content-type", "").lower().startswith("application/http"):
-        http_header, _, payload = block.partition(_BLANK_LINE)
-    _check_digest(fields, "warc-block-digest", block)
-    is_whole = not fields.keys() & {"warc-truncated", "warc-segment-number"}
-    if is_whole and fields["warc-type"] != "revisit":
-        _check_digest(fields, "warc-payload-digest", payload)
-    return Record(fields, _date(fields["warc-date"]), http_header, payload)
+def _content_length(fields: dict[str, str]) -> int:
+    if not (digits := _LENGTH.fullmatch(fields["content-length"])):
+        raise FormatError("content-length is not a size")
+    return int(digits[1])
+
+
+def _is_http(fields: dict[str, str]) -> bool:
+    return fields.get("content-type", "").lower().startswith("application/http")
 
 
 def _date(text: str) -> datetime:
@@ -210,15 +305,31 @@ def _date(text: str) -> datetime:
     return date if date.tzinfo else date.replace(tzinfo=UTC)
 
 
-def _check_digest(fields: dict[str, str], name: str, data: bytes) -> None:
-    """Check a digest in base 16 or base 32. One by an unknown algorithm is let pass."""
-    algorithm, _, stated = fields.get(name, "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, data, usedforsecurity=False).digest()
-        if stated == digest.hex():
-            return
-        if stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-            raise FormatError(f"{name} does not match")
+class _StatedDigests:
+    """Checks a record's digests in base 16 or base 32. One by an unknown algorithm is let pass."""
+
+    def __init__(self, fields: dict[str, str]) -> None:
+        names = ["warc-block-digest"]
+        is_whole = not fields.keys() & {"warc-truncated", "warc-segment-number"}
+        if is_whole and fields["warc-type"] != "revisit":
+            names.append("warc-payload-digest")
+        self._digests = []
+        for name in names:
+            algorithm, _, stated = fields.get(name, "").lower().partition(":")
+            if algorithm in ("md5", "sha1", "sha256", "sha512"):
+                self._digests.append((name, stated, hashlib.new(algorithm, usedforsecurity=False)))
+
+    def update(self, block: bytes, payload: bytes) -> None:
+        """Take the next piece of the block, and the part of it that is payload."""
+        for name, _, found in self._digests:
+            found.update(block if name == "warc-block-digest" else payload)
+
+    def check(self) -> None:
+        for name, stated, found in self._digests:
+            if stated == found.hexdigest():
+                continue
+            if stated.rstrip("=") != base64.b32encode(found.digest()).decode().lower().rstrip("="):
+                raise FormatError(f"{name} does not match")
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
