@@ -10,6 +10,9 @@
 ``fingerprints``   mergeable sketches for likeness and containment
 ``mixing``         mix sources to target weights, in shuffled shards
 ``pieces``         SentencePiece encoding and decoding
+``prefix_trie``    the shared beginnings of conversations
+``simhash``        near duplicates by 64-bit fingerprints
+``clustering``     centroid clustering of embeddings
 
 ``queries`` applies each of them to a folder of tables. Throughout, a *word* is a run of characters
 other than space, tab, line feed, vertical tab, form feed and carriage return.

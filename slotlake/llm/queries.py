@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole table of a folder, as a function of (spark, data_dir).
 
-The folder has ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality)
-and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+The folder has ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and ``embeddings``
+(vec_id, embedding), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.llm import (
+    clustering,
     jaccard,
     licenses,
     line_dedup,
     main_text,
     mixing,
     pieces,
+    prefix_trie,
     quality_rules,
+    simhash,
     site_quality,
     warc,
 )
@@ -112,3 +116,41 @@ def quality_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality_rules.apply_rules(docs, model)
     return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
+
+
+def describe_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the turns' prefix trie, with a digest of the conversations that end there.
+
+    A byte of text counts as a token.
+    """
+    trie = prefix_trie.build_trie(turns, conversations)
+    digests = prefix_trie.end_digests(trie.ends).hint("merge")
+    return trie.nodes.join(digests, ["conv_id", "depth"], "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash over word triples, and its group at up to three differing bits."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = simhash.near_duplicate_groups(docs, simhash.SimHash(width=3, max_distance=3))
+    fingerprint = F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among eight, with the inertias and a digest of its centroid."""
+    method = clustering.KMeans(dimensions=64, clusters=8, rounds=10, scale=1024, seed=3)
+    found = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"), method)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        digest.alias("centroid_sha256"),
+    )
+    # The broadcast has one row per cluster.
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select(*found.members.columns, *clusters.columns[1:])
