@@ -7,6 +7,7 @@ the sites mean and are slow to fail.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from itertools import chain
 
 from pyspark.sql import Column
@@ -129,3 +130,9 @@ def week_start(time: Column | str) -> Column:
 def following_midnight(time: Column | str) -> Column:
     """The first instant of the day after ``time``."""
     return F.date_add(F.to_date(time), 1).cast("timestamp")
+
+
+def instant(micros: int | None) -> datetime | None:
+    """The time of which Spark gave the ``unix_micros``."""
+    epoch = datetime.fromtimestamp(0, UTC)
+    return None if micros is None else epoch + timedelta(microseconds=micros)

@@ -159,7 +159,7 @@ def salted_join(
     Only the lookup rows of such keys are copied. Not for right or full joins, which would repeat
     the lookup's unmatched rows. An empty ``spread_by`` says that the keys of ``rows`` are unique.
     """
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.toNullable()) for name in on))
     hot = _hot_keys(rows, key) if spread_by else {}
     if not hot:
         return rows.join(lookup, list(on), how)
@@ -185,6 +185,12 @@ def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     return {key: math.ceil(count / share) for key, count in largest.items() if count > share}
 
 
+def total_bytes(*columns: str) -> Column:
+    """An aggregate: about the size of these columns as a lookup, and 0 only without rows."""
+    widths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in columns)
+    return F.zeroifnull(F.sum(sum(widths, F.lit(8))))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -192,15 +198,17 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: Sequence[Column | str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Join wide ``rows`` to a ``lookup`` of a few plain columns that is usually small.
 
-    The lookup is measured first, so checkpoint one that is costly. Within the session's broadcast
-    threshold it is broadcast and the rows are not shuffled; beyond, this is a :func:`salted_join`.
+    The lookup is measured first unless its ``size`` is given, so checkpoint one that is costly.
+    Within the session's broadcast threshold it is broadcast and the rows are not shuffled; beyond,
+    this is a :func:`salted_join`.
     """
-    widths = (F.zeroifnull(F.octet_length(lookup[name].cast("string"))) for name in lookup.columns)
-    size = lookup.agg(F.sum(sum(widths, F.lit(8)))).first()[0]
     if size is None:
+        size = lookup.agg(total_bytes(*lookup.columns)).first()[0]
+    if not size:
         return rows.join(lookup.limit(0), list(on), how)
     if size <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return rows.join(F.broadcast(lookup), list(on), how)

@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import functools
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from types import SimpleNamespace
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# The most bytes of a Bloom filter, of which every running task holds a copy.
+FILTER_SIZE_SETTING = "spark.slotlake.maxFilterBytes"
+# The number of buckets that silver's sources are dealt to. It may be changed at any time.
+BUCKETS_SETTING = "spark.slotlake.sourceBuckets"
+
+Stored = TypeVar("Stored")
 
 # Defaults for any session, wherever its owner has not chosen otherwise.
 TUNING = {
@@ -18,6 +29,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even where that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FILTER_SIZE_SETTING: "32m",
+    BUCKETS_SETTING: "64",
 }
 
 # Settings that can only be made when a session starts.
@@ -51,6 +64,7 @@ def configure(spark: SparkSession, tuning: Mapping[str, str] | None = None) -> S
         cores = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.shuffle.partitions"] = cores
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+        defaults[BUCKETS_SETTING] = "4"
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -104,3 +118,18 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     folder = work_folder(rows.sparkSession, label)
     rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def observed(
+    rows: DataFrame, store: Callable[[DataFrame], Stored] = checkpoint, /, **figures: Column
+) -> tuple[Stored, SimpleNamespace]:
+    """``store(rows)``, and aggregate ``figures`` of the rows that are taken from the same pass.
+
+    The figures come back as JSON values. ``store`` must not shuffle the rows again: only in a job's
+    last stage does a task that is repeated count once.
+    """
+    observation = Observation()
+    named = F.struct(*(figure.alias(name) for name, figure in figures.items()))
+    as_text = F.to_json(named, {"ignoreNullFields": "false"}).alias("figures")
+    stored = store(rows.observe(observation, as_text))
+    return stored, SimpleNamespace(**json.loads(observation.get["figures"]))
