@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slotlake.functions.dates import following_midnight
 from slotlake.operators import merge
-from slotlake.operators.groups import lookup_join, newest_per_group, salted_join
+from slotlake.operators.groups import salted_join
 from slotlake.operators.merge import CANCELLED, FROZEN, INSERTED, UNCHANGED, UPDATED
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.tables import SILVER
@@ -55,37 +55,37 @@ def chunk_winners(
     )
 
 
-def backfill_steps(winners: DataFrame, silver: DataFrame, as_of: datetime) -> DataFrame:
-    """:func:`in_sequence` on top of what ``silver`` already holds.
+def backfill_outcomes(winners: DataFrame, silver: DataFrame, as_of: datetime) -> DataFrame:
+    """Per class, what merging its winners :func:`in_sequence` on top of ``silver`` comes to.
 
-    All chunks are merged at ``as_of``, so a class that is over freezes in its first chunk.
-    Winners of classes that are stored as past, or that are not newer than the stored row, are
-    passed over. Only ids and times are shuffled to find that out.
+    That is its ``stored`` state, the ``new`` row that it ends on, if any, and how often it was
+    ``processed``, ``inserted`` and ``updated``. All chunks are merged at ``as_of``, so a class that
+    is over freezes in its first chunk. Winners of classes that are stored as past, or that are not
+    newer than the stored row, are passed over. The join, the window and the sums share one shuffle.
     """
-    stored = merge.stored_states(silver).drop("source")
     is_stale = F.col("scraped_at") <= F.col("stored.last_scraped_at")
     passed_over = F.when(F.col("stored.is_past"), FROZEN).when(is_stale, UNCHANGED)
-    compared = (
-        winners.select("class_id", "chunk_no", "scraped_at", "start_ts")
-        .join(stored, "class_id", "left")
-        .withColumn("passed_over", passed_over)
-    )
+    stored = merge.stored_states(silver).drop("source")
+    compared = winners.repartition("class_id").join(stored, "class_id", "left")
+    by_class = compared.withColumn("passed_over", passed_over)
     first_update = F.when(F.isnotnull("stored") & (F.col("action") == INSERTED), UPDATED)
-    return in_sequence(compared, as_of, ["class_id", "passed_over"]).select(
-        *("class_id", "chunk_no", "stored"),
-        F.coalesce("passed_over", first_update, "action").alias("action"),
-        (F.col("is_final") & F.isnull("passed_over")).alias("is_final"),
+    steps = in_sequence(by_class, as_of, ["class_id", "passed_over"]).withColumns(
+        {
+            "action": F.coalesce("passed_over", first_update, "action"),
+            "is_final": F.col("is_final") & F.isnull("passed_over"),
+        }
     )
-
-
-def backfill_decisions(winners: DataFrame, steps: DataFrame, as_of: datetime) -> DataFrame:
-    """Insert or update each class with the winner that its :func:`backfill_steps` end on."""
-    finals = steps.where("is_final").select("class_id", "chunk_no", "stored")
-    chosen = lookup_join(winners, finals, ["class_id", "chunk_no"])
-    compared = merge.as_silver(chosen, as_of, keep=["stored"]).select(
-        "class_id", "source", "stored", F.struct(*SILVER.columns).alias("new")
+    final = F.when(F.col("is_final"), F.struct(*SILVER.columns))
+    return (
+        merge.as_silver(steps, as_of, keep=["stored", "action", "is_final"])
+        .groupBy("class_id")
+        .agg(
+            *(F.any_value(name).alias(name) for name in ("source", "stored")),
+            F.any_value(final, ignoreNulls=True).alias("new"),
+            F.count("*").alias("processed"),
+            *merge.action_counts(INSERTED, UPDATED),
+        )
     )
-    return merge.as_decisions(compared, F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED))
 
 
 def chunk_report(steps: DataFrame) -> DataFrame:
@@ -146,43 +146,3 @@ def replay_daily(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFra
 
 def _event(day: Column, action: Column) -> Column:
     return F.struct(day.alias("batch_date"), action.alias("action"))
-
-
-def decide_from_days(
-    silver: DataFrame, candidates: DataFrame, earliest: datetime, as_of: datetime
-) -> DataFrame:
-    """Decisions that bring ``silver`` to the state that daily refreshes would have reached.
-
-    ``candidates`` are the :func:`daily_winners` of all batches so far, for the sources that are
-    reconsidered, and for each from its own ``first_day`` on; none is before ``earliest``.
-    ``silver`` must already reflect everything else. Late snapshots thus count under their own day.
-    """
-    winners = newest_per_group(candidates, ["class_id", "day"], merge.WINNER_COLUMNS)
-    clock = following_midnight("scraped_at")
-    final = merge.as_silver(in_sequence(winners, clock).where("is_final"), as_of, clock)
-    # One date per calendar day, however many classes the source has.
-    capture_days = candidates.groupBy("source", "first_day").agg(
-        F.collect_set("day").alias("capture_days")
-    )
-    is_open = (F.col("start_ts") > earliest) & ~F.col("is_cancelled") & ~F.col("is_past")
-    compared = salted_join(
-        merge.side_by_side(silver, final, is_open), capture_days, ["source"], spread_by=["class_id"]
-    )
-
-    def vanished(row: Column) -> Column:
-        return ~row["is_past"] & F.exists(
-            "capture_days",
-            lambda day: (day > F.to_date(row["last_scraped_at"]))
-            & F.coalesce(following_midnight(day) < row["start_ts"], F.lit(False)),
-        )
-
-    stored, new, first_day = F.col("stored"), F.col("new"), F.col("first_day")
-    action = (
-        F.when(stored.isNull(), INSERTED)
-        .when(new.isNotNull() & stored["is_past"] & (stored["last_scraped_at"] < first_day), FROZEN)
-        .when(new["source_snapshot_id"] != stored["source_snapshot_id"], UPDATED)
-        .when(~stored["is_cancelled"] & vanished(stored), CANCELLED)
-        .otherwise(UNCHANGED)
-    )
-    flagged = compared.withColumn("new", new.withField("is_cancelled", vanished(new)))
-    return merge.as_decisions(flagged, action)

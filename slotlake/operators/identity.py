@@ -54,6 +54,11 @@ def with_class_id(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFr
     return compute_once(keyed, "class_id", F.concat("source", F.lit(":"), digest))
 
 
+def source_in_id() -> Column:
+    """The source whose snapshots can have a row's ``class_id``."""
+    return F.left("class_id", F.length("class_id") - ID_HEX_DIGITS - 1)
+
+
 def compare_keys(
     snapshots: DataFrame, rules: SiteRules = STABLE_GRID, sites: Sites = BUILT_IN_SITES
 ) -> DataFrame:

@@ -4,12 +4,13 @@ A merge has two steps. :func:`decide` compares the batch with a few columns of s
 one row per class concerned. :func:`apply_decisions` then rewrites just the rows that it is given,
 so a job need not touch partitions in which nothing changed.
 
-Neither step shuffles silver for a batch of usual size: it is filtered by the batch's ids instead.
+Neither step shuffles the classes that the batch does not concern: the scan of silver is filtered by
+the batch's ids, or by a Bloom filter of them where they are too many to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from slotlake.operators.classes import is_upcoming
 from slotlake.operators.frames import combine
-from slotlake.operators.groups import lookup_join, newest_per_group, salted_join, without_keys
+from slotlake.operators.groups import newest_per_group, salted_join, total_bytes, without_keys
 from slotlake.operators.identity import with_class_id
 from slotlake.operators.repair import repair
-from slotlake.session import checkpoint
+from slotlake.operators.sparse import sparse_join
+from slotlake.session import observed
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.tables import PAYLOAD, SILVER
 
@@ -31,6 +33,16 @@ CANCELLED = "cancelled"
 UNCHANGED = "unchanged"
 CHANGING_ACTIONS = (INSERTED, UPDATED, CANCELLED)
 
+# What retracting a load does to the classes that it had changed.
+REVERTED = "reverted"
+RESTORED = "restored"
+DELETED = "deleted"
+
+# The actions that store a decision's new row, drop the stored one, or only set ``is_cancelled``.
+ARRIVING = (INSERTED, UPDATED, REVERTED)
+LEAVING = (UPDATED, REVERTED, DELETED)
+FLAGGING = (CANCELLED, RESTORED)
+
 FIRST_REFRESH_LOOKBACK = timedelta(hours=24)
 
 WINNER_COLUMNS = ("source", *PAYLOAD, "scraped_at", "run_id", "id", "raw")
@@ -48,8 +60,10 @@ def high_water_mark(log: DataFrame, as_of: datetime) -> datetime:
 
 
 def registered(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
-    """The snapshots whose run is known. Only run ids are shuffled to find that out."""
-    unknown = snapshots.select("run_id").distinct().join(runs, "run_id", "left_anti")
+    """The snapshots whose run is known. Only their own run ids are shuffled to find that out."""
+    named, size = observed(snapshots.select("run_id").distinct(), bytes=total_bytes("run_id"))
+    known = sparse_join(runs.select("run_id"), named, ["run_id"], at_most=size.bytes)
+    unknown = named.join(known, "run_id", "left_anti")
     return without_keys(snapshots, unknown, "run_id", spread_by=["id"])
 
 
@@ -69,13 +83,15 @@ def winners(
     *,
     per: Sequence[str] = (),
     ties: Sequence[str] = ("id",),
+    among: Callable[[DataFrame], DataFrame] = lambda keyed: keyed,
 ) -> DataFrame:
     """The newest snapshot of each class (and value of ``per``), repaired, with its ``class_id``.
 
     ``observations`` counts the snapshots that it beat, and itself. Only winners are repaired.
+    ``among`` may narrow the snapshots down by their ``class_id`` before they are shuffled.
     """
     newest = newest_per_group(
-        with_class_id(snapshots, sites),
+        among(with_class_id(snapshots, sites)),
         ["class_id", *per],
         WINNER_COLUMNS,
         F.count("*").alias("observations"),
@@ -119,42 +135,60 @@ def stored_states(silver: DataFrame) -> DataFrame:
     return silver.select("class_id", "source", stored.alias("stored"))
 
 
-def side_by_side(silver: DataFrame, incoming: DataFrame, is_open: Column | None) -> DataFrame:
-    """One row per class concerned: its ``source``, its ``stored`` state and its ``new`` row.
+def key_bytes() -> Column:
+    """An aggregate that bounds the lookups which a batch or its decisions give rise to.
 
-    Those are the ``incoming`` classes, and the stored ones of their sources that meet ``is_open``.
+    Observed while they are stored and passed on as ``at_most``, it spares measuring them again.
     """
-    new = checkpoint(incoming.select("class_id", "source", F.struct(*SILVER.columns).alias("new")))
-    known = lookup_join(stored_states(silver), new.select("class_id"), ["class_id"], "left_semi")
-    compared = new.join(known.drop("source"), "class_id", "left")
-    if is_open is None:
-        return compared
-    candidates, sources = stored_states(silver.where(is_open)), new.select("source").distinct()
-    of_sources = lookup_join(candidates, sources, ["source"], "left_semi", spread_by=["class_id"])
-    return combine(compared, of_sources.join(new.select("class_id"), "class_id", "left_anti"))
+    return total_bytes("class_id", "source") + F.count("*") * len(CANCELLED)
+
+
+def known_states(silver: DataFrame, batch: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The ``class_id`` and ``stored`` state of those classes of a batch that silver holds."""
+    states = stored_states(silver).drop("source")
+    return sparse_join(states, batch.select("class_id"), ["class_id"], at_most=at_most)
+
+
+def absent_states(silver: DataFrame, batch: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The :func:`stored_states` of the classes that a batch lacks although it has their source."""
+    sources, states = batch.select("source").distinct(), stored_states(silver)
+    of_sources = sparse_join(states, sources, ["source"], at_most=at_most, spread_by=["class_id"])
+    return of_sources.join(batch.select("class_id"), "class_id", "left_anti")
+
+
+def as_new(rows: DataFrame, *keep: str) -> DataFrame:
+    """Silver rows as their ``class_id``, ``source`` and the whole ``new`` row."""
+    return rows.select("class_id", "source", F.struct(*SILVER.columns).alias("new"), *keep)
 
 
 def as_decisions(compared: DataFrame, action: Column) -> DataFrame:
-    """The rows of :func:`side_by_side` that are in the batch or change, with their ``action``.
+    """Of classes with a ``stored`` state or ``new`` row, those that are in the batch or change.
 
-    ``new`` becomes the row to store: a known class keeps its source and first sighting.
+    They get their ``action``, and ``new`` becomes the row to store: a known class keeps its source
+    and first sighting.
     """
     new = F.col("new")
     for name in ("source", "first_seen_at"):
         new = new.withField(name, F.coalesce(f"stored.{name}", f"new.{name}"))
-    decisions = compared.select("class_id", "source", action, "stored.start_ts", new)
+    source = F.coalesce("stored.source", "source")
+    decisions = compared.select("class_id", source, action, "stored.start_ts", new)
     decisions = decisions.toDF("class_id", "source", "action", "stored_start", "new")
     return decisions.where(F.isnotnull("new") | (F.col("action") != UNCHANGED))
 
 
 def decide(
-    silver: DataFrame, incoming: DataFrame, as_of: datetime, cancel: bool = False
+    silver: DataFrame,
+    incoming: DataFrame,
+    as_of: datetime,
+    cancel: bool = False,
+    at_most: int | None = None,
 ) -> DataFrame:
     """What happens to each class when the silver rows ``incoming`` meet the stored ones.
 
     An unknown class is inserted. A stored one is frozen once its stored ``is_past`` is set, and
     is otherwise updated by a strictly newer observation, which makes replays harmless. With
     ``cancel``, a future class that the batch lacks is cancelled if its source occurs in the batch.
+    ``incoming`` is read several times; ``at_most`` is its :func:`key_bytes`, if they are known.
     """
     action = (
         F.when(F.isnull("stored"), INSERTED)
@@ -163,7 +197,10 @@ def decide(
         .when(F.col("new.last_scraped_at") > F.col("stored.last_scraped_at"), UPDATED)
         .otherwise(UNCHANGED)
     )
-    compared = side_by_side(silver, incoming, is_upcoming(as_of) if cancel else None)
+    compared = as_new(incoming).join(known_states(silver, incoming, at_most), "class_id", "left")
+    if cancel:
+        upcoming = silver.where(is_upcoming(as_of))
+        compared = combine(compared, absent_states(upcoming, incoming, at_most))
     return as_decisions(compared, action)
 
 
@@ -173,16 +210,27 @@ def decide_catch_up(
     """Decisions on the classes for which snapshots that refreshes have ``passed`` beat silver.
 
     The rules are those of :func:`decide`, but an old capture neither cancels nor restores a class.
+    Ids and times are compared first; only the missed snapshots are then read whole and repaired.
     """
-    compared = side_by_side(silver, as_silver(winners(passed, sites), as_of), is_open=None)
-    stored, new = F.col("stored"), F.col("new")
-    missed = compared.where(stored.isNull() | (new["last_scraped_at"] > stored["last_scraped_at"]))
+    wanted = _missed(silver, passed, sites).select("id", "class_id", "stored")
+    missed, size = observed(wanted, bytes=total_bytes(*wanted.columns))
+    snapshots = sparse_join(passed, missed, ["id"], "inner", at_most=size.bytes)
+    compared = as_new(as_silver(repair(snapshots, sites), as_of, keep=["stored"]), "stored")
+    stored = F.col("stored")
     is_cancelled = F.when(stored.isNull(), False).otherwise(stored["is_cancelled"])
     action = F.when(stored.isNull(), INSERTED).when(stored["is_past"], FROZEN).otherwise(UPDATED)
-    unrestored = missed.withColumn("new", new.withField("is_cancelled", is_cancelled))
+    unrestored = compared.withColumn("new", F.col("new").withField("is_cancelled", is_cancelled))
     return as_decisions(unrestored, action)
 
 
+def _missed(silver: DataFrame, passed: DataFrame, sites: Sites) -> DataFrame:
+    """The ``id`` and time of each class's newest snapshot, where that beats its ``stored`` state."""
+    facts = ["source", "id", "scraped_at"]
+    newest = newest_per_group(with_class_id(passed, sites), ["class_id"], facts)
+    compared = newest.join(stored_states(silver).drop("source"), "class_id", "left")
+    return compared.where("stored IS NULL OR scraped_at > stored.last_scraped_at")
+
+
 def missed_snapshots(
     silver: DataFrame, snapshots: DataFrame, mark: datetime, sites: Sites = BUILT_IN_SITES
 ) -> DataFrame:
@@ -191,38 +239,33 @@ def missed_snapshots(
     It was loaded only after a refresh had passed its capture time. The ``gap`` is ``missing`` or
     ``stale`` where catching up would mend it, and ``frozen`` where the stored class is past.
     """
-    decisions = decide_catch_up(silver, snapshots.where(F.col("scraped_at") <= mark), mark, sites)
-    return decisions.replace({INSERTED: "missing", UPDATED: "stale"}, subset="action").select(
-        "class_id",
-        "source",
-        F.col("action").alias("gap"),
-        F.col("new.source_snapshot_id").alias("snapshot_id"),
-        F.col("new.last_scraped_at").alias("scraped_at"),
+    stored = F.col("stored")
+    gap = F.when(stored.isNull(), "missing").when(stored["is_past"], FROZEN).otherwise("stale")
+    return _missed(silver, snapshots.where(F.col("scraped_at") <= mark), sites).select(
+        "class_id", "source", gap.alias("gap"), F.col("id").alias("snapshot_id"), "scraped_at"
     )
 
 
-def apply_decisions(silver: DataFrame, decisions: DataFrame, as_of: datetime) -> DataFrame:
-    """``silver`` after the decisions, which are read several times. No class is ever deleted."""
+def apply_decisions(
+    silver: DataFrame, decisions: DataFrame, as_of: datetime, at_most: int | None = None
+) -> DataFrame:
+    """``silver`` after the decisions, which are read several times."""
     action = F.col("action")
-    touched = decisions.where(action.isin(UPDATED, CANCELLED)).select("class_id", "action")
-    cancelled = {"is_cancelled": True, "last_updated_at": as_of}
+    touched = decisions.where(action.isin(*LEAVING, *FLAGGING)).select("class_id", "action")
+    flags = {"is_cancelled": action == CANCELLED, "last_updated_at": F.lit(as_of)}
     staying = (
-        lookup_join(silver, touched, ["class_id"], "left")
-        .where(~action.eqNullSafe(UPDATED))
-        .withColumns(
-            {
-                name: F.when(action == CANCELLED, F.lit(value)).otherwise(F.col(name))
-                for name, value in cancelled.items()
-            }
-        )
+        sparse_join(silver, touched, ["class_id"], "left", at_most=at_most, regroup=SILVER.by_period)
+        .where(action.isNull() | action.isin(*FLAGGING))
+        .withColumns({name: F.nvl2(action, value, F.col(name)) for name, value in flags.items()})
     )
-    arriving = decisions.where(action.isin(INSERTED, UPDATED)).select("new.*")
+    arriving = decisions.where(action.isin(*ARRIVING)).select("new.*")
     return staying.select(*SILVER.columns).union(SILVER.by_period(arriving))
 
 
-def with_actions(silver: DataFrame, decisions: DataFrame) -> DataFrame:
+def with_actions(silver: DataFrame, decisions: DataFrame, at_most: int | None = None) -> DataFrame:
     """Label each row of an already merged silver with the ``action`` that the merge took on it."""
-    labelled = lookup_join(silver, decisions.select("class_id", "action"), ["class_id"], "left")
+    actions = decisions.select("class_id", "action")
+    labelled = sparse_join(silver, actions, ["class_id"], "left", at_most=at_most)
     return labelled.fillna({"action": UNCHANGED})
 
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import zlib
-from collections import defaultdict
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from slotlake.operators.changes import class_versions
 from slotlake.operators.frames import spread
 from slotlake.operators.weekly import TREND_WEEKS, weekly_sums, with_figures
 from slotlake.sites import BUILT_IN_SITES, Sites
-from slotlake.sources.store import Change, Store, period_of
-from slotlake.tables import BRONZE, PAYLOAD_SCHEMA, SILVER, UNDATED, Table
+from slotlake.sources.store import Change, Store
+from slotlake.tables import BRONZE, CHANGED_WEEKS, PAYLOAD_SCHEMA, SILVER, Table
 
 GOLD_FIGURES = Table(
     "gold_weekly",
@@ -42,8 +40,7 @@ CLASS_HISTORY = Table(
     grain="month",
 )
 
-_GOLD_NOTE = "gold has silver of "
-_ALL_MONTHS = "all months"
+_GOLD_NOTE = "last change of silver in gold"
 
 
 def build_history(store: Store, sites: Sites = BUILT_IN_SITES) -> None:
@@ -56,26 +53,22 @@ def build_history(store: Store, sites: Sites = BUILT_IN_SITES) -> None:
 def update_gold(store: Store) -> None:
     """Bring ``GOLD`` in line with silver, whichever jobs have changed that since the last update.
 
-    Only the weeks of rewritten silver months are summed again, and only they and the weeks whose
-    trends depend on them are written.
+    Those jobs have stored the weeks that they changed. Only these are summed again, and only they
+    and the weeks whose trends depend on them are written.
     """
     with store.change() as change:
-        months = _note_silver(change) - {UNDATED}
-        if _ALL_MONTHS in months:
+        done = change.notes.get(_GOLD_NOTE, -1)
+        pending = change.read(CHANGED_WEEKS).where(F.col("change_no") > done)
+        day_number = F.datediff("week_start", F.lit(date.min.isoformat())) + 1
+        is_unknown = F.isnull("week_start") | ~day_number.between(1, date.max.toordinal())
+        last, weeks, needs_all = pending.agg(
+            F.max("change_no"), F.collect_set(day_number), F.bool_or(is_unknown)
+        ).first()
+        if needs_all or _GOLD_NOTE not in change.notes:
             change.replace(GOLD, GOLD.by_period(with_figures(weekly_sums(change.read(SILVER)))))
-        elif months:
-            _update_weeks(change, {week for month in months for week in _weeks_of(month)})
-
-
-def _note_silver(change: Change) -> set[str]:
-    """Note which folders each month of silver has, and return the months for which that is new."""
-    now: dict[str, int] = defaultdict(int)
-    for folder in change.folders.get(SILVER.name, []):
-        now[_GOLD_NOTE + (period_of(folder) or _ALL_MONTHS)] += zlib.crc32(folder.encode())
-    names = {*now, *(name for name in change.notes if name.startswith(_GOLD_NOTE))}
-    changed = {name: now.get(name) for name in names if now.get(name) != change.notes.get(name)}
-    change.notes.update(changed)
-    return {name.removeprefix(_GOLD_NOTE) for name in changed}
+        elif weeks:
+            _update_weeks(change, set(weeks))
+        change.notes[_GOLD_NOTE] = done if last is None else last
 
 
 def _update_weeks(change: Change, weeks: set[int]) -> None:
@@ -91,11 +84,5 @@ def _update_weeks(change: Change, weeks: set[int]) -> None:
     change.replace(GOLD, GOLD.by_period(renewed), _as_text(affected))
 
 
-def _weeks_of(month: str) -> range:
-    """The day numbers of the Mondays of the weeks that reach into the 31 days from ``month``."""
-    first = date.fromisoformat(month)
-    return range(first.toordinal() - first.weekday(), first.toordinal() + 31, 7)
-
-
 def _as_text(days: Iterable[int]) -> list[str]:
     return [str(date.fromordinal(day)) for day in days if 1 <= day <= date.max.toordinal()]

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from slotlake.operators.frames import combine, spread
 from slotlake.operators.groups import lookup_join, salted_join, without_keys
 from slotlake.operators.identity import merge_copies, reidentify
+from slotlake.plans.silver import replace_silver
 from slotlake.session import checkpoint, materialize
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.database import Database
 from slotlake.sources.folder import TableFolder
-from slotlake.sources.store import Store, periods_of
+from slotlake.sources.store import Store, log_changed_weeks, periods_of, weeks_of
 from slotlake.tables import (
     ARCHIVED_RUNS,
     BRONZE,
     BRONZE_WITH_ORIGIN,
+    CHANGED_WEEKS,
     CLASS_ID_MAP,
     REFRESH_LOG,
     REFRESH_LOG_32_BIT,
@@ -47,13 +49,15 @@ def purge_runs(
     is_purged = F.coalesce(F.col("source_run_id").startswith(prefix), F.lit(False))
     with store.change() as change:
         before = change.read(SILVER)
-        if months := periods_of(before.where(is_purged), SILVER):
+        changed = before.where(is_purged)
+        if months := periods_of(changed, SILVER):
             change.replace(SILVER, change.read(SILVER, periods=months).where(~is_purged), months)
         if replacements is not None:
-            change.append(SILVER, replacements)
+            changed = changed.union(change.append(SILVER, replacements))
             ids = change.read(SILVER).groupBy("class_id").count()
             if not ids.where((F.col("count") > 1) | F.isnull("class_id")).isEmpty():
                 raise ValueError("Every replacement row needs a class_id of its own")
+        log_changed_weeks(change, weeks_of(changed))
         after = change.read(SILVER)
     return (
         combine(before.select("source", is_purged.alias("purged")), after.select("source"))
@@ -77,7 +81,7 @@ def migrate_class_ids(store: Store, sites: Sites = BUILT_IN_SITES) -> DataFrame:
     with store.change() as change:
         keyed = materialize(reidentify(spread(change.read(SILVER), "class_id"), sites), "new-ids")
         merged = merge_copies(keyed)
-        change.replace(SILVER, SILVER.by_period(merged))
+        replace_silver(change, SILVER.by_period(merged))
 
         steps, earlier = keyed.select(CLASS_ID_MAP.columns), change.read(CLASS_ID_MAP)
         leads = earlier.toDF("first_id", "old_id")
@@ -189,7 +193,7 @@ def compact(store: Store, *more_tables: Table) -> None:
     """
     own_tables = (RUNS_WITH_ORIGIN, BRONZE_WITH_ORIGIN, SILVER, REFRESH_LOG, ARCHIVED_RUNS)
     with store.change() as change:
-        for table in (*own_tables, *more_tables):
+        for table in (*own_tables, CHANGED_WEEKS, *more_tables):
             if table.grain is None and len(change.folders.get(table.name, [])) > 1:
                 change.replace(table, change.read(table))
             elif periods := change.split_periods(table):

@@ -7,21 +7,23 @@ silver and the high-water mark as they were, and passes the error on.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, fields
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.functions.dates import instant, week_start
 from slotlake.operators import history, merge
 from slotlake.operators.frames import spread
-from slotlake.operators.groups import without_keys
-from slotlake.operators.merge import CANCELLED, CHANGING_ACTIONS, INSERTED, UPDATED
-from slotlake.session import checkpoint, materialize
+from slotlake.operators.merge import CHANGING_ACTIONS, INSERTED, UPDATED
+from slotlake.operators.sparse import sparse_join
+from slotlake.session import checkpoint, observed
 from slotlake.sites import BUILT_IN_SITES, Sites
-from slotlake.sources.store import Change, Store
+from slotlake.sources.store import Change, Store, log_changed_weeks
 from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, REFRESH_LOG, RUNS, SILVER
 
 logger = logging.getLogger(__name__)
@@ -44,11 +46,29 @@ class Refresh:
     counts: Counts
     decisions: DataFrame
     silver: DataFrame
+    key_bytes: int | None = None
 
     @property
     def classes(self) -> DataFrame:
         """The new silver with each row's ``action``."""
-        return merge.with_actions(self.silver, self.decisions)
+        return merge.with_actions(self.silver, self.decisions, self.key_bytes)
+
+
+@dataclass(frozen=True)
+class Extent:
+    """The first and last capture time of bronze, and its number of rows, registered or not."""
+
+    earliest: datetime | None
+    latest: datetime | None
+    snapshots: int
+
+
+@dataclass(frozen=True)
+class Backfill:
+    """What a backfill read, and the counters that it logged."""
+
+    bronze: Extent
+    counts: Counts
 
 
 def refresh(
@@ -62,15 +82,21 @@ def refresh(
     """Merge the snapshots captured after the last completed refresh into silver.
 
     The first refresh of a store reads the last 24 hours. Pass ``since`` to reach further back,
-    for example for captures that were imported late.
+    for example for captures that were imported late. Of silver, only the buckets of the batch's
+    sources are read.
     """
     run_name = run_name or _default_name("silver_agg", as_of)
     with _logging_failure(store, run_name, as_of) as change:
         mark = since or merge.high_water_mark(change.read(REFRESH_LOG), as_of)
         recent = change.read(BRONZE, since=mark).where(F.col("scraped_at") > mark)
         batch = merge.registered(recent, change.read(RUNS))
-        incoming = merge.as_silver(merge.winners(batch, sites), as_of)
-        decisions = merge.decide(change.read(SILVER), incoming, as_of, cancel=True)
+        incoming, reach = observed(
+            merge.as_silver(merge.winners(batch, sites), as_of),
+            buckets=F.collect_set(change.bucket(SILVER)),
+            key_bytes=merge.key_bytes(),
+        )
+        concerned = change.read(SILVER, buckets=reach.buckets)
+        decisions = merge.decide(concerned, incoming, as_of, cancel=True, at_most=reach.key_bytes)
         outcome = write_decisions(change, decisions, as_of)
         log_run(change, run_name, as_of, outcome.counts)
     return outcome
@@ -99,27 +125,56 @@ def backfill(
     as_of: datetime,
     chunk: timedelta = history.BACKFILL_CHUNK,
     sites: Sites = BUILT_IN_SITES,
-) -> Counts:
+) -> Backfill:
     """Replay all of bronze into silver, one ``chunk`` of capture time after another.
 
     Classes freeze as in a refresh, but none is cancelled. A class counts as processed once for
-    every chunk that it occurs in.
+    every chunk that it occurs in. All figures are observed on passes that run anyway, and an empty
+    silver is written directly, without any stored step between.
     """
     run_name = _default_name("silver_backfill", as_of)
     with _logging_failure(store, run_name, as_of) as change:
-        bronze = change.read(BRONZE)
-        per_run = checkpoint(bronze.groupBy("run_id").agg(F.min("scraped_at").alias("earliest")))
-        origin = (per_run.agg(F.min("earliest")).first()[0] or as_of).astimezone(UTC)
-        logger.info("Backfilling from the snapshots captured since %s", origin)
-
-        unknown = per_run.join(change.read(RUNS), "run_id", "left_anti")
-        snapshots = without_keys(spread(bronze, "id"), unknown, "run_id", spread_by=["id"])
-        winners = materialize(history.chunk_winners(snapshots, origin, chunk, sites), "winners")
-        steps = checkpoint(history.backfill_steps(winners, change.read(SILVER), as_of))
-        write_decisions(change, history.backfill_decisions(winners, steps, as_of), as_of)
-        counts = Counts(*steps.agg(F.count("*"), *merge.action_counts(INSERTED, UPDATED)).first())
+        snapshots, bronze = _survey_bronze(change)
+        logger.info("Bronze holds %(snapshots)d rows, from %(earliest)s to %(latest)s", vars(bronze))
+        winners = history.chunk_winners(snapshots, bronze.earliest or as_of, chunk, sites)
+        outcomes = history.backfill_outcomes(winners, change.read(SILVER), as_of)
+        sums = {name: F.zeroifnull(F.sum(name)) for name in ("processed", INSERTED, UPDATED)}
+        if change.has(SILVER):
+            changed, totals = observed(outcomes, _storing(F.isnotnull("new")), **sums)
+            action = F.when(F.isnull("stored"), INSERTED).otherwise(UPDATED)
+            write_decisions(change, merge.as_decisions(changed, action), as_of)
+        else:
+            classes = SILVER.by_period(outcomes.select("new.*", *sums))
+            _, totals = observed(classes, partial(replace_silver, change), **sums)
+        counts = Counts(**vars(totals))
         log_run(change, run_name, as_of, counts)
-    return counts
+    return Backfill(bronze, counts)
+
+
+def _survey_bronze(change: Change) -> tuple[DataFrame, Extent]:
+    """The registered snapshots, and the extent that the search for unregistered runs passes over."""
+    bronze, time = change.read(BRONZE), F.unix_micros("scraped_at")
+    per_run = bronze.groupBy("run_id").agg(
+        F.min(time).alias("earliest"), F.max(time).alias("latest"), F.count("*").alias("snapshots")
+    )
+    known = change.read(RUNS).select("run_id").distinct().withColumn("is_known", F.lit(True))
+    unknown, seen = observed(
+        per_run.join(known.hint("merge"), "run_id", "left"),
+        _storing(F.isnull("is_known")),
+        earliest=F.min("earliest"),
+        latest=F.max("latest"),
+        snapshots=F.zeroifnull(F.sum("snapshots")),
+        unknown_runs=F.count_if(F.isnull("is_known")),
+    )
+    snapshots = spread(bronze, "id")
+    if seen.unknown_runs:
+        ids = unknown.select("run_id")
+        snapshots = sparse_join(snapshots, ids, ["run_id"], "left_anti", spread_by=["id"])
+    return snapshots, Extent(instant(seen.earliest), instant(seen.latest), seen.snapshots)
+
+
+def _storing(wanted: Column) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: checkpoint(rows.where(wanted))
 
 
 def rebuild(
@@ -134,29 +189,45 @@ def rebuild(
         bronze = spread(change.read(BRONZE_WITH_ORIGIN), "id")
         snapshots = merge.registered(bronze, change.read(RUNS))
         newest = merge.as_silver(merge.winners(snapshots, sites, ties=ties), as_of)
-        change.replace(SILVER, SILVER.by_period(newest))
-        classes = change.read(SILVER).count()
-        counts = Counts(processed=classes, inserted=classes)
+        write = partial(replace_silver, change)
+        _, written = observed(SILVER.by_period(newest), write, classes=F.count("*"))
+        counts = Counts(processed=written.classes, inserted=written.classes)
         log_run(change, run_name, as_of, counts)
     return counts
 
 
+def replace_silver(change: Change, classes: DataFrame) -> None:
+    """Put ``classes`` in place of all of silver."""
+    change.replace(SILVER, classes)
+    log_changed_weeks(change, None)
+
+
 def write_decisions(change: Change, decisions: DataFrame, as_of: datetime) -> Refresh:
-    """Apply merge decisions to silver, rewriting only the months in which a class changes."""
-    decisions = checkpoint(decisions)
-    action = F.col("action")
-    *counters, months = decisions.agg(
-        F.count("new.class_id"),
-        *merge.action_counts(*CHANGING_ACTIONS),
-        F.array_union(
-            F.collect_set(F.when(action.isin(INSERTED, UPDATED), SILVER.period("new.start_ts"))),
-            F.collect_set(F.when(action.isin(UPDATED, CANCELLED), SILVER.period("stored_start"))),
-        ),
-    ).first()
-    if months:
-        merged = merge.apply_decisions(change.read(SILVER, periods=months), decisions, as_of)
-        change.replace(SILVER, merged, months)
-    return Refresh(Counts(*counters), decisions, change.read(SILVER))
+    """Apply decisions to silver, rewriting only the months and buckets in which a class changes.
+
+    The weeks that classes leave or enter are stored with the change, for the tables that follow it.
+    """
+    arrives = F.col("action").isin(*merge.ARRIVING)
+    is_touched = F.col("action").isin(*merge.LEAVING, *merge.FLAGGING)
+
+    def reached(label: Callable[[str], Column]) -> Column:
+        entered = F.collect_set(F.when(arrives, label("new.start_ts")))
+        return F.array_union(entered, F.collect_set(F.when(is_touched, label("stored_start"))))
+
+    decisions, seen = observed(
+        decisions,
+        counters=F.array(F.count("new.class_id"), *merge.action_counts(*CHANGING_ACTIONS)),
+        months=reached(SILVER.period),
+        weeks=reached(week_start),
+        buckets=F.collect_set(F.when(arrives | is_touched, change.bucket(SILVER))),
+        key_bytes=merge.key_bytes(),
+    )
+    if seen.months:
+        before = change.read(SILVER, periods=seen.months, buckets=seen.buckets)
+        after = merge.apply_decisions(before, decisions, as_of, seen.key_bytes)
+        change.replace(SILVER, after, seen.months, seen.buckets)
+        log_changed_weeks(change, seen.weeks)
+    return Refresh(Counts(*seen.counters), decisions, change.read(SILVER), seen.key_bytes)
 
 
 def log_run(

@@ -6,6 +6,7 @@ and a small numbered JSON file lists the folders that make up each table::
 
     <root>/_versions/0000000007.json
     <root>/schedule_snapshots/<write>/period=2025-06-30/part-....parquet
+    <root>/silver_classes/<write>/period=2025-07-01/bucket_of_64=9/part-....parquet
 
 Readers follow the newest list. A job that stops before publishing has changed nothing and can
 simply be run again. Nothing is deleted or overwritten. Jobs that write different tables may
@@ -23,16 +24,18 @@ from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlake.functions.dates import week_start
 from slotlake.session import configure, work_folder
 from slotlake.sources.filesystem import ANY_FILE_AGE, Folder
 from slotlake.sources.folder import TableFolder
-from slotlake.tables import Table
+from slotlake.tables import CHANGED_WEEKS, SHARED_BUCKET, SILVER, Table, bucket_count
 
 _VERSIONS = "_versions"
 _PERIOD = "period"
+_PARTITION = f"/{_PERIOD}=([^/]*)(?:/bucket_of_[^/]*)?"
 _WRITE_NAME = re.compile("[0-9a-f]{32}")
 
 
@@ -54,6 +57,17 @@ class Version:
         listing = json.loads(root.read_text(_version_file(self.number))) if self.number else {}
         self.folders: dict[str, list[str]] = listing.get("folders", {})
         self.notes: dict[str, int | None] = listing.get("notes", {})
+        self._bucket_count = bucket_count(spark)
+        # Folders that were written with another number of buckets count as having none.
+        self._bucket_column = f"bucket_of_{self._bucket_count}"
+
+    def has(self, table: Table) -> bool:
+        """Whether the table has any files."""
+        return bool(self.folders.get(table.name))
+
+    def bucket(self, table: Table) -> Column:
+        """The bucket of a row of ``table``."""
+        return table.bucket(self._bucket_count)
 
     def read(
         self,
@@ -61,11 +75,13 @@ class Version:
         *,
         since: datetime | None = None,
         periods: Collection[str] | None = None,
+        buckets: Collection[int] | None = None,
     ) -> DataFrame:
         """The table's rows; a table that was never written is empty.
 
         ``since`` keeps rows from that time on, and ``periods`` those in the given partitions.
-        Other partitions are not even listed.
+        Other periods are not even listed. ``buckets`` keeps those and the shared one, by a filter
+        on the partition column.
         """
         folders = self.folders.get(table.name, [])
         wanted = F.lit(True)
@@ -76,18 +92,36 @@ class Version:
         if periods is not None:
             folders = [folder for folder in folders if period_of(folder) in (None, *periods)]
             wanted &= table.period().isin(*periods)
-        return self.scan(table, folders).where(wanted)
+        if buckets is None:
+            return self.scan(table, folders).where(wanted)
+        return self._in_buckets(table, folders, [SHARED_BUCKET, *buckets]).where(wanted)
+
+    def _in_buckets(self, table: Table, folders: list[str], buckets: list[int]) -> DataFrame:
+        unbucketed = [folder for folder in folders if self._bucket_of(folder) is None]
+        rows = self.scan(table, unbucketed).where(self.bucket(table).isin(buckets))
+        if bucketed := [folder for folder in folders if self._bucket_of(folder) is not None]:
+            # Each write has a folder of its own between the table's and the partitions.
+            layout = {"basePath": f"{self.uri}/{table.name}", "ignoreInvalidPartitionPaths": True}
+            schema = f"{table.schema}, {_PERIOD} string, {self._bucket_column} int"
+            files = self.spark.read.load(_paths(self.uri, bucketed), "parquet", schema, **layout)
+            rows = rows.union(files.where(files[self._bucket_column].isin(buckets))[table.columns])
+        return rows
+
+    def _bucket_of(self, folder: str) -> int | None:
+        column, _, value = folder.rpartition("/")[2].partition("=")
+        return int(value) if column == self._bucket_column else None
 
     def split_periods(self, table: Table) -> list[str]:
-        """The table's partitions that more than one write has added to."""
-        writes = Counter(map(period_of, self.folders.get(table.name, [])))
-        return [period for period, count in writes.items() if period and count > 1]
+        """The table's periods in which more than one write has added to a partition."""
+        folders = self.folders.get(table.name, [])
+        writes = Counter((period_of(folder), self._bucket_of(folder)) for folder in folders)
+        return sorted({period for (period, _), count in writes.items() if period and count > 1})
 
     def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows in some of the folders that this or an earlier version lists."""
         if not folders:
             nulls = (f"NULL AS {name}" for name in table.columns)
-            return table.conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
+            return table.conform(self.spark.range(1).selectExpr(*nulls)).limit(0)
         return self.spark.read.schema(table.schema).parquet(*_paths(self.uri, folders))
 
 
@@ -123,26 +157,44 @@ class Change(Version):
         return self.scan(table, written)
 
     def replace(
-        self, table: Table, rows: DataFrame, periods: Collection[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        periods: Collection[str] | None = None,
+        buckets: Collection[int] | None = None,
     ) -> None:
-        """Put ``rows`` in place of the whole table, or of only the given partitions."""
-        kept: list[str] = []
+        """Put ``rows`` in place of the whole table, or of what :meth:`read` finds in ``periods``.
+
+        ``buckets`` narrows the periods. A folder that lies only partly within is rewritten whole.
+        """
+        kept, straddling = [], []
         if periods is not None:
-            folders = self.folders.get(table.name, [])
-            kept = [folder for folder in folders if period_of(folder) not in (None, *periods)]
-            linked = self.scan(table, [folder for folder in folders if not period_of(folder)])
-            rows = rows.select(*table.columns).union(linked.where(~table.period().isin(*periods)))
+            inside = table.period().isin(*periods)
+            if buckets is not None:
+                buckets = [SHARED_BUCKET, *buckets]
+                inside &= self.bucket(table).isin(buckets)
+            for folder in self.folders.get(table.name, []):
+                period, bucket = period_of(folder), self._bucket_of(folder)
+                if period not in (None, *periods) or (buckets and bucket not in (None, *buckets)):
+                    kept.append(folder)
+                elif period is None or (buckets and bucket is None):
+                    straddling.append(folder)
+            if straddling:
+                outside = self.scan(table, straddling).where(~inside)
+                rows = table.by_period(rows.select(*table.columns).union(outside))
         self.folders[table.name] = [*kept, *self._write(table, rows)]
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        path = f"{self._root.uri}/{folder}"
-        rows = table.conform(rows)
-        if table.grain is None:
-            rows.write.parquet(path)
-            return [folder]
-        rows.withColumn(_PERIOD, table.period()).write.partitionBy(_PERIOD).parquet(path)
-        return [f"{folder}/{name}" for name in self._root.names(folder) if period_of(name)]
+        labels = {_PERIOD: table.period()} if table.grain else {}
+        if table.bucket_key:
+            labels[self._bucket_column] = self.bucket(table)
+        folders = [f"{table.name}/{uuid.uuid4().hex}"]
+        writer = table.conform(rows).withColumns(labels).write.partitionBy(list(labels))
+        writer.parquet(f"{self._root.uri}/{folders[0]}")
+        for label in labels:
+            found = ((folder, name) for folder in folders for name in self._root.names(folder))
+            folders = [f"{folder}/{name}" for folder, name in found if name.startswith(f"{label}=")]
+        return folders
 
 
 class Store:
@@ -161,6 +213,8 @@ class Store:
     def link(self, source: TableFolder, *tables: Table) -> Store:
         """Start ``tables`` from the files of ``source``, which are neither copied nor changed."""
         with self.change() as change:
+            if SILVER in tables and SILVER.name in change.folders:
+                log_changed_weeks(change, None)
             for table in tables:
                 linked = [Folder(self.spark, source.location(table)).uri]
                 change.folders[table.name] = change.added[table.name] = linked
@@ -191,7 +245,7 @@ class Store:
         if not writes:
             return []
         files = self.spark.read.format("binaryFile").load(writes, recursiveFileLookup=True)
-        in_partition = f"^((.*)/{_PERIOD}=[^/]*)/[^/]*$"
+        in_partition = f"^((.*){_PARTITION})/[^/]*$"
         partitions = files.select(
             F.regexp_extract("path", in_partition, 1).alias("partition"),
             F.regexp_extract("path", in_partition, 2).alias("write"),
@@ -219,7 +273,9 @@ class Store:
         with self.change() as change:
             write = {"append": change.append, "overwrite": change.replace}[mode]
             for table, rows in tables.items():
-                write(table, rows)
+                appended = write(table, rows)
+                if table.name == SILVER.name:
+                    log_changed_weeks(change, weeks_of(appended) if mode == "append" else None)
                 change.added.setdefault(table.name, change.folders[table.name])
                 change.notes[last_id_note(table)] = None
 
@@ -248,6 +304,23 @@ def last_id_note(table: Table) -> str:
     return f"last id of {table.name}"
 
 
+def log_changed_weeks(change: Change, weeks: Collection[str] | None) -> None:
+    """Store with a change of silver the class weeks that it alters, or ``None`` for all of them.
+
+    Changes of one table never overlap, so the versions that they start from number them in order.
+    """
+    if weeks is None or weeks:
+        week = F.lit(None) if weeks is None else F.explode(F.lit(sorted(weeks)))
+        one_row = change.spark.range(1, numPartitions=1)
+        rows = one_row.select(F.lit(change.number).alias("change_no"), week.alias("week_start"))
+        change.append(CHANGED_WEEKS, rows)
+
+
+def weeks_of(classes: DataFrame) -> list[str]:
+    """The first days of the weeks in which the classes start."""
+    return classes.agg(F.collect_set(week_start("start_ts").cast("string"))).first()[0]
+
+
 def periods_of(rows: DataFrame, table: Table) -> list[str]:
     """The partitions of ``table`` that ``rows`` fall in; one per calendar week or month."""
     return rows.agg(F.collect_set(table.period())).first()[0]
@@ -277,9 +350,9 @@ def _with_edits(newest: dict, before: dict, after: dict) -> dict:
 
 
 def period_of(folder: str) -> str | None:
-    """The partition that a folder holds; none if it is not partitioned."""
-    column, _, value = folder.rpartition("/")[2].partition("=")
-    return value if column == _PERIOD else None
+    """The period that a folder holds; none if it is not partitioned."""
+    found = re.search(f"{_PARTITION}$", folder)
+    return found and found[1]
 
 
 def _first_day(time: datetime, grain: str | None) -> str:

@@ -46,12 +46,14 @@ def start_batches(
     apply: Callable[[Change, DataFrame, int], object],
     *,
     every: str | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Start a stream that calls ``apply(change, batch, batch_id)`` for each micro-batch.
 
     The batch's id is published with its writes, so a batch that Spark repeats after a crash is
     skipped. ``progress_folder`` must be shared storage. With ``every`` (like ``"30 minutes"``) the
-    stream keeps running; without, it takes what has arrived and stops.
+    stream keeps running; without, it takes what has arrived and stops. The batches of a ``stateful``
+    stream are the updates of an aggregate, and ``apply`` must read each of them whole.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -61,6 +63,9 @@ def start_batches(
             if batch_id > change.notes.get(note, -1):
                 apply(change, batch, batch_id)
                 change.notes[note] = batch_id
+            elif stateful:
+                # The store has this batch, but Spark's state takes it only by computing it.
+                batch.write.format("noop").mode("append").save()
 
     def apply_to_folders(additions: DataFrame, batch_id: int) -> None:
         # A batch names one folder per period of a bounded number of writes. Without any, nothing
@@ -72,6 +77,7 @@ def start_batches(
         additions = arrivals.store.additions(arrivals.table, arrivals.max_versions_per_batch)
         writer = additions.writeStream.foreachBatch(apply_to_folders)
     else:
-        writer = arrivals.writeStream.foreachBatch(apply_once)
+        mode = "update" if stateful else "append"
+        writer = arrivals.writeStream.outputMode(mode).foreachBatch(apply_once)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()

@@ -1,25 +1,26 @@
 """Keep silver current from a stream of snapshots.
 
 Silver always equals what one refresh per capture day would have made of all snapshots so far, so
-batch boundaries and late captures do not matter. The only state besides silver is a table of each
-class's winner per day, of which a batch merges again only its own sources, each from the earliest
-day that it brought.
+batch boundaries and late captures do not matter. Spark's state store holds each class's winner per
+day and passes on those that change. Only they, and the open classes that they may cancel, are
+merged. Changed winners are also appended to a table, for the rare class that a late one unsettles.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotlake.operators import history
-from slotlake.operators.groups import lookup_join
-from slotlake.plans.silver import log_run, write_decisions
+from slotlake.functions.dates import instant
+from slotlake.operators import daily, history, merge
+from slotlake.plans.silver import Counts, log_run, write_decisions
+from slotlake.session import configure, observed
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.store import Change, Store
-from slotlake.streaming.batches import Arrivals, start_batches
+from slotlake.streaming.batches import Arrivals, Published, start_batches
 from slotlake.tables import PAYLOAD_SCHEMA, SILVER, Table
 
 # Each batch adds its own winners, so a class and day may have one row per batch.
@@ -31,6 +32,18 @@ DAILY_WINNERS = Table(
     grain="week",
 )
 
+# The days on which each source was captured, once for every batch that had them.
+CAPTURE_DAYS = Table("capture_days", "source string, day date", time_column="day", grain="month")
+
+# The state grows with the classes, so it is kept on disk and saved as changes rather than whole.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_refresh(
     snapshots: Arrivals,
@@ -40,26 +53,46 @@ def start_refresh(
     every: str | None = None,
     sites: Sites = BUILT_IN_SITES,
 ) -> StreamingQuery:
-    """Merge a stream of bronze rows into the silver of ``store``, logging each batch with rows.
+    """Merge a stream of bronze rows into the silver of ``store``, logging each batch once.
 
-    A batch's processed classes are those that each of its sources showed since that source's
-    earliest day in it. The stream must be the only job that writes this silver.
+    A batch's processed classes are those for which it has a new daily winner. What a store has
+    :class:`Published` arrives as folders, which Spark cannot aggregate as a stream; there each
+    batch's own winners are merged. The stream must be the only job that writes this silver.
     """
+    if isinstance(snapshots, Published):
+
+        def merge_rows(change: Change, batch: DataFrame, batch_id: int) -> None:
+            merge_winners(change, history.daily_winners(batch, sites), batch_id)
+
+        return start_batches(snapshots, store, progress_folder, merge_rows, every=every)
+    configure(snapshots.sparkSession, _STATE_STORE)
+    changed = daily.changed_winners(snapshots, sites)
+    return start_batches(changed, store, progress_folder, merge_winners, every=every, stateful=True)
 
-    def merge_batch(change: Change, batch: DataFrame, batch_id: int) -> None:
-        winners = DAILY_WINNERS.by_period(history.daily_winners(batch, sites))
-        arrived = change.append(DAILY_WINNERS, winners)
-        earliest_day, latest_capture = arrived.agg(F.min("day"), F.max("scraped_at")).first()
-        if earliest_day is None:
-            return
-        earliest = datetime.combine(earliest_day, time(), UTC)
-        as_of = latest_capture.astimezone(UTC)
-        first_days = arrived.groupBy("source").agg(F.min("day").alias("first_day"))
-        recent = change.read(DAILY_WINNERS, since=earliest)
-        of_sources = lookup_join(recent, first_days, ["source"], spread_by=["class_id"])
-        candidates = of_sources.where(F.col("day") >= F.col("first_day"))
-        decisions = history.decide_from_days(change.read(SILVER), candidates, earliest, as_of)
-        counts = write_decisions(change, decisions, as_of).counts
-        log_run(change, f"silver_stream_{batch_id}", as_of, counts)
 
-    return start_batches(snapshots, store, progress_folder, merge_batch, every=every)
+def merge_winners(change: Change, winners: DataFrame, batch_id: int) -> None:
+    """Merge one batch of daily winners, which is read once."""
+    run_name = f"silver_stream_{batch_id}"
+    arrived, reach = observed(
+        DAILY_WINNERS.by_period(winners),
+        partial(change.append, DAILY_WINNERS),
+        earliest=F.unix_micros(F.min("day").cast("timestamp")),
+        latest=F.unix_micros(F.max("scraped_at")),
+        buckets=F.collect_set(change.bucket(SILVER)),
+        key_bytes=merge.key_bytes(),
+    )
+    earliest, as_of = instant(reach.earliest), instant(reach.latest)
+    if as_of is None:
+        log_run(change, run_name, None, Counts())
+        return
+    change.append(CAPTURE_DAYS, CAPTURE_DAYS.by_period(arrived.select("source", "day").distinct()))
+    decisions = daily.decide(
+        change.read(SILVER, buckets=reach.buckets),
+        arrived,
+        change.read(CAPTURE_DAYS, since=earliest),
+        partial(change.read, DAILY_WINNERS),
+        earliest=earliest,
+        as_of=as_of,
+        at_most=reach.key_bytes,
+    )
+    log_run(change, run_name, as_of, write_decisions(change, decisions, as_of).counts)

@@ -5,20 +5,28 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlake.session import BUCKETS_SETTING, configure
+
 UNDATED = "undated"
+# The bucket of rows that have no bucket key. It is read along with any other.
+SHARED_BUCKET = -1
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, and the time column by whose week or month it is partitioned."""
+    """A table's name and schema, and the time column by whose week or month it is partitioned.
+
+    With ``bucket_key``, a SQL expression, each period is partitioned again by that value's hash.
+    """
 
     name: str
     schema: str
     time_column: str | None = None
     grain: str | None = None
+    bucket_key: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -34,13 +42,25 @@ class Table:
         start = F.trunc(F.to_date(self.time_column if time is None else time), self.grain)
         return F.coalesce(start.cast("string"), F.lit(UNDATED))
 
+    def bucket(self, count: int) -> Column:
+        """A row's bucket, out of ``count``."""
+        key = F.expr(self.bucket_key)
+        return F.when(key.isNull(), SHARED_BUCKET).otherwise(F.pmod(F.hash(key), F.lit(count)))
+
     def by_period(self, rows: DataFrame) -> DataFrame:
-        """Gather rows that were shuffled on another key, or each task writes a file per period.
+        """Gather rows that were shuffled on another key, or each task writes a file per partition.
 
-        Spark splits a period that is too large for one task.
+        Spark splits a partition that is too large for one task.
         """
-        labelled = rows.withColumn("_period", self.period())
-        return labelled.hint("rebalance", "_period").drop("_period")
+        labels = {"_period": self.period()}
+        if self.bucket_key:
+            labels["_bucket"] = self.bucket(bucket_count(rows.sparkSession))
+        return rows.withColumns(labels).hint("rebalance", *labels).drop(*labels)
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """The number of buckets that this session writes."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or configure(spark).conf.get(BUCKETS_SETTING))
 
 
 # What a snapshot says about its class. Bronze and silver both have these columns.
@@ -71,6 +91,13 @@ BRONZE_WITH_ORIGIN = replace(
     BRONZE, schema=f"{BRONZE.schema}, file_path string, page_id bigint, pos int"
 )
 
+# A batch looks for classes by their source and by their id, which begins with the source. An
+# adopted row in which the two disagree has no bucket key, so that it is found either way.
+_SOURCE_OF_CLASS = """if(
+    NOT contains(class_id, ':') OR class_id = source || ':' || substring_index(class_id, ':', -1),
+    source, NULL
+)"""
+
 SILVER = Table(
     "silver_classes",
     f"""class_id string, source string, {PAYLOAD_SCHEMA}, first_seen_at timestamp,
@@ -78,8 +105,12 @@ SILVER = Table(
     source_run_id string, source_snapshot_id bigint, raw_data string""",
     time_column="start_ts",
     grain="month",
+    bucket_key=_SOURCE_OF_CLASS,
 )
 
+# The class weeks in which each change of silver altered rows. A null week stands for all of them.
+CHANGED_WEEKS = Table("changed_weeks", "change_no bigint, week_start date")
+
 REFRESH_LOG = Table(
     "silver_aggregation_log",
     """id bigint, run_id string, source string, started_at timestamp, completed_at timestamp,
@@ -120,3 +151,10 @@ PAGES = Table(
     page_no int, html string""",
     time_column="scraped_at",
 )
+
+POLLS = Table(
+    "occupancy_polls",
+    """id bigint, source string, class_name string, instructor string, location string,
+    start_ts timestamp, capacity int, spots_available int, scraped_at timestamp""",
+    time_column="scraped_at",
+)

@@ -12,7 +12,16 @@ from pathlib import Path
 from random import Random
 
 from slotlake.queries.sql import statement
-from slotlake.tables import BRONZE, CAPTURE_FILES, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER, Table
+from slotlake.tables import (
+    BRONZE,
+    CAPTURE_FILES,
+    POLLS,
+    RAW_ITEMS,
+    REFRESH_LOG,
+    RUNS,
+    SILVER,
+    Table,
+)
 from tests.support import at, run, run_sql, write_tables
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
@@ -74,6 +83,7 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
         REFRESH_LOG: [_log_row(random, id) for id in range(24)],
         RAW_ITEMS: items + items[::7],
         CAPTURE_FILES: [_file(random, number) for number in range(150)],
+        POLLS: [_poll(random, id) for id in random.sample(range(9000), 3000)],
     }
 
 
@@ -84,6 +94,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     class_ids = Random(seed).sample(sorted(set(observed["class_id"].to_pylist())), 150)
     for row, class_id in zip(tables[SILVER], class_ids):
         row["class_id"] = class_id
+    for row, origin in zip(tables[SILVER][::2], tables[RUNS]):
+        if row["source_run_id"] in ("run", None):
+            row["source_run_id"] = origin["run_id"]
     return write_tables(folder, tables)
 
 
@@ -172,6 +185,18 @@ def _stored_class(random: Random, number: int) -> dict:
     }
 
 
+def _poll(random: Random, id: int) -> dict:
+    """A reading of one of few classes. The counts of one source tend to fall."""
+    source, step = random.choice(["live-a", "live-b"]), random.randrange(len(CAPTURES))
+    usual = 8 - step if source == "live-a" else step
+    return {
+        **_payload(random),
+        **{"id": id, "source": source, "class_name": "Flow", "scraped_at": CAPTURES[step]},
+        "location": random.choice(["", None]),
+        "spots_available": random.choice([*COUNTS, *[usual] * 15]),
+    }
+
+
 def _log_row(random: Random, id: int) -> dict:
     status = random.choice(["completed", "failed", "failed", "running", "Completed", None])
     return {

@@ -38,6 +38,20 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list:
+    """Every DataFrame that is checkpointed during the test, so that its plan can be examined."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def checkpoint_and_note(rows):
+        frames.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", checkpoint_and_note)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from slotlake.tables import CAPTURE_FILES, PAGES, RAW_ITEMS, STORED_TABLES, Table
+from slotlake.tables import CAPTURE_FILES, PAGES, POLLS, RAW_ITEMS, STORED_TABLES, Table
 
-ALL_TABLES = (*STORED_TABLES, RAW_ITEMS, CAPTURE_FILES, PAGES)
+ALL_TABLES = (*STORED_TABLES, RAW_ITEMS, CAPTURE_FILES, PAGES, POLLS)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -101,9 +101,11 @@ def physical_plan(rows: DataFrame) -> str:
 
 def rows_made(rows: DataFrame, operator: str, metric: str = "numOutputRows") -> list[int]:
     """After ``collect``, the number of rows that each such operator of the plan returned."""
-    counts, waiting = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    counts, waiting = [], [rows._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
         if node.nodeName() == operator:
             counts.append(node.metrics().apply(metric).value())
         if node.nodeName().endswith("QueryStage"):

@@ -9,9 +9,20 @@ from slotlake.operators.counts import CountMeaning
 from slotlake.operators.weekly import weekly_sums, with_figures
 from slotlake.plans import derived, maintenance, reporting, silver
 from slotlake.plans.derived import CLASS_HISTORY, GOLD, GOLD_FIGURES
+from slotlake.queries import merging
 from slotlake.sites import BUILT_IN_SITES, SiteRules
 from slotlake.tables import BRONZE, CLASS_ID_MAP, REFRESH_LOG, RUNS, SILVER
-from tests.support import assert_same_rows, at, frame, records, run, silver_row, snapshot, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    records,
+    run,
+    silver_row,
+    snapshot,
+    values,
+    write_tables,
+)
 
 NOW = at("06-10 12:00")
 
@@ -99,6 +110,19 @@ def test_gold_renews_only_changed_weeks_and_their_trends(store):
     assert store.current().number == version
 
 
+def test_the_gold_query_leaves_the_weeks_that_its_refresh_did_not_change(spark, tmp_path):
+    days = ["06-04", "07-01", "07-15", "08-20"]
+    tables = {
+        SILVER: [silver_row(day, start_ts=at(day)) for day in days],
+        BRONZE: [seen(1, "new", "07-02 08:00", "07-08 09:00")],
+        RUNS: [run("run")],
+    }
+    gold = merging.refresh_gold_weekly(spark, write_tables(tmp_path, tables))
+    writes = {file.split("/")[-2][-5:]: file.split("/")[-3] for file in gold.inputFiles()}
+    rewritten = {week for week, write in writes.items() if write == writes["07-07"]}
+    assert (len(writes), rewritten) == (5, {"07-07", "07-14"})
+
+
 @pytest.mark.usefixtures("tiny_group_limit")
 def test_values_that_return_start_a_new_version(store):
     states = [(1, "06-01", None), (2, "06-02", None), (9, "06-03", "full"), (3, "06-04", None)]

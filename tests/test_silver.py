@@ -1,5 +1,7 @@
 """The merge rules, and the jobs that apply them."""
 
+import logging
+import re
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -7,8 +9,11 @@ from pyspark.sql import functions as F
 
 from slotlake.operators import history, merge
 from slotlake.plans import silver
-from slotlake.plans.silver import Counts
+from slotlake.plans.silver import Backfill, Counts, Extent
+from slotlake.queries import merging
+from slotlake.session import BUCKETS_SETTING, configure
 from slotlake.sources.folder import TableFolder
+from slotlake.sources.store import Store
 from slotlake.tables import BRONZE, REFRESH_LOG, RUNS, SILVER
 from tests.support import (
     at,
@@ -17,6 +22,7 @@ from tests.support import (
     records,
     rows_made,
     run,
+    run_sql,
     silver_row,
     snapshot,
     values,
@@ -114,6 +120,88 @@ def test_a_small_batch_shuffles_none_of_the_history(spark, store):
         assert max(rows_made(rows, "Exchange", "shuffleRecordsWritten")) <= 2
 
 
+def test_without_broadcasts_ten_times_the_history_shuffles_hardly_more(
+    cluster_like, tmp_path, checkpointed
+):
+    def rows_shuffled(history_size):
+        store = Store(cluster_like, str(tmp_path / str(history_size)))
+        load(cluster_like, store, *(seen(n, str(n), "06-20", "06-10 08:00") for n in range(60)))
+        first = merge.as_silver(merge.winners(store.read(BRONZE)), NOW)
+        past = frame(cluster_like, SILVER, [silver_row("", "card-a", start_ts=OVER)])
+        number = F.explode(F.sequence(F.lit(1), F.lit(history_size)))
+        runs = store.read(RUNS).withColumn("run_id", number)
+        store.write({SILVER: past.withColumn("class_id", number), RUNS: runs}, "append")
+        store.write({SILVER: first}, "append")
+        batch = [seen(100 + n, str(n), "06-20", "06-11") for n in range(20, 80)]
+        store.write({BRONZE: frame(cluster_like, BRONZE, batch)}, "append")
+
+        checkpointed.clear()
+        before = store.read(SILVER)
+        outcome = silver.refresh(store, at("06-11 12:00"))
+        assert outcome.counts == Counts(processed=60, inserted=20, updated=40, cancelled=20)
+        merged = merge.apply_decisions(before, outcome.decisions, NOW).checkpoint()
+        assert merged.count() == store.read(SILVER).count() == history_size + 80
+        return sum(sum(rows_made(rows, "Exchange", "shuffleRecordsWritten")) for rows in checkpointed)
+
+    assert rows_shuffled(30_000) < 1.2 * rows_shuffled(3_000) < 3_000
+
+
+@pytest.fixture
+def many_sources(spark, tmp_path):
+    """A store of 16 buckets, in which each of twelve sources has one class that lies ahead."""
+    session = configure(spark.newSession())
+    session.conf.set(BUCKETS_SETTING, "16")
+    store = Store(session, str(tmp_path / "store"))
+    rows = [seen(n, "flow", "06-20", "06-10 08:00") | {"source": f"card-{n}"} for n in range(12)]
+    load(session, store, *rows)
+    silver.refresh(store, NOW)
+    load(session, store, seen(20, "barre", "06-20", "06-11") | {"source": "card-3"})
+    return store
+
+
+def test_a_batch_of_one_source_reads_and_rewrites_only_its_bucket(many_sources, checkpointed):
+    before = set(many_sources.current().folders[SILVER.name])
+    assert silver.refresh(many_sources, at("06-12")).counts == Counts(1, inserted=1, cancelled=1)
+    after = set(many_sources.current().folders[SILVER.name])
+    assert len(before) > 5 and len(before - after) == len(after - before) == 1
+    deciding = checkpointed[-1]
+    assert re.search(r"PartitionFilters: \[bucket_of_16", physical_plan(deciding))
+    assert set(rows_made(deciding, "Scan parquet ", "numFiles")) == {1}
+
+
+def test_the_number_of_buckets_may_change(many_sources):
+    many_sources.spark.conf.set(BUCKETS_SETTING, "3")
+    outcome = silver.refresh(many_sources, at("06-12"))
+    assert sorted(values(outcome.classes, "action")) == ["cancelled", "inserted"] + ["unchanged"] * 11
+    assert all("bucket_of_3=" in folder for folder in many_sources.current().folders[SILVER.name])
+
+
+def test_a_class_that_is_stored_under_another_source_is_still_found(many_sources):
+    relabelled = many_sources.read(SILVER).replace("card-4", "renamed by hand", "source")
+    many_sources.write({SILVER: relabelled}, "overwrite")
+    load(many_sources.spark, many_sources, seen(21, "flow", "06-20", "06-11") | {"source": "card-4"})
+    classes = silver.refresh(many_sources, at("06-12")).classes
+    assert values(classes.where("source_snapshot_id = 21"), "source", "action") == [
+        ("renamed by hand", "updated")
+    ]
+
+
+def test_the_backfill_reports_bronze_from_passes_that_run_anyway(
+    spark, test_data, caplog, checkpointed
+):
+    data_dir, context = str(test_data / "sf0.001"), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "backfill")
+    with caplog.at_level(logging.INFO, silver.logger.name):
+        merging.backfill_silver(spark, data_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    extent = "SELECT count(*), min(scraped_at), max(scraped_at) FROM schedule_snapshots"
+    [expected] = run_sql(extent, data_dir).to_pylist()
+    assert "Bronze holds {} rows, from {} to {}".format(*expected.values()) in caplog.messages
+    assert len(context.statusTracker().getJobIdsForGroup("backfill")) <= 14
+    assert [rows.columns[0] for rows in checkpointed] == ["run_id"]
+
+
 def test_the_log_takes_huge_counts_and_the_real_start(spark, store, test_data):
     store.link(TableFolder(spark, str(test_data / "sf0.001")), REFRESH_LOG)
     before = datetime.now(UTC)
@@ -155,18 +243,19 @@ def test_a_backfill_freezes_early_and_a_rebuild_takes_the_newest(spark, store):
         for first_id, name, start in [(0, "over", "05-09 09:00"), (3, "ahead", "07-01 09:00")]
         for count, captured in enumerate(captures)
     ]
-    load(spark, store, *rows)
+    load(spark, store, *rows, seen(8, "stray", None, "05-30 00:00:00.000001", run_id="unknown"))
 
     def counts():
         return dict(values(store.read(SILVER), "class_name", "spots_available"))
 
-    assert silver.backfill(store, NOW) == Counts(processed=4, inserted=2, updated=1)
+    bronze = Extent(at("05-01 08:00"), at("05-30 00:00:00.000001"), snapshots=7)
+    assert silver.backfill(store, NOW) == Backfill(bronze, Counts(4, inserted=2, updated=1))
     assert counts() == {"over": 1, "ahead": 2}
     load(spark, store, seen(9, "ahead", "07-01 09:00", "05-20 08:00", spots_available=9))
-    assert silver.backfill(store, NOW) == Counts(processed=5, updated=1)
+    assert silver.backfill(store, NOW).counts == Counts(processed=5, updated=1)
     assert counts() == {"over": 1, "ahead": 9}
     folders = store.current().folders[SILVER.name]
-    assert silver.backfill(store, NOW) == Counts(processed=5)
+    assert silver.backfill(store, NOW).counts == Counts(processed=5)
     assert store.current().folders[SILVER.name] == folders
     silver.rebuild(store, NOW)
     assert counts() == {"over": 2, "ahead": 9}
