@@ -3,7 +3,8 @@
 Every ``.json`` file counts. Write a file under another ending, and rename it once it is complete.
 
 Spark's file sources pass over files of zero bytes and over names that start with ``.`` or ``_``.
-Tasks therefore list the folder too, and read just those files themselves.
+For a batch job, tasks therefore list the folder too, and read just those files themselves. A stream
+has a source of its own, :mod:`slotlake.sources.arrivals`.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.operators.frames import shuffle_partitions
-from slotlake.session import checkpoint, configure
-from slotlake.sources.filesystem import ANY_FILE_AGE, Folder
+from slotlake.session import checkpoint, configure, size_setting
+from slotlake.sources.arrivals import ArrivingFiles
+from slotlake.sources.filesystem import Folder
 from slotlake.sources.task_files import locate
 
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp, is_folder boolean"
 _HIDDEN_NAME = r"(^|/)[._]"
 
@@ -30,20 +31,27 @@ _HIDDEN_NAME = r"(^|/)[._]"
 def read_capture_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every ``.json`` file in the folder and its subfolders, with its path relative to it."""
     files = configure(spark).read.format("binaryFile").options(**_OPTIONS).load(path)
-    return with_overlooked_files(_as_captures(files, path), path)
+    return _with_overlooked_files(_as_captures(files, path), path)
 
 
-def stream_capture_folder(
-    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+def stream_capture_names(
+    spark: SparkSession, path: str, listings_folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream that delivers each file once, however old, but for :func:`with_overlooked_files`."""
-    reader = configure(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _as_captures(reader.options(maxFileAge=ANY_FILE_AGE, **_OPTIONS).load(path), path)
+    """A stream that names each ``.json`` file once, however old, small or oddly called.
+
+    The names that it has seen are kept in ``listings_folder``, which belongs with its progress.
+    """
+    configure(spark).dataSource.register(ArrivingFiles)
+    return spark.readStream.format(ArrivingFiles.name()).load(
+        folder=Folder(spark, path).uri.rstrip("/"),
+        listings=Folder(spark, listings_folder).uri,
+        tasks=spark.sparkContext.defaultParallelism,
+        task_bytes=size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+        max_files=max_files_per_batch or 0,
+    )
 
 
-def with_overlooked_files(captures: DataFrame, path: str) -> DataFrame:
+def _with_overlooked_files(captures: DataFrame, path: str) -> DataFrame:
     """``captures`` and the folder's empty and hidden files. Each subfolder is listed by a task."""
     spark = captures.sparkSession
     root = Folder(spark, path).uri.rstrip("/")
@@ -65,14 +73,6 @@ def with_overlooked_files(captures: DataFrame, path: str) -> DataFrame:
                 found = list(entries(row["file_path"])) if row["is_folder"] else [row]
                 yield pa.RecordBatch.from_pylist(found, batch.schema)
 
-    def content(names: pa.Array) -> pa.Array:
-        files, top = locate(root)
-        contents = []
-        for name in names.to_pylist():
-            with files.open_input_file(f"{top}/{name}") as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
-
     overlooked = checkpoint(
         spark.sql("SELECT '' AS file_path, timestamp(NULL) AS modified_at, true AS is_folder")
         .mapInArrow(look_into_folders, _ENTRY_SCHEMA)
@@ -81,8 +81,23 @@ def with_overlooked_files(captures: DataFrame, path: str) -> DataFrame:
     )
     if not overlooked.count():
         return captures
-    text = F.arrow_udf(content, "binary")("file_path").cast("string").alias("content")
-    return captures.union(overlooked.select("file_path", "modified_at", text))
+    return captures.union(with_content(overlooked, root))
+
+
+def with_content(names: DataFrame, path: str) -> DataFrame:
+    """The named files of a folder as captures. Only a job that needs ``content`` opens them."""
+    root = Folder(names.sparkSession, path).uri.rstrip("/")
+
+    def content(batch: pa.Array) -> pa.Array:
+        files, top = locate(root)
+        contents = []
+        for name in batch.to_pylist():
+            with files.open_input_file(f"{top}/{name}") as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    text = F.arrow_udf(content, "binary")("file_path").cast("string")
+    return names.select("file_path", "modified_at", text.alias("content"))
 
 
 def _as_captures(files: DataFrame, root: str) -> DataFrame:

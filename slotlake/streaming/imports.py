@@ -7,11 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotlake.operators.captures import IMPORT_GIT_SHA
 from slotlake.plans.ingest import load_files
+from slotlake.session import configure
 from slotlake.sites import BUILT_IN_SITES, Sites
-from slotlake.sources.capture_folder import stream_capture_folder, with_overlooked_files
+from slotlake.sources.capture_folder import stream_capture_names, with_content
 from slotlake.sources.store import Change, Store
 from slotlake.streaming.batches import start_batches
-from slotlake.tables import CAPTURE_FILES
+
+# Lets a stream from a Python source finish a batch that was cut short and then take all the rest.
+_TAKE_ALL = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
 
 def start_import(
@@ -26,14 +29,14 @@ def start_import(
     """Import the ``.json`` files that arrive in a folder and its subfolders.
 
     Every file gets a run. Invalid ones do not stop the stream; they are listed by
-    :func:`slotlake.plans.ingest.invalid_files`. Empty and hidden files do not start a batch of
-    their own: they are taken with the next one, and whenever the stream starts.
+    :func:`slotlake.plans.ingest.invalid_files`. The folder is listed once per trigger, and any new file
+    starts a batch, an empty or hidden one too. ``max_files_per_batch`` applies with ``every``;
+    without, all that has arrived is one batch.
     """
 
-    def load(change: Change, batch: DataFrame, _batch_id: int | None = None) -> None:
-        load_files(change, with_overlooked_files(batch, landing_folder), IMPORT_GIT_SHA, sites)
+    def load(change: Change, names: DataFrame, _batch_id: int) -> None:
+        load_files(change, with_content(names, landing_folder), IMPORT_GIT_SHA, sites)
 
-    with store.change() as change:
-        load(change, change.scan(CAPTURE_FILES, []))
-    files = stream_capture_folder(store.spark, landing_folder, max_files_per_batch)
-    return start_batches(files, store, progress_folder, load, every=every)
+    spark, limit = configure(store.spark, _TAKE_ALL), max_files_per_batch if every else None
+    names = stream_capture_names(spark, landing_folder, f"{progress_folder}/listings", limit)
+    return start_batches(names, store, progress_folder, load, every=every)

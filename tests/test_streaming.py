@@ -5,14 +5,17 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 
+from slotlake.operators.history import daily_winners
 from slotlake.plans.ingest import invalid_files, save_items
 from slotlake.plans.maintenance import compact
 from slotlake.queries.sql import statement
+from slotlake.sources.arrivals import ArrivalReader
 from slotlake.streaming.alerts import ALERTS, start_alerts
 from slotlake.streaming.batches import Published, stream_table
 from slotlake.streaming.imports import start_import
-from slotlake.streaming.silver import DAILY_WINNERS, start_refresh
+from slotlake.streaming.silver import DAILY_WINNERS, merge_winners, start_refresh
 from slotlake.streaming.volume import CAPTURE_VOLUME, start_volume
 from slotlake.tables import BRONZE, RAW_ITEMS, REFRESH_LOG, RUNS_WITH_ORIGIN, SILVER
 from tests.awkward import awkward_tables
@@ -110,14 +113,39 @@ def test_a_late_snapshot_replaces_the_alert_that_it_precedes(store, deliver):
     assert values(store.read(ALERTS), "id", "last_full_at") == [(3, at("06-01 08:00"))]
 
 
-def test_a_late_row_reprocesses_only_its_own_source(store, deliver):
+def test_a_batch_merges_only_the_winners_that_it_changes(store, deliver):
     def seen(id, source, day):
         return snapshot(id, source, {"name": str(id)}, scraped_at=at(f"06-{day:02d} 08:00"))
 
     history = [seen(day, "card-a", day) for day in range(1, 20)] + [seen(50, "card-b", 10)]
     deliver(start_refresh, BRONZE, history)
     deliver(start_refresh, BRONZE, [seen(20, "card-a", 20), seen(51, "card-b", 1)])
-    assert values(store.read(REFRESH_LOG), "records_processed", order="id") == [20, 3]
+    assert values(store.read(REFRESH_LOG), "records_processed", order="id") == [20, 2]
+
+    folders = store.current().folders[SILVER.name]
+    deliver(start_refresh, BRONZE, [*history, history[4] | {"id": 99}])
+    assert values(store.read(REFRESH_LOG), "records_processed", order="id") == [20, 2, 0]
+    assert store.current().folders[SILVER.name] == folders
+    assert store.read(DAILY_WINNERS).count() == 22
+
+
+def test_batches_without_state_reach_the_same_silver_in_any_order(spark, store, tmp_path):
+    random = Random(0)
+
+    def some_time():
+        return at(f"06-0{random.randint(1, 6)} {random.choice(['08', '20'])}:00")
+
+    rows = [
+        snapshot(id, f"card-{id % 7}", {"name": str(id % 140)}, scraped_at=some_time())
+        | {"start_ts": random.choice([some_time(), at("06-06 09:00"), at("06-20"), None])}
+        for id in random.sample(range(5000), 600)
+    ]
+    for number in range(3):
+        with store.change() as change:
+            merge_winners(change, daily_winners(frame(spark, BRONZE, rows[number::3])), number)
+    tables = write_tables(tmp_path / "tables", {BRONZE: rows})
+    expected = run_sql(statement("silver_by_capture_day"), tables)
+    assert_same_rows(records(store.read(SILVER)[expected.column_names]), expected.to_pylist())
 
 
 def test_alerts_are_not_rewritten_unless_one_is_withdrawn(store, deliver):
@@ -174,6 +202,7 @@ def test_landing_files_are_imported_once_however_old(spark, store, tmp_path):
     write_file(landing / "march/feed-a_latest.json", '[{"title": "March"}]', at("03-01 08:00"))
     shutil.copytree(landing / "june", landing / "backup")
     run("progress")
+    forget_last_commit(tmp_path / "progress")
     write_file(landing / "_old/x.json", '{"title": "Old"}', at("01-01 08:00"))
     write_file(landing / "feed-a_empty.json", "", at("06-30 08:00"))
     run("progress")
@@ -188,3 +217,38 @@ def test_landing_files_are_imported_once_however_old(spark, store, tmp_path):
     assert runs.count() == 6
     invalid = values(invalid_files(runs), "file_path", order="file_path")
     assert invalid == ["feed-a_cut.json", "feed-a_empty.json"]
+
+
+def test_a_lone_hidden_or_empty_file_reaches_a_running_stream(store, tmp_path):
+    landing = tmp_path / "landing 100%"
+    landing.mkdir()
+    stream = start_import(str(landing), store, str(tmp_path / "progress"), every="0.1 seconds")
+    for count, (name, content) in enumerate({"_x.json": "{}", "feed-a_1.json": ""}.items(), 1):
+        write_file(landing / "incomplete", content, at("01-01"))
+        (landing / "incomplete").rename(landing / name)
+        # A trigger that was listing the folder just before counts as having found nothing.
+        for _ in range(2):
+            stream.processAllAvailable()
+        assert store.read(RUNS_WITH_ORIGIN).count() == count
+    stream.stop()
+
+
+def test_the_folder_is_listed_once_per_trigger_and_a_batch_can_be_repeated(tmp_path, monkeypatch):
+    def reader():
+        return ArrivalReader(f"{tmp_path}/in", f"{tmp_path}/listings", 2, 2**20, max_files=4)
+
+    def names(source, start, end):
+        shares = source.partitions({"listing": start}, {"listing": end})
+        return [batch["file_path"].to_pylist() for share in shares for batch in source.read(share)]
+
+    files = ["z.json", "_a/.b/c.json", "_a/d.json", "e/f.json", "a.json"]
+    for day, name in enumerate([*files, "notes.txt"], 1):
+        write_file(tmp_path / "in" / name, "", at(f"06-0{day}"))
+    listed, selector = [], fs.FileSelector
+    monkeypatch.setattr(fs, "FileSelector", lambda path, **_: listed.append(path) or selector(path))
+
+    assert reader().latestOffset() == {"listing": 1}
+    assert len(listed) == len(set(listed)) == 4
+    restarted = reader()
+    assert [restarted.latestOffset() for _ in range(2)] == [{"listing": 2}] * 2
+    assert names(restarted, 0, 2) == [files[:2], files[2:4], files[4:]]
