@@ -8,17 +8,21 @@ exception: the pages of one capture may be extracted by several jobs, so each pa
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.findings import findings_folder, save_findings
 from slotlake.operators import captures
 from slotlake.operators.frames import without_redeliveries
-from slotlake.operators.groups import without_keys
+from slotlake.operators.groups import lookup_join, running_totals, total_bytes, without_keys
 from slotlake.operators.normalize import normalize
-from slotlake.session import checkpoint, materialize
+from slotlake.operators.sparse import sparse_join
+from slotlake.session import checkpoint, materialize, observed
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.fallback import read_fallback, write_fallback
 from slotlake.sources.store import Change, Store, last_id_note, periods_of
@@ -81,7 +85,8 @@ def load_fallback(
     Separate jobs may have used the same ids, so the items are numbered anew, in capture order.
     """
     saved = read_fallback(store.spark, folder, with_pages=True)
-    items = checkpoint(_numbered(saved, 0, "run_id", "id"))
+    in_order = saved.orderBy("scraped_at", "run_id", "id")
+    items = checkpoint(in_order.withColumn("id", F.monotonically_increasing_id() + 1))
     with store.change() as change:
         _load_items(change, items.where(F.isnull("page_id")), git_sha, sites)
         _load_pages(change, items.where(F.isnotnull("page_id")), git_sha, sites)
@@ -94,24 +99,27 @@ def _load_items(change: Change, items: DataFrame, git_sha: str | None, sites: Si
         F.min("id").alias("lowest"),
         F.max("id").alias("highest"),
     )
-    new_runs, loaded_runs = _new_and_loaded(change, offered)
-    lowest, highest = new_runs.agg(F.min("lowest"), F.max("highest")).first()
-    if lowest is None:
+    new_runs, loaded_runs, seen = _new_and_loaded(
+        change, offered, lowest=F.min(_if_new("lowest")), highest=F.max(_if_new("highest"))
+    )
+    if not seen.new:
         return
     last_id = _last_snapshot_id(change)
-    shift = 0 if last_id is None else max(0, last_id + 1 - lowest)
-    fresh = without_keys(without_redeliveries(items, "id"), loaded_runs, "run_id", spread_by=["id"])
+    shift = 0 if last_id is None else max(0, last_id + 1 - seen.lowest)
+    fresh = without_redeliveries(items, "id")
+    if seen.loaded:
+        fresh = without_keys(fresh, loaded_runs, "run_id", spread_by=["id"])
     _append_snapshots(change, fresh.withColumn("id", F.col("id") + shift), sites)
     change.append(RUNS, new_runs.withColumn("git_sha", F.lit(git_sha)))
-    change.notes[last_id_note(BRONZE)] = highest + shift
+    change.notes[last_id_note(BRONZE)] = seen.highest + shift
 
 
 def _load_pages(change: Change, items: DataFrame, git_sha: str | None, sites: Sites) -> None:
     run_details = [F.min(name).alias(name) for name in ("source", "scraped_at")]
     offered = items.groupBy("run_id", "page_id").agg(*run_details)
-    of_new_runs, of_known_runs = _new_and_loaded(change, offered)
+    of_new_runs, of_known_runs, seen = _new_and_loaded(change, offered)
     times = F.explode(F.array("scraped_at", "known_since")).alias("scraped_at")
-    if weeks := periods_of(of_known_runs.select(times), BRONZE):
+    if seen.loaded and (weeks := periods_of(of_known_runs.select(times), BRONZE)):
         # A known run takes more pages only while bronze can tell which of them it already has.
         stored = change.read(BRONZE_WITH_ORIGIN, periods=weeks).where(F.isnotnull("page_id"))
         stored = stored.select("run_id", "page_id").distinct()
@@ -119,9 +127,12 @@ def _load_pages(change: Change, items: DataFrame, git_sha: str | None, sites: Si
             of_known_runs.join(stored.select("run_id").distinct(), "run_id", "left_anti")
         )
         items = without_keys(items, loaded, "page_id", spread_by=["pos"])
-    if items.isEmpty():
+    places = (F.max("pos") + 1).alias("places")
+    pages, size = observed(items.groupBy("page_id").agg(*run_details, places), ids=F.sum("places"))
+    if not size.ids:
         return
-    _append_in_order(change, items, "page_id", sites)
+    placed = _with_first_ids(change, items, pages, "page_id", size.ids, spread_by=["pos"])
+    _append_snapshots(change, placed.withColumn("id", F.expr("first_id + pos")), sites)
     runs = of_new_runs.groupBy("run_id").agg(*run_details).withColumn("git_sha", F.lit(git_sha))
     change.append(RUNS, runs.withColumnRenamed("scraped_at", "started_at"))
 
@@ -140,21 +151,24 @@ def import_files(
 def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sites) -> FileImport:
     """:func:`import_files` as part of a larger change."""
     offered = captures.with_provenance(files).select("file_path", "run_id")
-    new_files, loaded_files = _new_and_loaded(change, offered)
-    files_read = new_files.count()
-    if not files_read:
-        return FileImport(0, 0, invalid_files(change.read(RUNS_WITH_ORIGIN).limit(0)))
-
-    files = without_keys(files, loaded_files, "file_path")
-    parsed = materialize(captures.class_lists(files), "parsed-files")
+    _, loaded_files, seen = _new_and_loaded(change, offered)
+    if not seen.new:
+        return FileImport(0, 0, invalid_files(change.scan(RUNS_WITH_ORIGIN, [])))
+    if seen.loaded:
+        files = without_keys(files, loaded_files, "file_path")
+
+    counted = captures.class_lists(files).withColumn("places", F.zeroifnull(F.array_size("items")))
+    parsed, size = observed(counted, partial(materialize, label="parsed"), rows=F.sum("places"))
     started = {"started_at": F.col("scraped_at"), "git_sha": F.lit(git_sha)}
     runs = change.append(RUNS_WITH_ORIGIN, parsed.withColumns(started))
-    rows_inserted = _append_in_order(change, captures.one_row_per_item(parsed), "file_path", sites)
+    placed = _with_first_ids(change, parsed, parsed, "file_path", size.rows)
+    items = captures.one_row_per_item(placed).withColumn("id", F.expr("first_id + pos"))
+    _append_snapshots(change, items, sites)
 
-    logger.info("Read %d files into %d snapshots", files_read, rows_inserted)
+    logger.info("Read %d files into %d snapshots", seen.new, size.rows)
     folder = findings_folder(change.uri, "import")
     invalid = save_findings(invalid_files(runs), folder, "invalid_files", logging.WARNING)
-    return FileImport(files_read, rows_inserted, invalid)
+    return FileImport(seen.new, size.rows, invalid)
 
 
 def invalid_files(runs: DataFrame) -> DataFrame:
@@ -162,35 +176,55 @@ def invalid_files(runs: DataFrame) -> DataFrame:
     return runs.where(~F.col("is_valid")).select("file_path", "source", "run_id")
 
 
-def _new_and_loaded(change: Change, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows with a ``run_id`` by whether the store knows the run, reading its runs once."""
+def _new_and_loaded(
+    change: Change, offered: DataFrame, **figures: Column
+) -> tuple[DataFrame, DataFrame, SimpleNamespace]:
+    """Split rows with a ``run_id`` by whether the store knows the run.
+
+    The last result counts the ``new`` and the ``loaded`` ones, and has any further ``figures``. The
+    scan of the known runs is reduced to the offered ids first, so no other run is shuffled.
+    """
     known = change.read(RUNS).select(ARCHIVED_RUNS.columns).union(change.read(ARCHIVED_RUNS))
     known = known.toDF("run_id", "known_since").withColumn("is_loaded", F.lit(True))
-    compared = checkpoint(runs.join(known, "run_id", "left"))
-    return compared.where(F.isnull("is_loaded")), compared.where("is_loaded")
+    if change.has(RUNS) or change.has(ARCHIVED_RUNS):
+        offered, size = observed(offered, bytes=total_bytes("run_id"))
+        known = sparse_join(known, offered.select("run_id"), ["run_id"], at_most=size.bytes)
+    counts = {"new": F.count_if(F.isnull("is_loaded")), "loaded": F.count("is_loaded")}
+    compared, seen = observed(offered.join(known, "run_id", "left"), **counts, **figures)
+    return compared.where(F.isnull("is_loaded")), compared.where("is_loaded"), seen
 
 
-def _last_snapshot_id(change: Change) -> int | None:
-    noted = change.notes.get(last_id_note(BRONZE))
-    return noted if noted is not None else change.read(BRONZE).agg(F.max("id")).first()[0]
+def _if_new(column: str) -> Column:
+    return F.when(F.isnull("is_loaded"), F.col(column))
 
 
-def _numbered(items: DataFrame, last_id: int, *order: str) -> DataFrame:
-    """Give new ids that rise with the capture time and then with ``order``.
-
-    The ids have gaps that depend on the cluster, but their order, which breaks ties, does not.
+def _last_snapshot_id(change: Change) -> int | None:
+    noted = change.notes.get(last_id_note(BRONZE))
+    if noted is not None or not change.has(BRONZE):
+        return noted
+    return change.read(BRONZE).agg(F.max("id")).first()[0]
+
+
+def _with_first_ids(
+    change: Change,
+    rows: DataFrame,
+    origins: DataFrame,
+    key: str,
+    total: int,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Reserve ``total`` ids, and give ``rows`` the ``first_id`` of their file or page.
+
+    ``origins`` has each one's ``key``, ``scraped_at`` and number of ``places``. Ids rise in that
+    order, without regard to the cluster. They are prefix sums of the places, so no item is sorted.
     """
-    in_order = items.orderBy("scraped_at", *order)
-    return in_order.withColumn("id", last_id + 1 + F.monotonically_increasing_id())
-
-
-def _append_in_order(change: Change, items: DataFrame, origin: str, sites: Sites) -> int:
-    """Number and append the items of files or pages, and return how many there were."""
     last_id = _last_snapshot_id(change) or 0
-    written = _append_snapshots(change, _numbered(items, last_id, origin, "pos"), sites)
-    count, highest = written.agg(F.count("*"), F.max("id")).first()
-    change.notes[last_id_note(BRONZE)] = last_id if highest is None else highest
-    return count
+    change.notes[last_id_note(BRONZE)] = last_id + total
+    sizes = origins.select(key, "scraped_at", "places")
+    summed = running_totals(sizes, [], ["scraped_at", key], F.col("places"))
+    first_id = (F.col("running") - F.col("places") + last_id + 1).alias("first_id")
+    firsts, seen = observed(summed.select(key, first_id), bytes=total_bytes(key, "first_id"))
+    return lookup_join(rows, firsts, [key], spread_by=spread_by, size=seen.bytes)
 
 
 def _append_snapshots(change: Change, items: DataFrame, sites: Sites) -> DataFrame:

@@ -7,13 +7,14 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
+from slotlake.operators.groups import MAX_GROUP_ROWS_SETTING
 from slotlake.plans import ingest, maintenance
 from slotlake.queries.loading import files_to_scorecard
 from slotlake.sources.capture_folder import read_capture_folder
 from slotlake.sources.database import Database
 from slotlake.sources.fallback import read_fallback
 from slotlake.sources.folder import MissingColumnsError, TableFolder
-from slotlake.sources.store import ConflictError, Store
+from slotlake.sources.store import Change, ConflictError, Store
 from slotlake.tables import (
     BRONZE,
     BRONZE_WITH_ORIGIN,
@@ -27,7 +28,9 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    physical_plan,
     records,
+    rows_made,
     run,
     silver_row,
     snapshot,
@@ -119,6 +122,41 @@ def test_saves_keep_ids_unique_and_skip_known_runs(spark, store, tmp_path):
     assert values(store.read(RUNS), "run_id", order="run_id") == ["later", "run"]
 
 
+def test_a_small_save_shuffles_no_unrelated_run(cluster_like, tmp_path, checkpointed):
+    store = Store(cluster_like, str(tmp_path / "store"))
+    store.write({RUNS: frame(cluster_like, RUNS, [run(str(n)) for n in range(5000)])}, "append")
+    items = [snapshot(id, run_id=str(4998 + id % 4)) for id in range(100)]
+    ingest.save_items(store, frame(cluster_like, RAW_ITEMS, items).coalesce(1))
+    assert (store.read(BRONZE).count(), store.read(RUNS).count()) == (50, 5002)
+    shuffles = [rows_made(rows, "Exchange", "shuffleRecordsWritten") for rows in checkpointed]
+    assert max(sum(shuffles, [])) == 4
+
+
+def test_imported_ids_need_no_sort_of_items_and_ignore_the_partitions(spark, tmp_path, monkeypatch):
+    append, plans = Change.append, []
+
+    def append_and_note(change, table, rows):
+        plans.extend([physical_plan(rows)] if table.name == BRONZE.name else [])
+        return append(change, table, rows)
+
+    monkeypatch.setattr(Change, "append", append_and_note)
+    files = [(at(f"06-0{1 + n % 3}"), f"{n}/feed-a.json", n % 5) for n in range(40)]
+    rows = [
+        {"modified_at": time, "file_path": path, "content": json.dumps([{}] * count)}
+        for time, path, count in files
+    ]
+    in_order = [(path, pos) for _, path, count in sorted(files) for pos in range(count)]
+    for partitions, group_limit in [(2, 1000), (8, 5)]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set(MAX_GROUP_ROWS_SETTING, group_limit)
+        store = Store(session, str(tmp_path / str(partitions)))
+        ingest.import_files(store, frame(session, CAPTURE_FILES, rows).repartition(partitions))
+        found = values(store.read(BRONZE_WITH_ORIGIN), "id", "file_path", "pos", order="id")
+        assert found == [(id, *place) for id, place in enumerate(in_order, 1)]
+    assert len(plans) == 2 and not any("partitioning(" in plan for plan in plans)
+
+
 def test_items_survive_a_failing_store_exactly(spark, store, tmp_path, monkeypatch):
     def refuse(_change):
         raise OSError("disk full")
