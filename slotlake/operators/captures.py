@@ -1,14 +1,18 @@
 """Runs and items from saved JSON captures, given as ``file_path``, ``modified_at``, ``content``.
 
-Every step works within one file's row, so reading captures needs no shuffle.
+Every step works within one file's row, so reading captures needs no shuffle. A usual file is parsed
+once, to a variant. One that a variant would not keep exactly, or that is invalid, is read as text
+instead, within the same scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.functions import json_text
+from slotlake.functions import json_text, json_variant
 from slotlake.operators.frames import compute_once
 from slotlake.operators.items import DETAILS
 from slotlake.sites import GRID, belongs_to
@@ -22,6 +26,7 @@ LIST_MEMBERS = ("data", "items", "results", "classes")
 GRID_FILE_PREFIX = "gr-"
 
 _WHOLE = json_text.Whole()
+_GRID_DAYS = "map<string, struct<date: string, classes: array<string>>>"
 _NAME_TIME = r"(?<=_)(?!0000)[0-9]{8}_[0-9]{6}(?=\.json\z)"
 
 
@@ -49,23 +54,72 @@ def with_provenance(files: DataFrame) -> DataFrame:
 
 def file_runs(files: DataFrame, git_sha: str | None = IMPORT_GIT_SHA) -> DataFrame:
     """One run per ``.json`` file, whether or not it holds items, with ``is_valid``."""
-    runs = _parsed(files).withColumn("git_sha", F.lit(git_sha).cast("string"))
-    return runs.drop("content", "modified_at", "_parsed")
+    is_valid = _WHOLE.is_valid(_WHOLE.parse(F.col("content")))
+    added = {"is_valid": is_valid, "git_sha": F.lit(git_sha).cast("string")}
+    return with_provenance(files).withColumns(added).drop("content", "modified_at")
+
+
+def _with_item_list(files: DataFrame, unnest_grids: bool) -> DataFrame:
+    """Replace ``content`` by ``is_valid``, the JSON texts of its ``items`` and their ``container``."""
+    may_be_grid = belongs_to(GRID) & F.lit(unnest_grids)
+    parsed = with_provenance(files).withColumn("_variant", json_variant.parse(F.col("content")))
+    usual = compute_once(parsed, "_usual", _from_variant(may_be_grid)).drop("_variant")
+    is_usual = F.col("_usual").isNotNull()
+    both = _with_items_of_text(usual, F.when(~is_usual, F.col("content")))
+    if unnest_grids:
+        both = _with_classes_of_text(both, may_be_grid)
+    found = {name: F.coalesce(F.col("_usual")[name], name) for name in ("container", "items")}
+    found["is_valid"] = is_usual | F.col("is_valid")
+    return both.withColumns(found).drop("content", "_usual")
+
+
+def _from_variant(may_be_grid: Column) -> Column:
+    """The ``container`` and ``items`` of a usual file; null for any other."""
+    content, parsed = F.col("content"), F.col("_variant")
+
+    def found(container: str, items: Column) -> Column:
+        return F.struct(F.lit(container).alias("container"), items.alias("items"))
+
+    def listed(container: str, path: str) -> Column:
+        def with_objects(elements: Column) -> Column:
+            objects = json_variant.objects_among(elements)
+            return F.when(elements.isNotNull(), found(container, objects))
 
+        return _once(json_variant.part(parsed, path, "array<string>"), with_objects)
 
-def _parsed(files: DataFrame) -> DataFrame:
-    """Add ``is_valid``: whether a file's whole content is one valid JSON value."""
-    parsed = with_provenance(files).withColumn("_parsed", _WHOLE.parse(F.col("content")))
-    return parsed.withColumn("is_valid", _WHOLE.is_valid(F.col("_parsed")))
+    def classes(days: Column) -> Column:
+        def of_day(label: Column) -> Column:
+            objects = F.ifnull(json_variant.objects_among(days[label]["classes"]), F.array())
+            return _labelled(label, days[label]["date"], objects)
 
+        # A variant sorts members by name, so the order of the days is taken from the text.
+        unnested = F.flatten(F.transform(F.json_object_keys(content), of_day))
+        return F.when(~F.map_contains_key(days, DETAILS), unnested)
 
-def _with_item_list(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the JSON texts of its ``items``, and name their ``container``."""
-    content, document = F.col("content"), F.col("_document")
-    value = F.when(content.rlike(r"\A\s*[\[{]"), _WHOLE.value(F.col("_parsed")))
+    def chosen(wrapped: Column) -> Column:
+        grid = F.when(may_be_grid, _once(json_variant.part(parsed, "", _GRID_DAYS), classes))
+        itself = F.array(json_variant.part(parsed, "", "string"))
+        # The days of a grid that is wrapped in a list can be put in order only as text.
+        needs_text = may_be_grid & (F.array_size(wrapped["items"]) == 1)
+        unwrapped = found("object", F.coalesce(grid, itself))
+        return F.when(wrapped.isNull(), unwrapped).when(~needs_text, wrapped)
+
+    lists = F.coalesce(listed("list", ""), *(listed(name, f".{name}") for name in LIST_MEMBERS))
+    return F.when(json_variant.is_read(parsed), _once(lists, chosen))
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _with_items_of_text(files: DataFrame, text: Column) -> DataFrame:
+    parsed = files.withColumn("_parsed", _WHOLE.parse(text))
+    document = F.col("_document")
+    value = F.when(text.rlike(r"\A\s*[\[{]"), _WHOLE.value(F.col("_parsed")))
     is_list = document.startswith("[")
     shapes = compute_once(
-        compute_once(_parsed(files), "_document", value),
+        compute_once(parsed, "_document", value),
         "_shape",
         F.when(~is_list, json_text.members(json_text.outline(document))),
     )
@@ -79,12 +133,34 @@ def _with_item_list(files: DataFrame) -> DataFrame:
         .when(F.col("container") == "object", F.concat(F.lit("["), document, F.lit("]")))
         .otherwise(json_text.members(document)[F.col("container")])
     )
-    lists = compute_once(shapes.withColumn("container", container), "_list", item_list)
+    named = {"is_valid": _WHOLE.is_valid(F.col("_parsed")), "container": container}
+    lists = compute_once(shapes.withColumns(named), "_list", item_list)
     return compute_once(lists, "items", json_text.object_elements(F.col("_list"))).drop(
-        "content", "_parsed", "_document", "_shape", "_list"
+        "_parsed", "_document", "_shape", "_list"
     )
 
 
+def _with_classes_of_text(listed: DataFrame, may_be_grid: Column) -> DataFrame:
+    def of_day(entry: Column, shape: Column) -> Column:
+        day = json_text.members(entry["value"])
+        has_classes = json_text.members(shape)["classes"].startswith("[")
+        objects = F.when(has_classes, json_text.object_elements(day["classes"]))
+        return _labelled(entry["key"], day["date"], objects.otherwise(F.array()))
+
+    only_item = F.when(may_be_grid & (F.array_size("items") == 1), F.get("items", 0))
+    shapes = F.map_values(json_text.members(json_text.outline(only_item)))
+    classes = F.flatten(F.zip_with(F.map_entries("_members"), shapes, of_day))
+    items = F.when(~F.map_contains_key("_members", DETAILS), classes).otherwise(F.col("items"))
+    with_members = compute_once(listed, "_members", json_text.members(only_item))
+    return with_members.withColumn("items", items).drop("_members")
+
+
+def _labelled(label: Column, date: Column, classes: Column) -> Column:
+    """The classes of a grid's day, with its ``week_day`` and ``date`` as further fields."""
+    fields = F.to_json(F.struct(label.alias("week_day"), F.ifnull(date, F.lit("")).alias("date")))
+    return _once(fields, lambda own: F.transform(classes, lambda item: json_text.merged(item, own)))
+
+
 def one_row_per_item(listed: DataFrame) -> DataFrame:
     """Each of a file's ``items`` as JSON text in ``raw``, with its ``pos`` in the file."""
     return listed.select("*", F.posexplode("items").alias("pos", "raw")).drop("items")
@@ -96,7 +172,7 @@ def file_items(files: DataFrame) -> DataFrame:
     A file is a list of items, an object that wraps such a list, or a single item. Invalid files,
     scalars and list elements that are not objects give no rows.
     """
-    return one_row_per_item(_with_item_list(files))
+    return one_row_per_item(_with_item_list(files, unnest_grids=False))
 
 
 def class_items(files: DataFrame) -> DataFrame:
@@ -110,24 +186,4 @@ def class_lists(files: DataFrame) -> DataFrame:
     A grid site's file is a week grid if its only item has no ``details``. That item maps day
     labels to ``{"date": ..., "classes": [...]}``. Each class gets ``week_day`` and ``date`` fields.
     """
-    could_be_grid = belongs_to(GRID) & (F.array_size("items") == 1)
-    only_item = F.when(could_be_grid, F.get("items", 0))
-    listed = compute_once(_with_item_list(files), "_members", json_text.members(only_item))
-    shapes = F.map_values(json_text.members(json_text.outline(only_item)))
-    days = F.zip_with(F.map_entries("_members"), shapes, _grid_day)
-    classes = F.flatten(F.transform(days, _labelled_classes))
-    items = F.when(~F.map_contains_key("_members", DETAILS), classes).otherwise(F.col("items"))
-    return listed.withColumn("items", items).drop("_members")
-
-
-def _grid_day(entry: Column, shape: Column) -> Column:
-    day = json_text.members(entry["value"])
-    date = F.ifnull(day["date"], F.lit(""))
-    labels = F.to_json(F.struct(entry["key"].alias("week_day"), date.alias("date")))
-    has_classes = json_text.members(shape)["classes"].startswith("[")
-    classes = F.when(has_classes, json_text.object_elements(day["classes"])).otherwise(F.array())
-    return F.struct(labels.alias("labels"), classes.alias("classes"))
-
-
-def _labelled_classes(day: Column) -> Column:
-    return F.transform(day["classes"], lambda item: json_text.merged(item, day["labels"]))
+    return _with_item_list(files, unnest_grids=True)

@@ -2,11 +2,17 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
+from slotlake.functions import json_variant
 from slotlake.operators import captures
 from slotlake.operators.items import details, with_item
 from slotlake.operators.quality import field_drift
+from slotlake.queries.inputs import read
 from slotlake.tables import BRONZE, CAPTURE_FILES
-from tests.support import frame, snapshot, values
+from tests.awkward import awkward_tables
+from tests.support import frame, physical_plan, snapshot, values
 
 WHOLE_TEXTS = [
     '[{"title":"A"},{"title":"B"}]',
@@ -54,3 +60,41 @@ def test_a_string_that_holds_a_list_is_no_list(spark):
     rows = frame(spark, BRONZE, [snapshot(id, item=text) for id, text in enumerate(cases)])
     found = with_item(rows).withColumn("details", details())
     assert values(found, "details", order="id") == list(cases.values())
+
+
+UNUSUAL_FILES = {
+    '[{"a": 1, "a": 2}]': ['{"a":1,"a":2}'],
+    '[{"id": 1.0}, {"id": -0.0}]': ['{"id":1.0}', '{"id":-0.0}'],
+    f'{{"items": [{{"id": {"9" * 50}}}]}}': [f'{{"id":{"9" * 50}}}'],
+    r'["{}", "{}", {}]': ["{}"],
+}
+
+
+def test_what_a_variant_would_change_keeps_its_meaning(spark):
+    rows = [{"file_path": f"{n}.json", "content": text} for n, text in enumerate(UNUSUAL_FILES)]
+    listed = captures.class_lists(frame(spark, CAPTURE_FILES, rows))
+    assert values(listed, "items", order="file_path") == list(UNUSUAL_FILES.values())
+
+
+@pytest.mark.parametrize("items", [captures.file_items, captures.class_items])
+def test_variants_and_texts_give_the_same_items(spark, monkeypatch, items):
+    days = '{"z": {"date": 7, "classes": [{"n": 0.25}, 1]}, "m": [], "a": {"classes": [{}]}}'
+    texts = [*CUT_TEXTS, days, '{"details": null, "a": {"classes": [{}]}}', '{"data": null}']
+    rows = [{"file_path": f"{n}/gr-a.json", "content": text} for n, text in enumerate(texts)]
+    files = frame(spark, CAPTURE_FILES, rows + awkward_tables()[CAPTURE_FILES])
+
+    def found():
+        listed = values(items(files), "file_path", "pos", "container", "raw")
+        return {row[:-1]: json.loads(row[-1], parse_float=str, parse_int=str) for row in listed}
+
+    by_variant = found()
+    monkeypatch.setattr(json_variant, "_UNUSUAL", "")
+    assert by_variant == found()
+
+
+def test_a_usual_file_is_parsed_once(spark, test_data):
+    files = read(spark, str(test_data / "sf0.01"), CAPTURE_FILES)
+    assert physical_plan(captures.class_items(files)).count("parseJson") == 1
+    is_usual = json_variant.is_read(json_variant.parse(F.col("content")))
+    valid = captures.file_runs(files).where("is_valid").count()
+    assert captures.with_provenance(files).where(is_usual).count() > 0.8 * valid
