@@ -12,6 +12,7 @@ from slotlake.functions.occupancy import has_counts, remaining_places
 from slotlake.operators.groups import recency, with_previous
 
 CLASS_KEY = ("source", "start_ts", "class_name", "location")
+MIN_AGREEING = 5
 
 
 def readings(snapshots: DataFrame) -> DataFrame:
@@ -51,7 +52,12 @@ def reopened(rows: DataFrame) -> DataFrame:
     )
 
 
-def count_direction(rows: DataFrame, min_classes: int = 5) -> DataFrame:
+def prevails(agreeing: Column, others: Column, min_classes: int = MIN_AGREEING) -> Column:
+    """Whether enough classes' counts move one way to tell what a source's count means."""
+    return agreeing >= F.greatest(F.lit(min_classes), others * 2)
+
+
+def count_direction(rows: DataFrame, min_classes: int = MIN_AGREEING) -> DataFrame:
     """Whether each source's count means ``booked`` or ``free`` places, or is still ``unknown``.
 
     No site says which. But classes fill up over time, so a count of booked places mostly rises
@@ -66,13 +72,10 @@ def count_direction(rows: DataFrame, min_classes: int = 5) -> DataFrame:
         .groupBy("source")
         .agg(F.count_if("rose").alias("rising"), F.count_if("fell").alias("falling"))
     )
-
-    def prevails(side: str, other: str) -> Column:
-        return F.col(side) >= F.greatest(F.lit(min_classes), F.col(other) * 2)
-
+    rising, falling = F.col("rising"), F.col("falling")
     meaning = (
-        F.when(prevails("rising", "falling"), "booked")
-        .when(prevails("falling", "rising"), "free")
+        F.when(prevails(rising, falling, min_classes), "booked")
+        .when(prevails(falling, rising, min_classes), "free")
         .otherwise("unknown")
     )
     return per_source.withColumn("count_means", meaning)
