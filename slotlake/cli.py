@@ -12,25 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.models import anomalies, forecast
-from slotlake.operators import classes, merge, outages
+from slotlake.operators import classes, flow, merge, outages
 from slotlake.operators.bookings import CLASS_KEY
 from slotlake.operators.captures import IMPORT_GIT_SHA
 from slotlake.operators.counts import CountMeaning
 from slotlake.operators.dashboard import Selection
-from slotlake.plans import capture, derived, ingest, maintenance, reporting, silver
+from slotlake.plans import capture, derived, ingest, maintenance, reporting, retraction, silver
 from slotlake.plans.reporting import Report
 from slotlake.session import build_session
 from slotlake.sites import BUILT_IN_SITES, STABLE_GRID
 from slotlake.sources.capture_folder import read_capture_folder
+from slotlake.sources.csv_export import export_classes
 from slotlake.sources.filesystem import Folder
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store
 from slotlake.streaming.alerts import ALERTS, READINGS, start_alerts
 from slotlake.streaming.batches import Published, stream_table
 from slotlake.streaming.imports import start_import
-from slotlake.streaming.silver import DAILY_WINNERS, start_refresh
+from slotlake.streaming.silver import CAPTURE_DAYS, DAILY_WINNERS, start_refresh
 from slotlake.streaming.volume import CAPTURE_VOLUME, COUNTED_ITEMS, start_volume
-from slotlake.tables import BRONZE, PAGES, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER, Table
+from slotlake.tables import BRONZE, PAGES, POLLS, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER, Table
 
 TASKS = {"full": forecast.ENDS_FULL, "fill": forecast.FINAL_FILL}
 REPORTS = (
@@ -115,6 +116,23 @@ def _purge(store: Store, args: Namespace) -> Report:
     return {"purged": maintenance.purge_runs(store, args.prefix)}
 
 
+def _retract(store: Store, args: Namespace) -> Report:
+    """Undo a faulty load: delete its runs and snapshots, and take back what they did to silver."""
+    outcome = retraction.retract_runs(store, F.expr(args.condition), args.as_of, args.sites)
+    return {"taken_back": outcome.classes.where(F.col("action") != merge.UNCHANGED).drop("raw_data")}
+
+
+def _export(store: Store, args: Namespace) -> None:
+    """Write silver as dated CSV files per source, and print their folder."""
+    print(export_classes(store.read(SILVER), args.folder, args.date or args.as_of.date()))
+
+
+def _flow(store: Store, args: Namespace) -> Report:
+    """Count the places that were booked and given back on each day."""
+    polls = _read(store, args.polls, POLLS) if args.polls else store.read(BRONZE)
+    return {"booking_flow": flow.daily_flow(polls)}
+
+
 def _archive(store: Store, args: Namespace) -> Report:
     """Move old runs and their snapshots to another store."""
     archive = Store(store.spark, args.archive)
@@ -130,7 +148,7 @@ def _copy(store: Store, args: Namespace) -> Report:
 
 def _compact(store: Store, _args: Namespace) -> None:
     """Merge small appends, and list the folders that are no longer used."""
-    maintenance.compact(store, DAILY_WINNERS, READINGS, ALERTS, COUNTED_ITEMS)
+    maintenance.compact(store, DAILY_WINNERS, CAPTURE_DAYS, READINGS, ALERTS, COUNTED_ITEMS)
     print(*store.unused_folders(), sep="\n")
 
 
@@ -258,6 +276,13 @@ def _parser() -> ArgumentParser:
         command(without_options)
     command(_purge)("--prefix", default=maintenance.DEMO_RUN_PREFIX)
 
+    command(_retract)("condition", help="SQL that chooses runs, like \"git_sha = 'f3a9c1d'\"")
+    command(_flow)("polls", nargs="?", help="Parquet table of polled counters; default: bronze")
+
+    argument = command(_export)
+    argument("folder")
+    argument("--date", type=date.fromisoformat, help="default: that of --as-of")
+
     argument = command(_archive)
     argument("archive", help="root folder of the archive")
     argument("--before", type=_instant, required=True)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.operators import history, identity, merge, repair
-from slotlake.plans import derived, ingest, maintenance, silver
+from slotlake.plans import derived, ingest, maintenance, retraction, silver
 from slotlake.queries.inputs import AS_OF, read, read_for_parsing, working_copy
+from slotlake.session import work_folder
+from slotlake.sources import csv_export
 from slotlake.sources.folder import TableFolder
 from slotlake.sources.store import Store
 from slotlake.tables import BRONZE, RAW_ITEMS, REFRESH_LOG, RUNS, SILVER, STORED_TABLES
 
 ARCHIVE_BEFORE = datetime(2025, 6, 16, tzinfo=UTC)
+FAULTY_LOAD_DAY = date(2025, 6, 30)
 
 
 def new_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -144,3 +147,20 @@ def copy_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Store.scratch(spark)
     maintenance.copy_tables(TableFolder(spark, data_dir), target)
     return maintenance.describe_tables(target)
+
+
+def retract_capture_runs(
+    spark: SparkSession, data_dir: str, day: date = FAULTY_LOAD_DAY, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Silver after the runs that started on ``day`` are undone, with each row's action."""
+    store = working_copy(spark, data_dir, *STORED_TABLES)
+    return retraction.retract_runs(store, F.to_date("started_at") == day, as_of).classes
+
+
+def export_processed_classes(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date = AS_OF.date()
+) -> DataFrame:
+    """Export silver as dated CSV files per source, and read the files back."""
+    target = target or work_folder(spark, "export")
+    csv_export.export_classes(read(spark, data_dir, SILVER), target, day)
+    return csv_export.read_export(spark, target, day)

@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotlake.operators import estimates, lead_times, observations, studies, trajectories
+from slotlake.operators import estimates, flow, lead_times, observations, studies, trajectories
 from slotlake.plans import reporting
 from slotlake.queries.inputs import read, read_for_parsing
 from slotlake.sites import BUILT_IN_SITES, CARD, MODAL, belongs_to
-from slotlake.tables import BRONZE
+from slotlake.tables import BRONZE, POLLS
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +164,8 @@ def approx_weekly_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fill_by_lead_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of fill by the number of days before the class."""
     return estimates.fill_by_lead_day(read(spark, data_dir, BRONZE))
+
+
+def daily_booking_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that each polled studio's customers booked and gave back, day by day."""
+    return flow.daily_flow(read(spark, data_dir, POLLS))

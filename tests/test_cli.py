@@ -2,11 +2,13 @@
 
 import json
 import logging
+from datetime import date
 
 import pytest
 
 from slotlake.cli import main
 from slotlake.queries.sql import statement
+from slotlake.sources.csv_export import read_export
 from slotlake.sources.store import Store
 from slotlake.tables import SILVER
 from tests.support import assert_matches_sql, at, frame, silver_row, values, write_file
@@ -78,6 +80,20 @@ def test_report_options(spark, command, tmp_path):
     assert values(profile, "location", "avg_availability_pct") == [("Room 4", 75.0)]
 
 
+def test_retract_export_and_flow(spark, command, test_data, tmp_path):
+    data_dir = test_data / "sf0.001"
+    command("copy", data_dir, "--mode", "overwrite")
+    command("retract", "date(started_at) = '2025-06-30'")
+    command("export", tmp_path / "csv")
+    exported = read_export(spark, str(tmp_path / "csv"), date(2025, 7, 2)).drop("file_name")
+    remaining = f"SELECT * EXCLUDE (action) FROM ({statement('retract_capture_runs')})"
+    assert_matches_sql(exported, remaining, data_dir)
+
+    command("--out", tmp_path / "out", "flow", data_dir / "occupancy_polls.parquet")
+    written = spark.read.parquet(f"{tmp_path}/out/booking_flow.parquet")
+    assert_matches_sql(written, statement("daily_booking_flow"), data_dir)
+
+
 def test_an_unknown_site_family_ends_with_a_usage_error(command, capsys):
     with pytest.raises(SystemExit):
         command("capture", "pages", "--family", "unheard-of")
