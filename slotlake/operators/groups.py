@@ -159,7 +159,7 @@ def salted_join(
     Only the lookup rows of such keys are copied. Not for right or full joins, which would repeat
     the lookup's unmatched rows. An empty ``spread_by`` says that the keys of ``rows`` are unique.
     """
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.toNullable()) for name in on))
+    key = F.xxhash64(*(F.col(name).cast(rows.schema.toNullable()[name].dataType) for name in on))
     hot = _hot_keys(rows, key) if spread_by else {}
     if not hot:
         return rows.join(lookup, list(on), how)

@@ -24,6 +24,8 @@ _PROBES_PER_WORD = 28
 # A filter with more keys than this to a word lets too much pass to be worth building.
 _MOST_KEYS_PER_WORD = 32
 
+Regroup = Callable[[DataFrame], DataFrame]
+
 
 def might_match(keys: DataFrame, count: int) -> Column:
     """A condition that all rows with one of the ``count`` ``keys`` meet, and few others do.
@@ -51,36 +53,51 @@ def might_match(keys: DataFrame, count: int) -> Column:
     return F.get(held.scalar(), index).bitwiseAND(mask) == mask
 
 
-def sparse_join(
+def bloom_join(
     table: DataFrame,
     batch: DataFrame,
     on: Sequence[str],
     how: str = "left_semi",
     *,
-    at_most: int | None = None,
+    count: int | None = None,
     spread_by: Sequence[Column | str] = (),
-    regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    regroup: Regroup = lambda rows: rows,
 ) -> DataFrame:
     """An ``inner``, ``left_semi``, ``left`` or ``left_anti`` join of ``table`` with ``batch``.
 
     Rows without a match are hardly ever shuffled. Both sides may be read more than once, so they
-    should be stored. The batch is measured first, unless ``at_most``, a known bound on its
-    :func:`total_bytes`, already allows a broadcast. ``spread_by`` is as in ``salted_join``, and
-    ``regroup`` is applied to just the rows that were shuffled.
+    should be stored. ``count`` is the batch's, if it is known. ``spread_by`` is as in
+    ``salted_join``, and ``regroup`` is applied to just the rows that were shuffled.
     """
-    on, limit = list(on), size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if at_most is None or at_most > max(limit, 0):
-        count, at_most = batch.agg(F.count("*"), total_bytes(*batch.columns)).first()
-    if not at_most:
-        return table.join(batch.limit(0), on, how)
-    if at_most <= limit:
-        return table.join(F.broadcast(batch), on, how)
-
     # Equal values hash alike only if they have the same type.
-    kinds = {name: table.schema[name].dataType.toNullable() for name in on}
+    kinds = {name: table.schema.toNullable()[name].dataType for name in on}
     keys = batch.select(*(batch[name].cast(kind).alias(name) for name, kind in kinds.items()))
-    passes = might_match(keys, count)
-    joined = salted_join(table.where(passes), batch.hint("merge"), on, how, spread_by=spread_by)
+    passes = might_match(keys, batch.count() if count is None else count)
+    joined = regroup(salted_join(table.where(passes), batch, on, how, spread_by=spread_by))
     if how in ("inner", "left_semi"):
-        return regroup(joined)
-    return regroup(joined).unionByName(table.where(~passes), allowMissingColumns=True)
+        return joined
+    return joined.unionByName(table.where(~passes), allowMissingColumns=True)
+
+
+def sparse_join(
+    table: DataFrame,
+    batch: DataFrame,
+    on: Sequence[str],
+    how: str = "left_semi",
+    *,
+    at_most: int | None = None,
+    spread_by: Sequence[Column | str] = (),
+    regroup: Regroup = lambda rows: rows,
+) -> DataFrame:
+    """A broadcast join if ``batch`` is within the session's threshold, else a :func:`bloom_join`.
+
+    The batch is measured first, unless ``at_most``, a known bound on its ``total_bytes``, already
+    allows the broadcast.
+    """
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if at_most is None or at_most > max(limit, 0):
+        count, at_most = batch.agg(F.count("*"), total_bytes(*batch.columns)).first()
+        if at_most > max(limit, 0):
+            options = {"count": count, "spread_by": spread_by, "regroup": regroup}
+            return bloom_join(table, batch.hint("merge"), on, how, **options)
+    return table.join(F.broadcast(batch) if at_most else batch.limit(0), list(on), how)
