@@ -4,6 +4,10 @@ Paragraphs earn points for their length and their commas, and pass them to their
 container's points are discounted by the share of its text that lies in links. The best container
 is kept, with those of its siblings that look like more of the same article.
 
+Names such as ``sidebar`` or ``related`` only lower the points of what they enclose, so the article
+is found whatever its wrappers are called. Inside it, a part is left out if it is plainly named as
+furniture, or if a vaguer name goes with a lack of prose. A kept paragraph keeps all its words.
+
 A page is parsed once and without recursion, so its cost is linear however deeply it nests.
 """
 
@@ -11,8 +15,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,14 +54,18 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
-# Words in a class, id or role that name something other than the article, or the article itself.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disclaimer discussion disqus foot footer gdpr login masthead menu
-    menubar modal nav navbar navigation newsletter notice overlay pager pagination popup promo
-    recommended related replies reply respond search share sharing side sidebar signup skip social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in a class, id or role that name readers' comments, other furniture, or the article itself.
+# The vague ones are as common in the names of an article's own parts.
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads adsense advert advertisement advertising adverts alertdialog aside banner breadcrumb
+    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer footer
+    gdpr login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
+    popup promo sidebar signup sponsor sponsored subscribe toolbar topbar""".split()
+)
+_VAGUE_WORDS = frozenset(
+    """alert discussion foot overlay recommended related search share sharing side skip social
+    widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -69,6 +79,12 @@ _COMMA = re.compile("[,\u060c\u3001\uff0c]")
 # The shares of a paragraph's points that go to its container and to the next ancestors.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
+# What is left of the points inside an element with a vague name, or with that of furniture.
+_VAGUE_WEIGHT = 0.25
+_FURNITURE_WEIGHT = 0.02
+# Before that discount, it takes this score to be an article under the name of furniture.
+_MISNAMED_ARTICLE_SCORE = 10
+_MOST_LEVELS_TO_A_TWIN = 3
 _CONTENT_BONUS = 2.0
 _TITLED_ARTICLE_BONUS = 20.0
 _SIBLING_SHARE = 0.2
@@ -96,14 +112,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = _Page(html)
-    _mark_furniture(page.elements)
-    blocks = [block for block in page.blocks if not block.element.is_dropped]
+    _weigh(page.elements)
+    blocks = [block for block in page.blocks if block.element.weight]
     if not blocks:
         return ""
     _score(page.elements, blocks)
-    best = _best_container(page.elements)
-    if best.score > 0:
-        _keep(page.elements, best)
+    top = max(page.elements, key=lambda each: (each.score, each.points))
+    is_misnamed = top.weight <= _FURNITURE_WEIGHT
+    if top.score <= is_misnamed * top.weight * _MISNAMED_ARTICLE_SCORE:
+        return ""
+    best = _widened(page.elements, top)
+    _keep(page.elements, best, top)
     kept = [block for block in blocks if block.element.is_kept]
     # A heading after the article belongs to whatever was left out there.
     while kept and kept[-1].element.tag in _HEADINGS and kept[-1].element.parent is best.parent:
@@ -117,17 +136,30 @@ class _Element:
     parent: _Element | None
     names: frozenset[str] = frozenset()
     css: str | None = None
-    is_dropped: bool = False
+    id_words: frozenset[str] = frozenset()
+    heading: str | None = None
+    # The discount for its own tag and names, and that together with those of its ancestors.
+    own_weight: float = 1.0
+    weight: float = 1.0
     is_kept: bool = False
     in_article: bool = False
     holds_article: bool = False
     holds_main: bool = False
-    holds_heading: bool = False
     all_chars: int = 0
     chars: int = 0
+    prose_chars: int = 0
     link_chars: int = 0
     links: int = 0
     points: float = 0.0
+    # The highest score of the element or of any inside it.
+    peak: float = 0.0
+
+    def lineage(self) -> Iterator[_Element]:
+        """The element itself, and then its ancestors."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
     @property
     def link_density(self) -> float:
@@ -166,6 +198,9 @@ class _Page(HTMLParser):
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._link_chars = 0
+        # The depths of open inline elements that are named as furniture, and any text outside them.
+        self._inline_furniture: list[int] = []
+        self._has_own_text = False
 
         self.feed(shorten_references(html))
         # Closing would show a tag or comment that the page ends inside as text.
@@ -183,15 +218,13 @@ class _Page(HTMLParser):
         if tag in _VOID:
             return
         values = {name: value or "" for name, value in attrs}
-        if "id" in values and (tag in _HEADINGS or element.tag in _HEADINGS):
-            # A heading's anchor repeats its wording, which says nothing of its part in the page.
-            del values["id"]
-        names = _names(values)
         is_shown = is_shown and tag not in _UNSEEN and not _is_hidden(values)
+        names = _words(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
         if tag in _BLOCKS:
-            self.elements.append(element := _Element(tag, element, names, values.get("class")))
-        elif not self._depths["pre"] and not self._depths["code"]:
-            is_shown = is_shown and names.isdisjoint(_FURNITURE_WORDS)
+            element = _Element(tag, element, names, values.get("class"), _words(values.get("id", "")))
+            self.elements.append(element)
+        elif not (names.isdisjoint(_FURNITURE_WORDS) or self._depths["pre"] or self._depths["code"]):
+            self._inline_furniture.append(len(self._open))
         element.links += tag == "a"
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element, is_shown))
@@ -205,12 +238,14 @@ class _Page(HTMLParser):
                 # An inline element that ends inside a later block leaves that block open.
                 self._depths[tag].pop()
                 self._open[depth] = ("", element, is_shown)
+                self._end_inline_furniture(depth)
         elif tag in ("p", "br"):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
         if self._open[-1][2]:
             self._text.append(data)
+            self._has_own_text |= not (self._inline_furniture or data.isspace())
             if self._depths["a"]:
                 self._link_chars += len("".join(data.split()))
 
@@ -238,21 +273,27 @@ class _Page(HTMLParser):
             if tag:
                 self._depths[tag].pop()
             self._open.pop()
+        self._end_inline_furniture(depth)
+
+    def _end_inline_furniture(self, depth: int) -> None:
+        while self._inline_furniture and self._inline_furniture[-1] >= depth:
+            self._inline_furniture.pop()
 
     def _end_block(self) -> None:
-        if self._text and (words := "".join(self._text).split()):
+        if self._has_own_text and (words := "".join(self._text).split()):
             text, element = " ".join(words), self._open[-1][1]
             self.blocks.append(_Block(element, text, len(text) - len(words) + 1, self._link_chars))
             element.all_chars += len(text)
-        self._text, self._link_chars = [], 0
+            if element.tag in _HEADINGS:
+                element.heading = text
+        self._text, self._link_chars, self._has_own_text = [], 0, False
 
 
-def _names(attributes: dict[str, str]) -> frozenset[str]:
-    """The words of an element's class, id and role, without switches such as ``has-sidebar``."""
-    if not attributes:
+def _words(names: str) -> frozenset[str]:
+    """The words of a class, id or role, without switches such as ``has-sidebar``."""
+    if not names.strip():
         return frozenset()
-    text = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(_LAYOUT_CLASS.sub("", text)))
+    return frozenset(word.lower() for word in _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names)))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -263,36 +304,50 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     )
 
 
-def _mark_furniture(elements: list[_Element]) -> None:
-    """Drop menus, adverts, comments and the like before scoring, as they may hold long prose.
-
-    A form or an oddly named wrapper stays if it holds the ``main`` element, or the title and most
-    of the page. A header stays only inside an article, where it holds the title.
-    """
+def _weigh(elements: list[_Element]) -> None:
+    """Discount menus, adverts, comments and the like, which may hold more prose than the article."""
     for element in reversed(elements[1:]):
+        parent = element.parent
         element.holds_article |= element.tag in ("h1", "main")
-        element.parent.holds_article |= element.holds_article
+        parent.holds_article |= element.holds_article
         element.holds_main |= element.tag == "main"
-        element.parent.holds_main |= element.holds_main
-        element.parent.holds_heading |= element.holds_heading or element.tag in _HEADINGS
-        element.parent.all_chars += element.all_chars
+        parent.holds_main |= element.holds_main
+        parent.heading = element.heading or parent.heading
+        parent.all_chars += element.all_chars
     for element in elements[1:]:
-        parent = element.parent
-        element.in_article = parent.in_article or parent.is_named_content
-        is_header = element.tag == "header" or "header" in element.names
-        is_suspect = element.tag == "form" or not element.names.isdisjoint(_FURNITURE_WORDS)
-        is_wrapper = element.holds_main or (
-            element.holds_article and 2 * element.all_chars > elements[0].all_chars
-        )
-        holds_title = (element.in_article and element.holds_article) or (
-            parent.tag == "article" and element.holds_heading and not parent.holds_article
-        )
-        element.is_dropped = (
-            parent.is_dropped
-            or element.tag in _FURNITURE
-            or (is_header and not holds_title)
-            or (is_suspect and not is_wrapper)
-        )
+        if element.id_words and not _is_anchor(element):
+            element.names |= element.id_words
+        element.in_article = element.parent.in_article or element.parent.is_named_content
+        element.own_weight = _own_weight(element, 2 * element.all_chars > elements[0].all_chars)
+        element.weight = element.own_weight * element.parent.weight
+
+
+def _is_anchor(element: _Element) -> bool:
+    """Whether an id only repeats the first heading, which says nothing of its part in the page."""
+    wording = _words((element.heading or "").lower())
+    repeats = element.id_words & wording >= element.id_words & (_FURNITURE_WORDS | _VAGUE_WORDS)
+    is_topic = element.id_words.isdisjoint(_COMMENT_WORDS | _CONTENT_WORDS)
+    return element.tag in _HEADINGS or (repeats and is_topic and element.parent.tag != "body")
+
+
+def _own_weight(element: _Element, holds_most_text: bool) -> float:
+    parent, names = element.parent, element.names
+    if element.tag in _FURNITURE:
+        return 0.0
+    if element.holds_main or (element.holds_article and holds_most_text):
+        return 1.0
+    if element.tag == "header" or "header" in names:
+        is_inside = element.in_article or parent.tag == "section"
+        is_subheading = not (element.holds_article or element.links or parent.tag == "body")
+        if not (element.heading and (is_inside or is_subheading)):
+            return _FURNITURE_WEIGHT
+    if element.tag == "form":
+        return _VAGUE_WEIGHT if element.heading and holds_most_text else _FURNITURE_WEIGHT
+    if not names.isdisjoint(_FURNITURE_WORDS):
+        classes = map(_words, (element.css or "").split())
+        is_content_too = any(len(own) > 1 and own <= _CONTENT_WORDS for own in classes)
+        return _VAGUE_WEIGHT if is_content_too else _FURNITURE_WEIGHT
+    return 1.0 if names.isdisjoint(_VAGUE_WORDS) else _VAGUE_WEIGHT
 
 
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
@@ -300,49 +355,77 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
         container = block.element
         container.chars += block.chars
         container.link_chars += block.link_chars
+        if container.tag not in _HEADINGS:
+            container.prose_chars += block.chars
         size = len(block.text)
         points = (1 + len(_COMMA.findall(block.text))) * min(size / _FULL_PARAGRAPH_CHARS, 1)
-        points += min(size / 100, 3)
+        points = (points + min(size / 100, 3)) * container.weight
         if container.tag in _PARAGRAPHS:
             container = container.parent
-        for share in _ANCESTOR_SHARES:
-            container.points += share * points
-            if not (container := container.parent):
-                break
+        for share, ancestor in zip(_ANCESTOR_SHARES, container.lineage()):
+            ancestor.points += share * points
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.links += element.links
+        parent = element.parent
+        element.peak = max(element.peak, element.score)
+        parent.peak = max(parent.peak, element.peak)
+        if element.own_weight > _FURNITURE_WEIGHT:
+            parent.chars += element.chars
+            parent.prose_chars += element.prose_chars
+            parent.link_chars += element.link_chars
+            parent.links += element.links
 
 
-def _best_container(elements: list[_Element]) -> _Element:
-    """The highest scorer, widened to the ``article`` element that it is a part of.
+def _widened(elements: list[_Element], top: _Element) -> _Element:
+    """The part of the page that the highest scorer stands for, and whose siblings matter.
 
-    A list or quotation is a part of its container. Wrappers that add no text are climbed too,
-    since the siblings that matter are theirs.
+    That is the ``article`` element around it, if there is one. Otherwise it is the branch on which
+    it parts from a strong twin, with any wrappers that add no prose. A list or quotation is a part
+    of its container.
     """
-    best = ancestor = max((each for each in elements if each.points), key=lambda each: each.score)
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    widest = ancestor or best
+    article = next((each for each in top.lineage() if each.tag == "article"), None)
+    widest = article or _branch_beside_twins(elements, top)
     while widest.parent and widest.tag != "article":
-        if widest.tag in _CONTAINERS and widest.parent.chars > widest.chars:
+        adds_prose = widest.parent.prose_chars != widest.prose_chars
+        adds_second_heading = widest.heading and widest.parent.chars > widest.chars
+        if widest.tag in _CONTAINERS and (adds_prose or adds_second_heading):
             break
         widest = widest.parent
-    widest.points = max(widest.points, best.points)
+    widest.peak = top.score
     return widest
 
 
-def _keep(elements: list[_Element], best: _Element) -> None:
-    """Keep the best container and its like siblings, without the lists of links inside them."""
+def _branch_beside_twins(elements: list[_Element], top: _Element) -> _Element:
+    """The highest ancestor that has a sibling with a strong container in just the same place."""
+    path, widest = list(islice(top.lineage(), _MOST_LEVELS_TO_A_TWIN + 1)), 0
+    for twin in elements:
+        if twin.tag == top.tag and twin.score >= _SIBLING_SHARE * top.score:
+            for level, (own, other) in enumerate(zip(path, twin.lineage())):
+                if own is other:
+                    widest = max(widest, level - 1)
+                if own is other or (own.tag, own.css) != (other.tag, other.css):
+                    break
+    return path[widest]
+
+
+def _keep(elements: list[_Element], best: _Element, top: _Element) -> None:
+    """Keep the best container and its like siblings, without the furniture inside them."""
+    around_top = set(top.lineage())
     for element in elements:
         if element is best:
             element.is_kept = True
         elif element.parent is best.parent:
-            element.is_kept = _continues(element, best)
+            element.is_kept = _is_text(element) and _continues(element, best)
         elif element.parent and element.parent.is_kept:
-            is_menu = element.links > 1 and element.link_density >= _MENU_LINK_DENSITY
-            element.is_kept = element.tag in _PARAGRAPHS or not is_menu
+            element.is_kept = element in around_top or _is_text(element)
+
+
+def _is_text(part: _Element) -> bool:
+    """Whether something within or beside the article's container belongs to its text."""
+    if part.own_weight == _VAGUE_WEIGHT:
+        has_prose = part.prose_chars >= _SIBLING_CHARS or bool(part.heading and not part.links)
+        return has_prose and part.link_density <= _SIBLING_LINK_DENSITY
+    is_menu = part.links > 1 and part.link_density >= _MENU_LINK_DENSITY
+    return part.own_weight == 1 and (part.tag in _PARAGRAPHS or not is_menu)
 
 
 def _continues(sibling: _Element, best: _Element) -> bool:
@@ -362,4 +445,4 @@ def _continues(sibling: _Element, best: _Element) -> bool:
 
 
 def _is_rival(sibling: _Element, best: _Element) -> bool:
-    return sibling.score >= _SIBLING_SHARE * best.score
+    return sibling.peak >= _SIBLING_SHARE * best.peak

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from slotlake.llm import queries
-from slotlake.llm.main_text import extract_main_text, main_text
+from slotlake.llm.main_text import _Page, _score, extract_main_text, main_text
 from tests.llm.corpus import PAGES, prose, sample_table, with_clashes
 from tests.support import frame, physical_plan, values
 
@@ -48,6 +48,13 @@ LAYOUTS = {
         <article><header><h2>Title</h2></header>{BODY}</article>""",
     "unnamed replies": f"""<article><h1>Title</h1>{BODY}</article>
         <div><h3>9 thoughts</h3>{f'<p>{OTHER}</p>' * 9}</div>""",
+    "a body to share": f"""<article><h1>Title</h1><div class="entry-content share-this">{BODY}</div>
+        <div class=share>Share this: <a href=/m>Mail</a></div><span class=ad>Buy now</span>
+        <section id=comments><h2>Comments</h2>{f'<p>{OTHER}</p>' * 9}</section></article>""",
+    "a misleading wrapper": f"""<div class=content-sidebar-wrap><div><h2>Title</h2>{BODY}</div>
+        <div class=sidebar><p>{OTHER}</p></div></div>""",
+    "a page-wide form": f"""<form><div class=menu>Menu</div><div><h2>Title</h2>{BODY}</div></form>
+        <div>Made in 2025</div>""",
 }
 
 
@@ -56,6 +63,60 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Title", ONE, TWO, THREE]
 
 
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section id={0}><h2>{1}</h2><p>{2}</p></section>",
+        "<section class={0}><h2>{1}</h2><p>{2}</p></section>",
+        "<section><header><h2>{1}</h2></header><p>{2}</p></section>",
+        "<div><h2>{1}</h2><div><p>{2}</p></div></div>",
+        "<div class=part><div class=part-header><h2>{1}</h2></div><div><div>{2}</div></div></div>",
+    ],
+)
+@pytest.mark.parametrize("wrapper", ["article", "div", "body"])
+def test_every_section_of_an_article_is_kept(wrapper, section):
+    parts = {"Related work": ONE, "Discussion": TWO, "Binary search": THREE}
+    body = "".join(section.format(h.lower().replace(" ", "-"), h, text) for h, text in parts.items())
+    page = f"<nav>{LINKS}</nav><{wrapper}><h1>Title</h1>{body}</{wrapper}><footer>{OTHER}</footer>"
+    assert main_text(page).split("\n") == ["Title", *sum(parts.items(), ())]
+
+
+def test_scores_match_a_plain_recursive_scorer():
+    random = Random(0)
+
+    def grow(depth):
+        """A division as a list of divisions and of paragraphs, which are (text, linked text)."""
+        paragraphs = [(prose(random, random.randint(1, 80)), prose(random, n)) for n in (0, 0, 9)]
+        divisions = [grow(depth - 1) for _ in range(2 if depth else 0)]
+        return random.sample(paragraphs + divisions, random.randint(1, 3))
+
+    def markup(node):
+        if isinstance(node, tuple):
+            return "<p>{} <a>{}</a></p>".format(*node)
+        return f"<div>{''.join(map(markup, node))}</div>"
+
+    def below(node, distance=-1):
+        if isinstance(node, tuple):
+            return [(" ".join(node).strip(), node[1], distance)]
+        return [found for child in node for found in below(child, distance + 1)]
+
+    def scores(node):
+        if isinstance(node, tuple):
+            return []
+        shares, points = [1, 1 / 2, 1 / 6, 1 / 9, 1 / 12, 0, 0, 0], 0
+        for text, _, distance in below(node):
+            own = (1 + text.count(",")) * min(len(text) / 25, 1) + min(len(text) / 100, 3)
+            points += own * shares[distance]
+        chars, linked = (sum(len(row[n].replace(" ", "")) for row in below(node)) for n in (0, 1))
+        return [points * (1 - linked / chars), *(score for child in node for score in scores(child))]
+
+    for _ in range(40):
+        page = _Page(markup(tree := grow(7)))
+        _score(page.elements, page.blocks)
+        found = [element.score for element in page.elements if element.tag == "div"]
+        assert found == pytest.approx(scores(tree))
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -70,8 +131,17 @@ def test_only_the_article_is_kept(layout):
         ("<![if x]><p>odd</p></div></span>", "odd"),
         ("<nav>Menu</nav><footer>End</footer>", ""),
         (f"<ul>{LINKS}</ul>", ""),
+        ("<div class=cookie-notice>We use cookies, like everyone else.</div>", ""),
+        (
+            "<p>The <span class=search-hit>cure</span> was <a class='related ad'>not</a> approved",
+            "The cure was not approved",
+        ),
+        (
+            "<article><h1>Baking</h1><section id=cookies><h2>Cookies</h2><p>Use butter.</article>",
+            "Baking\nCookies\nUse butter.",
+        ),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_text_and_broken_markup(page, text):
     assert main_text(page) == text
