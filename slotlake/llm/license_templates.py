@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# Stands for the license of a template that is followed by an SPDX expression.
+NAMED_NEXT = "(the licenses named next)"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -75,7 +78,7 @@ _UNLICENSE_GRANT = "This is free and unencumbered software released into the pub
 
 BUILT_IN_TEMPLATES = (
     *(Template(id, f"under {name}") for id, names in _NAMES.items() for name in names),
-    *(Template(id, f"SPDX-License-Identifier: {id}") for id in _NAMES),
+    Template(NAMED_NEXT, "SPDX-License-Identifier:"),
     Template("MIT", _MIT_GRANT),
     Template("ISC", _ISC_GRANT),
     Template("BSD-2-Clause", _BSD_GRANT),

@@ -2,10 +2,11 @@
 
 A block of text that holds a notice compresses better when the compressor already knows that
 notice. So each block around a cue word is compressed with the templates as raw Zstandard
-dictionaries, and they are ranked by the bytes that they save. Compression cannot tell "version 2"
-from "version 3", and what it saves on a short notice is within its noise. So no saving is too
-small: every template of which the block has enough words is aligned with it word by word, and
-confirmed or refused by the exact differences.
+dictionaries, and they are ranked by the bytes that they save. In that order they are aligned with
+the block word by word, and the first that the exact differences confirm claims its words.
+
+Compression cannot tell "version 2" from "version 3", and what it saves on a short notice is within
+its noise. So no saving is too small: the ranking is followed down while words are unclaimed.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.llm.batches import with_measures
-from slotlake.llm.license_templates import BUILT_IN_TEMPLATES, Template
+from slotlake.llm.license_templates import BUILT_IN_TEMPLATES, NAMED_NEXT, Template
 
 # Every notice has one of these. The pattern must suit both Python and RE2, and ignores case.
 CUES = r"licen[cs]|copyright|permission|redistribut|reserved|public\W+domain|\bcc\W+by\b|\bcc0\b"
@@ -38,6 +40,12 @@ _NEGATION = re.compile(r"(?:\bnot|\bnever|\bno longer|n't)(?: \w+){0,2} $", re.I
 
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 
+# The first and each further license of an SPDX expression, with any exception to it.
+_SPDX_ID = r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?"
+_SPDX_LICENSE = rf"({_SPDX_ID})(?:[ \t]+(?-i:WITH)[ \t]+({_SPDX_ID}))?"
+_SPDX_FIRST = re.compile(rf"[ \t]*:[ \t(]*{_SPDX_LICENSE}", re.IGNORECASE)
+_SPDX_FURTHER = re.compile(rf"[ \t)]+(?-i:AND|OR)[ \t(]+{_SPDX_LICENSE}", re.IGNORECASE)
+
 # Lower levels parse greedily, which makes the saving on a short notice erratic.
 _LEVEL = 12
 # The words that a block has beyond those of an unchanged notice.
@@ -76,7 +84,8 @@ def scan_licenses(
     ``notices`` holds each :class:`Notice` in text order. ``licenses`` holds the sorted ids of
     those that are not doubtful. Both replace columns of the same name, depend on the text alone,
     and are empty if it is null or empty. Case, punctuation and line breaks do not count as
-    differences. Of templates that fit the same words equally well, the first wins.
+    differences. Of templates that save the same, the first wins. An SPDX tag gives one notice for
+    each whole identifier in its expression.
     """
     scanner = Scanner(templates, cues, min_similarity)
 
@@ -102,12 +111,19 @@ class _Match:
     missing: list[str]
     added: list[str]
 
+    @property
+    def is_confirmed(self) -> bool:
+        """Whether the words in which it differs leave its meaning alone."""
+        differing = self.missing + self.added
+        return not any(word in _DECISIVE_WORDS or word[0].isdigit() for word in differing)
+
 
 class Scanner:
     """Finds the notices of single texts."""
 
     def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float) -> None:
         self._ids = [template.license_id for template in templates]
+        self._spellings = {id.lower(): id for id in self._ids}
         self._words = [_WORD.findall(template.text.lower()) for template in templates]
         self._cue = re.compile(cues, re.IGNORECASE)
         self._allowed = [int(len(words) * (1 - min_similarity) + 1e-9) for words in self._words]
@@ -116,20 +132,29 @@ class Scanner:
         self._compressors: list[zstandard.ZstdCompressor] = []
 
     def scan(self, text: str) -> list[Notice]:
-        """The notices of a text. Where matches overlap, that with the most agreeing words wins."""
+        """The notices of a text. Words that no template is confirmed in may get a doubtful one."""
         spans = [word.span() for word in _WORD.finditer(text)]
-        matches = []
+        ranking = []
         for first, end in self._blocks(self._cue_positions(text, spans), len(spans)):
             block = [text[left:right].lower() for left, right in spans[first:end]]
-            for template, saved in self.rank(block):
-                matches += self._align(template, saved, block, first)
+            ranking += [(template, saved, block, first) for template, saved in self.rank(block)]
+        ranking.sort(key=lambda entry: -entry[1])
 
-        notices, is_claimed = [], np.zeros(len(spans), bool)
-        for match in sorted(matches, key=self._best_first):
+        notices, unconfirmed, is_claimed = [], [], np.zeros(len(spans), bool)
+
+        def claim(match: _Match) -> None:
             if not is_claimed[match.first : match.end].any():
                 is_claimed[match.first : match.end] = True
-                notices.append(self._notice(match, text, spans))
-        return sorted(notices, key=lambda notice: notice.start)
+                notices.extend(self._named(self._notice(match, text, spans), text))
+
+        for template, saved, block, first in ranking:
+            unclaimed = compress(block, ~is_claimed[first : first + len(block)])
+            if self._may_hold(set(unclaimed), template):
+                for match in sorted(self._align(template, saved, block, first), key=_closest_first):
+                    (claim if match.is_confirmed else unconfirmed.append)(match)
+        for match in unconfirmed:
+            claim(match)
+        return list(_outermost(notices))
 
     def rank(self, words: list[str]) -> list[tuple[int, int]]:
         """The numbers of the templates that a block may hold and the bytes they save, most first.
@@ -145,10 +170,13 @@ class Scanner:
         candidates = [
             (number, size - len(primed.compress(block)))
             for number, primed in enumerate(self._compressors)
-            if sum(word not in present for word in self._words[number]) <= self._allowed[number]
+            if self._may_hold(present, number)
         ]
         return sorted(candidates, key=lambda candidate: -candidate[1])
 
+    def _may_hold(self, present: set[str], template: int) -> bool:
+        return sum(word not in present for word in self._words[template]) <= self._allowed[template]
+
     def _cue_positions(self, text: str, spans: list[tuple[int, int]]) -> list[int]:
         ends = [end for _, end in spans]
         return [bisect_right(ends, cue.start()) for cue in self._cue.finditer(text)]
@@ -181,21 +209,39 @@ class Scanner:
             edits = int(distances[-1, end])
             yield _Match(template, saved, offset + first, offset + end, edits, missing, added)
 
-    def _best_first(self, match: _Match) -> tuple[int, ...]:
-        size = len(self._words[match.template])
-        return 2 * match.edits - size, match.edits, match.template, match.first - match.end
+    def _named(self, notice: Notice, text: str) -> Iterator[Notice]:
+        """The notice itself, or after an SPDX tag one for each license that follows it."""
+        if notice.license_id != NAMED_NEXT:
+            yield notice
+            return
+        named = _SPDX_FIRST.match(text, notice.end)
+        while named:
+            parts = (self._spellings.get(part.lower(), part) for part in named.groups() if part)
+            yield replace(notice, license_id=" WITH ".join(parts), end=named.end())
+            named = _SPDX_FURTHER.match(text, named.end())
 
     def _notice(self, match: _Match, text: str, spans: list[tuple[int, int]]) -> Notice:
         start, end = spans[match.first][0], spans[match.end - 1][1]
-        is_doubtful = _NEGATION.search(text[spans[max(match.first - 4, 0)][0] : start]) or any(
-            word in _DECISIVE_WORDS or word[0].isdigit() for word in match.missing + match.added
-        )
+        is_negated = _NEGATION.search(text[spans[max(match.first - 4, 0)][0] : start])
+        is_doubtful = is_negated or not match.is_confirmed
         verdict = "doubtful" if is_doubtful else "variant" if match.edits else "exact"
         similarity = 1 - match.edits / len(self._words[match.template])
         id, saved = self._ids[match.template], match.saved_bytes
         return Notice(id, start, end, saved, similarity, verdict, match.missing, match.added)
 
 
+def _outermost(notices: list[Notice]) -> Iterator[Notice]:
+    """The notices in text order, without any that is only a part of an SPDX identifier."""
+    last = None
+    for notice in sorted(notices, key=lambda notice: notice.start):
+        if not (last and last.start < notice.start < last.end):
+            yield (last := notice)
+
+
+def _closest_first(match: _Match) -> tuple[int, int]:
+    return match.edits, match.first - match.end
+
+
 def _as_bytes(words: list[str]) -> bytes:
     # Zstandard looks for no match in the last few bytes, hence the filling.
     return f" {' '.join(words)} ########".encode()

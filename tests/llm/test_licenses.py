@@ -1,12 +1,15 @@
 """Notices planted in made-up prose."""
 
+import re
 from random import Random
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
-from slotlake.llm import queries
-from slotlake.llm.license_templates import BUILT_IN_TEMPLATES, Template
+from slotlake.llm import licenses, queries
+from slotlake.llm.license_templates import BUILT_IN_TEMPLATES, NAMED_NEXT, Template
 from slotlake.llm.licenses import CUES, Scanner, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_table, with_clashes
 from tests.support import physical_plan, values
@@ -14,11 +17,14 @@ from tests.support import physical_plan, values
 SCANNER = Scanner(BUILT_IN_TEMPLATES, CUES, min_similarity=0.8)
 MIT_GRANT = next(t.text for t in BUILT_IN_TEMPLATES if t.text.startswith("Permission is hereby"))
 RESERVED = "LicenseRef-All-Rights-Reserved"
+WORDED = [template for template in BUILT_IN_TEMPLATES if template.license_id != NAMED_NEXT]
+TAGGED = [Template(t.license_id, f"SPDX-License-Identifier: {t.license_id}") for t in WORDED]
+BSD_3_GRANT = next(t.text for t in WORDED if "endorse" in t.text)
 
 
 def test_every_template_is_found_wherever_it_stands():
     random = Random(0)
-    for template in BUILT_IN_TEMPLATES * 20:
+    for template in (WORDED + TAGGED) * 20:
         before, after = (prose(random, random.choice([0, 3, 200])) for _ in range(2))
         text = f"🔥 {before} {template.text.upper()} {after}"
         [notice] = SCANNER.scan(text)
@@ -52,6 +58,52 @@ def test_the_right_template_saves_the_most():
     assert SCANNER.rank(prose(Random(0), 80).split()) == []
 
 
+def plain_ranking(text):
+    """Every template's saving on a whole text, from Zstandard alone, most first."""
+
+    def spaced(text):
+        return f" {' '.join(re.findall(r'[0-9]+(?:[.][0-9]+)+|[a-z0-9]+', text.lower()))} ".encode()
+
+    def size(known):
+        known = known and zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(12, known, write_content_size=False)
+        return len(compressor.compress(spaced(text) + b"#" * 8))
+
+    savings = [(t.license_id, size(None) - size(spaced(t.text))) for t in BUILT_IN_TEMPLATES]
+    return sorted(savings, key=lambda saving: -saving[1])
+
+
+def test_a_full_grant_goes_to_the_top_of_a_plain_ranking():
+    for grant in (template.text for template in WORDED if len(template.text) > 150):
+        [notice] = SCANNER.scan(grant)
+        assert (notice.license_id, notice.saved_bytes) == plain_ranking(grant)[0]
+
+
+def test_the_ranking_chooses_between_templates_that_are_both_confirmed(monkeypatch):
+    # The three-clause grant holds the two-clause one word for word.
+    assert [notice.license_id for notice in SCANNER.scan(BSD_3_GRANT)] == ["BSD-3-Clause"]
+    random = Random(0)
+    erratic = SimpleNamespace(compress=lambda _: bytes(random.randrange(999)))
+    monkeypatch.setattr(licenses, "_compressor", lambda _: erratic)
+    blind = Scanner(BUILT_IN_TEMPLATES, CUES, min_similarity=0.8)
+    assert "BSD-2-Clause" in {blind.scan(BSD_3_GRANT)[0].license_id for _ in range(20)}
+
+
+@pytest.mark.parametrize(
+    ("expression", "ids"),
+    [
+        ("MIT-0 */", ["MIT-0"]),
+        ("GPL-3.0-or-later.\nOR SO", ["GPL-3.0-or-later"]),
+        ("mit OR Apache-2.0 or so", ["MIT", "Apache-2.0"]),
+        ("(ISC AND GPL-2.0+ WITH Bison-exception-2.2)", ["ISC", "GPL-2.0+ WITH Bison-exception-2.2"]),
+        ("\nMIT", []),
+    ],
+)
+def test_an_spdx_expression_counts_whole(expression, ids):
+    notices = SCANNER.scan(f"// SPDX-License-Identifier: {expression}")
+    assert [(notice.license_id, notice.verdict) for notice in notices] == [(id, "exact") for id in ids]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
