@@ -79,7 +79,7 @@ class Plan:
         taken = self.schedule.groupBy("row").agg(
             F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
-        return self.rows.join(taken, "row", "left").select(
+        return self.rows.join(taken.hint("merge"), "row", "left").select(
             "row.document.doc_id",
             "size",
             "source_size",
@@ -108,7 +108,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return (
         docs.withColumn(key, F.struct("source", document_key().alias("document")))
         .dropDuplicates([key])
-        .join(copies, key)
+        .join(copies.hint("merge"), key)
         .withColumns({"text": text} | {name: F.col(copy)[name] for name in place})
         .drop(key, copy)
         .repartition("shard")
@@ -145,9 +145,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Plan:
     )
     local_order = F.xxhash64(F.lit(recipe.seed), "row", "epoch")
     position = F.row_number().over(Window.partitionBy("shard").orderBy(local_order, "row", "epoch"))
+    # The blocks grow with the corpus, but come from so few rows that Spark would broadcast them.
+    placed = _shards_of_blocks(sources, shards, recipe.seed).hint("merge")
     schedule = (
         _copies_in_blocks(rows, recipe)
-        .join(_shards_of_blocks(sources, shards, recipe.seed), ["source_no", "block"])
+        .join(placed, ["source_no", "block"])
         .select("row", "size", "taken", "epoch", "shard", (position - 1).alias("position"))
     )
     return Plan(sources.drop("source_no"), rows.drop("source_no"), schedule)

@@ -1,6 +1,7 @@
 """Targets, the splitting tree and the mix itself."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -96,6 +97,14 @@ def test_very_many_sources_are_mixed_without_a_broadcast(cluster_like):
     assert_usage(records(usage), records(docs), whole_documents=False)
 
 
+def test_millions_of_blocks_are_not_broadcast_at_the_usual_threshold(spark):
+    docs = documents(spark, ["w " * 500_000] * 4, source=["a", "a", "b", "c"])
+    plan = plan_mix(docs, Recipe((5, 2, 1), budget=1.5, max_epochs=2, block_words=1))
+    assert plan.sources.agg(F.sum("quota")).first()[0] >= 3_000_000
+    joins = re.findall(r"(\w+Join) \[([^\]]*)\]", physical_plan(plan.usage()))
+    assert {kind for kind, keys in joins if re.search("block#|row#", keys)} == {"SortMergeJoin"}
+
+
 def test_a_budget_beyond_the_weighted_sources_uses_them_up(spark):
     docs = documents(spark, ["a b c", "d e", "f"], source=["x", None, "unnamed"])
     plan = plan_mix(docs, Recipe({"x": 0.1, None: 0.7}, budget=9, max_epochs=2))
