@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotlake.llm.columns import or_empty
+from slotlake.llm.columns import columns_of, or_empty
 from slotlake.llm.warc_format import (
     FormatError,
     Frame,
@@ -33,7 +33,7 @@ from slotlake.llm.warc_format import (
     read_frames,
     split_archive,
 )
-from slotlake.operators.frames import shuffle_partitions
+from slotlake.operators.frames import shuffle_partitions, unused_name
 from slotlake.operators.groups import lookup_join, salted_join
 from slotlake.session import checkpoint, size_setting
 from slotlake.sources.filesystem import Folder
@@ -165,19 +165,19 @@ def archive_parts(archives: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the ``payload_bytes`` of its response, and as ``refers_to`` its page.
 
-    Both are null if the response is not among ``records``, which are read more than once.
+    Both are null if the response is not among ``records``, which are read more than once. A column
+    named ``refers_to`` is replaced; all others stay, whatever they are called.
     """
-    responses = (
-        records.where("record_type = 'response'")
-        .groupBy(F.col("record_id").alias("_response"))
-        .agg(F.min("page_id").alias("_page_id"), F.min("payload_bytes").alias("_bytes"))
-    )
+    key, found = unused_name(records, "_response_id"), unused_name(records, "_response")
+    facts = F.struct(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("bytes"))
+    responses = records.where("record_type = 'response'").groupBy("record_id").agg(facts)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = records.where(is_revisit).withColumn("_response", F.col("refers_to_record"))
-    resolved = salted_join(revisits, responses, ["_response"], "left", spread_by=["record_id"])
+    revisits = records.where(is_revisit).withColumn(key, F.col("refers_to_record"))
+    resolved = salted_join(
+        revisits, responses.toDF(key, found), [key], "left", spread_by=["record_id"]
+    ).withColumns({"payload_bytes": F.col(found)["bytes"], "refers_to": F.col(found)["refers_to"]})
     others = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long"))
-    found = {"payload_bytes": F.col("_bytes"), "refers_to": F.col("_page_id")}
-    return others.union(resolved.withColumns(found).select(others.columns))
+    return others.union(resolved.select(columns_of(others)))
 
 
 def _open(path: str) -> BinaryIO:
