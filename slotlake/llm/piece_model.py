@@ -36,6 +36,8 @@ class PieceModel:
 
         Tasks get the model with their job, so executors need no copy of the file.
         """
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL_FILE}")
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
         with open(path, "rb") as file:
             return cls.parse(file.read())
