@@ -7,12 +7,13 @@ instead, within the same scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.functions import json_text, json_variant
+from slotlake.functions.binding import let
 from slotlake.operators.frames import compute_once
 from slotlake.operators.items import DETAILS
 from slotlake.sites import GRID, belongs_to
@@ -60,22 +61,23 @@ def file_runs(files: DataFrame, git_sha: str | None = IMPORT_GIT_SHA) -> DataFra
 
 
 def _with_item_list(files: DataFrame, unnest_grids: bool) -> DataFrame:
-    """Replace ``content`` by ``is_valid``, the JSON texts of its ``items`` and their ``container``."""
-    may_be_grid = belongs_to(GRID) & F.lit(unnest_grids)
+    """Replace ``content`` by ``is_valid``, its ``items`` as JSON texts, and their ``container``."""
     parsed = with_provenance(files).withColumn("_variant", json_variant.parse(F.col("content")))
-    usual = compute_once(parsed, "_usual", _from_variant(may_be_grid)).drop("_variant")
+    usual = compute_once(parsed, "_usual", _from_variant(unnest_grids)).drop("_variant")
     is_usual = F.col("_usual").isNotNull()
     both = _with_items_of_text(usual, F.when(~is_usual, F.col("content")))
     if unnest_grids:
-        both = _with_classes_of_text(both, may_be_grid)
+        both = _with_classes_of_text(both)
     found = {name: F.coalesce(F.col("_usual")[name], name) for name in ("container", "items")}
     found["is_valid"] = is_usual | F.col("is_valid")
     return both.withColumns(found).drop("content", "_usual")
 
 
-def _from_variant(may_be_grid: Column) -> Column:
+@cache
+def _from_variant(unnest_grids: bool) -> Column:
     """The ``container`` and ``items`` of a usual file; null for any other."""
     content, parsed = F.col("content"), F.col("_variant")
+    may_be_grid = belongs_to(GRID) & F.lit(unnest_grids)
 
     def found(container: str, items: Column) -> Column:
         return F.struct(F.lit(container).alias("container"), items.alias("items"))
@@ -85,7 +87,7 @@ def _from_variant(may_be_grid: Column) -> Column:
             objects = json_variant.objects_among(elements)
             return F.when(elements.isNotNull(), found(container, objects))
 
-        return _once(json_variant.part(parsed, path, "array<string>"), with_objects)
+        return let(json_variant.part(parsed, path, "array<string>"), with_objects)
 
     def classes(days: Column) -> Column:
         def of_day(label: Column) -> Column:
@@ -97,7 +99,7 @@ def _from_variant(may_be_grid: Column) -> Column:
         return F.when(~F.map_contains_key(days, DETAILS), unnested)
 
     def chosen(wrapped: Column) -> Column:
-        grid = F.when(may_be_grid, _once(json_variant.part(parsed, "", _GRID_DAYS), classes))
+        grid = F.when(may_be_grid, let(json_variant.part(parsed, "", _GRID_DAYS), classes))
         itself = F.array(json_variant.part(parsed, "", "string"))
         # The days of a grid that is wrapped in a list can be put in order only as text.
         needs_text = may_be_grid & (F.array_size(wrapped["items"]) == 1)
@@ -105,12 +107,7 @@ def _from_variant(may_be_grid: Column) -> Column:
         return F.when(wrapped.isNull(), unwrapped).when(~needs_text, wrapped)
 
     lists = F.coalesce(listed("list", ""), *(listed(name, f".{name}") for name in LIST_MEMBERS))
-    return F.when(json_variant.is_read(parsed), _once(lists, chosen))
-
-
-def _once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` names it."""
-    return F.transform(F.array(value), body)[0]
+    return F.when(json_variant.is_read(parsed), let(lists, chosen))
 
 
 def _with_items_of_text(files: DataFrame, text: Column) -> DataFrame:
@@ -140,14 +137,14 @@ def _with_items_of_text(files: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _with_classes_of_text(listed: DataFrame, may_be_grid: Column) -> DataFrame:
+def _with_classes_of_text(listed: DataFrame) -> DataFrame:
     def of_day(entry: Column, shape: Column) -> Column:
         day = json_text.members(entry["value"])
         has_classes = json_text.members(shape)["classes"].startswith("[")
         objects = F.when(has_classes, json_text.object_elements(day["classes"]))
         return _labelled(entry["key"], day["date"], objects.otherwise(F.array()))
 
-    only_item = F.when(may_be_grid & (F.array_size("items") == 1), F.get("items", 0))
+    only_item = F.when(belongs_to(GRID) & (F.array_size("items") == 1), F.get("items", 0))
     shapes = F.map_values(json_text.members(json_text.outline(only_item)))
     classes = F.flatten(F.zip_with(F.map_entries("_members"), shapes, of_day))
     items = F.when(~F.map_contains_key("_members", DETAILS), classes).otherwise(F.col("items"))
@@ -158,7 +155,7 @@ def _with_classes_of_text(listed: DataFrame, may_be_grid: Column) -> DataFrame:
 def _labelled(label: Column, date: Column, classes: Column) -> Column:
     """The classes of a grid's day, with its ``week_day`` and ``date`` as further fields."""
     fields = F.to_json(F.struct(label.alias("week_day"), F.ifnull(date, F.lit("")).alias("date")))
-    return _once(fields, lambda own: F.transform(classes, lambda item: json_text.merged(item, own)))
+    return let(fields, lambda own: F.transform(classes, lambda item: json_text.merged(item, own)))
 
 
 def one_row_per_item(listed: DataFrame) -> DataFrame:

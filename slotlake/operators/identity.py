@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,14 @@ def with_class_key(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataF
 
     A field that the item lacks or leaves empty falls back on the row's column of that name.
     """
+    values, key = _key_columns(sites)
+    parsed = with_item(snapshots, sites.fields(lambda rules: rules.key))
+    return parsed.withColumn("_values", values).withColumn("class_key", key).drop("_values")
+
+
+@lru_cache
+def _key_columns(sites: Sites) -> tuple[Column, Column]:
+    """The values of a row's key fields, and the key that is made of those ``_values``."""
 
     def filled(name: Field) -> Column:
         from_item = F.when(~field(name).isin("", "[]"), field(name))
@@ -30,12 +40,7 @@ def with_class_key(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataF
     values = sites.choose(lambda rules: rules.key, lambda key: F.array(*map(filled, key)))
     longest_key = max(len(rules.key) for rules in (OTHER_SOURCES, *sites.families))
     parts = (trimmed(minimally_escaped(F.get("_values", place))) for place in range(longest_key))
-    return (
-        with_item(snapshots, sites.fields(lambda rules: rules.key))
-        .withColumn("_values", values)
-        .withColumn("class_key", F.lower(F.concat_ws("|", *parts)))
-        .drop("_values")
-    )
+    return values, F.lower(F.concat_ws("|", *parts))
 
 
 def _column_text(name: Field) -> list[Column]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ def with_item(
     )
 
 
+@cache
 def field(name: Field | None) -> Column:
     """A field of the parsed item as text; null if it is absent or JSON null, or for ``None``."""
     if name is None:
@@ -59,6 +61,7 @@ def field(name: Field | None) -> Column:
     return value
 
 
+@cache
 def details() -> Column:
     """The elements of the parsed item's ``details``; null if that is not a list."""
     is_list = json_text.is_list_member(F.col("raw"), DETAILS, field(DETAILS))

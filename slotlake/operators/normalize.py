@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ def resolve_fields(items: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame
     return with_item(items, fields).withColumns(columns)
 
 
+@lru_cache
 def _resolved(name: str, sites: Sites) -> Column:
     def first_filled(setting: tuple[Sequence[Field], str | None]) -> Column:
         aliases, default = setting

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,14 @@ def _parsed_if(needed: Column, snapshots: DataFrame, sites: Sites) -> DataFrame:
 
 
 def _with_times(parsed: DataFrame, sites: Sites, year: int | None) -> DataFrame:
+    clues, times, repaired = _time_columns(sites, year)
+    found = compute_once(parsed.withColumn("_clues", clues), "_times", times)
+    return found.withColumns(repaired).drop("_clues", "_times")
+
+
+@lru_cache
+def _time_columns(sites: Sites, year: int | None) -> tuple[Column, Column, dict[str, Column]]:
+    """An item's ``_clues``, the ``_times`` that these give, and the columns that they repair."""
     class_year = F.year("scraped_at") if year is None else F.lit(year)
 
     def clues(rule: TimeRepair) -> Column:
@@ -70,39 +80,38 @@ def _with_times(parsed: DataFrame, sites: Sites, year: int | None) -> DataFrame:
     date, ends, clock = F.col("_clues.date"), F.col("_clues.ends"), F.col("_clues.start")
     from_slot = F.array(*(dates.at_clock(date, trimmed(F.get(ends, side))) for side in (0, 1)))
     from_start = F.coalesce(dates.at_12_hour_clock(date, clock), dates.at_clock(date, clock))
-    found = compute_once(
-        parsed.withColumn("_clues", sites.choose(lambda rules: rules.time_repair, clues)),
-        "_times",
-        F.when(F.array_size(ends) == 2, from_slot).otherwise(F.array(from_start)),
-    )
+    times = F.when(F.array_size(ends) == 2, from_slot).otherwise(F.array(from_start))
     start = F.get("_times", 0)
     end = F.when(F.array_size("_times") == 2, F.get("_times", 1)).otherwise(
         F.timestamp_add("MINUTE", "_clues.minutes", start)
     )
     repaired = _lacks_times() & start.isNotNull() & end.isNotNull()
-    return found.withColumns(
-        {
-            "start_ts": F.when(repaired, start).otherwise(F.col("start_ts")),
-            "end_ts": F.when(repaired, end).otherwise(F.col("end_ts")),
-            "times_repaired": repaired,
-        }
-    ).drop("_clues", "_times")
+    columns = {
+        "start_ts": F.when(repaired, start).otherwise(F.col("start_ts")),
+        "end_ts": F.when(repaired, end).otherwise(F.col("end_ts")),
+        "times_repaired": repaired,
+    }
+    return sites.choose(lambda rules: rules.time_repair, clues), times, columns
 
 
 def _with_counts(parsed: DataFrame, sites: Sites) -> DataFrame:
+    sides, numbers, repaired = _count_columns(sites)
+    found = compute_once(parsed.withColumn("_sides", sides), "_numbers", numbers)
+    return found.withColumns(repaired).drop("_sides", "_numbers")
+
+
+@lru_cache
+def _count_columns(sites: Sites) -> tuple[Column, Column, dict[str, Column]]:
+    """An occupancy's ``_sides``, the ``_numbers`` on these, and the columns that they repair."""
+
     def sides(rule: CountRepair) -> Column:
         return pieces(field(rule.occupancy), rule.separator)
 
     numbers = F.array(*(integer(trimmed(F.get("_sides", side))) for side in (0, 1)))
-    found = compute_once(
-        parsed.withColumn("_sides", sites.choose(lambda rules: rules.count_repair, sides)),
-        "_numbers",
-        F.when(_lacks_counts() & (F.array_size("_sides") == 2), numbers),
-    )
+    wanted = F.when(_lacks_counts() & (F.array_size("_sides") == 2), numbers)
     new_count, new_capacity = F.get("_numbers", 0), F.get("_numbers", 1)
     capacity = F.coalesce(new_capacity, "capacity")
     count = F.coalesce(F.when(new_capacity.isNotNull(), new_count), "spots_available")
     same = F.equal_null(capacity, "capacity") & F.equal_null(count, "spots_available")
-    return found.withColumns(
-        {"capacity": capacity, "spots_available": count, "counts_repaired": ~same}
-    ).drop("_sides", "_numbers")
+    columns = {"capacity": capacity, "spots_available": count, "counts_repaired": ~same}
+    return sites.choose(lambda rules: rules.count_repair, sides), wanted, columns

@@ -109,9 +109,13 @@ class SiteRules:
 OTHER_SOURCES = SiteRules(prefix="")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Sites:
-    """The site families that a job knows. Any other source gets the default rules."""
+    """The site families that a job knows. Any other source gets the default rules.
+
+    Building their expressions takes longer than a small batch does, so operators cache those for
+    each instance.
+    """
 
     families: tuple[SiteRules, ...]
 
