@@ -119,7 +119,8 @@ def _purge(store: Store, args: Namespace) -> Report:
 def _retract(store: Store, args: Namespace) -> Report:
     """Undo a faulty load: delete its runs and snapshots, and take back what they did to silver."""
     outcome = retraction.retract_runs(store, F.expr(args.condition), args.as_of, args.sites)
-    return {"taken_back": outcome.classes.where(F.col("action") != merge.UNCHANGED).drop("raw_data")}
+    changed = outcome.classes.where(F.col("action") != merge.UNCHANGED)
+    return {"taken_back": changed.drop("raw_data")}
 
 
 def _export(store: Store, args: Namespace) -> None:

@@ -71,7 +71,8 @@ def decide(
     is_open = (F.col("start_ts") > earliest) & ~F.col("is_cancelled") & ~F.col("is_past")
     concerned = combine(compared, merge.absent_states(silver.where(is_open), arrived, at_most))
     # One date per calendar day, however many classes the source has.
-    days = capture_days.groupBy("source").agg(F.collect_set("day").alias("capture_days"))
+    own_days = merge.of_same_sources(capture_days, arrived, at_most, spread_by="day")
+    days = own_days.groupBy("source").agg(F.collect_set("day").alias("capture_days"))
     dated = salted_join(concerned, days, ["source"], spread_by=["class_id"])
 
     stored, new = F.col("stored"), F.col("new")
@@ -90,7 +91,7 @@ def _as_candidates(winners: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _compare(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """Per class: its best ``new`` row, whether that ``prevails``, and whether that ``is_doubtful``."""
+    """Per class: its best ``new`` row, whether it ``prevails``, and if that ``is_doubtful``."""
     stored, new = F.col("stored"), F.col("new")
     same_day, is_newer = _day(new) == _day(stored), _recency(new) < _recency(stored)
     loses_its_day = F.coalesce(same_day & ~is_newer, F.lit(False))

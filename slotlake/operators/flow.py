@@ -30,7 +30,7 @@ def smoothed_readings(polls: DataFrame) -> DataFrame:
 
 
 def daily_flow(polls: DataFrame) -> DataFrame:
-    """Per source and ``booking_date``: the ``places_booked`` and ``places_released`` in its classes.
+    """Per source and ``booking_date``: the ``places_booked`` and ``places_released``.
 
     A reading's change is counted from the class's reading before it, however old. Where a source's
     counts mostly fall, ``counts_free`` is set and they are read as free places. The sums are taken

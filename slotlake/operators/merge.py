@@ -50,7 +50,8 @@ WINNER_COLUMNS = ("source", *PAYLOAD, "scraped_at", "run_id", "id", "raw")
 
 def last_completion(log: DataFrame) -> datetime | None:
     """When the last refresh completed, if any has."""
-    time = log.where(F.col("status") == "completed").agg(F.max("completed_at")).first()[0]
+    completed = log.coalesce(1).where(F.col("status") == "completed")
+    time = completed.agg(F.max("completed_at")).first()[0]
     return time and time.astimezone(UTC)
 
 
@@ -149,10 +150,17 @@ def known_states(silver: DataFrame, batch: DataFrame, at_most: int | None = None
     return sparse_join(states, batch.select("class_id"), ["class_id"], at_most=at_most)
 
 
+def of_same_sources(
+    rows: DataFrame, batch: DataFrame, at_most: int | None, spread_by: str
+) -> DataFrame:
+    """Those of the stored ``rows`` whose source occurs in a batch."""
+    sources = batch.select("source").distinct()
+    return sparse_join(rows, sources, ["source"], at_most=at_most, spread_by=[spread_by])
+
+
 def absent_states(silver: DataFrame, batch: DataFrame, at_most: int | None = None) -> DataFrame:
     """The :func:`stored_states` of the classes that a batch lacks although it has their source."""
-    sources, states = batch.select("source").distinct(), stored_states(silver)
-    of_sources = sparse_join(states, sources, ["source"], at_most=at_most, spread_by=["class_id"])
+    of_sources = of_same_sources(stored_states(silver), batch, at_most, spread_by="class_id")
     return of_sources.join(batch.select("class_id"), "class_id", "left_anti")
 
 
@@ -224,7 +232,7 @@ def decide_catch_up(
 
 
 def _missed(silver: DataFrame, passed: DataFrame, sites: Sites) -> DataFrame:
-    """The ``id`` and time of each class's newest snapshot, where that beats its ``stored`` state."""
+    """The ``id`` and time of each class's newest snapshot, where that beats the ``stored`` one."""
     facts = ["source", "id", "scraped_at"]
     newest = newest_per_group(with_class_id(passed, sites), ["class_id"], facts)
     compared = newest.join(stored_states(silver).drop("source"), "class_id", "left")
@@ -253,10 +261,11 @@ def apply_decisions(
     action = F.col("action")
     touched = decisions.where(action.isin(*LEAVING, *FLAGGING)).select("class_id", "action")
     flags = {"is_cancelled": action == CANCELLED, "last_updated_at": F.lit(as_of)}
-    staying = (
-        sparse_join(silver, touched, ["class_id"], "left", at_most=at_most, regroup=SILVER.by_period)
-        .where(action.isNull() | action.isin(*FLAGGING))
-        .withColumns({name: F.nvl2(action, value, F.col(name)) for name, value in flags.items()})
+    labelled = sparse_join(
+        silver, touched, ["class_id"], "left", at_most=at_most, regroup=SILVER.by_period
+    )
+    staying = labelled.where(action.isNull() | action.isin(*FLAGGING)).withColumns(
+        {name: F.nvl2(action, value, F.col(name)) for name, value in flags.items()}
     )
     arriving = decisions.where(action.isin(*ARRIVING)).select("new.*")
     return staying.select(*SILVER.columns).union(SILVER.by_period(arriving))

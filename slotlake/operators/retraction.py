@@ -64,7 +64,7 @@ def _with_replacements(
 
 
 def _missed_only_by(classes: DataFrame, last_deleted: DataFrame, usable: DataFrame) -> DataFrame:
-    """The classes after whose last sighting their source has deleted snapshots but no usable one."""
+    """The classes since whose last sighting their source has only deleted snapshots."""
     captures = combine(
         last_deleted.select("source", F.col("scraped_at").alias("deleted")),
         usable.select("source", F.col("scraped_at").alias("usable")),

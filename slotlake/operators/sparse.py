@@ -30,9 +30,9 @@ Regroup = Callable[[DataFrame], DataFrame]
 def might_match(keys: DataFrame, count: int) -> Column:
     """A condition that all rows with one of the ``count`` ``keys`` meet, and few others do.
 
-    It is a blocked Bloom filter (Putze, Sanders and Singler, 2007): a key's bits lie in one word, so
-    a row costs one lookup. Each key gets a word, up to ``spark.slotlake.maxFilterBytes``. About one
-    stranger in 30,000 then passes, and one in 150 once four keys share a word.
+    It is a blocked Bloom filter (Putze, Sanders and Singler, 2007): a key's bits lie in one word,
+    so a row costs one lookup. Each key gets a word, up to ``spark.slotlake.maxFilterBytes``. About
+    one stranger in 30,000 then passes, and one in 150 once four keys share a word.
     """
     spark = configure(keys.sparkSession)
     size = max(min(count, size_setting(spark, FILTER_SIZE_SETTING) * 8 // _WORD_BITS), 1)

@@ -127,11 +127,11 @@ def _load_pages(change: Change, items: DataFrame, git_sha: str | None, sites: Si
             of_known_runs.join(stored.select("run_id").distinct(), "run_id", "left_anti")
         )
         items = without_keys(items, loaded, "page_id", spread_by=["pos"])
-    places = (F.max("pos") + 1).alias("places")
-    pages, size = observed(items.groupBy("page_id").agg(*run_details, places), ids=F.sum("places"))
+    page, places = ["page_id", "run_id"], (F.max("pos") + 1).alias("places")
+    pages, size = observed(items.groupBy(page).agg(*run_details, places), ids=F.sum("places"))
     if not size.ids:
         return
-    placed = _with_first_ids(change, items, pages, "page_id", size.ids, spread_by=["pos"])
+    placed = _with_first_ids(change, items, pages, page, size.ids, spread_by=["pos"])
     _append_snapshots(change, placed.withColumn("id", F.expr("first_id + pos")), sites)
     runs = of_new_runs.groupBy("run_id").agg(*run_details).withColumn("git_sha", F.lit(git_sha))
     change.append(RUNS, runs.withColumnRenamed("scraped_at", "started_at"))
@@ -161,7 +161,7 @@ def load_files(change: Change, files: DataFrame, git_sha: str | None, sites: Sit
     parsed, size = observed(counted, partial(materialize, label="parsed"), rows=F.sum("places"))
     started = {"started_at": F.col("scraped_at"), "git_sha": F.lit(git_sha)}
     runs = change.append(RUNS_WITH_ORIGIN, parsed.withColumns(started))
-    placed = _with_first_ids(change, parsed, parsed, "file_path", size.rows)
+    placed = _with_first_ids(change, parsed, parsed, ["file_path"], size.rows)
     items = captures.one_row_per_item(placed).withColumn("id", F.expr("first_id + pos"))
     _append_snapshots(change, items, sites)
 
@@ -209,7 +209,7 @@ def _with_first_ids(
     change: Change,
     rows: DataFrame,
     origins: DataFrame,
-    key: str,
+    key: Sequence[str],
     total: int,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
@@ -220,11 +220,11 @@ def _with_first_ids(
     """
     last_id = _last_snapshot_id(change) or 0
     change.notes[last_id_note(BRONZE)] = last_id + total
-    sizes = origins.select(key, "scraped_at", "places")
-    summed = running_totals(sizes, [], ["scraped_at", key], F.col("places"))
+    sizes = origins.select(*key, "scraped_at", "places")
+    summed = running_totals(sizes, [], ["scraped_at", *key], F.col("places"))
     first_id = (F.col("running") - F.col("places") + last_id + 1).alias("first_id")
-    firsts, seen = observed(summed.select(key, first_id), bytes=total_bytes(key, "first_id"))
-    return lookup_join(rows, firsts, [key], spread_by=spread_by, size=seen.bytes)
+    firsts, seen = observed(summed.select(*key, first_id), bytes=total_bytes(*key, "first_id"))
+    return lookup_join(rows, firsts, key, spread_by=spread_by, size=seen.bytes)
 
 
 def _append_snapshots(change: Change, items: DataFrame, sites: Sites) -> DataFrame:

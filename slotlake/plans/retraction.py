@@ -46,7 +46,8 @@ def retract_runs(
             runs.where(is_chosen).select("run_id"), runs=F.count("*"), bytes=total_bytes("run_id")
         )
         if not size.runs:
-            return Retraction(0, 0, change.read(SILVER).withColumn("action", F.lit(merge.UNCHANGED)))
+            unchanged = change.read(SILVER).withColumn("action", F.lit(merge.UNCHANGED))
+            return Retraction(0, 0, unchanged)
         change.replace(RUNS_WITH_ORIGIN, runs.where(~is_chosen))
         last_deleted, snapshots = _delete_snapshots(change, ids, size.bytes)
 

@@ -135,7 +135,7 @@ def backfill(
     run_name = _default_name("silver_backfill", as_of)
     with _logging_failure(store, run_name, as_of) as change:
         snapshots, bronze = _survey_bronze(change)
-        logger.info("Bronze holds %(snapshots)d rows, from %(earliest)s to %(latest)s", vars(bronze))
+        logger.info("Bronze has %(snapshots)d rows, from %(earliest)s to %(latest)s", vars(bronze))
         winners = history.chunk_winners(snapshots, bronze.earliest or as_of, chunk, sites)
         outcomes = history.backfill_outcomes(winners, change.read(SILVER), as_of)
         sums = {name: F.zeroifnull(F.sum(name)) for name in ("processed", INSERTED, UPDATED)}
@@ -152,7 +152,7 @@ def backfill(
 
 
 def _survey_bronze(change: Change) -> tuple[DataFrame, Extent]:
-    """The registered snapshots, and the extent that the search for unregistered runs passes over."""
+    """The registered snapshots, and bronze's extent as the search for unknown runs sees it."""
     bronze, time = change.read(BRONZE), F.unix_micros("scraped_at")
     per_run = bronze.groupBy("run_id").agg(
         F.min(time).alias("earliest"), F.max(time).alias("latest"), F.count("*").alias("snapshots")
@@ -249,7 +249,7 @@ def log_run(
         "status": "failed" if failed else "completed",
         "error_message": f"{type(outcome).__name__}: {outcome}" if failed else None,
     }
-    next_id = change.read(REFRESH_LOG).agg((F.zeroifnull(F.max("id")) + 1).alias("id"))
+    next_id = change.read(REFRESH_LOG).coalesce(1).agg((F.zeroifnull(F.max("id")) + 1).alias("id"))
     row = next_id.withColumns({name: F.lit(value) for name, value in values.items()})
     change.append(REFRESH_LOG, row)
     logger.info("Run %s %s: %s", run_name, values["status"], outcome)

@@ -36,9 +36,9 @@ _OPENING_BYTES = 2**16
 class ArrivingFiles(DataSource):
     """Rows of ``file_path``, ``modified_at`` and ``size``.
 
-    Its options are the ``folder`` to watch, a shared folder for its ``listings``, the ``tasks`` that
-    a small batch is dealt to, the ``task_bytes`` of a large one, and optionally ``max_files`` for a
-    trigger. Of more files than that, the oldest go first.
+    Its options are the ``folder`` to watch, a shared folder for its ``listings``, the ``tasks``
+    that a small batch is dealt to, the ``task_bytes`` of a large one, and optionally ``max_files``
+    for a trigger. Of more files than that, the oldest go first.
     """
 
     @classmethod

@@ -8,7 +8,7 @@
 Each export is a new edition. Once it is complete, the date's next numbered file names it, and it
 thereby replaces the one before. Nothing is deleted, and other dates are not touched.
 
-The files follow RFC 4180. Every text is quoted and a null is an empty field, so the two stay apart.
+Every text is quoted, as in RFC 4180, and a null is an empty field, so the two stay apart.
 Tasks write and read them through PyArrow, because Spark's CSV sink cannot name its files, and its
 source passes over those of a studio whose name starts with ``_``.
 """
@@ -46,7 +46,7 @@ _BLOCK_BYTES = 2**26
 
 
 def file_name(source: str, day: date) -> str:
-    """The name of a source's files. Bytes that a file system might refuse are written as ``%XX``."""
+    """The name of a source's files. Bytes that a file system might refuse become ``%XX``."""
     safe = re.sub(rb"[^A-Za-z0-9_-]", lambda byte: b"%%%02X" % byte[0][0], source.encode())
     return f"{safe.decode()}_processed_{day:%Y%m%d}.csv"
 

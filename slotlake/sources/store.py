@@ -181,7 +181,9 @@ class Change(Version):
                     straddling.append(folder)
             if straddling:
                 outside = self.scan(table, straddling).where(~inside)
-                rows = table.by_period(rows.select(*table.columns).union(outside))
+                rows = rows.select(*table.columns).union(outside)
+                # Such a folder is usually in order of time, but never of buckets.
+                rows = table.by_period(rows) if table.bucket_key else rows
         self.folders[table.name] = [*kept, *self._write(table, rows)]
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

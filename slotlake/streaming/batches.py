@@ -52,8 +52,8 @@ def start_batches(
 
     The batch's id is published with its writes, so a batch that Spark repeats after a crash is
     skipped. ``progress_folder`` must be shared storage. With ``every`` (like ``"30 minutes"``) the
-    stream keeps running; without, it takes what has arrived and stops. The batches of a ``stateful``
-    stream are the updates of an aggregate, and ``apply`` must read each of them whole.
+    stream keeps running; without, it takes what has arrived and stops. The batches of a
+    ``stateful`` stream are the updates of an aggregate, and ``apply`` must read each of them whole.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:

@@ -29,8 +29,8 @@ def start_import(
     """Import the ``.json`` files that arrive in a folder and its subfolders.
 
     Every file gets a run. Invalid ones do not stop the stream; they are listed by
-    :func:`slotlake.plans.ingest.invalid_files`. The folder is listed once per trigger, and any new file
-    starts a batch, an empty or hidden one too. ``max_files_per_batch`` applies with ``every``;
+    :func:`slotlake.plans.ingest.invalid_files`. The folder is listed once per trigger, and any new
+    file starts a batch, an empty or hidden one too. ``max_files_per_batch`` applies with ``every``;
     without, all that has arrived is one batch.
     """
 

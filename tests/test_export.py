@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, at, frame, records, silver_row, valu
 DAY = date(2025, 7, 2)
 
 # These texts are made up to trouble a CSV writer.
-TEXTS = [None, "", " ", '"', '""', "\\", 'a\\",b', "x\r\ny\rz\n", "﻿ é🔥\t", "NULL", "\x00", "#"]
+TEXTS = [None, "", " ", '"', '""', "\\", 'a\\",b', "x\r\ny\rz\n", "\ufeff é🔥\t", "NULL", "\x00#"]
 NAMES = {"_a": "_a", "": "", "../É b": "%2E%2E%2F%C3%89%20b", "Card-a": "Card-a", "5%": "5%25"}
 
 

@@ -141,7 +141,8 @@ def test_without_broadcasts_ten_times_the_history_shuffles_hardly_more(
         assert outcome.counts == Counts(processed=60, inserted=20, updated=40, cancelled=20)
         merged = merge.apply_decisions(before, outcome.decisions, NOW).checkpoint()
         assert merged.count() == store.read(SILVER).count() == history_size + 80
-        return sum(sum(rows_made(rows, "Exchange", "shuffleRecordsWritten")) for rows in checkpointed)
+        shuffles = (rows_made(rows, "Exchange", "shuffleRecordsWritten") for rows in checkpointed)
+        return sum(map(sum, shuffles))
 
     assert rows_shuffled(30_000) < 1.2 * rows_shuffled(3_000) < 3_000
 
@@ -171,15 +172,16 @@ def test_a_batch_of_one_source_reads_and_rewrites_only_its_bucket(many_sources,
 
 def test_the_number_of_buckets_may_change(many_sources):
     many_sources.spark.conf.set(BUCKETS_SETTING, "3")
-    outcome = silver.refresh(many_sources, at("06-12"))
-    assert sorted(values(outcome.classes, "action")) == ["cancelled", "inserted"] + ["unchanged"] * 11
+    actions = values(silver.refresh(many_sources, at("06-12")).classes, "action")
+    assert sorted(actions) == ["cancelled", "inserted"] + ["unchanged"] * 11
     assert all("bucket_of_3=" in folder for folder in many_sources.current().folders[SILVER.name])
 
 
 def test_a_class_that_is_stored_under_another_source_is_still_found(many_sources):
     relabelled = many_sources.read(SILVER).replace("card-4", "renamed by hand", "source")
     many_sources.write({SILVER: relabelled}, "overwrite")
-    load(many_sources.spark, many_sources, seen(21, "flow", "06-20", "06-11") | {"source": "card-4"})
+    again = seen(21, "flow", "06-20", "06-11") | {"source": "card-4"}
+    load(many_sources.spark, many_sources, again)
     classes = silver.refresh(many_sources, at("06-12")).classes
     assert values(classes.where("source_snapshot_id = 21"), "source", "action") == [
         ("renamed by hand", "updated")
@@ -197,7 +199,7 @@ def test_the_backfill_reports_bronze_from_passes_that_run_anyway(
 
     extent = "SELECT count(*), min(scraped_at), max(scraped_at) FROM schedule_snapshots"
     [expected] = run_sql(extent, data_dir).to_pylist()
-    assert "Bronze holds {} rows, from {} to {}".format(*expected.values()) in caplog.messages
+    assert "Bronze has {} rows, from {} to {}".format(*expected.values()) in caplog.messages
     assert len(context.statusTracker().getJobIdsForGroup("backfill")) <= 14
     assert [rows.columns[0] for rows in checkpointed] == ["run_id"]
 

@@ -11,8 +11,9 @@ from tests.support import physical_plan, rows_made
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left", "left_anti"])
 def test_it_equals_a_plain_join_and_shuffles_only_candidates(cluster_like, how):
-    table = cluster_like.range(20_000).selectExpr("nullif(id div 2, 7) AS key", "id % 3 AS part", "id")
-    batch = cluster_like.range(-9, 300).selectExpr("int(nullif(id, 5)) AS key", "1 AS part", "id AS n")
+    numbers = cluster_like.range
+    table = numbers(20_000).selectExpr("nullif(id div 2, 7) AS key", "id % 3 AS part", "id")
+    batch = numbers(-9, 300).selectExpr("int(nullif(id, 5)) AS key", "1 AS part", "id AS n")
     joined = sparse_join(table, batch, ["key", "part"], how)
     assert Counter(joined.collect()) == Counter(table.join(batch, ["key", "part"], how).collect())
     assert "Broadcast" not in physical_plan(joined)
