@@ -33,15 +33,6 @@ def first_words(text: Column | str, count: Column) -> Column:
     return F.array_join(F.slice(spaced, 1, count.cast("int")), "")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once.
-
-    An expression that is named inside an array function is otherwise computed for each element,
-    which is quadratic in the length of a text.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def document_key() -> Column:
     """A value that tells documents apart and orders them by ``doc_id``, null first.
 

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.llm.columns import document_key, let, words
+from slotlake.functions.binding import let
+from slotlake.llm.columns import document_key, words
 from slotlake.operators.groups import salted_join
 from slotlake.session import checkpoint
 

@@ -15,18 +15,38 @@ Only built-in functions are used.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.llm.columns import WORD, document_key, let, or_empty
+from slotlake.functions.binding import let
+from slotlake.llm.columns import WORD, document_key, or_empty
 from slotlake.operators.frames import unused_name
 from slotlake.operators.groups import salted_join
 from slotlake.session import checkpoint, materialize
 
-# A line that a corpus has this often is taken for boilerplate rather than for a chance repeat.
-BOILERPLATE_COPIES = 10
+# The columns that deleting adds.
+REPORT_COLUMNS = ("deleted_lines", "boilerplate_lines")
+
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+
+
+@dataclass(frozen=True)
+class Boilerplate:
+    """A line of any length is boilerplate if the corpus has a copy ``per`` so many documents.
+
+    As a rate, that means the same at every size. ``min_copies`` keeps chance repeats in a small
+    corpus out of it. A line without a letter or digit, such as a closing brace, is structure.
+    """
+
+    per: int = 1000
+    min_copies: int = 10
+
+    def copies(self, documents: int) -> int:
+        """The copies that make a line boilerplate among this many documents."""
+        return max(math.ceil(documents / self.per), self.min_copies)
 
 
 @dataclass(frozen=True)
@@ -51,45 +71,64 @@ class RunLength:
 
 
 def delete_repeated_runs(
-    docs: DataFrame, minimum: RunLength = RunLength(), boilerplate_copies: int | None = None
+    docs: DataFrame, minimum: RunLength = RunLength(), boilerplate: Boilerplate | None = None
 ) -> DataFrame:
     """``docs`` with later repeated runs deleted from ``text``, and their ``deleted_lines``.
 
     Lines end at line feeds, are compared exactly and are numbered from 0. Of equal runs, that with
     the lowest ``doc_id`` (null first) and then the lowest line number stays, also within one text.
     Blank lines neither count in a run nor break it, and go only from inside a deleted run.
-    A line that occurs at least ``boilerplate_copies`` times in ``docs`` is a run, however short.
+    With ``boilerplate``, the later copies of such lines go too; those that no run explains are also
+    listed as ``boilerplate_lines``.
 
     Every row is returned, with its other columns as they were. A text that loses all its lines
     becomes empty; null and empty texts stay as they are. Rows with the same id and text are one
     document and get the same result. Rows that share only the id are ordered by their text's hash.
     """
-    key, lines = unused_name(docs, "_document"), unused_name(docs, "_lines")
-    deletions = repeated_lines(docs, minimum, boilerplate_copies).toDF(key, lines)
+    return delete_lines(docs, repeated_lines(docs, minimum, boilerplate))
+
+
+def delete_lines(
+    docs: DataFrame, deletions: DataFrame, whole: DataFrame | None = None
+) -> DataFrame:
+    """Apply :func:`repeated_lines` to ``docs``. Those of its documents in ``whole`` go entirely."""
+    if whole is not None:
+        marked = whole.withColumn("goes", F.lit(True)).hint("merge")
+        deletions = deletions.join(marked, "document", "left")
+    key, found = unused_name(docs, "_document"), unused_name(docs, "_lines")
+    facts = F.struct(*deletions.drop("document", "original").columns)
+    packed = deletions.select(F.col("document").alias(key), facts.alias(found))
     # A hash join leaves the texts unsorted; its table is a few numbers for each text of the task.
-    joined = docs.join(deletions.hint("shuffle_hash"), document_key() == F.col(key), "left")
-    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(_without_lines(F.col(lines)))
-    deleted = F.coalesce(lines, F.array().cast("array<int>"))
-    return joined.withColumns({"text": text, "deleted_lines": deleted}).drop(key, lines)
+    joined = docs.join(packed.hint("shuffle_hash"), document_key() == F.col(key), "left")
+    if whole is not None:
+        joined = joined.where(F.col(found)["goes"].isNull())
+    none = F.array().cast("array<int>")
+    deleted, in_runs = (F.coalesce(F.col(found)[name], none) for name in ("lines", "in_runs"))
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(_without_lines(deleted))
+    report = zip(REPORT_COLUMNS, (deleted, F.array_except(deleted, in_runs)))
+    return joined.withColumns({"text": text, **dict(report)}).drop(key, found)
 
 
 def delete_runs_and_boilerplate(docs: DataFrame) -> DataFrame:
     """:func:`delete_repeated_runs`, which here also deletes the later copies of frequent lines."""
-    return delete_repeated_runs(docs, boilerplate_copies=BOILERPLATE_COPIES)
+    return delete_repeated_runs(docs, boilerplate=Boilerplate())
 
 
 def repeated_lines(
-    docs: DataFrame, minimum: RunLength = RunLength(), boilerplate_copies: int | None = None
+    docs: DataFrame, minimum: RunLength = RunLength(), boilerplate: Boilerplate | None = None
 ) -> DataFrame:
-    """For each ``document`` that has later repeated runs, the sorted numbers of their ``lines``."""
+    """For each ``document`` that loses any, the sorted numbers of those ``lines``.
+
+    ``in_runs`` are those that are not just boilerplate, and most of them come from ``original``.
+    """
     positions = materialize(winnow(docs, minimum), "line-fingerprints")
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     matches = salted_join(
         positions, shared, ["fingerprint"], "left_semi", spread_by=["document", "numbers"]
     )
-    runs = _extend(matches, minimum).withColumn("min_copies", F.lit(2))
-    if boilerplate_copies is not None:
-        runs = runs.unionByName(_frequent_lines(docs, boilerplate_copies))
+    runs = _extend(matches, minimum).withColumns({"min_copies": F.lit(2), "is_run": F.lit(True)})
+    if boilerplate is not None:
+        runs = runs.unionByName(_frequent_lines(docs, boilerplate.copies(docs.count())))
     runs = checkpoint(runs)
 
     place = F.struct("document", "first_line")
@@ -102,10 +141,15 @@ def repeated_lines(
     later = salted_join(runs, originals, ["run"], spread_by=["document", "first_line"]).where(
         place > F.col("original")
     )
+    is_run = F.col("is_run")
     return checkpoint(
-        later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
+        later.withColumn("line", F.explode(F.sequence("first_line", "last_line")))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        .agg(
+            F.sort_array(F.collect_set("line")).alias("lines"),
+            F.collect_set(F.when(is_run, F.col("line"))).alias("in_runs"),
+            F.mode(F.when(is_run, F.col("original.document")), True).alias("original"),
+        )
     )
 
 
@@ -154,12 +198,12 @@ def winnow(docs: DataFrame, minimum: RunLength = RunLength()) -> DataFrame:
     )
 
 
-def _lines() -> Column:
-    """The hash, length and number of every non-blank line."""
+def _lines(holding: str = WORD) -> Column:
+    """The hash, length and number of every line that holds this pattern."""
 
     def described(line: Column, number: Column) -> Column:
         facts = {"hash": F.xxhash64(line), "length": F.length(line), "number": number}
-        return F.when(line.rlike(WORD), F.struct(*(v.alias(k) for k, v in facts.items())))
+        return F.when(line.rlike(holding), F.struct(*(v.alias(k) for k, v in facts.items())))
 
     return F.array_compact(F.transform(F.split(or_empty("text"), "\n"), described))
 
@@ -169,7 +213,8 @@ def _frequent_lines(docs: DataFrame, copies: int) -> DataFrame:
 
     Equal rows are one document, so their places are given once, and must be counted again.
     """
-    described = docs.select(document_key().alias("document"), F.inline_outer(_lines()))
+    worded = F.inline_outer(_lines(_LETTER_OR_DIGIT))
+    described = docs.select(document_key().alias("document"), worded)
     lines = materialize(described.where("hash IS NOT NULL").drop("length"), "line-hashes")
     frequent = lines.groupBy("hash").count().where(F.col("count") >= copies).drop("count")
     places = salted_join(lines, frequent, ["hash"], "left_semi", spread_by=["document", "number"])
@@ -179,6 +224,7 @@ def _frequent_lines(docs: DataFrame, copies: int) -> DataFrame:
         F.col("number").alias("first_line"),
         F.col("number").alias("last_line"),
         F.lit(copies).alias("min_copies"),
+        F.lit(False).alias("is_run"),
     )
 
 

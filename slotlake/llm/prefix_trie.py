@@ -178,7 +178,7 @@ def _term() -> Column:
 
 
 def _blocks(numbered: DataFrame, block_turns: int) -> DataFrame:
-    """Each conversation's blocks of ``turns``, with the ``digest`` and ``bytes`` up to their end."""
+    """Each conversation's blocks of ``turns``, with its ``digest`` and ``bytes`` so far."""
     block = F.call_function("div", F.col("depth") + block_turns - 1, F.lit(block_turns))
     blocks = packed_checkpoint(
         numbered.withColumn("term", _term())

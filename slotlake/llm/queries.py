@@ -72,7 +72,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines and the boilerplate that came earlier."""
     cleaned = line_dedup.delete_runs_and_boilerplate(read_table(spark, data_dir, "documents"))
     count = F.size("deleted_lines").cast("long").alias("n_deleted_lines")
-    return cleaned.select("doc_id", "text", count, "deleted_lines")
+    return cleaned.select("doc_id", "text", count, "deleted_lines", "boilerplate_lines")
 
 
 def encoded_documents(

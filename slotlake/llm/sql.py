@@ -29,25 +29,29 @@ WITH lines AS (
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
     WINDOW next AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), later_runs AS (
-    SELECT doc_id, numbers[1] AS first_line, numbers[size] AS last_line
+    SELECT doc_id, numbers[1] AS first_line, numbers[size] AS last_line, true AS is_run
     FROM (SELECT *, generate_subscripts(numbers, 1) AS size FROM ahead)
     WHERE size = 3 OR length(array_to_string(contents[1:size], '')) >= 200
     QUALIFY row_number() OVER (PARTITION BY contents[1:size] ORDER BY doc_id, first_line) > 1
     UNION ALL
-    SELECT doc_id, numbers[1], numbers[1]
+    SELECT doc_id, numbers[1], numbers[1], false
     FROM ahead
-    QUALIFY count(*) OVER (PARTITION BY contents[1]) >= 10
+    WHERE regexp_matches(contents[1], '[\pL\pN]')
+    QUALIFY count(*) OVER (PARTITION BY contents[1])
+            >= (SELECT greatest(count(*) / 1000, 10) FROM documents)
         AND row_number() OVER (PARTITION BY contents[1] ORDER BY doc_id, numbers[1]) > 1
 ), deleted AS (
-    SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS number, true AS is_deleted
-    FROM later_runs
+    SELECT doc_id, number, true AS is_deleted, bool_or(is_run) AS in_run
+    FROM (SELECT *, unnest(range(first_line, last_line + 1)) AS number FROM later_runs)
+    GROUP BY ALL
 )
 SELECT doc_id,
        CASE WHEN count(line) > 0 THEN
            coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_deleted IS NULL), '')
        END AS text,
        count(is_deleted) AS n_deleted_lines,
-       coalesce(list(number::INTEGER ORDER BY number) FILTER (is_deleted), []) AS deleted_lines
+       coalesce(list(number::INTEGER ORDER BY number) FILTER (is_deleted), []) AS deleted_lines,
+       coalesce(list(number::INTEGER ORDER BY number) FILTER (NOT in_run), []) AS boilerplate_lines
 FROM documents
 LEFT JOIN lines USING (doc_id)
 LEFT JOIN deleted USING (doc_id, number)

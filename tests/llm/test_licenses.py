@@ -95,13 +95,13 @@ def test_the_ranking_chooses_between_templates_that_are_both_confirmed(monkeypat
         ("MIT-0 */", ["MIT-0"]),
         ("GPL-3.0-or-later.\nOR SO", ["GPL-3.0-or-later"]),
         ("mit OR Apache-2.0 or so", ["MIT", "Apache-2.0"]),
-        ("(ISC AND GPL-2.0+ WITH Bison-exception-2.2)", ["ISC", "GPL-2.0+ WITH Bison-exception-2.2"]),
+        ("(ISC AND GPL-2.0+ WITH Font-exception-2.0)", ["ISC", "GPL-2.0+ WITH Font-exception-2.0"]),
         ("\nMIT", []),
     ],
 )
 def test_an_spdx_expression_counts_whole(expression, ids):
     notices = SCANNER.scan(f"// SPDX-License-Identifier: {expression}")
-    assert [(notice.license_id, notice.verdict) for notice in notices] == [(id, "exact") for id in ids]
+    assert [(each.license_id, each.verdict) for each in notices] == [(id, "exact") for id in ids]
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,13 @@ from random import Random
 import pytest
 
 from slotlake.llm import queries
-from slotlake.llm.line_dedup import RunLength, delete_repeated_runs, winnow
+from slotlake.llm.line_dedup import (
+    REPORT_COLUMNS,
+    Boilerplate,
+    RunLength,
+    delete_repeated_runs,
+    winnow,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_native,
@@ -31,7 +37,8 @@ def brute_force(texts, minimum=RunLength(), boilerplate_copies=None):
     for text, lines in zip(texts, filled):
         deleted = set()
         for start, (number, line) in enumerate(lines):
-            if boilerplate_copies and line in earlier and copies[line] >= boilerplate_copies:
+            is_frequent = boilerplate_copies and copies[line] >= boilerplate_copies
+            if is_frequent and line in earlier and any(map(str.isalnum, line)):
                 deleted.add(number)
             for other, at in earlier.setdefault(line, []):
                 run = []
@@ -69,11 +76,22 @@ def test_a_frequent_short_line_goes_but_a_rare_one_stays(cluster_like):
     texts = [f"Menu\nown {n}" + ("\nThanks." if n else "") for n in range(10)]
     # The last row comes twice, which must not make a tenth copy of its last line.
     docs = documents(cluster_like, [*texts, texts[9]], doc_id=[*range(10), 9])
-    cleaned = delete_repeated_runs(docs, boilerplate_copies=10)
+    cleaned = delete_repeated_runs(docs, boilerplate=Boilerplate())
     expected = [(texts[0], []), *((f"own {n}\nThanks.", [0]) for n in [*range(1, 10), 9])]
     assert values(cleaned, "text", "deleted_lines", order="doc_id") == expected
 
 
+def test_braces_stay_and_boilerplate_is_a_rate_that_is_reported_apart(spark):
+    functions = [f"{{\nlog({n});\nreturn {n % 30};\n}}" for n in range(300)]
+    texts = [f"Menu\n{function}" for function in functions] + [f"Menu\nx\n{functions[0]}"]
+    cleaned = delete_repeated_runs(documents(spark, texts), boilerplate=Boilerplate(per=20))
+    assert values(cleaned, "text", *REPORT_COLUMNS, order="doc_id") == [
+        (texts[0], [], []),
+        *((function, [0], [0]) for function in functions[1:]),
+        ("x", [0, 2, 3, 4, 5], [0]),
+    ]
+
+
 def test_a_run_is_found_although_each_of_its_lines_was_first_seen_elsewhere(spark):
     texts = ["c\nb\na", "x\na\nb\nc\nd", "a\n\nb\nc\nd\ny", "a\nb\nz"]
     cleaned = delete_repeated_runs(documents(spark, texts))

@@ -113,7 +113,7 @@ def brute_force(texts):
 
 def test_the_sample_documents_match_brute_force(spark, test_data):
     texts = sample_table(test_data, "documents").sort_by("doc_id")["text"].to_pylist()
-    expected = [(id, f"{value:016x}", first) for id, (value, first) in enumerate(brute_force(texts))]
+    expected = [(id, f"{own:016x}", first) for id, (own, first) in enumerate(brute_force(texts))]
     found = queries.simhash_groups(spark, str(test_data / "sf0.01"))
     assert values(found, *found.columns, order="doc_id") == expected
 
