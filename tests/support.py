@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
+import pickle
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlake.tables import CAPTURE_FILES, PAGES, POLLS, RAW_ITEMS, STORED_TABLES, Table
@@ -151,3 +154,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         elif pa.types.is_floating(stated):
             assert (name, kind) == (name, "double")
     assert_same_rows(records(result), expected.to_pylist())
+
+
+def assert_self_contained(code: object) -> None:
+    """What Spark sends to a task for ``code`` can be loaded without this package."""
+
+    class WithoutPackage(pickle.Unpickler):
+        def find_class(self, module: str, name: str) -> object:
+            assert not module.startswith("slotlake"), f"{module}.{name} is sent only by name"
+            return super().find_class(module, name)
+
+    WithoutPackage(io.BytesIO(cloudpickle.dumps(code))).load()

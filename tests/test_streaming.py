@@ -11,7 +11,7 @@ from slotlake.operators.history import daily_winners
 from slotlake.plans.ingest import invalid_files, save_items
 from slotlake.plans.maintenance import compact
 from slotlake.queries.sql import statement
-from slotlake.sources.arrivals import ArrivalReader
+from slotlake.sources.arrivals import ArrivalReader, ArrivingFiles
 from slotlake.streaming.alerts import ALERTS, start_alerts
 from slotlake.streaming.batches import Published, stream_table
 from slotlake.streaming.imports import start_import
@@ -22,6 +22,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    assert_self_contained,
     at,
     frame,
     records,
@@ -252,3 +253,7 @@ def test_the_folder_is_listed_once_per_trigger_and_a_batch_can_be_repeated(tmp_p
     restarted = reader()
     assert [restarted.latestOffset() for _ in range(2)] == [{"listing": 2}] * 2
     assert names(restarted, 0, 2) == [files[:2], files[2:4], files[4:]]
+
+
+def test_the_source_needs_no_copy_of_the_package():
+    assert_self_contained(ArrivingFiles)
