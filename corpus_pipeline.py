@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all that its predecessor kept. All but the last return the columns of ``docs``.
+works on all that its predecessor kept. All but the last return the columns of ``docs``,
+whatever they are called. Texts of any length count whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -9,40 +10,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.llm import jaccard, line_dedup, mixing, pieces, site_quality
+from slotlake.llm import jaccard, line_dedup, mixing, pieces, remnants, site_quality
 from slotlake.llm.columns import WORD, columns_of, keeping_columns
 from slotlake.llm.piece_model import PieceModel
 from slotlake.llm.queries import RECIPE, read_table, site_of_documents
+from slotlake.operators.frames import unused_name
 from slotlake.session import materialize
 
+NEAR_COPY = jaccard.Similarity(width=5, percent=80)
+ENCODING_COLUMNS = ("token_ids", "n_tokens", "round_trips")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, which includes null texts and those without words."""
+    """Drop what the classifier rejects, which includes null texts and those without words.
+
+    Ids, sources and languages may be null. Repeated rows stay or go together.
+    """
     model = site_quality.train(docs, read_table(spark, sf_dir, "labels"))
     return site_quality.drop_rejected(docs, model, site_of_documents())
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs and boilerplate, then the texts without words. ``n_chars`` follows."""
-    cleaned = keeping_columns(docs, ["deleted_lines"], line_dedup.delete_runs_and_boilerplate)
+    """Delete repeated runs and boilerplate, then the texts without words. ``n_chars`` follows.
+
+    A near copy that loses runs goes whole, or its changed lines would pass the next stage as a
+    document. A null id comes first, and rows with the same id and text are one document.
+    """
+    deletions = line_dedup.repeated_lines(docs, boilerplate=line_dedup.Boilerplate())
+    copies = remnants.near_copies(docs, deletions, NEAR_COPY)
+    cleaned = keeping_columns(
+        docs, line_dedup.REPORT_COLUMNS, lambda own: line_dedup.delete_lines(own, deletions, copies)
+    )
     recounted = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return recounted.where(F.col("text").rlike(WORD)).select(columns_of(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of texts that share 80% of their five-word shingles."""
-    return jaccard.drop_near_duplicates(docs, jaccard.Similarity(width=5, percent=80))
+    """Keep the lowest id of each group of texts that share 80% of their five-word shingles.
+
+    Texts that are null or have no words link to nothing. Of repeated rows one stays, and of rows
+    without an id one for each text.
+    """
+    return jaccard.drop_near_duplicates(docs, NEAR_COPY)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, shard by shard in shuffled order."""
+    """Return each document as often as the mix takes it, shard by shard in shuffled order.
+
+    Null is a source like any other. Repeated rows each count; texts without words are not taken.
+    """
     added = ["epoch", "shard", "position"]
     return keeping_columns(docs, added, lambda rows: mixing.mix(rows, RECIPE))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and tell whether they decode to it. Null has none."""
-    return pieces.encode(docs, PieceModel.load(), verify=True).drop("text")
+    """Replace each row's text by its ``token_ids``, ``n_tokens`` and whether it ``round_trips``.
+
+    A null text has no tokens. An input column with one of those names gets ``input_`` in front.
+    """
+    clashing = (name for name in docs.columns if name.lower() in ENCODING_COLUMNS)
+    aliases = {name: unused_name(docs, f"input_{name.lower()}") for name in clashing}
+    encoded = pieces.encode(docs.withColumnsRenamed(aliases), PieceModel.load(), verify=True)
+    return encoded.drop("text")
 
 
 STAGES = [
@@ -56,6 +85,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads its input from a written table."""
+    # Without a tokenizer, fail now rather than in the last stage.
+    PieceModel.load()
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir), name)
