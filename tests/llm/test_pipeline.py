@@ -4,12 +4,14 @@ from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from slotlake.session import materialize
 from tests.llm.corpus import (
     DOCUMENTS,
     LABELS,
+    assert_native,
     document_rows,
     documents,
     graded,
@@ -17,7 +19,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
-from tests.support import arrow_table, records
+from tests.support import arrow_table, records, values
 
 
 def write_corpus(folder, texts, quality):
@@ -43,7 +45,7 @@ def test_each_stage_acts_on_planted_and_odd_rows(spark, tmp_path):
     ids = [*range(128), 123, None]
     texts += [*planted.values(), planted[123], unnamed]
     docs = documents(spark, texts, doc_id=ids, source=["a", "b", None] * 50, lang=[None] * 150)
-    docs = with_clashes(docs, "deleted_lines", "Shard", "kept", "component_id", "size")
+    docs = with_clashes(docs, "deleted_lines", "Shard", "kept", "component_id", "size", "n_tokens")
     data_dir, columns, seen = write_corpus(tmp_path, texts, quality), docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -61,6 +63,27 @@ def test_each_stage_acts_on_planted_and_odd_rows(spark, tmp_path):
     before, after = (sum(len(words(row["text"])) for row in rows) for rows in seen[2:4])
     assert abs(after - 1.5 * before) <= 15_500
     assert encoded == mixed and all(row["round_trips"] and row["token_ids"] for row in seen[4])
+    assert {row["input_n_tokens"] for row in seen[4]} == {"mine"}
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_a_near_copy_leaves_no_fragment_but_a_quoting_document_stays(request, session, tmp_path):
+    spark, lines = request.getfixturevalue(session), [prose(Random(n), 60) for n in range(13)]
+
+    def changed(numbers, *edited):
+        return "\n".join(f"new {lines[n]}" if n in edited else lines[n] for n in numbers)
+
+    texts = [changed(range(10)), changed(range(10), 4), changed(range(10), *range(1, 10))]
+    texts += [changed([0, 1, 2, 3, 4, 10]), changed([11, 12]), changed([11, 12], 12), None]
+    cleaned = corpus_pipeline.delete_repeated_lines(spark, documents(spark, texts), str(tmp_path))
+    assert dict(values(cleaned, "doc_id", "text")) == {0: texts[0], 3: lines[10], 4: texts[4]}
+    assert_native(cleaned)
+
+
+def test_a_missing_tokenizer_is_reported_before_any_stage_runs(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "a folder that is never read")
 
 
 def test_only_the_first_copy_of_short_boilerplate_stays(spark, tmp_path):
