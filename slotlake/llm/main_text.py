@@ -85,6 +85,7 @@ _FURNITURE_WEIGHT = 0.02
 # Before that discount, it takes this score to be an article under the name of furniture.
 _MISNAMED_ARTICLE_SCORE = 10
 _MOST_LEVELS_TO_A_TWIN = 3
+_BULK_FACTOR = 4
 _CONTENT_BONUS = 2.0
 _TITLED_ARTICLE_BONUS = 20.0
 _SIBLING_SHARE = 0.2
@@ -118,14 +119,15 @@ def main_text(html: str) -> str:
         return ""
     _score(page.elements, blocks)
     top = max(page.elements, key=lambda each: (each.score, each.points))
-    is_misnamed = top.weight <= _FURNITURE_WEIGHT
-    if top.score <= is_misnamed * top.weight * _MISNAMED_ARTICLE_SCORE:
+    too_low = top.weight * _MISNAMED_ARTICLE_SCORE if top.weight <= _FURNITURE_WEIGHT else 0
+    if top.score <= too_low:
         return ""
     best = _widened(page.elements, top)
     _keep(page.elements, best, top)
     kept = [block for block in blocks if block.element.is_kept]
     # A heading after the article belongs to whatever was left out there.
-    while kept and kept[-1].element.tag in _HEADINGS and kept[-1].element.parent is best.parent:
+    around = {each for each in top.lineage() if each is not top and each.tag != "article"}
+    while kept and kept[-1].element.tag in _HEADINGS and kept[-1].element.parent in around:
         kept.pop()
     return "\n".join(block.text for block in kept)
 
@@ -221,9 +223,10 @@ class _Page(HTMLParser):
         is_shown = is_shown and tag not in _UNSEEN and not _is_hidden(values)
         names = _words(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
         if tag in _BLOCKS:
-            element = _Element(tag, element, names, values.get("class"), _words(values.get("id", "")))
+            id_words = _words(values.get("id", ""))
+            element = _Element(tag, element, names, values.get("class"), id_words)
             self.elements.append(element)
-        elif not (names.isdisjoint(_FURNITURE_WORDS) or self._depths["pre"] or self._depths["code"]):
+        elif not (names.isdisjoint(_FURNITURE_WORDS) or self._innermost(("pre", "code"))):
             self._inline_furniture.append(len(self._open))
         element.links += tag == "a"
         self._depths[tag].append(len(self._open))
@@ -305,7 +308,7 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _weigh(elements: list[_Element]) -> None:
-    """Discount menus, adverts, comments and the like, which may hold more prose than the article."""
+    """Discount menus, adverts, comments and the like, which may well hold the most prose."""
     for element in reversed(elements[1:]):
         parent = element.parent
         element.holds_article |= element.tag in ("h1", "main")
@@ -323,11 +326,11 @@ def _weigh(elements: list[_Element]) -> None:
 
 
 def _is_anchor(element: _Element) -> bool:
-    """Whether an id only repeats the first heading, which says nothing of its part in the page."""
+    """Whether an id only repeats a heading, which says nothing of its part in the page."""
+    if element.tag != "section" and "section" not in element.names:
+        return element.tag in _HEADINGS
     wording = _words((element.heading or "").lower())
-    repeats = element.id_words & wording >= element.id_words & (_FURNITURE_WORDS | _VAGUE_WORDS)
-    is_topic = element.id_words.isdisjoint(_COMMENT_WORDS | _CONTENT_WORDS)
-    return element.tag in _HEADINGS or (repeats and is_topic and element.parent.tag != "body")
+    return element.id_words <= wording - _COMMENT_WORDS
 
 
 def _own_weight(element: _Element, holds_most_text: bool) -> float:
@@ -424,6 +427,10 @@ def _is_text(part: _Element) -> bool:
     if part.own_weight == _VAGUE_WEIGHT:
         has_prose = part.prose_chars >= _SIBLING_CHARS or bool(part.heading and not part.links)
         return has_prose and part.link_density <= _SIBLING_LINK_DENSITY
+    if part.own_weight == _FURNITURE_WEIGHT:
+        # With a name like ``content-sidebar-wrap`` and nearly all the prose, it is the body.
+        is_bulk = part.prose_chars > _BULK_FACTOR * max(part.parent.prose_chars, _SIBLING_CHARS)
+        return is_bulk and part.is_named_content and part.names.isdisjoint(_COMMENT_WORDS)
     is_menu = part.links > 1 and part.link_density >= _MENU_LINK_DENSITY
     return part.own_weight == 1 and (part.tag in _PARAGRAPHS or not is_menu)
 

@@ -53,6 +53,8 @@ LAYOUTS = {
         <section id=comments><h2>Comments</h2>{f'<p>{OTHER}</p>' * 9}</section></article>""",
     "a misleading wrapper": f"""<div class=content-sidebar-wrap><div><h2>Title</h2>{BODY}</div>
         <div class=sidebar><p>{OTHER}</p></div></div>""",
+    "a misleading body": f"""<article><h1>Title</h1><div class=content-sidebar-wrap>{BODY}</div>
+        <div id=newsletter><h3>Newsletter</h3><p>{OTHER}</p></div></article>""",
     "a page-wide form": f"""<form><div class=menu>Menu</div><div><h2>Title</h2>{BODY}</div></form>
         <div>Made in 2025</div>""",
 }
@@ -76,7 +78,7 @@ def test_only_the_article_is_kept(layout):
 @pytest.mark.parametrize("wrapper", ["article", "div", "body"])
 def test_every_section_of_an_article_is_kept(wrapper, section):
     parts = {"Related work": ONE, "Discussion": TWO, "Binary search": THREE}
-    body = "".join(section.format(h.lower().replace(" ", "-"), h, text) for h, text in parts.items())
+    body = "".join(section.format(h.lower().replace(" ", "-"), h, parts[h]) for h in parts)
     page = f"<nav>{LINKS}</nav><{wrapper}><h1>Title</h1>{body}</{wrapper}><footer>{OTHER}</footer>"
     assert main_text(page).split("\n") == ["Title", *sum(parts.items(), ())]
 
@@ -108,7 +110,7 @@ def test_scores_match_a_plain_recursive_scorer():
             own = (1 + text.count(",")) * min(len(text) / 25, 1) + min(len(text) / 100, 3)
             points += own * shares[distance]
         chars, linked = (sum(len(row[n].replace(" ", "")) for row in below(node)) for n in (0, 1))
-        return [points * (1 - linked / chars), *(score for child in node for score in scores(child))]
+        return sum(map(scores, node), [points * (1 - linked / chars)])
 
     for _ in range(40):
         page = _Page(markup(tree := grow(7)))
