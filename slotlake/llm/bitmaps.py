@@ -10,10 +10,13 @@ from __future__ import annotations
 import numpy as np
 
 
-def parity_bitmap(hashes: np.ndarray, percent: int) -> bytes:
-    """A set's bitmap, wide enough that a stranger's differs by more than a partner's can."""
+def parity_bitmap(hashes: np.ndarray, percent: int, room: int = 3) -> bytes:
+    """A set's bitmap, with ``room`` bits for each element in which a partner can differ.
+
+    More room tells sets apart that are only just not similar.
+    """
     most_differing = 2 * len(hashes) * (100 - percent) // (100 + percent)
-    width = 2 ** max((3 * most_differing).bit_length(), 6)
+    width = 2 ** max((room * most_differing).bit_length(), 6)
     return np.packbits(np.bincount(hashes & (width - 1), minlength=width) & 1).tobytes()
 
 
@@ -38,6 +41,25 @@ def possible_groups(sizes: list[int], bitmaps: list[bytes], percent: int) -> lis
     return [group for index, group in enumerate(groups) if len(group) > 1 and group[0] == index]
 
 
+def may_have_partner(
+    sizes: np.ndarray, bitmaps: list[bytes], groups: np.ndarray, percent: int
+) -> np.ndarray:
+    """For each set, whether it could be ``percent`` similar to one of another of the ``groups``."""
+    words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
+    widths, found = np.array([len(own) for own in words]), np.zeros(len(sizes), bool)
+    for width in np.unique(widths):
+        in_reach = percent * sizes <= 100 * sizes[widths == width].max()
+        others = np.flatnonzero((widths >= width) & in_reach)
+        folded = np.array([np.bitwise_xor.reduce(words[at].reshape(-1, width)) for at in others])
+        for one in np.flatnonzero(widths == width):
+            differing = np.bitwise_count(folded ^ words[one]).sum(axis=1, dtype=np.int64)
+            allowed = (100 - percent) * (sizes[one] + sizes[others]) // (100 + percent)
+            partners = others[(differing <= allowed) & (groups[others] != groups[one])]
+            found[partners] = True
+            found[one] |= len(partners) > 0
+    return found
+
+
 def _folded(bitmap: bytes, length: int) -> int:
     """The bitmap that the same set would have had at a smaller ``length``."""
     bits = 0

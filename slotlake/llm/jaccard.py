@@ -12,6 +12,8 @@ This is the size-aware join of Deng, Tao and Li (2018), applied to each set's ra
    most of their lists, meet only a few times.
 4. Bitmaps dismiss the sets that merely share a passage, before any text is fetched.
 5. Neighbourhoods are cut into tiles of bounded size. A matrix product gives a tile's overlaps.
+   Where a neighbourhood spans many tiles, wider bitmaps go to them first, and a text follows only
+   to those in which it may have a partner.
 
 Candidate pairs never become rows. Shingles are compared by 64-bit hashes.
 """
@@ -28,12 +30,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlake.llm.batches import valid_text, with_measures
-from slotlake.llm.bitmaps import parity_bitmap, possible_groups
+from slotlake.llm.bitmaps import may_have_partner, parity_bitmap, possible_groups
 from slotlake.llm.columns import columns_of, document_key
 from slotlake.llm.shingles import FIRST_FREQUENT_RANK, frequency_levels, shingle_sets
 from slotlake.operators.components import lowest_connected
 from slotlake.operators.frames import packed_checkpoint, unused_name
 from slotlake.operators.groups import salted_join, without_keys
+from slotlake.operators.sparse import bloom_join
 from slotlake.session import materialize
 
 # A list entry costs as much as this many subsets, since it meets strangers more often.
@@ -44,6 +47,7 @@ _SIZE_STEP = 1.25
 _MATRIX_CELLS = 2**22
 _MAX_SCREENED_SHINGLES = 2**26
 _HANDLE_BITS = 55
+_WIDE_BITMAP_ROOM = 32
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     chunked = neighbours.where("chunks > 1")
     if not chunked.isEmpty():
-        tiles = _cross_tiles(_with_strays(chunked, roots), similarity)
+        tiles = _promising_tiles(_with_strays(chunked, roots), similarity)
         roots = lowest_connected(roots.union(_connect(tiles, similarity)))
     return _with_component(profiles.select("doc_id", F.col("size").alias("n_shingles")), roots)
 
@@ -108,7 +112,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Lin
     """
     profiles = _profiles(docs, similarity)
     neighbours = _neighbours(docs, profiles, similarity)
-    tiles = _cross_tiles(neighbours.withColumn("is_stray", F.lit(True)), similarity)
+    apart = {"is_stray": F.lit(True), "component_id": F.col("doc_id")}
+    tiles = _promising_tiles(neighbours.withColumns(apart), similarity)
 
     def pairs(ids: np.ndarray, shared: np.ndarray, union: np.ndarray, linked: np.ndarray) -> dict:
         low, high = at = np.nonzero(linked & (ids[:, None] < ids))
@@ -277,9 +282,10 @@ def _neighbours(docs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
     members = packed_checkpoint(_screened(listed, profiles, similarity))
 
     chunks = members.groupBy("pivot").agg(_chunk_count(similarity).alias("chunks"))
-    wanted = _with_handle(salted_join(members, chunks, ["pivot"], spread_by=["member"]))
+    counted = salted_join(members, chunks, ["pivot"], spread_by=["member"])
+    wanted = packed_checkpoint(_with_handle(counted)).hint("shuffle_hash")
     texts = docs.select(_handle(), F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    found = texts.where("doc_id IS NOT NULL").join(wanted.hint("shuffle_hash"), "handle")
+    found = bloom_join(texts.where("doc_id IS NOT NULL"), wanted, ["handle"], "inner")
     return packed_checkpoint(found.distinct().drop("handle"))
 
 
@@ -361,6 +367,25 @@ def _cross_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
     return joined.withColumn("tile", F.explode(tiles))
 
 
+def _promising_tiles(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text in those of its :func:`_cross_tiles` where it may link to another component."""
+
+    def sketch(texts: pa.Array) -> dict:
+        sets = (own.view(np.int64) for own in shingle_sets(texts, similarity.width))
+        bitmaps = [parity_bitmap(own, similarity.percent, _WIDE_BITMAP_ROOM) for own in sets]
+        return {"bitmap": bitmaps}
+
+    def screen(tile: pa.Table) -> pa.Table:
+        sizes, groups = (tile[name].to_numpy() for name in ("size", "component_id"))
+        wanted = may_have_partner(sizes, tile["bitmap"].to_pylist(), groups, similarity.percent)
+        return tile.select(["pivot", "member", "tile"]).filter(wanted)
+
+    sketches = with_measures(neighbours, "text", sketch, "bitmap binary").drop("text")
+    by_tile = _cross_tiles(packed_checkpoint(sketches), similarity).groupBy("pivot", "tile")
+    wanted = by_tile.applyInArrow(screen, "pivot long, member long, tile long")
+    return neighbours.join(wanted.hint("merge"), ["pivot", "member"])
+
+
 def _connect(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """An edge from each document to the lowest that it reaches within a tile."""
 

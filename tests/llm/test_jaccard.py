@@ -168,3 +168,29 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_the_texts_of_templated_pages_are_not_sent_to_every_tile(spark, monkeypatch):
+    def pages(count):
+        """One text with a third of its slots changed. Only every tenth page has a near copy."""
+        random, template = Random(0), prose(Random(0), 150).split()
+        for number in range(count):
+            slots = random.sample(range(2, 150, 5), 10)
+            page = " ".join("other" if at in slots else word for at, word in enumerate(template))
+            yield from [page] if number % 10 else [page, f"{page} again"]
+
+    compare, sent = jaccard._compare, []
+
+    def compare_and_count(tiles, *arguments):
+        sent[-1] += tiles.count()
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "_compare", compare_and_count)
+    similarity = Similarity(3, 90, chunk_sets=16, boundary=0)
+    for texts in (list(pages(100)), list(pages(400))):
+        sent.append(0)
+        groups = similar_groups(documents(spark, texts), similarity)
+        found = values(groups, "n_shingles", "component_id", order="doc_id")
+        assert found == brute_force(texts, similarity)
+        assert len(texts) / 2 < len({component for _, component in found}) < len(texts)
+    assert sent[1] <= 5 * sent[0]
