@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotlake.operators.captures import IMPORT_GIT_SHA
 from slotlake.plans.ingest import load_files
-from slotlake.session import configure
+from slotlake.session import checkpoint, configure
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.capture_folder import stream_capture_names, with_content
 from slotlake.sources.store import Change, Store
@@ -35,7 +35,8 @@ def start_import(
     """
 
     def load(change: Change, names: DataFrame, _batch_id: int) -> None:
-        load_files(change, with_content(names, landing_folder), IMPORT_GIT_SHA, sites)
+        files = with_content(checkpoint(names), landing_folder)
+        load_files(change, files, IMPORT_GIT_SHA, sites)
 
     spark, limit = configure(store.spark, _TAKE_ALL), max_files_per_batch if every else None
     names = stream_capture_names(spark, landing_folder, f"{progress_folder}/listings", limit)

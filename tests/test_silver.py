@@ -165,6 +165,8 @@ def test_a_batch_of_one_source_reads_and_rewrites_only_its_bucket(many_sources,
     assert silver.refresh(many_sources, at("06-12")).counts == Counts(1, inserted=1, cancelled=1)
     after = set(many_sources.current().folders[SILVER.name])
     assert len(before) > 5 and len(before - after) == len(after - before) == 1
+    unused = {folder for folder in many_sources.unused_folders() if SILVER.name in folder}
+    assert unused == {f"{many_sources.uri}/{folder}" for folder in before - after}
     deciding = checkpointed[-1]
     assert re.search(r"PartitionFilters: \[bucket_of_16", physical_plan(deciding))
     assert set(rows_made(deciding, "Scan parquet ", "numFiles")) == {1}
