@@ -82,15 +82,11 @@ def apply_rules(
 
     They depend on the ``text`` alone. A null or empty text has counts of 0, and so too few words.
     """
-    weights, bias = model.weights.astype(np.float32).reshape(-1, _BUCKETS), model.bias
 
     def measure(texts: pa.Array) -> dict:
         words, strings = Words.of(texts), texts.fill_null("").to_pylist()
-        score = bias + sum(
-            group_sums(own.take(buckets), counts) / np.maximum(counts, 1)
-            for own, (buckets, counts) in zip(weights, _ngrams(strings, words))
-        )
-        return {**_base_counts(strings, words), "probability": sigmoid(score)}
+        probability = sigmoid(ngram_log_odds(model, strings, words))
+        return {**_base_counts(strings, words), "probability": probability}
 
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * n_words
@@ -102,6 +98,15 @@ def apply_rules(
     )
 
 
+def ngram_log_odds(model: LinearModel, texts: list[str], words: Words) -> np.ndarray:
+    """The calibrated log-odds that each text, which has these ``words``, is good."""
+    weights = model.weights.astype(np.float32).reshape(-1, _BUCKETS)
+    return model.bias + sum(
+        group_sums(own.take(buckets), counts) / np.maximum(counts, 1)
+        for own, (buckets, counts) in zip(weights, _ngrams(texts, words))
+    )
+
+
 def _base_counts(texts: list[str], words: Words) -> dict:
     lines = ([line for line in text.split("\n") if line.strip(_BLANKS)] for text in texts)
     return {

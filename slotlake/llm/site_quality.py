@@ -1,9 +1,10 @@
 """A quality classifier that also knows where a document comes from: hierarchical empirical Bayes.
 
-A small classifier reads the style of each text. The share of good documents is then modelled as a
-beta variable for each host, around the corpus's share, and for each path, around its host's. How
-closely hosts follow the corpus, and paths their hosts, is estimated from all documents by the
-method of moments. A sparse site is thus shrunk towards its parent; a large one speaks for itself.
+Two calibrated classifiers read each text, one its words and character n-grams and one its style.
+The share of good documents is then modelled as a beta variable for each host, around the corpus's
+share, and for each path, around its host's. How closely hosts follow the corpus, and paths their
+hosts, is estimated from all documents by the method of moments. A sparse site is thus shrunk
+towards its parent; a large one speaks for itself.
 
 A document's prior is what the *other* documents say about its path. Bayes' rule combines it with
 the document's own evidence. Clear texts keep their verdict; doubtful ones follow their site.
@@ -20,17 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.llm import quality_rules
 from slotlake.llm.batches import Words, group_sums, with_measures
 from slotlake.llm.columns import columns_of
 from slotlake.llm.logistic import LinearModel, SparseRows, fit_calibrated, labelled_sample
+from slotlake.llm.quality_rules import ngram_log_odds
 from slotlake.operators.frames import unused_name
 from slotlake.operators.groups import salted_join
+from slotlake.operators.sparse import bloom_join
 from slotlake.session import checkpoint
 
 # Classes of characters whose shares describe a text's style.
 _CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:]", r"[!?]", r"[^\p{L}\p{M}\p{N}.,;:!?]")
 _REPEAT_WINDOWS = (2, 5)
 _FEATURES = 2 * (len(_CHARACTER_CLASSES) + len(_REPEAT_WINDOWS) + 3)
+_STYLE_PENALTY = 0.3
 
 # A parent counts for at least and at most this many documents.
 _MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e6
@@ -52,14 +57,42 @@ class Site:
         return cls(host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1))
 
 
+@dataclass(frozen=True)
+class TextModel:
+    """The evidence of a text alone, from its ``ngrams`` and its ``style``.
+
+    Both read the same text, so their log-odds are averaged; a sum would count the evidence twice.
+    """
+
+    ngrams: LinearModel
+    style: LinearModel
+
+    @property
+    def base_rate(self) -> float:
+        """The share of good documents that the odds take for granted."""
+        return (self.ngrams.base_rate + self.style.base_rate) / 2
+
+    def log_odds(self, texts: pa.Array) -> pa.Array:
+        """That each text is good; null for one without words."""
+        words = Words.of(texts)
+        by_ngrams = ngram_log_odds(self.ngrams, texts.fill_null("").to_pylist(), words)
+        by_style = (_style(words) * self.style.weights).sum(axis=1) + self.style.bias
+        return pa.array((by_ngrams + by_style) / 2, mask=words.counts == 0)
+
+
 def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, penalty: float = 0.3
-) -> LinearModel:
-    """Fit the document classifier to at most ``max_examples`` of the labelled documents.
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_ngram_examples: int = 3000
+) -> TextModel:
+    """Fit the style to at most ``max_examples`` labelled documents, and the n-grams to fewer.
 
-    Twenty numbers are collected for each. See :mod:`slotlake.llm.logistic` for odd labels.
+    A style is twenty numbers, while a text's n-grams take some 10 KB. See
+    :mod:`slotlake.llm.logistic` for odd labels.
     """
+    ngrams = quality_rules.train(docs, labels, min(max_examples, max_ngram_examples))
+    return TextModel(ngrams, _train_style(docs, labels, max_examples))
 
+
+def _train_style(docs: DataFrame, labels: DataFrame, max_examples: int) -> LinearModel:
     def describe(texts: pa.Array) -> dict:
         return {"style": _style(Words.of(texts)).tolist()}
 
@@ -70,7 +103,7 @@ def train(
     centre = styles.sum(axis=0) / max(len(styles), 1)
     spread = np.sqrt(((styles - centre) ** 2).sum(axis=0) / max(len(styles), 1)) + 0.01
     rows = SparseRows.of((styles - centre) / spread)
-    model = fit_calibrated(rows, examples["label"].to_numpy(), penalty)
+    model = fit_calibrated(rows, examples["label"].to_numpy(), _STYLE_PENALTY)
     weights = model.weights / spread
     return LinearModel(weights, model.bias - float(centre @ weights), model.base_rate)
 
@@ -92,7 +125,7 @@ def _style(words: Words) -> np.ndarray:
 
 
 def classify(
-    docs: DataFrame, model: LinearModel, site: Site, min_probability: float = 0.5
+    docs: DataFrame, model: TextModel, site: Site, min_probability: float = 0.5
 ) -> DataFrame:
     """One row for each row of ``docs``, with its ``doc_id``, ``host``, ``path`` and:
 
@@ -110,15 +143,15 @@ def classify(
 
 
 def drop_rejected(
-    docs: DataFrame, model: LinearModel, site: Site, min_probability: float = 0.5
+    docs: DataFrame, model: TextModel, site: Site, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`classify` keeps, with their columns as they were."""
     key = unused_name(docs, "_row")
     rejected = _classify(docs, model, site, min_probability).where("NOT kept")
     unwanted = checkpoint(rejected.select(F.col("row").alias(key)).distinct())
     # The rejected are a share of the corpus, too many to broadcast. A hash join spares the sort.
-    kept = docs.withColumn(key, _row(site)).join(unwanted.hint("shuffle_hash"), key, "left_anti")
-    return kept.select(columns_of(docs))
+    keyed = docs.withColumn(key, _row(site))
+    return bloom_join(keyed, unwanted.hint("shuffle_hash"), [key], "left_anti")[columns_of(docs)]
 
 
 def _row(site: Site) -> Column:
@@ -127,11 +160,9 @@ def _row(site: Site) -> Column:
     return F.struct("doc_id", content.alias("content"))
 
 
-def _classify(docs: DataFrame, model: LinearModel, site: Site, min_probability: float) -> DataFrame:
+def _classify(docs: DataFrame, model: TextModel, site: Site, min_probability: float) -> DataFrame:
     def score(texts: pa.Array) -> dict:
-        words = Words.of(texts)
-        log_odds = (_style(words) * model.weights).sum(axis=1) + model.bias
-        return {"log_odds": pa.array(log_odds, mask=words.counts == 0)}
+        return {"log_odds": model.log_odds(texts)}
 
     rows = docs.select(
         "doc_id", site.host.alias("host"), site.path.alias("path"), _row(site).alias("row"), "text"

@@ -1,15 +1,17 @@
 """Both quality filters: exact counts, held-out accuracy, calibration and site priors."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from slotlake.llm import quality_rules, queries, site_quality
-from slotlake.llm.logistic import SparseRows, fit_calibrated, labelled_sample, sigmoid
+from slotlake.llm.logistic import LinearModel, SparseRows, fit_calibrated, labelled_sample, sigmoid
 from slotlake.llm.site_quality import Site, prior_strength, with_site_priors
 from tests.llm.corpus import (
     LABELS,
@@ -135,6 +137,88 @@ def test_doubtful_documents_follow_their_site_and_clear_ones_do_not(spark):
     assert all((r["probability"] > 0.5) == (r["log_odds"] > 0) for r in combined if r["log_odds"])
 
 
+def plain_posteriors(rows, base_rate):
+    """Each row's host share, prior and probability, from its (host, path, log-odds)."""
+
+    def logit(share):
+        return math.log(share / (1 - share))
+
+    def strength(groups):
+        groups = [(own, mean) for own, mean in groups if len(own) > 1]
+        excess = sum((sum(own) - len(own) * m) ** 2 / len(own) - m * (1 - m) for own, m in groups)
+        return sum((len(own) - 1) * m * (1 - m) for own, m in groups) / excess - 1
+
+    good, hosts, paths = [1 / (1 + math.exp(-row[2])) for row in rows], defaultdict(list), {}
+    for (host, path, _), own in zip(rows, good):
+        hosts[host].append(own)
+        paths.setdefault((host, path), []).append(own)
+    corpus = (sum(good) + 1) / (len(good) + 2)
+    of_hosts = strength((own, corpus) for own in hosts.values())
+
+    def shrunk(own):
+        return (sum(own) + of_hosts * corpus) / (len(own) + of_hosts)
+
+    beside = {
+        place: [own for row, own in zip(rows, good) if row[0] == place[0] and row[1] != place[1]]
+        for place in paths
+    }
+    of_paths = strength((paths[place], shrunk(rest)) for place, rest in beside.items() if rest)
+    for (*place, log_odds), own in zip(rows, good):
+        here, rest = paths[tuple(place)], beside[tuple(place)]
+        borrowed = 1 / (1 / of_paths + 1 / (len(rest) + of_hosts))
+        prior = (sum(here) - own + borrowed * shrunk(rest)) / (len(here) - 1 + borrowed)
+        odds = math.exp(log_odds + logit(prior) - logit(base_rate))
+        yield shrunk(hosts[place[0]]), prior, odds / (1 + odds)
+
+
+def test_the_posteriors_match_plain_python(spark):
+    random, rows = Random(0), []
+    for host in [None, *map(str, range(25))]:
+        lean = random.gauss(1, 2)
+        for path in random.sample([None, "a", "b", "c"], random.randint(1, 4)):
+            mean = random.gauss(lean, 2)
+            rows += [(host, path, random.gauss(mean, 6)) for _ in range(random.choice([1, 3, 40]))]
+    schema = "doc_id long, host string, path string, log_odds double"
+    evidence = spark.createDataFrame([(id, *row) for id, row in enumerate(rows)], schema)
+    combined = with_site_priors(evidence, base_rate=0.7)
+    found = values(combined, "host_quality", "path_quality", "probability", order="doc_id")
+    assert np.array(found) == pytest.approx(np.array(list(plain_posteriors(rows, 0.7))))
+
+
+def test_the_ngram_score_matches_plain_python(spark):
+    model = LinearModel(np.random.default_rng(0).normal(size=5 * 2**14), bias=0.3, base_rate=0.5)
+
+    def character_bucket(ngram):
+        hashed = 0
+        for character in ngram:
+            hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+        return hashed >> 18
+
+    def plain_probability(text):
+        hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in words(text)]
+        ends = range(1, len(text) + 1)
+        kinds = [[character_bucket(text[:end][-size:]) for end in ends] for size in (1, 2, 3)]
+        kinds += [[own >> 50 for own in hashes]]
+        kinds += [[(own - before) % 2**64 >> 50 for before, own in zip([0, *hashes], hashes)]]
+        weights = model.weights.reshape(5, -1)
+        score = sum(own[buckets].mean() for own, buckets in zip(weights, kinds) if buckets)
+        return 1 / (1 + math.exp(-score - model.bias))
+
+    texts = [*ODD_TEXTS, *graded(0, 20)[0]]
+    judged = quality_rules.apply_rules(documents(spark, texts), model)
+    expected = [plain_probability(text or "") for text in texts]
+    assert values(judged, "probability") == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_site_classifier_tells_words_apart_where_styles_are_alike(spark):
+    random = Random(0)
+    quality = [number % 2 for number in range(300)]
+    texts = [prose(random, 80).replace("ba", "ba" if good else "zy") for good in quality]
+    examples = documents(spark, texts[:200]), labels(spark, quality[:200])
+    judged = by_site(documents(spark, texts[200:]), *examples)
+    assert values(judged, "kept", order="doc_id") == quality[200:]
+
+
 @pytest.mark.parametrize("strength", [3, 30])
 def test_the_strength_of_a_prior_is_recovered(spark, strength):
     random = np.random.default_rng(0)
