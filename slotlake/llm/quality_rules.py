@@ -52,19 +52,30 @@ def train(
     Executors read these texts in whole. Only their n-gram frequencies are collected, some 10 KB
     for a usual text. See :mod:`slotlake.llm.logistic` for odd labels.
     """
-    sample = labelled_sample(docs, labels, max_examples)
+    rows, known = _examples(labelled_sample(docs, labels, max_examples))
+    # Arrow would otherwise hold on to the collected batches' memory during the fit.
+    pa.default_memory_pool().release_unused()
+    # Dividing by the root of its mean frequency gives each bucket about the same sampling noise.
+    means = rows.column_sums(np.ones(len(known))) / max(len(known), 1)
+    scales = ((means + 1e-3) ** -0.5).astype(np.float32)
+    np.multiply(rows.values, scales[rows.columns], out=rows.values)
+    model = fit_calibrated(rows, known, penalty)
+    return LinearModel(model.weights * scales, model.bias, model.base_rate)
+
+
+def _examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The n-gram frequencies and labels of a sample, in the order of its keys."""
     schema = "buckets array<int>, shares array<float>"
     examples = with_measures(sample, "text", _frequencies, schema).drop("text").toArrow()
-    examples = examples.sort_by("key")
-    buckets, shares = (pc.list_flatten(examples[name]).to_numpy() for name in ("buckets", "shares"))
-    counts = pc.list_value_length(examples["buckets"]).to_numpy()
+    order = pc.sort_indices(examples["key"]).to_numpy()
 
-    # Dividing by the root of its mean frequency gives each bucket about the same sampling noise.
-    means = SparseRows(buckets, shares, counts, _WIDTH).column_sums(np.ones(len(counts)))
-    scales = ((means / max(len(counts), 1) + 1e-3) ** -0.5).astype(np.float32)
-    rows = SparseRows(buckets, shares * scales[buckets], counts, _WIDTH)
-    model = fit_calibrated(rows, examples["label"].to_numpy(), penalty)
-    return LinearModel(model.weights * scales, model.bias, model.base_rate)
+    def joined(name: str, kind: type) -> np.ndarray:
+        lists = (examples[name][at].values.to_numpy() for at in order.tolist())
+        return np.concatenate([np.empty(0, kind), *lists])
+
+    counts = pc.list_value_length(examples["buckets"]).to_numpy()[order]
+    rows = SparseRows(joined("buckets", np.int32), joined("shares", np.float32), counts, _WIDTH)
+    return rows, examples["label"].to_numpy()[order]
 
 
 def apply_rules(
