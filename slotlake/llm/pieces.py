@@ -53,7 +53,7 @@ from slotlake.llm.piece_model import (
 from slotlake.llm.suffix_array import occurrences
 
 # A larger batch has fewer distinct words per byte, and needs more memory.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 
 _MAX_REMEMBERED_IDS = 5_000_000
 _MAX_REMEMBERED_PAIRS = 500_000
