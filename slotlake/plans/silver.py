@@ -134,7 +134,7 @@ def backfill(
     """
     run_name = _default_name("silver_backfill", as_of)
     with _logging_failure(store, run_name, as_of) as change:
-        snapshots, bronze = _survey_bronze(change)
+        snapshots, bronze = _registered_and_extent(change)
         logger.info("Bronze has %(snapshots)d rows, from %(earliest)s to %(latest)s", vars(bronze))
         winners = history.chunk_winners(snapshots, bronze.earliest or as_of, chunk, sites)
         outcomes = history.backfill_outcomes(winners, change.read(SILVER), as_of)
@@ -151,7 +151,7 @@ def backfill(
     return Backfill(bronze, counts)
 
 
-def _survey_bronze(change: Change) -> tuple[DataFrame, Extent]:
+def _registered_and_extent(change: Change) -> tuple[DataFrame, Extent]:
     """The registered snapshots, and bronze's extent as the search for unknown runs sees it."""
     bronze, time = change.read(BRONZE), F.unix_micros("scraped_at")
     per_run = bronze.groupBy("run_id").agg(
