@@ -2,8 +2,8 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from slotlake.llm.fingerprints import (
     Sketcher,
@@ -35,6 +35,18 @@ def compared(spark, sketcher, pairs):
     return records(sketches.withColumns(measures).orderBy("id"))
 
 
+def test_the_likeness_of_every_edited_sample_text(spark, test_data):
+    texts = pq.read_table(test_data / "sf0.001/documents.parquet")["text"].to_pylist()
+    pairs = list(zip(texts, texts[1:]))
+    pairs += [(text, text[: 3 * len(text) // 4] + other[: len(text) // 4]) for text, other in pairs]
+    whole, sampled = (compared(spark, Sketcher(scale=scale), pairs) for scale in (1, 8))
+    for pair, exact, estimate in zip(pairs, whole, sampled):
+        left, right = map(shingles, pair)
+        assert exact["likeness"] == len(left & right) / len(left | right)
+        left, right = set(estimate["left"]), set(estimate["right"])
+        assert estimate["likeness"] == len(left & right) / len(left | right)
+
+
 @pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-12), (8, 0.08)])
 def test_estimates_hold_between_very_unequal_texts(spark, scale, tolerance):
     random = Random(0)
