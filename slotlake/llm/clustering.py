@@ -74,9 +74,7 @@ def cluster_vectors(embeddings: DataFrame, method: KMeans) -> Clustering:
     64-bit range, and a distance or inertia beyond it is null.
     """
     spark, vectors = embeddings.sparkSession, _quantised(embeddings, method)
-    order = F.sha2(F.concat(F.lit(f"{method.seed}:"), F.col("vec_id").cast("string")), 256)
-    ranked = vectors.orderBy(order.asc_nulls_last(), "vector")
-    first = ranked.limit(max(method.clusters, method.pivot_sample)).toArrow()
+    first = _first_by_hash(vectors, embeddings.count(), method)
     if not first.num_rows:
         empty = (spark.createDataFrame([], schema) for schema in (_MEMBER_SCHEMA, _CLUSTER_SCHEMA))
         return Clustering(*empty, inertia=0, ruled_out=0.0)
@@ -110,6 +108,23 @@ def _quantised(embeddings: DataFrame, method: KMeans) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
 
 
+def _first_by_hash(vectors: DataFrame, at_most: int, method: KMeans) -> pa.Table:
+    """The vectors that start the centroids and the pivots, of ``at_most`` so many.
+
+    Every task would send its own first ones. So only the hashes under a limit are looked at, which
+    is raised until there are enough.
+    """
+    wanted = max(method.clusters, method.pivot_sample)
+    order = F.sha2(F.concat(F.lit(f"{method.seed}:"), F.col("vec_id").cast("string")), 256)
+    share = 2 * wanted / max(at_most, 1)
+    while True:
+        low = vectors.where(order < f"{int(share * 2**64):016x}") if share < 1 else vectors
+        first = low.orderBy(order.asc_nulls_last(), "vector").limit(wanted).toArrow()
+        if share >= 1 or first.num_rows == wanted:
+            return first
+        share *= 16
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

@@ -50,7 +50,9 @@ def embeddings(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema))
 
 
-@pytest.mark.parametrize(("reach", "dimensions"), [(2, 1), (3, 2), (500, 64), (2**29, 1), (2**62, 3)])
+@pytest.mark.parametrize(
+    ("reach", "dimensions"), [(2, 1), (3, 2), (500, 64), (2**29, 1), (2**62, 3)]
+)
 def test_no_bound_is_too_high_and_ties_go_to_the_first_centroid(reach, dimensions):
     # On a line or a small grid, Ptolemy's inequality is often an equality, and ties are common.
     vectors = np.random.default_rng(0).integers(-reach, reach, (300, dimensions))
