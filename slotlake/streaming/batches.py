@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotlake.session import configure
@@ -61,7 +62,7 @@ def start_batches(
         note = f"last batch of stream {stream_id or progress_folder}"
         with store.change() as change:
             if batch_id > change.notes.get(note, -1):
-                apply(change, batch, batch_id)
+                apply(change, _in_session(batch, store.spark) if stateful else batch, batch_id)
                 change.notes[note] = batch_id
             elif stateful:
                 # The store has this batch, but Spark's state takes it only by computing it.
@@ -81,3 +82,13 @@ def start_batches(
         writer = arrivals.writeStream.outputMode(mode).foreachBatch(apply_once)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+
+
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """``batch``, with all further steps planned by ``spark``, as a union's are by its first part.
+
+    A stateful stream's own session has no adaptive execution. It would split no skew and ignore
+    ``Table.by_period``, so that every task wrote a file for every period.
+    """
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in batch.schema)
+    return spark.range(1).select(*nulls).limit(0).union(batch)
