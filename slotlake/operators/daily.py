@@ -3,7 +3,8 @@
 A class takes its earliest winner that is past at the end of its own day, or else its last winner.
 The stored row and the winners that changed nearly always suffice to tell which that is. They do not
 where a late winner might freeze the class on an earlier day, or thaws it. Only for those classes
-are the earlier winners read again.
+are stored winners read again, and only from the batch's first day on: such a class's row is no
+older than that day, so no winner before it is past, nor is any the last.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def decide(
     silver: DataFrame,
     arrived: DataFrame,
     capture_days: DataFrame,
-    all_winners: Callable[[], DataFrame],
+    read_winners: Callable[[], DataFrame],
     *,
     earliest: datetime,
     as_of: datetime,
@@ -57,7 +58,7 @@ def decide(
 
     ``arrived`` has at most one winner per class and day, none before ``earliest``, and ``silver``
     reflects all earlier ones. ``capture_days`` has each ``source`` and ``day`` with snapshots, from
-    that time on. ``all_winners`` reads every winner so far, and is called only if there is a need.
+    that time on. ``read_winners`` gives all winners since then, and is called only if needed.
     """
     compared, seen = observed(
         _compare(_as_candidates(arrived, as_of), merge.known_states(silver, arrived, at_most)),
@@ -65,7 +66,7 @@ def decide(
     )
     if seen.doubts:
         doubtful = compared.where("is_doubtful")
-        settled = _from_history(doubtful, all_winners(), as_of, at_most)
+        settled = _from_history(doubtful, read_winners(), as_of, at_most)
         compared = combine(compared.where("NOT is_doubtful"), settled)
 
     is_open = (F.col("start_ts") > earliest) & ~F.col("is_cancelled") & ~F.col("is_past")

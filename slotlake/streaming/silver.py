@@ -90,7 +90,7 @@ def merge_winners(change: Change, winners: DataFrame, batch_id: int) -> None:
         change.read(SILVER, buckets=reach.buckets),
         arrived,
         change.read(CAPTURE_DAYS, since=earliest),
-        partial(change.read, DAILY_WINNERS),
+        partial(change.read, DAILY_WINNERS, since=earliest),
         earliest=earliest,
         as_of=as_of,
         at_most=reach.key_bytes,
