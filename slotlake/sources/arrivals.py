@@ -38,7 +38,8 @@ class ArrivingFiles(DataSource):
 
     Its options are the ``folder`` to watch, a shared folder for its ``listings``, the ``tasks``
     that a small batch is dealt to, the ``task_bytes`` of a large one, and optionally ``max_files``
-    for a trigger. Of more files than that, the oldest go first.
+    for a trigger. Of more files than that, the oldest go first, and the folder is not listed again
+    until that backlog is worked off.
     """
 
     @classmethod
@@ -74,6 +75,7 @@ class ArrivalReader(DataSourceStreamReader):
     def __post_init__(self) -> None:
         self._newest = 0
         self._seen = np.empty(0, _DIGEST)
+        self._backlog: pa.Table | None = None
 
     def initialOffset(self) -> dict:
         return {"listing": 0}
@@ -81,10 +83,11 @@ class ArrivalReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         while self._take_in(self._newest + 1):
             pass
-        new = pa.concat_tables(self._unseen()).sort_by([("modified_at", "ascending")])
-        if new.num_rows:
-            self._save(new[: self.max_files or None], self._newest + 1)
+        waiting = self._backlog or pa.concat_tables(self._unseen()).sort_by("modified_at")
+        if taken := waiting[: self.max_files or None]:
+            self._save(taken, self._newest + 1)
             self._take_in(self._newest + 1)
+            self._backlog = waiting[len(taken) :]
         return {"listing": self._newest}
 
     def partitions(self, start: dict, end: dict) -> list[Share]:

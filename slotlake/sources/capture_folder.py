@@ -85,15 +85,25 @@ def _with_overlooked_files(captures: DataFrame, path: str) -> DataFrame:
 
 
 def with_content(names: DataFrame, path: str) -> DataFrame:
-    """The named files of a folder as captures. Only a job that needs ``content`` opens them."""
+    """The named files of a folder as captures. Only a job that needs ``content`` opens them.
+
+    A file that has vanished fails the job, unless the session ignores missing files. It then has no
+    content, and is listed as invalid.
+    """
     root = Folder(names.sparkSession, path).uri.rstrip("/")
+    may_vanish = names.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles").lower() == "true"
 
     def content(batch: pa.Array) -> pa.Array:
         files, top = locate(root)
         contents = []
         for name in batch.to_pylist():
-            with files.open_input_file(f"{top}/{name}") as file:
-                contents.append(file.read())
+            try:
+                with files.open_input_file(f"{top}/{name}") as file:
+                    contents.append(file.read())
+            except FileNotFoundError:
+                if not may_vanish:
+                    raise
+                contents.append(None)
         return pa.array(contents, pa.binary())
 
     text = F.arrow_udf(content, "binary")("file_path").cast("string")

@@ -30,14 +30,23 @@ def start_import(
 
     Every file gets a run. Invalid ones do not stop the stream; they are listed by
     :func:`slotlake.plans.ingest.invalid_files`. The folder is listed once per trigger, and any new
-    file starts a batch, an empty or hidden one too. ``max_files_per_batch`` applies with ``every``;
-    without, all that has arrived is one batch.
+    file starts a batch, an empty or hidden one too. With ``max_files_per_batch`` but not ``every``,
+    this returns only once the stream has caught up and stopped.
     """
 
     def load(change: Change, names: DataFrame, _batch_id: int) -> None:
         files = with_content(checkpoint(names), landing_folder)
         load_files(change, files, IMPORT_GIT_SHA, sites)
 
-    spark, limit = configure(store.spark, _TAKE_ALL), max_files_per_batch if every else None
-    names = stream_capture_names(spark, landing_folder, f"{progress_folder}/listings", limit)
-    return start_batches(names, store, progress_folder, load, every=every)
+    spark, listings = configure(store.spark, _TAKE_ALL), f"{progress_folder}/listings"
+    names = stream_capture_names(spark, landing_folder, listings, max_files_per_batch)
+    if every or not max_files_per_batch:
+        return start_batches(names, store, progress_folder, load, every=every)
+
+    # A stream that stops by itself asks a Python source for its offset only once.
+    stream = start_batches(names, store, progress_folder, load, every="0 seconds")
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    return stream

@@ -6,18 +6,21 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
+from pyspark.errors import PythonException
 
 from slotlake.operators.history import daily_winners
-from slotlake.plans.ingest import invalid_files, save_items
+from slotlake.plans.ingest import import_files, invalid_files, save_items
 from slotlake.plans.maintenance import compact
 from slotlake.queries.sql import statement
 from slotlake.sources.arrivals import ArrivalReader, ArrivingFiles
+from slotlake.sources.capture_folder import with_content
+from slotlake.sources.store import Store
 from slotlake.streaming.alerts import ALERTS, start_alerts
 from slotlake.streaming.batches import Published, stream_table
 from slotlake.streaming.imports import start_import
 from slotlake.streaming.silver import DAILY_WINNERS, merge_winners, start_refresh
 from slotlake.streaming.volume import CAPTURE_VOLUME, start_volume
-from slotlake.tables import BRONZE, RAW_ITEMS, REFRESH_LOG, RUNS_WITH_ORIGIN, SILVER
+from slotlake.tables import BRONZE, CAPTURE_FILES, RAW_ITEMS, REFRESH_LOG, RUNS_WITH_ORIGIN, SILVER
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
@@ -130,6 +133,32 @@ def test_a_batch_merges_only_the_winners_that_it_changes(store, deliver):
     assert store.read(DAILY_WINNERS).count() == 22
 
 
+def test_a_stateful_batch_writes_a_file_per_week_rather_than_per_task(store, deliver):
+    days = [at("06-02 08:00"), at("06-09 08:00")]
+    rows = [snapshot(id, "card-a", {"name": str(id)}, scraped_at=days[id % 2]) for id in range(200)]
+    deliver(start_refresh, BRONZE, rows)
+    winners = store.read(DAILY_WINNERS)
+    assert (winners.count(), len(winners.inputFiles())) == (200, 2)
+
+
+def test_a_doubtful_class_is_settled_without_the_weeks_before_the_batch(spark, store, checkpointed):
+    def merge(*sightings):
+        rows = [
+            snapshot(id, "card-a", {"name": "flow"}, scraped_at=at(captured), start_ts=at(start))
+            for id, captured, start in sightings
+        ]
+        with store.change() as change:
+            merge_winners(change, daily_winners(frame(spark, BRONZE, rows)), change.number)
+        return values(store.read(SILVER), "source_snapshot_id", "is_past")
+
+    misread = (2, "06-10 08:00", "06-10 09:00")
+    assert merge((1, "05-05", "06-20"), misread, (3, "06-17", "06-20")) == [(2, True)]
+    assert merge((4, "06-10 20:00", "06-20")) == [(3, False)]
+    read = [path for path in checkpointed[-1].inputFiles() if DAILY_WINNERS.name in path]
+    assert {path.split("/")[-2] for path in read} == {"period=2025-06-09", "period=2025-06-16"}
+    assert merge((5, "05-12 08:00", "05-12 09:00")) == [(5, True)]
+
+
 def test_batches_without_state_reach_the_same_silver_in_any_order(spark, store, tmp_path):
     random = Random(0)
 
@@ -250,10 +279,35 @@ def test_the_folder_is_listed_once_per_trigger_and_a_batch_can_be_repeated(tmp_p
 
     assert reader().latestOffset() == {"listing": 1}
     assert len(listed) == len(set(listed)) == 4
+    one_by_one = ArrivalReader(f"{tmp_path}/in", f"{tmp_path}/backlog", 2, 2**20, max_files=1)
+    assert [one_by_one.latestOffset()["listing"] for _ in files] == [1, 2, 3, 4, 5]
+    assert len(listed) == 8 and names(one_by_one, 0, 5) == [[name] for name in files]
     restarted = reader()
     assert [restarted.latestOffset() for _ in range(2)] == [{"listing": 2}] * 2
     assert names(restarted, 0, 2) == [files[:2], files[2:4], files[4:]]
 
 
+def test_a_backlog_is_imported_in_bounded_batches_and_the_stream_then_stops(store, tmp_path):
+    for day in range(1, 4):
+        write_file(tmp_path / f"in/feed-a_{day}.json", f'{{"title": {day}}}', at(f"06-0{day}"))
+    stream = start_import(f"{tmp_path}/in", store, f"{tmp_path}/progress", max_files_per_batch=2)
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress if batch.numInputRows] == [2, 1]
+    assert values(store.read(BRONZE), "class_name", order="id") == ["1", "2", "3"]
+
+
+def test_a_vanished_file_fails_its_batch_unless_missing_files_are_ignored(spark, tmp_path):
+    store = Store(spark.newSession(), str(tmp_path / "store"))
+    write_file(tmp_path / "in/kept.json", "{}", at("06-01"))
+    rows = [{"file_path": name, "modified_at": at("06-01")} for name in ("kept.json", "gone.json")]
+    names = frame(store.spark, CAPTURE_FILES, rows)
+    with pytest.raises(PythonException, match="gone.json"):
+        import_files(store, with_content(names, f"{tmp_path}/in"))
+    store.spark.conf.set("spark.sql.files.ignoreMissingFiles", "true")
+    imported = import_files(store, with_content(names, f"{tmp_path}/in"))
+    assert imported.rows_inserted == 1
+    assert values(imported.invalid_files, "file_path") == ["gone.json"]
+
+
 def test_the_source_needs_no_copy_of_the_package():
     assert_self_contained(ArrivingFiles)
