@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MEMBERS = "map<string,string>"
+# How a character beyond 16 bits begins where Spark writes it inside a list.
+ESCAPED_EMOJI = r"\uD"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BRACKET_IN_STRING = r'"(?:[\[{]|\\u00[57][bB])'
@@ -94,7 +96,7 @@ def object_elements(text: Column) -> Column:
 
 def minimally_escaped(text: Column) -> Column:
     """A member's text, with the emoji that Spark escapes inside lists written out again."""
-    escaped = text.like(r"[%\\uD%")
+    escaped = text.startswith("[") & text.contains(ESCAPED_EMOJI)
     return F.coalesce(F.when(escaped, F.to_json(F.try_parse_json(text))), text)
 
 

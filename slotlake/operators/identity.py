@@ -7,8 +7,8 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.functions.json_text import minimally_escaped
-from slotlake.functions.text import non_empty, trimmed
+from slotlake.functions.json_text import ESCAPED_EMOJI, minimally_escaped
+from slotlake.functions.text import has_untrimmed_piece, non_empty, trimmed
 from slotlake.operators.frames import compute_once
 from slotlake.operators.groups import newest_per_group
 from slotlake.operators.items import Field, field, with_item
@@ -26,12 +26,17 @@ def with_class_key(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataF
     """
     values, key = _key_columns(sites)
     parsed = with_item(snapshots, sites.fields(lambda rules: rules.key))
-    return parsed.withColumn("_values", values).withColumn("class_key", key).drop("_values")
+    joined = parsed.withColumn("_values", values).withColumn("_joined", F.concat_ws("|", "_values"))
+    return joined.withColumn("class_key", key).drop("_values", "_joined")
 
 
 @lru_cache
 def _key_columns(sites: Sites) -> tuple[Column, Column]:
-    """The values of a row's key fields, and the key that is made of those ``_values``."""
+    """The values of a row's key fields, and the key that is made of those ``_values``.
+
+    Cleaning each value costs more than parsing the item does, and few need it. One look at them
+    all, ``_joined``, tells.
+    """
 
     def filled(name: Field) -> Column:
         from_item = F.when(~field(name).isin("", "[]"), field(name))
@@ -40,7 +45,9 @@ def _key_columns(sites: Sites) -> tuple[Column, Column]:
     values = sites.choose(lambda rules: rules.key, lambda key: F.array(*map(filled, key)))
     longest_key = max(len(rules.key) for rules in (OTHER_SOURCES, *sites.families))
     parts = (trimmed(minimally_escaped(F.get("_values", place))) for place in range(longest_key))
-    return values, F.lower(F.concat_ws("|", *parts))
+    joined = F.col("_joined")
+    needs_cleaning = has_untrimmed_piece(joined, "|") | joined.contains(ESCAPED_EMOJI)
+    return values, F.lower(F.when(needs_cleaning, F.concat_ws("|", *parts)).otherwise(joined))
 
 
 def _column_text(name: Field) -> list[Column]:

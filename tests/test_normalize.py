@@ -5,6 +5,7 @@ from hashlib import sha256
 
 import pytest
 
+from slotlake.functions.text import WHITE_SPACE
 from slotlake.operators.identity import with_class_id
 from slotlake.operators.items import field, with_item
 from slotlake.operators.normalize import normalize
@@ -101,6 +102,19 @@ def test_each_family_has_its_own_aliases_and_defaults(spark):
     ]
 
 
+def test_a_single_stray_space_of_any_kind_and_in_any_place_is_trimmed(spark):
+    plain = {name: LIST_ITEM[name] for name in LIST.key}
+    items = [
+        plain | {name: shape.format(space)}
+        for name in plain
+        for space in f"{WHITE_SPACE}\x1c\u200b"
+        for shape in ("{}a", "a{}", "{}", "a{}b", "a{0}|{0}b")
+    ]
+    rows = frame(spark, BRONZE, [snapshot(id, "list-a", item) for id, item in enumerate(items)])
+    keys = ["|".join(text.strip(WHITE_SPACE).lower() for text in item.values()) for item in items]
+    assert values(with_class_id(rows), "class_key", order="id") == keys
+
+
 def test_class_keys_ignore_case_and_outer_white_space(spark):
     rows = normalized(
         spark,
