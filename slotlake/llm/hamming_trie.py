@@ -8,7 +8,8 @@ tries, each of which reads one half first and allows only that many errors in it
 three, a node at depth *d* then has about *d* partners rather than *d*³/6, and no pair is lost.
 
 Spark walks the upper levels, as a table of node pairs, for as long as a node is too large for a
-task. Crowded branches are thus split further than sparse ones. Tasks walk the levels below.
+task. Crowded branches are thus split further than sparse ones, and only their own values and those
+of their partners descend with them. Tasks walk the levels below.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.operators.frames import combine, packed_checkpoint
-from slotlake.operators.groups import salted_join
+from slotlake.operators.sparse import sparse_join
+from slotlake.session import observed
 
 BITS = 64
 MAX_NODE_VALUES = 2**16
@@ -148,11 +150,20 @@ def node_pairs(values: DataFrame, budget: int, max_node_values: int) -> DataFram
         sizes = placed.groupBy("trie", "node").agg(F.count("*").alias("size"))
         sized = _with_both_nodes(_descend(pairs, _allowed(budget, depth)), sizes, "size")
         fits = F.greatest("size", "other_size") <= max_node_values
-        level = packed_checkpoint(sized.select(*pairs.columns, fits.alias("fits")))
-        finished.append(_with_keys(level.where("fits"), placed).withColumn("depth", F.lit(depth)))
-        pairs = level.where("NOT fits").drop("fits")
-        if pairs.isEmpty():
+        level, seen = observed(
+            sized.select(*pairs.columns, fits.alias("fits"), F.lit(depth).alias("depth")),
+            packed_checkpoint,
+            fitting=F.count_if("fits"),
+            crowded=F.count_if(~F.col("fits")),
+        )
+        fitting, pairs = level.where("fits"), level.where("NOT fits").drop("fits", "depth")
+        if not seen.crowded:
+            # A crowded node is its own partner, so none is left.
+            finished.append(_with_keys(fitting, placed))
             break
+        if seen.fitting:
+            finished.append(_with_keys(fitting, _members(placed, fitting)))
+            keys = packed_checkpoint(_members(placed, pairs).drop("node"))
     return combine(*finished)
 
 
@@ -181,11 +192,13 @@ def _with_both_nodes(pairs: DataFrame, facts: DataFrame, name: str) -> DataFrame
     return joined.join(of_other.hint("merge"), ["trie", "other"])
 
 
-def _with_keys(pairs: DataFrame, placed: DataFrame) -> DataFrame:
+def _members(placed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The keys that lie below either node of any of the pairs."""
     wanted = pairs.select("trie", F.explode(F.array("node", "other")).alias("node")).distinct()
-    members = salted_join(
-        placed, wanted.hint("merge"), ["trie", "node"], "left_semi", spread_by=["key"]
-    )
+    return sparse_join(placed, wanted, ["trie", "node"], spread_by=["key"])
+
+
+def _with_keys(pairs: DataFrame, members: DataFrame) -> DataFrame:
     packed = members.groupBy("trie", "node").agg(F.collect_list("key").alias("keys"))
     return _with_both_nodes(pairs, packed, "keys")
 

@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
-from tests.support import frame, values
+from tests.support import frame, rows_made, values
 
 MASK = 2**64 - 1
 
@@ -91,6 +91,15 @@ def test_a_dense_cloud_is_split_and_yields_few_links(cluster_like):
     assert len(links) < len(close) / 2
 
 
+def test_only_a_crowded_branch_and_its_partners_descend_further(spark, checkpointed):
+    random = Random(0)
+    sparse = [signed(random.getrandbits(64)) for _ in range(20_000)]
+    crowd = [n << 38 | n << 6 for n in range(1024)]
+    pairs = node_pairs(table(spark, sparse + crowd), 3, 200)
+    assert pairs.agg(F.min("depth"), F.max("depth")).first() == (8, 20)
+    assert max(rows_made(checkpointed[-1], "Exchange", "shuffleRecordsWritten")) < len(crowd)
+
+
 def test_the_budget_prunes_nearly_all_node_pairs(monkeypatch):
     keys = np.sort(np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64))
     visited, children = [], NodePair._children
