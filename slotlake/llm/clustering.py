@@ -3,6 +3,8 @@
 The vectors are quantised and stored once, with their distances to fixed pivots. Each round reads
 that table, finds the nearest centroids through :mod:`slotlake.llm.pivots`, and shuffles only one
 sum per task and cluster. No vector is ever shuffled, so a huge cluster is no hot key.
+
+The table holds bytes rather than arrays, which Spark would convert number by number in every round.
 """
 
 from __future__ import annotations
@@ -12,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.llm.batches import as_lists
 from slotlake.llm.pivots import Nearest, Pivots, exact
 from slotlake.session import materialize
 
@@ -140,11 +142,27 @@ def _fit_pivots(sample: np.ndarray, method: KMeans) -> Pivots:
 
 
 def _with_pivot_distances(vectors: DataFrame, pivots: Pivots) -> DataFrame:
-    def measure(lists: pa.Array) -> pa.Array:
-        distances = pivots.distances(_matrix(lists))
-        return as_lists(distances.ravel(), np.full(*distances.shape))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = _matrix(batch["vector"])
+            columns = [batch["vec_id"], _packed(matrix), _packed(pivots.distances(matrix))]
+            yield pa.record_batch(columns, names=["vec_id", "vector", "cached"])
+
+    return vectors.mapInArrow(measure, "vec_id long, vector binary, cached binary")
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as its little-endian bytes."""
+    rows = np.ascontiguousarray(matrix, matrix.dtype.newbyteorder("<"))
+    fixed = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
+    return fixed.cast(pa.binary())
+
 
-    return vectors.withColumn("cached", F.arrow_udf(measure, "array<double>")("vector"))
+def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The vectors of a stored batch, and then their distances to the pivots."""
+    for rows, kind in ((batch["vector"], "<i8"), (batch["cached"], "<f8")):
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), b"")
+        yield np.frombuffer(joined[0].as_py(), kind).reshape(len(rows), -1)
 
 
 def _sums(vectors: np.ndarray, nearest: Nearest, clusters: int) -> np.ndarray:
@@ -169,9 +187,8 @@ def _totals(cached: DataFrame, pivots: Pivots, centroids: np.ndarray) -> np.ndar
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape, object)
         for batch in batches:
-            vectors = _matrix(batch["vector"])
-            nearest = pivots.nearest(vectors, _matrix(batch["cached"]), centroids)
-            sums += _sums(vectors, nearest, len(centroids))
+            vectors, distances = _unpacked(batch)
+            sums += _sums(vectors, pivots.nearest(vectors, distances, centroids), len(centroids))
         cells = np.flatnonzero(sums)
         values = pa.array(sums.ravel()[cells].tolist(), pa.decimal128(38))
         yield pa.record_batch({"cell": cells, "value": values})
@@ -186,7 +203,7 @@ def _totals(cached: DataFrame, pivots: Pivots, centroids: np.ndarray) -> np.ndar
 def _assigned(cached: DataFrame, pivots: Pivots, centroids: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pivots.nearest(_matrix(batch["vector"]), _matrix(batch["cached"]), centroids)
+            found = pivots.nearest(*_unpacked(batch), centroids)
             clipped = np.minimum(found.distance, _MAX_LONG).astype(np.int64)
             distance = pa.array(clipped, mask=found.distance > _MAX_LONG)
             columns = [batch["vec_id"], found.cluster.astype(np.int32), distance]

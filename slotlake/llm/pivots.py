@@ -22,9 +22,11 @@ _ANCHORS = 2
 
 
 def exact(vectors: np.ndarray) -> np.ndarray:
-    """Integer ``vectors`` in a type in which their squared distances and sums cannot overflow."""
+    """Integer ``vectors`` in the narrowest type that their squared distances cannot overflow."""
     reach = max(int(vectors.max(initial=0)), -int(vectors.min(initial=0)))
-    return vectors.astype(np.int64 if 4 * reach**2 * vectors.shape[1] < 2**63 else object)
+    farthest = 4 * reach**2 * vectors.shape[1]
+    kind = np.int32 if farthest < 2**31 else np.int64 if farthest < 2**63 else object
+    return vectors.astype(kind, copy=False)
 
 
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -57,14 +59,14 @@ class Pivots:
 
     def lower_bounds(self, cached: np.ndarray, centroids: np.ndarray) -> np.ndarray:
         """For each vector and centroid, a number that is not above their squared distance."""
-        bounds = np.zeros((len(cached), len(centroids)))
-        for number, own in enumerate(self.distances(centroids)):
+        bounds, by_pivot = np.zeros((len(centroids), len(cached))), cached.T.copy()
+        for bound, own in zip(bounds, self.distances(centroids)):
             for anchor in np.argsort(own)[:_ANCHORS]:
-                one, other = cached[:, [anchor]] * own, cached * own[anchor]
-                surely = np.abs(one - other) - _SLACK * (one + other)
-                spans = np.where(self._between[anchor] > 0, self._between[anchor], np.inf)
-                bounds[:, number] = np.maximum(bounds[:, number], (surely / spans).max(axis=1))
-        return bounds**2 * (1 - _SLACK)
+                for pivot in np.flatnonzero(self._between[anchor]):
+                    scaled = own / self._between[anchor, pivot]
+                    one, other = by_pivot[anchor] * scaled[pivot], by_pivot[pivot] * scaled[anchor]
+                    np.maximum(bound, np.abs(one - other) - _SLACK * (one + other), out=bound)
+        return bounds.T**2 * (1 - _SLACK)
 
     def nearest(self, vectors: np.ndarray, cached: np.ndarray, centroids: np.ndarray) -> Nearest:
         """The nearest centroid of each vector; of equally near ones, the first.
@@ -84,4 +86,4 @@ class Pivots:
             wins = (found < best[rows]) | ((found == best[rows]) & (number < cluster[rows]))
             cluster[rows[wins]], best[rows[wins]] = number, found[wins]
             computed += len(rows)
-        return Nearest(cluster, best, computed)
+        return Nearest(cluster, best.astype(np.promote_types(best.dtype, np.int64)), computed)

@@ -51,7 +51,8 @@ def embeddings(spark, rows):
 
 
 @pytest.mark.parametrize(
-    ("reach", "dimensions"), [(2, 1), (3, 2), (500, 64), (2**29, 1), (2**62, 3)]
+    ("reach", "dimensions"),
+    [(2, 1), (3, 2), (500, 64), (23_170, 1), (25_000, 1), (2**29, 1), (2**62, 3)],
 )
 def test_no_bound_is_too_high_and_ties_go_to_the_first_centroid(reach, dimensions):
     # On a line or a small grid, Ptolemy's inequality is often an equality, and ties are common.
