@@ -19,13 +19,6 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def has_untrimmed_piece(text: Column, separator: str) -> Column:
-    """Whether :func:`trimmed` would change any of the :func:`pieces` of ``text``."""
-    mark, space = re.escape(separator), f"[{WHITE_SPACE}]"
-    enclosed = F.concat(F.lit(separator), text, F.lit(separator))
-    return enclosed.rlike(f"{mark}(?:{space}|(?<={space}{mark}))")
-
-
 def non_empty(text: Column) -> Column:
     """``text``, with the empty string turned into null."""
     return F.when(text != "", text)
