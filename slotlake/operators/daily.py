@@ -9,7 +9,9 @@ older than that day, so no winner before it is past, nor is any the last.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,31 +19,69 @@ from pyspark.sql import functions as F
 
 from slotlake.functions.dates import following_midnight
 from slotlake.operators import merge
-from slotlake.operators.frames import combine
-from slotlake.operators.groups import newest_per_group, salted_join
+from slotlake.operators.frames import combine, compute_once, is_larger
+from slotlake.operators.groups import first_per_group, newest_per_group, salted_join
 from slotlake.operators.identity import with_class_id
 from slotlake.operators.merge import CANCELLED, INSERTED, UNCHANGED, UPDATED
 from slotlake.operators.repair import repair
-from slotlake.operators.sparse import sparse_join
-from slotlake.session import observed
+from slotlake.operators.sparse import might_match, sparse_join
+from slotlake.session import checkpoint, observed
 from slotlake.sites import BUILT_IN_SITES, Sites
+from slotlake.tables import BRONZE
 
 _CLASS_DAY = ("class_id", "day")
 
+# The bounds on the rows that one task sorts and then writes as one file.
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 10_000, 200_000
 
-def changed_winners(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataFrame:
-    """From a stream of snapshots, each repaired one that becomes its class's winner of a ``day``.
 
-    This is a streaming aggregate for update mode, and the winners are its state. It has no
-    watermark, since no snapshot is too late. A snapshot that loses, or comes again, yields nothing.
+def changed_winners(
+    snapshots: DataFrame,
+    read_winners: Callable[[Collection[str]], DataFrame],
+    sites: Sites = BUILT_IN_SITES,
+) -> DataFrame:
+    """Of a batch of snapshots, each repaired one that becomes its class's winner of a ``day``.
+
+    ``read_winners`` gives the earlier winners of some capture weeks. No snapshot is too late, and
+    one that loses, or comes again, yields nothing. The batch is read twice but usually shuffled
+    only once: each partition of the result holds a single week, ready to be written.
     """
-    # In a stream the current time is that of the batch, also when the batch is repeated.
-    stamps = {"day": F.to_date("scraped_at"), "batch_time": F.current_timestamp()}
-    keyed = with_class_id(snapshots, sites).withColumns(stamps)
-    columns = [*merge.WINNER_COLUMNS, "batch_time"]
-    winners = newest_per_group(keyed, _CLASS_DAY, columns, ties=["id", "batch_time"])
-    changed = winners.where(F.col("batch_time") == F.current_timestamp())
-    return repair(changed.drop("batch_time"), sites)
+    dated, week = snapshots.withColumn("day", F.to_date("scraped_at")), BRONZE.period("day")
+    days, seen = observed(
+        dated.groupBy("source", "day").count(), days=F.count("*"), largest=F.max("count")
+    )
+    sizes = Counter(dict(days.groupBy(week).sum("count").collect()))
+    columns = [*_CLASS_DAY, *merge.WINNER_COLUMNS]
+    keyed = with_class_id(dated, sites).select(columns)
+    if not sizes:
+        return keyed
+    earlier = read_winners(list(sizes)).where(might_match(days.drop("count"), seen.days))
+    sizes.update(dict(earlier.groupBy(week).count().collect()))
+
+    per_core = sizes.total() // snapshots.sparkSession.sparkContext.defaultParallelism
+    share = min(max(per_core, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
+    if seen.largest > share:
+        # Only then can one class have more snapshots on a day than a task should get.
+        keyed = newest_per_group(keyed, _CLASS_DAY, merge.WINNER_COLUMNS)
+    rivals = combine(
+        earlier.select(*_CLASS_DAY, "scraped_at", "id", F.lit(False).alias("is_new")),
+        keyed.withColumn("is_new", F.lit(True)),
+    )
+    dealt = _deal(rivals.select(_digest(), "*"), week, sizes, share)
+    order = [F.desc_nulls_first("scraped_at"), "id", "is_new"]
+    winners = first_per_group(dealt, ["digest", *_CLASS_DAY, "task"], order)
+    return repair(winners.where("is_new").select(columns), sites)
+
+
+def _deal(rows: DataFrame, week: Column, sizes: Mapping[str, int], share: int) -> DataFrame:
+    """Give each week a ``task`` for every ``share`` of its size, and deal it out by ``digest``."""
+    entries, count = [], 0
+    for label, size in sizes.items():
+        first, count = count, count + math.ceil(size / share)
+        entries += [F.lit(label), F.sequence(F.lit(first), F.lit(count - 1))]
+    tasks = F.create_map(entries)[week]
+    task = F.get(tasks, F.pmod("digest", F.array_size(tasks)).cast("int"))
+    return rows.withColumn("task", task).repartitionById(count, "task")
 
 
 def decide(
@@ -60,30 +100,40 @@ def decide(
     reflects all earlier ones. ``capture_days`` has each ``source`` and ``day`` with snapshots, from
     that time on. ``read_winners`` gives all winners since then, and is called only if needed.
     """
-    compared, seen = observed(
-        _compare(_as_candidates(arrived, as_of), merge.known_states(silver, arrived, at_most)),
-        doubts=F.count_if("is_doubtful"),
+    stored, new = F.col("stored"), F.col("new")
+    is_open = (stored["start_ts"] > earliest) & ~stored["is_cancelled"] & ~stored["is_past"]
+    states = merge.stored_states(silver)
+    # Narrowing silver down takes passes over the batch, which pay only if that is the smaller.
+    if is_larger(silver, arrived):
+        open_classes = states.where(is_open).select("class_id", "stored.*")
+        absent = merge.absent_states(open_classes, arrived, at_most)
+        states = combine(merge.known_states(silver, arrived, at_most), absent)
+    compared = _compare(_as_candidates(arrived, as_of), states)
+    concerned, seen = observed(
+        compared.where(new.isNotNull() | is_open), doubts=F.count_if("is_doubtful")
     )
-    if seen.doubts:
-        doubtful = compared.where("is_doubtful")
-        settled = _from_history(doubtful, read_winners(), as_of, at_most)
-        compared = combine(compared.where("NOT is_doubtful"), settled)
 
-    is_open = (F.col("start_ts") > earliest) & ~F.col("is_cancelled") & ~F.col("is_past")
-    concerned = combine(compared, merge.absent_states(silver.where(is_open), arrived, at_most))
     # One date per calendar day, however many classes the source has.
     own_days = merge.of_same_sources(capture_days, arrived, at_most, spread_by="day")
-    days = own_days.groupBy("source").agg(F.collect_set("day").alias("capture_days"))
-    dated = salted_join(concerned, days, ["source"], spread_by=["class_id"])
-
-    stored, new = F.col("stored"), F.col("new")
+    days = checkpoint(own_days.groupBy("source").agg(F.collect_set("day").alias("capture_days")))
+    sure = concerned.where("NOT is_doubtful")
+    dated = salted_join(sure, days, ["source"], spread_by=["class_id"])
+    if seen.doubts:
+        doubtful = checkpoint(concerned.where("is_doubtful").drop("new"))
+        best = _from_history(doubtful, read_winners(), as_of, at_most)
+        unsettled = salted_join(doubtful, days, ["source"], spread_by=["class_id"])
+        differs = new["source_snapshot_id"] != stored["source_snapshot_id"]
+        dated = combine(dated, unsettled.join(best, "class_id").withColumn("prevails", differs))
+
+    gap = F.when(stored.isNull() | F.col("prevails"), _gap(new)).otherwise(_gap(stored))
+    judged = compute_once(compute_once(dated, "gap", gap), "has_vanished", _has_vanished())
     action = (
         F.when(stored.isNull(), INSERTED)
         .when(F.col("prevails"), UPDATED)
-        .when(~stored["is_cancelled"] & _has_vanished(stored), CANCELLED)
+        .when(~stored["is_cancelled"] & F.col("has_vanished"), CANCELLED)
         .otherwise(UNCHANGED)
     )
-    flagged = dated.withColumn("new", new.withField("is_cancelled", _has_vanished(new)))
+    flagged = judged.withColumn("new", new.withField("is_cancelled", F.col("has_vanished")))
     return merge.as_decisions(flagged, action)
 
 
@@ -91,33 +141,52 @@ def _as_candidates(winners: DataFrame, as_of: datetime) -> DataFrame:
     return merge.as_new(merge.as_silver(winners, as_of, following_midnight("scraped_at")))
 
 
-def _compare(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """Per class: its best ``new`` row, whether it ``prevails``, and if that ``is_doubtful``."""
+def _compare(candidates: DataFrame, states: DataFrame) -> DataFrame:
+    """Per class: its best ``new`` row, whether it ``prevails``, and if that ``is_doubtful``.
+
+    Candidates are reduced before they are shuffled, and only the best meets the stored state.
+    """
     stored, new = F.col("stored"), F.col("new")
-    same_day, is_newer = _day(new) == _day(stored), _recency(new) < _recency(stored)
-    loses_its_day = F.coalesce(same_day & ~is_newer, F.lit(False))
-    freezes_earlier = new["is_past"] & (_day(new) < _day(stored))
-    thaws = stored["is_past"] & same_day & is_newer & ~new["is_past"]
-    return (
-        candidates.join(known, "class_id", "left")
-        .groupBy("class_id")
-        .agg(
-            *(F.any_value(name).alias(name) for name in ("source", "stored")),
-            F.min_by(new, F.struct(loses_its_day, _rank(new))).alias("new"),
-            F.bool_or(~loses_its_day & (_rank(new) < _rank(stored))).alias("prevails"),
-            (F.count_if(freezes_earlier | thaws) > 0).alias("is_doubtful"),
-        )
+    open_day = F.when(~new["is_past"], _day(new))
+    best = candidates.groupBy(_digest(), "class_id").agg(
+        F.min_by(new, _rank(new)).alias("new"),
+        F.min(open_day).alias("first_open"),
+        F.max(open_day).alias("last_open"),
+    )
+    loses_its_day = (_day(new) == _day(stored)) & (_recency(new) >= _recency(stored))
+    prevails = new.isNotNull() & ~loses_its_day.eqNullSafe(True) & (_rank(new) < _rank(stored))
+    may_freeze_earlier = new["is_past"] & (_day(new) < _day(stored))
+    may_thaw = stored["is_past"] & _day(stored).between(F.col("first_open"), F.col("last_open"))
+    hides_later_days = new["is_past"] & loses_its_day & ~stored["is_past"]
+    return best.join(states.select(_digest(), "*"), ["digest", "class_id"], "full").select(
+        "class_id",
+        F.coalesce(new["source"], "source").alias("source"),
+        stored,
+        new,
+        prevails.alias("prevails"),
+        (may_freeze_earlier | may_thaw | hides_later_days).eqNullSafe(True).alias("is_doubtful"),
     )
 
 
 def _from_history(
     doubtful: DataFrame, winners: DataFrame, as_of: datetime, at_most: int | None
 ) -> DataFrame:
+    """Per doubtful class, the best of all its ``winners`` and its stored state, as ``new``."""
+    new = F.col("new")
     own = sparse_join(winners, doubtful.select("class_id"), ["class_id"], at_most=at_most)
-    candidates = _as_candidates(newest_per_group(own, _CLASS_DAY, merge.WINNER_COLUMNS), as_of)
-    best = candidates.groupBy("class_id").agg(F.min_by("new", _rank(F.col("new"))).alias("new"))
-    differs = F.col("new.source_snapshot_id") != F.col("stored.source_snapshot_id")
-    return doubtful.drop("new").join(best, "class_id").withColumn("prevails", differs)
+    rivals = combine(
+        _as_candidates(own, as_of).withColumn("is_winner", F.lit(True)),
+        doubtful.select("class_id", F.struct("class_id", "stored.*").alias("new")),
+    )
+    newest = F.min_by(new, F.struct(_recency(new), "is_winner")).alias("new")
+    candidates = rivals.groupBy("class_id", _day(new)).agg(newest)
+    return candidates.groupBy("class_id").agg(F.min_by(new, _rank(new)).alias("new"))
+
+
+def _digest() -> Column:
+    """A number that sorts faster than ids which begin alike, and keeps a source's rows together."""
+    source = F.hash(F.substring_index("class_id", ":", 1)).cast("long")
+    return (F.shiftleft(source, 31) + F.hash("class_id")).alias("digest")
 
 
 def _day(row: Column) -> Column:
@@ -136,11 +205,18 @@ def _rank(row: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in facts.items()))
 
 
-def _has_vanished(row: Column) -> Column:
+def _gap(row: Column) -> Column:
+    """The days between which a capture would have to show the class, unless it ``is_past``."""
+    last_moment = F.timestamp_micros(F.unix_micros(row["start_ts"]) - 1)
+    facts = {"after": _day(row), "before": F.to_date(last_moment), "is_past": row["is_past"]}
+    return F.struct(*(value.alias(name) for name, value in facts.items()))
+
+
+def _has_vanished() -> Column:
     """Whether its source was captured without it on a day at whose end it still lay ahead."""
 
     def misses_it(day: Column) -> Column:
-        lay_ahead = F.coalesce(following_midnight(day) < row["start_ts"], F.lit(False))
-        return (day > _day(row)) & lay_ahead
+        lay_ahead = F.coalesce(day < F.col("gap.before"), F.lit(False))
+        return (day > F.col("gap.after")) & lay_ahead
 
-    return ~row["is_past"] & F.exists("capture_days", misses_it)
+    return ~F.col("gap.is_past") & F.exists("capture_days", misses_it)

@@ -62,6 +62,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= usual
 
 
+def is_larger(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether the tables behind ``rows`` have more bytes than those behind ``others``."""
+    return _input_bytes(rows) > _input_bytes(others)
+
+
 def packed_checkpoint(rows: DataFrame) -> DataFrame:
     """A checkpoint whose small partitions are read together, as Spark does with small files."""
     stored = checkpoint(rows)

@@ -26,7 +26,8 @@ def with_class_key(snapshots: DataFrame, sites: Sites = BUILT_IN_SITES) -> DataF
     """
     values, key = _key_columns(sites)
     parsed = with_item(snapshots, sites.fields(lambda rules: rules.key))
-    return parsed.withColumn("_values", values).withColumn("class_key", key).drop("_values")
+    # In one step, values and key make a method too large to be compiled.
+    return compute_once(parsed, "_values", values).withColumn("class_key", key).drop("_values")
 
 
 @lru_cache

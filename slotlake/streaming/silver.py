@@ -1,9 +1,9 @@
 """Keep silver current from a stream of snapshots.
 
 Silver always equals what one refresh per capture day would have made of all snapshots so far, so
-batch boundaries and late captures do not matter. Spark's state store holds each class's winner per
-day and passes on those that change. Only they, and the open classes that they may cancel, are
-merged. Changed winners are also appended to a table, for the rare class that a late one unsettles.
+batch boundaries and late captures do not matter. A table holds each class's winner per day, and a
+batch appends those that it changes. Only they, and the open classes that they may cancel, are
+merged. The same table settles the rare class that a late winner leaves in doubt.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotlake.functions.dates import instant
 from slotlake.operators import daily, history, merge
 from slotlake.plans.silver import Counts, log_run, write_decisions
-from slotlake.session import configure, observed
+from slotlake.session import observed
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.store import Change, Store
 from slotlake.streaming.batches import Arrivals, Published, start_batches
@@ -35,15 +35,6 @@ DAILY_WINNERS = Table(
 # The days on which each source was captured, once for every batch that had them.
 CAPTURE_DAYS = Table("capture_days", "source string, day date", time_column="day", grain="month")
 
-# The state grows with the classes, so it is kept on disk and saved as changes rather than whole.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_refresh(
     snapshots: Arrivals,
@@ -56,25 +47,32 @@ def start_refresh(
     """Merge a stream of bronze rows into the silver of ``store``, logging each batch once.
 
     A batch's processed classes are those for which it has a new daily winner. What a store has
-    :class:`Published` arrives as folders, which Spark cannot aggregate as a stream; there each
+    :class:`Published` arrives only once and is not compared with earlier winners first; there each
     batch's own winners are merged. The stream must be the only job that writes this silver.
     """
-    if isinstance(snapshots, Published):
 
-        def merge_rows(change: Change, batch: DataFrame, batch_id: int) -> None:
+    def merge_rows(change: Change, batch: DataFrame, batch_id: int) -> None:
+        if isinstance(snapshots, Published):
             merge_winners(change, history.daily_winners(batch, sites), batch_id)
+            return
+        changed = daily.changed_winners(
+            batch, lambda weeks: change.read(DAILY_WINNERS, periods=weeks), sites
+        )
+        _merge_by_week(change, changed, batch_id)
 
-        return start_batches(snapshots, store, progress_folder, merge_rows, every=every)
-    configure(snapshots.sparkSession, _STATE_STORE)
-    changed = daily.changed_winners(snapshots, sites)
-    return start_batches(changed, store, progress_folder, merge_winners, every=every, stateful=True)
+    return start_batches(snapshots, store, progress_folder, merge_rows, every=every)
 
 
 def merge_winners(change: Change, winners: DataFrame, batch_id: int) -> None:
     """Merge one batch of daily winners, which is read once."""
+    _merge_by_week(change, DAILY_WINNERS.by_period(winners), batch_id)
+
+
+def _merge_by_week(change: Change, winners: DataFrame, batch_id: int) -> None:
+    """Merge daily winners that are already gathered by capture week."""
     run_name = f"silver_stream_{batch_id}"
     arrived, reach = observed(
-        DAILY_WINNERS.by_period(winners),
+        winners,
         partial(change.append, DAILY_WINNERS),
         earliest=F.unix_micros(F.min("day").cast("timestamp")),
         latest=F.unix_micros(F.max("scraped_at")),

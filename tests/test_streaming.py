@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from slotlake.operators.daily import changed_winners
 from slotlake.operators.history import daily_winners
+from slotlake.operators.identity import with_class_id
 from slotlake.plans.ingest import import_files, invalid_files, save_items
 from slotlake.plans.maintenance import compact
 from slotlake.queries.sql import statement
@@ -29,6 +32,7 @@ from tests.support import (
     at,
     frame,
     records,
+    rows_made,
     run_sql,
     snapshot,
     values,
@@ -159,6 +163,81 @@ def test_a_doubtful_class_is_settled_without_the_weeks_before_the_batch(spark, s
     assert merge((5, "05-12 08:00", "05-12 09:00")) == [(5, True)]
 
 
+def test_winners_are_not_stored_a_second_time_with_the_progress(store, deliver, tmp_path):
+    deliver(start_refresh, BRONZE, [snapshot(1)])
+    assert store.read(DAILY_WINNERS).count() == 1
+    assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_a_batch_is_shuffled_once_and_with_the_winners_of_its_own_days_only(spark, store):
+    def seen(id, name, captured, source="card-a"):
+        return snapshot(id, source, {"name": name}, scraped_at=at(captured))
+
+    earlier = [seen(id, name, "06-02 08:00") for id, name in enumerate("abcd", 10)]
+    others = [seen(id, str(id), "06-02 08:00", "card-b") for id in range(100, 200)]
+    store.write({DAILY_WINNERS: daily_winners(frame(spark, BRONZE, earlier + others))}, "append")
+    winning = [seen(1, "a", "06-02 08:00"), seen(20, "b", "06-02 09:00"), seen(21, "c", "06-09")]
+    losing = [seen(2, "b", "06-02 08:30"), seen(22, "c", "06-02 08:00"), earlier[3]]
+    batch = frame(spark, BRONZE, winning + losing)
+    changed = changed_winners(batch, lambda _weeks: store.read(DAILY_WINNERS))
+    assert sorted(row.id for row in changed.collect()) == [1, 20, 21]
+    assert rows_made(changed, "Exchange", "shuffleRecordsWritten") == [10]
+
+
+def test_a_large_week_is_shared_out_and_a_crowded_class_reduced_first(spark, store):
+    name = F.when(F.col("id") < 30_000, F.col("id")).otherwise(-1).cast("string").alias("name")
+    one = frame(spark, BRONZE, [snapshot(0, "card-a")]).drop("id", "raw")
+    batch = spark.range(90_000).crossJoin(F.broadcast(one))
+    changed = changed_winners(
+        batch.withColumn("raw", F.to_json(F.struct(name))), lambda _weeks: store.read(DAILY_WINNERS)
+    ).select("id", F.spark_partition_id().alias("task"))
+    rows = changed.collect()
+    assert sorted(row.id for row in rows) == list(range(30_001))
+    assert len({row.task for row in rows}) > 1
+    assert max(rows_made(changed, "Exchange", "shuffleRecordsWritten")) < 31_000
+
+
+def test_a_class_s_many_days_are_reduced_before_they_meet_silver(
+    cluster_like, tmp_path, checkpointed
+):
+    store = Store(cluster_like, str(tmp_path / "store"))
+    rows = [snapshot(day, scraped_at=at(f"06-{day:02d} 08:00")) for day in range(1, 30)]
+    for number, batch in enumerate([rows[:1], rows[1:]]):
+        with store.change() as change:
+            merge_winners(change, daily_winners(frame(cluster_like, BRONZE, batch)), number)
+    assert values(store.read(SILVER), "source_snapshot_id") == [29]
+    comparing = [step for step in checkpointed if "is_doubtful" in step.columns][-1]
+    assert max(rows_made(comparing, "Exchange", "shuffleRecordsWritten")) <= 4
+
+
+def test_winners_that_lose_their_day_or_surround_a_freeze_change_nothing(spark, store):
+    def merge(*sightings):
+        rows = [
+            snapshot(id, "card-a", {"name": name}, scraped_at=at(captured), start_ts=at(start))
+            for id, name, captured, start in sightings
+        ]
+        with store.change() as change:
+            merge_winners(change, daily_winners(frame(spark, BRONZE, rows)), change.number)
+
+    merge((1, "open", "06-10 20:00", "06-20"), (2, "frozen", "06-10 08:00", "06-10 09:00"))
+    merge(
+        *[(3, "open", "06-10 08:00", "06-10 09:00"), (4, "open", "06-11", "06-20")],
+        *[(5, "frozen", "06-09", "06-20"), (6, "frozen", "06-11", "06-20")],
+    )
+    states = values(store.read(SILVER), "source_snapshot_id", "is_past")
+    assert sorted(states) == [(2, True), (4, False)]
+    counters = values(store.read(REFRESH_LOG), "records_processed", "records_updated", order="id")
+    assert counters == [(2, 0), (2, 1)]
+
+
+def test_the_code_for_class_ids_is_small_enough_to_be_compiled(spark, store):
+    store.write({BRONZE: frame(spark, BRONZE, [snapshot(1)])}, "append")
+    keyed = with_class_id(store.read(BRONZE)).select("class_id", *BRONZE.columns)
+    stages = keyed._jdf.queryExecution().debug().codegenToSeq()
+    largest = max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))
+    assert largest <= int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+
+
 def test_batches_without_state_reach_the_same_silver_in_any_order(spark, store, tmp_path):
     random = Random(0)
 
