@@ -10,8 +10,8 @@ older than that day, so no winner before it is past, nor is any the last.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from slotlake.functions.dates import following_midnight
 from slotlake.operators import merge
 from slotlake.operators.frames import combine, compute_once, is_larger
-from slotlake.operators.groups import first_per_group, newest_per_group, salted_join
+from slotlake.operators.groups import first_per_group, newest_per_group, salted_join, total_bytes
 from slotlake.operators.identity import with_class_id
 from slotlake.operators.merge import CANCELLED, INSERTED, UNCHANGED, UPDATED
 from slotlake.operators.repair import repair
@@ -35,37 +35,69 @@ _CLASS_DAY = ("class_id", "day")
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 10_000, 200_000
 
 
+@dataclass(frozen=True)
+class BatchDays:
+    """The days on which a batch's sources were captured.
+
+    Attributes:
+        rows: Each ``source`` and ``day`` with its ``count`` of snapshots, already stored.
+        count: The number of these rows.
+        largest: The most snapshots that any of them has.
+        weeks: The capture weeks that they fall in.
+        source_bytes: A bound on the size of their sources as a lookup.
+    """
+
+    rows: DataFrame
+    count: int
+    largest: int | None
+    weeks: Collection[str]
+    source_bytes: int
+
+
+def count_days(snapshots: DataFrame) -> BatchDays:
+    """Count a batch's snapshots by source and day, in one pass."""
+    rows, seen = observed(
+        snapshots.groupBy("source", F.to_date("scraped_at").alias("day")).count(),
+        count=F.count("*"),
+        largest=F.max("count"),
+        weeks=F.collect_set(BRONZE.period("day")),
+        source_bytes=total_bytes("source"),
+    )
+    return BatchDays(rows, **vars(seen))
+
+
 def changed_winners(
     snapshots: DataFrame,
     read_winners: Callable[[Collection[str]], DataFrame],
     sites: Sites = BUILT_IN_SITES,
+    days: BatchDays | None = None,
 ) -> DataFrame:
     """Of a batch of snapshots, each repaired one that becomes its class's winner of a ``day``.
 
     ``read_winners`` gives the earlier winners of some capture weeks. No snapshot is too late, and
-    one that loses, or comes again, yields nothing. The batch is read twice but usually shuffled
-    only once: each partition of the result holds a single week, ready to be written.
+    one that loses, or comes again, yields nothing. The batch's ``days`` are counted first, unless
+    they are given. It is then read once and usually shuffled once: each partition of the result
+    holds a single week, ready to be written.
     """
+    days = days or count_days(snapshots)
     dated, week = snapshots.withColumn("day", F.to_date("scraped_at")), BRONZE.period("day")
-    days, seen = observed(
-        dated.groupBy("source", "day").count(), days=F.count("*"), largest=F.max("count")
-    )
-    sizes = Counter(dict(days.groupBy(week).sum("count").collect()))
     columns = [*_CLASS_DAY, *merge.WINNER_COLUMNS]
     keyed = with_class_id(dated, sites).select(columns)
-    if not sizes:
+    if not days.count:
         return keyed
-    earlier = read_winners(list(sizes)).where(might_match(days.drop("count"), seen.days))
-    sizes.update(dict(earlier.groupBy(week).count().collect()))
+    of_same_days = read_winners(days.weeks).where(might_match(days.rows.drop("count"), days.count))
+    # They are counted and then compared, and are usually a small part of their weeks.
+    earlier = checkpoint(of_same_days.select(*_CLASS_DAY, "scraped_at", "id"))
+    counts = combine(days.rows, earlier.select("day", F.lit(1).alias("count")))
+    sizes = dict(counts.groupBy(week).sum("count").collect())
 
-    per_core = sizes.total() // snapshots.sparkSession.sparkContext.defaultParallelism
+    per_core = sum(sizes.values()) // snapshots.sparkSession.sparkContext.defaultParallelism
     share = min(max(per_core, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
-    if seen.largest > share:
+    if days.largest > share:
         # Only then can one class have more snapshots on a day than a task should get.
         keyed = newest_per_group(keyed, _CLASS_DAY, merge.WINNER_COLUMNS)
     rivals = combine(
-        earlier.select(*_CLASS_DAY, "scraped_at", "id", F.lit(False).alias("is_new")),
-        keyed.withColumn("is_new", F.lit(True)),
+        earlier.withColumn("is_new", F.lit(False)), keyed.withColumn("is_new", F.lit(True))
     )
     dealt = _deal(rivals.select(_digest(), "*"), week, sizes, share)
     order = [F.desc_nulls_first("scraped_at"), "id", "is_new"]
@@ -90,6 +122,7 @@ def decide(
     capture_days: DataFrame,
     read_winners: Callable[[], DataFrame],
     *,
+    batch_days: BatchDays,
     earliest: datetime,
     as_of: datetime,
     at_most: int | None = None,
@@ -99,6 +132,7 @@ def decide(
     ``arrived`` has at most one winner per class and day, none before ``earliest``, and ``silver``
     reflects all earlier ones. ``capture_days`` has each ``source`` and ``day`` with snapshots, from
     that time on. ``read_winners`` gives all winners since then, and is called only if needed.
+    ``batch_days`` name the batch's sources, which saves passes over its winners.
     """
     stored, new = F.col("stored"), F.col("new")
     is_open = (stored["start_ts"] > earliest) & ~stored["is_cancelled"] & ~stored["is_past"]
@@ -114,7 +148,9 @@ def decide(
     )
 
     # One date per calendar day, however many classes the source has.
-    own_days = merge.of_same_sources(capture_days, arrived, at_most, spread_by="day")
+    own_days = merge.of_same_sources(
+        capture_days, batch_days.rows, batch_days.source_bytes, spread_by="day"
+    )
     days = checkpoint(own_days.groupBy("source").agg(F.collect_set("day").alias("capture_days")))
     sure = concerned.where("NOT is_doubtful")
     dated = salted_join(sure, days, ["source"], spread_by=["class_id"])

@@ -55,10 +55,11 @@ def start_refresh(
         if isinstance(snapshots, Published):
             merge_winners(change, history.daily_winners(batch, sites), batch_id)
             return
+        days = daily.count_days(batch)
         changed = daily.changed_winners(
-            batch, lambda weeks: change.read(DAILY_WINNERS, periods=weeks), sites
+            batch, lambda weeks: change.read(DAILY_WINNERS, periods=weeks), sites, days
         )
-        _merge_by_week(change, changed, batch_id)
+        _merge_by_week(change, changed, batch_id, days)
 
     return start_batches(snapshots, store, progress_folder, merge_rows, every=every)
 
@@ -68,8 +69,14 @@ def merge_winners(change: Change, winners: DataFrame, batch_id: int) -> None:
     _merge_by_week(change, DAILY_WINNERS.by_period(winners), batch_id)
 
 
-def _merge_by_week(change: Change, winners: DataFrame, batch_id: int) -> None:
-    """Merge daily winners that are already gathered by capture week."""
+def _merge_by_week(
+    change: Change, winners: DataFrame, batch_id: int, days: daily.BatchDays | None = None
+) -> None:
+    """Merge daily winners that are already gathered by capture week.
+
+    The ``days`` of their batch may stand in for their own: a day on which no winner changed is
+    already known from an earlier batch.
+    """
     run_name = f"silver_stream_{batch_id}"
     arrived, reach = observed(
         winners,
@@ -83,12 +90,14 @@ def _merge_by_week(change: Change, winners: DataFrame, batch_id: int) -> None:
     if as_of is None:
         log_run(change, run_name, None, Counts())
         return
-    change.append(CAPTURE_DAYS, CAPTURE_DAYS.by_period(arrived.select("source", "day").distinct()))
+    days = days or daily.count_days(arrived)
+    change.append(CAPTURE_DAYS, CAPTURE_DAYS.by_period(days.rows.drop("count")))
     decisions = daily.decide(
         change.read(SILVER, buckets=reach.buckets),
         arrived,
         change.read(CAPTURE_DAYS, since=earliest),
         partial(change.read, DAILY_WINNERS, since=earliest),
+        batch_days=days,
         earliest=earliest,
         as_of=as_of,
         at_most=reach.key_bytes,

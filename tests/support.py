@@ -7,6 +7,8 @@ import json
 import math
 import os
 import pickle
+import re
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -117,6 +119,26 @@ def rows_made(rows: DataFrame, operator: str, metric: str = "numOutputRows") ->
     return counts
 
 
+def scans_of(spark: SparkSession, table: Table, job: Callable[[], object]) -> int:
+    """How many scans of the table's files the statements that ``job`` runs have between them."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def statement_ids() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        statements = history.executionsList()
+        return {statements.apply(n).executionId() for n in range(statements.size())}
+
+    before = statement_ids()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        job()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    plans = [history.planGraph(id).allNodes() for id in statement_ids() - before]
+    nodes = (plan.apply(n).desc() for plan in plans for n in range(plan.size()))
+    return sum(bool(re.match(rf"FileScan .*/{table.name}\b", node)) for node in nodes)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -34,6 +34,7 @@ from tests.support import (
     records,
     rows_made,
     run_sql,
+    scans_of,
     snapshot,
     values,
     write_file,
@@ -137,6 +138,31 @@ def test_a_batch_merges_only_the_winners_that_it_changes(store, deliver):
     assert store.read(DAILY_WINNERS).count() == 22
 
 
+def test_a_batch_reads_its_own_and_the_earlier_winners_once_each(spark, store, deliver):
+    def scans(id):
+        url = Random(id).randbytes(20_000 * id).hex()
+        rows = [snapshot(id, "card-a", {"name": str(id)}, url=url)]
+        return scans_of(spark, DAILY_WINNERS, lambda: deliver(start_refresh, BRONZE, rows))
+
+    # The made-up addresses keep each batch larger than silver, which is then not narrowed down.
+    assert [scans(1), scans(3)] == [1, 2]
+
+
+def test_repeated_and_incomplete_snapshots_cancel_nothing(store, deliver):
+    def seen(id, source, captured):
+        times = {"start_ts": at("06-20"), "scraped_at": captured and at(captured)}
+        return snapshot(id, source, {"name": str(id)}, **times)
+
+    known = [seen(1, "card-a", "06-02"), seen(2, "card-b", "06-03")]
+    deliver(start_refresh, BRONZE, known * 2)
+    deliver(start_refresh, BRONZE, [])
+    incomplete = [seen(4, None, "06-04"), seen(5, "card-b", None)]
+    deliver(start_refresh, BRONZE, [*known, seen(3, "card-a", "06-03"), *incomplete])
+    deliver(start_refresh, BRONZE, [*known, seen(6, "card-c", "06-01")])
+    states = values(store.read(SILVER), "source_snapshot_id", "is_cancelled")
+    assert sorted(states) == [(1, True), (2, False), (3, False), (5, None), (6, False)]
+
+
 def test_a_stateful_batch_writes_a_file_per_week_rather_than_per_task(store, deliver):
     days = [at("06-02 08:00"), at("06-09 08:00")]
     rows = [snapshot(id, "card-a", {"name": str(id)}, scraped_at=days[id % 2]) for id in range(200)]
