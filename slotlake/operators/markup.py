@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -31,6 +32,16 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _ROWS_PER_BATCH = 10_000
 
+# Some text and a tag that can be read in only one way: it is well formed and in lower case, and its
+# element is not one whose content HTML takes as raw text.
+_RAW_TEXT = "iframe|noembed|noframes|noscript|plaintext|script|style|textarea|title|xmp"
+_TAG_NAME = f"(?!{_RAW_TEXT})([a-z][a-z0-9]*+)"
+_CLASS = r""" class=("[^"'&]*+"|'[^"'&]*+'|[\w.-]++)"""
+_OTHER_ATTRIBUTES = r"""(?: (?!class=)[a-z-]++=(?:"[^"]*+"|'[^']*+'|[\w.-]++))*+"""
+_PLAIN_TAG = re.compile(
+    f"([^<]*+)<(?:/{_TAG_NAME}|{_TAG_NAME}{_OTHER_ATTRIBUTES}(?:{_CLASS}{_OTHER_ATTRIBUTES})?)>"
+)
+
 
 def shorten_references(html: str) -> str:
     """The same page without character codes that are too long for Python to convert.
@@ -50,7 +61,7 @@ class _ElementCollector(HTMLParser):
         self._elements: list[dict] = []
         self._visible: list[str] = []
         self._open: list[tuple[str, dict | None, int]] = []
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._enclosing: list[dict] = [{"pos": None, "path": []}]
 
     def read(self, html: str) -> list[dict]:
@@ -62,10 +73,36 @@ class _ElementCollector(HTMLParser):
             self._close_innermost()
         return self._elements
 
+    def parse_starttag(self, i: int) -> int:
+        return self._read_plain_tags(i) or super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        return self._read_plain_tags(i) or super().parse_endtag(i)
+
+    def _read_plain_tags(self, start: int) -> int | None:
+        """Read on for as long as tags are plain, and return where the last of them ends.
+
+        The base class allows for broken markup, which takes it several matches for each tag.
+        """
+        end = None
+        while found := _PLAIN_TAG.match(self.rawdata, end or start):
+            text, closed, opened, classes = found.groups("")
+            if text:
+                self.handle_data(unescape(text))
+            if closed:
+                self.handle_endtag(closed)
+            else:
+                self._enter(opened, classes.strip("\"'").split())
+            end = found.end()
+        return end
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        classes = next((value or "" for name, value in attrs if name == "class"), "")
+        self._enter(tag, classes.split())
+
+    def _enter(self, tag: str, classes: list[str]) -> None:
         if tag in _LINE_BREAKING:
             self._visible.append("\n")
-        classes = next((value or "" for name, value in attrs if name == "class"), "").split()
         wanted = self._wanted.intersection(classes)
         parent, element = self._enclosing[-1], None
         if wanted or (self._descendants and parent["path"]):
@@ -104,8 +141,8 @@ class _ElementCollector(HTMLParser):
         tag, element, start = self._open.pop()
         self._open_tags[tag] -= 1
         if element:
-            lines = (" ".join(line.split()) for line in "".join(self._visible[start:]).split("\n"))
-            element["text"] = "\n".join(filter(None, lines))
+            words_by_line = map(str.split, "".join(self._visible[start:]).split("\n"))
+            element["text"] = "\n".join(map(" ".join, filter(None, words_by_line)))
             self._enclosing.pop()
         if tag in _LINE_BREAKING:
             self._visible.append("\n")

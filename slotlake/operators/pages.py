@@ -147,15 +147,22 @@ def date_headers(pages: DataFrame, year: int | None = None) -> DataFrame:
 def _items_of_day_groups(
     elements: DataFrame, layout: str, fields: Mapping[str, Column]
 ) -> DataFrame:
-    """One row per item inside a day group, with the aggregates ``fields`` and the group's date."""
+    """One row per item inside a day group, with the group's date and the item's ``fields``.
+
+    A field is the text of the first descendant that meets its condition.
+    """
+    conditions = {"header": _is_header(layout), **fields}
+    # A day group needs only its header, so other elements are not repeated for it.
+    own_blocks = F.when(_is_header(layout), _enclosing(GROUP, ITEM)).otherwise(_enclosing(ITEM))
     is_item = (F.col("pos") == F.col("block")) & _has(ITEM)
     blocks = (
-        _per_block(elements, GROUP, ITEM)
+        elements.withColumn("block", F.explode(own_blocks))
+        # With the conditions settled here, classes and paths stay out of the aggregate's sort.
+        .withColumns({"group": F.when(is_item, F.array_max(_enclosing(GROUP))), **conditions})
         .groupBy(*CAPTURE_COLUMNS, "block")
         .agg(
-            F.max(F.when(is_item, F.array_max(_enclosing(GROUP)))).alias("group"),
-            _first_text(_is_header(layout)).alias("header"),
-            *(value.alias(name) for name, value in fields.items()),
+            F.max("group").alias("group"),
+            *(_first_text(F.col(name)).alias(name) for name in conditions),
         )
     )
     day_group = Window.partitionBy("page_id", F.coalesce("group", "block"))
@@ -168,27 +175,28 @@ def _items_of_day_groups(
 def list_items(elements: DataFrame) -> DataFrame:
     """Classes with their occupancy from ``list`` pages, which group them by day."""
     fields = {
-        "time": piece(_first_text(_has(ITEM_TIME)), "\n", 0),
-        "class_name": _first_text(_has(ITEM_TITLE)),
-        "location": _first_text(_has(ITEM_LOCATION)),
-        "availability": _first_text(_has(ITEM_COUNT) & _inside(ITEM_PARTICIPANTS)),
-        "booking_status": _first_text(_has(BOOK_BUTTON)),
+        "time": _has(ITEM_TIME),
+        "class_name": _has(ITEM_TITLE),
+        "location": _has(ITEM_LOCATION),
+        "availability": _has(ITEM_COUNT) & _inside(ITEM_PARTICIPANTS),
+        "booking_status": _has(BOOK_BUTTON),
     }
     placeholders = {
         "location": "Location not specified",
         "availability": "Not specified",
         "booking_status": "Unknown",
     }
-    return _items_of_day_groups(elements, "list", fields).fillna(placeholders)
+    items = _items_of_day_groups(elements, "list", fields)
+    return items.withColumn("time", piece(F.col("time"), "\n", 0)).fillna(placeholders)
 
 
 def studio_items(elements: DataFrame) -> DataFrame:
     """Classes from ``studio`` pages, the list sites' second layout, which shows no occupancy."""
     fields = {
-        "type": _first_text(_has(ITEM_TITLE)),
-        "time": _first_text(_has(ITEM_TIME)),
-        "location": _first_text((F.col("tag") == "span") & _inside(ITEM_LOCATION)),
-        "status": _first_text(_has(BOOK_BUTTON) & _inside(BOOK_COLUMN)),
+        "type": _has(ITEM_TITLE),
+        "time": _has(ITEM_TIME),
+        "location": (F.col("tag") == "span") & _inside(ITEM_LOCATION),
+        "status": _has(BOOK_BUTTON) & _inside(BOOK_COLUMN),
     }
     return _items_of_day_groups(elements, "studio", fields)
 

@@ -2,10 +2,12 @@
 
 import json
 from collections import Counter
+from html.parser import HTMLParser
+from random import Random
 
 import pytest
 
-from slotlake.operators import pages
+from slotlake.operators import markup, pages
 from slotlake.plans import ingest, maintenance
 from slotlake.plans.capture import capture, capture_layouts
 from slotlake.queries import pages as queries
@@ -13,7 +15,16 @@ from slotlake.queries.sql import statement
 from slotlake.sources.store import Store
 from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, PAGES, RAW_ITEMS, RUNS
 from tests import page_reader
-from tests.support import assert_same_rows, at, frame, records, run_sql, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    records,
+    rows_made,
+    run_sql,
+    values,
+    write_tables,
+)
 
 
 def page(layout, html, page_id=1, **columns):
@@ -124,6 +135,64 @@ def test_a_page_goes_on_after_an_overlong_character_code(spark):
     assert values(found, "text", order="pos") == ["a\ufffdb", "A", "last"]
 
 
+def elements_of(html):
+    return markup._ElementCollector(markup.Wanted(("a", "b"), descendants=True)).read(html)
+
+
+def test_only_unusual_tags_take_the_tolerant_route(monkeypatch):
+    places, parse = [], HTMLParser.parse_starttag
+
+    def parse_and_note(parser, place):
+        places.append(place)
+        return parse(parser, place)
+
+    monkeypatch.setattr(HTMLParser, "parse_starttag", parse_and_note)
+    html = '<div id="x" class="a"><p>one</p><P class=b>two</P><br></div>'
+    assert [element["text"] for element in elements_of(html)] == ["one\ntwo", "one", "two", ""]
+    assert places == [html.index("<P")]
+
+
+def test_plain_tags_read_as_they_would_on_the_tolerant_route(monkeypatch):
+    # Made-up fragments, many of them broken on purpose.
+    fragments = """<div class="a">|<p class=" b  a">|<i id="x" class="b" data-y="<p>">|</div>|</p>
+        |<b title='class="a"'>|<b class="&#97;">|<b class="c" class="a">|<b data-class="a">|<br>
+        |<b class="a"/>|<B CLASS="a">|<b class=a>|<b class="">|<b class>|</b >|</b class="a">|</>
+        |<script>|</script>|<style class="a">|</style>|<title>|</title>|<!--|-->|<![x]>|<|>|"|&
+        |<b class=a/>|<b id=x.y class='b a'>|<b class="'a">|<b id=x"y class=b>|<b id= class=a>
+        |&amp;|&am|p;|&#10;|\xa0|\x00|word| |<p class="a|<img class="a" src="?a&b">""".split("|")
+    random = Random(0)
+    stored = ["".join(random.choices(fragments, k=random.randrange(30))) for _ in range(5000)]
+    found = list(map(elements_of, stored))
+    monkeypatch.setattr(markup._ElementCollector, "_read_plain_tags", lambda *_: None)
+    assert any(found) and found == list(map(elements_of, stored))
+
+
+def test_an_item_s_elements_are_not_repeated_for_its_day_group(spark):
+    items = items_of(spark, [page("list", day_group("Flow") * 10)])
+    assert len(items.collect()) == 10
+    assert rows_made(items, "Generate") == [20]
+
+
+def test_nested_blocks_and_incomplete_pages_keep_their_items(spark):
+    def item(title, *content, css="ScheduleListItem"):
+        return div(css, *content, div("ScheduleListItem_title", title))
+
+    header = div("ScheduleListGroup_date", "TODAY")
+    html = item("in no group") + div(
+        "ScheduleListGroup",
+        item("outer", item("inner", header)),
+        day_group("undated"),
+        item("its own group", item("within"), css="ScheduleListItem ScheduleListGroup"),
+    )
+    stored = [page("list", html, source=None)] * 2 + [page("list", None, 2), page("list", "", 3)]
+    assert values(items_of(spark, stored), "class_name", "date", "time", order="pos") == [
+        ("inner", "14/05/2025", None),
+        ("inner", "14/05/2025", None),
+        ("undated", None, None),
+        ("within", None, None),
+    ]
+
+
 def test_copies_of_a_page_in_many_tasks_count_once(spark):
     copies = frame(spark, PAGES, [page("card", card() * 2)] * 64).repartition(16)
     assert values(pages.extract(copies, "card")["card"], "pos", order="pos") == [0, 1]
