retract_capture_runs: stop rescanning bronze

Symptom: Retracting runs scanned bronze up to seven times and computed class ids twice.
Evidence: On 1.2 million snapshots it read 7,983,936 bronze rows; three scans only listed runs and times, and one parsed the items just to count keys.
Fix: Answer questions on runs and times from one summary of bronze, and filter and reduce the replacement snapshots in a single pass.
Effect: at 1 GB of input CPU 1095 -> 890 s, shuffle 1.30 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.54 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3775 -> 2849 s, shuffle 7.94 -> 6.22 GB, spill 2.49 -> 2.56 GB, read 17.98 -> 14.98 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 914 -> 1174 MB; with hot keys, at 1 GB of input CPU 1062 -> 880 s, shuffle 1.28 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.55 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -12,7 +12,7 @@ from slotlake.operators import merge
 from slotlake.operators.frames import combine
 from slotlake.operators.identity import source_in_id
 from slotlake.operators.merge import DELETED, RESTORED, REVERTED
-from slotlake.operators.sparse import sparse_join
+from slotlake.operators.sparse import might_match, sparse_join
 from slotlake.session import checkpoint, observed
 from slotlake.sites import BUILT_IN_SITES, Sites
 
@@ -21,14 +21,16 @@ def decide(
     silver: DataFrame,
     run_ids: DataFrame,
     last_deleted: DataFrame,
+    last_usable: DataFrame,
     usable: DataFrame,
     as_of: datetime,
     sites: Sites = BUILT_IN_SITES,
 ) -> DataFrame:
     """Merge decisions that take back what the runs with these ``run_ids`` did to ``silver``.
 
-    ``last_deleted`` has each ``source`` with the newest ``scraped_at`` among those runs' snapshots,
-    and ``usable`` the snapshots that refreshes have seen besides.
+    ``last_deleted`` has each ``source`` with the newest ``scraped_at`` among those runs' snapshots.
+    ``usable`` are the snapshots that refreshes have seen besides, and ``last_usable`` has the same
+    of these. Earlier times may be listed too.
 
     A class whose values came from such a run is reverted to its newest usable snapshot, even if it
     is frozen, and is deleted if it has none. Another class is restored if it is cancelled and only
@@ -39,7 +41,7 @@ def decide(
     by_run = partial(sparse_join, batch=retracted, on=["source_run_id"], spread_by=["class_id"])
     orphans = merge.stored_states(by_run(silver))
     others = by_run(silver.where("is_cancelled"), how="left_anti")
-    restored = merge.stored_states(_missed_only_by(others, last_deleted, usable))
+    restored = merge.stored_states(_missed_only_by(others, last_deleted, last_usable))
     compared = combine(
         _with_replacements(orphans, usable, as_of, sites),
         restored.withColumn("action", F.lit(RESTORED)),
@@ -50,24 +52,33 @@ def decide(
 def _with_replacements(
     orphans: DataFrame, usable: DataFrame, as_of: datetime, sites: Sites
 ) -> DataFrame:
-    orphans, size = observed(orphans, bytes=merge.key_bytes())
-    sources = orphans.select(source_in_id().alias("source")).distinct()
-    snapshots = sparse_join(usable, sources, ["source"], at_most=size.bytes, spread_by=["id"])
+    """The orphans with their ``action`` and, from their newest usable snapshot, their ``new`` row.
+
+    Snapshots are filtered and reduced before they are shuffled, so no class can crowd a task. The
+    few other classes that pass the filters fall away in the final join.
+    """
+    # The counts only size the filters.
+    orphans, count = observed(
+        orphans, classes=F.count("*"), sources=F.approx_count_distinct(source_in_id())
+    )
+    sources = orphans.select(source_in_id().alias("source"))
+    snapshots = usable.where(might_match(sources, count.sources))
 
     def of_orphans(keyed: DataFrame) -> DataFrame:
-        ids = orphans.select("class_id")
-        return sparse_join(keyed, ids, ["class_id"], at_most=size.bytes, spread_by=["id"])
+        return keyed.where(might_match(orphans.select("class_id"), count.classes))
 
     newest = merge.as_new(merge.as_silver(merge.winners(snapshots, sites, among=of_orphans), as_of))
     action = F.when(F.isnull("new"), DELETED).otherwise(REVERTED)
     return orphans.join(newest.drop("source"), "class_id", "left").withColumn("action", action)
 
 
-def _missed_only_by(classes: DataFrame, last_deleted: DataFrame, usable: DataFrame) -> DataFrame:
+def _missed_only_by(
+    classes: DataFrame, last_deleted: DataFrame, last_usable: DataFrame
+) -> DataFrame:
     """The classes since whose last sighting their source has only deleted snapshots."""
     captures = combine(
         last_deleted.select("source", F.col("scraped_at").alias("deleted")),
-        usable.select("source", F.col("scraped_at").alias("usable")),
+        last_usable.select("source", F.col("scraped_at").alias("usable")),
     )
     latest = captures.groupBy("source").agg(*(F.max(n).alias(n) for n in ("deleted", "usable")))
     gaps = checkpoint(latest.where("deleted > usable OR usable IS NULL"))

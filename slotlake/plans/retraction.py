@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlake.functions.dates import week_start
 from slotlake.operators import merge, retraction
 from slotlake.operators.frames import spread
-from slotlake.operators.groups import total_bytes
+from slotlake.operators.groups import total_bytes, without_keys
 from slotlake.operators.sparse import sparse_join
 from slotlake.plans.silver import write_decisions
-from slotlake.session import observed
+from slotlake.session import checkpoint, observed
 from slotlake.sites import BUILT_IN_SITES, Sites
 from slotlake.sources.store import Change, Store
 from slotlake.tables import BRONZE, BRONZE_WITH_ORIGIN, REFRESH_LOG, RUNS, RUNS_WITH_ORIGIN, SILVER
@@ -49,30 +52,53 @@ def retract_runs(
             unchanged = change.read(SILVER).withColumn("action", F.lit(merge.UNCHANGED))
             return Retraction(0, 0, unchanged)
         change.replace(RUNS_WITH_ORIGIN, runs.where(~is_chosen))
-        last_deleted, snapshots = _delete_snapshots(change, ids, size.bytes)
-
-        mark = merge.high_water_mark(change.read(REFRESH_LOG), as_of)
-        passed = spread(change.read(BRONZE).where(F.col("scraped_at") <= mark), "id")
-        usable = merge.registered(passed, change.read(RUNS))
-        decisions = retraction.decide(change.read(SILVER), ids, last_deleted, usable, as_of, sites)
+        by_run = partial(
+            sparse_join, batch=ids, on=["run_id"], at_most=size.bytes, spread_by=["id"]
+        )
+        is_passed = F.col("scraped_at") <= merge.high_water_mark(change.read(REFRESH_LOG), as_of)
+        captures = _captures(change.read(BRONZE), is_passed)
+        last_deleted, snapshots = _delete_snapshots(change, captures, by_run)
+
+        last_passed = checkpoint(by_run(captures.where(is_passed), how="left_anti"))
+        last_usable = merge.registered(last_passed, change.read(RUNS))
+        unknown = last_passed.select("run_id").subtract(last_usable.select("run_id"))
+        passed = spread(change.read(BRONZE).where(is_passed), "id")
+        usable = without_keys(passed, unknown, "run_id", spread_by=["id"])
+        decisions = retraction.decide(
+            change.read(SILVER), ids, last_deleted, last_usable, usable, as_of, sites
+        )
         outcome = write_decisions(change, decisions, as_of)
     logger.info("Retracted %d runs with %d snapshots", size.runs, snapshots)
     return Retraction(size.runs, snapshots, outcome.classes)
 
 
-def _delete_snapshots(change: Change, ids: DataFrame, at_most: int) -> tuple[DataFrame, int]:
-    """Rewrite the weeks that hold these runs. Returns each source's last such time, and a count."""
+def _captures(bronze: DataFrame, is_passed: Column) -> DataFrame:
+    """Bronze in brief, so that one scan answers every question about its runs and their times.
+
+    A row stands for a run's ``snapshots`` of one source and week, on one side of the refresh's
+    mark. It has their newest ``scraped_at`` and lowest ``id``.
+    """
+    captures = bronze.groupBy("run_id", "source", week_start("scraped_at"), is_passed).agg(
+        F.max("scraped_at").alias("scraped_at"),
+        F.min("id").alias("id"),
+        F.count("*").alias("snapshots"),
+    )
+    return checkpoint(captures.select("run_id", "source", "scraped_at", "id", "snapshots"))
 
-    def matching(rows: DataFrame, how: str) -> DataFrame:
-        return sparse_join(rows, ids, ["run_id"], how, at_most=at_most, spread_by=["id"])
 
-    by_week = matching(change.read(BRONZE), "left_semi").groupBy("source", BRONZE.period())
+def _delete_snapshots(
+    change: Change, captures: DataFrame, by_run: Callable[..., DataFrame]
+) -> tuple[DataFrame, int]:
+    """Rewrite the weeks that hold the runs which ``by_run`` joins with.
+
+    Returns the ``captures`` of those runs, and their number of snapshots.
+    """
     deleted, seen = observed(
-        by_week.agg(F.max("scraped_at").alias("scraped_at"), F.count("*").alias("snapshots")),
+        by_run(captures),
         weeks=F.collect_set(BRONZE.period()),
         snapshots=F.zeroifnull(F.sum("snapshots")),
     )
     if seen.weeks:
-        remaining = matching(change.read(BRONZE_WITH_ORIGIN, periods=seen.weeks), "left_anti")
+        remaining = by_run(change.read(BRONZE_WITH_ORIGIN, periods=seen.weeks), how="left_anti")
         change.replace(BRONZE_WITH_ORIGIN, remaining, seen.weeks)
     return deleted, seen.snapshots

@@ -7,9 +7,20 @@ from slotlake.operators import merge
 from slotlake.operators.weekly import weekly_sums, with_figures
 from slotlake.plans import derived, silver
 from slotlake.plans.retraction import retract_runs
+from slotlake.queries.inputs import working_copy
 from slotlake.sources.store import Store
-from slotlake.tables import BRONZE, REFRESH_LOG, RUNS, SILVER
-from tests.support import assert_same_rows, at, frame, records, run, snapshot, values
+from slotlake.tables import BRONZE, REFRESH_LOG, RUNS, SILVER, STORED_TABLES
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    records,
+    run,
+    scans_of,
+    snapshot,
+    values,
+    write_tables,
+)
 
 NOW = at("06-12 12:00")
 
@@ -72,3 +83,38 @@ def test_a_faulty_run_is_taken_back_whole_and_once(spoiled, monkeypatch):
     derived.update_gold(spoiled)
     afresh = derived.GOLD.conform(with_figures(weekly_sums(spoiled.read(SILVER))))
     assert_same_rows(records(spoiled.read(derived.GOLD)), records(afresh))
+
+
+def test_bronze_is_scanned_four_times_and_odd_rows_keep_their_meaning(spark, spoiled, tmp_path):
+    def seen(id, source, name, run_id, captured):
+        return snapshot(id, source, {"name": name}, run_id=run_id, scraped_at=captured)
+
+    tables = {table: records(spoiled.read(table)) for table in STORED_TABLES}
+    tables[RUNS] += [run("bad"), run("good")]
+    tables[BRONZE] += [
+        *[seen(8, "card-a", "misdated", "good", at("06-01 08:00"))] * 2,
+        seen(9, "card-a", "misdated", "unregistered", at("06-09")),
+        seen(10, "card-a", "misdated", "also good", at("06-10 13:00")),
+        seen(11, "card-b", "invented", None, at("06-02")),
+        seen(12, None, "misdated", "good", at("06-02")),
+        seen(13, "card-a", "misdated", "bad", None),
+        seen(14, "card-a", "misdated", "good", None),
+    ]
+    store = working_copy(spark, write_tables(tmp_path / "tables", tables), *STORED_TABLES)
+    scans = scans_of(spark, BRONZE, lambda: retract_runs(store, is_faulty(), NOW))
+
+    states = values(store.read(SILVER), "source_snapshot_id", "is_cancelled")
+    assert sorted(states) == [(1, False), (2, False), (3, True), (6, False), (11, False)]
+    assert values(store.read(BRONZE), "id", order="id") == [1, 2, 3, 6, 7, 8, 8, 9, 10, 11, 12, 14]
+    # The summary, the weeks concerned, the other weeks of their folder, and the replacements.
+    assert scans == 4
+
+
+@pytest.mark.parametrize("snapshots", [[], [snapshot(1)]], ids=["no bronze", "other runs"])
+def test_a_run_without_snapshots_is_only_struck_off(spark, store, snapshots):
+    runs = frame(spark, RUNS, [run("empty", git_sha="faulty"), run("run")])
+    store.write({RUNS: runs, BRONZE: frame(spark, BRONZE, snapshots)}, "append")
+    folders = store.current().folders[BRONZE.name]
+    outcome = retract_runs(store, is_faulty(), NOW)
+    assert (outcome.runs, outcome.snapshots, outcome.classes.count()) == (1, 0, 0)
+    assert store.current().folders[BRONZE.name] == folders
